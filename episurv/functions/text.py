@@ -24,6 +24,17 @@ def cast_if_matches(text: Column, pattern: str, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
 
 
+def split_csv_line(line: Column) -> Column:
+    """The fields of a CSV line, however many. Quotes protect commas, and are doubled within quotes."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(r'((?:"[^"]*")+|[^,]*),'))
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    return F.transform(fields, unquoted)
+
+
 def parse_population(text: Column) -> Column:
     """A head count written with optional thousands separators, such as ' 12,345'."""
     return cast_if_matches(F.trim(F.translate(text, ",", "")), "[0-9]{1,12}", "bigint")

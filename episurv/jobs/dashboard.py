@@ -21,11 +21,8 @@ DASHBOARD = "dashboard"
 
 def _page_tables(inputs: RawInputs) -> dict[str, Callable[[], DataFrame]]:
     """How to compute each table. The sequences and cases, which most of them need, are built only once."""
-    shared = [
-        lambda: materialize(inputs.samples.select("region", "zipcode", "collection_date", "epiweek", "days_past", "lineage")),
-        lambda: materialize(inputs.cases),
-    ]
-    samples, cases = run_together(inputs.spark, shared)
+    samples = inputs.samples.select("region", "zipcode", "collection_date", "epiweek", "days_past", "lineage")
+    samples, cases = run_together(inputs.spark, [partial(materialize, rows) for rows in (samples, inputs.cases)])
     zip_cases = cases.where(F.col("grain") == "zip")
     daily_coverage = coverage.seqs_per_case(cases, samples)
     return {

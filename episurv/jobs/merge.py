@@ -88,7 +88,7 @@ def merge_sequences(
     arrived = materialize(sequences.sample_ledger(events))
     known = store.read(SAMPLE_LEDGER, matching=arrived.select("sample_key"))
     ledger = materialize(sequences.sample_ledger(known.unionByName(arrived)))
-    kept = sequences.judge_ledger(ledger, lists, settings).where("is_sequence")
+    kept = sequences.screen_ledger(ledger, lists, settings).where("is_sequence")
     upserts = sequences.attribute_samples(kept, lists, inputs.lookups, settings).withColumn(DELETED, F.lit(False))
     withdrawn = known.select("record.sample_id").dropna().join(kept, "sample_id", "left_anti")
     changes = upserts.unionByName(withdrawn.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)

@@ -8,7 +8,7 @@ from episurv.functions.growth import transmission_increase
 from episurv.operators.logistic_trend import bootstrap_rate, daily_profiles, fit_trend
 from episurv.plans.growth_reports import MIN_SEQUENCES
 from episurv.plans.lineages import with_known_lineage
-from episurv.plans.prevalence import current_samples, usable_cells
+from episurv.plans.prevalence import lineage_shares
 from episurv.workspace import materialize
 
 Z_95 = 1.96
@@ -62,7 +62,7 @@ def wastewater_advantage(
     advantage is the daily rate times the serial interval, and its 95% interval comes from resampling days.
     Lineages that were detected on too few days are listed without an estimate.
     """
-    detections = usable_cells(current_samples(lineage_sheets)).where(F.col("pct") > 0)
+    detections = lineage_shares(lineage_sheets).where(F.col("pct") > 0)
     pooled = materialize(detections.groupBy("region", "lineage", "sample_date").agg(F.sum("pct").alias("weight")))
     last_dates = pooled.groupBy("region").agg(F.max("sample_date").alias("last_date"))
     aged = pooled.join(last_dates, "region").withColumn("days_past", F.datediff("last_date", "sample_date"))

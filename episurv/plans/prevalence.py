@@ -24,8 +24,8 @@ def current_samples(lineage_sheets: DataFrame) -> DataFrame:
 
 
 def usable_cells(lineage_sheets: DataFrame) -> DataFrame:
-    """One row per cell that names a ``lineage`` and holds a finite ``pct``."""
-    cells = lineage_sheets.select(*SAMPLE, F.inline("shares"))
+    """One row per cell of a dated sample that names a ``lineage`` and holds a finite ``pct``."""
+    cells = lineage_sheets.where(F.col("sample_date").isNotNull()).select(*SAMPLE, F.inline("shares"))
     return cells.where(F.col("lineage").isNotNull() & finite(F.col("pct")).isNotNull())
 
 

@@ -211,7 +211,7 @@ def sample_ledger(events: DataFrame) -> DataFrame:
     return events.groupBy("sample_key").agg(F.max("record").alias("record"), F.max("call").alias("call"))
 
 
-def judge_ledger(ledger: DataFrame, sample_lists: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def screen_ledger(ledger: DataFrame, sample_lists: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The parsed samples of a ``sample_ledger``; ``is_sequence`` says which belong in the sequences table."""
     samples = ledger.where(F.col("record").isNotNull()).select("sample_key", "record.*", "call.lineage")
     is_sequence = (F.col("verdict") == ACCEPTED) & ~_call_failed(settings)

@@ -11,7 +11,13 @@ from episurv.functions.numeric import finite
 from episurv.operators.reshape import quoted
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the value.
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # Spark reads a bare empty field as its null token. With a token that no value holds, a quoted empty field
 # stays empty text. These two code points are reserved by Unicode for such private use.
 UNUSED_NULL_TOKEN = "\ufdd0\ufdd1"

@@ -1,14 +1,32 @@
-"""Region and site names as folder names. Percent-encoding keeps them ASCII, which every file system takes."""
+"""Region and site names in paths."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The folder in which Spark files rows whose partition value is null or empty.
+UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def to_folder_name(name: Column) -> Column:
-    """Percent-encode a name. Spark cannot partition by empty text and files it under null."""
+    """A name as a partition value. Percent-encoding keeps it ASCII, which survives any machine's locale."""
     return F.nullif(F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")), F.lit(""))
 
 
-def from_folder_name(folder: Column) -> Column:
-    """The name that ``to_folder_name`` encoded. A folder that someone named by hand is taken as it is."""
-    return F.coalesce(F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))), folder, F.lit(""))
+def _percent_decoded(text: Column) -> Column:
+    # A plus sign, or a percent sign that starts no code, stands for itself.
+    literal = F.regexp_replace(F.replace(text, F.lit("+"), F.lit("%2B")), r"%(?!\p{XDigit}{2})", "%25")
+    return F.url_decode(literal)
+
+
+def source_path() -> Column:
+    """The path of the file that a row was read from, as the file system spells it."""
+    return _percent_decoded(F.col("_metadata.file_path"))
+
+
+def path_field(field: str) -> Column:
+    """The name in the ``<field>=<name>`` folder of a row's file.
+
+    It may be plain, percent-encoded, or a ``to_folder_name`` that Spark escaped once more as it wrote.
+    """
+    folder = F.regexp_extract(source_path(), f"(?s).*/{field}=(?:{UNNAMED_FOLDER})?([^/]*)/", 1)
+    return _percent_decoded(_percent_decoded(folder)).alias(field)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from episurv.functions.dates import day_of_epoch_millis
 
-CASE_ATTRIBUTES = "object_id bigint, region string, pathogen string, ziptext string, case_count double, updatedate bigint"
+CASE_ATTRIBUTES = """
+    object_id bigint, region string, pathogen string, ziptext string, case_count double, updatedate bigint"""
 AREA_PROPERTIES = "area_id bigint, zip string, total_population string, plant string"
 
 

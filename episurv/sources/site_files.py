@@ -1,7 +1,6 @@
 """The CSV files of wastewater sites, laid out as ``<folder>/region=<name>/site=<name>/<any>.csv``.
 
-Region and site appear only in the path, percent-encoded where needed. All sites are read in one scan, and a
-filter on either opens only the matching folders.
+Region and site appear only in the path. All sites are read in one scan.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +8,8 @@ from pyspark.sql import functions as F
 
 from episurv.functions.dates import parse_day_of_timestamp
 from episurv.functions.numeric import finite
-from episurv.sources.folder_names import from_folder_name
-
-# Declared as text, so that a site called '007' is not taken for a number.
-PATH_FIELDS = "region string, site string"
-
-
-def _site_of_path() -> list[Column]:
-    return [from_folder_name(F.col(name)).alias(name) for name in ("region", "site")]
+from episurv.functions.text import split_csv_line
+from episurv.sources.folder_names import path_field
 
 
 def read_load_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,36 +17,35 @@ def read_load_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Sites title their columns as they like, so assay id, date and gene copies are taken by position.
     """
-    schema = f"assay_id bigint, sample_date date, gene_copies double, {PATH_FIELDS}"
-    rows = spark.read.csv(folder, schema, header=True, mode="FAILFAST")
+    schema = "assay_id bigint, sample_date date, gene_copies double"
+    rows = spark.read.csv(folder, schema, header=True, recursiveFileLookup=True, mode="FAILFAST")
     copies = finite(F.col("gene_copies")).alias("gene_copies")
-    return rows.select("assay_id", *_site_of_path(), "sample_date", copies).distinct()
+    return rows.select("assay_id", path_field("region"), path_field("site"), "sample_date", copies).distinct()
 
 
 def read_lineage_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """The sites' wide, unquoted lineage sheets as a ``wastewater_lineages`` table.
+    """The sites' wide lineage sheets as a ``wastewater_lineages`` table.
 
     A sheet has a row id, a date and one percent column per lineage. Each site has found other lineages, so
-    every file is read against its own header. Cells without a number are left out.
+    every file is read against its own header. Cells without a title or a number are left out.
     """
-    files = spark.read.schema(f"value string, {PATH_FIELDS}").text(folder, wholetext=True)
-    lines = files.withColumn("lines", F.split("value", r"\r?\n")).select(
-        *_site_of_path(), "lines", F.split(F.col("lines")[0], ",").alias("titles")
-    )
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     rows = (
-        lines.select("*", F.posexplode("lines").alias("number", "line"))
+        files.select(path_field("region"), path_field("site"), F.split("value", r"\r?\n").alias("lines"))
+        .withColumn("titles", split_csv_line(F.col("lines")[0]))
+        .select("*", F.posexplode("lines").alias("number", "line"))
         .where((F.col("number") > 0) & (F.col("line") != ""))
-        .withColumn("fields", F.split("line", ","))
+        .withColumn("fields", split_csv_line(F.col("line")))
     )
 
-    def cell(title: Column, text: Column) -> Column:
-        return F.when(text != "", F.struct(title.alias("lineage"), text.try_cast("double").alias("pct")))
+    def cell(title: Column, place: Column) -> Column:
+        pct = F.when(place >= 2, F.get("fields", place).try_cast("double"))
+        return F.struct(title.alias("lineage"), pct.alias("pct"))
 
-    cells = F.slice(F.zip_with("titles", "fields", cell), 3, F.size("titles"))
     return rows.select(
         F.get("fields", 0).try_cast("bigint").alias("row_id"),
         "region",
         "site",
         parse_day_of_timestamp(F.get("fields", 1)).alias("sample_date"),
-        F.filter(cells, lambda found: found["pct"].isNotNull()).alias("shares"),
+        F.filter(F.transform("titles", cell), lambda found: found["pct"].isNotNull()).alias("shares"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from episurv.filesystem import exists
 from episurv.functions.text import trim_whitespace
-from episurv.sources.folder_names import from_folder_name
+from episurv.sources.folder_names import path_field, source_path
 from episurv.sources.schemas import RAW_TABLES
 
 
@@ -22,15 +22,15 @@ def read_lookup_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_id_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct sample ids of lists laid out as ``<folder>/list_name=<name>/<any>.txt``, one id per line."""
-    lines = spark.read.schema("value string, list_name string").text(folder)
-    ids = lines.select("list_name", trim_whitespace(F.col("value")).alias("sample_id"))
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    ids = lines.select(path_field("list_name"), trim_whitespace(F.col("value")).alias("sample_id"))
     return ids.where(F.col("sample_id") != "").distinct()
 
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files under ``<folder>/<feed>/`` as a ``state_case_files`` table."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    name = from_folder_name(F.substring_index("_metadata.file_path", "/", -2))
+    name = F.substring_index(source_path(), "/", -2)
     return files.select(name.alias("file_name"), F.col("value").alias("file_text"))
 
 

@@ -34,7 +34,7 @@ class LiveSequences(LiveTable):
 
     def upserts(self, batch: DataFrame) -> Mapping[StoredTable, DataFrame]:
         lists = read_table(self.spark, self.input_dir, "sample_lists")
-        samples = sequences.judge_ledger(batch, lists, self.settings)
+        samples = sequences.screen_ledger(batch, lists, self.settings)
         return {self.table: samples.withColumn(DELETED, ~F.col("is_sequence"))}
 
     def read(self) -> DataFrame:
@@ -66,12 +66,12 @@ class LiveWeeklySampleCounts(LiveTable):
             return counts.groupBy(*week).agg(*[F.sum(name).alias(name) for name in ("samples", "with_zip")])
 
         lists = read_table(self.spark, self.input_dir, "sample_lists")
-        judged = sequences.with_verdict(batch, lists, self.settings)
+        screened = sequences.with_verdict(batch, lists, self.settings)
         accepted = F.col("verdict") == sequences.ACCEPTED
         superseded = self.store.read(COUNTED_SAMPLES, matching=batch.select("sample_key"))
-        differences = summed(counted(judged.where(accepted), 1).union(counted(superseded, -1)))
+        differences = summed(counted(screened.where(accepted), 1).union(counted(superseded, -1)))
         totals = summed(self.store.read(self.table, matching=differences.select(*week)).union(differences))
         return {
             self.table: totals.withColumn(DELETED, F.col("samples") == 0),
-            COUNTED_SAMPLES: judged.withColumn(DELETED, ~accepted),
+            COUNTED_SAMPLES: screened.withColumn(DELETED, ~accepted),
         }

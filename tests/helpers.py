@@ -2,20 +2,46 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from episurv.jobs.sql import with_definitions
+from episurv.sources.publication import Publication
 from episurv.sources.schemas import RAW_TABLES
 
 
+class Interrupted(Exception):
+    """Stands for whatever may stop a job."""
+
+
+def interrupt(*_arguments: object) -> None:
+    """Stop the job that calls this."""
+    raise Interrupted
+
+
+@contextmanager
+def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def data_folder(scale: str) -> str:
     """A folder of generated input tables, such as 'sf0.001'."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -53,6 +79,32 @@ def run_sql(input_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_frame(input_dir: str, statement: str) -> pd.DataFrame:
+    """Run SQL that may select from the jobs' statements."""
+    return run_sql(input_dir, with_definitions(statement)).to_pandas()
+
+
+def sql_rows(input_dir: str, statement: str) -> list[tuple]:
+    """Like ``sql_frame``, as sorted tuples."""
+    return _sorted_rows(run_sql(input_dir, with_definitions(statement)))
+
+
+def published(spark: SparkSession, output_dir: str, name: str, table: str) -> DataFrame:
+    """A Parquet table of the newest version of a job's output."""
+    return spark.read.parquet(Publication(spark, output_dir, name).current().path(table))
+
+
+def jeffreys_cdf(x: float, k: int, n: int) -> float:
+    """The Beta(k + 1/2, n - k + 1/2) distribution, built up term by term from the arcsine law."""
+
+    def term(a: float, b: float) -> float:
+        return math.exp(a * math.log(x) + b * math.log1p(-x) + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b))
+
+    successes = sum(term(i + 0.5, 0.5) / (i + 0.5) for i in range(k))
+    failures = sum(term(k + 0.5, j + 0.5) / (j + 0.5) for j in range(n - k))
+    return 2 / math.pi * math.asin(math.sqrt(x)) - successes + failures
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples."""
     return sorted((tuple(row) for row in rows.select(*columns or "*").collect()), key=_sort_key)

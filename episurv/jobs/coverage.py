@@ -55,7 +55,7 @@ def latest_zip_status(spark: SparkSession, input_dir: str, settings: Settings =
 
 def case_total_reconciliation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each ZIP code's rebuilt case total lies from the reported one, and why."""
-    return zip_cases.reconcile_totals(open_inputs(spark, input_dir, settings).zip_increments, settings)
+    return zip_cases.reconcile_totals(open_inputs(spark, input_dir, settings).zip_levels, settings)
 
 
 def zip_case_rate_band(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

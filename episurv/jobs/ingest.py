@@ -41,7 +41,7 @@ def _verify_lineage_join(inputs: RawInputs, written: DataFrame) -> None:
 
 
 def _verify_directory_join(inputs: RawInputs, written: DataFrame) -> None:
-    without_directory = zip_cases.daily_counts(inputs.zip_increments, inputs.settings)
+    without_directory = zip_cases.daily_counts(inputs.zip_levels, inputs.settings)
     require_same_count(without_directory, written, "attaching population and catchment")
 
 
@@ -95,7 +95,7 @@ def build_sequences(
 
 def zip_case_increments(spark: SparkSession, input_dir: str) -> DataFrame:
     """One cumulative level per ZIP code and reported day, and its rise since the report before."""
-    return RawInputs(spark, input_dir).zip_increments
+    return zip_cases.zip_increments(RawInputs(spark, input_dir).zip_levels)
 
 
 def build_zip_cases(

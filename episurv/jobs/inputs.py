@@ -69,14 +69,14 @@ class RawInputs:
         return (self.sequences if selection.names_a_lab else self.samples).where(selection.of_sequences())
 
     @cached_property
-    def zip_increments(self) -> DataFrame:
-        """The level and increment of each ZIP code on each reported day."""
-        return zip_cases.zip_increments(zip_cases.zip_levels(self["case_reports"]))
+    def zip_levels(self) -> DataFrame:
+        """The cumulative count of each ZIP code on each reported day."""
+        return zip_cases.zip_levels(self["case_reports"])
 
     @cached_property
     def zip_cases(self) -> DataFrame:
         """Daily cases per ZIP code."""
-        return zip_cases.curate_zip_cases(self.zip_increments, self.directory, self.settings)
+        return zip_cases.curate_zip_cases(self.zip_levels, self.directory, self.settings)
 
     @cached_property
     def state_cases(self) -> DataFrame:

@@ -118,7 +118,7 @@ def merge_zip_cases(
     known = store.read(LEVEL_LEDGER, matching=touched)
     levels = materialize(zip_cases.newest_levels(known.unionByName(arrived), ZIP_SERIES))
 
-    restated = zip_cases.curate_zip_cases(zip_cases.zip_increments(levels), inputs.directory, settings)
+    restated = zip_cases.curate_zip_cases(levels, inputs.directory, settings)
     compared = compare_versions(store.read(ZIP_CASES, matching=touched), restated, ZIP_CASES.keys)
     changes = materialize(compared.where(F.col("action").isin("inserted", "updated")))
     store.commit(

@@ -2,15 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episurv.workspace import materialize
-
-# A sketch of this accuracy misses a rank by at most the group's size divided by it.
-SKETCH_ACCURACY = 10_000
-# From this size on, three times that error also covers the two ranks that a quantile lies between.
-LARGE_GROUP = 2 * SKETCH_ACCURACY
+from episurv.operators.ranking import accumulate
 
 
 def approximate_quantiles(
@@ -26,38 +21,17 @@ def approximate_quantiles(
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
     """Per group, its ``size`` and one column per level: the exact, linearly interpolated quantile.
 
-    Equal values are counted before they are sorted. In a large group, a sketch first finds a narrow bracket
-    around each quantile and all values outside the brackets are made equal to a bracket's edge. That moves no
-    value across a quantile, yet leaves only about a thousandth of the group to sort.
+    Equal values are counted first. The running count then tells which value stands at each rank.
     """
-    values = materialize(rows.select(*keys, value).where(F.col(value).isNotNull()))
-    narrowed = _snap_to_brackets(values, keys, value, sorted(levels.values()))
-    tally = narrowed.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    ordered = Window.partitionBy(*keys).orderBy(value)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = tally.withColumns({"_up_to": F.sum("_copies").over(ordered), "size": F.sum("_copies").over(whole)})
+    tally = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    ranked = accumulate(tally, keys, [value], F.col("count")).withColumnRenamed("group_weight", "size")
+
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("weight_so_far") > rank, F.col(value)))
 
     def quantile(level: float) -> Column:
         place = (F.col("size") - 1) * level
-        below = F.min(F.when(F.col("_up_to") > F.floor(place), F.col(value)))
-        above = F.min(F.when(F.col("_up_to") > F.ceil(place), F.col(value)))
+        below, above = value_at(F.floor(place)), value_at(F.ceil(place))
         return below + (above - below) * (place - F.floor(place))
 
     return ranked.groupBy(*keys, "size").agg(*[quantile(level).alias(name) for name, level in levels.items()])
-
-
-def _snap_to_brackets(values: DataFrame, keys: Sequence[str], value: str, levels: Sequence[float]) -> DataFrame:
-    """In large groups, move each value that lies in no bracket to the edge of a neighbouring one."""
-    margin = 3 / SKETCH_ACCURACY
-    edges = [min(max(level + side * margin, 0.0), 1.0) for level in levels for side in (-1, 1)]
-    large = values.groupBy(*keys).count().where(F.col("count") >= LARGE_GROUP)
-    brackets = (
-        values.join(large, list(keys), "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile_approx(value, edges, SKETCH_ACCURACY).alias("_edges"))
-    )
-    own, edge = F.col(value), F.col("_edges")
-    snapped = F.when(edge.isNull(), own)
-    for bracket in reversed(range(len(levels))):
-        snapped = snapped.when(own >= edge[2 * bracket], F.least(own, edge[2 * bracket + 1]))
-    return values.join(brackets, list(keys), "left").select(*keys, snapped.otherwise(edge[0]).alias(value))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from episurv.workspace import materialize
 
 Order = Sequence[Column | str]
+# The largest group that is left to a single task to sort.
+ROWS_PER_TASK = 100_000
 
 
 def position(keys: Sequence[str], order: Order) -> Column:
@@ -26,20 +28,35 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
     return rows.withColumn("position", position(keys, order)).where(F.col("position") <= k)
 
 
-def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add each row's ``position`` in its group, for non-null keys whose groups may be of any size.
+def accumulate(rows: DataFrame, keys: Sequence[str], order: Order, weight: Column) -> DataFrame:
+    """Add the ``weight_so_far`` of each row in its group and the ``group_weight``, for groups of any size.
 
-    A range sort cuts the table into even slices, so a large group spans many tasks. A row's position is its
-    place in its slice plus the group's rows in earlier slices. The sorted table is written before it is
-    counted, so that a recomputed task cannot cut the slices differently; the input is written because the
-    sort reads it twice.
+    If a group has more than ``ROWS_PER_TASK`` rows, a range partitioning cuts the table into even slices, so
+    that the group spans many tasks. A row then adds its sum within its slice to those of the group's earlier
+    slices. The slices are written before they are summed, so that a retry cannot cut them differently.
+    Keys must not be null.
     """
-    ordered = materialize(rows).orderBy(*keys, *order)
-    sliced = materialize(
-        ordered.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+
+    def sums(within: Sequence[str], by: Order, value: Column) -> dict[str, Column]:
+        ordered = Window.partitionBy(*within).orderBy(*by)
+        ends = {"weight_so_far": Window.currentRow, "group_weight": Window.unboundedFollowing}
+        return {name: F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, ends[name])) for name in ends}
+
+    table = materialize(rows)
+    if table.groupBy(*keys).count().where(F.col("count") > ROWS_PER_TASK).isEmpty():
+        return table.withColumns(sums(keys, order, weight))
+
+    group_slice = [*keys, "_slice"]
+    sliced = materialize(table.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    slices = sliced.groupBy(group_slice).agg(F.sum(weight).alias("_weight"))
+    starts = slices.withColumns(sums(keys, ["_slice"], F.col("_weight"))).select(
+        *group_slice, (F.col("weight_so_far") - F.col("_weight")).alias("_start"), "group_weight"
     )
-    slices = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
-    last_position = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
-    shifts = slices.select(*keys, "_slice", (last_position - F.col("_last_id")).alias("_shift"))
-    numbered = sliced.join(shifts, [*keys, "_slice"])
-    return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).cast("int").alias("position"))
+    so_far = F.col("_start") + sums(group_slice, order, weight)["weight_so_far"]
+    return sliced.join(starts, group_slice).select(*rows.columns, so_far.alias("weight_so_far"), "group_weight")
+
+
+def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, for groups that may outgrow a task."""
+    counted = accumulate(rows, keys, order, F.lit(1))
+    return counted.select(*rows.columns, F.col("weight_so_far").cast("int").alias("position"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from episurv.functions.dates import epiweek_start
 from episurv.functions.numeric import floor_at_zero, or_zero
+from episurv.operators.partitioning import spread
 
 DAYS_PER_WEEK = 7
 
@@ -75,34 +76,57 @@ def day_number(series: Series) -> Column:
     return F.datediff(series.day, F.min(series.day).over(series.whole)) + 1
 
 
-def spread_weekly(weekly: Column, series: Series) -> Column:
-    """On a full calendar, give a weekly count to its own day and the six before, a seventh each.
+def daily_from_weekly(reports: DataFrame, series: Series, count: str, after: date | None = None) -> DataFrame:
+    """Turn counts that are reported about weekly into a row per day, with its ``daily`` count and the ``total``.
 
-    Where two counts reach a day the greater wins, and a day that none reaches is null.
+    A report gives a seventh of its count to its own day and to each of the six before it, back to the first
+    report. Where two reports reach a day the greater wins, and on a day that none reaches both columns are
+    null. Reports up to and including ``after`` count whole on their own day and add no days.
+
+    Every window runs on the reports. The several times as many days are generated last, each with the other
+    columns of the report that follows it, and are never sorted.
     """
-    week_ahead = series.ordered.rowsBetween(Window.currentRow, DAYS_PER_WEEK - 1)
-    return F.max(weekly).over(week_ahead) / DAYS_PER_WEEK
+    day, week = F.col(series.day), range(DAYS_PER_WEEK)
+    previous = F.lag(day).over(series.ordered)
+
+    def is_weekly(report_day: Column) -> Column:
+        return report_day.isNotNull() if after is None else report_day > after
+
+    def greatest_within(days: int) -> str:
+        frame = f"ORDER BY {series.day} RANGE BETWEEN CURRENT ROW AND {days} FOLLOWING"
+        return f"max({count}) OVER (PARTITION BY {', '.join(series.keys)} {frame})"
+
+    # Both arrays are indexed by the number of days before the report.
+    sevenths = [f"if(_days > {back}, {greatest_within(week[-1] - back)} / {len(week)}, 0)" for back in week]
+    sums = [" + ".join(f"_daily[{earlier}]" for earlier in reversed(week[back:])) for back in week]
+    whole = F.array(F.col(count), *[F.lit(0.0)] * week[-1])
+    earlier_reports = series.ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        reports.withColumn("_days", F.when(is_weekly(previous), F.datediff(day, previous)).otherwise(1))
+        .withColumn("_daily", F.when(is_weekly(day), F.expr(f"array({', '.join(sevenths)})")).otherwise(whole))
+        .withColumn("_sums", F.expr(f"array({', '.join(sums)})"))
+        .withColumn("_before", or_zero(F.sum(F.col("_sums")[0]).over(earlier_reports)))
+        .withColumn("_back", F.explode(F.sequence(F.col("_days") - 1, F.lit(0))))
+        .withColumn(series.day, F.date_sub(day, "_back"))
+        .select(
+            *reports.columns,
+            F.get("_daily", "_back").alias("daily"),
+            (F.col("_before") + F.get("_sums", "_back")).alias("total"),
+        )
+    )
 
 
 def fill_calendar(
-    rows: DataFrame,
-    series: Series,
-    measures: Sequence[str],
-    *,
-    start: Column | None = None,
-    end: Column | None = None,
-    gaps_after: date | None = None,
+    rows: DataFrame, series: Series, measures: Sequence[str], start: Column | None = None, end: Column | None = None
 ) -> DataFrame:
     """Add a row for every day that a series lacks between its first and its last.
 
     ``measures`` are null on added days; the other columns must be constant within a series. ``start`` and
-    ``end`` widen the span where they lie outside it. With ``gaps_after``, only gaps between two rows later
-    than that day are filled. Each row generates the gap before it, so no calendar table is joined.
+    ``end`` widen the span where they lie outside it. Each row generates the gap before it, so no calendar
+    table is joined.
     """
     day = F.col(series.day)
     previous, following = F.lag(day).over(series.ordered), F.lead(day).over(series.ordered)
-    if gaps_after is not None:
-        previous = F.when(previous > gaps_after, previous)
     first = F.coalesce(F.date_add(previous, 1), day if start is None else F.least(day, start))
     last = day if end is None else F.when(following.isNull(), F.greatest(day, end)).otherwise(day)
 
@@ -119,7 +143,7 @@ def align(series: Series, *tables: DataFrame) -> DataFrame:
     """
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
     measures = [F.max(name).alias(name) for name in stacked.columns if name not in series.row_key]
-    return stacked.repartition(*series.keys).groupBy(*series.row_key).agg(*measures)
+    return spread(stacked, *series.keys).groupBy(*series.row_key).agg(*measures)
 
 
 def sum_by_epiweek(rows: DataFrame, series: Series, measures: Sequence[str]) -> DataFrame:

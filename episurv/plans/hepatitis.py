@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from episurv.functions.text import cast_if_matches
 from episurv.operators.bootstrap import trailing_mean_band
+from episurv.operators.partitioning import spread
 from episurv.operators.timeseries import trailing_mean
 from episurv.plans.wastewater import SITE_SAMPLES, daily_assays
 
@@ -23,7 +24,7 @@ def daily_ct(assays: DataFrame) -> DataFrame:
 
     A non-detect lies beyond every Ct that the site has seen, so it gets the greatest, rounded up, plus one.
     """
-    wells = daily_assays(assays, "hepatitis", F.col("ct_replicates"), "wells")
+    wells = spread(daily_assays(assays, "hepatitis", F.col("ct_replicates"), "wells"), *SITE_SAMPLES.keys)
     # Six decimals keep a mean of 38.000000000000004 from being rounded up to 39.
     beyond_limit = F.ceil(F.round(F.max("ct").over(SITE_SAMPLES.whole), 6)) + 1.0
     return (

@@ -41,23 +41,6 @@ def with_lookup(rows: DataFrame, lookups: DataFrame, file_name: str, key: str, o
     return rows.join(entries, key, "left")
 
 
-def _list_entries(sample_lists: DataFrame, list_name: str) -> DataFrame:
-    return sample_lists.where(F.col("list_name") == list_name).select(
-        trim_whitespace(F.col("sample_id")).alias("sample_id"), "entry_id", "supplied_by"
-    )
-
-
-def sample_suppliers(sample_lists: DataFrame) -> DataFrame:
-    """Who supplied each sample on the provider list, according to its last entry."""
-    return latest_rows(_list_entries(sample_lists, "provider"), ["sample_id"], "entry_id").drop("entry_id")
-
-
-def with_list_flag(samples: DataFrame, sample_lists: DataFrame, list_name: str, flag: str) -> DataFrame:
-    """Add boolean column ``flag``: whether the row's ``sample_id`` is on one list."""
-    listed = _list_entries(sample_lists, list_name).select("sample_id").distinct().withColumn(flag, F.lit(True))
-    return samples.join(listed, "sample_id", "left").withColumn(flag, F.col(flag).isNotNull())
-
-
 def current_areas(zip_areas: DataFrame) -> DataFrame:
     """The newest row of every ZIP code. An area that no plant serves gets the plant 'Other'."""
     areas = latest_rows(zip_areas.where(F.col("zip").isNotNull()), ["zip"], "area_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from episurv.functions.numeric import finite, floor_at_zero, or_zero
 from episurv.operators.smoothing import savgol_smooth
-from episurv.operators.timeseries import Series, fill_calendar, increments, spread_weekly, sum_by_epiweek
+from episurv.operators.timeseries import Series, daily_from_weekly, fill_calendar, increments, sum_by_epiweek
 from episurv.plans.wastewater import SITE, SITE_DAYS, SITE_SAMPLES, daily_assays
 from episurv.plans.zip_cases import newest_levels, usable_reports
 
@@ -45,8 +45,8 @@ def daily_cases(reports: DataFrame) -> DataFrame:
     levels = newest_levels(usable_reports(reports, "mpox", REGION_DAYS), REGION_DAYS)
     rises = levels.withColumn("cases", increments(F.col("level"), REGION_DAYS))
     weeks = sum_by_epiweek(rises, REGION_DAYS, ["cases"]).withColumnRenamed("epiweek", "date")
-    days = fill_calendar(weeks, REGION_DAYS, ["cases"])
-    days = days.withColumn("cases", or_zero(spread_weekly(F.col("cases"), REGION_DAYS)))
+    days = daily_from_weekly(weeks, REGION_DAYS, "cases")
+    days = days.select(*REGION_DAYS.row_key, or_zero(F.col("daily")).alias("cases"))
     smoothed = savgol_smooth(days, REGION_DAYS, "cases", "cases_rolling", window=CASE_WINDOW, degree=2)
     return smoothed.withColumn("cases_rolling", floor_at_zero(F.col("cases_rolling")))
 

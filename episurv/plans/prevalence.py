@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from episurv.functions.dates import epiweek_start
 from episurv.functions.numeric import finite, floor_at_zero, or_zero, share_of_total
 from episurv.operators.latest import latest_rows
+from episurv.operators.partitioning import spread
 from episurv.operators.reshape import collect_map
 from episurv.operators.smoothing import savgol_smooth
 from episurv.operators.timeseries import Series
@@ -43,7 +44,7 @@ def group_prevalence(lineage_sheets: DataFrame, groups: DataFrame) -> DataFrame:
     needs whole is the list of group keys, which is no longer than the result for one sample.
     """
     sums = (
-        current_samples(lineage_sheets)
+        spread(current_samples(lineage_sheets), *SITE)
         .select(*SAMPLE, F.inline_outer("shares"))
         .join(group_members(groups), "lineage", "left")
         .groupBy(*SAMPLE, F.coalesce("group_key", F.lit(OTHER)).alias("group_key"))
@@ -67,7 +68,7 @@ def group_prevalence(lineage_sheets: DataFrame, groups: DataFrame) -> DataFrame:
 def smooth_prevalence(prevalence: DataFrame) -> DataFrame:
     """Smooth each group of ``group_prevalence`` at each site, then rescale every sample to 100."""
     # Both steps work within a site, so one shuffle serves them.
-    by_site = prevalence.repartition(*SITE)
+    by_site = spread(prevalence, *SITE)
     smoothed = savgol_smooth(by_site, GROUP_SAMPLES, "prevalence", "trend", window=PREVALENCE_WINDOW, degree=1)
     rescaled = share_of_total(floor_at_zero(F.col("trend")), SAMPLE) * 100
     return smoothed.select(*SAMPLE, "group_key", rescaled.alias("prevalence"))

@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from episurv.operators.partitioning import spread
 from episurv.operators.ranking import position
 
 FACETS = ("provider", "sequencer")
@@ -73,18 +74,21 @@ def facet_counts(sequences: DataFrame, selection: Selection) -> DataFrame:
 def filter_cube(sequences: DataFrame) -> DataFrame:
     """Sequences and distinct lineages for every selection that keeps any; an unset filter shows as null.
 
-    The recency windows nest, so they are columns until the end, and the cube multiplies pre-aggregated rows
-    by eight rather than raw rows by forty. Distinct lineages are counted by grouping on them first.
+    The recency windows nest, so they stay columns until the end instead of multiplying the rows. Distinct
+    lineages are counted by grouping on them. Once the counts of a region and ZIP code are together, one per
+    lab and lineage, the rest of the cube needs no shuffle.
     """
+
+    def set_and_unset(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
+
     filters = [*FACETS, "zipcode"]
+    cell = ["region", "lineage", *filters]
     within = {str(days): F.col("days_past") <= days for days in RECENCY_WINDOWS} | {"all": F.lit(True)}
-    cells = sequences.groupBy("region", "lineage", *filters).agg(
-        *[F.count_if(kept).alias(recency) for recency, kept in within.items()]
-    )
-    for name in filters:
-        # A row counts under its own value and under 'unset'; without a value, only under 'unset'.
-        cells = cells.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
-    per_lineage = cells.groupBy("region", "lineage", *filters).agg(*[F.sum(name).alias(name) for name in within])
+    counts = [F.count_if(kept).alias(recency) for recency, kept in within.items()]
+    by_zip = spread(set_and_unset(sequences, "zipcode").groupBy(cell).agg(*counts), "region", "zipcode")
+    expanded = reduce(set_and_unset, FACETS, by_zip)
+    per_lineage = expanded.groupBy(cell).agg(*[F.sum(recency).alias(recency) for recency in within])
     totals = [
         F.struct(
             F.lit(recency).alias("recency"),

@@ -10,12 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episurv.functions.dates import epiweek_start, parse_year_first
-from episurv.functions.text import is_one_of, last_matching_rule, location_region, normalize_zip, sample_key
+from episurv.functions.text import (
+    is_one_of,
+    last_matching_rule,
+    location_region,
+    normalize_zip,
+    sample_key,
+    trim_whitespace,
+)
 from episurv.operators.latest import latest_rows
-from episurv.plans.lookups import LAB_ALIASES, PROVIDER_ALIASES, sample_suppliers, with_list_flag, with_lookup
+from episurv.plans.lookups import LAB_ALIASES, PROVIDER_ALIASES, with_lookup
 from episurv.settings import DEFAULTS, Settings
 
 ACCEPTED = "ok"
+EXCLUDED_LIST, PUBLIC_LAB_LIST, PROVIDER_LIST = "excluded", "public_lab", "provider"
 
 
 def _key(name: str, settings: Settings) -> Column:
@@ -32,6 +40,28 @@ def _parsed_fields(settings: Settings) -> dict[str, Column]:
     }
 
 
+def _list_entries(sample_lists: DataFrame, *list_names: str) -> DataFrame:
+    entries = sample_lists.where(F.col("list_name").isin(*list_names))
+    return entries.withColumn("listed_id", trim_whitespace(F.col("sample_id")))
+
+
+def _join_listed(samples: DataFrame, listed: DataFrame, settings: Settings) -> DataFrame:
+    """Add to each sample the columns that ``listed`` holds for its exact id.
+
+    The lists grow with the samples and may be too large to broadcast. The ids are compared as a range so that
+    Spark joins on the sample key alone, by which the samples are already partitioned.
+    """
+    keyed = listed.withColumn("listed_key", _key("listed_id", settings))
+    same_id = F.col("sample_id").between(F.col("listed_id"), F.col("listed_id"))
+    joined = samples.join(keyed, (F.col("sample_key") == F.col("listed_key")) & same_id, "left")
+    return joined.drop("listed_key", "listed_id")
+
+
+def _with_exclusions(samples: DataFrame, sample_lists: DataFrame, settings: Settings) -> DataFrame:
+    ids = _list_entries(sample_lists, EXCLUDED_LIST).select("listed_id").distinct()
+    return _join_listed(samples, ids.withColumn("excluded", F.lit(True)), settings)
+
+
 def _verdict(settings: Settings) -> Column:
     """The verdict on a parsed record that is the newest of its sample."""
     return (
@@ -66,7 +96,7 @@ def newest_records(metadata: DataFrame, settings: Settings = DEFAULTS, carry: Se
 
 def with_verdict(newest: DataFrame, sample_lists: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Parse the region, date and ZIP code of ``newest_records``, and add ``epiweek`` and ``verdict``."""
-    flagged = with_list_flag(newest.withColumns(_parsed_fields(settings)), sample_lists, "excluded", "excluded")
+    flagged = _with_exclusions(newest.withColumns(_parsed_fields(settings)), sample_lists, settings)
     added = {"epiweek": epiweek_start(F.col("collection_date")), "verdict": _verdict(settings)}
     return flagged.withColumns(added).drop("location", "host", "excluded")
 
@@ -84,7 +114,7 @@ def screen_records(metadata: DataFrame, sample_lists: DataFrame, settings: Setti
     so a sample that was resubmitted very often is spread like any other.
     """
     ids = keyed_records(metadata, settings).select("sample_key", "record_id", "sample_id")
-    newest = with_list_flag(latest_rows(ids, ["sample_key"], "record_id"), sample_lists, "excluded", "excluded")
+    newest = _with_exclusions(latest_rows(ids, ["sample_key"], "record_id"), sample_lists, settings)
     verdict = (
         F.when(F.col("sample_id").isNull(), "no_id")
         .when(F.col("is_newest").isNull(), "superseded")
@@ -120,8 +150,13 @@ def attribute_samples(
     The lab is the provider, except that the campus lab passes on samples of others, whom the provider list
     names. A sample without a known provider is credited to its sequencer.
     """
-    labelled = with_list_flag(samples, sample_lists, "public_lab", "on_public_list")
-    labelled = labelled.join(sample_suppliers(sample_lists), "sample_id", "left")
+    list_name = F.col("list_name")
+    entries = _list_entries(sample_lists, PUBLIC_LAB_LIST, PROVIDER_LIST)
+    listed = entries.groupBy("listed_id").agg(
+        F.bool_or(list_name == PUBLIC_LAB_LIST).alias("on_public_list"),
+        F.max_by("supplied_by", F.when(list_name == PROVIDER_LIST, F.col("entry_id"))).alias("supplied_by"),
+    )
+    labelled = _join_listed(samples, listed, settings)
     labelled = with_lookup(labelled, lookups, LAB_ALIASES, "originating_lab", "lab_name")
 
     lab = F.coalesce("lab_name", "originating_lab")

@@ -12,6 +12,7 @@ from episurv.functions.growth import Wave, doubling_time, logistic_mixture, tran
 from episurv.functions.intervals import jeffreys_interval
 from episurv.functions.numeric import ratio_or_zero
 from episurv.operators.curve_fit import fit_logistic_mixtures, fit_single_logistics
+from episurv.operators.partitioning import spread
 from episurv.operators.smoothing import savgol_smooth
 from episurv.operators.timeseries import Series, day_number, first_day_above, sum_by_epiweek
 
@@ -45,7 +46,7 @@ def daily_share(tests: DataFrame) -> DataFrame:
     A day without a count has share 0. Failures beside a total of 0 are an error in the sheet and give null.
     """
     share = ratio_or_zero(F.col("sgtf_all"), F.col("total_positive"))
-    days = daily_counts(tests).withColumn("sgtf_share", share)
+    days = spread(daily_counts(tests), "region").withColumn("sgtf_share", share)
     smoothed = savgol_smooth(days, TEST_DAYS, "sgtf_share", "share_smoothed", window=SHARE_WINDOW, degree=2)
     return smoothed.withColumn("ndays", day_number(TEST_DAYS))
 

@@ -84,10 +84,9 @@ def snapshot_cells(snapshots: DataFrame) -> DataFrame:
         .withColumn("fields", F.split(F.get("lines", F.col("line.place")), ","))
         .withColumns({"region": F.col("line.name"), "population": number(POPULATION_FIELD)})
     )
-    cells = lines.select(*source, "region", "population", "fields", F.inline(F.col("days")))
-    return cells.select(
-        *source, "region", F.col("name").alias("updatedate"), number(F.col("place")).alias("new_cases"), "population"
-    )
+    # Before a plain inline, Spark would parse every header a second time to check that it has any days.
+    cells = lines.select("*", F.inline_outer("days").alias("updatedate", "place")).dropna(subset="updatedate")
+    return cells.select(*source, "region", "updatedate", number(F.col("place")).alias("new_cases"), "population")
 
 
 def curate_state_cases(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -96,7 +95,7 @@ def curate_state_cases(files: DataFrame, settings: Settings = DEFAULTS) -> DataF
     Days before a state's first case are left out. ``days_past`` counts back from the snapshot's date.
     """
     picked = latest_rows(stamp_files(files).where(_is_fresh(settings)), ["feed"], "snapshot_date")
-    cells = latest_rows(snapshot_cells(spread(picked, "feed")), STATE_SERIES.row_key, "file_name")
+    cells = latest_rows(snapshot_cells(spread(picked, "file_name")), STATE_SERIES.row_key, "file_name")
     new_cases = F.col("new_cases").cast("double")
     return cells.select(
         *STATE_SERIES.row_key,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from episurv.functions.dates import month_start
 from episurv.functions.numeric import PER_100K, finite, floor_at_zero, or_zero
+from episurv.operators.partitioning import spread
 from episurv.operators.ranking import position
 from episurv.operators.smoothing import savgol_smooth
 from episurv.operators.timeseries import Series, align
@@ -34,7 +35,8 @@ def daily_load(assays: DataFrame) -> DataFrame:
 
 def smooth_load(daily: DataFrame) -> DataFrame:
     """Add ``gene_copies_rolling`` to ``daily_load``. It can dip below 0 beside a spike."""
-    return savgol_smooth(daily, SITE_SAMPLES, "gene_copies", "gene_copies_rolling", window=LOAD_WINDOW, degree=2)
+    by_site = spread(daily, *SITE)
+    return savgol_smooth(by_site, SITE_SAMPLES, "gene_copies", "gene_copies_rolling", window=LOAD_WINDOW, degree=2)
 
 
 def short_series(daily: DataFrame) -> DataFrame:
@@ -64,6 +66,7 @@ def catchment_case_rate(zip_cases: DataFrame) -> DataFrame:
     days = zip_cases.groupBy("region", "catchment", F.col("updatedate").alias("date")).agg(
         or_zero(F.sum("new_cases")).alias("reported_cases"), or_zero(F.sum("population")).alias("population")
     )
+    days = spread(days, *CATCHMENT_DAYS.keys)
     return (
         savgol_smooth(days, CATCHMENT_DAYS, "reported_cases", "cases_rolling", window=CASE_WINDOW, degree=2)
         .withColumn("cases_rolling", floor_at_zero(F.col("cases_rolling")))
@@ -83,11 +86,12 @@ def load_vs_cases(load: DataFrame, catchment_rates: DataFrame, lineage_sheets: D
 
     Cases are shown from the day after the region's first wastewater sample, but smoothed over all days.
     """
-    region_starts = load.groupBy("region").agg(F.min("sample_date").alias("region_start"))
+    site_starts = load.groupBy(*SITE).agg(F.min("sample_date").alias("site_start"))
+    region_starts = site_starts.groupBy("region").agg(F.min("site_start").alias("region_start"))
     lineage_spans = lineage_sheets.groupBy(*SITE).agg(
         F.min("sample_date").alias("lineages_from"), F.max("sample_date").alias("lineages_to")
     )
-    sites = load.select(*SITE).distinct().join(region_starts, "region").join(lineage_spans, SITE, "left")
+    sites = site_starts.join(region_starts, "region").join(lineage_spans, SITE, "left")
 
     samples = load.withColumnRenamed("sample_date", "date").withColumn("sampled", F.lit(True))
     rates = site_case_rates(catchment_rates, "date").drop("cases_rolling")

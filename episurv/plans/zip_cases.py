@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from episurv.functions.dates import epiweek_start
 from episurv.functions.numeric import PER_100K, finite, or_zero
 from episurv.operators.latest import latest_non_null
+from episurv.operators.partitioning import spread
 from episurv.operators.quantiles import approximate_quantiles, exact_quantiles
 from episurv.operators.ranking import number_large_groups
-from episurv.operators.timeseries import Series, fill_calendar, increments, running_total, spread_weekly
+from episurv.operators.timeseries import Series, daily_from_weekly, increments
 from episurv.plans.lookups import OTHER
 from episurv.settings import DEFAULTS, Settings
 
@@ -42,32 +43,29 @@ def zip_levels(reports: DataFrame) -> DataFrame:
 
 
 def zip_increments(levels: DataFrame) -> DataFrame:
-    """The rise of each level since the previous report. Small counts are withheld, so null counts as 0."""
+    """Add the rise of each level since the previous report. Small counts are withheld, so null counts as 0."""
     level = or_zero(F.col("level"))
-    increment = increments(level, ZIP_SERIES, from_zero=True)
-    return levels.select(*ZIP_SERIES.row_key, level.alias("level"), increment.alias("increment"))
+    by_series = spread(levels.drop("object_id"), *ZIP_SERIES.keys)
+    return by_series.withColumns({"level": level, "increment": increments(level, ZIP_SERIES, from_zero=True)})
 
 
-def daily_counts(reported: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add to ``zip_increments`` the days between weekly reports, and ``new_cases`` and ``case_count``.
+def daily_counts(levels: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each day's ``new_cases`` and their running sum ``case_count``, from the rows of ``zip_levels``.
 
     Daily reports are taken as they are. Once reports turned weekly, each is spread over the seven days that
     it closes. This does not conserve totals where reports are irregular.
     """
-    cutover, increment = settings.last_daily_report, F.col("increment")
-    days = fill_calendar(reported, ZIP_SERIES, ["level", "increment"], gaps_after=cutover)
-    spread = spread_weekly(increment, ZIP_SERIES)
-    days = days.withColumn("new_cases", F.when(F.col("updatedate") <= cutover, increment).otherwise(spread))
-    return days.withColumn("case_count", running_total(F.col("new_cases"), ZIP_SERIES))
+    days = daily_from_weekly(zip_increments(levels), ZIP_SERIES, "increment", after=settings.last_daily_report)
+    return days.drop("level", "increment").withColumnsRenamed({"daily": "new_cases", "total": "case_count"})
 
 
-def curate_zip_cases(reported: DataFrame, directory: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Daily cases per ZIP code with population, catchment and age, from the rows of ``zip_increments``.
+def curate_zip_cases(levels: DataFrame, directory: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``daily_counts`` with each ZIP code's population and catchment, and each day's age.
 
     Unknown ZIP codes get a null population and the catchment 'Other'. The directory is joined to the reports
     rather than to the several times as many days.
     """
-    located = reported.join(directory.withColumnRenamed("zip", "ziptext"), "ziptext", "left")
+    located = levels.join(directory.withColumnRenamed("zip", "ziptext"), "ziptext", "left")
     return daily_counts(located, settings).select(
         *ZIP_SERIES.row_key,
         "new_cases",
@@ -87,24 +85,27 @@ def latest_status(zip_cases: DataFrame) -> DataFrame:
     return number_large_groups(status, ["region"], ["ziptext"])
 
 
-def reconcile_totals(reported: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per ZIP code, the last reported total beside the total that its daily cases add up to."""
-    level = F.col("level")
-    falls = F.count_if(level < F.lag(level).over(ZIP_SERIES.ordered)).over(ZIP_SERIES.whole)
-    reported_total = latest_non_null("level", "updatedate")
-    rebuilt_total = latest_non_null("case_count", "updatedate")
-    return (
-        daily_counts(reported.withColumn("falls", falls), settings)
-        .groupBy(*ZIP_SERIES.keys)
+def reconcile_totals(levels: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per ZIP code, the last total in ``zip_levels`` beside the total that its daily cases add up to."""
+    keys = list(ZIP_SERIES.keys)
+    reported = (
+        zip_increments(levels)
+        .withColumn("fell", F.col("level") < F.lag("level").over(ZIP_SERIES.ordered))
+        .groupBy(keys)
         .agg(
-            reported_total.alias("reported_total"),
+            F.max_by("level", "updatedate").alias("reported_total"),
             F.sum("increment").alias("increment_total"),
-            rebuilt_total.alias("rebuilt_total"),
-            (rebuilt_total - reported_total).alias("difference"),
-            F.max("falls").alias("falls"),
-            F.count_if(F.col("new_cases").isNull()).alias("gap_days"),
+            F.count_if("fell").alias("falls"),
         )
     )
+    days = daily_counts(levels, settings)
+    rebuilt = days.groupBy(keys).agg(
+        F.max("case_count").alias("rebuilt_total"), F.count_if(F.col("new_cases").isNull()).alias("gap_days")
+    )
+    difference = (F.col("rebuilt_total") - F.col("reported_total")).alias("difference")
+    return reported.join(rebuilt, keys).select(
+        *keys, "reported_total", "increment_total", "rebuilt_total", difference, "falls", "gap_days"
+    )
 
 
 def daily_rates(zip_cases: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from episurv.operators import quantiles, timeseries
+from episurv.operators import quantiles, ranking, timeseries
 from episurv.operators.changes import compare_versions
 from episurv.operators.guards import DataQualityError, require_same_count, require_unique
 from episurv.operators.latest import latest_non_null, latest_rows
@@ -58,10 +58,16 @@ def test_running_figures(spark):
 
 
 def test_weekly_counts_are_spread_over_the_days_that_they_close(spark):
-    reports = [("a", date(2021, 7, 3), 14.0), ("a", date(2021, 7, 10), 70.0), ("a", date(2021, 7, 20), 7.0)]
-    calendar = timeseries.fill_calendar(spark.createDataFrame(reports, "key string, day date, y double"), SERIES, ["y"])
-    daily = calendar.withColumn("daily", timeseries.spread_weekly(F.col("y"), SERIES))
-    assert values(daily, "daily", "day") == [2, *[10] * 7, *[None] * 3, *[1] * 7]
+    def spread_out(counts, after=None):
+        reports = [("a", date(2021, 7, day), float(count)) for day, count in counts.items()]
+        rows = spark.createDataFrame(reports, "key string, day date, y double")
+        return timeseries.daily_from_weekly(rows, SERIES, "y", after)
+
+    with_gap = spread_out({3: 14, 10: 70, 20: 7})
+    assert values(with_gap, "daily", "day") == [2, *[10] * 7, *[None] * 3, *[1] * 7]
+    assert values(with_gap, "total", "day") == [*range(2, 73, 10), *[None] * 3, *range(73, 80)]
+    assert values(spread_out({1: 7, 4: 14, 9: 21}), "daily", "day") == [2, 2, *[3] * 7]
+    assert values(spread_out({1: 5, 4: 7, 7: 14}, after=date(2021, 7, 1)), "daily", "day") == [5, 2, 2, 2, 2]
 
 
 def test_calendar_bounds(spark):
@@ -73,7 +79,6 @@ def test_calendar_bounds(spark):
     whole = [1, None, None, 2, None, None, 3]
     assert filled(start=F.lit(date(2021, 12, 31)), end=F.lit(date(2022, 1, 8))) == [None, *whole, None]
     assert filled(start=F.lit(date(2022, 1, 5)), end=F.lit(None)) == whole
-    assert filled(gaps_after=date(2022, 1, 1)) == [1, 2, None, None, 3]
 
 
 def test_align_keeps_the_days_of_either_side(spark):
@@ -118,10 +123,17 @@ def test_smoothing_refuses_impossible_windows(spark, window, degree):
         savgol_smooth(series_frame(spark, a=[1]), SERIES, "y", "trend", window=window, degree=degree)
 
 
-def test_a_group_that_spans_many_tasks_is_numbered_without_gaps(spark):
-    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id % 50, 20) AS key", "id * 7919 % 13 AS score")
+@pytest.fixture(params=[100, 100_000], ids=["sliced", "whole"])
+def group_handling(spark, monkeypatch, request):
+    """Makes the tests' large groups span several tasks, or fit in one."""
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", request.param)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_large_groups(rows, ["key"], [F.desc("score"), "id"]).toPandas()
+        yield
+
+
+def test_groups_of_any_size_are_numbered_without_gaps(spark, group_handling):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id % 50, 20) AS key", "id * 7919 % 13 AS score")
+    numbered = number_large_groups(rows, ["key"], [F.desc("score"), "id"]).toPandas()
     ordered = numbered.sort_values(["score", "id"], ascending=[False, True])
     assert len(ordered) == 3000
     assert ordered.position.tolist() == (ordered.groupby("key").cumcount() + 1).tolist()
@@ -132,9 +144,9 @@ def test_top_k_breaks_ties_by_code_point(spark):
     assert values(top_k(rows, ["key"], ["name"], 3), "name", "position") == ["B", "b", "Ａ"]
 
 
-def test_exact_quantiles_equal_numpy_in_small_and_large_groups(spark):
+def test_exact_quantiles_equal_numpy_in_small_and_large_groups(spark, group_handling):
     levels = {"least": 0.0, "lower": 0.025, "median": 0.5, "upper": 0.975, "greatest": 1.0}
-    size = 3 * quantiles.LARGE_GROUP + 2
+    size = 60_002
     groups = {"one": (1, "3"), "four": (4, "pow(2, id)"), "large": (size, "sin(id)"), "tied": (size, "id % 2")}
     rows = spark.sql(
         " UNION ALL ".join(f"SELECT '{key}' key, double({y}) y FROM range({n})" for key, (n, y) in groups.items())

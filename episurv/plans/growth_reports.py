@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episurv.functions.text import recode
+from episurv.operators.joins import join_per_key
 from episurv.operators.ranking import number_large_groups
 
 # A rate is shown only for lineages with more sequences than this.
@@ -29,7 +30,7 @@ def clinical_growth_table(reports: DataFrame) -> DataFrame:
         .when(rate < -TREND_THRESHOLD, "falling")
         .when(rate.isNotNull(), "steady")
     )
-    return shown.join(dates, "region").select(*shown.columns, trend.alias("trend"), *REPORT_DATES)
+    return join_per_key(shown, dates, "region").select(*shown.columns, trend.alias("trend"), *REPORT_DATES)
 
 
 def wastewater_growth_table(reports: DataFrame) -> DataFrame:

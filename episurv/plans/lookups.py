@@ -1,13 +1,10 @@
-"""The hand-kept side tables, each reduced to one row per key so that joining it never multiplies rows.
-
-None of them carries a broadcast hint: Spark broadcasts a side only when its size is under the session's
-threshold, and shuffles otherwise.
-"""
+"""The hand-kept side tables, each reduced to one row per key so that joining it never multiplies rows."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from episurv.functions.text import parse_population, trim_whitespace
+from episurv.operators.joins import join_per_key
 from episurv.operators.latest import latest_rows
 
 # The label of whatever belongs to no named family, group or catchment.
@@ -38,7 +35,7 @@ def with_lookup(rows: DataFrame, lookups: DataFrame, file_name: str, key: str, o
     entries = lookups.where(F.col("file_name") == file_name).select(
         F.col("lookup_key").alias(key), F.col("lookup_value").alias(output)
     )
-    return rows.join(entries, key, "left")
+    return join_per_key(rows, entries, key)
 
 
 def current_areas(zip_areas: DataFrame) -> DataFrame:

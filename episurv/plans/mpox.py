@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episurv.functions.numeric import finite, floor_at_zero, or_zero
+from episurv.operators.joins import join_per_key
 from episurv.operators.smoothing import savgol_smooth
 from episurv.operators.timeseries import Series, daily_from_weekly, fill_calendar, increments, sum_by_epiweek
 from episurv.plans.wastewater import SITE, SITE_DAYS, SITE_SAMPLES, daily_assays
@@ -60,7 +61,7 @@ def _site_calendar(samples: DataFrame, cases: DataFrame) -> DataFrame:
     spans = cases.groupBy("region").agg(F.min("date").alias("cases_from"), F.max("date").alias("cases_to"))
     samples = samples.withColumnRenamed("sample_date", "date").withColumn("sampled", F.lit(True))
     measures = [name for name in samples.columns if name not in SITE_DAYS.row_key]
-    spanned = samples.join(spans, "region", "left").repartition(*SITE)
+    spanned = join_per_key(samples, spans, "region")
     return fill_calendar(spanned, SITE_DAYS, measures, start=F.col("cases_from"), end=F.col("cases_to"))
 
 

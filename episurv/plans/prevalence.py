@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from episurv.functions.dates import epiweek_start
 from episurv.functions.numeric import finite, floor_at_zero, or_zero, share_of_total
+from episurv.operators.joins import join_per_key
 from episurv.operators.latest import latest_rows
 from episurv.operators.partitioning import spread
 from episurv.operators.reshape import collect_map
@@ -102,12 +103,10 @@ def clinical_vs_wastewater(
     site_week = [*SITE, "epiweek"]
     catchments = directory.select(F.col("zip").alias("zipcode"), F.col("catchment").alias("site"))
     memberships = group_members(groups).groupBy("lineage").agg(F.collect_list("group_key").alias("groups"))
+    counts = with_known_lineage(sequences).groupBy("region", "zipcode", "epiweek", "lineage").count()
+    located = join_per_key(counts, catchments, "zipcode", "inner")
     patients = (
-        with_known_lineage(sequences)
-        .groupBy("region", "zipcode", "epiweek", "lineage")
-        .count()
-        .join(catchments, "zipcode")
-        .join(memberships, "lineage", "left")
+        join_per_key(located, memberships, "lineage")
         .select("*", F.posexplode(F.coalesce("groups", F.array(F.lit(OTHER)))).alias("place", "group_key"))
         .groupBy(*site_week, "group_key")
         .agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from episurv.functions.intervals import jeffreys_interval
 from episurv.functions.numeric import share_of_total
+from episurv.operators.joins import join_per_key
 from episurv.operators.ranking import position
 from episurv.operators.reshape import collect_map, fill_grid
 from episurv.operators.timeseries import Series, first_day_above, running_total
@@ -113,7 +114,7 @@ def takeover_weeks(weekly_variants: DataFrame) -> DataFrame:
     )
     anywhere = weeks.groupBy("family").agg(F.min("first_week").alias("first_anywhere"))
     delay = F.datediff("first_week", "first_anywhere").alias("delay_days")
-    return weeks.join(anywhere, "family").select(*weeks.columns, delay)
+    return join_per_key(weeks, anywhere, "family").select(*weeks.columns, delay)
 
 
 def case_estimates(weekly_variants: DataFrame, weekly_cases: DataFrame) -> DataFrame:

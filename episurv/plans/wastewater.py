@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from episurv.functions.dates import month_start
 from episurv.functions.numeric import PER_100K, finite, floor_at_zero, or_zero
+from episurv.operators.joins import join_per_key
 from episurv.operators.partitioning import spread
 from episurv.operators.ranking import position
 from episurv.operators.smoothing import savgol_smooth
@@ -91,7 +92,7 @@ def load_vs_cases(load: DataFrame, catchment_rates: DataFrame, lineage_sheets: D
     lineage_spans = lineage_sheets.groupBy(*SITE).agg(
         F.min("sample_date").alias("lineages_from"), F.max("sample_date").alias("lineages_to")
     )
-    sites = site_starts.join(region_starts, "region").join(lineage_spans, SITE, "left")
+    sites = join_per_key(site_starts, region_starts, "region").join(lineage_spans, SITE, "left")
 
     samples = load.withColumnRenamed("sample_date", "date").withColumn("sampled", F.lit(True))
     rates = site_case_rates(catchment_rates, "date").drop("cases_rolling")

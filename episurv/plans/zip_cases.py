@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from episurv.functions.dates import epiweek_start
 from episurv.functions.numeric import PER_100K, finite, or_zero
+from episurv.operators.joins import join_per_key
 from episurv.operators.latest import latest_non_null
 from episurv.operators.partitioning import spread
 from episurv.operators.quantiles import approximate_quantiles, exact_quantiles
@@ -65,7 +66,7 @@ def curate_zip_cases(levels: DataFrame, directory: DataFrame, settings: Settings
     Unknown ZIP codes get a null population and the catchment 'Other'. The directory is joined to the reports
     rather than to the several times as many days.
     """
-    located = levels.join(directory.withColumnRenamed("zip", "ziptext"), "ziptext", "left")
+    located = join_per_key(levels, directory.withColumnRenamed("zip", "ziptext"), "ziptext")
     return daily_counts(located, settings).select(
         *ZIP_SERIES.row_key,
         "new_cases",

@@ -8,6 +8,7 @@ from episurv.jobs.steps import report
 from episurv.plans import growth_reports, lineage_growth, sgtf
 from episurv.settings import DEFAULTS, Settings
 from episurv.sources.publication import Publication, Version
+from episurv.sources.schemas import SGTF_FITS
 from episurv.workspace import materialize
 
 SAVED_FIT = "sgtf_fit"
@@ -45,7 +46,7 @@ def project_sgtf_curve(
     if fit_dir is None:
         fits = sgtf.fit_mixture(sgtf_daily(spark, input_dir))
     else:
-        fits = spark.read.parquet(Publication(spark, fit_dir, SAVED_FIT).current().path("parameters"))
+        fits = Publication(spark, fit_dir, SAVED_FIT).current().read(spark, "parameters", SGTF_FITS)
     return sgtf.project_curve(fits, days)
 
 

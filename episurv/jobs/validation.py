@@ -1,6 +1,6 @@
 """Jobs that check the raw inputs before they are used."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +61,14 @@ def validate_inputs(
         counts = dict(zip(findings, run_together(spark, steps), strict=True))
     if strict and any(counts.values()):
         raise DataQualityError(f"input checks failed: {counts}; see {version.path('')}")
-    summary = [(name, count, count == 0) for name, count in counts.items()]
-    return spark.createDataFrame(summary, "check_name string, violations bigint, passed boolean")
+    violations = F.count("*")
+    summaries = [
+        version.read(spark, name, rows.schema).select(
+            F.lit(name).alias("check_name"), violations.alias("violations"), (violations == 0).alias("passed")
+        )
+        for name, rows in findings.items()
+    ]
+    return reduce(DataFrame.union, summaries)
 
 
 def find_empty_columns(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

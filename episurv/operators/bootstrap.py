@@ -37,17 +37,18 @@ def trailing_mean_band(
     """Add one column per level: that quantile of the trailing mean of ``value`` over the resamples.
 
     A resample draws as many rows as the series has, with replacement, and sorts them by date. The quantiles
-    at its i-th place are reported on the series' i-th day, and are null if a null value can reach that place.
+    at its i-th place are reported on the series' i-th day, and are null in a series with a null value.
     """
     day = series.day
 
     def add_band(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(day)
-        size = len(frame)
+        observed, size = frame[value].to_numpy(float), len(frame)
         draws = np.sort(keyed_generator(seed, key).integers(size, size=(resamples, size)), axis=1)
-        padded = np.pad(frame[value].to_numpy(float)[draws], [(0, 0), (trailing_rows - 1, 0)])
+        padded = np.pad(observed[draws], [(0, 0), (trailing_rows - 1, 0)])
         sums = np.lib.stride_tricks.sliding_window_view(padded, trailing_rows, axis=1).sum(axis=2)
-        means = sums / np.minimum(np.arange(1, size + 1), trailing_rows)
+        # In floating point, the mean of equal values can lie just outside them.
+        means = np.clip(sums / np.minimum(np.arange(1, size + 1), trailing_rows), observed.min(), observed.max())
         return frame.assign(**dict(zip(levels, np.quantile(means, list(levels.values()), axis=0), strict=True)))
 
     schema = StructType([*rows.schema, *[StructField(name, DoubleType()) for name in levels]])

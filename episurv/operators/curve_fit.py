@@ -16,8 +16,10 @@ from episurv.operators.partitioning import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
-# Bounds on a wave's log odds on day 0 that keep its initial share a double strictly between 0 and 1.
-LOG_ODDS_RANGE = (-300.0, 30.0)
+# Bounds on a wave's log odds on day 0, which keep its initial share a double strictly between 0 and 1, and on
+# its daily rate, which beyond 10 is a step whatever its size.
+LOWEST_WAVE = (-600.0, 0.0)
+HIGHEST_WAVE = (30.0, 10.0)
 
 
 def fit_logistic_mixtures(
@@ -113,15 +115,23 @@ def _fit_mixture(days: np.ndarray, signs: np.ndarray, share: np.ndarray, start:
         waves = 1 / (1 + (1 / params[0::2] - 1) * np.exp(-params[1::2] * days))
         return np.sum((share - waves @ signs) ** 2)
 
-    is_share = np.arange(len(start)) % 2 == 0
-    low, high = np.where(is_share, LOG_ODDS_RANGE[0], 0), np.where(is_share, LOG_ODDS_RANGE[1], np.inf)
-    _, theta = _least_squares(np.where(is_share, np.log(start / (1 - start)), start), days, signs, share, low, high)
-    params = min([start, np.where(is_share, _sigmoid(theta), theta)], key=sse_at)
+    def theta_of(params: np.ndarray) -> np.ndarray:
+        return np.where(is_share, np.log(params / (1 - params)), params)
+
+    def params_of(theta: np.ndarray) -> np.ndarray:
+        return np.where(is_share, _sigmoid(theta), theta)
+
+    is_share = np.tile([True, False], len(signs))
+    low, high = np.tile(LOWEST_WAVE, len(signs)), np.tile(HIGHEST_WAVE, len(signs))
+    _, found = _least_squares(theta_of(start), days, signs, share, low, high)
+    # The search can only approach the best fit to a share that is always 0, which is no wave at all.
+    params = min([start, params_of(found), params_of(low)], key=sse_at)
     sse = sse_at(params)
 
     nudges = 1 + 0.01 * np.vstack([np.eye(len(params)), -np.eye(len(params))])
     converged = not any(sse_at(params * nudge) < 0.999 * sse for nudge in nudges)
-    stderr = _standard_errors(_curve(theta, days, signs)[1], sse) * np.where(is_share, params * (1 - params), 1)
+    _, jacobian = _curve(theta_of(params), days, signs)
+    stderr = _standard_errors(jacobian, sse) * np.where(is_share, params * (1 - params), 1)
     return params, stderr if np.isfinite(stderr).all() else None, sse, converged
 
 

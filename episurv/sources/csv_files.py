@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, NumericType, StructType
 
 from episurv.functions.dates import parse_day_of_timestamp
 from episurv.functions.numeric import finite
@@ -52,14 +52,19 @@ def read_sheet(
     """Read the columns of ``schema`` by name from hand-kept CSV files that share one header.
 
     ``titles`` gives a column's title where it differs from its name, and ``missing`` lists texts such as
-    'ND' that mean null. Numbers may have thousands separators and dates a time; what is unreadable is null.
+    'ND' that mean null. Numbers may have thousands separators, dates may have a time, and lists are JSON.
+    What is unreadable is null.
     """
 
     def typed(text: Column, data_type: DataType) -> Column:
         text = F.when(~text.isin(*missing), text)
         if isinstance(data_type, NumericType):
             return finite(F.translate(text, ",", "").try_cast(data_type))
-        return parse_day_of_timestamp(text) if isinstance(data_type, DateType) else text.try_cast(data_type)
+        if isinstance(data_type, DateType):
+            return parse_day_of_timestamp(text)
+        if isinstance(data_type, ArrayType):
+            return F.from_json(text, data_type)
+        return text.try_cast(data_type)
 
     titles = titles or {}
     columns = [

@@ -22,7 +22,7 @@ def write_curated(version: Version, table: str, rows: DataFrame) -> DataFrame:
 
 def read_curated(spark: SparkSession, version: Version, table: str) -> DataFrame:
     """Read the Parquet form of a curated table."""
-    return spark.read.schema(CURATED_TABLES[table]).parquet(version.path(f"parquet/{table}"))
+    return version.read(spark, f"parquet/{table}", CURATED_TABLES[table])
 
 
 def read_curated_csv(spark: SparkSession, version: Version, table: str) -> DataFrame:

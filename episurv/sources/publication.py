@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from episurv.filesystem import create_empty_file, list_names
 from episurv.workspace import new_folder
@@ -47,7 +48,11 @@ class Version:
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return a scan of what was written."""
         rows.write.parquet(self.path(table))
-        return rows.sparkSession.read.schema(rows.schema).parquet(self.path(table))
+        return self.read(rows.sparkSession, table, rows.schema)
+
+    def read(self, spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+        """Scan one of its Parquet tables."""
+        return spark.read.schema(schema).parquet(self.path(table))
 
 
 class Publication:

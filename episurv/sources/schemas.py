@@ -46,3 +46,7 @@ CURATED_TABLES = {
         sequencer string, provider string, lineage string, region string""",
     "cases": f"grain string, {ZIP_CASES}",
 }
+
+SGTF_FITS = """
+    region string, first_date date, n_days int, params array<double>, stderr array<double>, sse double,
+    converged boolean"""

@@ -65,7 +65,7 @@ class TableStore:
             self._write({table: self.read(table) for table in self.tables}, full=True)
 
     def _scan(self, table: StoredTable, version: Version) -> DataFrame:
-        rows = self.spark.read.schema(f"{table.schema}, {DELETED} boolean").parquet(version.path(table.name))
+        rows = version.read(self.spark, table.name, f"{table.schema}, {DELETED} boolean")
         return rows.withColumn("_version", F.lit(version.number))
 
     def _write(self, contents: Mapping[StoredTable, DataFrame], *, full: bool) -> None:

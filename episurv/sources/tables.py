@@ -1,24 +1,64 @@
-"""Scans of the raw input tables."""
+"""Scans of the raw input tables.
+
+A table lies in its input folder in the first of these forms that exists:
+
+``<table>.parquet``
+    A Parquet file or a folder of them. This is the form for large tables and for streams.
+``<table>/``
+    The files as their feed delivers them; see ``LANDED_FORMS``.
+``<table>.csv``
+    A CSV file, or a folder of them, titled with the table's column names. Lists are written as JSON.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from episurv.filesystem import exists
+from episurv.sources import csv_files, map_layers, site_files, text_files
 from episurv.sources.schemas import RAW_TABLES
 
+LANDED_FORMS = {
+    "case_reports": partial(map_layers.read_case_layers, multi_line=True),
+    "lineage_groups": text_files.read_group_files,
+    "lookup_lines": text_files.read_lookup_files,
+    "state_case_files": text_files.read_snapshot_files,
+    "wastewater_lineages": site_files.read_lineage_sheets,
+    "zip_areas": partial(map_layers.read_area_collections, multi_line=True),
+}
+
 
 def table_path(input_dir: str, table: str) -> str:
-    """Where a raw table lies: a Parquet file, or a folder of them, named ``<table>.parquet``."""
+    """Where the Parquet form of a raw table lies."""
     return f"{input_dir}/{table}.parquet"
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Give rows exactly the columns and types of a schema. Columns that they lack are null."""
+    return rows.select(
+        [
+            (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+            for field in StructType.fromDDL(schema)
+        ]
+    )
+
+
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Read a raw table with its declared schema."""
-    return spark.read.schema(RAW_TABLES[table]).parquet(table_path(input_dir, table))
+    schema, stem = RAW_TABLES[table], f"{input_dir}/{table}"
+    if exists(spark, table_path(input_dir, table)):
+        return spark.read.schema(schema).parquet(table_path(input_dir, table))
+    if table in LANDED_FORMS and exists(spark, stem):
+        return conform(LANDED_FORMS[table](spark, stem), schema)
+    if exists(spark, f"{stem}.csv"):
+        return csv_files.read_sheet(spark, f"{stem}.csv", schema)
+    raise FileNotFoundError(f"{input_dir} holds no table {table}")
 
 
-def stream_table(
-    spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read the files of a raw table as they land, with its declared schema."""
+def stream_table(spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the Parquet files of a raw table as they land, with its declared schema."""
     reader = spark.readStream.schema(RAW_TABLES[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

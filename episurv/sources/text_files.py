@@ -1,7 +1,5 @@
 """Plain files that people edit or feeds drop in a folder, read into the shape of the raw tables."""
 
-from collections.abc import Mapping
-
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +32,15 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(name.alias("file_name"), F.col("value").alias("file_text"))
 
 
-def read_group_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """YAML files of lineage groups as a ``lineage_groups`` table; a file that is absent is skipped.
+def read_group_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's ``primary.yml`` and ``fallback.yml``, as far as they exist, as a ``lineage_groups`` table.
 
-    ``paths`` maps 'primary' and 'fallback' to a file. A file maps each group's key, in chart order, to its
-    ``name``, its ``members`` and its ``color`` or the ``parent`` that lends one.
+    Each maps the key of every group, in chart order, to its ``name``, its ``members`` and its ``color`` or
+    the ``parent`` that lends one.
     """
     entries = []
-    for config, path in paths.items():
+    for config in ("primary", "fallback"):
+        path = f"{folder}/{config}.yml"
         if not exists(spark, path):
             continue
         text = "".join(row.value for row in spark.read.text(path, wholetext=True).take(1))

@@ -1,5 +1,7 @@
 """The Spark session and the input folders that the tests share."""
 
+import contextlib
+
 import pytest
 
 from episurv.session import build_session
@@ -9,18 +11,19 @@ from tests.odd_inputs import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # Far from UTC and with daylight saving, so that any dependence on the zone shows.
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "ERROR",
-            "spark.driver.memory": "6g",
-        },
-    )
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        # Far from UTC and with daylight saving, so that any dependence on the zone shows.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+        "spark.driver.memory": "8g",
+    }
+    # Started elsewhere, Spark's Python workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", conf)
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 

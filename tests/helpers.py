@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -70,6 +71,12 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def run_all(spark: SparkSession, input_dir: str, jobs: Mapping[str, Callable]) -> dict[str, Future[pa.Table]]:
+    """Run jobs side by side, which on small inputs is several times faster. Each keeps its own error."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda job: job(spark, input_dir).toArrow(), job) for name, job in jobs.items()}
+
+
 def run_sql(input_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL on the raw tables of an input folder."""
     with duckdb.connect() as connection:

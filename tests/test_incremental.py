@@ -9,7 +9,7 @@ from episurv import streaming
 from episurv.jobs import merge
 from episurv.jobs.sql import equivalent_sql, with_definitions
 from episurv.sources import publication
-from tests.helpers import Interrupted, assert_same_rows, interrupt, land, run_sql, tuples, write_inputs
+from tests.helpers import Interrupted, assert_same_rows, configured, interrupt, land, run_sql, tuples, write_inputs
 
 CUTOFF = datetime(2023, 7, 1)
 MERGES = [
@@ -26,6 +26,12 @@ LIVE_TABLES = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def sample(record_id, sample_id, day="2024-01-02", **fields):
     return {"record_id": record_id, "sample_id": sample_id, "collection_date": day, "location": "Veloria/T/A", **fields}
 

@@ -1,33 +1,33 @@
-"""Every job that SQL can state gives the rows of that statement, on generated and on odd inputs."""
+"""Every job that SQL can state gives the rows of that statement, and every job takes empty tables."""
 
 import pytest
 
 from episurv.cli import JOBS
 from episurv.jobs.sql import DEFINITIONS, equivalent_sql
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_all, run_sql
 
+STATED = {name: job for name, job in JOBS.items() if name in DEFINITIONS}
+# A merge needs a stored table, and the validation has a row per check whatever the input.
+ROWS_FOLLOW_INPUT = {name: job for name, job in JOBS.items() if not name.startswith(("merge_", "validate_"))}
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name in DEFINITIONS])
-def test_job_equals_its_statement(spark, input_dir, job):
+
+@pytest.fixture(scope="module")
+def results(spark, input_dir):
+    return run_all(spark, input_dir, STATED)
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_dir):
+    return run_all(spark, empty_dir, ROWS_FOLLOW_INPUT)
+
+
+@pytest.mark.parametrize("job", STATED)
+def test_job_equals_its_statement(results, input_dir, job):
     expected = run_sql(input_dir, equivalent_sql(job))
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[job](spark, input_dir), expected)
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        "refresh_surveillance_tables",
-        "publish_dashboard_tables",
-        "build_catchment_map",
-        "find_empty_columns",
-        "lineage_week_matrix",
-        "approx_lineage_diversity",
-        "zip_case_rate_band",
-        "sgtf_estimates",
-        "fit_lineage_growth",
-        "fit_wastewater_advantage",
-    ],
-)
-def test_empty_inputs_give_no_rows(spark, empty_dir, job):
-    assert JOBS[job](spark, empty_dir).collect() == []
+    assert_same_rows(results[job].result(), expected)
+
+
+@pytest.mark.parametrize("job", ROWS_FOLLOW_INPUT)
+def test_empty_inputs_give_no_rows(empty_results, job):
+    assert empty_results[job].result().num_rows == 0

@@ -11,7 +11,7 @@ from tests.helpers import days, sql_frame, tuples, write_inputs
 def root(rising, reach):
     """Where a rising function crosses 0, by bisection."""
     low, high = -reach, reach
-    for _ in range(55):
+    while high - low > 1e-12:
         middle = (low + high) / 2
         low, high = (middle, high) if rising(middle) < 0 else (low, middle)
     return low

@@ -16,6 +16,8 @@ from episurv.plans.selection import Selection
 from tests.helpers import configured
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# A window's definition lists its partition columns first, then its sort order and its frame.
+UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|[^,]* NULLS )"
 JOBS_WITH_PYTHON = {
     "ct_trend_band",
     "fit_lineage_growth",
@@ -46,7 +48,7 @@ def test_no_analysis_crosses_tables_forces_a_broadcast_or_needs_python_for_plain
         plan = plan_of(JOBS[job](spark, odd_dir))
     assert not re.search("Cartesian|Broadcast|BatchEvalPython", plan)
     assert bool(re.search("EvalPython|InPandas", plan)) == (job in JOBS_WITH_PYTHON)
-    assert not re.search(r"Window \[[^\n]*AS \w+#\d+L?\](, \[[^\]\n]*NULLS [^\]\n]*\])?\n", plan), "unpartitioned window"
+    assert not re.search(UNPARTITIONED_WINDOW, plan)
 
 
 def test_samples_are_shuffled_once_even_if_the_lists_are_large(spark, generated_dir):

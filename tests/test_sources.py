@@ -7,6 +7,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from episurv.jobs import ingest, wastewater
 from episurv.plans import lookups, state_cases
 from episurv.plans.catchment_map import parse_areas
 from episurv.sources import csv_files, map_layers, site_files, text_files
@@ -87,10 +88,8 @@ def test_landed_snapshots_become_state_cases(spark, tmp_path):
 
 
 def test_group_files_fall_back_when_the_primary_is_absent(spark, tmp_path):
-    paths = {config: str(tmp_path / f"{config}.yml") for config in ("primary", "fallback")}
-
     def groups():
-        return tuples(lookups.active_groups(text_files.read_group_files(spark, paths)))
+        return tuples(lookups.active_groups(text_files.read_group_files(spark, str(tmp_path))))
 
     write_files(tmp_path, {"fallback.yml": "Z:\n  name: Zed\n  members: [Z.2, Z.1]\n  parent: Other\nOther:\n"})
     assert groups() == [("Other", None, None, [], 2), ("Z", "Zed", "Other", ["Z.1", "Z.2"], 1)]
@@ -152,3 +151,24 @@ def test_one_region_is_read_without_the_files_of_the_others(spark, tmp_path):
     for i, name in list(enumerate(names))[1:]:
         assert tuples(read_by_region(spark, str(tmp_path), name)) == [(i, name)]
     assert read_by_region(spark, str(tmp_path), "Nowhere").collect() == []
+
+
+def test_jobs_run_on_files_as_their_feeds_deliver_them(spark, tmp_path):
+    report = {"object_id": 1, "region": "A", "pathogen": "covid", "ziptext": "02139", "case_count": 5, "updatedate": 0}
+    contents = {
+        "case_reports/page1.json": json.dumps({"features": [{"attributes": report}]}, indent=2),
+        "zip_areas.csv": 'zip,plant,total_population,geojson,area_id\n02139,North Works,"1,200",,1\n',
+        "state_case_files/feed/daily_cases_20240120.csv": "code,people,name,19-01-2024\n1,900,Upland,3\n",
+        "wastewater_lineages/region=A/site=n/sheet.csv": "row,Date,B.1,B.2\n1,2022-01-01,60,10\n",
+        "lineage_groups/fallback.yml": "B: {name: B, members: [B.1]}",
+        "wastewater_assays.csv": "assay_id,region,site,pathogen,sample_date,copies,received_at,ct_replicates\n"
+        '1,A,n,hepatitis,2022-01-01,,,"[35,""ND"",37]"\n',
+    }
+    folder, day = write_files(tmp_path, contents), date(2022, 1, 1)
+    cases = tuples(ingest.build_cases(spark, folder), "region", "case_count", "population", "catchment")
+    assert cases == [("A", 5, 1200, "NorthWorks"), ("Upland", 3, 900, None)]
+    groups = tuples(wastewater.wastewater_prevalence(spark, folder), "group_key", "prevalence")
+    assert groups == [("B", 60), ("Other", 40)]
+    assert tuples(wastewater.ct_daily_means(spark, folder)) == [("A", "n", day, 36, 36, 36)]
+    with pytest.raises(FileNotFoundError, match="no table lookup_lines"):
+        ingest.load_lookups(spark, folder)

@@ -80,7 +80,7 @@ def fit_lineage_growth(spark: SparkSession, input_dir: str, settings: Settings =
 
 
 def fit_wastewater_advantage(spark: SparkSession, input_dir: str, resamples: int = 1000, seed: int = 0) -> DataFrame:
-    """Each circulating lineage's growth advantage in a region's wastewater, with a bootstrap 95% interval."""
+    """Each lineage's latest growth advantage in a region's wastewater, with a bootstrap 95% interval."""
     sheets = open_inputs(spark, input_dir)["wastewater_lineages"]
     return lineage_growth.wastewater_advantage(sheets, resamples=resamples, seed=seed)
 

@@ -16,7 +16,7 @@ from episurv.plans import catchment_map, sequences, state_cases, zip_cases
 from episurv.plans.selection import Selection
 from episurv.settings import DEFAULTS, Settings
 from episurv.sources.csv_files import write_snapshot
-from episurv.sources.curated import CURATED, read_curated_csv, write_curated
+from episurv.sources.curated import CURATED, last_refresh, read_curated_csv, write_curated
 from episurv.sources.publication import Publication, Version
 from episurv.workspace import materialize
 
@@ -154,8 +154,15 @@ def load_cases_snapshot(
     selection: Selection = LAST_HALF_YEAR,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Replace the CSV snapshot of the cases, and load a selection of it."""
-    return build_cases(spark, input_dir, output_dir, settings).where(selection.of_cases())
+    """Load a selection of the cases from their CSV snapshot.
+
+    That is the snapshot of the refresh that the settings name, or else one that is published first.
+    """
+    if settings.refreshed_dir:
+        snapshot = read_curated_csv(spark, last_refresh(spark, settings.refreshed_dir), "cases")
+    else:
+        snapshot = build_cases(spark, input_dir, output_dir, settings)
+    return snapshot.where(selection.of_cases())
 
 
 def load_sequences_snapshot(
@@ -165,8 +172,14 @@ def load_sequences_snapshot(
     selection: Selection = LAST_YEAR_AT_CORE_LAB,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Replace the CSV snapshot of the sequences, and load a selection of it."""
-    snapshot = _publish_csv(spark, output_dir, "sequences", RawInputs(spark, input_dir, settings).sequences)
+    """Load a selection of the sequences from their CSV snapshot.
+
+    That is the snapshot of the refresh that the settings name, or else one that is published first.
+    """
+    if settings.refreshed_dir:
+        snapshot = read_curated_csv(spark, last_refresh(spark, settings.refreshed_dir), "sequences")
+    else:
+        snapshot = _publish_csv(spark, output_dir, "sequences", RawInputs(spark, input_dir, settings).sequences)
     return snapshot.where(selection.of_sequences())
 
 

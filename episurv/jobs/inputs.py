@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from episurv.plans import lookups, mpox, prevalence, sequences, sgtf, state_cases, wastewater, zip_cases
 from episurv.plans.selection import Selection
 from episurv.settings import DEFAULTS, Settings
-from episurv.sources.curated import CURATED, read_curated
-from episurv.sources.publication import Publication, Version
+from episurv.sources.curated import last_refresh, read_curated
+from episurv.sources.publication import Version
 from episurv.sources.tables import read_table
 
 
@@ -129,7 +129,7 @@ class CuratedInputs(RawInputs):
 
     @cached_property
     def _version(self) -> Version:
-        return Publication(self.spark, self.settings.refreshed_dir, CURATED).current()
+        return last_refresh(self.spark, self.settings.refreshed_dir)
 
     @cached_property
     def sequences(self) -> DataFrame:

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episurv.operators.bootstrap import keyed_generator
-from episurv.operators.partitioning import ship_with_tasks, spread
+from episurv.operators.partitioning import ship_with_tasks
 from episurv.operators.reshape import collect_map
 
 ship_with_tasks(__name__)
 
+# Most fits take under ten steps; a label that barely overlaps the others in time takes some hundreds.
+MAX_STEPS = 2000
+
 
 def daily_profiles(daily: DataFrame, keys: Sequence[str], label: str, oldest: int) -> DataFrame:
     """Per group and label, the arrays ``own`` and ``total`` of its weight 0 to ``oldest`` days ago.
@@ -32,8 +35,7 @@ def daily_profiles(daily: DataFrame, keys: Sequence[str], label: str, oldest: in
         return sparse.select(*owner, dense.alias(output))
 
     totals = daily.groupBy(*keys, "days_past").agg(F.sum("weight").alias("weight"))
-    profiles = by_age(daily, [*keys, label], "own").join(by_age(totals, keys, "total"), list(keys))
-    return spread(profiles, *keys, label)
+    return by_age(daily, [*keys, label], "own").join(by_age(totals, keys, "total"), list(keys))
 
 
 def fit_trend(own: Column, total: Column) -> Column:
@@ -61,10 +63,12 @@ def bootstrap_rate(key: Column, own: Column, total: Column, resamples: int, seed
 
     def interval(name: str, hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
         ages = np.flatnonzero(trials)
-        draws = keyed_generator(seed, (name,)).multinomial(len(ages), np.full(len(ages), 1 / len(ages)), resamples)
-        rates = _maximise_likelihood(-ages, draws * hits[ages], draws * trials[ages])[:, 1]
-        if np.isnan(rates).all():
+        hits, trials = hits[None, ages], trials[None, ages]
+        estimate = _maximise_likelihood(-ages, hits, trials)[0, :2]
+        if not np.isfinite(estimate).all():
             return np.full(2, np.nan)
+        draws = keyed_generator(seed, (name,)).multinomial(len(ages), np.full(len(ages), 1 / len(ages)), resamples)
+        rates = _maximise_likelihood(-ages, draws * hits, draws * trials, estimate)[:, 1]
         ends = np.nanquantile(rates, [0.025, 0.975], method="inverted_cdf")
         return np.where(np.isfinite(ends), ends, np.nan)
 
@@ -75,7 +79,9 @@ def bootstrap_rate(key: Column, own: Column, total: Column, resamples: int, seed
     return intervals(key, own, total)
 
 
-def _maximise_likelihood(day: np.ndarray, hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
+def _maximise_likelihood(
+    day: np.ndarray, hits: np.ndarray, trials: np.ndarray, start: Sequence[float] = (0.0, 0.0)
+) -> np.ndarray:
     """Log odds, rate and the rate's standard error for each row. Separated rows get an infinite rate."""
 
     def span(present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,34 +94,32 @@ def _maximise_likelihood(day: np.ndarray, hits: np.ndarray, trials: np.ndarray)
     fitted[only_before & ~only_after, 1] = -np.inf
     mixed = ~only_after & ~only_before
     with np.errstate(all="ignore"):
-        fitted[mixed] = _newton(day.astype(float), hits[mixed], trials[mixed])
+        fitted[mixed] = _newton(day.astype(float), hits[mixed], trials[mixed], start)
     return fitted
 
 
-def _newton(day: np.ndarray, hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    """Newton's method for all rows together. A row that overshoots takes back half of its step."""
-    overall = hits.sum(axis=1) / trials.sum(axis=1)
-    fitted = np.column_stack([np.log(overall / (1 - overall)), np.zeros((len(hits), 2))])
-    best, step = np.full(len(hits), -np.inf), np.zeros((len(hits), 2))
+def _newton(day: np.ndarray, hits: np.ndarray, trials: np.ndarray, start: Sequence[float]) -> np.ndarray:
+    """Newton's method for all rows together, each until it has converged.
+
+    A step that would move some day's log odds by d is shortened to log(1 + d), which never overshoots (Sun
+    and Tran-Dinh, 2019).
+    """
+    powers = np.vander(day, 3, increasing=True)
+    ends = np.array([[1, 1], [day.min(), day.max()]])
+    observed = hits @ powers[:, :2]
+    fitted = np.tile([*start, np.nan], (len(hits), 1))
     rows = np.arange(len(hits))
-    for _ in range(200):
-        log_odds = fitted[rows, :1] + fitted[rows, 1:2] * day
-        log_miss = -np.logaddexp(0, log_odds)
-        likelihood = (hits[rows] * log_odds + trials[rows] * log_miss).sum(axis=1)
-        expected = trials[rows] * np.exp(log_odds + log_miss)
-        surplus, weight = hits[rows] - expected, expected * np.exp(log_miss)
-        centre = (weight * day).sum(axis=1) / weight.sum(axis=1)
-        offset = day - centre[:, None]
-        information = (weight * offset**2).sum(axis=1)
-        rate_step = (surplus * offset).sum(axis=1) / information
-        newton = np.column_stack([surplus.sum(axis=1) / weight.sum(axis=1) - centre * rate_step, rate_step])
-
-        gained = (likelihood >= best[rows] * (1 + 1e-12)) & np.isfinite(newton).all(axis=1)
-        best[rows] = np.where(gained, likelihood, best[rows])
-        step[rows] = np.where(gained[:, None], newton, step[rows] / 2)
-        fitted[rows, :2] += np.where(gained[:, None], step[rows], -step[rows])
-        fitted[rows, 2] = information**-0.5
-        rows = rows[np.abs(step[rows]).max(axis=1) > 1e-9]
+    for _ in range(MAX_STEPS):
+        chance = 1 / (1 + np.exp(-fitted[rows, :2] @ powers[:, :2].T))
+        expected = trials[rows] * chance
+        by_level, by_rate = (observed[rows] - expected @ powers[:, :2]).T
+        w0, w1, w2 = ((expected * (1 - chance)) @ powers).T
+        determinant = w0 * w2 - w1**2
+        step = np.column_stack([w2 * by_level - w1 * by_rate, w0 * by_rate - w1 * by_level]) / determinant[:, None]
+        move = np.abs(step @ ends).max(axis=1) + np.finfo(float).tiny
+        fitted[rows, :2] += step * (np.log1p(move) / move)[:, None]
+        fitted[rows, 2] = np.sqrt(w0 / determinant)
+        rows = rows[move > 1e-7]
         if not len(rows):
             break
     return fitted

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from episurv.functions.numeric import or_zero
+from episurv.operators.partitioning import spread
 
 
 def quoted(name: str) -> str:
@@ -25,7 +26,7 @@ def fill_grid(
 
     Meant for the few labels of a chart: a group is handled as one row per period that lists its labels.
     """
-    periods = counts.groupBy(*keys, period).agg(collect_map(label, value).alias("_cells"))
+    periods = spread(counts, *keys).groupBy(*keys, period).agg(collect_map(label, value).alias("_cells"))
     seen = F.flatten(F.collect_set(F.map_keys("_cells")).over(Window.partitionBy(*keys)))
     labelled = periods.withColumn("_labels", F.array_union(seen, F.array(*always)))
     grid = labelled.withColumn(label, F.explode_outer("_labels"))

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from episurv.functions.captions import estimate_text, percent_text
 from episurv.functions.growth import transmission_increase
+from episurv.operators.joins import join_per_key
 from episurv.operators.logistic_trend import bootstrap_rate, daily_profiles, fit_trend
+from episurv.operators.partitioning import spread
+from episurv.operators.ranking import top_k
 from episurv.plans.growth_reports import MIN_SEQUENCES
 from episurv.plans.lineages import with_known_lineage
 from episurv.plans.prevalence import lineage_shares
 from episurv.workspace import materialize
 
+LINEAGE = ["region", "lineage"]
 Z_95 = 1.96
 # Days from one infection to the next, which turn a daily rate in wastewater into an advantage.
 WASTEWATER_SERIAL_INTERVAL = 3.1
@@ -29,17 +33,17 @@ def clinical_growth(sequences: DataFrame, window_days: int = 112, projection_day
     ``now_proportion`` carries the trend ``projection_days`` further.
     """
     recent_age = F.when(F.col("days_past") <= window_days, F.col("days_past")).alias("days_past")
-    counts = with_known_lineage(sequences).groupBy("region", "lineage", recent_age).agg(F.count("*").alias("weight"))
+    counts = with_known_lineage(sequences).groupBy(*LINEAGE, recent_age).agg(F.count("*").alias("weight"))
     counts, is_recent = materialize(counts), F.col("days_past").isNotNull()
     established = (
-        counts.groupBy("region", "lineage")
+        counts.groupBy(LINEAGE)
         .agg(F.sum("weight").alias("total_count"), F.sum(F.when(is_recent, F.col("weight"))).alias("recent_count"))
         .where(F.col("total_count") > MIN_SEQUENCES)
     )
     rate, margin = F.col("trend.rate"), Z_95 * F.col("trend.stderr")
+    profiles = daily_profiles(counts.where(is_recent), ["region"], "lineage", window_days)
     return (
-        daily_profiles(counts.where(is_recent), ["region"], "lineage", window_days)
-        .join(established, ["region", "lineage"])
+        profiles.join(established, LINEAGE)
         .withColumn("trend", fit_trend(F.col("own"), F.col("total")))
         .select(
             *established.columns,
@@ -52,41 +56,53 @@ def clinical_growth(sequences: DataFrame, window_days: int = 112, projection_day
     )
 
 
+def _detections_by_period(lineage_sheets: DataFrame, period_days: int) -> DataFrame:
+    """Each lineage's percents summed over a region's sites per day, and the ``last_date`` of the day's period."""
+    detections = lineage_shares(lineage_sheets).where(F.col("pct") > 0)
+    pooled = materialize(detections.groupBy(*LINEAGE, "sample_date").agg(F.sum("pct").alias("weight")))
+    newest = pooled.groupBy("region").agg(F.max("sample_date").alias("newest_date"))
+    age = F.datediff("newest_date", "sample_date")
+    return join_per_key(pooled, newest, "region").select(
+        *LINEAGE,
+        "weight",
+        F.date_add("sample_date", age % period_days).alias("last_date"),
+        (age % period_days).alias("days_past"),
+        (age < period_days).alias("is_current"),
+    )
+
+
 def wastewater_advantage(
-    lineage_sheets: DataFrame, window_days: int = 112, resamples: int = 1000, seed: int = 0
+    lineage_sheets: DataFrame, period_days: int = 112, resamples: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """The advantage per generation of each lineage over the others that circulate in its region's wastewater.
+    """Each lineage's advantage per generation over the others that circulate in its region's wastewater.
 
-    A region's sites are pooled per day, and each lineage's share of the pool is regressed on time over the
-    ``window_days`` up to the region's last sample. A day without the lineage counts as a share of 0. The
-    advantage is the daily rate times the serial interval, and its 95% interval comes from resampling days.
-    Lineages that were detected on too few days are listed without an estimate.
-    """
-    detections = lineage_shares(lineage_sheets).where(F.col("pct") > 0)
-    pooled = materialize(detections.groupBy("region", "lineage", "sample_date").agg(F.sum("pct").alias("weight")))
-    last_dates = pooled.groupBy("region").agg(F.max("sample_date").alias("last_date"))
-    aged = pooled.join(last_dates, "region").withColumn("days_past", F.datediff("last_date", "sample_date"))
-    recent = aged.where(F.col("days_past") <= window_days)
+    An advantage holds only against the rivals of its time. A region's history is therefore cut into periods,
+    counted back from its last sample, and a lineage is assessed in the latest in which it was detected on
+    enough days; ``is_current`` marks the newest period. Without such a period it is listed with no estimate.
 
+    The region's sites are pooled per day and the lineage's share of the pool, 0 where absent, is regressed
+    on time. The advantage is the daily rate times the serial interval, with a 95% interval from resampling days.
+    """
     own, total = F.col("own"), F.col("total")
-    fitted = daily_profiles(recent, ["region", "last_date"], "lineage", window_days).withColumns(
+    daily = _detections_by_period(lineage_sheets, period_days)
+    periods = daily_profiles(daily, ["region", "last_date", "is_current"], "lineage", period_days - 1).withColumns(
         {
             "sample_days": F.array_size(F.array_remove(total, 0.0)),
             "detection_days": F.array_size(F.array_remove(own, 0.0)),
-            "trend": fit_trend(own, total),
-            "interval": bootstrap_rate(F.to_json(F.array("region", "lineage")), own, total, resamples, seed),
         }
     )
     enough = F.col("detection_days") >= MIN_DETECTION_DAYS
+    assessed = top_k(spread(periods, *LINEAGE), LINEAGE, [enough.desc(), F.desc("last_date")], 1)
+    interval = bootstrap_rate(F.to_json(F.array(*LINEAGE)), own, total, resamples, seed)
     rates = {"advantage": "trend.rate", "advantage_lower": "interval.lower", "advantage_upper": "interval.upper"}
     advantages = {
         name: F.when(enough, transmission_increase(F.col(rate), WASTEWATER_SERIAL_INTERVAL))
         for name, rate in rates.items()
     }
-    return fitted.select(
-        "region",
-        "lineage",
+    return assessed.withColumns({"trend": fit_trend(own, total), "interval": interval}).select(
+        *LINEAGE,
         "last_date",
+        "is_current",
         "sample_days",
         "detection_days",
         F.when(enough, _fitted_share(0)).alias("est_proportion"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from episurv.functions.intervals import jeffreys_interval
 from episurv.functions.numeric import share_of_total
 from episurv.operators.joins import join_per_key
+from episurv.operators.partitioning import spread
 from episurv.operators.ranking import position
 from episurv.operators.reshape import collect_map, fill_grid
 from episurv.operators.timeseries import Series, first_day_above, running_total
@@ -63,12 +64,11 @@ def variant_focus_over_time(sequences: DataFrame, lookups: DataFrame, focus: str
     'Other <focus> lineages' and 'Other', which are present even if empty.
     """
     in_focus = F.when(F.col("family").startswith(focus), F.col("lineage"))
+    weekly = _with_family(with_known_lineage(sequences), lookups).groupBy(*REGION_WEEK, in_focus.alias("lineage"))
     lineages = (
-        _with_family(with_known_lineage(sequences), lookups)
-        .groupBy(*REGION_WEEK, in_focus.alias("lineage"))
-        .agg(F.count("*").alias("sequences"))
+        spread(weekly.count(), "region")
         .groupBy("region", "lineage")
-        .agg(F.sum("sequences").alias("total"), collect_map("epiweek", "sequences").alias("by_week"))
+        .agg(F.sum("count").alias("total"), collect_map("epiweek", "count").alias("by_week"))
         .withColumn("rank", position(["region"], [F.col("lineage").isNull(), F.desc("total"), "lineage"]))
     )
     # A band carries its rank, so that a lineage cannot be confused with a remainder of the same name.

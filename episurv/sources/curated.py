@@ -6,13 +6,18 @@ Each is there twice: as CSV for the dashboard and for people, and as Parquet for
 from pyspark.sql import DataFrame, SparkSession
 
 from episurv.sources.csv_files import read_snapshot, write_snapshot
-from episurv.sources.publication import Version
+from episurv.sources.publication import Publication, Version
 from episurv.sources.schemas import CURATED_TABLES
 
 # The name of the refresh's publication within its output folder.
 CURATED = "curated"
 
 
+def last_refresh(spark: SparkSession, output_dir: str) -> Version:
+    """The newest version that a refresh published in its output folder."""
+    return Publication(spark, output_dir, CURATED).current()
+
+
 def write_curated(version: Version, table: str, rows: DataFrame) -> DataFrame:
     """Write both forms of a curated table and return a scan of the Parquet one."""
     written = version.write(f"parquet/{table}", rows)

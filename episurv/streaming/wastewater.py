@@ -44,7 +44,7 @@ class LiveLineageSightings(LiveTable):
         firsts = detections.dropDuplicates(["region", "lineage", "site"]).withColumn("new_site", F.lit(True))
         earliest = F.min(F.struct("sample_date", "site"))
         return (
-            detections.unionByName(firsts, allowMissingColumns=True)
+            firsts.unionByName(detections, allowMissingColumns=True)
             .groupBy("region", "lineage")
             .agg(
                 earliest["sample_date"].alias("first_date"),

@@ -5,7 +5,7 @@ import pytest
 
 from episurv.jobs.growth import fit_lineage_growth, fit_wastewater_advantage
 from episurv.plans.lineage_growth import clinical_growth
-from tests.helpers import days, sql_frame, tuples, write_inputs
+from tests.helpers import days, sql_frame, sql_rows, tuples, write_inputs
 
 
 def root(rising, reach):
@@ -94,15 +94,16 @@ def test_bootstrap_intervals_cover_the_true_advantage_and_ignore_other_regions(s
     assert tuples(fit_wastewater_advantage(spark, alone)) == expected
 
 
-def test_every_recent_lineage_is_listed_but_rare_ones_get_no_estimate(spark, input_dir):
-    recent = """
-        SELECT region, lineage, count(DISTINCT sample_date) AS detection_days
-        FROM (FROM unpivot_wastewater_lineages WHERE pct > 0
-              QUALIFY max(sample_date) OVER (PARTITION BY region) - sample_date <= 112)
-        GROUP BY ALL"""
+def test_every_lineage_is_assessed_in_its_latest_period_with_enough_detections(spark, input_dir):
+    periods = """
+        SELECT region, lineage, newest - 112 * period::INT, period = 0, count(DISTINCT sample_date) AS days
+        FROM (SELECT *, max(sample_date) OVER (PARTITION BY region) AS newest, (newest - sample_date) // 112 AS period
+              FROM unpivot_wastewater_lineages WHERE pct > 0)
+        GROUP BY region, lineage, newest, period
+        QUALIFY row_number() OVER (PARTITION BY region, lineage ORDER BY days < 3, period) = 1"""
     fits = fit_wastewater_advantage(spark, input_dir).collect()
-    listed = sorted((fit.region, fit.lineage, fit.detection_days) for fit in fits)
-    assert listed == sorted(sql_frame(input_dir, recent).itertuples(index=False, name=None))
+    listed = sorted((fit.region, fit.lineage, fit.last_date, fit.is_current, fit.detection_days) for fit in fits)
+    assert listed == sql_rows(input_dir, periods)
     for fit in fits:
         assert (fit.advantage is None) == (fit.detection_days < 3)
         assert fit.advantage_text is None or fit.advantage_lower <= fit.advantage <= fit.advantage_upper

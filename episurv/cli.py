@@ -57,7 +57,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("--output", required=True, help="folder for the table and the stream's state")
     stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="take at most this many files of a table at once")
+    stream.add_argument("--state-partitions", type=int, help="split the state this many ways; fixed by the first run")
     return parser
 
 
@@ -98,7 +99,8 @@ def _run(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     spark, kind = build_session(options.master), LIVE_TABLES[options.table]
-    live = kind(spark, options.input, options.output, _settings(options), options.files_per_batch)
+    sizing = {"files_per_batch": options.files_per_batch, "state_partitions": options.state_partitions}
+    live = kind(spark, options.input, options.output, _settings(options), **sizing)
     live.start(options.every).awaitTermination()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from episurv.functions.numeric import finite
-from episurv.operators.partitioning import ship_with_tasks
+from episurv.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from episurv.operators.partitioning import ship_with_tasks
+from episurv.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -20,6 +20,7 @@ from episurv.sources.curated import CURATED, last_refresh, read_curated_csv, wri
 from episurv.sources.publication import Publication, Version
 from episurv.workspace import materialize
 
+# What the snapshot loaders select unless they are told otherwise.
 LAST_YEAR_AT_CORE_LAB = Selection(window_days=365, sequencer=DEFAULTS.core_lab)
 LAST_HALF_YEAR = Selection(window_days=183)
 

@@ -13,6 +13,9 @@ from episurv.settings import DEFAULTS, Settings
 from episurv.sources.csv_files import write_snapshot
 from episurv.sources.publication import Publication
 
+# What the jobs show unless they are told otherwise.
+WATCHED_LINEAGE = "ONA.1"
+WATCHED_VARIANT = "Onyx"
 PUBLIC_SAMPLES_AT_CORE_LAB = Selection(window_days=183, provider=DEFAULTS.public_lab, sequencer=DEFAULTS.core_lab)
 
 
@@ -35,7 +38,7 @@ def lineage_catalog(
 def lineage_over_time(
     spark: SparkSession,
     input_dir: str,
-    lineage: str | None = "ONA.1",
+    lineage: str | None = WATCHED_LINEAGE,
     selection: Selection = EVERYTHING,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -84,7 +87,7 @@ def variant_over_time(
 def variant_focus_over_time(
     spark: SparkSession,
     input_dir: str,
-    focus: str = "Onyx",
+    focus: str = WATCHED_VARIANT,
     selection: Selection = EVERYTHING,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:

@@ -13,8 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from episurv.operators.partitioning import ship_with_tasks, spread
+from episurv.operators.partitioning import spread
 from episurv.operators.timeseries import Series
+from episurv.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from episurv.functions.growth import Wave
-from episurv.operators.partitioning import ship_with_tasks, spread
+from episurv.operators.partitioning import spread
+from episurv.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 

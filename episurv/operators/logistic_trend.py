@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episurv.operators.bootstrap import keyed_generator
-from episurv.operators.partitioning import ship_with_tasks
 from episurv.operators.reshape import collect_map
+from episurv.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -1,20 +1,28 @@
-"""Placement of steps whose cost is out of proportion to the size of their input."""
+"""How many tasks a step gets, where the size of its input is a poor guide."""
 
-import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by key over all of the session's shuffle partitions.
 
-    Spark sizes tasks by bytes, and would give a single task many rows that each cost a model fit or expand a
-    thousandfold. It leaves an explicit number of partitions alone.
+    Spark sizes tasks by bytes, and would give a single task many rows that each cost a model fit or expand
+    manyfold. It leaves an explicit number of partitions alone, and skips the shuffle if the rows already lie so.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that call them, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Give the session another number of shuffle partitions for a block. A stream started in it keeps that."""
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(count or before))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)

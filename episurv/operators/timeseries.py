@@ -96,7 +96,8 @@ def daily_from_weekly(reports: DataFrame, series: Series, count: str, after: dat
         frame = f"ORDER BY {series.day} RANGE BETWEEN CURRENT ROW AND {days} FOLLOWING"
         return f"max({count}) OVER (PARTITION BY {', '.join(series.keys)} {frame})"
 
-    # Both arrays are indexed by the number of days before the report.
+    # A report accounts for the _days since the one before. Counting back from it, _daily holds what each of
+    # its last seven days gets, and _sums what the report has given up to and including that day.
     sevenths = [f"if(_days > {back}, {greatest_within(week[-1] - back)} / {len(week)}, 0)" for back in week]
     sums = [" + ".join(f"_daily[{earlier}]" for earlier in reversed(week[back:])) for back in week]
     whole = F.array(F.col(count), *[F.lit(0.0)] * week[-1])

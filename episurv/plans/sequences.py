@@ -121,9 +121,11 @@ def screen_records(metadata: DataFrame, sample_lists: DataFrame, settings: Setti
         .otherwise(_verdict(settings))
     )
     return (
-        metadata.dropDuplicates(["record_id"])
+        metadata.groupBy("record_id")
+        .agg(F.any_value(F.struct(*metadata.columns)).alias("raw"))
         .join(newest.select("record_id", "excluded", F.lit(True).alias("is_newest")), "record_id", "left")
-        .withColumns({"raw": F.struct(*metadata.columns), **_parsed_fields(settings)})
+        .select("raw", "raw.*", "excluded", "is_newest")
+        .withColumns(_parsed_fields(settings))
         .select(
             "record_id",
             "sample_id",

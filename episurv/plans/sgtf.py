@@ -19,6 +19,8 @@ from episurv.operators.timeseries import Series, day_number, first_day_above, su
 TEST_DAYS = Series(("region",), "test_date")
 COUNTS = ["sgtf_all", "sgtf_likely", "sgtf_unlikely", "total_positive"]
 SHARE_WINDOW = 7
+# A single wave is fitted only to at least this many days.
+MIN_WAVE_DAYS = 7
 # Days from one infection to the next, which turn a daily rate into a transmission increase.
 SERIAL_INTERVAL = 5.5
 PROJECTION_DAYS = 1500
@@ -145,4 +147,4 @@ def fit_latest_wave(daily: DataFrame, after: date) -> DataFrame:
     points = daily.where(F.col("test_date") > after).select(
         "region", F.datediff("test_date", F.lit(after)).alias("day"), F.col("share_smoothed").alias("share")
     )
-    return _with_growth_metrics(fit_single_logistics(points, ["region"], least_points=SHARE_WINDOW))
+    return _with_growth_metrics(fit_single_logistics(points, ["region"], least_points=MIN_WAVE_DAYS))

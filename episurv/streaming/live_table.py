@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from episurv.operators.changes import changed_rows
+from episurv.operators.partitioning import shuffle_partitions
 from episurv.operators.timeseries import Series
 from episurv.settings import DEFAULTS, Settings
 from episurv.sources.publication import Publication
@@ -27,7 +28,8 @@ from episurv.workspace import temporary_table
 class LiveTable(ABC):
     """A table in ``output_dir`` that follows the Parquet files landing in the tables of ``input_dir``.
 
-    ``files_per_batch`` limits how many files of a table one batch takes.
+    ``files_per_batch`` limits how many files of a table one batch takes. ``state_partitions`` defaults to the
+    session's shuffle partitions; every batch saves each of them, and the first run fixes their number for good.
     """
 
     table: ClassVar[StoredTable]
@@ -40,11 +42,13 @@ class LiveTable(ABC):
         output_dir: str,
         settings: Settings = DEFAULTS,
         files_per_batch: int | None = None,
+        state_partitions: int | None = None,
     ) -> None:
         self.spark = spark
         self.input_dir = input_dir
         self.settings = settings
         self.files_per_batch = files_per_batch
+        self.state_partitions = state_partitions
         self.store = TableStore(Publication(spark, output_dir, f"live_{self.table.name}"), [self.table, *self.ledgers])
 
     @abstractmethod
@@ -62,14 +66,15 @@ class LiveTable(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. The query looks for files ``every`` so often, or else stops when none are left."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
-            self.updates()
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.publication.folder}/_stream")
-            .foreachBatch(self._apply)
-            .trigger(**trigger)
-            .start()
-        )
+        with shuffle_partitions(self.spark, self.state_partitions):
+            return (
+                self.updates()
+                .writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.store.publication.folder}/_stream")
+                .foreachBatch(self._apply)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self) -> DataFrame:
         """Take in all files that have landed since the last run, and return the table."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from episurv import streaming
 from episurv.jobs import coverage, dashboard, growth, ingest, lineages, merge, validation, wastewater
+from episurv.operators.guards import DataQualityError
 from episurv.plans.selection import EVERYTHING, Selection
 from episurv.session import build_session
 from episurv.settings import DEFAULTS, Settings
@@ -31,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--input", required=True, help="folder of the raw tables")
     common.add_argument("--settings", help="YAML file of the settings that differ from the defaults")
-    common.add_argument("--as-of", type=date.fromisoformat, help="the day to run as of")
+    common.add_argument("--as-of", type=date.fromisoformat, help="the day from which cases and snapshots are aged")
     common.add_argument("--master", help="Spark master, if not given by spark-submit")
 
     parser = argparse.ArgumentParser(prog="episurv", description="Pathogen surveillance analytics on Spark.")
@@ -85,6 +86,8 @@ def _run(options: argparse.Namespace) -> None:
         arguments["output_dir"] = options.output
     if "settings" in signature.parameters:
         arguments["settings"] = _settings(options)
+    elif options.as_of:
+        raise SystemExit(f"{options.job}: does not depend on an as-of day")
     try:
         signature.bind(None, options.input, **arguments)
     except TypeError as error:
@@ -109,4 +112,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("episurv").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except (DataQualityError, FileNotFoundError) as error:
+        raise SystemExit(f"episurv: {error}") from error

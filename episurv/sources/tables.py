@@ -59,7 +59,10 @@ def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files of a raw table as they land, with its declared schema."""
+    if not exists(spark, table_path(input_dir, table)):
+        raise FileNotFoundError(f"{input_dir} holds no Parquet table {table}")
     reader = spark.readStream.schema(RAW_TABLES[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(input_dir, table))
+    # A stream refuses the path of a single file, but takes a pattern that matches one.
+    return reader.parquet(table_path(input_dir, f"{{{table}}}"))

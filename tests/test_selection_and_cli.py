@@ -90,6 +90,22 @@ def test_run_takes_filters_settings_and_parameters(spark, command, small_county,
 def test_run_refuses_options_that_the_job_lacks(command, small_county):
     with pytest.raises(SystemExit, match="selection"):
         command("run", "mpox_cases", "--input", small_county, "--region", "A")
+    with pytest.raises(SystemExit, match="as-of"):
+        command("run", "mpox_cases", "--input", small_county, "--as-of", "2022-01-01")
+
+
+def test_a_missing_input_is_named(command, tmp_path):
+    with pytest.raises(SystemExit, match="no table case_reports"):
+        command("run", "mpox_cases", "--input", tmp_path)
+    with pytest.raises(SystemExit, match="no Parquet table case_reports"):
+        command("stream", "case_increments", "--input", tmp_path, "--output", tmp_path)
+
+
+def test_a_table_that_is_a_single_file_can_be_streamed(spark, command, generated_dir, tmp_path):
+    command("stream", "state_counts", "--input", generated_dir, "--output", tmp_path, "--state-partitions", 2)
+    live = cli.LIVE_TABLES["state_counts"](spark, generated_dir, str(tmp_path))
+    assert tuples(live.read()) == sql_rows(generated_dir, "FROM newest_state_counts")
+    assert sorted(folder.name for folder in tmp_path.glob("*/_stream/state/0/[0-9]*")) == ["0", "1"]
 
 
 def test_stream_catches_up_and_stops(spark, command, small_county, tmp_path):

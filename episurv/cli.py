@@ -11,7 +11,7 @@ import yaml
 from pyspark.sql import DataFrame
 
 from episurv import streaming
-from episurv.jobs import coverage, dashboard, growth, ingest, lineages, merge, validation, wastewater
+from episurv.jobs import coverage, dashboard, growth, ingest, lineages, merge, timeliness, validation, wastewater
 from episurv.operators.guards import DataQualityError
 from episurv.plans.selection import EVERYTHING, Selection
 from episurv.session import build_session
@@ -19,7 +19,7 @@ from episurv.settings import DEFAULTS, Settings
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (ingest, validation, merge, coverage, lineages, wastewater, growth, dashboard)
+    for module in (ingest, validation, merge, coverage, lineages, wastewater, growth, timeliness, dashboard)
     for name, job in vars(module).items()
     if inspect.isfunction(job)
     and job.__module__ == module.__name__

@@ -2,28 +2,38 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Settings that have to be in place when Spark starts.
+STARTUP_CONF = {
+    "spark.app.name": "episurv",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their stages, but these are far more than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that apply unless the cluster, spark-submit or the caller has its own.
 RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot region's share of a join even where the next step then needs a shuffle of its own.
+    # Sizes guessed from compressed files can be many times too low, so trust them only for tiny tables, and
+    # broadcast anything larger only once a shuffle has measured it.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Split a hot key's share of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The state of a live table grows with the table, so keep it off the heap and save only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression more than doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The jobs share most of their stages, but these are far more than the 100 that Spark keeps compiled.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, that of ``spark-submit`` applies."""
-    options = SparkConf().setAppName("episurv").setAll([*RECOMMENDED_CONF.items(), *(conf or {}).items()])
-    if master:
-        options.setMaster(master)
-    return SparkSession.builder.config(conf=options).getOrCreate()
+    builder = SparkSession.builder.config(map={**STARTUP_CONF, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key in RECOMMENDED_CONF.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, RECOMMENDED_CONF[key])
+    return spark

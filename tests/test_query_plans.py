@@ -15,7 +15,7 @@ from episurv.operators.joins import join_per_key
 from episurv.plans.selection import Selection
 from tests.helpers import configured
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 # A window's definition lists its partition columns first, then its sort order and its frame.
 UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|[^,]* NULLS )"
 JOBS_WITH_PYTHON = {

@@ -22,9 +22,11 @@ DASHBOARD = "dashboard"
 def _page_tables(inputs: RawInputs) -> dict[str, Callable[[], DataFrame]]:
     """How to compute each table. The sequences and cases, which most of them need, are built only once."""
     samples = inputs.samples.select("region", "zipcode", "collection_date", "epiweek", "days_past", "lineage")
-    samples, cases = run_together(inputs.spark, [partial(materialize, rows) for rows in (samples, inputs.cases)])
+    cases = inputs.cases
+    if not inputs.settings.refreshed_dir:
+        samples, cases = run_together(inputs.spark, [partial(materialize, rows) for rows in (samples, cases)])
     zip_cases = cases.where(F.col("grain") == "zip")
-    daily_coverage = coverage.seqs_per_case(cases, samples)
+    daily_coverage = materialize(coverage.seqs_per_case(cases, samples))
     return {
         "seqs_per_case": lambda: daily_coverage,
         "weekly_sampling_fraction": lambda: coverage.weekly_sampling_fraction(daily_coverage),

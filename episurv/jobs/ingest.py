@@ -194,6 +194,25 @@ def build_catchment_map(
         return version.write("outlines", catchment_map.simplify_areas(areas, tolerance))
 
 
+def _refresh_sequences(inputs: RawInputs, version: Version) -> None:
+    _verify_lineage_join(inputs, write_curated(version, "sequences", inputs.sequences))
+
+
+def _refresh_cases(inputs: RawInputs, version: Version) -> None:
+    written = write_curated(version, "cases", inputs.cases)
+    _verify_directory_join(inputs, written.where(F.col("grain") == "zip"))
+
+
+def _manifest(spark: SparkSession, version: Version, table: str, day: str, expected: str) -> DataFrame:
+    rows = read_curated_csv(spark, version, table)
+    return rows.groupBy(F.lit(table).alias("table_name"), "region").agg(
+        F.count("*").alias("row_count"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+        F.count_if(F.col(expected).isNull()).alias("incomplete_rows"),
+    )
+
+
 def refresh_surveillance_tables(
     spark: SparkSession,
     input_dir: str,
@@ -207,24 +226,8 @@ def refresh_surveillance_tables(
     manifest is read from the published CSV files and counts the rows that lack a lineage or a daily count.
     """
     inputs = RawInputs(spark, input_dir, replace(settings, as_of=as_of or settings.as_of))
-
-    def write_sequences() -> None:
-        _verify_lineage_join(inputs, write_curated(version, "sequences", inputs.sequences))
-
-    def write_cases() -> None:
-        written = write_curated(version, "cases", inputs.cases)
-        _verify_directory_join(inputs, written.where(F.col("grain") == "zip"))
-
-    def manifest(table: str, day: str, expected: str) -> DataFrame:
-        rows = read_curated_csv(spark, version, table)
-        return rows.groupBy(F.lit(table).alias("table_name"), "region").agg(
-            F.count("*").alias("row_count"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-            F.count_if(F.col(expected).isNull()).alias("incomplete_rows"),
-        )
-
     with Publication(spark, output_dir, CURATED).new_version() as version:
-        reports = [partial(step, inputs, version) for step in (_quarantine_samples, _report_stale_feeds)]
-        run_together(spark, [write_sequences, write_cases, *reports])
-    return manifest("sequences", "collection_date", "lineage").union(manifest("cases", "updatedate", "new_cases"))
+        steps = (_refresh_sequences, _refresh_cases, _quarantine_samples, _report_stale_feeds)
+        run_together(spark, [partial(step, inputs, version) for step in steps])
+    of_sequences = _manifest(spark, version, "sequences", day="collection_date", expected="lineage")
+    return of_sequences.union(_manifest(spark, version, "cases", day="updatedate", expected="new_cases"))

@@ -17,7 +17,6 @@ from episurv.operators.changes import compare_versions
 from episurv.plans import sequences, zip_cases
 from episurv.plans.zip_cases import ZIP_SERIES
 from episurv.settings import DEFAULTS, Settings
-from episurv.sources import schemas
 from episurv.sources.publication import Publication
 from episurv.sources.store import DELETED, StoredTable, TableStore
 from episurv.workspace import materialize
@@ -41,21 +40,34 @@ LEVEL_LEDGER = StoredTable(
     "region string, ziptext string, updatedate date, level double, object_id bigint",
     tuple(ZIP_SERIES.row_key),
 )
-ZIP_CASES = StoredTable("zip_cases", schemas.ZIP_CASES, tuple(ZIP_SERIES.row_key))
+ZIP_CASES = StoredTable(
+    "zip_cases",
+    """region string, ziptext string, updatedate date, new_cases double, case_count double, population bigint,
+    catchment string""",
+    tuple(ZIP_SERIES.row_key),
+)
 # A count that moves by no more than this is stored but not reported as restated.
 RESTATEMENT_TOLERANCE = 0.001
 
 
-def sequence_store(spark: SparkSession, output_dir: str) -> TableStore:
-    """Where ``merge_sequences`` keeps its table; ``read(SEQUENCES)`` gives the current rows."""
+def _sequence_store(spark: SparkSession, output_dir: str) -> TableStore:
     return TableStore(Publication(spark, output_dir, "merged_sequences"), [SAMPLE_LEDGER, SEQUENCES])
 
 
-def zip_case_store(spark: SparkSession, output_dir: str) -> TableStore:
-    """Where ``merge_zip_cases`` keeps its table; ``read(ZIP_CASES)`` gives the current rows."""
+def _zip_case_store(spark: SparkSession, output_dir: str) -> TableStore:
     return TableStore(Publication(spark, output_dir, "merged_zip_cases"), [LEVEL_LEDGER, ZIP_CASES])
 
 
+def stored_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table that ``merge_sequences`` keeps in an output folder."""
+    return _sequence_store(spark, output_dir).read(SEQUENCES)
+
+
+def stored_zip_cases(spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The table that ``merge_zip_cases`` keeps in an output folder, aged as it is read."""
+    return _zip_case_store(spark, output_dir).read(ZIP_CASES).select("*", zip_cases.days_past(settings))
+
+
 def _received(since: datetime | None, before: datetime | None) -> Column:
     """Whether a row arrived in a span that may be open at either end. Arrival times have no zone."""
 
@@ -80,7 +92,7 @@ def merge_sequences(
     Returns each sample that is or was stored with its ``action``, and its old values if it was deleted.
     ``days_past`` is not stored, since one new sample would change it in every row.
     """
-    inputs, store = RawInputs(spark, input_dir, settings), sequence_store(spark, output_dir)
+    inputs, store = RawInputs(spark, input_dir, settings), _sequence_store(spark, output_dir)
     in_span, lists = _received(received_since, received_before), inputs["sample_lists"]
     metadata, calls = inputs["sample_metadata"].where(in_span), inputs["lineage_calls"].where(in_span)
     events = sequences.sample_events(metadata, calls, settings, sequences.origin_fields(settings))
@@ -112,13 +124,13 @@ def merge_zip_cases(
     A late report restates the days around it and every later running total. Returns the days that were
     'inserted' or 'updated', with the total that they had before.
     """
-    inputs, store = RawInputs(spark, input_dir, settings), zip_case_store(spark, output_dir)
+    inputs, store = RawInputs(spark, input_dir, settings), _zip_case_store(spark, output_dir)
     arrived = zip_cases.zip_levels(inputs["case_reports"].where(_received(received_since, received_before)))
     touched = materialize(arrived.select(*ZIP_SERIES.keys).distinct())
     known = store.read(LEVEL_LEDGER, matching=touched)
     levels = materialize(zip_cases.newest_levels(known.unionByName(arrived), ZIP_SERIES))
 
-    restated = zip_cases.curate_zip_cases(levels, inputs.directory, settings)
+    restated = zip_cases.curate_zip_cases(levels, inputs.directory, settings).drop("days_past")
     compared = compare_versions(store.read(ZIP_CASES, matching=touched), restated, ZIP_CASES.keys)
     changes = materialize(compared.where(F.col("action").isin("inserted", "updated")))
     store.commit(

@@ -1,4 +1,4 @@
-"""What the jobs return, stated once more as plain DuckDB SQL over the raw tables and the default settings.
+"""What the jobs and live tables hold, stated as plain DuckDB SQL over the raw tables and the default settings.
 
 The tests hold the jobs against these statements. Each file is named for what it computes and may select from
 the others by name.
@@ -9,7 +9,8 @@ from importlib.resources import files
 
 DEFINITIONS = {
     file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-    for file in files(__name__).iterdir()
+    for package in ("jobs", "streaming")
+    for file in files("episurv").joinpath(package, "sql").iterdir()
     if file.name.endswith(".sql")
 }
 

@@ -140,11 +140,13 @@ def fill_calendar(
 def align(series: Series, *tables: DataFrame) -> DataFrame:
     """Put daily tables side by side, with one row for each series and day that any of them has.
 
-    This is a full outer join that shuffles by series alone, so that windows which follow need no shuffle.
+    This is a full outer join that partitions by series alone. A table that comes from a window over its series
+    therefore stays where it is, and windows that follow need no shuffle either.
     """
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    by_series = [spread(table, *series.keys) for table in tables]
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), by_series)
     measures = [F.max(name).alias(name) for name in stacked.columns if name not in series.row_key]
-    return spread(stacked, *series.keys).groupBy(*series.row_key).agg(*measures)
+    return stacked.groupBy(*series.row_key).agg(*measures)
 
 
 def sum_by_epiweek(rows: DataFrame, series: Series, measures: Sequence[str]) -> DataFrame:

@@ -21,10 +21,8 @@ SMALLEST_RISE = 0.001
 TOP_ZIPS = 66
 
 
-def _daily_coverage(cases: DataFrame, sequences: DataFrame, series: Series) -> DataFrame:
-    reported = cases.groupBy(*series.keys, F.col("updatedate").alias("date")).agg(
-        or_zero(F.sum("case_count")).alias("reported")
-    )
+def _daily_coverage(reported: DataFrame, sequences: DataFrame, series: Series) -> DataFrame:
+    """Each series' non-null ``reported`` totals beside its sequences, both as running and as daily counts."""
     sequenced = sequences.groupBy(*series.keys, F.col("collection_date").alias("date")).agg(
         F.count("*").alias("new_sequences")
     )
@@ -60,7 +58,8 @@ def seqs_per_case(cases: DataFrame, sequences: DataFrame) -> DataFrame:
 
     The reported total dips whenever a ZIP code misses a day, so ``cases`` is the greatest total so far.
     """
-    daily = _daily_coverage(cases, sequences, REGION_DAYS)
+    days = cases.groupBy("region", F.col("updatedate").alias("date"))
+    daily = _daily_coverage(days.agg(or_zero(F.sum("case_count")).alias("reported")), sequences, REGION_DAYS)
     return daily.select("region", "date", "cases", "new_cases", "new_sequences", "sequences")
 
 
@@ -71,7 +70,10 @@ def weekly_sampling_fraction(daily: DataFrame) -> DataFrame:
 
 def zip_weekly_sampling_fraction(zip_cases: DataFrame, sequences: DataFrame) -> DataFrame:
     """The weekly sampling fraction of every ZIP code that reports cases."""
-    daily = _daily_coverage(zip_cases, _by_zip(sequences), ZIP_DAYS)
+    reported = zip_cases.select(
+        *ZIP_DAYS.keys, F.col("updatedate").alias("date"), or_zero(F.col("case_count")).alias("reported")
+    )
+    daily = _daily_coverage(reported, _by_zip(sequences), ZIP_DAYS)
     return _weekly_fraction(daily.where("reports_cases"), ZIP_DAYS)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from episurv.functions.numeric import finite, floor_at_zero, or_zero
 from episurv.operators.joins import join_per_key
+from episurv.operators.partitioning import spread
 from episurv.operators.smoothing import savgol_smooth
 from episurv.operators.timeseries import Series, daily_from_weekly, fill_calendar, increments, sum_by_epiweek
 from episurv.plans.wastewater import SITE, SITE_DAYS, SITE_SAMPLES, daily_assays
@@ -25,7 +26,7 @@ def smooth_copies(daily: DataFrame) -> DataFrame:
     """Smooth ``daily_copies``. Only a region's most sampled site has the data for a long window."""
     sizes = daily.groupBy(*SITE).count()
     main_sites = sizes.groupBy("region").agg(F.min_by("site", F.struct(-F.col("count"), "site")).alias("site"))
-    rows = daily.join(main_sites.withColumn("is_main", F.lit(True)), SITE, "left")
+    rows = spread(daily, *SITE).join(main_sites.withColumn("is_main", F.lit(True)), SITE, "left")
     rows = savgol_smooth(rows, SITE_SAMPLES, "copies", "long", window=MAIN_SITE_WINDOW, degree=2)
     rows = savgol_smooth(rows, SITE_SAMPLES, "copies", "short", window=MINOR_SITE_WINDOW, degree=2)
     is_main = F.col("is_main")

@@ -1,5 +1,6 @@
 """The dashboard's filters, and counts for every choice of them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
@@ -22,7 +23,7 @@ class Selection:
     window_days: int | None = None
     provider: str | None = None
     sequencer: str | None = None
-    zipcodes: tuple[str, ...] = ()
+    zipcodes: str | Sequence[str] = ()
 
     @property
     def names_a_lab(self) -> bool:
@@ -42,7 +43,8 @@ class Selection:
         if self.window_days is not None:
             conditions.append(F.col("days_past") <= self.window_days)
         if self.zipcodes:
-            conditions.append(F.col(zip_column).isin(*self.zipcodes))
+            zipcodes = [self.zipcodes] if isinstance(self.zipcodes, str) else self.zipcodes
+            conditions.append(F.col(zip_column).isin(*zipcodes))
         return reduce(and_, conditions, F.lit(True))
 
 

@@ -89,7 +89,8 @@ def project_curve(fits: DataFrame, days: int = PROJECTION_DAYS, shifts: Sequence
     }
     day = F.col("ndays")
     return (
-        fits.withColumns(curves)
+        spread(fits, "region")
+        .withColumns(curves)
         .withColumn("ndays", F.explode(F.sequence(F.lit(1), F.lit(days))))
         .select(
             "region",

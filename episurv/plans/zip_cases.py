@@ -1,6 +1,6 @@
 """From irregular cumulative ZIP reports to daily cases, and summaries of those."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episurv.functions.dates import epiweek_start
@@ -60,6 +60,11 @@ def daily_counts(levels: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return days.drop("level", "increment").withColumnsRenamed({"daily": "new_cases", "total": "case_count"})
 
 
+def days_past(settings: Settings = DEFAULTS) -> Column:
+    """The age of a day's cases on the as-of day."""
+    return F.datediff(F.lit(settings.as_of), "updatedate").alias("days_past")
+
+
 def curate_zip_cases(levels: DataFrame, directory: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The ``daily_counts`` with each ZIP code's population and catchment, and each day's age.
 
@@ -73,7 +78,7 @@ def curate_zip_cases(levels: DataFrame, directory: DataFrame, settings: Settings
         "case_count",
         "population",
         F.coalesce("catchment", F.lit(OTHER)).alias("catchment"),
-        F.datediff(F.lit(settings.as_of), "updatedate").alias("days_past"),
+        days_past(settings),
     )
 
 

@@ -36,15 +36,13 @@ RAW_TABLES = {
         advantage string, advantage_interval string""",
 }
 
-ZIP_CASES = """
-    region string, ziptext string, updatedate date, new_cases double, case_count double, population bigint,
-    catchment string, days_past int"""
-
 CURATED_TABLES = {
     "sequences": """
         sample_id string, collection_date date, zipcode string, epiweek date, days_past int,
         sequencer string, provider string, lineage string, region string""",
-    "cases": f"grain string, {ZIP_CASES}",
+    "cases": """
+        grain string, region string, ziptext string, updatedate date, new_cases double, case_count double,
+        population bigint, catchment string, days_past int""",
 }
 
 SGTF_FITS = """

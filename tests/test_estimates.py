@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from episurv.jobs import coverage, lineages, wastewater
 from episurv.jobs.inputs import RawInputs
-from episurv.jobs.sql import with_definitions
+from episurv.jobs.sql import equivalent_sql
 from episurv.plans import hepatitis, nowcast
 from tests.helpers import assert_same_rows, jeffreys_cdf, run_sql, sql_frame, sql_rows, tuples
 
@@ -17,13 +17,8 @@ TRAINING_END = date(2023, 7, 1)
 
 
 def test_diversity_estimates(spark, input_dir):
-    exact = """
-        SELECT ['region_month', 'region', 'month', 'all'][grouping(region, month) + 1], region, month,
-               count(*), count(DISTINCT lineage), count(DISTINCT zipcode)
-        FROM (SELECT *, date_trunc('month', collection_date)::DATE AS month FROM build_sequences)
-        GROUP BY CUBE (region, month)"""
     found = tuples(lineages.approx_lineage_diversity(spark, input_dir))
-    for estimate, truth in zip(found, sql_rows(input_dir, exact), strict=True):
+    for estimate, truth in zip(found, sql_rows(input_dir, "FROM exact_lineage_diversity"), strict=True):
         assert estimate[:4] == truth[:4]
         assert estimate[4:] == pytest.approx(truth[4:], rel=0.05)
 
@@ -40,12 +35,8 @@ def test_approximate_band_is_within_half_a_percent_of_the_ranks(spark, input_dir
 
 
 def test_dominant_lineages(spark, input_dir):
-    exact = """
-        SELECT date_trunc('month', collection_date)::DATE AS month, lineage,
-               sum(count(*)) OVER (PARTITION BY month)::BIGINT, count(*)
-        FROM classified_sequences GROUP BY month, lineage"""
     found = {row[:2]: row[2:] for row in tuples(lineages.approx_top_lineages(spark, input_dir))}
-    for month, lineage, total, count in sql_rows(input_dir, exact):
+    for month, lineage, total, count in sql_rows(input_dir, "FROM monthly_lineage_counts"):
         if (month, lineage) in found:
             assert count >= 0.01 * total
             assert found.pop((month, lineage)) == (total, pytest.approx(count, abs=0.01 * total))
@@ -56,11 +47,7 @@ def test_dominant_lineages(spark, input_dir):
 
 def test_variant_share_intervals(spark, input_dir):
     intervals = lineages.variant_share_intervals(spark, input_dir)
-    shares = """
-        SELECT region, epiweek, family, sequences,
-               sum(sequences) OVER (PARTITION BY region, epiweek)::BIGINT AS week_total, share
-        FROM variant_over_time"""
-    assert_same_rows(intervals.drop("ci_lower", "ci_upper"), run_sql(input_dir, with_definitions(shares)))
+    assert_same_rows(intervals.drop("ci_lower", "ci_upper"), run_sql(input_dir, equivalent_sql("variant_week_totals")))
     for k, n, lower, upper in set(tuples(intervals, "sequences", "week_total", "ci_lower", "ci_upper")):
         assert lower == 0 if k == 0 else jeffreys_cdf(lower, k, n) == pytest.approx(0.025)
         assert upper == 1 if k == n else jeffreys_cdf(upper, k, n) == pytest.approx(0.975)
@@ -70,7 +57,7 @@ def test_ct_band_matches_a_much_larger_bootstrap(spark, input_dir):
     band = wastewater.ct_trend_band(spark, input_dir)
     columns = ["region", "site", "sample_date", "ct"]
     daily = sql_frame(input_dir, "FROM ct_daily_means")
-    assert_same_rows(band.select(columns), run_sql(input_dir, with_definitions("FROM ct_daily_means")).select(columns))
+    assert_same_rows(band.select(columns), run_sql(input_dir, equivalent_sql("ct_daily_means")).select(columns))
 
     allowed = {"smooth_lower": [0.005, 0.05], "smooth_median": [0.43, 0.57], "smooth_upper": [0.95, 0.995]}
     draw, inside = np.random.default_rng(0), []
@@ -95,17 +82,8 @@ def test_ct_band_depends_on_the_seed_but_not_on_row_order_or_other_sites(spark,
 
 
 def test_nowcast_beats_the_baseline_on_held_out_days(spark, generated_dir):
-    held_out = """
-        WITH examples AS (
-            SELECT region, site, sample_date, case_rate * 100000 AS actual
-            FROM wastewater_load JOIN site_case_rates USING (region, site)
-            WHERE date = sample_date AND gene_copies > 0)
-        SELECT * FROM examples
-        JOIN (SELECT region, site, median(actual) AS baseline FROM examples WHERE sample_date <= '2023-07-01'
-              GROUP BY ALL HAVING count(*) >= 21) USING (region, site)
-        WHERE sample_date > '2023-07-01'"""
     found = wastewater.nowcast_cases_from_wastewater(spark, generated_dir).toArrow()
-    assert_same_rows(found.drop("predicted"), run_sql(generated_dir, with_definitions(held_out)))
+    assert_same_rows(found.drop("predicted"), run_sql(generated_dir, equivalent_sql("held_out_case_rates")))
     rows = found.to_pandas()
     assert np.isfinite(rows.predicted).all() and (rows.predicted >= 0).all()
     assert (rows.predicted - rows.actual).abs().median() <= 0.4 * (rows.baseline - rows.actual).abs().median()

@@ -13,8 +13,8 @@ from tests.helpers import Interrupted, assert_same_rows, configured, interrupt,
 
 CUTOFF = datetime(2023, 7, 1)
 MERGES = [
-    (merge.merge_sequences, merge.sequence_store, merge.SEQUENCES, "SELECT * EXCLUDE (days_past) FROM build_sequences"),
-    (merge.merge_zip_cases, merge.zip_case_store, merge.ZIP_CASES, "FROM build_zip_cases"),
+    (merge.merge_sequences, merge.stored_sequences, "SELECT * EXCLUDE (days_past) FROM build_sequences"),
+    (merge.merge_zip_cases, merge.stored_zip_cases, "FROM build_zip_cases"),
 ]
 LIVE_TABLES = [
     (streaming.LiveSequences, ["sample_metadata", "lineage_calls"], "live_sequences"),
@@ -36,19 +36,19 @@ def sample(record_id, sample_id, day="2024-01-02", **fields):
     return {"record_id": record_id, "sample_id": sample_id, "collection_date": day, "location": "Veloria/T/A", **fields}
 
 
-@pytest.mark.parametrize(("job", "store", "table", "rebuilt"), MERGES)
-def test_merges_survive_interruption_and_repetition(spark, odd_dir, tmp_path, monkeypatch, job, store, table, rebuilt):
+@pytest.mark.parametrize(("job", "stored", "rebuilt"), MERGES, ids=["sequences", "zip_cases"])
+def test_merges_survive_interruption_and_repetition(spark, odd_dir, tmp_path, monkeypatch, job, stored, rebuilt):
     output = str(tmp_path)
     job(spark, odd_dir, output, received_before=CUTOFF)
-    initial = store(spark, output).read(table).toArrow()
+    initial = stored(spark, output).toArrow()
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(publication, "create_empty_file", interrupt)
         job(spark, odd_dir, output, received_since=CUTOFF)
-    assert_same_rows(store(spark, output).read(table), initial)
+    assert_same_rows(stored(spark, output), initial)
 
     assert ("updated",) in tuples(job(spark, odd_dir, output, received_since=CUTOFF), "action")
     assert set(tuples(job(spark, odd_dir, output, received_since=CUTOFF), "action")) <= {("unchanged",)}
-    assert_same_rows(store(spark, output).read(table), run_sql(odd_dir, with_definitions(rebuilt)))
+    assert_same_rows(stored(spark, output), run_sql(odd_dir, with_definitions(rebuilt)))
 
 
 def test_merge_reports_what_happened_to_each_sample(spark, tmp_path):

@@ -95,15 +95,9 @@ def test_bootstrap_intervals_cover_the_true_advantage_and_ignore_other_regions(s
 
 
 def test_every_lineage_is_assessed_in_its_latest_period_with_enough_detections(spark, input_dir):
-    periods = """
-        SELECT region, lineage, newest - 112 * period::INT, period = 0, count(DISTINCT sample_date) AS days
-        FROM (SELECT *, max(sample_date) OVER (PARTITION BY region) AS newest, (newest - sample_date) // 112 AS period
-              FROM unpivot_wastewater_lineages WHERE pct > 0)
-        GROUP BY region, lineage, newest, period
-        QUALIFY row_number() OVER (PARTITION BY region, lineage ORDER BY days < 3, period) = 1"""
     fits = fit_wastewater_advantage(spark, input_dir).collect()
     listed = sorted((fit.region, fit.lineage, fit.last_date, fit.is_current, fit.detection_days) for fit in fits)
-    assert listed == sql_rows(input_dir, periods)
+    assert listed == sql_rows(input_dir, "FROM advantage_periods")
     for fit in fits:
         assert (fit.advantage is None) == (fit.detection_days < 3)
         assert fit.advantage_text is None or fit.advantage_lower <= fit.advantage <= fit.advantage_upper

@@ -4,6 +4,7 @@ import contextlib
 import inspect
 import io
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,10 +43,16 @@ def shuffle_keys(rows):
     return [re.sub(r"#\d+L?", "", keys) for keys in found]
 
 
+@pytest.fixture(scope="module")
+def plans_of_large_inputs(spark, odd_dir):
+    with configured(spark, NO_BROADCAST), ThreadPoolExecutor(6) as pool:
+        results = list(pool.map(lambda job: JOBS[job](spark, odd_dir), ANALYSES))
+        return dict(zip(ANALYSES, map(plan_of, results), strict=True))
+
+
 @pytest.mark.parametrize("job", ANALYSES)
-def test_no_analysis_crosses_tables_forces_a_broadcast_or_needs_python_for_plain_work(spark, odd_dir, job):
-    with configured(spark, NO_BROADCAST):
-        plan = plan_of(JOBS[job](spark, odd_dir))
+def test_no_analysis_crosses_tables_forces_a_broadcast_or_needs_python_for_plain_work(plans_of_large_inputs, job):
+    plan = plans_of_large_inputs[job]
     assert not re.search("Cartesian|Broadcast|BatchEvalPython", plan)
     assert bool(re.search("EvalPython|InPandas", plan)) == (job in JOBS_WITH_PYTHON)
     assert not re.search(UNPARTITIONED_WINDOW, plan)
@@ -63,6 +70,11 @@ def test_zip_days_are_generated_after_the_last_shuffle_and_window(spark, generat
     assert not re.search("Window|Sort|Exchange", plan_of(cases).split("Generate")[0])
 
 
+def test_zip_days_meet_their_sequences_without_being_shuffled(spark, generated_dir):
+    keys = shuffle_keys(coverage.zip_weekly_sampling_fraction(spark, generated_dir))
+    assert keys.count("region, ziptext") == 2
+
+
 def test_filters_reach_the_scans_and_wide_columns_do_not(spark, generated_dir):
     plan = plan_of(coverage.weekly_sampling_fraction(spark, generated_dir, Selection(region="A")), "formatted")
     pushed = " ".join(re.findall("PushedFilters: .*", plan))

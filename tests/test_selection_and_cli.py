@@ -6,7 +6,7 @@ import pytest
 
 from episurv import cli
 from episurv.jobs import coverage, lineages, wastewater
-from episurv.jobs.sql import with_definitions
+from episurv.jobs.sql import equivalent_sql
 from episurv.plans.selection import Selection
 from tests.helpers import assert_same_rows, run_sql, sql_rows, tuples, write_inputs
 
@@ -35,6 +35,7 @@ def command(spark, monkeypatch):
     [
         (Selection(region="Ashby", window_days=0), "region = 'Ashby' AND days_past <= 0"),
         (Selection(provider="", sequencer="Core Lab"), "provider = '' AND sequencer = 'Core Lab'"),
+        (Selection(zipcodes="02139"), "zipcode = '02139'"),
         (Selection(zipcodes=("02139", "92037"), window_days=30), "zipcode IN ('02139', '92037') AND days_past <= 30"),
     ],
 )
@@ -64,12 +65,8 @@ def test_without_a_chosen_lineage_the_rest_is_the_total(spark, odd_dir):
 
 
 def test_load_can_be_split_by_unsmoothed_percents(spark, odd_dir):
-    expected = """
-        SELECT region, site, sample_date, group_key, prevalence / 100 * gene_copies_rolling AS variant_copies
-        FROM wastewater_prevalence JOIN wastewater_load USING (region, site, sample_date)
-        WHERE variant_copies NOT NULL"""
     split = wastewater.wastewater_variant_load(spark, odd_dir, smooth=False)
-    assert_same_rows(split, run_sql(odd_dir, with_definitions(expected)))
+    assert_same_rows(split, run_sql(odd_dir, equivalent_sql("unsmoothed_variant_load")))
 
 
 def test_list_describes_every_job_and_live_table(command, capsys):

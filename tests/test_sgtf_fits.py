@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from episurv.jobs import growth
-from episurv.jobs.sql import with_definitions
+from episurv.jobs.sql import equivalent_sql
 from episurv.operators.curve_fit import fit_logistic_mixtures, fit_single_logistics
 from episurv.plans.sgtf import BAND_SHIFTS, START, WAVES
 from tests.helpers import assert_same_rows, jeffreys_cdf, published, run_sql, sql_frame, tuples
@@ -36,13 +36,7 @@ def points_frame(spark, **series):
 
 def test_weekly_counts_and_intervals(spark, input_dir):
     weekly = growth.sgtf_weekly(spark, input_dir)
-    sums = """
-        SELECT *, total_positive - sgtf_likely - sgtf_unlikely AS remainder,
-               sgtf_all / nullif(total_positive, 0) AS sgtf_share
-        FROM (SELECT region, test_date - dayofweek(test_date)::INT AS epiweek,
-                     sum(coalesce(COLUMNS('sgtf_all|likely|total_positive'), 0))::BIGINT
-              FROM sgtf_daily GROUP BY ALL)"""
-    assert_same_rows(weekly.drop("ci_lower", "ci_upper"), run_sql(input_dir, with_definitions(sums)))
+    assert_same_rows(weekly.drop("ci_lower", "ci_upper"), run_sql(input_dir, equivalent_sql("sgtf_weekly_counts")))
     for k, n, lower, upper in tuples(weekly, "sgtf_all", "total_positive", "ci_lower", "ci_upper"):
         if not 0 <= k <= n:
             assert lower is None and upper is None

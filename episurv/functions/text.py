@@ -32,7 +32,7 @@ def split_csv_line(line: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    return F.transform(fields, unquoted)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
 def parse_population(text: Column) -> Column:

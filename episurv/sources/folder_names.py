@@ -28,5 +28,6 @@ def path_field(field: str) -> Column:
 
     It may be plain, percent-encoded, or a ``to_folder_name`` that Spark escaped once more as it wrote.
     """
-    folder = F.regexp_extract(source_path(), f"(?s).*/{field}=(?:{UNNAMED_FOLDER})?([^/]*)/", 1)
-    return _percent_decoded(_percent_decoded(folder)).alias(field)
+    folder = F.regexp_extract("_metadata.file_path", f".*/{field}=(?:{UNNAMED_FOLDER})?([^/]*)/", 1)
+    on_disk = _percent_decoded(folder)
+    return F.when(folder.contains("%"), _percent_decoded(_percent_decoded(on_disk))).otherwise(folder).alias(field)

@@ -1,6 +1,7 @@
 """A Spark session tuned for these jobs. They give the same results on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +38,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     for key in RECOMMENDED_CONF.keys() - spark.conf.getAll.keys():
         spark.conf.set(key, RECOMMENDED_CONF[key])
     return spark
+
+
+@contextmanager
+def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Give the session other settings for a block. A stream started in it keeps them."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

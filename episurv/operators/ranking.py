@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from episurv.workspace import materialize
 
 Order = Sequence[Column | str]
-# The largest group that is left to a single task to sort.
-ROWS_PER_TASK = 100_000
 
 
 def position(keys: Sequence[str], order: Order) -> Column:
@@ -31,10 +29,11 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
 def accumulate(rows: DataFrame, keys: Sequence[str], order: Order, weight: Column) -> DataFrame:
     """Add the ``weight_so_far`` of each row in its group and the ``group_weight``, for groups of any size.
 
-    If a group has more than ``ROWS_PER_TASK`` rows, a range partitioning cuts the table into even slices, so
-    that the group spans many tasks. A row then adds its sum within its slice to those of the group's earlier
-    slices. The slices are written before they are summed, so that a retry cannot cut them differently.
-    Keys must not be null.
+    A range partitioning cuts the table into even slices, so that a large group spans many tasks. A row then adds
+    its sum within its slice to those of the group's earlier slices. The slices are written before they are
+    summed, so that a retry cannot cut them differently. A null key is a key like any other.
+
+    The partitioning first samples ``rows``, which runs their last stage twice; store them if that is costly.
     """
 
     def sums(within: Sequence[str], by: Order, value: Column) -> dict[str, Column]:
@@ -42,18 +41,15 @@ def accumulate(rows: DataFrame, keys: Sequence[str], order: Order, weight: Colum
         ends = {"weight_so_far": Window.currentRow, "group_weight": Window.unboundedFollowing}
         return {name: F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, ends[name])) for name in ends}
 
-    table = materialize(rows)
-    if table.groupBy(*keys).count().where(F.col("count") > ROWS_PER_TASK).isEmpty():
-        return table.withColumns(sums(keys, order, weight))
-
-    group_slice = [*keys, "_slice"]
-    sliced = materialize(table.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    slices = sliced.groupBy(group_slice).agg(F.sum(weight).alias("_weight"))
-    starts = slices.withColumns(sums(keys, ["_slice"], F.col("_weight"))).select(
-        *group_slice, (F.col("weight_so_far") - F.col("_weight")).alias("_start"), "group_weight"
+    stored = materialize(rows.repartitionByRange(*keys, *order).withColumn("_number", F.spark_partition_id()))
+    # Inside a struct, null keys compare as equal.
+    sliced = stored.withColumn("_slice", F.struct(*keys, "_number"))
+    slices = sliced.groupBy("_slice").agg(F.sum(weight).alias("_weight")).select("_slice", "_slice.*", "_weight")
+    starts = slices.withColumns(sums(keys, ["_number"], F.col("_weight"))).select(
+        "_slice", (F.col("weight_so_far") - F.col("_weight")).alias("_start"), "group_weight"
     )
-    so_far = F.col("_start") + sums(group_slice, order, weight)["weight_so_far"]
-    return sliced.join(starts, group_slice).select(*rows.columns, so_far.alias("weight_so_far"), "group_weight")
+    so_far = F.col("_start") + sums(["_slice"], order, weight)["weight_so_far"]
+    return sliced.join(starts, "_slice").select(*rows.columns, so_far.alias("weight_so_far"), "group_weight")
 
 
 def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -1,0 +1,15 @@
+"""Broadcasts of side tables whose size has been checked."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if its rows, written out as JSON, take at most ``max_bytes``.
+
+    A larger table is left to a shuffle join, which gives the same rows and whose hot keys Spark splits.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= max_bytes else table

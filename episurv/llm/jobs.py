@@ -2,16 +2,61 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episurv.llm import chat_format, decontamination, mixing, simhash, substring_dedup, token_files
-from episurv.llm.tables import read_corpus_table
+from episurv.llm import (
+    chat_format,
+    decontamination,
+    language_id,
+    mixing,
+    permutation_index,
+    quality,
+    simhash,
+    substring_dedup,
+    token_files,
+    toxicity,
+)
+from episurv.llm.tables import in_fold, read_corpus_table
 from episurv.workspace import materialize, new_folder
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = (1, 2, 3)
+# The rows that are kept out of training, as (fold, number of folds).
+HELD_OUT_LABELS = (0, 5)
+HELD_OUT_LANGUAGES = (1, 3)
+
+
+def score_toxicity(spark: SparkSession, input_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Every document's toxicity ``score`` and ``predicted`` label, and whether it was ``held_out`` of training."""
+    docs, labels = _documents_and_training_labels(spark, input_dir)
+    return _predictions(docs, toxicity.train_toxicity_model(docs, labels).score(F.col("text")), threshold)
+
+
+def score_quality(spark: SparkSession, input_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Every document's quality ``score`` and ``predicted`` label, and whether it was ``held_out`` of training."""
+    docs, labels = _documents_and_training_labels(spark, input_dir)
+    return _predictions(docs, quality.train_quality_model(docs, labels).score(F.col("text")), threshold)
+
+
+def identify_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's ``lang_pred``, ``score`` and ``ambiguous``, and whether it was ``held_out`` of training."""
+    docs = read_corpus_table(spark, input_dir, "documents")
+    language = fit_languages(docs).identify(F.col("text"))
+    identified = docs.select("doc_id", in_fold(*HELD_OUT_LANGUAGES).alias("held_out"), language.alias("language"))
+    return identified.select("doc_id", "held_out", "language.*")
+
+
+def fit_languages(docs: DataFrame) -> language_id.LanguageModel:
+    """The language model of the documents that are not held out."""
+    return language_id.train_language_model(docs.where(~in_fold(*HELD_OUT_LANGUAGES)))
+
+
+def find_neighbours(spark: SparkSession, input_dir: str, query_step: int = 20, k: int = 20) -> DataFrame:
+    """The ``k`` nearest, among all embeddings, of each one whose id is divisible by ``query_step``."""
+    embeddings = read_corpus_table(spark, input_dir, "embeddings")
+    return permutation_index.build_index(embeddings).search(embeddings.where(F.col("vec_id") % query_step == 0), k)
 
 
 def encode_documents(
@@ -94,3 +139,13 @@ def flag_benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each document contains an item of the benchmark."""
     docs, benchmark = (read_corpus_table(spark, input_dir, table) for table in ("documents", "benchmark"))
     return decontamination.flag_contaminated(docs, benchmark)
+
+
+def _documents_and_training_labels(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    docs, labels = (read_corpus_table(spark, input_dir, table) for table in ("documents", "labels"))
+    return docs, labels.where(~in_fold(*HELD_OUT_LABELS))
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", in_fold(*HELD_OUT_LABELS).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -5,12 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from episurv.jobs.inputs import open_inputs
-from episurv.operators.reshape import to_wide
+from episurv.operators.reshape import wide_csv_lines
 from episurv.plans import coverage, lineages, variants
 from episurv.plans import selection as filters
 from episurv.plans.selection import EVERYTHING, Selection
 from episurv.settings import DEFAULTS, Settings
-from episurv.sources.csv_files import write_snapshot
 from episurv.sources.publication import Publication
 
 # What the jobs show unless they are told otherwise.
@@ -53,8 +52,7 @@ def lineage_week_matrix(
     samples = open_inputs(spark, input_dir, settings).samples
     with Publication(spark, output_dir, "lineage_matrix").new_version() as version:
         cells = version.write("long", lineages.lineage_week_matrix(samples))
-        wide = to_wide(cells, "epiweek", "lineage", "sequences")
-        write_snapshot(wide, version.path("wide"))
+        wide_csv_lines(cells, "epiweek", "lineage", "sequences").write.text(version.path("wide"))
     return cells
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episurv.operators.ranking import accumulate
+from episurv.operators.ranking import accumulate, accumulate_large_groups
 
 
 def approximate_quantiles(
@@ -18,13 +18,17 @@ def approximate_quantiles(
     return sketched.select(*keys, "size", *[F.col("_all")[i].alias(name) for i, name in enumerate(levels)])
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], *, few_values: bool = False
+) -> DataFrame:
     """Per group, its ``size`` and one column per level: the exact, linearly interpolated quantile.
 
-    Equal values are counted first. The running count then tells which value stands at each rank.
+    Equal values are counted first. The running count then tells which value stands at each rank. ``few_values``
+    says that their number is bounded, as that of whole days is, so that a group's counts need no slicing.
     """
     tally = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    ranked = accumulate(tally, keys, [value], F.col("count")).withColumnRenamed("group_weight", "size")
+    running_counts = accumulate if few_values else accumulate_large_groups
+    ranked = running_counts(tally, keys, [value], F.col("count")).withColumnRenamed("group_weight", "size")
 
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("weight_so_far") > rank, F.col(value)))

@@ -26,8 +26,19 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
     return rows.withColumn("position", position(keys, order)).where(F.col("position") <= k)
 
 
+def _sums(keys: Sequence[str], order: Order, weight: Column) -> dict[str, Column]:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    ends = {"weight_so_far": Window.currentRow, "group_weight": Window.unboundedFollowing}
+    return {name: F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, ends[name])) for name in ends}
+
+
 def accumulate(rows: DataFrame, keys: Sequence[str], order: Order, weight: Column) -> DataFrame:
-    """Add the ``weight_so_far`` of each row in its group and the ``group_weight``, for groups of any size.
+    """Add the ``weight_so_far`` of each row in its group and the ``group_weight``, for groups of bounded size."""
+    return rows.withColumns(_sums(keys, order, weight))
+
+
+def accumulate_large_groups(rows: DataFrame, keys: Sequence[str], order: Order, weight: Column) -> DataFrame:
+    """Like ``accumulate``, for groups that grow with the data.
 
     A range partitioning cuts the table into even slices, so that a large group spans many tasks. A row then adds
     its sum within its slice to those of the group's earlier slices. The slices are written before they are
@@ -35,24 +46,18 @@ def accumulate(rows: DataFrame, keys: Sequence[str], order: Order, weight: Colum
 
     The partitioning first samples ``rows``, which runs their last stage twice; store them if that is costly.
     """
-
-    def sums(within: Sequence[str], by: Order, value: Column) -> dict[str, Column]:
-        ordered = Window.partitionBy(*within).orderBy(*by)
-        ends = {"weight_so_far": Window.currentRow, "group_weight": Window.unboundedFollowing}
-        return {name: F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, ends[name])) for name in ends}
-
     stored = materialize(rows.repartitionByRange(*keys, *order).withColumn("_number", F.spark_partition_id()))
     # Inside a struct, null keys compare as equal.
     sliced = stored.withColumn("_slice", F.struct(*keys, "_number"))
     slices = sliced.groupBy("_slice").agg(F.sum(weight).alias("_weight")).select("_slice", "_slice.*", "_weight")
-    starts = slices.withColumns(sums(keys, ["_number"], F.col("_weight"))).select(
+    starts = slices.withColumns(_sums(keys, ["_number"], F.col("_weight"))).select(
         "_slice", (F.col("weight_so_far") - F.col("_weight")).alias("_start"), "group_weight"
     )
-    so_far = F.col("_start") + sums(["_slice"], order, weight)["weight_so_far"]
+    so_far = F.col("_start") + _sums(["_slice"], order, weight)["weight_so_far"]
     return sliced.join(starts, "_slice").select(*rows.columns, so_far.alias("weight_so_far"), "group_weight")
 
 
 def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, for groups that may outgrow a task."""
-    counted = accumulate(rows, keys, order, F.lit(1))
+    counted = accumulate_large_groups(rows, keys, order, F.lit(1))
     return counted.select(*rows.columns, F.col("weight_so_far").cast("int").alias("position"))

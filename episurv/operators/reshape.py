@@ -33,18 +33,20 @@ def fill_grid(
     return grid.select(*keys, period, label, or_zero(F.col("_cells")[F.col(label)]).alias(value))
 
 
-def to_wide(cells: DataFrame, index: str, label: str, value: str) -> DataFrame:
-    """One row per ``index`` and one column per label, named exactly as the label, from a complete grid.
+def wide_csv_lines(cells: DataFrame, index: str, label: str, value: str) -> DataFrame:
+    """A complete grid as CSV text, with one line per ``index`` and one column per label, titled exactly so.
 
-    Unlike ``pivot``, this copes with labels that hold dots or differ only in case. The labels become the
-    schema, so like ``pivot`` it refuses more of them than ``spark.sql.pivotMaxValues``.
+    The labels stay data and never become Spark columns, so there may be any number of them. Each partition
+    begins with the header, and so does each file that is written from it. Index and values must need no quotes.
     """
-    most = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    labels = [row[0] for row in cells.select(label).distinct().orderBy(label).take(most + 1)]
-    if len(labels) > most:
-        raise ValueError(f"{label} has over {most} values; raise spark.sql.pivotMaxValues to make so many columns")
-    lines = cells.groupBy(index).agg(F.sort_array(F.collect_list(F.struct(label, value)))[value].alias("_line"))
-    return lines.selectExpr(index, *[f"_line[{place}] AS {quoted(name)}" for place, name in enumerate(labels)])
+    title = F.format_string('"%s"', F.replace(label, F.lit('"'), F.lit('""'))).alias("title")
+    titles = F.sort_array(F.collect_list(F.struct(label, title)))["title"]
+    header = cells.select(label).distinct().agg(F.concat_ws(",", F.lit(index), titles)).scalar()
+    values = F.sort_array(F.collect_list(F.struct(label, value)))[value].cast("array<string>")
+    lines = cells.groupBy(index).agg(F.concat_ws(",", index, values).alias("line"))
+    # The lower 33 bits of this id number the rows of a partition.
+    is_first = F.monotonically_increasing_id() % (1 << 33) == 0
+    return lines.sortWithinPartitions(index).select(F.concat_ws("\n", F.when(is_first, header), "line"))
 
 
 def filled_cells(sheet: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from episurv.functions.text import recode
 from episurv.operators.joins import join_per_key
-from episurv.operators.ranking import number_large_groups
+from episurv.operators.ranking import position
 
 # A rate is shown only for lineages with more sequences than this.
 MIN_SEQUENCES = 5
@@ -39,4 +39,4 @@ def wastewater_growth_table(reports: DataFrame) -> DataFrame:
     rows = reports.where(F.col("feed") == "wastewater").select(
         "row_id", "region", lineage, "advantage", "advantage_interval"
     )
-    return number_large_groups(rows, ["region"], ["row_id"])
+    return rows.withColumn("position", position(["region"], ["row_id"]))

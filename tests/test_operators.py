@@ -1,5 +1,6 @@
 """The general operators, against worked cases and NumPy."""
 
+import csv
 import random
 from datetime import date
 
@@ -7,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from episurv.operators import quantiles, ranking, timeseries
+from episurv.operators import quantiles, timeseries
 from episurv.operators.changes import compare_versions
 from episurv.operators.guards import DataQualityError, require_same_count, require_unique
 from episurv.operators.latest import latest_non_null, latest_rows
 from episurv.operators.ranking import number_large_groups, top_k
-from episurv.operators.reshape import fill_grid, to_wide
+from episurv.operators.reshape import fill_grid, wide_csv_lines
 from episurv.operators.smoothing import savgol_smooth
 from episurv.operators.timeseries import Series
 from tests.helpers import configured, days, tuples, values
@@ -123,20 +124,19 @@ def test_smoothing_refuses_impossible_windows(spark, window, degree):
         savgol_smooth(series_frame(spark, a=[1]), SERIES, "y", "trend", window=window, degree=degree)
 
 
-@pytest.fixture(params=[100, 100_000], ids=["sliced", "whole"])
-def group_handling(spark, monkeypatch, request):
-    """Makes the tests' large groups span several tasks, or fit in one."""
-    monkeypatch.setattr(ranking, "ROWS_PER_TASK", request.param)
+@pytest.fixture
+def many_slices(spark):
+    """Makes the tests' large groups span several tasks."""
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
-def test_groups_of_any_size_are_numbered_without_gaps(spark, group_handling):
-    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id % 50, 20) AS key", "id * 7919 % 13 AS score")
+def test_groups_of_any_size_are_numbered_without_gaps(spark, many_slices):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, nullif(id % 50, 7), 20) key", "id * 7919 % 13 score")
     numbered = number_large_groups(rows, ["key"], [F.desc("score"), "id"]).toPandas()
     ordered = numbered.sort_values(["score", "id"], ascending=[False, True])
     assert len(ordered) == 3000
-    assert ordered.position.tolist() == (ordered.groupby("key").cumcount() + 1).tolist()
+    assert ordered.position.tolist() == (ordered.groupby("key", dropna=False).cumcount() + 1).tolist()
 
 
 def test_top_k_breaks_ties_by_code_point(spark):
@@ -144,7 +144,7 @@ def test_top_k_breaks_ties_by_code_point(spark):
     assert values(top_k(rows, ["key"], ["name"], 3), "name", "position") == ["B", "b", "Ａ"]
 
 
-def test_exact_quantiles_equal_numpy_in_small_and_large_groups(spark, group_handling):
+def test_exact_quantiles_equal_numpy_in_small_and_large_groups(spark, many_slices):
     levels = {"least": 0.0, "lower": 0.025, "median": 0.5, "upper": 0.975, "greatest": 1.0}
     size = 60_002
     groups = {"one": (1, "3"), "four": (4, "pow(2, id)"), "large": (size, "sin(id)"), "tied": (size, "id % 2")}
@@ -157,6 +157,13 @@ def test_exact_quantiles_equal_numpy_in_small_and_large_groups(spark, group_hand
         assert row[2:] == pytest.approx(np.quantile(group.y, list(levels.values())), abs=1e-12)
 
 
+@pytest.mark.parametrize("few_values", [False, True])
+def test_quantiles_keep_null_keys_beside_a_hot_group(spark, many_slices, few_values):
+    rows = spark.range(150_006).selectExpr("if(id < 5, NULL, 'hot') AS key", "double(id) AS y")
+    found = quantiles.exact_quantiles(rows, ["key"], "y", {"median": 0.5}, few_values=few_values)
+    assert tuples(found) == [(None, 5, 2), ("hot", 150_001, 75_005)]
+
+
 def test_grids_are_filled_within_each_group(spark):
     counts = [("a", 1, "x", 5), ("a", 2, "y", 6), ("b", 3, "z", 7)]
     rows = spark.createDataFrame(counts, "key string, week int, label string, n int")
@@ -164,12 +171,15 @@ def test_grids_are_filled_within_each_group(spark):
     assert tuples(grid) == sorted([*counts, ("a", 1, "y", 0), ("a", 2, "x", 0), ("b", 3, "x", 0)])
 
 
-def test_wide_tables_keep_awkward_labels_but_not_any_number_of_them(spark):
-    cells = spark.createDataFrame([(1, "a.1", 5), (1, "A.1", 6), (1, "`", 7)], "week int, label string, n int")
-    wide = to_wide(cells, "week", "label", "n")
-    assert (wide.columns, tuple(wide.first())) == (["week", "A.1", "`", "a.1"], (1, 6, 7, 5))
-    with configured(spark, {"spark.sql.pivotMaxValues": "2"}), pytest.raises(ValueError, match="pivotMaxValues"):
-        to_wide(cells, "week", "label", "n")
+def test_every_wide_file_has_the_header_however_many_and_awkward_the_labels(spark, many_slices, tmp_path):
+    labels = sorted(["a.1", "A.1", "`", 'say "x", y', "", *map(str, range(10_001))])
+    cells = [(week, label, week * place) for week in range(6) for place, label in enumerate(labels)]
+    rows = spark.createDataFrame(cells[::-1], "week int, label string, n int")
+    wide_csv_lines(rows, "week", "label", "n").write.text(f"{tmp_path}/wide")
+    files = [list(csv.reader(file.read_text().splitlines())) for file in tmp_path.glob("wide/part-*")]
+    assert len(files) > 1 and all(lines[0] == ["week", *labels] for lines in files if lines)
+    weeks = sorted(list(map(int, line)) for lines in files for line in lines[1:])
+    assert weeks == [[week, *[week * place for place in range(len(labels))]] for week in range(6)]
 
 
 def test_versions_are_compared_with_null_equal_to_null(spark):

@@ -1,5 +1,8 @@
 WITH observed AS (
-    SELECT region, 'case_reports' AS feed, pathogen, ziptext AS series, updatedate::DATE AS day FROM case_reports
+    SELECT region, 'case_reports' AS feed, pathogen, if(pathogen = 'covid', ziptext, NULL) AS series,
+           updatedate::DATE AS day
+    FROM case_reports
+    WHERE pathogen <> 'covid' OR ziptext IS NOT NULL
     UNION SELECT region, 'wastewater_assays', pathogen, site, sample_date FROM wastewater_assays
     UNION SELECT region, 'wastewater_lineages', 'covid', site, sample_date FROM wastewater_lineages
     UNION SELECT region, 'sgtf_tests', 'covid', NULL, test_date FROM sgtf_tests

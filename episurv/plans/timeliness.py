@@ -24,30 +24,32 @@ def sequencing_turnaround(
     """The median and 90th percentile of the days from collection to a lineage, per region and month collected.
 
     One of ``called_samples`` has its lineage once a submission and a successful call have both arrived, so
-    later corrections do not count as delay. Recent months look quick, as their slow samples are still out.
+    later corrections do not count as delay. Only arrivals on or after its final collection date count; a sample
+    without any is misdated and left out. Recent months look quick, as their slow samples are still out.
     """
 
     def arrivals(rows: DataFrame, name: str, event: str) -> DataFrame:
         key = sample_key(F.col(name), settings.sample_key_prefix).alias("sample_key")
         return rows.select(key, F.col("received_at").cast("date").alias(event))
 
+    def first_since_collection(event: str) -> Column:
+        return F.min(F.when(F.col(event) >= F.col("collection_date"), F.col(event)))
+
     successful = calls.where(F.col("lineage").isNotNull() & ~F.col("lineage").isin(*settings.failed_calls))
-    known = (
-        arrivals(metadata, "sample_id", "submitted")
-        .unionByName(arrivals(successful, "taxon", "called"), allowMissingColumns=True)
-        .groupBy("sample_key")
-        .agg(F.greatest(F.min("submitted"), F.min("called")).alias("known_on"))
+    # With one row per sample and day, the calendar bounds even a control sample that is in every run.
+    days = arrivals(metadata, "sample_id", "submitted").unionByName(
+        arrivals(successful, "taxon", "called"), allowMissingColumns=True
     )
+    known_on = F.greatest(first_since_collection("submitted"), first_since_collection("called"))
     waits = (
         with_known_lineage(samples)
-        .join(known, "sample_key")
-        .select(
-            "region",
-            month_start(F.col("collection_date")).alias("month_start"),
-            F.datediff("known_on", "collection_date").alias("days"),
-        )
+        .join(days.distinct(), "sample_key")
+        .groupBy("sample_key", "region", "collection_date")
+        .agg(F.datediff(known_on, "collection_date").alias("days"))
+        .withColumn("month_start", month_start(F.col("collection_date")))
     )
-    quantiles = exact_quantiles(waits, ["region", "month_start"], "days", {"median_days": 0.5, "p90_days": 0.9})
+    levels = {"median_days": 0.5, "p90_days": 0.9}
+    quantiles = exact_quantiles(waits, ["region", "month_start"], "days", levels, few_values=True)
     return quantiles.withColumnRenamed("size", "sequences")
 
 
@@ -74,16 +76,18 @@ def feed_freshness(
 ) -> DataFrame:
     """Per region, feed and pathogen: the last day with data, and how many of its series have fallen silent.
 
-    A series is a ZIP code, a site or the whole region. Days after ``as_of`` are typing errors and do not count.
+    A series is a site, a ZIP code for covid cases, or else the whole region. A covid report without a ZIP code
+    belongs to none. Days after ``as_of`` are typing errors and do not count.
     """
 
-    def days(rows: DataFrame, feed: str, pathogen: Column, series: str, day: str) -> DataFrame:
-        columns = [F.lit(feed), pathogen, F.col(series), F.col(day).cast("date")]
+    def days(rows: DataFrame, feed: str, pathogen: Column, series: Column | str, day: str) -> DataFrame:
+        columns = [F.lit(feed), pathogen, series, F.col(day).cast("date")]
         return rows.select("region", *columns).toDF("region", "feed", "pathogen", "series", "day")
 
     own, covid = F.col("pathogen"), F.lit("covid")
+    placed_reports = reports.where((own != covid) | F.col("ziptext").isNotNull())
     feeds = [
-        days(reports, "case_reports", own, "ziptext", "updatedate"),
+        days(placed_reports, "case_reports", own, F.when(own == covid, F.col("ziptext")), "updatedate"),
         days(assays, "wastewater_assays", own, "site", "sample_date"),
         days(lineage_sheets, "wastewater_lineages", covid, "site", "sample_date"),
         days(tests, "sgtf_tests", covid, "region", "test_date"),

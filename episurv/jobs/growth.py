@@ -24,16 +24,21 @@ def sgtf_weekly(spark: SparkSession, input_dir: str) -> DataFrame:
     return sgtf.weekly_share(sgtf.daily_counts(open_inputs(spark, input_dir)["sgtf_tests"]))
 
 
-def _save_fit(version: Version, daily: DataFrame) -> DataFrame:
-    fits = version.write("parameters", sgtf.fit_mixture(daily))
-    report(version, "not_converged", fits.where(~F.col("converged")), "regions' fits did not converge")
-    return fits
+def _save_fits(version: Version, fits: DataFrame) -> DataFrame:
+    saved = version.write("parameters", fits)
+    report(version, "not_converged", saved.where(~F.col("converged")), "fits did not converge")
+    return saved
+
+
+def _publish_fits(spark: SparkSession, output_dir: str | None, name: str, fits: DataFrame) -> DataFrame:
+    with Publication(spark, output_dir, name).new_version() as version:
+        return _save_fits(version, fits)
 
 
 def fit_sgtf_mixture(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit five logistic waves to each region's failure share, save the fits and report the unconverged."""
-    with Publication(spark, output_dir, SAVED_FIT).new_version() as version:
-        return _save_fit(version, sgtf_daily(spark, input_dir)).drop("first_date")
+    fits = sgtf.fit_mixture(sgtf_daily(spark, input_dir))
+    return _publish_fits(spark, output_dir, SAVED_FIT, fits).drop("first_date")
 
 
 def project_sgtf_curve(
@@ -58,7 +63,7 @@ def sgtf_estimates(
     The daily shares, parameters, curves and estimates of this one fit are published together.
     """
     with Publication(spark, output_dir, "sgtf").new_version() as version:
-        fits = _save_fit(version, version.write("daily", sgtf_daily(spark, input_dir)))
+        fits = _save_fits(version, sgtf.fit_mixture(version.write("daily", sgtf_daily(spark, input_dir))))
         curve = version.write("curve", sgtf.project_curve(fits))
         return version.write("estimates", sgtf.estimates(fits, curve, settings.latest_wave_after))
 
@@ -69,20 +74,35 @@ def growth_captions(spark: SparkSession, input_dir: str, settings: Settings = DE
     return sgtf.captions(sgtf.estimates(fits, sgtf.project_curve(fits), settings.latest_wave_after))
 
 
-def fit_sgtf_latest_wave(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit a single logistic curve to each region's newest wave of S-gene target failures."""
-    return sgtf.fit_latest_wave(sgtf_daily(spark, input_dir), settings.latest_wave_after)
+def fit_sgtf_latest_wave(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fit one logistic curve to each region's newest wave of failures, save the fits and report the unconverged."""
+    fits = sgtf.fit_latest_wave(sgtf_daily(spark, input_dir), settings.latest_wave_after)
+    return _publish_fits(spark, output_dir, "sgtf_latest_wave", fits).drop("converged")
 
 
-def fit_lineage_growth(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each circulating lineage's growth rate and its current and projected share of a region's sequences."""
-    return lineage_growth.clinical_growth(open_inputs(spark, input_dir, settings).samples)
+def fit_lineage_growth(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each circulating lineage's growth rate and its current and projected share of a region's sequences.
+
+    The fits are saved, and those that did not converge are reported.
+    """
+    fits = lineage_growth.clinical_growth(open_inputs(spark, input_dir, settings).samples)
+    return _publish_fits(spark, output_dir, "lineage_growth", fits).drop("converged")
 
 
-def fit_wastewater_advantage(spark: SparkSession, input_dir: str, resamples: int = 1000, seed: int = 0) -> DataFrame:
-    """Each lineage's latest growth advantage in a region's wastewater, with a bootstrap 95% interval."""
+def fit_wastewater_advantage(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, resamples: int = 1000, seed: int = 0
+) -> DataFrame:
+    """Each lineage's growth advantage in a region's wastewater, period by period, with a bootstrap 95% interval.
+
+    The fits are saved, and those that did not converge are reported.
+    """
     sheets = open_inputs(spark, input_dir)["wastewater_lineages"]
-    return lineage_growth.wastewater_advantage(sheets, resamples=resamples, seed=seed)
+    fits = lineage_growth.wastewater_advantage(sheets, resamples=resamples, seed=seed)
+    return _publish_fits(spark, output_dir, "wastewater_advantage", fits)
 
 
 def growth_table(spark: SparkSession, input_dir: str) -> DataFrame:

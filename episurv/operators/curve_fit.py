@@ -21,6 +21,7 @@ ship_with_tasks(__name__)
 # its daily rate, which beyond 10 is a step whatever its size.
 LOWEST_WAVE = (-600.0, 0.0)
 HIGHEST_WAVE = (30.0, 10.0)
+MAX_STEPS = 1000
 
 
 def fit_logistic_mixtures(
@@ -46,9 +47,10 @@ def fit_single_logistics(points: DataFrame, keys: Sequence[str], least_points: i
     """Fit one logistic curve, rising or falling, to the ``day`` and ``share`` of every long enough series.
 
     ``growth_rate``, ``midpoint_day`` and ``sse`` are null if no curve fits better than a flat line or a
-    sudden step, which curves only approach.
+    sudden step, which curves only approach. ``converged`` is false if the search for the curve that is returned
+    was still moving after ``MAX_STEPS``.
     """
-    schema = "growth_rate double, midpoint_day double, sse double"
+    schema = "growth_rate double, midpoint_day double, sse double, converged boolean"
     return _fit_each_series(points, keys, _fit_single, schema, least_points)
 
 
@@ -87,17 +89,20 @@ def _curve(theta: np.ndarray, days: np.ndarray, signs: np.ndarray) -> tuple[np.n
 
 def _least_squares(
     theta: np.ndarray, days: np.ndarray, signs: np.ndarray, share: np.ndarray, low: np.ndarray, high: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Damped Gauss-Newton steps (Marquardt, 1963) within bounds; returns the least sum and its ``theta``."""
+) -> tuple[float, np.ndarray, bool]:
+    """Damped Gauss-Newton steps (Marquardt, 1963) within bounds.
+
+    Returns the least sum, its ``theta``, and whether the steps came to rest.
+    """
     fitted, jacobian = _curve(theta, days, signs)
     sse, damping, scale = np.sum((share - fitted) ** 2), 1.0, np.full(len(theta), 1e-12)
-    for _ in range(1000):
+    for _ in range(MAX_STEPS):
         descent, curvature = jacobian.T @ (share - fitted), jacobian.T @ jacobian
         scale = np.maximum(scale, np.diag(curvature))
         free = ~(((theta <= low) & (descent < 0)) | ((theta >= high) & (descent > 0)))
         step = np.linalg.solve(curvature * np.outer(free, free) + np.diag(damping * scale), descent * free)
         if not np.any(np.abs(step) > 1e-12 * np.abs(theta)) or damping > 1e12:
-            break
+            return sse, theta, True
         trial = np.clip(theta + step, low, high)
         trial_fitted, trial_jacobian = _curve(trial, days, signs)
         trial_sse = np.sum((share - trial_fitted) ** 2)
@@ -106,7 +111,7 @@ def _least_squares(
             damping = max(damping / 3, 1e-10)
         else:
             damping *= 4
-    return sse, theta
+    return sse, theta, False
 
 
 def _fit_mixture(days: np.ndarray, signs: np.ndarray, share: np.ndarray, start: np.ndarray) -> tuple:
@@ -124,7 +129,7 @@ def _fit_mixture(days: np.ndarray, signs: np.ndarray, share: np.ndarray, start:
 
     is_share = np.tile([True, False], len(signs))
     low, high = np.tile(LOWEST_WAVE, len(signs)), np.tile(HIGHEST_WAVE, len(signs))
-    _, found = _least_squares(theta_of(start), days, signs, share, low, high)
+    _, found, _ = _least_squares(theta_of(start), days, signs, share, low, high)
     # The search can only approach the best fit to a share that is always 0, which is no wave at all.
     params = min([start, params_of(found), params_of(low)], key=sse_at)
     sse = sse_at(params)
@@ -163,10 +168,10 @@ def _fit_single(day: np.ndarray, share: np.ndarray) -> tuple:
 
     unbounded = np.full(2, np.inf)
     fits = [_least_squares(starts[i], day[:, None], np.ones(1), share, -unbounded, unbounded) for i in promising]
-    sse, (log_odds, rate) = min(fits, key=lambda fit: fit[0])
+    sse, (log_odds, rate), converged = min(fits, key=lambda fit: fit[0])
     if sse >= _best_limit(share) * (1 - 1e-10) - 1e-20:
-        return None, None, None
-    return rate, -log_odds / rate, sse
+        return None, None, None, True
+    return rate, -log_odds / rate, sse, converged
 
 
 def _best_limit(share: np.ndarray) -> float:

@@ -6,6 +6,7 @@ tasks, and a task fits all of its rows at once.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,13 @@ ship_with_tasks(__name__)
 MAX_STEPS = 2000
 
 
+class _Fits(NamedTuple):
+    """Per row, its log odds, rate and the rate's standard error, and whether its search came to an end."""
+
+    estimates: np.ndarray
+    converged: np.ndarray
+
+
 def daily_profiles(daily: DataFrame, keys: Sequence[str], label: str, oldest: int) -> DataFrame:
     """Per group and label, the arrays ``own`` and ``total`` of its weight 0 to ``oldest`` days ago.
 
@@ -42,14 +50,15 @@ def fit_trend(own: Column, total: Column) -> Column:
     """The maximum-likelihood ``log_odds`` on the newest day, the daily ``rate`` and its ``stderr``.
 
     All are null where the likelihood has no maximum: when the label occurs only before, or only after, the
-    others.
+    others. They are null too if the search for a maximum gave up, and only then is ``converged`` false.
     """
 
-    @F.pandas_udf("log_odds double, rate double, stderr double")
+    @F.pandas_udf("log_odds double, rate double, stderr double, converged boolean")
     def fit(hits: pd.Series, trials: pd.Series) -> pd.DataFrame:
         hits, trials = np.stack(hits), np.stack(trials)
-        fitted = _maximise_likelihood(-np.arange(hits.shape[1]), hits, trials)
-        return pd.DataFrame(np.where(np.isfinite(fitted), fitted, np.nan), columns=["log_odds", "rate", "stderr"])
+        fitted, converged = _maximise_likelihood(-np.arange(hits.shape[1]), hits, trials)
+        estimates = np.where(np.isfinite(fitted), fitted, np.nan)
+        return pd.DataFrame(estimates, columns=["log_odds", "rate", "stderr"]).assign(converged=converged)
 
     return fit(own, total)
 
@@ -58,17 +67,19 @@ def bootstrap_rate(key: Column, own: Column, total: Column, resamples: int, seed
     """The ``lower`` and ``upper`` end of the 95% percentile interval of the rate, from resampling days.
 
     Whole days are drawn because observations of one day are not independent. An end is null if that many
-    resamples leave the rate unbounded. The draws depend only on the seed and on the text ``key``.
+    resamples leave the rate unbounded, or if ``own`` is. The draws depend only on the seed and on the text ``key``.
     """
 
     def interval(name: str, hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
+        if hits is None:
+            return np.full(2, np.nan)
         ages = np.flatnonzero(trials)
         hits, trials = hits[None, ages], trials[None, ages]
-        estimate = _maximise_likelihood(-ages, hits, trials)[0, :2]
+        estimate = _maximise_likelihood(-ages, hits, trials).estimates[0, :2]
         if not np.isfinite(estimate).all():
             return np.full(2, np.nan)
         draws = keyed_generator(seed, (name,)).multinomial(len(ages), np.full(len(ages), 1 / len(ages)), resamples)
-        rates = _maximise_likelihood(-ages, draws * hits, draws * trials, estimate)[:, 1]
+        rates = _maximise_likelihood(-ages, draws * hits, draws * trials, estimate).estimates[:, 1]
         ends = np.nanquantile(rates, [0.025, 0.975], method="inverted_cdf")
         return np.where(np.isfinite(ends), ends, np.nan)
 
@@ -81,8 +92,8 @@ def bootstrap_rate(key: Column, own: Column, total: Column, resamples: int, seed
 
 def _maximise_likelihood(
     day: np.ndarray, hits: np.ndarray, trials: np.ndarray, start: Sequence[float] = (0.0, 0.0)
-) -> np.ndarray:
-    """Log odds, rate and the rate's standard error for each row. Separated rows get an infinite rate."""
+) -> _Fits:
+    """Fit each row. Separated rows get an infinite rate, and those that do not converge get no estimate."""
 
     def span(present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.where(present, day, np.inf).min(axis=1), np.where(present, day, -np.inf).max(axis=1)
@@ -95,7 +106,7 @@ def _maximise_likelihood(
     mixed = ~only_after & ~only_before
     with np.errstate(all="ignore"):
         fitted[mixed] = _newton(day.astype(float), hits[mixed], trials[mixed], start)
-    return fitted
+    return _Fits(fitted, converged=~mixed | np.isfinite(fitted[:, 1]))
 
 
 def _newton(day: np.ndarray, hits: np.ndarray, trials: np.ndarray, start: Sequence[float]) -> np.ndarray:
@@ -122,4 +133,5 @@ def _newton(day: np.ndarray, hits: np.ndarray, trials: np.ndarray, start: Sequen
         rows = rows[move > 1e-7]
         if not len(rows):
             break
+    fitted[rows] = np.nan
     return fitted

@@ -8,7 +8,6 @@ from episurv.functions.growth import transmission_increase
 from episurv.operators.joins import join_per_key
 from episurv.operators.logistic_trend import bootstrap_rate, daily_profiles, fit_trend
 from episurv.operators.partitioning import spread
-from episurv.operators.ranking import top_k
 from episurv.plans.growth_reports import MIN_SEQUENCES
 from episurv.plans.lineages import with_known_lineage
 from episurv.plans.prevalence import lineage_shares
@@ -52,33 +51,32 @@ def clinical_growth(sequences: DataFrame, window_days: int = 112, projection_day
             (rate + margin).alias("rate_upper"),
             _fitted_share(0).alias("est_proportion"),
             _fitted_share(projection_days).alias("now_proportion"),
+            "trend.converged",
         )
     )
 
 
 def _detections_by_period(lineage_sheets: DataFrame, period_days: int) -> DataFrame:
-    """Each lineage's percents summed over a region's sites per day, and the ``last_date`` of the day's period."""
+    """Each lineage's percents summed over a region's sites per day, once for each period that holds the day."""
     detections = lineage_shares(lineage_sheets).where(F.col("pct") > 0)
     pooled = materialize(detections.groupBy(*LINEAGE, "sample_date").agg(F.sum("pct").alias("weight")))
     newest = pooled.groupBy("region").agg(F.max("sample_date").alias("newest_date"))
-    age = F.datediff("newest_date", "sample_date")
-    return join_per_key(pooled, newest, "region").select(
-        *LINEAGE,
-        "weight",
-        F.date_add("sample_date", age % period_days).alias("last_date"),
-        (age % period_days).alias("days_past"),
-        (age < period_days).alias("is_current"),
-    )
+    age, step, days_past = F.datediff("newest_date", "sample_date"), (period_days + 1) // 2, F.col("days_past")
+    ages_in_periods = F.sequence(age % step, F.least(age, F.lit(period_days - 1)), F.lit(step))
+    dated = join_per_key(pooled, newest, "region").withColumn("days_past", F.explode(ages_in_periods))
+    last_date = F.date_add("sample_date", days_past).alias("last_date")
+    return dated.select(*LINEAGE, "weight", last_date, days_past, (days_past == age).alias("is_current"))
 
 
 def wastewater_advantage(
     lineage_sheets: DataFrame, period_days: int = 112, resamples: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """Each lineage's advantage per generation over the others that circulate in its region's wastewater.
+    """Each lineage's advantage per generation over the others in its region's wastewater, period by period.
 
-    An advantage holds only against the rivals of its time. A region's history is therefore cut into periods,
-    counted back from its last sample, and a lineage is assessed in the latest in which it was detected on
-    enough days; ``is_current`` marks the newest period. Without such a period it is listed with no estimate.
+    An advantage holds only against the rivals of its time: a lineage rises, and later falls. A region's history
+    is therefore covered by periods, counted back from its last sample, and a lineage has a row for every period
+    in which it was detected. Periods overlap by half, so no edge hides a short wave. ``is_current`` marks the
+    newest. With fewer than ``MIN_DETECTION_DAYS`` a period has no estimate.
 
     The region's sites are pooled per day and the lineage's share of the pool, 0 where absent, is regressed
     on time. The advantage is the daily rate times the serial interval, with a 95% interval from resampling days.
@@ -92,8 +90,8 @@ def wastewater_advantage(
         }
     )
     enough = F.col("detection_days") >= MIN_DETECTION_DAYS
-    assessed = top_k(spread(periods, *LINEAGE), LINEAGE, [enough.desc(), F.desc("last_date")], 1)
-    interval = bootstrap_rate(F.to_json(F.array(*LINEAGE)), own, total, resamples, seed)
+    assessed = spread(periods, *LINEAGE, "last_date")
+    interval = bootstrap_rate(F.to_json(F.struct(*LINEAGE, "last_date")), F.when(enough, own), total, resamples, seed)
     rates = {"advantage": "trend.rate", "advantage_lower": "interval.lower", "advantage_upper": "interval.upper"}
     advantages = {
         name: F.when(enough, transmission_increase(F.col(rate), WASTEWATER_SERIAL_INTERVAL))
@@ -101,6 +99,7 @@ def wastewater_advantage(
     }
     return assessed.withColumns({"trend": fit_trend(own, total), "interval": interval}).select(
         *LINEAGE,
+        F.date_sub("last_date", period_days - 1).alias("first_date"),
         "last_date",
         "is_current",
         "sample_days",
@@ -109,4 +108,5 @@ def wastewater_advantage(
         F.when(enough, F.col("trend.rate")).alias("growth_rate"),
         *[value.alias(name) for name, value in advantages.items()],
         estimate_text(*[percent_text(value, 1) for value in advantages.values()]).alias("advantage_text"),
+        "trend.converged",
     )

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from episurv.jobs.growth import fit_lineage_growth, fit_wastewater_advantage
+from episurv.operators import logistic_trend
 from episurv.plans.lineage_growth import clinical_growth
-from tests.helpers import days, sql_frame, sql_rows, tuples, write_inputs
+from tests.helpers import days, published, sql_frame, sql_rows, tuples, write_inputs
 
 
 def root(rising, reach):
@@ -76,7 +77,7 @@ def takeover_sheets(region, rate, noise, seed):
 
 def test_advantage_is_the_rate_times_the_serial_interval(spark, tmp_path):
     inputs = write_inputs(tmp_path, wastewater_lineages=takeover_sheets("Ashby", 0.06, 0, 0))
-    new, old = sorted(fit_wastewater_advantage(spark, inputs).collect())
+    new, old = sorted(fit_wastewater_advantage(spark, inputs).where("is_current").collect())
     assert [new.advantage, new.advantage_lower, new.advantage_upper, -old.advantage] == pytest.approx([0.186] * 4)
     assert new.est_proportion == pytest.approx(1 / (1 + np.exp(-0.06 * 39)))
     assert new.advantage_text == "18.6% (18.6%–18.6%)"
@@ -85,7 +86,7 @@ def test_advantage_is_the_rate_times_the_serial_interval(spark, tmp_path):
 def test_bootstrap_intervals_cover_the_true_advantage_and_ignore_other_regions(spark, tmp_path):
     sheets = [row for i in range(60) for row in takeover_sheets(f"region {i}", 0.05, 0.4, i)]
     fits = fit_wastewater_advantage(spark, write_inputs(tmp_path / "all", wastewater_lineages=sheets)).collect()
-    new = [fit for fit in fits if fit.lineage == "NEW"]
+    new = [fit for fit in fits if fit.lineage == "NEW" and fit.is_current]
     assert np.mean([fit.advantage_lower < 0.155 < fit.advantage_upper for fit in new]) >= 0.85
     assert max(fit.advantage_upper - fit.advantage_lower for fit in new) < 0.06
 
@@ -94,10 +95,37 @@ def test_bootstrap_intervals_cover_the_true_advantage_and_ignore_other_regions(s
     assert tuples(fit_wastewater_advantage(spark, alone)) == expected
 
 
-def test_every_lineage_is_assessed_in_its_latest_period_with_enough_detections(spark, input_dir):
+def test_every_detection_day_falls_in_a_returned_period(spark, input_dir):
     fits = fit_wastewater_advantage(spark, input_dir).collect()
     listed = sorted((fit.region, fit.lineage, fit.last_date, fit.is_current, fit.detection_days) for fit in fits)
     assert listed == sql_rows(input_dir, "FROM advantage_periods")
-    for fit in fits:
-        assert (fit.advantage is None) == (fit.detection_days < 3)
-        assert fit.advantage_text is None or fit.advantage_lower <= fit.advantage <= fit.advantage_upper
+    assert all(fit.converged and (fit.advantage is None or fit.detection_days >= 3) for fit in fits)
+    assert np.mean([fit.advantage is not None for fit in fits if fit.detection_days >= 3]) > 0.99
+    assert all(fit.advantage_lower <= fit.advantage <= fit.advantage_upper for fit in fits if fit.advantage_text)
+
+
+def sheets_of_one_site(percents):
+    for day, pct in zip(days("2022-01-01", len(percents)), percents, strict=True):
+        shares = [{"lineage": "WAVE", "pct": float(pct)}, {"lineage": "REST", "pct": 100.0 - pct}]
+        yield {"region": "Ashby", "site": "north", "sample_date": day, "shares": shares}
+
+
+def test_a_past_wave_shows_both_its_rise_and_its_fall(spark, tmp_path):
+    log_odds = 3 - 0.06 * np.abs(np.arange(336) - 168)
+    inputs = write_inputs(tmp_path, wastewater_lineages=sheets_of_one_site(100 / (1 + np.exp(-log_odds))))
+    wave = tuples(fit_wastewater_advantage(spark, inputs).where("lineage = 'WAVE'"), "last_date", "advantage")
+    assert [advantage for _, advantage in wave] == pytest.approx([0.186, 0.186, 0, -0.186, -0.186], abs=0.005)
+
+
+def test_four_detections_across_the_edge_of_a_period_give_an_estimate(spark, tmp_path):
+    inputs = write_inputs(tmp_path, wastewater_lineages=sheets_of_one_site([0] * 110 + [1, 2, 4, 8] + [0] * 110))
+    wave = fit_wastewater_advantage(spark, inputs).where("lineage = 'WAVE'").orderBy("last_date").collect()
+    assert [(fit.detection_days, fit.advantage is not None) for fit in wave] == [(2, False), (4, True), (2, False)]
+
+
+def test_a_fit_that_runs_out_of_steps_is_reported_and_gives_no_estimate(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(logistic_trend, "MAX_STEPS", 1)
+    inputs = write_inputs(tmp_path, wastewater_lineages=sheets_of_one_site([1, 5, 30, 70]))
+    assert tuples(fit_wastewater_advantage(spark, inputs, inputs), "converged", "advantage") == [(False, None)] * 2
+    assert published(spark, inputs, "wastewater_advantage", "not_converged").count() == 2
+    assert "2 fits did not converge" in caplog.text

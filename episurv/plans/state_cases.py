@@ -62,8 +62,8 @@ def snapshot_cells(snapshots: DataFrame) -> DataFrame:
     file's row, so the many cells need no shuffle for it. Cells that hold no whole number are null.
     """
 
-    def number(place: Column | int) -> Column:
-        return cast_if_matches(F.get("fields", place), "-?[0-9]{1,15}", "bigint")
+    def number(text: Column) -> Column:
+        return cast_if_matches(text, "-?[0-9]{1,15}", "bigint")
 
     def day(title: Column, place: Column) -> Column:
         return F.when(place >= FIRST_DAY_FIELD, parse_day_first(title))
@@ -71,6 +71,13 @@ def snapshot_cells(snapshots: DataFrame) -> DataFrame:
     def region(line: Column, place: Column) -> Column:
         return F.when(place > 0, non_empty(F.get(F.split(line, ",", REGION_FIELD + 2), REGION_FIELD)))
 
+    def with_text(placed: Column | str, texts: str) -> Column:
+        """Each name with the text at its place, so that a generated row carries only its own text.
+
+        It is an outer inline because before a plain one, Spark would parse everything again to see that it has rows.
+        """
+        return F.inline_outer(F.transform(placed, lambda entry: F.struct(entry["name"], F.get(texts, entry["place"]))))
+
     source = ["file_name", "snapshot_date"]
     files = snapshots.select(*source, F.split("file_text", r"\r?\n").alias("lines")).withColumns(
         {
@@ -80,13 +87,14 @@ def snapshot_cells(snapshots: DataFrame) -> DataFrame:
     )
     lines = (
         files.withColumn("days", _last_of_each_name("days"))
-        .withColumn("line", F.explode(_last_of_each_name("regions")))
-        .withColumn("fields", F.split(F.get("lines", F.col("line.place")), ","))
-        .withColumns({"region": F.col("line.name"), "population": number(POPULATION_FIELD)})
+        .select(*source, "days", with_text(_last_of_each_name("regions"), "lines").alias("region", "line"))
+        .withColumn("fields", F.split("line", ","))
+        .withColumn("population", number(F.get("fields", POPULATION_FIELD)))
+    )
+    cells = lines.select(*source, "region", "population", with_text("days", "fields").alias("updatedate", "cell"))
+    return cells.dropna(subset=STATE_SERIES.row_key).select(
+        *source, *STATE_SERIES.row_key, number(F.col("cell")).alias("new_cases"), "population"
     )
-    # Before a plain inline, Spark would parse every header a second time to check that it has any days.
-    cells = lines.select("*", F.inline_outer("days").alias("updatedate", "place")).dropna(subset="updatedate")
-    return cells.select(*source, "region", "updatedate", number(F.col("place")).alias("new_cases"), "population")
 
 
 def curate_state_cases(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -26,7 +26,7 @@ LAST_HALF_YEAR = Selection(window_days=183)
 
 
 def _quarantine_samples(inputs: RawInputs, version: Version) -> None:
-    rejected = sequences.rejected_records(inputs.screened)
+    rejected = sequences.rejected_records(inputs["sample_metadata"], inputs.contested_samples, inputs.settings)
     report(version, "quarantine", rejected, "sample records were rejected", logging.INFO)
 
 
@@ -66,11 +66,9 @@ def screen_samples(
 ) -> DataFrame:
     """Give every metadata record a verdict, and quarantine the rejected ones with their raw values."""
     inputs = RawInputs(spark, input_dir, settings)
-    rejected_raw = F.when(F.col("verdict") != sequences.ACCEPTED, F.col("raw"))
-    screened = materialize(inputs.screened.withColumn("raw", rejected_raw))
     with Publication(spark, output_dir, "screening").new_version() as version:
-        version.write("quarantine", sequences.rejected_records(screened))
-    return screened.drop("raw")
+        _quarantine_samples(inputs, version)
+    return sequences.screen_records(inputs["sample_metadata"], inputs.contested_samples, settings)
 
 
 def attribute_samples(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -104,6 +102,7 @@ def build_zip_cases(
 ) -> DataFrame:
     """Replace the table of daily cases per ZIP code, unless the ZIP directory changed its row count."""
     inputs = RawInputs(spark, input_dir, settings)
+    inputs.store_zip_levels()
     with Publication(spark, output_dir, "zip_cases").new_version() as version:
         written = version.write("zip_cases", inputs.zip_cases)
         _verify_directory_join(inputs, written)
@@ -199,6 +198,7 @@ def _refresh_sequences(inputs: RawInputs, version: Version) -> None:
 
 
 def _refresh_cases(inputs: RawInputs, version: Version) -> None:
+    inputs.store_zip_levels()
     written = write_curated(version, "cases", inputs.cases)
     _verify_directory_join(inputs, written.where(F.col("grain") == "zip"))
 

@@ -5,12 +5,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from episurv.operators.joins import broadcast_if_small
 from episurv.plans import lookups, mpox, prevalence, sequences, sgtf, state_cases, wastewater, zip_cases
 from episurv.plans.selection import Selection
 from episurv.settings import DEFAULTS, Settings
 from episurv.sources.curated import last_refresh, read_curated
 from episurv.sources.publication import Version
 from episurv.sources.tables import read_table
+from episurv.workspace import materialize
 
 
 class RawInputs:
@@ -46,9 +48,10 @@ class RawInputs:
         return lookups.active_groups(self["lineage_groups"])
 
     @cached_property
-    def screened(self) -> DataFrame:
-        """Every metadata record with its verdict."""
-        return sequences.screen_records(self["sample_metadata"], self["sample_lists"], self.settings)
+    def contested_samples(self) -> DataFrame:
+        """The resubmitted and the excluded samples, stored so that their size is known before they are joined."""
+        contested = sequences.contested_samples(self["sample_metadata"], self["sample_lists"], self.settings)
+        return broadcast_if_small(materialize(contested))
 
     @cached_property
     def sequences(self) -> DataFrame:
@@ -73,6 +76,10 @@ class RawInputs:
         """The cumulative count of each ZIP code on each reported day."""
         return zip_cases.zip_levels(self["case_reports"])
 
+    def store_zip_levels(self) -> None:
+        """Reduce the case reports now, for a job that reads their levels twice."""
+        self.zip_levels = materialize(self.zip_levels)
+
     @cached_property
     def zip_cases(self) -> DataFrame:
         """Daily cases per ZIP code."""

@@ -1,8 +1,10 @@
-"""Joins on keys, such as a region, of which one may hold a large part of the rows."""
+"""Joins that stay sound when one key holds a large part of the rows, or a side table grows with the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def join_per_key(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Add to each row the columns of a table that has one row per non-null key.
@@ -13,3 +15,12 @@ def join_per_key(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     """
     keyed = table.withColumnRenamed(key, "_key")
     return rows.join(keyed, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if its rows, written out as JSON, take at most ``max_bytes``.
+
+    A larger table is left to a shuffle join, which gives the same rows and whose hot keys Spark splits.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= max_bytes else table

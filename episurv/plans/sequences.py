@@ -106,42 +106,47 @@ def keep_accepted(newest: DataFrame, sample_lists: DataFrame, settings: Settings
     return with_verdict(newest, sample_lists, settings).where(F.col("verdict") == ACCEPTED)
 
 
-def screen_records(metadata: DataFrame, sample_lists: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every distinct record, parsed, with its verdict and its raw values in the struct ``raw``.
+def contested_samples(metadata: DataFrame, sample_lists: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The few samples whose records cannot be judged one by one, because they were resubmitted or are excluded.
 
-    The verdict is the first that applies of 'no_id', 'superseded', 'excluded', 'location', 'date' and
-    'host', or else 'ok'. The newest records are joined back by record id, which is unique on both sides,
-    so a sample that was resubmitted very often is spread like any other.
+    Each has its ``newest_id``, and whether that record is ``excluded``.
     """
-    ids = keyed_records(metadata, settings).select("sample_key", "record_id", "sample_id")
-    newest = _with_exclusions(latest_rows(ids, ["sample_key"], "record_id"), sample_lists, settings)
+    samples = keyed_records(metadata, settings).groupBy("sample_key")
+    ids = samples.agg(F.min("record_id").alias("oldest_id"), F.max(F.struct("record_id", "sample_id")).alias("newest"))
+    flagged = _with_exclusions(ids.select("sample_key", "oldest_id", "newest.*"), sample_lists, settings)
+    contested = flagged.where((F.col("oldest_id") < F.col("record_id")) | F.col("excluded"))
+    return contested.select("sample_key", F.col("record_id").alias("newest_id"), "excluded")
+
+
+def _judge_rows(metadata: DataFrame, contested: DataFrame, settings: Settings) -> DataFrame:
+    """Every row, copies included, parsed, with its verdict and its raw values in the struct ``raw``."""
+    key = sample_key(F.col("sample_id"), settings.sample_key_prefix)
     verdict = (
         F.when(F.col("sample_id").isNull(), "no_id")
-        .when(F.col("is_newest").isNull(), "superseded")
+        .when(F.col("record_id") < F.col("newest_id"), "superseded")
         .otherwise(_verdict(settings))
     )
-    return (
-        metadata.groupBy("record_id")
-        .agg(F.any_value(F.struct(*metadata.columns)).alias("raw"))
-        .join(newest.select("record_id", "excluded", F.lit(True).alias("is_newest")), "record_id", "left")
-        .select("raw", "raw.*", "excluded", "is_newest")
-        .withColumns(_parsed_fields(settings))
-        .select(
-            "record_id",
-            "sample_id",
-            sample_key(F.col("sample_id"), settings.sample_key_prefix).alias("sample_key"),
-            "region",
-            "collection_date",
-            "zipcode",
-            verdict.alias("verdict"),
-            "raw",
-        )
-    )
+    keyed = metadata.withColumns({"raw": F.struct(*metadata.columns), "sample_key": key, **_parsed_fields(settings)})
+    return join_per_key(keyed, contested, "sample_key").withColumn("verdict", verdict)
+
 
+def screen_records(metadata: DataFrame, contested: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every distinct record, parsed, with its verdict, given the ``contested_samples``.
 
-def rejected_records(screened: DataFrame) -> DataFrame:
-    """The raw values and the verdict of every record that screening did not accept."""
-    return screened.where(F.col("verdict") != ACCEPTED).select("raw.*", "verdict")
+    The verdict is the first that applies of 'no_id', 'superseded', 'excluded', 'location', 'date' and
+    'host', or else 'ok'. The long author lists are not even read.
+    """
+    columns = ["record_id", "sample_id", "sample_key", "region", "collection_date", "zipcode", "verdict"]
+    return _judge_rows(metadata, contested, settings).select(columns).distinct()
+
+
+def rejected_records(metadata: DataFrame, contested: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The raw values and the verdict of every record that ``screen_records`` does not accept.
+
+    Copies are dropped last, so accepted records reach no shuffle as long as ``contested`` can be broadcast.
+    """
+    rejected = _judge_rows(metadata, contested, settings).where(F.col("verdict") != ACCEPTED)
+    return rejected.select("raw.*", "verdict").distinct()
 
 
 def attribute_samples(

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from episurv.llm.arrays import run_heads
-from episurv.llm.broadcasts import broadcast_if_small
 from episurv.llm.components import component_roots
-from episurv.operators.joins import join_per_key
+from episurv.operators.joins import broadcast_if_small, join_per_key
 from episurv.operators.partitioning import spread
 from episurv.workspace import materialize
 

@@ -81,7 +81,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _bags(texts: pa.Array) -> Bags:
     distinct, codes, offsets = split_words(texts)
-    is_new = run_heads(codes)
+    is_new = run_heads(codes) | (codes == distinct.index("").as_py())
     is_new[offsets[:-1]] = True
     with_ditto = pa.concat_arrays([distinct, pa.array([DITTO], distinct.type)])
     return hash_subwords(Words(with_ditto, np.where(is_new, codes, len(distinct)), offsets), NGRAM_ORDERS, BUCKET_BITS)

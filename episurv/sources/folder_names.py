@@ -1,21 +1,39 @@
-"""Region and site names in paths."""
+"""Region and site names in paths, as ``<field>=<name>`` folders.
 
-from pyspark.sql import Column
+People write a name plainly or percent-encoded. Programs that must cope with any name use ``write_in_folders``: a
+name that is not plain ASCII becomes ``~`` and its URL-safe Base64, which neither Spark nor a locale alters. One
+that is too long for a folder goes on in ``<field>_2=``, ``<field>_3=`` and so on. Nothing is ever cut off.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 # The folder in which Spark files rows whose partition value is null or empty.
 UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+ENCODED = "~"
+# File systems allow 255 bytes, and the field's name needs some.
+FOLDER_CHARACTERS = 200
 
 
-def to_folder_name(name: Column) -> Column:
-    """A name as a partition value. Percent-encoding keeps it ASCII, which survives any machine's locale."""
-    return F.nullif(F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")), F.lit(""))
+def write_in_folders(rows: DataFrame, fields: Sequence[str], order: str | None = None) -> DataFrameWriter:
+    """A writer that files rows by the names in ``fields``.
 
-
-def _percent_decoded(text: Column) -> Column:
-    # A plus sign, or a percent sign that starts no code, stands for itself.
-    literal = F.regexp_replace(F.replace(text, F.lit("+"), F.lit("%2B")), r"%(?!\p{XDigit}{2})", "%25")
-    return F.url_decode(literal)
+    With ``order``, a column that is not written, each folder gets one file in that order. Without it, a folder too
+    large for one task gets several.
+    """
+    encoded = {field: _to_folder_name(F.col(field)) for field in fields}
+    longest = rows.agg(*[F.max(F.length(name)) for name in encoded.values()]).first()
+    folders = {
+        f"{field}_{number}" if start else field: F.substring(name, start + 1, FOLDER_CHARACTERS)
+        for (field, name), length in zip(encoded.items(), longest, strict=True)
+        for number, start in enumerate(range(0, length or 1, FOLDER_CHARACTERS), 1)
+    }
+    filed = rows.withColumns(folders)
+    if order is None:
+        return filed.hint("rebalance", *folders).write.partitionBy(*folders)
+    return filed.repartition(*folders).sortWithinPartitions(*folders, order).drop(order).write.partitionBy(*folders)
 
 
 def source_path() -> Column:
@@ -24,10 +42,24 @@ def source_path() -> Column:
 
 
 def path_field(field: str) -> Column:
-    """The name in the ``<field>=<name>`` folder of a row's file.
+    """The name in the innermost ``<field>=<name>`` folder of a row's file, and in the folders that continue it."""
+    folders = F.regexp_extract("_metadata.file_path", rf".*(/{field}=[^/]*(?:/{field}_\d+=[^/]*)*)/", 1)
+    name = F.regexp_replace(folders, rf"/{field}(?:_\d+)?=(?:{UNNAMED_FOLDER})?", "")
+    decoded = F.unbase64(F.translate(name, f"-_{ENCODED}", "+/")).cast("string")
+    return (
+        F.when(name.startswith(ENCODED), decoded)
+        .when(name.contains("%"), _percent_decoded(_percent_decoded(name)))
+        .otherwise(name)
+        .alias(field)
+    )
 
-    It may be plain, percent-encoded, or a ``to_folder_name`` that Spark escaped once more as it wrote.
-    """
-    folder = F.regexp_extract("_metadata.file_path", f".*/{field}=(?:{UNNAMED_FOLDER})?([^/]*)/", 1)
-    on_disk = _percent_decoded(folder)
-    return F.when(folder.contains("%"), _percent_decoded(_percent_decoded(on_disk))).otherwise(folder).alias(field)
+
+def _to_folder_name(name: Column) -> Column:
+    encoded = F.concat(F.lit(ENCODED), F.translate(F.base64(name.cast("binary")), "+/=\r\n", "-_"))
+    return F.when(name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9_-]*\z"), name).otherwise(encoded)
+
+
+def _percent_decoded(text: Column) -> Column:
+    # A plus sign, or a percent sign that starts no code, stands for itself.
+    literal = F.regexp_replace(F.replace(text, F.lit("+"), F.lit("%2B")), r"%(?!\p{XDigit}{2})", "%25")
+    return F.url_decode(literal)

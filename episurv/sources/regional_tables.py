@@ -1,17 +1,18 @@
-"""Parquet tables with one folder per region, so that a page opens the files of its own region only."""
+"""Parquet tables with one folder per region, so that a page opens the files of its own region only.
+
+A folder is named by a hash of its region, which fits any file system however long or foreign the name is.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from episurv.sources.folder_names import to_folder_name
-
 FOLDER = "region_folder"
 
 
 def write_by_region(rows: DataFrame, path: str) -> None:
     """Write a new table. Rebalancing gives a small region one file and splits a large one among tasks."""
-    filed = rows.withColumn(FOLDER, to_folder_name(F.col("region")))
+    filed = rows.withColumn(FOLDER, F.sha1("region"))
     filed.hint("rebalance", FOLDER).write.partitionBy(FOLDER).parquet(f"{path}/regions")
     # A partitioned table without rows has no file that could tell its schema.
     rows.limit(0).write.parquet(f"{path}/schema")
@@ -22,5 +23,5 @@ def read_by_region(spark: SparkSession, path: str, region: str | None = None) ->
     schema = spark.read.parquet(f"{path}/schema").schema
     rows = spark.read.schema(StructType([*schema, StructField(FOLDER, StringType())])).parquet(f"{path}/regions")
     if region is not None:
-        rows = rows.where(F.col(FOLDER).eqNullSafe(to_folder_name(F.lit(region))))
+        rows = rows.where((F.col(FOLDER) == F.sha1(F.lit(region))) & (F.col("region") == region))
     return rows.drop(FOLDER)

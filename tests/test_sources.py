@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from hashlib import sha1
 
 import pytest
 from hypothesis import example, given, settings
@@ -11,10 +12,13 @@ from episurv.jobs import ingest, wastewater
 from episurv.plans import lookups, state_cases
 from episurv.plans.catchment_map import parse_areas
 from episurv.sources import csv_files, map_layers, site_files, text_files
+from episurv.sources.folder_names import write_in_folders
 from episurv.sources.regional_tables import read_by_region, write_by_region
 from episurv.workspace import new_folder
 from tests.helpers import tuples
 
+LONG_NAMES = [("Центральная станция аэрации " * 4)[:100], "下水処理場" * 20, "plain" * 60]
+
 
 def write_files(folder, contents):
     for name, text in contents.items():
@@ -109,6 +113,17 @@ def test_load_files_are_tagged_from_their_path_and_read_by_position(spark, tmp_p
     ]
 
 
+def test_any_name_comes_back_from_its_folders(spark, tmp_path):
+    names = [*LONG_NAMES, "Ashby", "", ".", "~QQ", "%41", "a/site=b", " x ", "__HIVE_DEFAULT_PARTITION__"]
+    assays = [(i, region, site, None, None) for i, (region, site) in enumerate(zip(names, names[1:] + names[:1]))]
+    rows = spark.createDataFrame(assays, "id int, region string, site string, day date, copies double")
+    write_in_folders(rows, ["region", "site"]).csv(f"{tmp_path}/sites", header=True)
+    assert tuples(site_files.read_load_files(spark, f"{tmp_path}/sites")) == assays
+    assert [row[:3] for row in tuples(site_files.read_lineage_sheets(spark, f"{tmp_path}/sites"))] == [
+        assay[:3] for assay in assays
+    ]
+
+
 def test_each_lineage_sheet_is_read_against_its_own_header(spark, tmp_path):
     contents = {
         "region=A/site=n/sheet.csv": "row,Date,B.1,B.2\r\n1,2022-01-01,60,\r\n2,never,NA,4,9\r\n",
@@ -141,13 +156,13 @@ def test_feature_collections_hold_both_kinds_of_polygon(spark, tmp_path):
 
 
 def test_one_region_is_read_without_the_files_of_the_others(spark, tmp_path):
-    names = ["Ashby", "ashby", "007", "", "Río/=%+ *"]
+    names = ["Ashby", "ashby", "007", "", "Río/=%+ *", *LONG_NAMES]
     rows = spark.createDataFrame(list(enumerate(names)), "id int, region string")
     write_by_region(rows, str(tmp_path))
     assert tuples(read_by_region(spark, str(tmp_path))) == tuples(rows)
 
-    for file in tmp_path.glob("**/*=Ashby/*.parquet"):
-        file.write_text("no longer Parquet")
+    (file,) = tmp_path.glob(f"**/*={sha1(b'Ashby').hexdigest()}/*.parquet")
+    file.write_text("no longer Parquet")
     for i, name in list(enumerate(names))[1:]:
         assert tuples(read_by_region(spark, str(tmp_path), name)) == [(i, name)]
     assert read_by_region(spark, str(tmp_path), "Nowhere").collect() == []

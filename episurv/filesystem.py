@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can write to."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -28,3 +30,17 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if one is there."""
     file_system, location = hadoop_path(spark, path)
     file_system.create(location, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, and fail if one is there."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()

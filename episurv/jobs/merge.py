@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from episurv.jobs.inputs import RawInputs
 from episurv.operators.changes import compare_versions
+from episurv.operators.guards import DataQualityError
 from episurv.plans import sequences, zip_cases
 from episurv.plans.zip_cases import ZIP_SERIES
 from episurv.settings import DEFAULTS, Settings
@@ -39,23 +40,27 @@ LEVEL_LEDGER = StoredTable(
     "ledger",
     "region string, ziptext string, updatedate date, level double, object_id bigint",
     tuple(ZIP_SERIES.row_key),
+    lookup_keys=len(ZIP_SERIES.keys),
 )
 ZIP_CASES = StoredTable(
     "zip_cases",
     """region string, ziptext string, updatedate date, new_cases double, case_count double, population bigint,
     catchment string""",
     tuple(ZIP_SERIES.row_key),
+    lookup_keys=len(ZIP_SERIES.keys),
 )
 # A count that moves by no more than this is stored but not reported as restated.
 RESTATEMENT_TOLERANCE = 0.001
 
 
-def _sequence_store(spark: SparkSession, output_dir: str) -> TableStore:
-    return TableStore(Publication(spark, output_dir, "merged_sequences"), [SAMPLE_LEDGER, SEQUENCES])
+def _sequence_store(spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS) -> TableStore:
+    publication = Publication(spark, output_dir, "merged_sequences")
+    return TableStore(publication, [SAMPLE_LEDGER, SEQUENCES], settings.store_buckets)
 
 
-def _zip_case_store(spark: SparkSession, output_dir: str) -> TableStore:
-    return TableStore(Publication(spark, output_dir, "merged_zip_cases"), [LEVEL_LEDGER, ZIP_CASES])
+def _zip_case_store(spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS) -> TableStore:
+    publication = Publication(spark, output_dir, "merged_zip_cases")
+    return TableStore(publication, [LEVEL_LEDGER, ZIP_CASES], settings.store_buckets)
 
 
 def stored_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -68,15 +73,20 @@ def stored_zip_cases(spark: SparkSession, output_dir: str, settings: Settings =
     return _zip_case_store(spark, output_dir).read(ZIP_CASES).select("*", zip_cases.days_past(settings))
 
 
-def _received(since: datetime | None, before: datetime | None) -> Column:
-    """Whether a row arrived in a span that may be open at either end. Arrival times have no zone."""
+def _received(inputs: RawInputs, table: str, since: datetime | None, before: datetime | None) -> DataFrame:
+    """The rows of a table that arrived in a span that may be open at either end. Arrival times have no zone.
+
+    A row without an arrival time would fall in no span and never be merged, so a span refuses such a table.
+    """
 
     def moment(value: datetime) -> Column:
         return F.lit(value.isoformat()).cast("timestamp_ntz")
 
-    arrival = F.col("received_at")
-    late_enough = F.lit(True) if since is None else arrival >= moment(since)
-    return late_enough if before is None else late_enough & (arrival < moment(before))
+    rows, arrival = inputs[table], F.col("received_at")
+    if (since or before) and not rows.where(arrival.isNull()).isEmpty():
+        raise DataQualityError(f"{table} has rows without received_at; merge it whole, without a span")
+    rows = rows if since is None else rows.where(arrival >= moment(since))
+    return rows if before is None else rows.where(arrival < moment(before))
 
 
 def merge_sequences(
@@ -92,9 +102,9 @@ def merge_sequences(
     Returns each sample that is or was stored with its ``action``, and its old values if it was deleted.
     ``days_past`` is not stored, since one new sample would change it in every row.
     """
-    inputs, store = RawInputs(spark, input_dir, settings), _sequence_store(spark, output_dir)
-    in_span, lists = _received(received_since, received_before), inputs["sample_lists"]
-    metadata, calls = inputs["sample_metadata"].where(in_span), inputs["lineage_calls"].where(in_span)
+    inputs, store = RawInputs(spark, input_dir, settings), _sequence_store(spark, output_dir, settings)
+    metadata = _received(inputs, "sample_metadata", received_since, received_before)
+    calls, lists = _received(inputs, "lineage_calls", received_since, received_before), inputs["sample_lists"]
     events = sequences.sample_events(metadata, calls, settings, sequences.origin_fields(settings))
 
     arrived = materialize(sequences.sample_ledger(events))
@@ -124,8 +134,8 @@ def merge_zip_cases(
     A late report restates the days around it and every later running total. Returns the days that were
     'inserted' or 'updated', with the total that they had before.
     """
-    inputs, store = RawInputs(spark, input_dir, settings), _zip_case_store(spark, output_dir)
-    arrived = zip_cases.zip_levels(inputs["case_reports"].where(_received(received_since, received_before)))
+    inputs, store = RawInputs(spark, input_dir, settings), _zip_case_store(spark, output_dir, settings)
+    arrived = zip_cases.zip_levels(_received(inputs, "case_reports", received_since, received_before))
     touched = materialize(arrived.select(*ZIP_SERIES.keys).distinct())
     known = store.read(LEVEL_LEDGER, matching=touched)
     levels = materialize(zip_cases.newest_levels(known.unionByName(arrived), ZIP_SERIES))

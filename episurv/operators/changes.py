@@ -24,9 +24,3 @@ def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -
         .join(after.select(*keys, values.alias("after")), list(keys), "full")
         .select(*keys, action.alias("action"), old, new)
     )
-
-
-def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``after`` that are new or differ from those of ``before``."""
-    compared = compare_versions(before, after, keys)
-    return compared.where(F.col("action").isin("inserted", "updated")).select(*keys, "after.*")

@@ -40,6 +40,10 @@ class Settings:
     # of rebuilding them from the raw inputs.
     refreshed_dir: str | None = None
 
+    # The number of buckets of a new merged or live table. A batch reads whole buckets, so aim at a few hundred
+    # megabytes each.
+    store_buckets: int = 8
+
     @classmethod
     def from_yaml(cls, path: str) -> "Settings":
         """Read a YAML mapping of the settings that differ from the defaults."""

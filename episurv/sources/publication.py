@@ -11,7 +11,7 @@ object stores. One job at a time may write to a folder.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -86,14 +86,17 @@ class Publication:
         yield version
         create_empty_file(self.spark, f"{self._markers}/{version.name}")
 
-    def obsolete_paths(self) -> list[str]:
+    def obsolete_paths(self, needed: Collection[str] | None = None) -> list[str]:
         """The markers and folders of replaced or abandoned versions, for a retention job to remove.
 
-        They are not removed here, since only their owner knows when the last reader has finished.
+        They are not removed here, since only their owner knows when the last reader has finished. If
+        ``needed`` names the versions that the newest one builds on, the others count as replaced too.
         """
         live = self.live_versions()
         if not live:
             return []
+        if needed is not None:
+            live = [version for version in live if version.name in needed or version == live[-1]]
         return [
             f"{parent}/{name}"
             for parent in (self._markers, self.folder)

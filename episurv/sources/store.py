@@ -1,77 +1,129 @@
 """Parquet tables that take upserts, for the merge and streaming jobs.
 
-A commit writes only the rows that changed, so its cost follows the batch and not the table. A read lays those
-changes over the last full version, and after a number of commits a new full version is written.
+A table is split into buckets by a hash of its leading keys. A commit adds a layer of changed rows, sorted by key,
+to the buckets that it touches, and a bucket whose layers have piled up is rewritten as one. A read for some keys
+opens only their buckets. Each version lists the layers in force in a small file.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from episurv.filesystem import list_names, read_text, write_text
 from episurv.operators.latest import latest_rows
+from episurv.settings import DEFAULTS
 from episurv.sources.publication import Publication, Version
 
 # In a commit, a row whose boolean column of this name is true removes its key.
 DELETED = "_deleted"
+BUCKET = "key_bucket"
+LAYERS = "layers.json"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The name and schema of a table, and the non-null columns that identify its rows."""
+    """The name and schema of a table, and the non-null columns that identify its rows.
+
+    Rows are looked up by the first ``lookup_keys`` of these, or by all of them.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...]
+    lookup_keys: int | None = None
 
+    def bucket(self, buckets: int) -> Column:
+        """The bucket of a row. Keys are hashed as text, so that the width of a number does not matter."""
+        return F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in self.keys[: self.lookup_keys]]), buckets)
 
-class TableStore:
-    """Tables that change together: a commit applies to all of them or, if interrupted, to none."""
 
-    def __init__(self, publication: Publication, tables: Sequence[StoredTable], compact_after: int = 16) -> None:
+class TableStore:
+    """Tables that change together: a commit applies to all of them or, if interrupted, to none.
+
+    The first commit fixes the number of ``buckets`` for good.
+    """
+
+    def __init__(
+        self,
+        publication: Publication,
+        tables: Sequence[StoredTable],
+        buckets: int = DEFAULTS.store_buckets,
+        compact_after: int = 16,
+    ) -> None:
         self.spark = publication.spark
         self.publication = publication
         self.tables = tables
+        self.buckets = buckets
         self.compact_after = compact_after
 
     def read(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later commits do not alter the result.
 
-        With ``matching``, a frame of some key columns, only the rows that it names are read.
+        With ``matching``, a frame of the lookup keys, only the rows that it names are read.
         """
-        versions = self.publication.live_versions()
-        if not versions:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        base, *changes = [self._scan(table, version) for version in versions]
-
-        def restricted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        rows = restricted(base)
-        if changes:
-            keys = list(table.keys)
-            newest = latest_rows(restricted(reduce(DataFrame.union, changes)), keys, "_version")
-            rows = rows.join(newest, keys, "left_anti").unionByName(newest.where(~F.col(DELETED)))
-        return rows.select(base.drop(DELETED, "_version").columns)
+        stacks = self._layers()[table.name]
+        if matching is not None and any(stacks):
+            stacks = [stacks[row[0]] for row in matching.select(table.bucket(len(stacks))).distinct().collect()]
+        return self._overlay(table, stacks, matching)
 
     def commit(self, changes: Mapping[StoredTable, DataFrame]) -> None:
         """Insert, replace or delete rows, given at most once per key, in every table."""
-        earlier = self.publication.live_versions()
-        self._write(changes, full=not earlier)
-        if len(earlier) >= self.compact_after:
-            self._write({table: self.read(table) for table in self.tables}, full=True)
-
-    def _scan(self, table: StoredTable, version: Version) -> DataFrame:
-        rows = version.read(self.spark, table.name, f"{table.schema}, {DELETED} boolean")
-        return rows.withColumn("_version", F.lit(version.number))
-
-    def _write(self, contents: Mapping[StoredTable, DataFrame], *, full: bool) -> None:
-        with self.publication.new_version(full=full) as version:
+        layers = self._layers()
+        with self.publication.new_version(full=not self.publication.live_versions()) as version:
             for table in self.tables:
-                rows = contents[table]
-                deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-                rows = rows.select(*StructType.fromDDL(table.schema).names, deleted.alias(DELETED))
-                (rows.where(~F.col(DELETED)) if full else rows).write.parquet(version.path(table.name))
+                stacks = layers[table.name]
+                self._add_layers(table, changes[table], stacks, version, "changes")
+                if tall := [stack for stack in stacks if len(stack) > self.compact_after]:
+                    merged = self._overlay(table, tall)
+                    for stack in tall:
+                        stack.clear()
+                    self._add_layers(table, merged, stacks, version, "compacted")
+            write_text(self.spark, version.path(LAYERS), json.dumps(layers))
+
+    def obsolete_paths(self) -> list[str]:
+        """The markers and folders of the versions that hold no layer in force, for a retention job to remove."""
+        needed = {layer.split("/")[0] for stacks in self._layers().values() for stack in stacks for layer in stack}
+        return self.publication.obsolete_paths(needed)
+
+    def _layers(self) -> dict[str, list[list[str]]]:
+        """Per table and bucket, the folders of its layers, oldest first."""
+        if versions := self.publication.live_versions():
+            return json.loads(read_text(self.spark, versions[-1].path(LAYERS)))
+        return {table.name: [[] for _ in range(self.buckets)] for table in self.tables}
+
+    def _overlay(self, table: StoredTable, stacks: Sequence[list[str]], matching: DataFrame | None = None) -> DataFrame:
+        """Lay the later layers of some buckets over their first."""
+
+        def scan(layers: Iterable[str]) -> DataFrame:
+            reader = self.spark.read.schema(f"{table.schema}, {DELETED} boolean, _version int")
+            rows = reader.parquet(*[f"{self.publication.folder}/{layer}" for layer in layers], recursiveFileLookup=True)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        if not any(stacks):
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        rows = scan(stack[0] for stack in stacks if stack)
+        if later := [layer for stack in stacks for layer in stack[1:]]:
+            newest = latest_rows(scan(later), table.keys, "_version")
+            rows = rows.join(newest, list(table.keys), "left_anti").unionByName(newest)
+        return rows.where(~F.col(DELETED)).select(StructType.fromDDL(table.schema).names)
+
+    def _add_layers(
+        self, table: StoredTable, rows: DataFrame, stacks: Sequence[list[str]], version: Version, label: str
+    ) -> None:
+        """Write rows by bucket, and put the new folders on the stacks."""
+        filed = rows.select(
+            *StructType.fromDDL(table.schema).names,
+            (F.col(DELETED) if DELETED in rows.columns else F.lit(False)).alias(DELETED),
+            F.lit(version.number).alias("_version"),
+            table.bucket(len(stacks)).alias(BUCKET),
+        )
+        folder = f"{table.name}/{label}"
+        ordered = filed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *table.keys)
+        ordered.write.partitionBy(BUCKET).parquet(version.path(folder))
+        for name in list_names(self.spark, version.path(folder)):
+            if name.startswith(f"{BUCKET}="):
+                stacks[int(name.split("=")[1])].append(f"{version.name}/{folder}/{name}")

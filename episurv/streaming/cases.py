@@ -19,6 +19,7 @@ class LiveCaseIncrements(LiveTable):
         "case_increments",
         "region string, ziptext string, updatedate date, level double, increment double",
         ("region", "ziptext", "updatedate"),
+        lookup_keys=2,
     )
 
     def updates(self) -> DataFrame:

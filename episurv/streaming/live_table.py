@@ -4,8 +4,8 @@ A stateful aggregation reduces the stream to the winning value of each key and e
 touched. These are turned into upserts, which one commit applies to the stored table.
 
 There is no watermark, because corrections come a year late and none may be lost. State is one small row per
-key; on a cluster, keep it in RocksDB. Every aggregate is blind to order and to copies, and every upsert sets
-absolute values, so a batch that Spark replays after a failure does no harm.
+key, kept in RocksDB. Every aggregate is blind to order and to copies, and every upsert sets absolute
+values, so a batch that Spark replays after a failure does no harm.
 """
 
 from abc import ABC, abstractmethod
@@ -13,17 +13,26 @@ from collections.abc import Callable, Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from episurv.operators.changes import changed_rows
-from episurv.operators.partitioning import shuffle_partitions
+from episurv.operators.partitioning import SHUFFLE_PARTITIONS
 from episurv.operators.timeseries import Series
+from episurv.session import session_conf
 from episurv.settings import DEFAULTS, Settings
 from episurv.sources.publication import Publication
 from episurv.sources.store import StoredTable, TableStore
 from episurv.sources.tables import stream_table
 from episurv.workspace import temporary_table
 
+# State grows with the table, so keep it off the heap and save only its changes.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LiveTable(ABC):
     """A table in ``output_dir`` that follows the Parquet files landing in the tables of ``input_dir``.
@@ -49,7 +58,8 @@ class LiveTable(ABC):
         self.settings = settings
         self.files_per_batch = files_per_batch
         self.state_partitions = state_partitions
-        self.store = TableStore(Publication(spark, output_dir, f"live_{self.table.name}"), [self.table, *self.ledgers])
+        publication = Publication(spark, output_dir, f"live_{self.table.name}")
+        self.store = TableStore(publication, [self.table, *self.ledgers], settings.store_buckets)
 
     @abstractmethod
     def updates(self) -> DataFrame:
@@ -66,7 +76,8 @@ class LiveTable(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. The query looks for files ``every`` so often, or else stops when none are left."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        with shuffle_partitions(self.spark, self.state_partitions):
+        partitions = {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        with session_conf(self.spark, STATE_CONF | partitions):
             return (
                 self.updates()
                 .writeStream.outputMode("update")
@@ -88,9 +99,16 @@ class LiveTable(ABC):
         self, batch: DataFrame, series: Series, compute: Callable[[DataFrame], DataFrame]
     ) -> Mapping[StoredTable, DataFrame]:
         """Lay a batch's days over their stored series, run a batch plan on these, and keep what differs."""
+        key = series.row_key
         stored = self.store.read(self.table, matching=batch.select(*series.keys).distinct())
-        untouched = stored.select(batch.columns).join(batch, series.row_key, "left_anti")
-        return {self.table: changed_rows(stored, compute(untouched.unionByName(batch)), series.row_key)}
+        measured, kept = batch.drop(*key).columns, stored.drop(*key).columns
+        days = stored.select(*key, F.struct(kept).alias("before")).join(
+            batch.select(*key, F.struct(measured).alias("arrived")), key, "full"
+        )
+        arrived, before = F.col("arrived"), F.col("before")
+        current = {name: F.when(arrived.isNull(), before[name]).otherwise(arrived[name]) for name in measured}
+        restated = compute(days.withColumns(current).drop("arrived"))
+        return {self.table: restated.where(~F.struct(kept).eqNullSafe(before))}
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
         # Written out, the batch runs through the state store just once. Its size is then known as well, and

@@ -17,6 +17,7 @@ class LiveWastewaterLoad(LiveTable):
         "wastewater_load",
         "region string, site string, sample_date date, gene_copies double, gene_copies_rolling double",
         ("region", "site", "sample_date"),
+        lookup_keys=2,
     )
 
     def updates(self) -> DataFrame:

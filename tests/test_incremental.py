@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from episurv import streaming
 from episurv.jobs import merge
 from episurv.jobs.sql import equivalent_sql, with_definitions
+from episurv.operators.guards import DataQualityError
 from episurv.sources import publication
 from tests.helpers import Interrupted, assert_same_rows, configured, interrupt, land, run_sql, tuples, write_inputs
 
@@ -91,6 +92,15 @@ def test_a_late_report_restates_the_days_after_it(spark, tmp_path):
     ]
 
 
+def test_a_span_refuses_reports_without_an_arrival_time(spark, tmp_path):
+    report = {"region": "A", "pathogen": "covid", "ziptext": "1", "updatedate": CUTOFF, "received_at": None}
+    folder = write_inputs(tmp_path, case_reports=[report])
+    for span in ({"received_since": CUTOFF}, {"received_before": CUTOFF}):
+        with pytest.raises(DataQualityError, match="case_reports has rows without received_at"):
+            merge.merge_zip_cases(spark, folder, folder, **span)
+    assert tuples(merge.merge_zip_cases(spark, folder, folder), "action") == [("inserted",)]
+
+
 @pytest.mark.parametrize(("live_table", "streamed", "rebuilt"), LIVE_TABLES)
 def test_live_tables_resume_without_losing_or_doubling_rows(
     spark, odd_dir, tmp_path, monkeypatch, live_table, streamed, rebuilt
@@ -133,3 +143,11 @@ def test_a_rejected_resubmission_empties_its_week(spark, tmp_path):
     assert tuples(live.catch_up()) == [("A", date(2023, 12, 31), 1, 1)]
     land(landing, "sample_metadata", [sample(2, "SEQ-1", host="Environment")])
     assert live.catch_up().collect() == []
+
+
+def test_state_is_kept_in_rocksdb_whatever_the_session_says(spark, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    landing = write_inputs(tmp_path / "landing", sample_metadata=[sample(1, "SEQ-1")])
+    streaming.LiveSequences(spark, landing, str(tmp_path)).catch_up()
+    assert "RocksDB" not in spark.conf.get(provider)
+    assert "RocksDB" in next(tmp_path.glob("*/_stream/offsets/0")).read_text()

@@ -118,7 +118,9 @@ def _run_machine(roles: Column, template: ChatTemplate) -> Column:
         turns_read = run["turns_read"] + run["state"].isNotNull().cast("int")
         return F.struct(F.coalesce(*moves).alias("state"), turns_read.alias("turns_read"))
 
-    return F.aggregate(roles, F.struct(F.lit(template.start_state).alias("state"), F.lit(0).alias("turns_read")), step)
+    # The fold takes its type from its start, and only the cast lets the state become null.
+    start = F.struct(F.lit(template.start_state), F.lit(0)).cast("struct<state: string, turns_read: int>")
+    return F.aggregate(roles, start, step)
 
 
 def _segments(turn: Column, template: ChatTemplate) -> Column:

@@ -1,19 +1,22 @@
 """Encode many texts with a ``tokenizers`` vocabulary, passing each distinct word through the library only once."""
 
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from episurv.llm.arrays import byte_runs, offsets_of
 
 SPACE = 0x20
 # The first bytes, in UTF-8, of the white-space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-MEMO_BYTES = 48 << 20
-PIECES_PER_CALL = 8192
+MEMO_BYTES = 24 << 20
+# New words go to the library joined into strings, because much of its cost is per string.
+WORDS_PER_STRING = 256
+STRINGS_PER_CALL = 64
 ID_LISTS = pa.large_list(pa.uint32())
 
 
@@ -21,59 +24,100 @@ class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never padded or truncated.
 
     A byte-level BPE never merges across the space that starts a word. Texts are cut there, and the ids of the
-    pieces are remembered, up to ``MEMO_BYTES``. With any other kind of tokenizer a piece is a whole text.
+    words are remembered, up to ``MEMO_BYTES``. Any other kind of tokenizer is given the texts whole.
     """
 
     def __init__(self, tokenizer_json: str, special_tokens_as_text: bool = False) -> None:
+        # A task has one core, on which the library's own threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_tokens_as_text
-        self._starts_word = _word_start_bytes(json.loads(tokenizer_json))
+        config = json.loads(tokenizer_json)
+        self._by_word = _splits_at_words(config)
+        if self._by_word:
+            self._starts_word, self._token_bytes = _word_start_bytes(config), _token_bytes(config)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids. A null text has none."""
+        if not self._by_word:
+            id_lists = self._call_library(texts.fill_null(""))
+            return id_lists.flatten().to_numpy(), id_lists.offsets.to_numpy()
         data, offsets = byte_runs(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == SPACE)
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
+        is_cut = self._word_starts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = pieces.dictionary_encode()
-        id_lists = self._ids_of(coded.dictionary).take(coded.indices)
-        piece_offsets = offsets_of(id_lists.value_lengths().to_numpy())
-        return id_lists.flatten().to_numpy(), piece_offsets[np.searchsorted(cuts, offsets)]
-
-    def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        if self._pieces.nbytes + self._id_lists.nbytes > MEMO_BYTES:
+        words = _strings(data, cuts).dictionary_encode()
+        id_lists = self._recall(words.dictionary).take(words.indices)
+        return id_lists.flatten().to_numpy(), id_lists.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """For each place up to the end, whether a space stands there that begins a word."""
+        is_start = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == SPACE)
+        is_start[spaces[self._starts_word[data[spaces + 1]]]] = True
+        return is_start
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from the memo as far as it has them."""
+        if self._words.nbytes + self._id_lists.nbytes > MEMO_BYTES:
             self._forget()
-        places = pc.index_in(pieces, value_set=self._pieces).fill_null(-1).to_numpy().copy()
-        unknown = pieces.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(unknown))
-        id_lists = [self._id_lists]
-        for start in range(0, len(unknown), PIECES_PER_CALL):
-            batch = unknown[start : start + PIECES_PER_CALL].to_pylist()
+        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._id_lists = pa.concat_arrays([self._id_lists, self._encode_words(new)])
+        return self._id_lists.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words in runs, and part the ids again by the number of bytes that each stands for."""
+        data, offsets = byte_runs(words)
+        joins_run = self._word_starts(data)[offsets] & (np.diff(offsets, append=len(data)) > 1)
+        joins_run[::WORDS_PER_STRING] = False
+        ids = self._call_library(_strings(data, offsets[~joins_run])).flatten()
+        token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
+
+    def _call_library(self, texts: pa.Array) -> pa.Array:
+        id_lists = [pa.array([], ID_LISTS)]
+        for start in range(0, len(texts), STRINGS_PER_CALL):
+            batch = texts[start : start + STRINGS_PER_CALL].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             id_lists.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
-        self._pieces, self._id_lists = pa.concat_arrays([self._pieces, unknown]), pa.concat_arrays(id_lists)
-        return self._id_lists.take(places)
+        return pa.concat_arrays(id_lists)
 
     def _forget(self) -> None:
-        self._pieces, self._id_lists = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+        self._words, self._id_lists = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
 
 
-def _word_start_bytes(config: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
-    splitter, added = config.get("pre_tokenizer") or {}, config.get("added_tokens") or []
-    splits_at_words = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not config.get("normalizer")
-        and not config["model"].get("dropout")
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def _splits_at_words(config: dict) -> bool:
+    """Whether this is a plain byte-level BPE, whose tokens spell out the text and never span two words."""
+    splitter, model = config["pre_tokenizer"] or {}, config["model"]
+    return (
+        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and not config["normalizer"]
+        and model["type"] == "BPE"
+        and model["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in config["added_tokens"])
     )
-    starts_word = (np.arange(256) > SPACE) & splits_at_words
-    starts_word[[*WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
+
+
+def _word_start_bytes(config: dict) -> np.ndarray:
+    """For each byte, whether it can begin neither white space nor a special token."""
+    starts_word = np.arange(256) > SPACE
+    starts_word[[*WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in config["added_tokens"])]] = False
     return starts_word
+
+
+def _token_bytes(config: dict) -> np.ndarray:
+    """For each id, the number of bytes that it stands for. The vocabulary spells each byte as one character."""
+    sizes = {token_id: len(token) for token, token_id in config["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in config["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)

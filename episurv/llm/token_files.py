@@ -35,7 +35,8 @@ from episurv.operators.partitioning import SHUFFLE_PARTITIONS, spread
 
 SHARD_SCHEMA = "task int, part int, name string, dtype string, documents long, tokens long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
-TOKENS_PER_BATCH = 1 << 21
+CHUNK_BYTES = 3 << 20
+TOKENS_PER_BATCH = 1 << 20
 
 
 class Shard(NamedTuple):
@@ -142,7 +143,7 @@ def _encode_chunks(batches: Iterable[pa.RecordBatch], new_encoder: partial, end_
     encoder = None
     for batch in batches:
         encoder = encoder or new_encoder()
-        for rows in chunk_slices(batch["text"]):
+        for rows in chunk_slices(batch["text"], CHUNK_BYTES):
             ids, offsets = encoder.encode(batch["text"][rows])
             ended = np.insert(ids, offsets[1:], end_id)
             yield Shard(batch["doc_id"][rows].to_numpy(), offsets + np.arange(len(offsets)), ended)

@@ -7,7 +7,8 @@ import pytest
 from episurv.llm import decontamination
 from episurv.llm.decontamination import drop_contaminated, find_contained_items, flag_contaminated
 from episurv.operators.joins import broadcast_if_small
-from tests.helpers import configured, tuples
+from episurv.session import session_conf
+from tests.helpers import tuples
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, uses_python, with_clashing_columns
 
@@ -28,7 +29,7 @@ def test_no_pair_at_or_above_the_threshold_is_missed(spark, monkeypatch, thresho
         part = words[: round(len(words) * draw.uniform(0.6, 1.1))]
         docs.append((n, " ".join([prose(draw, draw.randint(0, 80)), *part, prose(draw, draw.randint(0, 80))])))
 
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = find_contained_items(documents(spark, docs), benchmark(spark, items), threshold=threshold)
         assert not uses_python(found)
         expected = sorted(brute_force.contained_items(docs, items, threshold))

@@ -7,7 +7,8 @@ import pytest
 
 from episurv.llm.components import component_roots
 from episurv.llm.simhash import drop_near_duplicates, group_fingerprints, manhattan_distance, near_duplicate_groups
-from tests.helpers import configured, tuples
+from episurv.session import session_conf
+from tests.helpers import tuples
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
 
@@ -36,7 +37,7 @@ def test_groups_equal_a_search_over_all_pairs_however_cells_are_split(spark, max
     draw.shuffle(prints)
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     rows = spark.createDataFrame(list(enumerate(signed)), "doc_id long, fingerprint long")
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         found = dict(tuples(group_fingerprints(rows, max_distance, cell_rows), "doc_id", "component_id"))
     assert found == brute_force.components(dict(enumerate(prints)), max_distance)
 

@@ -11,7 +11,8 @@ from episurv.llm import fragments, substring_dedup
 from episurv.llm.arrays import offsets_of
 from episurv.llm.substring_dedup import remove_repeated_passages
 from episurv.llm.suffix_sort import deep_shallow_sort, suffix_rows
-from tests.helpers import configured, tuples
+from episurv.session import session_conf
+from tests.helpers import tuples
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
 
@@ -52,7 +53,7 @@ def test_removal_equals_brute_force(spark, monkeypatch, bucket_bytes):
         texts.append(prose(draw, draw.randint(0, 20), "cc") + borrowed + prose(draw, draw.randint(0, 20), "bb"))
     rows = list(zip(draw.sample(range(-500, 1 << 40), len(texts)), texts, strict=True))
     rows += rows[-5:]
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         found = tuples(remove_repeated_passages(documents(spark, [*rows, (None, footer)]), bucket_bytes=bucket_bytes))
     assert found == [(None, len(footer.encode()), [], footer.encode()), *brute_force.without_repeats(rows)]
 

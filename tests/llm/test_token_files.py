@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 from episurv.llm import token_encoding
 from episurv.llm.token_encoding import TextEncoder
 from episurv.llm.token_files import open_shard, read_token_files, write_token_files
-from tests.helpers import configured, tuples
+from episurv.session import session_conf
+from tests.helpers import tuples
 from tests.llm.corpus import documents, prose
 
 AWKWARD_PIECES = [*" \n\t\r\x00\x1c\x85\xa0 　'.7é日", "  ", " a", "'s", "word", " Слово", "🙂", "<|endoftext|>"]
@@ -61,7 +62,7 @@ def test_files_read_back_in_order_of_id(spark, tmp_path, end_id, dtype):
     rows = [(n * 7919 % 300 - 50, prose(draw, draw.randint(1, 40), "cc")) for n in range(300)]
     rows += [(1 << 40, prose(draw, 50_000)), (400, None), (401, ""), (402, "b"), (402, "a"), (402, "a")]
     folder = str(tmp_path / "token files")
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         manifest = write_token_files(documents(spark, [*rows, (None, "no id")]), folder, vocabulary(), end_id, 1000)
     # What a task that died halfway might leave behind.
     Path(folder, "shard-000000-0000-abandoned.tokens").write_bytes(b"\1")

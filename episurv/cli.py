@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from episurv import streaming
 from episurv.jobs import coverage, dashboard, growth, ingest, lineages, merge, timeliness, validation, wastewater
 from episurv.operators.guards import DataQualityError
-from episurv.plans.selection import EVERYTHING, Selection
+from episurv.plans.selection import EVERYTHING, Selection, Sites
 from episurv.session import build_session
 from episurv.settings import DEFAULTS, Settings
 
@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="job parameter")
     filters = run.add_argument_group("filters", "these replace the job's default selection")
     filters.add_argument("--region")
+    filters.add_argument("--site", help="for the wastewater, mpox and hepatitis jobs")
     filters.add_argument("--window-days", type=int)
     filters.add_argument("--provider")
     filters.add_argument("--sequencer")
@@ -80,7 +81,9 @@ def _run(options: argparse.Namespace) -> None:
     signature = inspect.signature(job)
     arguments = {name: yaml.safe_load(value) for name, value in options.set}
     selection = Selection(options.region, options.window_days, options.provider, options.sequencer, tuple(options.zip))
-    if options.all or selection != EVERYTHING:
+    if "sites" in signature.parameters or options.site is not None:
+        arguments["sites"], selection = Sites(options.region, options.site), replace(selection, region=None)
+    if selection != EVERYTHING or (options.all and "sites" not in arguments):
         arguments["selection"] = selection
     if options.output:
         arguments["output_dir"] = options.output

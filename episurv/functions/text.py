@@ -24,6 +24,12 @@ def cast_if_matches(text: Column, pattern: str, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
 
 
+def split_csv_text(text: Column) -> Column:
+    """The non-empty lines of a CSV file. A line break within a quoted field does not end its line."""
+    quoted_field = r'(?<![^,\r\n])(?:"[^"]*+")++'
+    return F.regexp_extract_all(text, F.lit(rf'(?:{quoted_field}|[^"\r\n]++|")++'), 0)
+
+
 def split_csv_line(line: Column) -> Column:
     """The fields of a CSV line, however many. Quotes protect commas, and are doubled within quotes."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(r'((?:"[^"]*")+|[^,]*),'))

@@ -1,5 +1,7 @@
 """Jobs on reported cases and on how many of them were sequenced."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from episurv.jobs.inputs import open_inputs
@@ -7,6 +9,9 @@ from episurv.plans import coverage, zip_cases
 from episurv.plans.selection import EVERYTHING, Selection
 from episurv.settings import DEFAULTS, Settings
 
+# What the filtered view shows unless it is told otherwise.
+PUBLIC_SAMPLES_OF_LAST_YEAR = Selection(window_days=365, provider=DEFAULTS.public_lab, sequencer=DEFAULTS.core_lab)
+
 
 def seqs_per_case(
     spark: SparkSession, input_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
@@ -16,6 +21,18 @@ def seqs_per_case(
     return coverage.seqs_per_case(inputs.cases.where(selection.of_cases()), inputs.selected(selection))
 
 
+def seqs_per_case_filtered(
+    spark: SparkSession,
+    input_dir: str,
+    selection: Selection = PUBLIC_SAMPLES_OF_LAST_YEAR,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Cases beside sequences under the dashboard's filters, for every region and for each of its ZIP codes."""
+    inputs = open_inputs(spark, input_dir, settings)
+    places = replace(selection, window_days=None).of_cases()
+    return coverage.seqs_per_case_by_place(inputs.cases.where(places), selection.of_cases(), inputs.selected(selection))
+
+
 def weekly_sampling_fraction(
     spark: SparkSession, input_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
 ) -> DataFrame:

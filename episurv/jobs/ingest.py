@@ -147,6 +147,25 @@ def build_cases(
     return _publish_csv(spark, output_dir, "cases", RawInputs(spark, input_dir, settings).cases)
 
 
+def refresh_sequences_from_files(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    lookup_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Replace the CSV snapshot of the sequences from a delivery of metadata, calls and lists, and read it back.
+
+    ``lookup_dir`` is the input folder that holds the alias files, if the delivery has none. Nothing is published
+    unless samples and calls joined one to one.
+    """
+    inputs = RawInputs(spark, input_dir, settings)
+    inputs.lookups = load_lookups(spark, lookup_dir or input_dir)
+    with Publication(spark, output_dir, "sequences_snapshot").new_version() as version:
+        _refresh_sequences(inputs, version)
+    return read_curated_csv(spark, version, "sequences")
+
+
 def load_cases_snapshot(
     spark: SparkSession,
     input_dir: str,

@@ -18,18 +18,25 @@ from episurv.workspace import materialize
 class RawInputs:
     """The raw tables of a folder, and the lazy plans on them that several jobs share.
 
-    A table's files are listed once, so all plans of one instance see the same version of the input.
+    A table's files are listed once, so all plans of one instance see the same version of the input. With a
+    ``region``, the raw tables that name one are cut down to it as they are scanned.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, region: str | None = None
+    ) -> None:
         self.spark = spark
         self.input_dir = input_dir
         self.settings = settings
+        self.region = region
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            self._tables.setdefault(table, read_table(self.spark, self.input_dir, table))
+            rows = read_table(self.spark, self.input_dir, table)
+            if self.region is not None and "region" in rows.columns:
+                rows = rows.where(F.col("region") == self.region)
+            self._tables.setdefault(table, rows)
         return self._tables[table]
 
     @cached_property
@@ -155,7 +162,9 @@ class CuratedInputs(RawInputs):
         return self.cases.where(F.col("grain") == "zip").drop("grain")
 
 
-def open_inputs(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> RawInputs:
+def open_inputs(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, region: str | None = None
+) -> RawInputs:
     """The inputs of an analysis: curated ones if the settings name a refresh, or else raw ones."""
     kind = CuratedInputs if settings.refreshed_dir else RawInputs
-    return kind(spark, input_dir, settings)
+    return kind(spark, input_dir, settings, region)

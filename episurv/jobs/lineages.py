@@ -1,16 +1,21 @@
 """Jobs on the lineages and variants of the sequenced samples."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from episurv.jobs.inputs import open_inputs
+from episurv.jobs.inputs import RawInputs, open_inputs
 from episurv.operators.reshape import wide_csv_lines
-from episurv.plans import coverage, lineages, variants
+from episurv.plans import coverage, lineages, variant_history, variants
 from episurv.plans import selection as filters
 from episurv.plans.selection import EVERYTHING, Selection
 from episurv.settings import DEFAULTS, Settings
 from episurv.sources.publication import Publication
+from episurv.sources.schemas import VARIANT_REVISIONS
+from episurv.workspace import materialize
+
+VARIANT_HISTORY = "variant_history"
 
 # What the jobs show unless they are told otherwise.
 WATCHED_LINEAGE = "ONA.1"
@@ -34,6 +39,14 @@ def lineage_catalog(
     return lineages.lineage_catalog(inputs.selected(selection), inputs.lookups)
 
 
+def lineage_ancestry_rollup(
+    spark: SparkSession, input_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Sequences summed up each region's lineage tree, and the descendants that the variant list has missed."""
+    inputs = open_inputs(spark, input_dir, settings)
+    return lineages.ancestry_rollup(inputs.selected(selection), inputs.lookups)
+
+
 def lineage_over_time(
     spark: SparkSession,
     input_dir: str,
@@ -109,8 +122,25 @@ def variant_takeover_weeks(spark: SparkSession, input_dir: str, settings: Settin
 def variant_case_estimates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Weekly cases per variant: each region's reported cases split by the variants' shares."""
     inputs = open_inputs(spark, input_dir, settings)
-    weekly_cases = coverage.weekly_sampling_fraction(coverage.seqs_per_case(inputs.cases, inputs.samples))
-    return variants.case_estimates(variants.variant_over_time(inputs.samples, inputs.lookups), weekly_cases)
+    samples = materialize(inputs.samples.select("region", "collection_date", "epiweek", "lineage"))
+    weekly_cases = coverage.weekly_sampling_fraction(coverage.seqs_per_case(inputs.cases, samples))
+    return variants.case_estimates(variants.variant_over_time(samples, inputs.lookups), weekly_cases)
+
+
+def backfill_variant_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish how late samples, resubmissions and re-calls revised the weekly variant counts, Sunday by Sunday."""
+    inputs = RawInputs(spark, input_dir, settings)
+    tables = [inputs[table] for table in ("sample_metadata", "lineage_calls", "sample_lists")]
+    with Publication(spark, output_dir, VARIANT_HISTORY).new_version() as version:
+        return version.write("revisions", variant_history.count_revisions(*tables, inputs.lookups, settings))
+
+
+def read_variant_counts(spark: SparkSession, output_dir: str, as_of: date) -> DataFrame:
+    """The weekly variant counts as known on a Sunday, from the output of ``backfill_variant_history``."""
+    revisions = Publication(spark, output_dir, VARIANT_HISTORY).current().read(spark, "revisions", VARIANT_REVISIONS)
+    return variant_history.counts_as_of(revisions, as_of)
 
 
 def facet_counts(

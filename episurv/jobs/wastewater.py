@@ -1,4 +1,8 @@
-"""Jobs on covid, mpox and hepatitis in wastewater."""
+"""Jobs on covid, mpox and hepatitis in wastewater.
+
+``sites`` chooses a region, a site or both. The site is chosen last, so what depends on all sites of a region, such
+as its main mpox site and its first sample day, is the same for every choice.
+"""
 
 from datetime import date
 from functools import partial
@@ -7,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from episurv.jobs.inputs import open_inputs
 from episurv.jobs.steps import report, run_together
-from episurv.plans import checks, hepatitis, lookups, mpox, nowcast, prevalence, wastewater
+from episurv.plans import checks, hepatitis, lookups, mpox, nowcast, prevalence, site_pages, wastewater
+from episurv.plans.selection import ALL_SITES, Sites
+from episurv.plans.wastewater import SITE
 from episurv.settings import DEFAULTS, Settings
 from episurv.sources.publication import Publication
 from episurv.workspace import materialize
@@ -15,117 +21,198 @@ from episurv.workspace import materialize
 NOWCAST_TRAINING_END = date(2023, 7, 1)
 
 
-def wastewater_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def wastewater_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, sites: Sites = ALL_SITES
+) -> DataFrame:
     """Publish every site's raw and smoothed viral load, and report the series too short to smooth."""
+    chosen = open_inputs(spark, input_dir, region=sites.region).load.where(sites.condition())
     with Publication(spark, output_dir, "wastewater_load").new_version() as version:
-        load = version.write("load", open_inputs(spark, input_dir).load)
+        load = version.write("load", chosen)
         report(version, "short_series", wastewater.short_series(load), "sites have too few loads to smooth")
     return load
 
 
-def series_extents(spark: SparkSession, input_dir: str) -> DataFrame:
+def refresh_wastewater_from_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the table of raw and smoothed covid and mpox loads, and report the series too short to smooth.
+
+    The pathogens, regions and sites are those whose files are there.
+    """
+    inputs = open_inputs(spark, input_dir)
+    with Publication(spark, output_dir, "site_loads").new_version() as version:
+        loads = version.write("loads", site_pages.stack_loads(inputs.load, mpox.smooth_copies(inputs.mpox_copies)))
+        report(version, "short_series", site_pages.short_series(loads), "series have too few loads to smooth")
+    return loads.drop("window_length")
+
+
+def wastewater_site_pages(
+    spark: SparkSession,
+    input_dir: str,
+    sites: Sites | DataFrame = ALL_SITES,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The series behind the load, lineage and mpox charts of the chosen sites, as one long table.
+
+    ``sites`` may also be a table of requests, with ``region`` and ``site``. Repeated and unknown ones add no rows.
+    """
+    inputs = open_inputs(spark, input_dir, settings, sites.region if isinstance(sites, Sites) else None)
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows.where(sites.condition()) if isinstance(sites, Sites) else rows.join(sites, SITE, "left_semi")
+
+    shared = (inputs.load, inputs.catchment_rates, chosen(inputs.prevalence(smooth=True)))
+    load, rates, shares = run_together(spark, [partial(materialize, rows) for rows in shared])
+    covid = wastewater.load_vs_cases(load, rates, inputs["wastewater_lineages"])
+    pox = mpox.load_vs_cases(mpox.smooth_copies(inputs.mpox_copies), inputs.mpox_cases)
+    charts = [
+        (chosen(covid), ["gene_copies", "gene_copies_rolling", "cases_per_100k"]),
+        (chosen(pox), ["copies", "copies_rolling", "cases_rolling"]),
+        (shares, ["prevalence"]),
+        (prevalence.variant_load(shares, load), ["variant_copies"]),
+        (prevalence.variant_cases(shares, load, rates), ["variant_cases"]),
+    ]
+    return site_pages.chart_series(charts)
+
+
+def newest_site_pages(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The chart series of the site that joined each region last, to look over before its page goes public."""
+    requests = materialize(site_pages.newest_sites(open_inputs(spark, input_dir).daily_load))
+    return wastewater_site_pages(spark, input_dir, requests, settings)
+
+
+def series_extents(spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES) -> DataFrame:
     """The first and last sample day of every wastewater series, and the months that enclose them."""
-    return wastewater.series_extents(open_inputs(spark, input_dir)["wastewater_assays"])
+    return wastewater.series_extents(open_inputs(spark, input_dir)["wastewater_assays"].where(sites.condition()))
 
 
-def catchment_case_rate(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def catchment_case_rate(
+    spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Daily reported cases per wastewater catchment, smoothed and divided by its population."""
-    return open_inputs(spark, input_dir, settings).catchment_rates
+    return open_inputs(spark, input_dir, settings, sites.region).catchment_rates.where(sites.condition("catchment"))
 
 
-def wastewater_vs_cases(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def wastewater_vs_cases(
+    spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each site's viral load beside its catchment's cases per 100,000."""
-    inputs = open_inputs(spark, input_dir, settings)
-    return wastewater.load_vs_cases(inputs.load, inputs.catchment_rates, inputs["wastewater_lineages"])
+    inputs = open_inputs(spark, input_dir, settings, sites.region)
+    days = wastewater.load_vs_cases(inputs.load, inputs.catchment_rates, inputs["wastewater_lineages"])
+    return days.where(sites.condition())
 
 
-def wastewater_lead_time(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def wastewater_lead_time(
+    spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES, settings: Settings = DEFAULTS
+) -> DataFrame:
     """By how many days each site's viral load runs ahead of the cases reported in its catchment."""
-    inputs = open_inputs(spark, input_dir, settings)
-    return wastewater.lead_time(inputs.load, inputs.catchment_rates)
+    inputs = open_inputs(spark, input_dir, settings, sites.region)
+    return wastewater.lead_time(inputs.load.where(sites.condition()), inputs.catchment_rates)
 
 
 def nowcast_cases_from_wastewater(
-    spark: SparkSession, input_dir: str, train_until: date = NOWCAST_TRAINING_END, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    train_until: date = NOWCAST_TRAINING_END,
+    sites: Sites = ALL_SITES,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Case rates after ``train_until`` as predicted from wastewater alone, beside those reported."""
+    """Case rates after ``train_until`` as predicted from wastewater alone, beside those reported.
+
+    The model learns from all regions, whichever sites are chosen.
+    """
     inputs = open_inputs(spark, input_dir, settings)
     examples = nowcast.label_examples(nowcast.load_features(inputs.daily_load), inputs.catchment_rates)
-    return nowcast.holdout_predictions(materialize(examples), train_until)
+    return nowcast.holdout_predictions(materialize(examples), train_until).where(sites.condition())
 
 
-def unpivot_wastewater_lineages(spark: SparkSession, input_dir: str) -> DataFrame:
+def unpivot_wastewater_lineages(spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES) -> DataFrame:
     """The sites' lineage sheets as one long table, with each lineage's share of its sample."""
-    return prevalence.lineage_shares(open_inputs(spark, input_dir)["wastewater_lineages"])
+    return prevalence.lineage_shares(open_inputs(spark, input_dir)["wastewater_lineages"].where(sites.condition()))
 
 
-def wastewater_prevalence(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def wastewater_prevalence(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, sites: Sites = ALL_SITES
+) -> DataFrame:
     """Publish the percent of each lineage group in every sample, and report members that are never seen."""
-    inputs = open_inputs(spark, input_dir)
+    inputs = open_inputs(spark, input_dir, region=sites.region)
     unseen = checks.unobserved_members(lookups.group_members(inputs.groups), inputs["wastewater_lineages"])
     with Publication(spark, output_dir, "wastewater_prevalence").new_version() as version:
         steps = [
-            partial(version.write, "prevalence", inputs.prevalence(smooth=False)),
+            partial(version.write, "prevalence", inputs.prevalence(smooth=False).where(sites.condition())),
             partial(report, version, "unknown_members", unseen, "group members occur in no sample"),
         ]
         written, _ = run_together(spark, steps)
     return written
 
 
-def wastewater_prevalence_smoothed(spark: SparkSession, input_dir: str) -> DataFrame:
+def wastewater_prevalence_smoothed(spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES) -> DataFrame:
     """The smoothed percent of each lineage group per site, rescaled to 100 on each sample day."""
-    return open_inputs(spark, input_dir).prevalence(smooth=True)
+    return open_inputs(spark, input_dir, region=sites.region).prevalence(smooth=True).where(sites.condition())
 
 
-def wastewater_variant_load(spark: SparkSession, input_dir: str, smooth: bool = True) -> DataFrame:
+def wastewater_variant_load(
+    spark: SparkSession, input_dir: str, smooth: bool = True, sites: Sites = ALL_SITES
+) -> DataFrame:
     """Each site's smoothed viral load, split by the smoothed or raw percents of the lineage groups."""
-    inputs = open_inputs(spark, input_dir)
-    return prevalence.variant_load(inputs.prevalence(smooth=smooth), inputs.load)
+    inputs = open_inputs(spark, input_dir, region=sites.region)
+    return prevalence.variant_load(inputs.prevalence(smooth=smooth), inputs.load).where(sites.condition())
+
+
+def wastewater_variant_load_raw(spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES) -> DataFrame:
+    """Each site's smoothed viral load, split by raw percents, which even a site with few samples has."""
+    return wastewater_variant_load(spark, input_dir, smooth=False, sites=sites)
 
 
 def wastewater_variant_cases(
-    spark: SparkSession, input_dir: str, smooth: bool = True, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: str, smooth: bool = True, sites: Sites = ALL_SITES, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each catchment's smoothed cases, split by the smoothed or raw percents of the lineage groups."""
-    inputs = open_inputs(spark, input_dir, settings)
-    return prevalence.variant_cases(inputs.prevalence(smooth=smooth), inputs.daily_load, inputs.catchment_rates)
+    inputs = open_inputs(spark, input_dir, settings, sites.region)
+    shares = inputs.prevalence(smooth=smooth).where(sites.condition())
+    return prevalence.variant_cases(shares, inputs.daily_load, inputs.catchment_rates)
 
 
-def clinical_vs_wastewater(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def clinical_vs_wastewater(
+    spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each lineage group's weekly percent in a site's wastewater and among its catchment's patients."""
-    inputs = open_inputs(spark, input_dir, settings)
-    return prevalence.clinical_vs_wastewater(
-        inputs.prevalence(smooth=False), inputs.samples, inputs.directory, inputs.groups
-    )
+    inputs = open_inputs(spark, input_dir, settings, sites.region)
+    shares = inputs.prevalence(smooth=False).where(sites.condition())
+    return prevalence.clinical_vs_wastewater(shares, inputs.samples, inputs.directory, inputs.groups)
 
 
-def mpox_load(spark: SparkSession, input_dir: str) -> DataFrame:
+def mpox_load(spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES) -> DataFrame:
     """The smoothed mpox concentration per site, with non-detects marked."""
-    return mpox.smooth_copies(open_inputs(spark, input_dir).mpox_copies)
+    return mpox.smooth_copies(open_inputs(spark, input_dir, region=sites.region).mpox_copies).where(sites.condition())
 
 
-def mpox_cases(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Daily and smoothed mpox cases per region, from its cumulative reports."""
-    return open_inputs(spark, input_dir).mpox_cases
+def mpox_cases(spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES) -> DataFrame:
+    """Daily and smoothed mpox cases per region, from its cumulative reports. They are the same for every site."""
+    return open_inputs(spark, input_dir, region=sites.region).mpox_cases
 
 
-def mpox_load_vs_cases(spark: SparkSession, input_dir: str) -> DataFrame:
+def mpox_load_vs_cases(spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES) -> DataFrame:
     """Each site's mpox concentration beside its region's smoothed cases."""
-    inputs = open_inputs(spark, input_dir)
-    return mpox.load_vs_cases(mpox.smooth_copies(inputs.mpox_copies), inputs.mpox_cases)
+    return mpox.load_vs_cases(mpox_load(spark, input_dir, sites), mpox_cases(spark, input_dir, sites))
 
 
-def sampling_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
+def sampling_calendar(spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES) -> DataFrame:
     """Day by day, when each site was sampled for mpox and when it was below the detection limit."""
-    inputs = open_inputs(spark, input_dir)
-    return mpox.sampling_calendar(inputs.mpox_copies, inputs.mpox_cases)
+    inputs = open_inputs(spark, input_dir, region=sites.region)
+    return mpox.sampling_calendar(inputs.mpox_copies.where(sites.condition()), inputs.mpox_cases)
+
 
+def ingest_hepatitis_sheets(spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES) -> DataFrame:
+    """Each site's daily hepatitis Ct series from its sheet of wells, with the number of wells behind each mean."""
+    return hepatitis.daily_ct(open_inputs(spark, input_dir)["wastewater_assays"].where(sites.condition()))
 
-def ct_daily_means(spark: SparkSession, input_dir: str) -> DataFrame:
+
+def ct_daily_means(spark: SparkSession, input_dir: str, sites: Sites = ALL_SITES) -> DataFrame:
     """The mean hepatitis Ct per site and day, with non-detects imputed and a trailing mean."""
-    return hepatitis.daily_ct(open_inputs(spark, input_dir)["wastewater_assays"])
+    return ingest_hepatitis_sheets(spark, input_dir, sites).drop("detected_wells")
 
 
-def ct_trend_band(spark: SparkSession, input_dir: str, resamples: int = 1000, seed: int = 0) -> DataFrame:
+def ct_trend_band(
+    spark: SparkSession, input_dir: str, resamples: int = 1000, seed: int = 0, sites: Sites = ALL_SITES
+) -> DataFrame:
     """Each site's hepatitis Ct trend as a bootstrap median with a 95% band."""
-    return hepatitis.ct_trend_band(ct_daily_means(spark, input_dir), resamples, seed)
+    return hepatitis.ct_trend_band(ct_daily_means(spark, input_dir, sites), resamples, seed)

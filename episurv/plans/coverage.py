@@ -13,9 +13,12 @@ from episurv.operators.latest import latest_non_null
 from episurv.operators.ranking import number_large_groups, top_k
 from episurv.operators.timeseries import Series, align, increments, running_max, running_total, sum_by_epiweek
 from episurv.plans.selection import RECENCY_WINDOWS
+from episurv.workspace import materialize
 
 REGION_DAYS = Series(("region",), "date")
 ZIP_DAYS = Series(("region", "ziptext"), "date")
+# A place is a list of one ZIP code, or an empty one for the whole region.
+PLACE_DAYS = Series(("region", "place"), "date")
 # Sums of sevenths differ in their last bits. A smaller rise than this is such noise and not a case.
 SMALLEST_RISE = 0.001
 TOP_ZIPS = 66
@@ -63,6 +66,27 @@ def seqs_per_case(cases: DataFrame, sequences: DataFrame) -> DataFrame:
     return daily.select("region", "date", "cases", "new_cases", "new_sequences", "sequences")
 
 
+def seqs_per_case_by_place(cases: DataFrame, is_selected: Column, sequences: DataFrame) -> DataFrame:
+    """``seqs_per_case`` of the selected cases for every region, with a null ``ziptext``, and for each of its ZIPs.
+
+    A region's ZIP codes are those that it ever reported cases for, selected or not.
+    """
+
+    def per_place(rows: DataFrame, zip_column: str) -> DataFrame:
+        places = F.array_distinct(F.array(F.array(), F.array_compact(F.array(zip_column))))
+        return rows.withColumn("place", F.explode(places))
+
+    day = F.when(is_selected, F.col("updatedate")).alias("date")
+    days = per_place(cases, "ziptext").groupBy(*PLACE_DAYS.keys, day)
+    reported = materialize(days.agg(or_zero(F.sum("case_count")).alias("reported")))
+    known = reported.select(*PLACE_DAYS.keys).distinct().withColumn("is_known", F.lit(True))
+    daily = _daily_coverage(reported.dropna(subset="date"), per_place(sequences, "zipcode"), PLACE_DAYS)
+    shown = daily.join(known, list(PLACE_DAYS.keys), "left").where(F.col("is_known") | (F.size("place") == 0))
+    return shown.select(
+        "region", F.get("place", 0).alias("ziptext"), "date", "cases", "new_cases", "new_sequences", "sequences"
+    )
+
+
 def weekly_sampling_fraction(daily: DataFrame) -> DataFrame:
     """From ``seqs_per_case``, sequences over new cases in each week with a sequence; null without cases."""
     return _weekly_fraction(daily, REGION_DAYS)

@@ -12,23 +12,24 @@ from episurv.plans.wastewater import SITE_SAMPLES, daily_assays
 TRAILING_ROWS = 14
 
 
-def mean_of_detected(wells: Column) -> Column:
-    """The mean Ct of the wells that hold a number rather than 'ND' or a remark; null if none does."""
+def detected_values(wells: Column) -> Column:
+    """The Ct of each well that holds a number rather than 'ND' or a remark."""
     parsed = F.transform(wells, lambda well: cast_if_matches(F.trim(well), r"[0-9]+(\.[0-9]+)?", "double"))
-    values = F.array_compact(parsed)
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.array_size(values))
+    return F.coalesce(F.array_compact(parsed), F.array())
 
 
 def daily_ct(assays: DataFrame) -> DataFrame:
-    """Each site's mean Ct per sample day, with non-detects imputed and a trailing mean.
+    """Each site's mean Ct per sample day over its ``detected_wells``, with non-detects imputed and a trailing mean.
 
     A non-detect lies beyond every Ct that the site has seen, so it gets the greatest, rounded up, plus one.
     """
     wells = spread(daily_assays(assays, "hepatitis", F.col("ct_replicates"), "wells"), *SITE_SAMPLES.keys)
     # Six decimals keep a mean of 38.000000000000004 from being rounded up to 39.
     beyond_limit = F.ceil(F.round(F.max("ct").over(SITE_SAMPLES.whole), 6)) + 1.0
+    count, total = F.size("values"), F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value)
     return (
-        wells.select(*SITE_SAMPLES.row_key, mean_of_detected(F.col("wells")).alias("ct"))
+        wells.withColumn("values", detected_values(F.col("wells")))
+        .select(*SITE_SAMPLES.row_key, count.alias("detected_wells"), F.try_divide(total, count).alias("ct"))
         .withColumn("ct_filled", F.coalesce("ct", beyond_limit))
         .withColumn("ct_trailing", trailing_mean(F.col("ct_filled"), SITE_SAMPLES, TRAILING_ROWS))
     )

@@ -1,10 +1,10 @@
 """Which lineages the sequenced samples belong to.
 
-Lineages match the variant lists exactly, never by ancestry. Every ranking and window here runs on counts, of
-which a region has one per lineage or week however many samples it has.
+Lineages match the variant lists exactly; only the roll-up follows ancestry. Every ranking and window here runs on
+counts, of which a region has one per lineage or week however many samples it has.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episurv.functions.dates import month_start
@@ -51,6 +51,41 @@ def lineage_catalog(sequences: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def _self_and_ancestors(lineage: Column) -> Column:
+    """A lineage, then each non-empty beginning of its name that ends before a dot, the longest first."""
+    dots = F.sequence(F.size(F.split(lineage, r"\.")) - 1, F.lit(0))
+    beginnings = F.transform(dots, lambda count: F.call_function("substring_index", lineage, F.lit("."), count))
+    return F.array_prepend(F.array_remove(beginnings, ""), lineage)
+
+
+def ancestry_rollup(sequences: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Each region's lineage tree, with the sequences of every node and of its whole clade.
+
+    ``listed_as`` is the nearest of a lineage and its ancestors that is a variant of concern. A sequenced lineage
+    that only descends from one ``needs_listing``: the charts, which match exactly, count it as 'Other'.
+    """
+    counts = with_known_lineage(sequences).groupBy("region", "lineage")
+    counts = counts.agg(F.count("*").alias("count"), F.min("collection_date").alias("day"))
+    line = F.posexplode(_self_and_ancestors(F.col("lineage"))).alias("steps", "node")
+    clades = (
+        counts.select("*", line)
+        .groupBy("region", F.col("node").alias("lineage"))
+        .agg(
+            F.sum(F.when(F.col("steps") == 0, F.col("count")).otherwise(0)).alias("sequences"),
+            F.sum("count").alias("clade_sequences"),
+            F.min("day").alias("first_date"),
+        )
+    )
+    ancestors = with_lookup(clades.select("*", line), lookups, VARIANTS_OF_CONCERN, "node", "family")
+    listed = F.when(F.col("family").isNotNull(), F.struct("steps", F.col("node").alias("listed_as"), "family"))
+    nodes = ancestors.groupBy(clades.columns).agg(
+        F.max(F.when(F.col("steps") == 1, F.col("node"))).alias("parent"), F.min(listed).alias("listed")
+    )
+    unlisted = (F.col("sequences") > 0) & (or_zero(F.col("listed.steps")) > 0)
+    tree = ["region", "lineage", "parent", "sequences", "clade_sequences", "first_date"]
+    return nodes.select(*tree, "listed.listed_as", "listed.family", unlisted.alias("needs_listing"))
+
+
 def lineage_over_time(sequences: DataFrame, lineage: str | None) -> DataFrame:
     """Weekly count and share of one lineage against all others. With none chosen, the rest is the total."""
     chosen = F.col("lineage").eqNullSafe(lineage)

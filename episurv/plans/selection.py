@@ -48,7 +48,21 @@ class Selection:
         return reduce(and_, conditions, F.lit(True))
 
 
+@dataclass(frozen=True)
+class Sites:
+    """A choice among the wastewater sites, by exact names. One that is unset passes everything."""
+
+    region: str | None = None
+    site: str | None = None
+
+    def condition(self, site_column: str = "site") -> Column:
+        """The condition on a table of sites."""
+        chosen = {"region": self.region, site_column: self.site}
+        return reduce(and_, [F.col(name) == value for name, value in chosen.items() if value is not None], F.lit(True))
+
+
 EVERYTHING = Selection()
+ALL_SITES = Sites()
 
 
 def facet_counts(sequences: DataFrame, selection: Selection) -> DataFrame:

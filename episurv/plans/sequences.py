@@ -84,9 +84,9 @@ def keyed_records(metadata: DataFrame, settings: Settings = DEFAULTS, carry: Seq
     return metadata.where(F.col("sample_id").isNotNull()).select(_key("sample_id", settings), *screened, *carry)
 
 
-def keyed_calls(calls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every lineage call that names a sample, under the sample's key."""
-    return calls.where(F.col("taxon").isNotNull()).select(_key("taxon", settings), "call_id", "lineage")
+def keyed_calls(calls: DataFrame, settings: Settings = DEFAULTS, carry: Sequence[Column] = ()) -> DataFrame:
+    """Every lineage call that names a sample, under the sample's key, with ``carry``."""
+    return calls.where(F.col("taxon").isNotNull()).select(_key("taxon", settings), "call_id", "lineage", *carry)
 
 
 def newest_records(metadata: DataFrame, settings: Settings = DEFAULTS, carry: Sequence[Column] = ()) -> DataFrame:
@@ -255,6 +255,7 @@ def sample_ledger(events: DataFrame) -> DataFrame:
 
 def screen_ledger(ledger: DataFrame, sample_lists: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The parsed samples of a ``sample_ledger``; ``is_sequence`` says which belong in the sequences table."""
-    samples = ledger.where(F.col("record").isNotNull()).select("sample_key", "record.*", "call.lineage")
+    submitted = ledger.where(F.col("record").isNotNull())
+    samples = submitted.select("*", "record.*", "call.lineage").drop("record", "call")
     is_sequence = (F.col("verdict") == ACCEPTED) & ~_call_failed(settings)
     return with_verdict(samples, sample_lists, settings).withColumn("is_sequence", is_sequence)

@@ -48,12 +48,13 @@ def read_sheet(
     schema: str,
     titles: Mapping[str, str] | None = None,
     missing: Sequence[str] = (),
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Read the columns of ``schema`` by name from hand-kept CSV files that share one header.
+    """Read the columns of ``schema`` by name from hand-kept CSV files; fail unless they share one header.
 
     ``titles`` gives a column's title where it differs from its name, and ``missing`` lists texts such as
     'ND' that mean null. Numbers may have thousands separators, dates may have a time, and lists are JSON.
-    What is unreadable is null.
+    What is unreadable is null, as is a bare empty field. ``extra`` columns may draw on a file's metadata.
     """
 
     def typed(text: Column, data_type: DataType) -> Column:
@@ -71,4 +72,5 @@ def read_sheet(
         typed(F.col(quoted(titles.get(field.name, field.name))), field.dataType).alias(field.name)
         for field in StructType.fromDDL(schema)
     ]
-    return spark.read.csv(path, multiLine=True, **DIALECT).select(columns)
+    sheet = spark.read.csv(path, multiLine=True, nullValue=UNUSED_NULL_TOKEN, enforceSchema=False, **DIALECT)
+    return sheet.select(*columns, *extra)

@@ -48,3 +48,5 @@ CURATED_TABLES = {
 SGTF_FITS = """
     region string, first_date date, n_days int, params array<double>, stderr array<double>, sse double,
     converged boolean"""
+
+VARIANT_REVISIONS = "region string, epiweek date, family string, as_of date, sequences bigint, delta bigint"

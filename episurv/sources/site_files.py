@@ -3,13 +3,13 @@
 Region and site appear only in the path. All sites are read in one scan.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from episurv.functions.dates import parse_day_of_timestamp
 from episurv.functions.numeric import finite
-from episurv.functions.text import split_csv_line
-from episurv.sources.folder_names import path_field
+from episurv.functions.text import split_csv_line, split_csv_text
+from episurv.sources.folder_names import path_field, source_path
 
 
 def read_load_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,20 +23,34 @@ def read_load_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("assay_id", path_field("region"), path_field("site"), "sample_date", copies).distinct()
 
 
+def read_assay_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The result files of all sites, under a further folder ``pathogen=<name>``, as a ``wastewater_assays`` table.
+
+    Columns are taken by position. After the date, a covid file has the copies, an mpox file a label and the
+    copies, and a hepatitis sheet as many wells as its own header has further titles. Lines carry no id:
+    ``assay_id`` follows their order within a site's files, and these go by name.
+    """
+    series = ["pathogen", "region", "site"]
+    file_number = F.row_number().over(Window.partitionBy(*series).orderBy("path")).cast("bigint")
+    lines = _sheet_lines(_read_sheets(spark, folder, *series).withColumn("file_number", file_number))
+    pathogen = F.col("pathogen")
+    copies = F.get("fields", F.when(pathogen == "mpox", 2).when(pathogen != "hepatitis", 1))
+    return lines.select(
+        (F.shiftleft("file_number", 32) + F.col("number")).alias("assay_id"),
+        *series,
+        parse_day_of_timestamp(F.get("fields", 0)).alias("sample_date"),
+        copies.try_cast("double").alias("copies"),
+        F.when(pathogen == "hepatitis", F.slice("fields", 2, F.size("titles") - 1)).alias("ct_replicates"),
+    )
+
+
 def read_lineage_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """The sites' wide lineage sheets as a ``wastewater_lineages`` table.
 
     A sheet has a row id, a date and one percent column per lineage. Each site has found other lineages, so
     every file is read against its own header. Cells without a title or a number are left out.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    rows = (
-        files.select(path_field("region"), path_field("site"), F.split("value", r"\r?\n").alias("lines"))
-        .withColumn("titles", split_csv_line(F.col("lines")[0]))
-        .select("*", F.posexplode("lines").alias("number", "line"))
-        .where((F.col("number") > 0) & (F.col("line") != ""))
-        .withColumn("fields", split_csv_line(F.col("line")))
-    )
+    rows = _sheet_lines(_read_sheets(spark, folder, "region", "site"))
 
     def cell(title: Column, place: Column) -> Column:
         pct = F.when(place >= 2, F.get("fields", place).try_cast("double"))
@@ -49,3 +63,17 @@ def read_lineage_sheets(spark: SparkSession, folder: str) -> DataFrame:
         parse_day_of_timestamp(F.get("fields", 1)).alias("sample_date"),
         F.filter(F.transform("titles", cell), lambda found: found["pct"].isNotNull()).alias("shares"),
     )
+
+
+def _read_sheets(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """One row per file: the names that its folders give to ``fields``, its ``path`` and its ``lines``."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    lines = split_csv_text(F.col("value")).alias("lines")
+    return files.select(*map(path_field, fields), source_path().alias("path"), lines)
+
+
+def _sheet_lines(sheets: DataFrame) -> DataFrame:
+    """One row per line after the header, with its ``number``, its ``fields`` and its file's ``titles``."""
+    titled = sheets.withColumn("titles", split_csv_line(F.get("lines", 0)))
+    lines = titled.select(*titled.drop("lines").columns, F.posexplode_outer("lines").alias("number", "line"))
+    return lines.where(F.col("number") > 0).withColumn("fields", split_csv_line(F.col("line")))

@@ -24,7 +24,9 @@ LANDED_FORMS = {
     "case_reports": partial(map_layers.read_case_layers, multi_line=True),
     "lineage_groups": text_files.read_group_files,
     "lookup_lines": text_files.read_lookup_files,
+    "sample_lists": text_files.read_sample_lists,
     "state_case_files": text_files.read_snapshot_files,
+    "wastewater_assays": site_files.read_assay_files,
     "wastewater_lineages": site_files.read_lineage_sheets,
     "zip_areas": partial(map_layers.read_area_collections, multi_line=True),
 }

@@ -4,8 +4,9 @@ import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episurv.filesystem import exists
+from episurv.filesystem import exists, list_names
 from episurv.functions.text import trim_whitespace
+from episurv.sources.csv_files import read_sheet
 from episurv.sources.folder_names import path_field, source_path
 from episurv.sources.schemas import RAW_TABLES
 
@@ -20,11 +21,31 @@ def read_lookup_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_id_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct sample ids of lists laid out as ``<folder>/list_name=<name>/<any>.txt``, one id per line."""
-    lines = spark.read.text(folder, recursiveFileLookup=True)
+    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.txt")
     ids = lines.select(path_field("list_name"), trim_whitespace(F.col("value")).alias("sample_id"))
     return ids.where(F.col("sample_id") != "").distinct()
 
 
+def read_sample_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The id lists of a folder, and its provider sheet, as a ``sample_lists`` table with one entry per list and id.
+
+    The sheet is ``list_name=provider/<any>.csv``, with the titles ``sample_id`` and ``supplied_by``. An id's last
+    line wins, even without a supplier, and files go by name.
+    """
+    ids = read_id_lists(spark, folder).withColumn("entry_id", F.lit(0))
+    sheet_folder = f"{folder}/list_name=provider"
+    if not any(name.endswith(".csv") for name in list_names(spark, sheet_folder)):
+        return ids
+    # A sheet is read by a single task, so this id rises with its lines.
+    place = F.struct(source_path(), F.monotonically_increasing_id()).alias("place")
+    sheet = read_sheet(spark, f"{sheet_folder}/*.csv", "sample_id string, supplied_by string", extra=[place])
+    suppliers = sheet.groupBy(trim_whitespace(F.col("sample_id")).alias("sample_id")).agg(
+        F.max_by("supplied_by", "place").alias("supplied_by")
+    )
+    entries = suppliers.withColumns({"list_name": F.lit("provider"), "entry_id": F.lit(1)})
+    return ids.unionByName(entries.where(F.col("sample_id") != ""), allowMissingColumns=True)
+
+
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files under ``<folder>/<feed>/`` as a ``state_case_files`` table."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)

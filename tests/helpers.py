@@ -2,9 +2,8 @@
 
 import math
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -30,19 +29,6 @@ def interrupt(*_arguments: object) -> None:
     raise Interrupted
 
 
-@contextmanager
-def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def data_folder(scale: str) -> str:
     """A folder of generated input tables, such as 'sf0.001'."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -93,7 +79,7 @@ def sql_frame(input_dir: str, statement: str) -> pd.DataFrame:
 
 def sql_rows(input_dir: str, statement: str) -> list[tuple]:
     """Like ``sql_frame``, as sorted tuples."""
-    return _sorted_rows(run_sql(input_dir, with_definitions(statement)))
+    return sorted_rows(run_sql(input_dir, with_definitions(statement)))
 
 
 def published(spark: SparkSession, output_dir: str, name: str, table: str) -> DataFrame:
@@ -130,11 +116,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     ]
     assert actual.num_rows == expected.num_rows
     noise = [_rounding_noise(column.to_pylist()) for column in expected.columns]
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
+    for found, wanted in zip(sorted_rows(actual), sorted_rows(expected), strict=True):
         assert found == wanted or all(map(_close, found, wanted, noise)), f"{found} != {wanted}"
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def sorted_rows(table: pa.Table) -> list[tuple]:
+    """The rows of a table as sorted tuples."""
     return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_sort_key)
 
 

@@ -9,8 +9,9 @@ from episurv import streaming
 from episurv.jobs import merge
 from episurv.jobs.sql import equivalent_sql, with_definitions
 from episurv.operators.guards import DataQualityError
+from episurv.session import session_conf
 from episurv.sources import publication
-from tests.helpers import Interrupted, assert_same_rows, configured, interrupt, land, run_sql, tuples, write_inputs
+from tests.helpers import Interrupted, assert_same_rows, interrupt, land, run_sql, tuples, write_inputs
 
 CUTOFF = datetime(2023, 7, 1)
 MERGES = [
@@ -29,7 +30,7 @@ LIVE_TABLES = [
 
 @pytest.fixture(autouse=True)
 def few_state_stores(spark):
-    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 

@@ -16,7 +16,8 @@ from episurv.operators.ranking import number_large_groups, top_k
 from episurv.operators.reshape import fill_grid, wide_csv_lines
 from episurv.operators.smoothing import savgol_smooth
 from episurv.operators.timeseries import Series
-from tests.helpers import configured, days, tuples, values
+from episurv.session import session_conf
+from tests.helpers import days, tuples, values
 
 SERIES = Series(("key",), "day")
 
@@ -127,7 +128,7 @@ def test_smoothing_refuses_impossible_windows(spark, window, degree):
 @pytest.fixture
 def many_slices(spark):
     """Makes the tests' large groups span several tasks."""
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -1,34 +1,40 @@
 """The properties of the physical plans on which scaling depends."""
 
 import contextlib
-import inspect
 import io
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from episurv.cli import JOBS
-from episurv.jobs import coverage, lineages
+from episurv.jobs import coverage, inputs, lineages, wastewater
 from episurv.jobs.inputs import RawInputs
-from episurv.operators.joins import join_per_key
-from episurv.plans.selection import Selection
-from tests.helpers import configured
+from episurv.operators.joins import broadcast_if_small, join_per_key
+from episurv.plans import sequences
+from episurv.plans.selection import Selection, Sites
+from episurv.session import session_conf
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 # A window's definition lists its partition columns first, then its sort order and its frame.
 UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|[^,]* NULLS )"
 JOBS_WITH_PYTHON = {
+    "build_catchment_map",
     "ct_trend_band",
     "fit_lineage_growth",
     "fit_sgtf_latest_wave",
+    "fit_sgtf_mixture",
     "fit_wastewater_advantage",
+    "growth_captions",
     "project_sgtf_curve",
+    "publish_dashboard_tables",
+    "sgtf_estimates",
     "sgtf_weekly",
     "variant_share_intervals",
 }
-ANALYSES = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
 
 
 def plan_of(rows, mode="simple"):
@@ -44,14 +50,33 @@ def shuffle_keys(rows):
 
 
 @pytest.fixture(scope="module")
-def plans_of_large_inputs(spark, odd_dir):
-    with configured(spark, NO_BROADCAST), ThreadPoolExecutor(6) as pool:
-        results = list(pool.map(lambda job: JOBS[job](spark, odd_dir), ANALYSES))
-        return dict(zip(ANALYSES, map(plan_of, results), strict=True))
+def plans_of_large_inputs(spark, odd_dir, tmp_path_factory):
+    """Per job, the plans of its result and of all that it writes, when no table is small enough to broadcast."""
+    plans, context = defaultdict(list), spark.sparkContext
 
+    def noting(write):
+        def note_and_write(writer, *arguments, **options):
+            plans[context.getLocalProperty("job")].append(writer._df._jdf.queryExecution().simpleString())
+            write(writer, *arguments, **options)
 
-@pytest.mark.parametrize("job", ANALYSES)
-def test_no_analysis_crosses_tables_forces_a_broadcast_or_needs_python_for_plain_work(plans_of_large_inputs, job):
+        return note_and_write
+
+    def run(job):
+        context.setLocalProperty("job", job)
+        store = [str(tmp_path_factory.mktemp(job))] if job.startswith("merge_") else []
+        plans[job].append(JOBS[job](spark, odd_dir, *store)._jdf.queryExecution().simpleString())
+
+    with pytest.MonkeyPatch.context() as patch, session_conf(spark, NO_BROADCAST), ThreadPoolExecutor(6) as pool:
+        patch.setattr(inputs, "broadcast_if_small", lambda table: broadcast_if_small(table, max_bytes=0))
+        for form in ("parquet", "csv", "text"):
+            patch.setattr(DataFrameWriter, form, noting(getattr(DataFrameWriter, form)))
+        list(pool.map(run, JOBS))
+    assert plans.keys() == JOBS.keys()
+    return {job: "\n".join(parts) for job, parts in plans.items()}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_no_job_crosses_tables_forces_a_broadcast_or_needs_python_for_plain_work(plans_of_large_inputs, job):
     plan = plans_of_large_inputs[job]
     assert not re.search("Cartesian|Broadcast|BatchEvalPython", plan)
     assert bool(re.search("EvalPython|InPandas", plan)) == (job in JOBS_WITH_PYTHON)
@@ -59,7 +84,7 @@ def test_no_analysis_crosses_tables_forces_a_broadcast_or_needs_python_for_plain
 
 
 def test_samples_are_shuffled_once_even_if_the_lists_are_large(spark, generated_dir):
-    with configured(spark, NO_BROADCAST):
+    with session_conf(spark, NO_BROADCAST):
         keys = shuffle_keys(RawInputs(spark, generated_dir).samples.drop("days_past"))
     assert sorted(keys) == ["listed_id", "listed_key", "sample_key", "sample_key"]
 
@@ -82,6 +107,25 @@ def test_filters_reach_the_scans_and_wide_columns_do_not(spark, generated_dir):
     assert not re.search("ReadSchema: .*(authors|geojson)", plan)
 
 
+def test_a_chosen_region_reaches_every_scan_that_has_one(spark, generated_dir):
+    plan = plan_of(wastewater.wastewater_vs_cases(spark, generated_dir, Sites("A", "n")), "formatted")
+    scans = re.findall(r"(.*)\nReadSchema: .*region", plan)
+    assert scans and all("EqualTo(region,A)" in pushed for pushed in scans)
+
+
+def test_accepted_records_are_dropped_before_their_authors_reach_an_aggregate_or_shuffle(spark, generated_dir):
+    raw = RawInputs(spark, generated_dir)
+    plan = plan_of(sequences.rejected_records(raw["sample_metadata"], raw.contested_samples))
+    after_filter, before_filter = plan.split("Filter", 1)
+    assert "Aggregate" in after_filter and "authors" in before_filter
+    assert not re.search("Aggregate|Exchange hashpartitioning", before_filter)
+
+
+def test_no_generated_row_carries_its_whole_file_or_line(spark, odd_dir):
+    carried = re.findall(r"Generate .*, \[(.*)\], (?:true|false), ", plan_of(RawInputs(spark, odd_dir).state_cases))
+    assert len(carried) == 2 and not re.search("lines|fields|file_text", " ".join(carried))
+
+
 def test_the_age_of_samples_reuses_their_shuffle(spark, odd_dir):
     summary = lineages.variant_summary(spark, odd_dir)
     summary.collect()
@@ -99,7 +143,7 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark)
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    with configured(spark, NO_BROADCAST | small_partitions):
+    with session_conf(spark, NO_BROADCAST | small_partitions):
         joined = join_per_key(rows, rows.groupBy("key").agg(F.min("id").alias("first")), "key")
         assert len(joined.collect()) == 30_000
         assert "skew=true" in plan_of(joined)

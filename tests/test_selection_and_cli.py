@@ -1,14 +1,18 @@
 """The dashboard's filters, other settings than the defaults, and the command line."""
 
+import inspect
+from collections import Counter
 from datetime import date, datetime
+from functools import partial
 
+import pyarrow.compute as pc
 import pytest
 
 from episurv import cli
-from episurv.jobs import coverage, lineages, wastewater
-from episurv.jobs.sql import equivalent_sql
-from episurv.plans.selection import Selection
-from tests.helpers import assert_same_rows, run_sql, sql_rows, tuples, write_inputs
+from episurv.jobs import coverage, lineages
+from episurv.jobs.sql import DEFINITIONS, equivalent_sql
+from episurv.plans.selection import Selection, Sites
+from tests.helpers import assert_same_rows, run_all, run_sql, sql_rows, tuples, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -64,9 +68,15 @@ def test_without_a_chosen_lineage_the_rest_is_the_total(spark, odd_dir):
     assert tuples(weeks) == sql_rows(odd_dir, totals)
 
 
-def test_load_can_be_split_by_unsmoothed_percents(spark, odd_dir):
-    split = wastewater.wastewater_variant_load(spark, odd_dir, smooth=False)
-    assert_same_rows(split, run_sql(odd_dir, equivalent_sql("unsmoothed_variant_load")))
+def test_choosing_a_site_changes_none_of_its_values(spark, odd_dir):
+    takes_sites = {name for name, job in cli.JOBS.items() if "sites" in inspect.signature(job).parameters}
+    stated = takes_sites & DEFINITIONS.keys() - {"mpox_cases"}
+    whole = {name: run_sql(odd_dir, equivalent_sql(name)) for name in stated}
+    sizes = {name: Counter(zip(rows[0].to_pylist(), rows[1].to_pylist())) for name, rows in whole.items()}
+    chosen = {name: min(sizes[name], key=sizes[name].get) for name in stated}
+    results = run_all(spark, odd_dir, {name: partial(cli.JOBS[name], sites=Sites(*chosen[name])) for name in stated})
+    for name, (region, site) in chosen.items():
+        assert_same_rows(results[name].result(), whole[name].filter((pc.field(0) == region) & (pc.field(1) == site)))
 
 
 def test_list_describes_every_job_and_live_table(command, capsys):
@@ -84,9 +94,19 @@ def test_run_takes_filters_settings_and_parameters(spark, command, small_county,
     assert tuples(spark.read.parquet(str(tmp_path / "b")), "ziptext", "fraction") == [("1", 0.2)] * 4
 
 
+def test_run_takes_a_region_and_a_site(spark, command, tmp_path):
+    samples = [("A", "main", 1), ("A", "main", 2), ("A", "minor", 1), ("B", "minor", 1)]
+    assays = [{"region": r, "site": s, "pathogen": "mpox", "sample_date": date(2022, 7, day)} for r, s, day in samples]
+    folder = write_inputs(tmp_path, wastewater_assays=assays)
+    command("run", "mpox_load", "--input", folder, "--region", "A", "--site", "minor", "--save", tmp_path / "out")
+    assert tuples(spark.read.parquet(f"{folder}/out"), "region", "site", "window_length") == [("A", "minor", 3)]
+
+
 def test_run_refuses_options_that_the_job_lacks(command, small_county):
     with pytest.raises(SystemExit, match="selection"):
-        command("run", "mpox_cases", "--input", small_county, "--region", "A")
+        command("run", "mpox_cases", "--input", small_county, "--provider", "A")
+    with pytest.raises(SystemExit, match="sites"):
+        command("run", "seqs_per_case", "--input", small_county, "--site", "A")
     with pytest.raises(SystemExit, match="as-of"):
         command("run", "mpox_cases", "--input", small_county, "--as-of", "2022-01-01")
 

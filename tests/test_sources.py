@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import partial
 from hashlib import sha1
 
 import pytest
@@ -15,7 +16,7 @@ from episurv.sources import csv_files, map_layers, site_files, text_files
 from episurv.sources.folder_names import write_in_folders
 from episurv.sources.regional_tables import read_by_region, write_by_region
 from episurv.workspace import new_folder
-from tests.helpers import tuples
+from tests.helpers import published, tuples
 
 LONG_NAMES = [("Центральная станция аэрации " * 4)[:100], "下水処理場" * 20, "plain" * 60]
 
@@ -187,3 +188,55 @@ def test_jobs_run_on_files_as_their_feeds_deliver_them(spark, tmp_path):
     assert tuples(wastewater.ct_daily_means(spark, folder)) == [("A", "n", day, 36, 36, 36)]
     with pytest.raises(FileNotFoundError, match="no table lookup_lines"):
         ingest.load_lookups(spark, folder)
+
+
+def test_site_files_are_a_jobs_input(spark, tmp_path):
+    site, day = "region=A/site=n", partial(date, 2022, 1)
+    contents = {
+        f"wastewater_assays/pathogen=covid/{site}/2.csv": "Day,gc/L\r\n2022-01-01,7\r\n2022-01-02,1\r\n2022-01-02,\r\n",
+        f"wastewater_assays/pathogen=covid/{site}/1.csv": "date,copies\n,9\n\n2022-01-03,NaN\n2022-01-01,5\n",
+        f"wastewater_assays/pathogen=mpox/{site}/all.csv": 'date,plant,ratio\n2022-1-1,"North, ""old""",1.25e-300',
+        f"wastewater_assays/pathogen=hepatitis/{site}/a.csv": 'Date,A,B,C\n2022-01-01,35,"re-\nrun, 5"" late",37,99\n'
+        '2022-01-02,ND,3" short\n2022-01-03, 34 \n',
+        "wastewater_assays/pathogen=hepatitis/region=A/site=s/a.csv": "Date\n2022-01-01,30\n",
+        "wastewater_assays/pathogen=hepatitis/region=A/site=s/empty.csv": "",
+    }
+    folder = write_files(tmp_path, contents)
+    loads = wastewater.refresh_wastewater_from_files(spark, folder, f"{folder}/out")
+    assert tuples(loads, "pathogen", "sample_date", "copies") == [
+        ("covid", day(1), 7),
+        ("covid", day(2), None),
+        ("covid", day(3), None),
+        ("mpox", day(1), 1.25e-300),
+    ]
+    short = published(spark, f"{folder}/out", "site_loads", "short_series")
+    assert tuples(short, "pathogen", "measurements") == [("covid", 1), ("mpox", 1)]
+    assert tuples(wastewater.ingest_hepatitis_sheets(spark, folder).drop("region", "ct_trailing")) == [
+        ("n", day(1), 2, 36, 36),
+        ("n", day(2), 0, None, 37),
+        ("n", day(3), 1, 34, 34),
+        ("s", day(1), 0, None, None),
+    ]
+
+
+def test_id_lists_and_the_provider_sheet_are_a_jobs_input(spark, tmp_path):
+    header = "notes,host,zipcode,sample_id,record_id,collection_date,location,originating_lab,authors,"
+    lines = [f"x,,02139,SEQ-{n},{n},2024-01-02,Veloria/T/A,Campus Lab,,," for n in range(1, 7)]
+    contents = {
+        "sample_metadata.csv": "\n".join([f"{header}percent_coverage_cds,received_at", *lines]),
+        "lineage_calls.csv": 'taxon,lineage,call_id,received_at\r\nSEQ-2,"",1,\r\nSEQ-3,,2,\r\n',
+        "lookup_lines/voc.txt": "",
+        "sample_lists/list_name=excluded/ids.txt": "\ufeffSEQ-1 \r\n",
+        "sample_lists/list_name=public_lab/ids.txt": "SEQ-2\nSEQ-2\n",
+        "sample_lists/list_name=provider/a.csv": "supplied_by,room,sample_id\nOld,1,SEQ-3\nOld,1,SEQ-4\nOld,1,SEQ-5\n",
+        "sample_lists/list_name=provider/b.csv": 'supplied_by,room,sample_id\n" Née, ""B""\n",2, SEQ-5\n,2,SEQ-3\n'
+        'First,2,SEQ-6\n"",2,SEQ-6\n',
+    }
+    built = ingest.refresh_sequences_from_files(spark, write_files(tmp_path, contents))
+    assert tuples(built, "sample_id", "zipcode", "sequencer", "provider", "lineage") == [
+        ("SEQ-2", "02139", "Public Lab", "Public Lab", ""),
+        ("SEQ-3", "02139", "Campus Lab", "Campus Lab", None),
+        ("SEQ-4", "02139", "Campus Lab", "Old", None),
+        ("SEQ-5", "02139", "Campus Lab", ' Née, "B"\n', None),
+        ("SEQ-6", "02139", "Campus Lab", "", None),
+    ]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def join_per_key(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:

@@ -11,14 +11,19 @@ from episurv.filesystem import hadoop_path
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without the setting."""
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Only a local session may go without the setting. It gets a temporary folder that lasts until it ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="episurv-"))
+    folder = f"file:{tempfile.mkdtemp(prefix='episurv-')}"
+    _remove_on_exit(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -35,8 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
-    file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
+    _remove_on_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -50,3 +54,8 @@ def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]
     finally:
         file_system, location = hadoop_path(spark, folder)
         file_system.delete(location, True)
+
+
+def _remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = hadoop_path(spark, own_folder)
+    file_system.deleteOnExit(location)

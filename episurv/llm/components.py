@@ -12,8 +12,10 @@ from episurv.workspace import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """From links between ``node`` and ``other``, every ``node`` that reaches a smaller one, with the smallest
-    as ``root``. Loops and repeated links are ignored. Each round is stored in the shared folder."""
+    """From links between ``node`` and ``other``, every ``node`` that reaches a smaller one, and its smallest ``root``.
+
+    Loops and repeated links are ignored. The links are stored in the shared folder after each pair of steps.
+    """
     ordered = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     edges = materialize(ordered.where(F.col("node") != F.col("other")).distinct())
     while not _are_stars(edges):

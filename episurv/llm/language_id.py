@@ -78,7 +78,8 @@ def train_language_model(docs: DataFrame, bound: SampleBound = SAMPLE_BOUND) ->
     margins = np.reshape([shares @ weights[buckets] for buckets, shares in examples], targets.shape)
     right = np.ones(codewords.shape)
     np.add.at(right, sample.labels, margins * targets > 0)
-    return LanguageModel(sample.classes, codewords, right / right.sum(axis=1, keepdims=True), np.asfortranarray(weights))
+    accuracy_shares = right / right.sum(axis=1, keepdims=True)
+    return LanguageModel(sample.classes, codewords, accuracy_shares, np.asfortranarray(weights))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:

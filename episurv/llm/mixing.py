@@ -4,8 +4,8 @@ Every document draws a fixed pseudo-random number from its id. A source is taken
 its target, and once more for the documents whose draw lies below a threshold. The threshold is read off a
 histogram of sizes by source and leading bits of the draw; only the bucket in which the budget runs out is then
 split by the next bits. Documents are never sorted, and histograms are summed before the shuffle, so a source
-may hold any part of the corpus. All budgets use the same draws, so their mixes are nested: a smaller one is
-part of every larger one.
+may hold any part of the corpus; only the table with one row per source passes through a single task. All budgets
+use the same draws, so their mixes are nested: a smaller one is part of every larger one.
 """
 
 from collections.abc import Sequence

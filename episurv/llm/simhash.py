@@ -137,7 +137,7 @@ def _split_crowded(cells: DataFrame, max_distance: int, cell_rows: int) -> DataF
     settled = []
     while True:
         differences = F.bit_or("point").bitwiseXOR(F.bit_and("point")).alias("differences")
-        sizes = spread(cells, *CELL).groupBy(CELL).agg(F.count("*").alias("rows"), differences)
+        sizes = cells.groupBy(CELL).agg(F.count("*").alias("rows"), differences)
         large = sizes.where(F.col("rows") > cell_rows).withColumn("varying", varying).where(F.size("varying") >= parts)
         crowded = materialize(large.select(*CELL, F.array(*map(finer_grid, range(parts))).alias("grids")))
         if crowded.isEmpty():

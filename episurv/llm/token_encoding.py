@@ -100,7 +100,9 @@ def _splits_at_words(config: dict) -> bool:
     """Whether this is a plain byte-level BPE, whose tokens spell out the text and never span two words."""
     splitter, model = config["pre_tokenizer"] or {}, config["model"]
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.get("type") == "ByteLevel"
+        and splitter["use_regex"]
+        and not splitter["add_prefix_space"]
         and not config["normalizer"]
         and model["type"] == "BPE"
         and model["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet())

@@ -100,7 +100,8 @@ def _calibrate(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     prior = np.array(PRIOR_COEFFICIENTS)
 
     def loss(at: np.ndarray) -> float:
-        return weights @ np.logaddexp(0, (1 - 2 * labels) * (features @ at)) + PRIOR_STRENGTH / 2 * sum((at - prior) ** 2)
+        misfit = weights @ np.logaddexp(0, (1 - 2 * labels) * (features @ at))
+        return misfit + PRIOR_STRENGTH / 2 * np.sum((at - prior) ** 2)
 
     coefficients = prior
     while True:

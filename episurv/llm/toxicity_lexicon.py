@@ -17,7 +17,7 @@ MIN_PRECISION = 0.6
 MIN_EVIDENCE = 6.0
 # The number of toxic documents that an entry must explain before its weight rises above zero.
 SCEPTICISM = 0.5
-CREDIT_ROUNDS = 30
+CREDIT_PASSES = 30
 MIN_WEIGHT = 0.1
 
 Lexicon = Mapping[str, tuple[Symbol, float]]
@@ -65,7 +65,7 @@ def learn_insults(texts: pa.Array, is_toxic: np.ndarray, class_weights: np.ndarr
     shown = is_candidate[entries] & is_toxic[owners]
     candidates, entries = np.unique(entries[shown], return_inverse=True)
     owners, weights = owners[shown], precision[candidates]
-    for _ in range(CREDIT_ROUNDS):
+    for _ in range(CREDIT_PASSES):
         shares = weights[entries] / np.bincount(owners, weights[entries])[owners]
         credit = np.bincount(entries, mass[owners] * shares)
         weights = precision[candidates] * credit / (credit + SCEPTICISM)

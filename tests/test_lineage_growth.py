@@ -114,7 +114,7 @@ def test_a_past_wave_shows_both_its_rise_and_its_fall(spark, tmp_path):
     log_odds = 3 - 0.06 * np.abs(np.arange(336) - 168)
     inputs = write_inputs(tmp_path, wastewater_lineages=sheets_of_one_site(100 / (1 + np.exp(-log_odds))))
     wave = tuples(fit_wastewater_advantage(spark, inputs).where("lineage = 'WAVE'"), "last_date", "advantage")
-    assert [advantage for _, advantage in wave] == pytest.approx([0.186, 0.186, 0, -0.186, -0.186], abs=0.005)
+    assert [advantage for _, advantage in wave] == pytest.approx([0.186, 0.186, 0.186, 0, -0.186, -0.186], abs=0.005)
 
 
 def test_four_detections_across_the_edge_of_a_period_give_an_estimate(spark, tmp_path):

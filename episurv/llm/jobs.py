@@ -81,6 +81,11 @@ def write_and_audit_tokens(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def format_chats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every conversation as text segments with loss flags, and whether its turns are in a valid order."""
+    return chat_format.format_conversations(read_corpus_table(spark, input_dir, "conversations"))
+
+
 def format_and_audit_chats(turns: DataFrame) -> DataFrame:
     """Format conversations, and read back from each example the digests of its turns and of its learned text."""
     examples = chat_format.format_conversations(turns)

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from episurv.llm import __main__ as command_line
 from episurv.llm import jobs
 from episurv.llm.tables import read_corpus_table
 from tests.helpers import data_folder, tuples
@@ -97,3 +98,9 @@ def test_benchmark_leaks(spark, generated_dir):
     matches = brute_force.contained_items(texts_of(generated_dir), texts_of(generated_dir, "benchmark"))
     flagged = jobs.flag_benchmark_leaks(spark, generated_dir).where("contaminated")
     assert tuples(flagged, "doc_id") == sorted({match[:1] for match in matches}) != []
+
+
+def test_the_command_line_saves_a_result(spark, generated_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["format_chats", "--input", generated_dir, "--save", f"{tmp_path}/chats"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/chats"), "conv_id", "valid") == [(n, True) for n in range(100)]

@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 
 # An odd 64-bit multiplier, 2**64 over the golden ratio, that carries every input bit into the high bits.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-CHUNK_BYTES = 8 << 20
+# Texts are worked on so many bytes at a time, since their working arrays are some twenty times as large.
+CHUNK_BYTES = 4 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -38,10 +39,10 @@ def sum_runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def chunk_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a column into runs of whole texts, each of at most ``max_bytes`` plus one text, to bound memory."""
+def chunk_slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a column into runs of whole texts, each of at most ``CHUNK_BYTES`` plus one text, to bound memory."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    cuts = [*np.flatnonzero(run_heads(starts // max_bytes)), len(texts)]
+    cuts = [*np.flatnonzero(run_heads(starts // CHUNK_BYTES)), len(texts)]
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 

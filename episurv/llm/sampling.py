@@ -37,7 +37,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     """Draw texts by a hash of ``doc_id``, equally many of each class where there are enough.
 
     The same tables give the same sample however they are partitioned. Null ids, labels and texts are passed
-    over, and so is a text that alone would take over an eighth of the bytes. Repeated rows count once.
+    over, and so is a text that alone would take over an eighth of the bytes. Repeated rows count once. A column
+    with more than ``MAX_CLASSES`` values is refused as a label.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna()
     counts = dict(known.groupBy("label").count().take(MAX_CLASSES + 1))

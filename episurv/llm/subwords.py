@@ -10,8 +10,6 @@ import pyarrow.compute as pc
 
 from episurv.llm.arrays import GOLDEN, chunk_slices, expand_ranges, offsets_of, sum_runs
 
-CHUNK_BYTES = 4 << 20
-
 
 class Words(NamedTuple):
     """The words of text ``i`` are ``distinct[codes[offsets[i] : offsets[i + 1]]]``. Some may be empty."""
@@ -50,13 +48,13 @@ class Bags(NamedTuple):
 
 def in_chunks(texts: pa.Array, function: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
     """Apply a function with one result row per text to a column, a few megabytes at a time."""
-    chunks = list(chunk_slices(texts, CHUNK_BYTES)) or [slice(0, 0)]
+    chunks = list(chunk_slices(texts)) or [slice(0, 0)]
     return np.concatenate([function(texts[rows]) for rows in chunks])
 
 
 def sparse_examples(texts: pa.Array, bags_of: Callable[[pa.Array], Bags]) -> list[tuple[np.ndarray, np.ndarray]]:
     """The ``Bags.sparse_rows`` of all texts of a training sample."""
-    return [row for rows in chunk_slices(texts, CHUNK_BYTES) for row in bags_of(texts[rows]).sparse_rows()]
+    return [row for rows in chunk_slices(texts) for row in bags_of(texts[rows]).sparse_rows()]
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from episurv.llm.arrays import GOLDEN, chunk_slices, expand_ranges, offsets_of
-from episurv.llm.subwords import CHUNK_BYTES, Words, split_words
+from episurv.llm.subwords import Words, split_words
 from episurv.llm.toxicity_grammar import SEED_WORDS, Symbol
 
 # An entry is a whole word, or so many first letters and a star, which covers the inflections of a word.
@@ -81,7 +81,7 @@ def _entries_by_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray,
     """All entry names; the distinct pairs of a text and an entry in it; and a key that near copies mostly share."""
     names, owners, entries = pa.array([], texts.type), [], []
     families = np.full(len(texts), np.iinfo(np.uint64).max)
-    for rows in chunk_slices(texts, CHUNK_BYTES):
+    for rows in chunk_slices(texts):
         words, codes, offsets = tokenize(texts[rows])
         local = pa.concat_arrays([words, _stems(words)])
         names = pa.concat_arrays([names, local]).unique()

@@ -1,8 +1,11 @@
 """Format conversations for supervised training, in DataFrame operations only.
 
 A ``ChatTemplate`` declares how a turn is marked, which roles are learned from, and a finite-state machine over
-roles. One fold over a conversation's turns runs the machine, and every turn becomes text segments that each
-carry a loss flag. Control strings inside roles and texts are escaped, so no content can forge a turn.
+roles. The machine validates the order of the turns, and every turn becomes text segments that each carry a loss
+flag. Control strings inside roles and texts are escaped, so no content can forge a turn.
+
+``format_turns`` and ``check_turn_order`` take conversations of any length. Only ``format_conversations``, whose
+result is one row per conversation, needs a whole one in a task.
 """
 
 import re
@@ -12,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ESCAPE = "\\"
+# The machine is run on stretches of 2**STRETCH_BITS turn numbers, which may lie in different tasks.
+STRETCH_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -56,36 +61,79 @@ class ChatTemplate:
 CHATML = ChatTemplate()
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one training example per conversation.
+def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """Per row of ``conv_id``, ``turn``, ``role`` and ``text``, its ``segments``: a list of ``text`` and ``loss``.
+
+    A null role or text is empty. Nothing is shuffled.
+    """
+    role, text = (F.ifnull(name, F.lit("")) for name in ("role", "text"))
+    learned = role.isin(*template.loss_roles)
+    speaker = F.replace(_escape(role, template), F.lit(template.role_end), F.lit(ESCAPE + template.role_end))
+    parts = [
+        (F.concat(F.lit(template.turn_start), speaker, F.lit(template.role_end)), F.lit(False)),
+        (_escape(text, template), learned),
+        (F.lit(template.turn_end), learned & F.lit(template.loss_on_turn_end)),
+        (F.lit(template.turn_gap), F.lit(False)),
+    ]
+    segments = F.array(*[F.struct(part.alias("text"), loss.alias("loss")) for part, loss in parts])
+    return turns.select("conv_id", "turn", segments.alias("segments"))
+
 
-    Returns ``conv_id``, ``segments`` (a list of ``text`` and ``loss``), ``valid`` (every turn was an allowed move),
-    ``first_violation`` (the place, from 1, of the first turn that was not) and ``complete`` (valid, and ending in
-    a final state). Invalid conversations are formatted all the same; dropping them is the caller's choice.
+def check_turn_order(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """Run the template's machine over the roles of each ``conv_id``, in the order of ``turn``.
 
-    Turns go by ``turn``, null last, and ties by role and text. A null role or text is empty, and a repeated row
-    is a repeated turn. Rows without a ``conv_id`` belong to no conversation and are left out. An example is one
-    row, so a single conversation has to fit in a task's memory. An empty table gives an empty result.
+    A conversation is ``valid`` if every turn is an allowed move, and ``complete`` if it also ends in a final
+    state. ``first_violation`` is the first turn that is not allowed. No move is allowed for a null role, nor for
+    a turn number that is null or used twice.
+
+    Each stretch of turns is first reduced to where it leads from every state, and these outcomes are chained.
     """
-    turn = F.struct(
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        F.ifnull("role", F.lit("")).alias("role"),
-        F.ifnull("text", F.lit("")).alias("text"),
-    )
-    ordered = F.sort_array(F.collect_list(turn)).alias("turns")
-    conversations = turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(ordered)
-    checked = conversations.withColumn("run", _run_machine(F.col("turns.role"), template))
+    states = F.lit(sorted({template.start_state, *(state for _, _, state in template.transitions)}))
+
+    def at(state: Column, turn: Column | None = None) -> Column:
+        # A fold takes its type from its start, and only the cast lets these fields become null.
+        return F.struct(state, F.lit(turn)).cast("struct<state: string, turn: long>")
+
+    def take_turn(run: Column, turn: Column) -> Column:
+        moves = [F.when((run["state"] == old) & (turn["role"] == role), new) for old, role, new in template.transitions]
+        return F.when(run["state"].isNull(), run).otherwise(at(F.coalesce(*moves), turn["turn"]))
+
+    def take_stretch(run: Column, stretch: Column) -> Column:
+        place = F.array_position(states, run["state"]).cast("int")
+        return F.when(run["state"].isNull(), run).otherwise(F.element_at(stretch["outcomes"], place))
+
+    sole_role = F.when((F.count("*") == 1) & F.col("turn").isNotNull(), F.max("role")).alias("role")
+    run = F.aggregate(_in_order("stretch", "outcomes"), at(F.lit(template.start_state)), take_stretch).alias("run")
     state = F.col("run.state")
-    return checked.select(
-        "conv_id",
-        F.flatten(F.transform("turns", lambda each: _segments(each, template))).alias("segments"),
-        state.isNotNull().alias("valid"),
-        F.when(state.isNull(), F.col("run.turns_read")).alias("first_violation"),
-        F.ifnull(state.isin(*template.final_states), F.lit(False)).alias("complete"),
+    return (
+        turns.groupBy("conv_id", "turn")
+        .agg(sole_role)
+        .groupBy("conv_id", F.shiftright("turn", STRETCH_BITS).alias("stretch"))
+        .agg(_in_order("turn", "role").alias("turns"))
+        .withColumn("outcomes", F.transform(states, lambda start: F.aggregate("turns", at(start), take_turn)))
+        .groupBy("conv_id")
+        .agg(run)
+        .select(
+            "conv_id",
+            state.isNotNull().alias("valid"),
+            F.when(state.isNull(), F.col("run.turn")).alias("first_violation"),
+            F.ifnull(state.isin(*template.final_states), F.lit(False)).alias("complete"),
+        )
     )
 
 
+def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """One training example per ``conv_id``: the ``segments`` of all its turns, and what ``check_turn_order`` finds.
+
+    Invalid conversations are formatted all the same; dropping them is the caller's choice. Turns go by number,
+    null last, and ties by role and text; a repeated row is a repeated turn. Rows without a ``conv_id`` belong to
+    no conversation and are left out. An empty table gives an empty result.
+    """
+    segments = F.flatten(_in_order("turn", "segments")["segments"]).alias("segments")
+    examples = format_turns(turns, template).groupBy("conv_id").agg(segments)
+    return examples.join(check_turn_order(turns, template), "conv_id")
+
+
 def formatted_text(segments: Column) -> Column:
     """The whole text of an example."""
     return F.array_join(segments["text"], "")
@@ -107,32 +155,9 @@ def parse_turns(text: Column, template: ChatTemplate = CHATML) -> Column:
     )
 
 
-def _run_machine(roles: Column, template: ChatTemplate) -> Column:
-    """The ``state`` after all roles, null once a move is not allowed, and the ``turns_read`` until then."""
-
-    def step(run: Column, role: Column) -> Column:
-        moves = [
-            F.when((run["state"] == state) & (role == speaker), following)
-            for state, speaker, following in template.transitions
-        ]
-        turns_read = run["turns_read"] + run["state"].isNotNull().cast("int")
-        return F.struct(F.coalesce(*moves).alias("state"), turns_read.alias("turns_read"))
-
-    # The fold takes its type from its start, and only the cast lets the state become null.
-    start = F.struct(F.lit(template.start_state), F.lit(0)).cast("struct<state: string, turns_read: int>")
-    return F.aggregate(roles, start, step)
-
-
-def _segments(turn: Column, template: ChatTemplate) -> Column:
-    learned = turn["role"].isin(*template.loss_roles)
-    role = F.replace(_escape(turn["role"], template), F.lit(template.role_end), F.lit(ESCAPE + template.role_end))
-    parts = [
-        (F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)), F.lit(False)),
-        (_escape(turn["text"], template), learned),
-        (F.lit(template.turn_end), learned & F.lit(template.loss_on_turn_end)),
-        (F.lit(template.turn_gap), F.lit(False)),
-    ]
-    return F.array(*[F.struct(text.alias("text"), loss.alias("loss")) for text, loss in parts])
+def _in_order(number: str, value: str) -> Column:
+    """Aggregate: the group's numbers and values as a sorted list of structs, with null numbers last."""
+    return F.sort_array(F.collect_list(F.struct(F.col(number).isNull().alias("unnumbered"), number, value)))
 
 
 def _escape(text: Column, template: ChatTemplate) -> Column:

@@ -6,7 +6,15 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from episurv.llm.chat_format import CHATML, ChatTemplate, format_conversations, formatted_text, loss_text, parse_turns
+from episurv.llm.chat_format import (
+    CHATML,
+    ChatTemplate,
+    check_turn_order,
+    format_conversations,
+    formatted_text,
+    loss_text,
+    parse_turns,
+)
 from tests.helpers import tuples
 from tests.llm.corpus import uses_python, with_clashing_columns
 
@@ -35,19 +43,28 @@ def test_segments_carry_their_loss_flags(spark):
     assert with_end.select(loss_text(F.col("segments"))).first()[0] == "Hello.<|im_end|>"
 
 
-def test_the_machine_judges_the_order_of_roles(spark):
+@pytest.mark.parametrize("step", [1, 700], ids=["one stretch", "several stretches"])
+def test_the_machine_judges_the_order_of_roles(spark, step):
     verdicts = {
         "system user assistant user assistant": (True, None, True),
         "user assistant tool assistant": (True, None, True),
         "user assistant user": (True, None, False),
-        "assistant user": (False, 1, False),
-        "user user assistant": (False, 2, False),
-        "user assistant system user assistant": (False, 3, False),
-        "user narrator": (False, 2, False),
+        "assistant user": (False, 0, False),
+        "user user assistant": (False, step, False),
+        "user assistant system user assistant": (False, 2 * step, False),
+        "user narrator": (False, step, False),
+        "system " + "user assistant " * 2000: (True, None, True),
+        "user assistant " * 2000 + "assistant user": (False, 4000 * step, False),
     }
-    rows = [(n, 10 * place, role, "") for n, roles in enumerate(verdicts) for place, role in enumerate(roles.split())]
-    found = tuples(format_conversations(turns(spark, rows[::-1])), "conv_id", "valid", "first_violation", "complete")
-    assert [row[1:] for row in found] == list(verdicts.values())
+    rows = [(n, step * place, role, "") for n, roles in enumerate(verdicts) for place, role in enumerate(roles.split())]
+    assert [row[1:] for row in tuples(check_turn_order(turns(spark, rows[::-1])))] == list(verdicts.values())
+
+
+def test_a_turn_without_a_role_or_a_number_of_its_own_is_no_move(spark):
+    seconds = [(1, None), (0, "assistant"), (None, "assistant")]
+    rows = [(n, *turn, "") for n, second in enumerate(seconds) for turn in [(0, "user"), second]]
+    found = tuples(check_turn_order(turns(spark, rows)), "conv_id", "valid", "first_violation")
+    assert found == [(0, False, 1), (1, False, 0), (2, False, None)]
 
 
 @pytest.mark.parametrize("template", [CHATML, BRACKETS], ids=["chatml", "brackets"])

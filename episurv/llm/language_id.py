@@ -83,7 +83,12 @@ def train_language_model(docs: DataFrame, bound: SampleBound = SAMPLE_BOUND) ->
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language is neither undetermined nor ambiguous."""
+    """The rows of ``docs``, with all their columns, whose language is neither undetermined nor ambiguous.
+
+    A model that has learned nothing has no grounds to reject a text, unless it is null or has no letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\pL"))
     return docs.where(~model.identify(F.col("text"), min_lead)["ambiguous"])
 
 

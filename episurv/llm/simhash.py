@@ -67,11 +67,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id is the smallest of its group of near duplicates.
 
-    The id decides: rows that share one stay or go together, and rows without one stay.
+    The id decides: rows that share one stay or go together, and rows without one stay. Of rows that repeat both
+    id and text, one is kept.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    duplicates = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return docs.join(broadcast_if_small(duplicates), docs["doc_id"] == duplicates["doc_id"], "left_anti")
+
+    def by_id(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["doc_id"], how)
+
+    groups = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("doc_id")
+    verdicts = groups.agg((F.min("component_id") < F.col("doc_id")).alias("goes"), F.count("*").alias("rows"))
+    listed = materialize(verdicts.where(F.col("goes") | (F.col("rows") > 1)).drop("rows"))
+    repeated = by_id(listed.where(~F.col("goes")), "left_semi").dropDuplicates(["doc_id", "text"])
+    return by_id(listed, "left_anti").union(repeated)
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = 3, cell_rows: int = 2048) -> DataFrame:

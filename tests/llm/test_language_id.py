@@ -82,7 +82,9 @@ def test_the_filter_keeps_whole_rows(spark, model):
 def test_one_language_or_none(spark):
     docs = documents(spark, [(1, "kato mina", "aa")], "lang string")
     assert identify(spark, train_language_model(docs), ["any", "7"]) == [("aa", 1, False), ("und", 0, True)]
-    assert identify(spark, train_language_model(docs.limit(0)), ["any"]) == [("und", 0, True)]
+    untrained = train_language_model(docs.limit(0))
+    assert identify(spark, untrained, ["any"]) == [("und", 0, True)]
+    assert tuples(keep_identified(documents(spark, enumerate(["any", "7", None])), untrained), "text") == [("any",)]
 
 
 def test_a_sample_keeps_its_bounds_balances_classes_and_ignores_partitioning(spark):

@@ -21,9 +21,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     draw = random.Random(0)
     question = prose(draw, 30)
     clean = [(n, prose(draw, 100, lang), lang, "web") for n, lang in enumerate(["aa", "bb"] * 60)]
-    clean += [(200, prose(draw, 3000), None, None), clean[0]]
+    clean.append((200, prose(draw, 3000), None, None))
     unreadable = [(300, None, "aa", "web"), (301, "", "aa", "web"), (302, "404 -- 500", None, "web")]
     copies = [(400, clean[1][1].upper().replace("Ö", "ö"), "bb", "web"), (401, clean[120][1] + " ka", "aa", "web")]
+    copies.append(clean[0])
     leaked = [(500, f"{prose(draw, 20_000)} {question} {prose(draw, 50)}", "aa", "web")]
     folder = write_corpus(spark, tmp_path, clean + unreadable + copies + leaked, [(1, question), (2, None)])
     output = f"{tmp_path}/output"
@@ -34,7 +35,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     *filtered, mixed = (Counter(tuples(stage, "doc_id", "text", "lang", "source")) for stage in stages)
     assert filtered == [Counter(clean + copies + leaked), Counter(clean + leaked), Counter(clean)]
     assert set(mixed) < set(clean) and mixed[clean[120]] == 3
-    assert sum(100 * count for row, count in mixed.items() if row[3] == "web") == pytest.approx(6100, abs=100)
+    assert sum(100 * count for row, count in mixed.items() if row[3] == "web") == 6000
 
     places = tuples(written, "start", "n_tokens", "doc_id")
     assert [doc_id for _, _, doc_id in places] == sorted(row[0] for row in mixed.elements())

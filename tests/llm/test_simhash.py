@@ -64,7 +64,8 @@ def test_texts_including_odd_ones(spark):
     assert [(n, group, bits % (1 << 64)) for n, group, bits in found[2:]] == [
         (n, groups[n], prints[n]) for n in [*prints, 13]
     ]
-    assert tuples(drop_near_duplicates(docs)) == [row for row in tuples(docs) if groups.get(row[0]) == row[0]]
+    kept = [row for row in tuples(docs.distinct()) if groups.get(row[0]) == row[0]]
+    assert tuples(drop_near_duplicates(docs)) == kept
 
 
 def test_an_empty_table_has_no_groups(spark):

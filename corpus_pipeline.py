@@ -1,7 +1,8 @@
 """From raw documents to token files: language ID, near-dedup, decontamination, mixing and encoding.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and read again, so a
-lost executor costs part of one stage at most.
+lost executor costs part of one stage at most. Further columns pass through unchanged whatever their names, texts
+of any length are read whole, and an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <input folder> <output folder>
 """
@@ -19,28 +20,43 @@ from episurv.workspace import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is undetermined or ambiguous."""
+    """Drop the documents whose language is undetermined or ambiguous, null and empty texts among them.
+
+    A document without a ``lang`` is not learned from, but is judged like any other.
+    """
     return language_id.keep_identified(docs, jobs.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of a repeated row.
+
+    Null and wordless texts form one group. Rows without an id stay.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark."""
+    """Drop the documents that contain an item of the benchmark.
+
+    Null and wordless texts and items match nothing. Rows that share an id, or have none, stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its target. A document that is taken twice has two rows."""
+    """Thin out or repeat each source to its target. A document that is taken twice has two rows.
+
+    A null source is a source and a null text has size 0. Rows that share an id, or have none, are taken together.
+    """
     _, plan = jobs.size_and_plan_mix(docs)
     return mixing.take_mix(docs, plan)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None) -> DataFrame:
-    """Write the token files, and give the place and checksum of every document in them."""
+    """Write the token files, and give the place and checksum of every document in them.
+
+    A null text is empty, a repeated row is written again, and a row without an id is left out.
+    """
     return jobs.write_and_audit_tokens(docs, token_dir)
 
 

@@ -25,8 +25,8 @@ from episurv.workspace import materialize
 SAMPLE_LEDGER = StoredTable(
     "ledger",
     """sample_key string,
-    record struct<record_id: bigint, sample_id: string, collection_date: string, location: string,
-        zipcode: string, host: string, originating_lab: string, by_contract_lab: boolean>,
+    record struct<record_id: bigint, sample_id: string, region: string, collection_date: date, zipcode: string,
+        is_environmental: boolean, originating_lab: string, by_contract_lab: boolean>,
     call struct<call_id: bigint, lineage: string>""",
     ("sample_key",),
 )

@@ -38,6 +38,7 @@ def _parsed_fields(settings: Settings) -> dict[str, Column]:
         "region": location_region(F.col("location"), settings.continent),
         "collection_date": F.when(day >= settings.earliest_collection, day),
         "zipcode": normalize_zip(F.col("zipcode")),
+        "is_environmental": is_one_of(F.col("host"), settings.environmental_hosts),
     }
 
 
@@ -69,7 +70,7 @@ def _verdict(settings: Settings) -> Column:
         F.when(F.col("excluded"), "excluded")
         .when(F.col("region").isNull(), "location")
         .when(F.col("collection_date").isNull(), "date")
-        .when(is_one_of(F.col("host"), settings.environmental_hosts), "host")
+        .when(F.col("is_environmental"), "host")
         .otherwise(ACCEPTED)
     )
 
@@ -80,9 +81,13 @@ def origin_fields(settings: Settings = DEFAULTS) -> list[Column]:
 
 
 def keyed_records(metadata: DataFrame, settings: Settings = DEFAULTS, carry: Sequence[Column] = ()) -> DataFrame:
-    """Every submission that names a sample: its key, the raw fields that screening reads, and ``carry``."""
-    screened = ["record_id", "sample_id", "collection_date", "location", "zipcode", "host"]
-    return metadata.where(F.col("sample_id").isNotNull()).select(_key("sample_id", settings), *screened, *carry)
+    """Every submission that names a sample: its key, the fields that screening reads, and ``carry``.
+
+    The fields are parsed here, once, which also makes the rows narrow before they are sorted and shuffled.
+    """
+    parsed = [value.alias(name) for name, value in _parsed_fields(settings).items()]
+    named = metadata.where(F.col("sample_id").isNotNull())
+    return named.select(_key("sample_id", settings), "record_id", "sample_id", *parsed, *carry)
 
 
 def keyed_calls(calls: DataFrame, settings: Settings = DEFAULTS, carry: Sequence[Column] = ()) -> DataFrame:
@@ -96,10 +101,10 @@ def newest_records(metadata: DataFrame, settings: Settings = DEFAULTS, carry: Se
 
 
 def with_verdict(newest: DataFrame, sample_lists: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Parse the region, date and ZIP code of ``newest_records``, and add ``epiweek`` and ``verdict``."""
-    flagged = _with_exclusions(newest.withColumns(_parsed_fields(settings)), sample_lists, settings)
+    """Add ``epiweek`` and ``verdict`` to ``newest_records``."""
+    flagged = _with_exclusions(newest, sample_lists, settings)
     added = {"epiweek": epiweek_start(F.col("collection_date")), "verdict": _verdict(settings)}
-    return flagged.withColumns(added).drop("location", "host", "excluded")
+    return flagged.withColumns(added).drop("is_environmental", "excluded")
 
 
 def keep_accepted(newest: DataFrame, sample_lists: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -57,6 +57,12 @@ def test_a_zip_filter_narrows_cases_and_sequences_alike(spark, small_county):
     assert tuples(weekly) == [("A", date(2021, 5, 2), 5, 3, 0.6)]
 
 
+def test_the_view_of_a_whole_region_equals_plain_coverage_under_the_same_filters(spark, small_county):
+    for selection in (Selection(), Selection(region="A", zipcodes=("1", "7"))):
+        regions = coverage.seqs_per_case_filtered(spark, small_county, selection).where("ziptext IS NULL")
+        assert tuples(regions.drop("ziptext")) == tuples(coverage.seqs_per_case(spark, small_county, selection))
+
+
 def test_the_summary_ignores_recency(spark, small_county):
     summary = lineages.variant_summary(spark, small_county, Selection(window_days=0))
     assert tuples(summary) == [("A", "all", "Sequences", 4, 4)]

@@ -8,6 +8,7 @@ import pytest
 
 from episurv.jobs import growth
 from episurv.jobs.sql import equivalent_sql
+from episurv.operators import curve_fit
 from episurv.operators.curve_fit import fit_logistic_mixtures, fit_single_logistics
 from episurv.plans.sgtf import BAND_SHIFTS, START, WAVES
 from tests.helpers import assert_same_rows, jeffreys_cdf, published, run_sql, sql_frame, tuples
@@ -134,6 +135,13 @@ def test_single_curves_are_recovered_and_limits_are_refused(spark):
     }
 
 
+def test_a_single_curve_says_whether_its_search_came_to_rest(spark, monkeypatch):
+    points = points_frame(spark, rising=1 / (1 + np.exp(-0.08 * (np.arange(100) - 60))))
+    assert tuples(fit_single_logistics(points, ["key"], 7), "converged") == [(True,)]
+    monkeypatch.setattr(curve_fit, "MAX_STEPS", 2)
+    assert tuples(fit_single_logistics(points, ["key"], 7), "converged") == [(False,)]
+
+
 def test_latest_wave_beats_every_curve_of_a_fine_grid(spark, input_dir):
     recent = {region: points[points.test_date > WAVE_START] for region, points in smoothed_by_region(input_dir).items()}
     fits = growth.fit_sgtf_latest_wave(spark, input_dir).collect()

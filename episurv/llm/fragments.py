@@ -5,7 +5,8 @@ the smallest hash, so equal windows have equal anchors wherever they stand. Cons
 anchor and travel as one *fragment*, which costs a few bytes per suffix instead of a whole window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,10 @@ from episurv.llm.suffix_sort import deep_shallow_sort, suffix_rows
 
 # Anchors are chosen for this many windows at a time, which keeps the arrays in the processor's cache.
 WINDOWS_PER_STEP = 1 << 15
+# Fragments grow manyfold when taken apart, so they are sorted in parts of about this many windows.
+WINDOWS_PER_SORT = 1 << 16
 PLACE_BITS = np.uint64(16)
+COUNT_BYTES = 4
 LABEL = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("anchor", "u1")])
 SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 
@@ -41,20 +45,25 @@ class Fragments(NamedTuple):
         spans["stop"] = spans["start"] + self.lengths
         return spans
 
-    def pack(self) -> tuple[bytes, bytes]:
-        """Labels and rows, compressed. Labels go byte plane by byte plane, since their high bytes rarely change."""
-        planes = self.labels.view(np.uint8).reshape(-1, LABEL.itemsize).T
-        return zstandard.compress(planes.tobytes(), 1), zstandard.compress(self.rows.tobytes(), 1)
+    def pack(self, cuts: np.ndarray) -> Iterator[bytes]:
+        """One compressed block for the fragments between each two cuts.
 
+        A block holds their number, their labels byte plane by byte plane, as high bytes rarely change, and their rows.
+        """
+        compressor, label_bytes = zstandard.ZstdCompressor(1), self.labels.view(np.uint8).reshape(-1, LABEL.itemsize)
+        for start, stop in pairwise(cuts.tolist()):
+            count = (stop - start).to_bytes(COUNT_BYTES, "little")
+            yield compressor.compress(count + label_bytes[start:stop].tobytes("F") + self.rows[start:stop].tobytes())
 
-def unpack(blocks: Sequence[tuple[bytes, bytes]]) -> Fragments:
+
+def unpack(blocks: Iterable[bytes]) -> Fragments:
     """The fragments of one or more packed, non-empty blocks."""
     labels, rows = [], []
-    for packed_labels, packed_rows in blocks:
-        planes = np.frombuffer(zstandard.decompress(packed_labels), np.uint8).reshape(LABEL.itemsize, -1)
-        labels.append(np.frombuffer(planes.T.tobytes(), LABEL))
-        rows.append(np.frombuffer(zstandard.decompress(packed_rows), np.uint8).reshape(planes.shape[1], -1))
-    return Fragments(np.concatenate(labels), np.concatenate(rows))
+    for block in map(zstandard.ZstdDecompressor().decompress, blocks):
+        count, data = int.from_bytes(block[:COUNT_BYTES], "little"), np.frombuffer(block, np.uint8, offset=COUNT_BYTES)
+        labels.append(data[: count * LABEL.itemsize].reshape(-1, count))
+        rows.append(data[count * LABEL.itemsize :].reshape(count, -1))
+    return Fragments(np.frombuffer(np.hstack(labels).tobytes("F"), LABEL), np.concatenate(rows))
 
 
 def anchor_length(length: int) -> int:
@@ -63,7 +72,10 @@ def anchor_length(length: int) -> int:
 
 
 def cut_fragments(doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int) -> Fragments:
-    """Fragments that hold every window of the documents exactly once. No window crosses two documents."""
+    """Fragments that hold every window of ``data`` exactly once, but none that crosses two documents.
+
+    ``data`` may begin or end inside a document; the ``offsets`` of the documents then reach beyond it.
+    """
     starts, anchors = _anchor_runs(data, offsets, length)
     stops = np.append(starts[1:] + length - 1, len(data))[: len(starts)]
     docs = np.searchsorted(offsets, starts, side="right") - 1
@@ -75,14 +87,19 @@ def cut_fragments(doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, le
     return Fragments(labels, suffix_rows(data, starts, stops - starts, 2 * length - anchor_length(length)))
 
 
-def single_windows(fragments: Fragments, length: int) -> Fragments:
-    """Every window of the fragments as a fragment of its own."""
-    width, counts = fragments.rows.shape[1], fragments.lengths - length + 1
-    places = expand_ranges(np.arange(len(counts)) * width, counts)
-    labels = fragments.labels.repeat(counts)
-    labels["start"] += places % width
-    labels["anchor"] -= (places % width).astype(np.uint8)
-    return Fragments(labels, suffix_rows(fragments.rows.ravel(), places, np.full(len(places), length), width - 1))
+def single_windows(fragments: Fragments, length: int) -> Iterator[Fragments]:
+    """Every window as a fragment of its own, in parts of about ``WINDOWS_PER_SORT`` that keep equal ones together."""
+    width, windows = fragments.rows.shape[1], fragments.lengths - length + 1
+    parts = windows.sum() // WINDOWS_PER_SORT + 1
+    part_of = (anchor_hashes(fragments, length) >> PLACE_BITS).astype(np.int64) % parts
+    for part in np.unique(part_of):
+        chosen = np.flatnonzero(part_of == part)
+        labels, rows = fragments.take(chosen)
+        places = expand_ranges(np.arange(len(rows)) * width, windows[chosen])
+        labels = labels.repeat(windows[chosen])
+        labels["start"] += places % width
+        labels["anchor"] -= (places % width).astype(np.uint8)
+        yield Fragments(labels, suffix_rows(rows.ravel(), places, np.full(len(places), length), width - 1))
 
 
 def hash_within(fragments: Fragments, places: np.ndarray | int, size: int) -> np.ndarray:
@@ -91,12 +108,17 @@ def hash_within(fragments: Fragments, places: np.ndarray | int, size: int) -> np
     return _hash_strings(fragments.rows.ravel(), starts, size)
 
 
-def later_copies(fragments: Fragments, length: int) -> np.ndarray:
-    """Whether each fragment equals, byte for byte, one from a document with a smaller id."""
+def anchor_hashes(fragments: Fragments, length: int) -> np.ndarray:
+    """A hash of each fragment's anchor, which is equal for fragments that share a window."""
+    return hash_within(fragments, fragments.labels["anchor"], anchor_length(length))
+
+
+def without_later_copies(fragments: Fragments, length: int) -> tuple[Fragments, np.ndarray]:
+    """The fragments that equal none from a document with a smaller id, and the spans of those that do."""
     is_copy = np.zeros(len(fragments.labels), bool)
     suspects = _may_share_window(fragments, length)
     is_copy[suspects] = _follows_equal(fragments.take(suspects))
-    return is_copy
+    return fragments.take(np.flatnonzero(~is_copy)), merge_spans(fragments.spans()[is_copy])
 
 
 def repeated_spans(fragments: Fragments, length: int) -> np.ndarray:
@@ -104,11 +126,10 @@ def repeated_spans(fragments: Fragments, length: int) -> np.ndarray:
 
     Whole fragments are sorted first, so that of a copied passage only the earliest copy is taken apart.
     """
-    is_copy = later_copies(fragments, length)
-    originals = fragments.take(np.flatnonzero(~is_copy))
-    windows = single_windows(originals.take(_may_share_window(originals, length)), length)
-    repeats = [fragments.spans()[is_copy], windows.spans()[_follows_equal(windows)]]
-    return merge_spans(np.concatenate(repeats))
+    fragments, copied = without_later_copies(fragments, length)
+    parts = single_windows(fragments.take(_may_share_window(fragments, length)), length)
+    repeats = [merge_spans(windows.spans()[_follows_equal(windows)]) for windows in parts]
+    return merge_spans(np.concatenate([copied, *repeats]))
 
 
 def merge_spans(spans: np.ndarray) -> np.ndarray:
@@ -132,19 +153,22 @@ def _follows_equal(fragments: Fragments) -> np.ndarray:
 
 
 def _may_share_window(fragments: Fragments, length: int) -> np.ndarray:
-    """The fragments whose anchor, with as many bytes again on its left or on its right, occurs a second time.
+    """The fragments whose anchor, with as many bytes again on its left or its right, occurs in another document.
 
-    The suffixes of the others are alone in their bucket and need no sorting. A chance collision only adds work.
+    The suffixes of the others have no equal there and need no sorting. A chance collision only adds work.
     """
     size, anchors = anchor_length(length), fragments.labels["anchor"].astype(np.int64)
-    shift = np.uint64(len(anchors).bit_length())
+    shift, lengths = np.uint64(len(anchors).bit_length()), fragments.lengths
+    doc_ids = np.ascontiguousarray(fragments.labels["doc_id"])
     may_share = np.zeros(len(anchors), bool)
     for places in (anchors - size, anchors):
-        fits = (places >= 0) & (places + 2 * size <= fragments.lengths)
+        fits = (places >= 0) & (places + 2 * size <= lengths)
         hashes = hash_within(fragments, places * fits, 2 * size)[fits]
         keys = np.sort(hashes >> shift << shift | np.flatnonzero(fits).astype(np.uint64))
-        twice = np.flatnonzero(keys[1:] >> shift == keys[:-1] >> shift)
-        may_share[keys[np.append(twice, twice + 1)] & (np.uint64(1) << shift) - np.uint64(1)] = True
+        order, group = (keys - (keys >> shift << shift)).astype(np.int64), np.cumsum(run_heads(keys >> shift))
+        is_mixed = np.zeros(len(keys) + 1, bool)
+        is_mixed[group[run_heads(doc_ids[order]) & ~run_heads(group)]] = True
+        may_share[order[is_mixed[group]]] = True
     return np.flatnonzero(may_share)
 
 
@@ -166,7 +190,7 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     size = anchor_length(length)
     choices = length - size + 1
     begins_document = np.zeros(len(data) + 1, bool)
-    begins_document[offsets] = True
+    begins_document[offsets.clip(0, len(data))] = True
     place_mask = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
     places = np.arange(WINDOWS_PER_STEP + choices, dtype=np.uint64)
     starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)]

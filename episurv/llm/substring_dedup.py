@@ -11,7 +11,7 @@ common footer, are dealt out one by one.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -20,20 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episurv.llm import fragments as frag
-from episurv.llm.arrays import GOLDEN, byte_runs, chunk_slices, offsets_of, run_heads
+from episurv.llm.arrays import CHUNK_BYTES, GOLDEN, byte_runs, chunk_slices, offsets_of, run_heads
 from episurv.llm.suffix_sort import MAX_LENGTH
-from episurv.operators.partitioning import spread
+from episurv.operators.partitioning import SHUFFLE_PARTITIONS
 from episurv.session import session_conf
 from episurv.workspace import materialize
 
-CHUNK_BYTES = 4 << 20
+# More than the packed fragments of an ordinary bucket take.
+BLOCK_BYTES_PER_TEXT_BYTE = 5
 # One document in so many is read to spot crowded anchors. This steers the routing only, never the result.
 PROBE_STEP = 64
 MAX_CROWDED_ANCHORS = 1 << 20
 # Once the spans are stored, the shuffled suffixes are of no more use.
 DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-BLOCK = pa.schema({"bucket": pa.int64(), "labels": pa.binary(), "rows": pa.binary(), "settled": pa.binary()})
-BLOCK_SCHEMA = "bucket long, labels binary, rows binary, settled binary"
+BLOCK_SCHEMA = "bucket long, block binary, is_settled boolean"
 RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: int, stop: int>>, kept binary"
 
 
@@ -60,8 +60,10 @@ def _find_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
     crowded = _crowded_anchors(texts, length, bucket_bytes // length)
     blocks = texts.mapInArrow(partial(_deal_suffixes, length=length, buckets=buckets, crowded=crowded), BLOCK_SCHEMA)
-    in_buckets = spread(blocks, "bucket").sortWithinPartitions("bucket")
-    spans = in_buckets.mapInArrow(partial(_sort_buckets, length=length), "doc_id long, bounds array<int>")
+    tasks = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    in_buckets = blocks.repartitionById(tasks, (F.col("bucket") % tasks).cast("int")).sortWithinPartitions("bucket")
+    sort = partial(_sort_buckets, length=length, held_bytes=BLOCK_BYTES_PER_TEXT_BYTE * bucket_bytes)
+    spans = in_buckets.mapInArrow(sort, "doc_id long, bounds array<int>")
     with session_conf(texts.sparkSession, DROP_SHUFFLE_FILES):
         return materialize(spans)
 
@@ -71,7 +73,7 @@ def _crowded_anchors(texts: DataFrame, length: int, limit: int) -> np.ndarray:
 
     def count_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fragments, _ in _chunk_fragments(batches, length):
-            anchors, counts = np.unique(_anchor_hashes(fragments, length), return_counts=True)
+            anchors, counts = np.unique(frag.anchor_hashes(fragments, length), return_counts=True)
             yield pa.record_batch({"anchor": anchors.view(np.int64), "fragments": counts * PROBE_STEP})
 
     probed = texts.where(F.xxhash64("doc_id") % PROBE_STEP == 0)
@@ -80,17 +82,14 @@ def _crowded_anchors(texts: DataFrame, length: int, limit: int) -> np.ndarray:
     return totals.orderBy(F.desc("fragments")).limit(MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy().view(np.uint64)
 
 
-def _anchor_hashes(fragments: frag.Fragments, length: int) -> np.ndarray:
-    return frag.hash_within(fragments, fragments.labels["anchor"], frag.anchor_length(length))
-
-
 def _chunk_fragments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tuple[frag.Fragments, np.ndarray]]:
-    """Per chunk of documents, its fragments without those that copy an earlier one, and the spans of these."""
+    """Per chunk of suffixes, its fragments without those that copy an earlier one, and the spans of these."""
     for batch in batches:
-        for rows in chunk_slices(batch["text"], CHUNK_BYTES):
-            fragments = frag.cut_fragments(batch["doc_id"][rows].to_numpy(), *byte_runs(batch["text"][rows]), length)
-            is_copy = frag.later_copies(fragments, length)
-            yield fragments.take(np.flatnonzero(~is_copy)), frag.merge_spans(fragments.spans()[is_copy])
+        data, offsets = byte_runs(batch["text"])
+        for base in range(0, len(data), CHUNK_BYTES):
+            chunk = data[base : base + CHUNK_BYTES + length - 1]
+            fragments = frag.cut_fragments(batch["doc_id"].to_numpy(), chunk, offsets - base, length)
+            yield frag.without_later_copies(fragments, length)
 
 
 def _deal_suffixes(
@@ -98,44 +97,58 @@ def _deal_suffixes(
 ) -> Iterator[pa.RecordBatch]:
     """Pack each chunk into one block per bucket. Spans that are settled already ride along to some bucket."""
 
-    def pack(fragments: frag.Fragments, hashes: np.ndarray) -> Iterator[dict]:
+    def blocks(bucket: np.ndarray, contents: Iterable[bytes], is_settled: bool) -> pa.RecordBatch:
+        flags = np.full(len(bucket), is_settled)
+        return pa.record_batch({"bucket": bucket, "block": pa.array(contents, pa.binary()), "is_settled": flags})
+
+    def deal(fragments: frag.Fragments, places: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         # Anchors were chosen for their small hash, so it is mixed again before it picks a bucket.
-        bucket = (hashes * GOLDEN >> np.uint64(24)).astype(np.int64) % buckets
+        bucket = (hashes[places] * GOLDEN >> np.uint64(24)).astype(np.int64) % buckets
         order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        for start, stop in pairwise([*np.flatnonzero(run_heads(bucket[order])), len(order)]):
-            labels, rows = fragments.take(order[start:stop]).pack()
-            yield {"bucket": bucket[order[start]], "labels": labels, "rows": rows}
+        firsts = np.flatnonzero(run_heads(bucket[order]))
+        return blocks(bucket[order[firsts]], fragments.take(places[order]).pack(np.append(firsts, len(order))), False)
 
-    for fragments, settled in _chunk_fragments(batches, length):
-        anchors = _anchor_hashes(fragments, length)
+    def pass_on(spans: np.ndarray) -> pa.RecordBatch:
+        return blocks(spans["doc_id"][:1] % buckets, [spans.tobytes()] if len(spans) else [], True)
+
+    for fragments, copied in _chunk_fragments(batches, length):
+        anchors = frag.anchor_hashes(fragments, length)
         is_crowded = np.isin(anchors, crowded)
-        windows = frag.single_windows(fragments.take(np.flatnonzero(is_crowded)), length)
-        is_copy = frag.later_copies(windows, length)
-        settled = frag.merge_spans(np.concatenate([settled, windows.spans()[is_copy]]))
-        windows = windows.take(np.flatnonzero(~is_copy))
-        blocks = [
-            *pack(fragments.take(np.flatnonzero(~is_crowded)), anchors[~is_crowded]),
-            *pack(windows, frag.hash_within(windows, 0, length)),
-        ]
-        if len(settled):
-            blocks.append({"bucket": settled["doc_id"][0] % buckets, "settled": settled.tobytes()})
-        yield pa.RecordBatch.from_pylist(blocks, BLOCK)
-
-
-def _sort_buckets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Sort one bucket at a time, and report its repeats with one row per document."""
-    for _, group in groupby((block for batch in batches for block in batch.to_pylist()), itemgetter("bucket")):
-        blocks = list(group)
-        found = [np.frombuffer(block["settled"], frag.SPAN) for block in blocks if block["settled"]]
-        if packed := [(block["labels"], block["rows"]) for block in blocks if block["rows"]]:
-            found.append(frag.repeated_spans(frag.unpack(packed), length))
-        spans = frag.merge_spans(np.concatenate(found))
+        yield pass_on(copied)
+        yield deal(fragments, np.flatnonzero(~is_crowded), anchors)
+        for part in frag.single_windows(fragments.take(np.flatnonzero(is_crowded)), length):
+            windows, copied = frag.without_later_copies(part, length)
+            yield pass_on(copied)
+            yield deal(windows, np.arange(len(windows.rows)), frag.hash_within(windows, 0, length))
+
+
+def _sort_buckets(batches: Iterable[pa.RecordBatch], length: int, held_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Sort one bucket at a time, and report its repeats in lists by document."""
+    buckets = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("bucket"))
+    for spans in chain.from_iterable(_bucket_spans(rows, length, held_bytes) for _, rows in buckets):
         firsts = np.flatnonzero(run_heads(spans["doc_id"]))
         bounds = np.column_stack([spans["start"], spans["stop"]]).ravel()
         lists = pa.ListArray.from_arrays(2 * np.append(firsts, len(spans)), bounds)
         yield pa.record_batch({"doc_id": spans["doc_id"][firsts], "bounds": lists})
 
 
+def _bucket_spans(rows: Iterable[dict], length: int, held_bytes: int) -> Iterator[np.ndarray]:
+    """The repeats of one bucket. Every chunk may bring the same passage, so copies are shed as they pile up."""
+    blocks, arrived = [], 0
+    for row in rows:
+        if row["is_settled"]:
+            yield np.frombuffer(row["block"], frag.SPAN)
+            continue
+        blocks.append(row["block"])
+        arrived += len(row["block"])
+        if arrived > held_bytes:
+            originals, copied = frag.without_later_copies(frag.unpack(blocks), length)
+            blocks, arrived = list(originals.pack(np.array([0, len(originals.rows)]))), 0
+            yield copied
+    if blocks:
+        yield frag.repeated_spans(frag.unpack(blocks), length)
+
+
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the spans of each row and take them out of its text."""
     for whole in batches:

@@ -41,9 +41,10 @@ def test_fragments_lose_no_repeat(texts, length):
     assert spans.tolist() == [(doc_id, *span) for doc_id, _, removed, _ in expected for span in removed]
 
 
-@pytest.mark.parametrize("bucket_bytes", [4 << 20, 2000], ids=["one bucket", "crowded anchors"])
+@pytest.mark.parametrize("bucket_bytes", [4 << 20, 500], ids=["one bucket", "crowded buckets"])
 def test_removal_equals_brute_force(spark, monkeypatch, bucket_bytes):
     monkeypatch.setattr(substring_dedup, "PROBE_STEP", 2)
+    monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", bucket_bytes)
     draw = random.Random(0)
     footer, texts = prose(draw, 30, "dd"), [prose(draw, 20_000), None, "", "x" * 500, "x" * 50, "x" * 49]
     for _ in range(400):

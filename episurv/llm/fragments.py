@@ -12,15 +12,15 @@ from typing import NamedTuple
 import numpy as np
 import zstandard
 
-from episurv.llm.arrays import GOLDEN, expand_ranges, run_heads
-from episurv.llm.suffix_sort import deep_shallow_sort, suffix_rows
+from episurv.llm.arrays import GOLDEN, expand_ranges, offsets_of, run_heads
+from episurv.llm.suffix_sort import deep_shallow_sort, row_width, suffix_rows
 
 # Anchors are chosen for this many windows at a time, which keeps the arrays in the processor's cache.
 WINDOWS_PER_STEP = 1 << 15
 # Fragments grow manyfold when taken apart, so they are sorted in parts of about this many windows.
 WINDOWS_PER_SORT = 1 << 16
 PLACE_BITS = np.uint64(16)
-COUNT_BYTES = 4
+SIZE_BYTES = 4
 LABEL = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("anchor", "u1")])
 SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 
@@ -48,22 +48,30 @@ class Fragments(NamedTuple):
     def pack(self, cuts: np.ndarray) -> Iterator[bytes]:
         """One compressed block for the fragments between each two cuts.
 
-        A block holds their number, their labels byte plane by byte plane, as high bytes rarely change, and their rows.
+        A block is the size of its head, the head, and the strings without their padding. The head holds labels and
+        lengths byte plane by byte plane, as high bytes rarely change.
         """
-        compressor, label_bytes = zstandard.ZstdCompressor(1), self.labels.view(np.uint8).reshape(-1, LABEL.itemsize)
+        compress = zstandard.ZstdCompressor().compress
+        heads = np.column_stack([self.labels.view(np.uint8).reshape(-1, LABEL.itemsize), self.rows[:, -1]])
+        strings, offsets = self.rows[_filled(self.rows)], offsets_of(self.lengths)
         for start, stop in pairwise(cuts.tolist()):
-            count = (stop - start).to_bytes(COUNT_BYTES, "little")
-            yield compressor.compress(count + label_bytes[start:stop].tobytes("F") + self.rows[start:stop].tobytes())
+            head = compress(heads[start:stop].tobytes("F"))
+            yield len(head).to_bytes(SIZE_BYTES, "little") + head + compress(strings[offsets[start] : offsets[stop]])
 
 
-def unpack(blocks: Iterable[bytes]) -> Fragments:
-    """The fragments of one or more packed, non-empty blocks."""
-    labels, rows = [], []
-    for block in map(zstandard.ZstdDecompressor().decompress, blocks):
-        count, data = int.from_bytes(block[:COUNT_BYTES], "little"), np.frombuffer(block, np.uint8, offset=COUNT_BYTES)
-        labels.append(data[: count * LABEL.itemsize].reshape(-1, count))
-        rows.append(data[count * LABEL.itemsize :].reshape(count, -1))
-    return Fragments(np.frombuffer(np.hstack(labels).tobytes("F"), LABEL), np.concatenate(rows))
+def unpack(blocks: Iterable[bytes], length: int) -> Fragments:
+    """The fragments of one or more packed blocks."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    heads, strings = [], bytearray()
+    for block in blocks:
+        head_end = SIZE_BYTES + int.from_bytes(block[:SIZE_BYTES], "little")
+        heads.append(np.frombuffer(decompress(block[SIZE_BYTES:head_end]), np.uint8).reshape(LABEL.itemsize + 1, -1))
+        strings += decompress(block[head_end:])
+    planes = np.hstack(heads)
+    rows = np.zeros((planes.shape[1], row_width(longest_fragment(length))), np.uint8)
+    rows[:, -1] = planes[-1]
+    rows[_filled(rows)] = np.frombuffer(strings, np.uint8)
+    return Fragments(np.frombuffer(planes[:-1].tobytes("F"), LABEL), rows)
 
 
 def anchor_length(length: int) -> int:
@@ -71,6 +79,11 @@ def anchor_length(length: int) -> int:
     return length // 3
 
 
+def longest_fragment(length: int) -> int:
+    """From the window that ends with an anchor to the one that begins with it."""
+    return 2 * length - anchor_length(length)
+
+
 def cut_fragments(doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int) -> Fragments:
     """Fragments that hold every window of ``data`` exactly once, but none that crosses two documents.
 
@@ -84,7 +97,7 @@ def cut_fragments(doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, le
     starts, stops, anchors, docs = starts[whole], stops[whole], anchors[whole], docs[whole]
     labels = np.empty(len(starts), LABEL)
     labels["doc_id"], labels["start"], labels["anchor"] = doc_ids[docs], starts - offsets[docs], anchors - starts
-    return Fragments(labels, suffix_rows(data, starts, stops - starts, 2 * length - anchor_length(length)))
+    return Fragments(labels, suffix_rows(data, starts, stops - starts, longest_fragment(length)))
 
 
 def single_windows(fragments: Fragments, length: int) -> Iterator[Fragments]:
@@ -143,6 +156,11 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
     return merged
 
 
+def _filled(rows: np.ndarray) -> np.ndarray:
+    """Whether each byte of ``suffix_rows`` belongs to its string."""
+    return np.arange(rows.shape[1]).astype(np.uint8) < rows[:, -1:]
+
+
 def _follows_equal(fragments: Fragments) -> np.ndarray:
     """Whether each string has, among its equals in the suffix array, one from a document with a smaller id."""
     order, heads = deep_shallow_sort(fragments.rows)

@@ -47,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
     A null text is empty. Rows that share an id are one document: they remove nothing from each other and lose
     the same places. A row without an id takes no part and comes back whole. An empty table gives an empty result.
     """
-    if length < 3 or 2 * length - frag.anchor_length(length) > MAX_LENGTH:
+    if length < 3 or frag.longest_fragment(length) > MAX_LENGTH:
         raise ValueError("length must be between 3 and 153 bytes")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     spans = _find_spans(texts.dropna(), length, bucket_bytes)
@@ -142,11 +142,11 @@ def _bucket_spans(rows: Iterable[dict], length: int, held_bytes: int) -> Iterato
         blocks.append(row["block"])
         arrived += len(row["block"])
         if arrived > held_bytes:
-            originals, copied = frag.without_later_copies(frag.unpack(blocks), length)
+            originals, copied = frag.without_later_copies(frag.unpack(blocks, length), length)
             blocks, arrived = list(originals.pack(np.array([0, len(originals.rows)]))), 0
             yield copied
     if blocks:
-        yield frag.repeated_spans(frag.unpack(blocks), length)
+        yield frag.repeated_spans(frag.unpack(blocks, length), length)
 
 
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

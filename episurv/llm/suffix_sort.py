@@ -15,12 +15,17 @@ SHALLOW_SYMBOLS = 2
 MAX_LENGTH = 255
 
 
+def row_width(longest: int) -> int:
+    """The bytes of as many whole symbols as a string and its length need."""
+    return (longest // SYMBOL_BYTES + 1) * SYMBOL_BYTES
+
+
 def suffix_rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, longest: int) -> np.ndarray:
     """The first ``lengths`` bytes of the suffixes of ``data`` at ``starts``, as rows of equal width.
 
     A row is padded with zeros and ends with its length, so rows compare exactly as the byte strings do.
     """
-    width = (longest // SYMBOL_BYTES + 1) * SYMBOL_BYTES
+    width = row_width(longest)
     rows = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[starts]
     masks = (np.arange(width) < np.arange(longest + 1)[:, None]) * np.uint8(255)
     rows &= masks.take(lengths, axis=0)

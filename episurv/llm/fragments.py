@@ -21,6 +21,7 @@ WINDOWS_PER_STEP = 1 << 15
 WINDOWS_PER_SORT = 1 << 16
 PLACE_BITS = np.uint64(16)
 SIZE_BYTES = 4
+DICTIONARY_BYTES = 110_000
 LABEL = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("anchor", "u1")])
 SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 
@@ -45,33 +46,57 @@ class Fragments(NamedTuple):
         spans["stop"] = spans["start"] + self.lengths
         return spans
 
-    def pack(self, cuts: np.ndarray) -> Iterator[bytes]:
-        """One compressed block for the fragments between each two cuts.
+
+class BlockCodec:
+    """Packs fragments into compressed blocks, and unpacks them.
+
+    The more buckets there are, the fewer fragments a block holds, until it is too short to compress on its own.
+    The ``dictionary`` gives each block the common strings and letter frequencies of the corpus. It may be empty.
+    """
+
+    def __init__(self, length: int, dictionary: bytes) -> None:
+        shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        self._width = row_width(longest_fragment(length))
+        self._pack_head = zstandard.ZstdCompressor().compress
+        self._unpack_head = zstandard.ZstdDecompressor().decompress
+        self._pack_strings = zstandard.ZstdCompressor(dict_data=shared, write_dict_id=False).compress
+        self._unpack_strings = zstandard.ZstdDecompressor(dict_data=shared).decompress
+
+    def pack(self, fragments: Fragments, cuts: np.ndarray) -> Iterator[bytes]:
+        """One block for the fragments between each two cuts.
 
         A block is the size of its head, the head, and the strings without their padding. The head holds labels and
         lengths byte plane by byte plane, as high bytes rarely change.
         """
-        compress = zstandard.ZstdCompressor().compress
-        heads = np.column_stack([self.labels.view(np.uint8).reshape(-1, LABEL.itemsize), self.rows[:, -1]])
-        strings, offsets = self.rows[_filled(self.rows)], offsets_of(self.lengths)
+        labels, rows = fragments
+        heads = np.column_stack([labels.view(np.uint8).reshape(-1, LABEL.itemsize), rows[:, -1]])
+        strings, offsets = rows[_filled(rows)], offsets_of(fragments.lengths)
         for start, stop in pairwise(cuts.tolist()):
-            head = compress(heads[start:stop].tobytes("F"))
-            yield len(head).to_bytes(SIZE_BYTES, "little") + head + compress(strings[offsets[start] : offsets[stop]])
-
-
-def unpack(blocks: Iterable[bytes], length: int) -> Fragments:
-    """The fragments of one or more packed blocks."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    heads, strings = [], bytearray()
-    for block in blocks:
-        head_end = SIZE_BYTES + int.from_bytes(block[:SIZE_BYTES], "little")
-        heads.append(np.frombuffer(decompress(block[SIZE_BYTES:head_end]), np.uint8).reshape(LABEL.itemsize + 1, -1))
-        strings += decompress(block[head_end:])
-    planes = np.hstack(heads)
-    rows = np.zeros((planes.shape[1], row_width(longest_fragment(length))), np.uint8)
-    rows[:, -1] = planes[-1]
-    rows[_filled(rows)] = np.frombuffer(strings, np.uint8)
-    return Fragments(np.frombuffer(planes[:-1].tobytes("F"), LABEL), rows)
+            head = self._pack_head(heads[start:stop].tobytes("F"))
+            body = self._pack_strings(strings[offsets[start] : offsets[stop]])
+            yield len(head).to_bytes(SIZE_BYTES, "little") + head + body
+
+    def unpack(self, blocks: Iterable[bytes]) -> Fragments:
+        """The fragments of one or more blocks."""
+        heads, strings = [], bytearray()
+        for block in blocks:
+            head_end = SIZE_BYTES + int.from_bytes(block[:SIZE_BYTES], "little")
+            head = np.frombuffer(self._unpack_head(block[SIZE_BYTES:head_end]), np.uint8)
+            heads.append(head.reshape(LABEL.itemsize + 1, -1))
+            strings += self._unpack_strings(block[head_end:])
+        planes = np.hstack(heads)
+        rows = np.zeros((planes.shape[1], self._width), np.uint8)
+        rows[:, -1] = planes[-1]
+        rows[_filled(rows)] = np.frombuffer(strings, np.uint8)
+        return Fragments(np.frombuffer(planes[:-1].tobytes("F"), LABEL), rows)
+
+
+def learn_dictionary(excerpts: list[bytes]) -> bytes:
+    """A dictionary for a ``BlockCodec``; an empty one if the excerpts are too few or too short to learn from."""
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, excerpts, k=200, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b""
 
 
 def anchor_length(length: int) -> int:

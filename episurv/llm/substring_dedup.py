@@ -28,9 +28,12 @@ from episurv.workspace import materialize
 
 # More than the packed fragments of an ordinary bucket take.
 BLOCK_BYTES_PER_TEXT_BYTE = 5
-# One document in so many is read to spot crowded anchors. This steers the routing only, never the result.
+# One document in so many is probed for crowded anchors and for a compression dictionary, which is learned from
+# a bounded number of excerpts. Both steer only how suffixes travel, never the result.
 PROBE_STEP = 64
 MAX_CROWDED_ANCHORS = 1 << 20
+EXCERPTS = 4096
+EXCERPT_BYTES = 1024
 # Once the spans are stored, the shuffled suffixes are of no more use.
 DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 BLOCK_SCHEMA = "bucket long, block binary, is_settled boolean"
@@ -58,17 +61,27 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
 def _find_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """Rows of ``doc_id`` and ``bounds``: starts and stops, in turn, of spans to remove, which may overlap."""
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
-    crowded = _crowded_anchors(texts, length, bucket_bytes // length)
-    blocks = texts.mapInArrow(partial(_deal_suffixes, length=length, buckets=buckets, crowded=crowded), BLOCK_SCHEMA)
+    probed = materialize(texts.where(F.xxhash64("doc_id") % PROBE_STEP == 0))
+    crowded, dictionary = _crowded_anchors(probed, length, bucket_bytes // length), _dictionary(probed)
+    deal = partial(_deal_suffixes, length=length, buckets=buckets, crowded=crowded, dictionary=dictionary)
+    blocks = texts.mapInArrow(deal, BLOCK_SCHEMA)
     tasks = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     in_buckets = blocks.repartitionById(tasks, (F.col("bucket") % tasks).cast("int")).sortWithinPartitions("bucket")
-    sort = partial(_sort_buckets, length=length, held_bytes=BLOCK_BYTES_PER_TEXT_BYTE * bucket_bytes)
+    held_bytes = BLOCK_BYTES_PER_TEXT_BYTE * bucket_bytes
+    sort = partial(_sort_buckets, length=length, held_bytes=held_bytes, dictionary=dictionary)
     spans = in_buckets.mapInArrow(sort, "doc_id long, bounds array<int>")
     with session_conf(texts.sparkSession, DROP_SHUFFLE_FILES):
         return materialize(spans)
 
 
-def _crowded_anchors(texts: DataFrame, length: int, limit: int) -> np.ndarray:
+def _dictionary(probed: DataFrame) -> bytes:
+    """The compression dictionary of a run. It is learned once, so a retried task packs just as the first did."""
+    excerpts = probed.select(F.substring("text", 1, EXCERPT_BYTES).alias("excerpt")).distinct()
+    drawn = excerpts.orderBy(F.xxhash64("excerpt")).limit(EXCERPTS)
+    return frag.learn_dictionary(drawn.toArrow()["excerpt"].to_pylist())
+
+
+def _crowded_anchors(probed: DataFrame, length: int, limit: int) -> np.ndarray:
     """The hashes of the anchors that seem to have more than ``limit`` fragments, the most frequent first."""
 
     def count_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +89,6 @@ def _crowded_anchors(texts: DataFrame, length: int, limit: int) -> np.ndarray:
             anchors, counts = np.unique(frag.anchor_hashes(fragments, length), return_counts=True)
             yield pa.record_batch({"anchor": anchors.view(np.int64), "fragments": counts * PROBE_STEP})
 
-    probed = texts.where(F.xxhash64("doc_id") % PROBE_STEP == 0)
     counts = probed.mapInArrow(count_anchors, "anchor long, fragments long")
     totals = counts.groupBy("anchor").agg(F.sum("fragments").alias("fragments")).where(F.col("fragments") > limit)
     return totals.orderBy(F.desc("fragments")).limit(MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy().view(np.uint64)
@@ -93,9 +105,10 @@ def _chunk_fragments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator
 
 
 def _deal_suffixes(
-    batches: Iterable[pa.RecordBatch], length: int, buckets: int, crowded: np.ndarray
+    batches: Iterable[pa.RecordBatch], length: int, buckets: int, crowded: np.ndarray, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
     """Pack each chunk into one block per bucket. Spans that are settled already ride along to some bucket."""
+    codec = frag.BlockCodec(length, dictionary)
 
     def blocks(bucket: np.ndarray, contents: Iterable[bytes], is_settled: bool) -> pa.RecordBatch:
         flags = np.full(len(bucket), is_settled)
@@ -106,7 +119,8 @@ def _deal_suffixes(
         bucket = (hashes[places] * GOLDEN >> np.uint64(24)).astype(np.int64) % buckets
         order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
         firsts = np.flatnonzero(run_heads(bucket[order]))
-        return blocks(bucket[order[firsts]], fragments.take(places[order]).pack(np.append(firsts, len(order))), False)
+        packed = codec.pack(fragments.take(places[order]), np.append(firsts, len(order)))
+        return blocks(bucket[order[firsts]], packed, False)
 
     def pass_on(spans: np.ndarray) -> pa.RecordBatch:
         return blocks(spans["doc_id"][:1] % buckets, [spans.tobytes()] if len(spans) else [], True)
@@ -122,17 +136,20 @@ def _deal_suffixes(
             yield deal(windows, np.arange(len(windows.rows)), frag.hash_within(windows, 0, length))
 
 
-def _sort_buckets(batches: Iterable[pa.RecordBatch], length: int, held_bytes: int) -> Iterator[pa.RecordBatch]:
+def _sort_buckets(
+    batches: Iterable[pa.RecordBatch], length: int, held_bytes: int, dictionary: bytes
+) -> Iterator[pa.RecordBatch]:
     """Sort one bucket at a time, and report its repeats in lists by document."""
+    codec = frag.BlockCodec(length, dictionary)
     buckets = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("bucket"))
-    for spans in chain.from_iterable(_bucket_spans(rows, length, held_bytes) for _, rows in buckets):
+    for spans in chain.from_iterable(_bucket_spans(rows, codec, length, held_bytes) for _, rows in buckets):
         firsts = np.flatnonzero(run_heads(spans["doc_id"]))
         bounds = np.column_stack([spans["start"], spans["stop"]]).ravel()
         lists = pa.ListArray.from_arrays(2 * np.append(firsts, len(spans)), bounds)
         yield pa.record_batch({"doc_id": spans["doc_id"][firsts], "bounds": lists})
 
 
-def _bucket_spans(rows: Iterable[dict], length: int, held_bytes: int) -> Iterator[np.ndarray]:
+def _bucket_spans(rows: Iterable[dict], codec: frag.BlockCodec, length: int, held_bytes: int) -> Iterator[np.ndarray]:
     """The repeats of one bucket. Every chunk may bring the same passage, so copies are shed as they pile up."""
     blocks, arrived = [], 0
     for row in rows:
@@ -142,11 +159,11 @@ def _bucket_spans(rows: Iterable[dict], length: int, held_bytes: int) -> Iterato
         blocks.append(row["block"])
         arrived += len(row["block"])
         if arrived > held_bytes:
-            originals, copied = frag.without_later_copies(frag.unpack(blocks, length), length)
-            blocks, arrived = list(originals.pack(np.array([0, len(originals.rows)]))), 0
+            originals, copied = frag.without_later_copies(codec.unpack(blocks), length)
+            blocks, arrived = list(codec.pack(originals, np.array([0, len(originals.rows)]))), 0
             yield copied
     if blocks:
-        yield frag.repeated_spans(frag.unpack(blocks, length), length)
+        yield frag.repeated_spans(codec.unpack(blocks), length)
 
 
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,6 +41,22 @@ def test_fragments_lose_no_repeat(texts, length):
     assert spans.tolist() == [(doc_id, *span) for doc_id, _, removed, _ in expected for span in removed]
 
 
+def test_a_dictionary_shrinks_short_blocks_and_loses_nothing():
+    draw = random.Random(3)
+    text = prose(draw, 3000).encode() + bytes(range(256))
+    cut = fragments.cut_fragments(np.array([7]), np.frombuffer(text, np.uint8), np.array([0, len(text)]), 50)
+
+    def packed_size(dictionary):
+        codec = fragments.BlockCodec(50, dictionary)
+        blocks = list(codec.pack(cut, np.arange(len(cut.rows) + 1)))
+        assert all(map(np.array_equal, codec.unpack(blocks), cut))
+        return sum(map(len, blocks))
+
+    learned = fragments.learn_dictionary([prose(draw, 150).encode() for _ in range(300)])
+    assert packed_size(learned) < 0.85 * packed_size(b"")
+    assert fragments.learn_dictionary([]) == fragments.learn_dictionary([b"", b"a"]) == b""
+
+
 @pytest.mark.parametrize("bucket_bytes", [4 << 20, 500], ids=["one bucket", "crowded buckets"])
 def test_removal_equals_brute_force(spark, monkeypatch, bucket_bytes):
     monkeypatch.setattr(substring_dedup, "PROBE_STEP", 2)

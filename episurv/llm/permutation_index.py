@@ -6,26 +6,29 @@ it, with its place in their list. A query walks the files of its own nearest piv
 footrule distance to every vector without touching one. The closest are then reranked on the original vectors.
 
 The index is cut by hash into shards of a fixed size, and the queries into blocks, so a task meets one shard with
-one block however many equal vectors there are. Every query visits every shard: the index saves a constant share
-of the work of an exhaustive search, and it is the query set that should stay small.
+one block however many equal vectors there are. Each shard travels once per block and each block once per shard,
+which costs least when both are about as large. Every query visits every shard, so the work grows with queries
+times vectors, and it is the query set that should stay small.
 """
 
+import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episurv.llm.arrays import expand_ranges, offsets_of
+from episurv.llm.arrays import offsets_of
 from episurv.operators.partitioning import spread
 from episurv.operators.ranking import top_k
 from episurv.workspace import materialize
 
-SHARD_SCHEMA = "shard long, vec_ids binary, vectors binary, file_offsets binary, postings binary, places binary"
+# A shard's ids, vectors and inverted files are one NumPy archive, each array in the narrowest type that is exact.
+SHARD_SCHEMA = "shard long, arrays binary"
 FOUND_SCHEMA = "query_id long, vec_id array<long>, score array<double>"
 ROWS_PER_PRODUCT = 1024
 # So many vectors of a shard tell the typical cosine of a query and its spread.
@@ -41,7 +44,7 @@ class PermutationIndex:
     shard_count: int
 
     def search(
-        self, queries: DataFrame, k: int = 20, query_pivots: int = 256, rerank: int = 1024, block_rows: int = 1024
+        self, queries: DataFrame, k: int = 20, query_pivots: int = 256, rerank: int = 1024, block_rows: int = 16384
     ) -> DataFrame:
         """The ``k`` nearest found for each ``vec_id`` and ``embedding``: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -112,7 +115,13 @@ class InvertedFiles:
         """Invert the pivot lists of a shard's vectors."""
         postings, places = np.divmod(np.argsort(lists.ravel(), kind="stable"), lists.shape[1])
         offsets = offsets_of(np.bincount(lists.ravel(), minlength=pivot_count))
-        return cls(offsets, postings.astype(np.int32), places.astype(np.int16))
+        row_type, place_type = map(np.min_scalar_type, lists.shape)
+        return cls(offsets, postings.astype(row_type), places.astype(place_type))
+
+    @cached_property
+    def _by_pivot(self) -> list[np.ndarray]:
+        """Each file as a row of postings above a row of places."""
+        return np.split(np.stack([self.postings, self.places]).astype(np.int32), self.offsets[1:-1], axis=1)
 
     def footrule(self, query_list: np.ndarray, rows: int) -> np.ndarray:
         """The sum over all pivots of how far their places in the query's list and in each row's lie apart.
@@ -123,13 +132,16 @@ class InvertedFiles:
         behind = max(sizes)
         disjoint = sum(size * behind - size * (size - 1) // 2 for size in sizes)
         lengths = self.offsets[query_list + 1] - self.offsets[query_list]
-        entries = expand_ranges(self.offsets[query_list], lengths)
-        later = np.maximum(self.places.take(entries), np.arange(len(query_list), dtype=np.int16).repeat(lengths))
-        return disjoint - 2 * np.bincount(self.postings.take(entries), behind - later, rows)
+        postings, places = np.concatenate([self._by_pivot[pivot] for pivot in query_list.tolist()], axis=1)
+        later = np.maximum(places, np.arange(len(query_list), dtype=np.int32).repeat(lengths))
+        return disjoint - 2 * np.bincount(postings, behind - later, rows)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """The rows that take part. Single precision is kept while they travel, and widened only within a task."""
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long"), embedding)
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
@@ -168,28 +180,19 @@ def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _build_shard(rows: pa.Table, pivots: np.ndarray, posted_pivots: int) -> pa.Table:
     ids, vectors = _by_id(rows, pivots.shape[1])
     files = InvertedFiles.post(nearest_pivots(_directions(vectors)[0], pivots, posted_pivots), len(pivots))
-    arrays = {
-        "vec_ids": ids,
-        "vectors": vectors,
-        "file_offsets": files.offsets,
-        "postings": files.postings,
-        "places": files.places,
-    }
-    return pa.table({"shard": rows["shard"][:1]} | {name: [array.tobytes()] for name, array in arrays.items()})
+    as_given = vectors.astype(rows["embedding"].type.value_type.to_pandas_dtype())
+    archive = io.BytesIO()
+    np.savez(archive, ids=ids, vectors=as_given, offsets=files.offsets, postings=files.postings, places=files.places)
+    return pa.table({"shard": rows["shard"][:1], "arrays": [archive.getvalue()]})
 
 
 def _search_shard(
     shard: pa.Table, block: pa.Table, pivots: np.ndarray, k: int, query_pivots: int, rerank: int
 ) -> pa.Table:
     def found() -> Iterator[dict]:
-        stored = shard.to_pylist()[0]
-        ids = np.frombuffer(stored["vec_ids"], np.int64)
-        vectors = np.frombuffer(stored["vectors"]).reshape(len(ids), -1)
-        files = InvertedFiles(
-            np.frombuffer(stored["file_offsets"], np.int64),
-            np.frombuffer(stored["postings"], np.int32),
-            np.frombuffer(stored["places"], np.int16),
-        )
+        stored = np.load(io.BytesIO(shard["arrays"][0].as_py()))
+        ids, vectors = stored["ids"], stored["vectors"].astype(np.float64)
+        files = InvertedFiles(stored["offsets"], stored["postings"], stored["places"])
         directions, norms = _directions(vectors)
         query_ids, queries = _by_id(block, pivots.shape[1])
         bearings = _directions(queries)[0]

@@ -1,14 +1,15 @@
 """From raw documents to token files: language ID, near-dedup, decontamination, mixing and encoding.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and read again, so a
-lost executor costs part of one stage at most. Further columns pass through unchanged whatever their names, texts
-of any length are read whole, and an empty table stays empty.
+lost executor costs part of one stage at most, and a stopped run can go on with ``--resume``. Further columns pass
+through unchanged whatever their names, texts of any length are read whole, and an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <input folder> <output folder>
 """
 
 import argparse
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,27 +70,46 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the ``documents`` of ``sf_dir`` and return the last one's result.
 
     Each stage's table, and the folder ``tokens``, go to ``output_dir``, which must not exist yet. By default that
     is a new place in the shared folder.
+
+    With ``resume``, it may hold a stopped run over the same input, whose finished stages are kept. What that run
+    left unfinished is neither read nor removed: the new attempt's folders get a number, as in ``tokens.2``.
     """
     folder = output_dir or new_folder(spark, "corpus")
-    if exists(spark, folder):
+    if exists(spark, folder) and not resume:
         raise FileExistsError(f"{folder} exists already")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        step = partial(stage, token_dir=f"{folder}/tokens") if stage is write_tokens else stage
-        step(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table, token_dir = _attempt_folders(spark, folder, name)
+        if not _is_finished(spark, table):
+            step = partial(stage, token_dir=token_dir) if stage is write_tokens else stage
+            step(spark, docs, sf_dir).write.parquet(table)
+        docs = spark.read.parquet(table)
     return docs
 
 
+def _is_finished(spark: SparkSession, table: str) -> bool:
+    return exists(spark, f"{table}/_SUCCESS")
+
+
+def _attempt_folders(spark: SparkSession, folder: str, stage: str) -> tuple[str, str]:
+    """Where the table and any token files lie for the attempt that finished a stage, or else for the next one."""
+    for attempt in count(1):
+        suffix = f".{attempt}" if attempt > 1 else ""
+        table, token_dir = f"{folder}/{stage}{suffix}", f"{folder}/tokens{suffix}"
+        if _is_finished(spark, table) or not (exists(spark, table) or exists(spark, token_dir)):
+            return table, token_dir
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input_dir", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="a new folder for the stages' tables and the token files")
+    parser.add_argument("--resume", action="store_true", help="go on with the stopped run in output_dir")
     arguments = parser.parse_args()
-    written = run(build_session(), arguments.input_dir, arguments.output_dir)
+    written = run(build_session(), arguments.input_dir, arguments.output_dir, arguments.resume)
     written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()

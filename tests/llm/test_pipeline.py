@@ -44,5 +44,23 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         corpus_pipeline.run(spark, folder, output)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    folder, output = write_corpus(spark, tmp_path, [], []), tmp_path / "output"
+    kept = documents(spark, [(1, "ka ko", "aa", "web"), (2, "mi mu", "aa", "web")], "lang string, source string")
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        kept.coalesce(1).write.parquet(f"{output}/{name}")
+    # Made up for the test: the half-written manifest of a run that stopped in its last stage.
+    broken = output / "tokens" / "manifest" / "part-0.parquet"
+    broken.parent.mkdir(parents=True)
+    broken.write_bytes(b"PAR1")
+
+    written = tuples(corpus_pipeline.run(spark, folder, str(output), resume=True))
+    assert [row[0] for row in written] == [1, 2] and broken.exists()
+    assert sum(row.documents for row in read_manifest(spark, f"{output}/tokens.2").collect()) == 2
+    files = set(output.rglob("*"))
+    assert tuples(corpus_pipeline.run(spark, folder, str(output), resume=True)) == written
+    assert set(output.rglob("*")) == files
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []

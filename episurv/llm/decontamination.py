@@ -11,6 +11,7 @@ too. Jaccard similarity cannot stand in for it, since it vanishes as the documen
    fewer hits are ruled out, and no true match is lost.
 4. The remaining pairs are verified on the shingles themselves.
 
+A benchmark too large to broadcast screens the documents' shingles with a Bloom filter, so that few are shuffled.
 Only DataFrame operations are used. Words are runs of letters, marks and digits, in lower case.
 """
 
@@ -19,7 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from episurv.operators.joins import broadcast_if_small
+from episurv.operators.joins import broadcast_if_small, join_rare_keys
 from episurv.workspace import materialize
 
 # Sketch values beyond those that a contained item may lack: one chance hit must not make a candidate.
@@ -49,7 +50,7 @@ def find_contained_items(
 
     texts = docs.select(F.struct("doc_id").alias("doc"), "text")
     hashes = _document_shingles(texts, widths, F.xxhash64, "hash").where(F.col("hash") <= ceiling)
-    hits = hashes.join(broadcast_if_small(sketches.select("hash", "item", "hits_needed")), "hash")
+    hits = join_rare_keys(hashes, sketches.select("hash", "item", "hits_needed"), "hash")
     counted = hits.groupBy("doc", "item", "hits_needed").count()
     candidates = materialize(counted.where(F.col("count") >= F.col("hits_needed")).select("doc", "item"))
     return _verify(texts, candidates, shingles, widths, threshold)
@@ -137,8 +138,8 @@ def _verify(
 ) -> DataFrame:
     """Count the shingles that each candidate pair really shares. A document is read once for all its items."""
     suspects = texts.join(broadcast_if_small(candidates.select("doc")), "doc", "left_semi")
-    known = broadcast_if_small(shingles.select("shingle"))
-    present = _document_shingles(suspects, widths, _phrase, "shingle").join(known, "shingle", "left_semi")
+    phrases = _document_shingles(suspects, widths, _phrase, "shingle")
+    present = join_rare_keys(phrases, shingles.select("shingle"), "shingle", semi=True)
     shared = candidates.join(shingles, "item").join(present, ["doc", "shingle"], "left_semi")
     size, count = F.col("size"), F.col("count")
     contained = shared.groupBy("doc", "item", "size").count().where(size - count <= _may_lack(size, threshold))

@@ -1,12 +1,13 @@
 """Benchmark containment against comparing all pairs. The benchmark items are made up."""
 
 import random
+from functools import partial
 
 import pytest
 
 from episurv.llm import decontamination
 from episurv.llm.decontamination import drop_contaminated, find_contained_items, flag_contaminated
-from episurv.operators.joins import broadcast_if_small
+from episurv.operators.joins import broadcast_if_small, join_rare_keys
 from episurv.session import session_conf
 from tests.helpers import tuples
 from tests.llm import brute_force
@@ -19,7 +20,8 @@ def benchmark(spark, rows):
 
 @pytest.mark.parametrize(("threshold", "broadcast_bytes"), [(0.8, 1 << 20), (0.5, 0), (1.0, 1 << 20)])
 def test_no_pair_at_or_above_the_threshold_is_missed(spark, monkeypatch, threshold, broadcast_bytes):
-    monkeypatch.setattr(decontamination, "broadcast_if_small", lambda rows: broadcast_if_small(rows, broadcast_bytes))
+    for join in (broadcast_if_small, join_rare_keys):
+        monkeypatch.setattr(decontamination, join.__name__, partial(join, max_bytes=broadcast_bytes))
     draw, prompt = random.Random(0), "Which of the following is true of"
     texts = [prose(draw, size, "bb") for size in [2, 4, 5, 6, 9, 14, 20, 21, 36, 37, 90, 400]]
     items = list(enumerate(texts + [f"{prompt} {prose(draw, 12, 'bb')}" for _ in range(20)]))

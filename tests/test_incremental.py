@@ -146,9 +146,12 @@ def test_a_rejected_resubmission_empties_its_week(spark, tmp_path):
     assert live.catch_up().collect() == []
 
 
-def test_state_is_kept_in_rocksdb_whatever_the_session_says(spark, tmp_path):
-    provider = "spark.sql.streaming.stateStore.providerClass"
+@pytest.mark.parametrize("preset", ["HDFSBackedStateStoreProvider", "RocksDBStateStoreProvider"])
+def test_state_is_kept_in_rocksdb_whatever_the_session_says(spark, tmp_path, preset):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    provider = f"org.apache.spark.sql.execution.streaming.state.{preset}"
     landing = write_inputs(tmp_path / "landing", sample_metadata=[sample(1, "SEQ-1")])
-    streaming.LiveSequences(spark, landing, str(tmp_path)).catch_up()
-    assert "RocksDB" not in spark.conf.get(provider)
+    with session_conf(spark, {key: provider}):
+        streaming.LiveSequences(spark, landing, str(tmp_path)).catch_up()
+        assert spark.conf.get(key) == provider
     assert "RocksDB" in next(tmp_path.glob("*/_stream/offsets/0")).read_text()

@@ -22,12 +22,17 @@ def join_per_key(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     return rows.join(keyed, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
 
 
+def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the rows of a stored table, written out as JSON, take at most ``max_bytes``."""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored table for broadcast if its rows, written out as JSON, take at most ``max_bytes``.
+    """Mark a stored table for broadcast if it ``fits_broadcast``.
 
     A larger table is left to a shuffle join, which gives the same rows and whose hot keys Spark splits.
     """
-    return F.broadcast(table) if _json_bytes(table) <= max_bytes else table
+    return F.broadcast(table) if fits_broadcast(table, max_bytes) else table
 
 
 def join_rare_keys(
@@ -39,7 +44,7 @@ def join_rare_keys(
     shuffled, which gives the same result. The key must have one type on both sides.
     """
     how = "left_semi" if semi else "inner"
-    if _json_bytes(table) <= max_bytes:
+    if fits_broadcast(table, max_bytes):
         return rows.join(F.broadcast(table), key, how)
     return bloom_screen(rows, table, key).join(table, key, how)
 
@@ -57,7 +62,3 @@ def bloom_screen(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     words = table.groupBy(address.alias("_address")).agg(F.bit_or(bits).alias("_word"))
     passes = (address == F.col("_address")) & (F.col("_word").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(words), passes, "left_semi")
-
-
-def _json_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

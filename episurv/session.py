@@ -35,6 +35,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
+def session_copy(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and then ``conf``, which no other job or thread can see or change."""
+    copy = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(conf)).items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 @contextmanager
 def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Give the session other settings for a block. A stream started in it keeps them."""

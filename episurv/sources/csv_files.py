@@ -1,14 +1,20 @@
-"""CSV with a header: the snapshots that this library publishes, and sheets that others keep by hand."""
+"""CSV with a header: the snapshots that this library publishes, and the exports and sheets of others."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, NumericType, StructType
 
 from episurv.functions.dates import parse_day_of_timestamp
 from episurv.functions.numeric import finite
-from episurv.operators.reshape import quoted
+from episurv.functions.text import split_csv_line
+from episurv.operators.guards import DataQualityError
+from episurv.operators.joins import broadcast_if_small
+from episurv.sources.csv_syntax import CSV
+from episurv.sources.folder_names import percent_decoded
+from episurv.sources.split_records import read_records
+from episurv.workspace import materialize
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the value.
 DIALECT = {
@@ -21,6 +27,8 @@ DIALECT = {
 # Spark reads a bare empty field as its null token. With a token that no value holds, a quoted empty field
 # stays empty text. These two code points are reserved by Unicode for such private use.
 UNUSED_NULL_TOKEN = "\ufdd0\ufdd1"
+# Where a record of a sheet stands.
+PLACE = ("file_no", "record_no", "first_line")
 
 
 def write_snapshot(rows: DataFrame, path: str) -> None:
@@ -48,13 +56,18 @@ def read_sheet(
     schema: str,
     titles: Mapping[str, str] | None = None,
     missing: Sequence[str] = (),
-    extra: Sequence[Column] = (),
+    optional: Collection[str] = (),
+    placed: bool = False,
 ) -> DataFrame:
-    """Read the columns of ``schema`` by name from hand-kept CSV files; fail unless they share one header.
+    """Read the columns of ``schema`` by title from CSV files of any size, each against its own header.
+
+    A large file is read by many tasks, even if quoted fields hold line breaks. Lines end in LF or CRLF.
 
     ``titles`` gives a column's title where it differs from its name, and ``missing`` lists texts such as
     'ND' that mean null. Numbers may have thousands separators, dates may have a time, and lists are JSON.
-    What is unreadable is null, as is a bare empty field. ``extra`` columns may draw on a file's metadata.
+    What is unreadable is null, as is a bare empty field. A file that lacks a column is refused, unless the column
+    is ``optional``. If ``placed``, rows begin with the ``file_no`` in order of name, the ``record_no`` after the
+    header and the ``first_line`` of the record, all from 1.
     """
 
     def typed(text: Column, data_type: DataType) -> Column:
@@ -67,10 +80,34 @@ def read_sheet(
             return F.from_json(text, data_type)
         return text.try_cast(data_type)
 
-    titles = titles or {}
+    wanted = StructType.fromDDL(schema)
+    records = read_records(spark, path, CSV)
+    layouts, width = _layouts(records, {name: (titles or {}).get(name, name) for name in wanted.names}, optional)
+    names = [f"field{place}" for place in range(width)]
+    options = {name: str(value) for name, value in DIALECT.items()} | {"nullValue": UNUSED_NULL_TOKEN}
+    fields = F.from_csv("text", ", ".join(f"{name} string" for name in names), options)
+    rows = records.where(F.col("record_no") > 1).join(broadcast_if_small(layouts), "file")
+    # Behind a generator the record is parsed once. Otherwise every later filter would get a parse of its own.
+    parsed = rows.select(*PLACE, "columns", F.inline_outer(F.array(fields))).withColumns(
+        {"record_no": F.col("record_no") - 1, "fields": F.array(names)}
+    )
     columns = [
-        typed(F.col(quoted(titles.get(field.name, field.name))), field.dataType).alias(field.name)
-        for field in StructType.fromDDL(schema)
+        typed(F.get("fields", F.col("columns")[field.name]), field.dataType).alias(field.name) for field in wanted
     ]
-    sheet = spark.read.csv(path, multiLine=True, nullValue=UNUSED_NULL_TOKEN, enforceSchema=False, **DIALECT)
-    return sheet.select(*columns, *extra)
+    return parsed.select(*(PLACE if placed else ()), *columns)
+
+
+def _layouts(records: DataFrame, titles: Mapping[str, str], optional: Collection[str]) -> tuple[DataFrame, int]:
+    """Per file, its ``file_no`` and the places of the wanted ``columns``; and the width of the widest header."""
+    places = [(F.array_position("titles", title) - 1).cast("int").alias(name) for name, title in titles.items()]
+    headers = records.where(F.col("record_no") == 1).select("file", split_csv_line(F.col("text")).alias("titles"))
+    # This window sees one row per file.
+    file_no = F.row_number().over(Window.orderBy(percent_decoded(F.col("file")))).cast("bigint").alias("file_no")
+    layouts = materialize(headers.select("file", file_no, F.struct(places).alias("columns"), "titles"))
+    required = [name for name in titles if name not in optional]
+    lacking = [F.min(F.when(F.col("columns")[name] < 0, F.col("file"))) for name in required]
+    width, *files = layouts.agg(F.max(F.size("titles")), *lacking).first()
+    for name, file in zip(required, files, strict=True):
+        if file is not None:
+            raise DataQualityError(f"{file} has no column titled {titles[name]!r}")
+    return layouts.drop("titles"), width or 1

@@ -38,7 +38,7 @@ def write_in_folders(rows: DataFrame, fields: Sequence[str], order: str | None =
 
 def source_path() -> Column:
     """The path of the file that a row was read from, as the file system spells it."""
-    return _percent_decoded(F.col("_metadata.file_path"))
+    return percent_decoded(F.col("_metadata.file_path"))
 
 
 def path_field(field: str) -> Column:
@@ -48,7 +48,7 @@ def path_field(field: str) -> Column:
     decoded = F.unbase64(F.translate(name, f"-_{ENCODED}", "+/")).cast("string")
     return (
         F.when(name.startswith(ENCODED), decoded)
-        .when(name.contains("%"), _percent_decoded(_percent_decoded(name)))
+        .when(name.contains("%"), percent_decoded(percent_decoded(name)))
         .otherwise(name)
         .alias(field)
     )
@@ -59,7 +59,7 @@ def _to_folder_name(name: Column) -> Column:
     return F.when(name.rlike(r"\A[A-Za-z0-9][A-Za-z0-9_-]*\z"), name).otherwise(encoded)
 
 
-def _percent_decoded(text: Column) -> Column:
-    # A plus sign, or a percent sign that starts no code, stands for itself.
+def percent_decoded(text: Column) -> Column:
+    """A path without its URL encoding. A plus sign, or a percent sign that starts no code, stands for itself."""
     literal = F.regexp_replace(F.replace(text, F.lit("+"), F.lit("%2B")), r"%(?!\p{XDigit}{2})", "%25")
     return F.url_decode(literal)

@@ -1,13 +1,16 @@
 """JSON exports of map layers: documents that hold an array of features.
 
-Map servers export a layer page by page, so documents are small and many. By default they lie one per line,
-which lets Spark split large files; ``multi_line`` reads one document per file, laid out in any way.
+Map servers export a layer page by page, so documents are small and many. By default they lie one per line, and each
+is parsed whole. With ``multi_line``, documents may be laid out in any way and be of any size: many tasks share a
+file, and none holds more than a few megabytes of it, or one feature.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episurv.functions.dates import day_of_epoch_millis
+from episurv.sources.feature_syntax import FEATURES
+from episurv.sources.split_records import read_records
 
 CASE_ATTRIBUTES = """
     object_id bigint, region string, pathogen string, ziptext string, case_count double, updatedate bigint"""
@@ -15,8 +18,13 @@ AREA_PROPERTIES = "area_id bigint, zip string, total_population string, plant st
 
 
 def _read_features(spark: SparkSession, path: str, feature_fields: str, multi_line: bool) -> DataFrame:
-    schema = f"features array<struct<{feature_fields}>>"
-    return spark.read.json(path, schema, multiLine=multi_line, mode="FAILFAST").select(F.inline("features"))
+    """The fields of each feature, and a ``place`` that rises through its document."""
+    if multi_line:
+        feature = F.from_json("text", feature_fields, {"mode": "FAILFAST"})
+        records = read_records(spark, path, FEATURES)
+        return records.select(F.col("record_no").alias("place"), F.inline_outer(F.array(feature)))
+    pages = spark.read.json(path, f"features array<struct<{feature_fields}>>", mode="FAILFAST")
+    return pages.select(F.posexplode("features").alias("place", "feature")).select("place", "feature.*")
 
 
 def read_case_layers(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
@@ -26,6 +34,10 @@ def read_case_layers(spark: SparkSession, path: str, *, multi_line: bool = False
 
 
 def read_area_collections(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
-    """GeoJSON feature collections as a ``zip_areas`` table: each feature's properties and geometry text."""
+    """GeoJSON feature collections as a ``zip_areas`` table: each feature's properties and geometry text.
+
+    A feature without an ``area_id`` gets one from its place, so that the later of two in a collection counts.
+    """
     features = _read_features(spark, path, f"properties struct<{AREA_PROPERTIES}>, geometry string", multi_line)
-    return features.select("properties.*", F.col("geometry").alias("geojson"))
+    areas = features.select("place", "properties.*", F.col("geometry").alias("geojson"))
+    return areas.withColumn("area_id", F.ifnull("area_id", "place")).drop("place")

@@ -7,14 +7,15 @@ A table lies in its input folder in the first of these forms that exists:
 ``<table>/``
     The files as their feed delivers them; see ``LANDED_FORMS``.
 ``<table>.csv``
-    A CSV file, or a folder of them, titled with the table's column names. Lists are written as JSON.
+    A CSV file of any size, or a folder of them, titled with the table's column names in any order. Lists are written
+    as JSON. Arrival times may be absent, and so may the leading id: rows then count in the order of the files.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from episurv.filesystem import exists
 from episurv.sources import csv_files, map_layers, site_files, text_files
@@ -30,6 +31,8 @@ LANDED_FORMS = {
     "wastewater_lineages": site_files.read_lineage_sheets,
     "zip_areas": partial(map_layers.read_area_collections, multi_line=True),
 }
+# An id that is made from a row's place has the file's number above so many bits for the record's.
+RECORD_BITS = 40
 
 
 def table_path(input_dir: str, table: str) -> str:
@@ -55,10 +58,18 @@ def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     if table in LANDED_FORMS and exists(spark, stem):
         return conform(LANDED_FORMS[table](spark, stem), schema)
     if exists(spark, f"{stem}.csv"):
-        return csv_files.read_sheet(spark, f"{stem}.csv", schema)
+        return _read_csv_table(spark, f"{stem}.csv", schema)
     raise FileNotFoundError(f"{input_dir} holds no table {table}")
 
 
+def _read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    leading = StructType.fromDDL(schema)[0]
+    ids = [leading.name] if leading.dataType == LongType() else []
+    rows = csv_files.read_sheet(spark, path, schema, optional=[*ids, "received_at"], placed=True)
+    place = F.shiftleft("file_no", RECORD_BITS) + F.col("record_no")
+    return rows.withColumns({name: F.ifnull(name, place) for name in ids}).drop(*csv_files.PLACE)
+
+
 def stream_table(spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files of a raw table as they land, with its declared schema."""
     if not exists(spark, table_path(input_dir, table)):

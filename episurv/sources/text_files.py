@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from episurv.filesystem import exists, list_names
 from episurv.functions.text import trim_whitespace
-from episurv.sources.csv_files import read_sheet
+from episurv.sources.csv_files import PLACE, read_sheet
 from episurv.sources.folder_names import path_field, source_path
 from episurv.sources.schemas import RAW_TABLES
 
@@ -36,21 +36,22 @@ def read_sample_lists(spark: SparkSession, folder: str) -> DataFrame:
     sheet_folder = f"{folder}/list_name=provider"
     if not any(name.endswith(".csv") for name in list_names(spark, sheet_folder)):
         return ids
-    # A sheet is read by a single task, so this id rises with its lines.
-    place = F.struct(source_path(), F.monotonically_increasing_id()).alias("place")
-    sheet = read_sheet(spark, f"{sheet_folder}/*.csv", "sample_id string, supplied_by string", extra=[place])
+    sheet = read_sheet(spark, f"{sheet_folder}/*.csv", "sample_id string, supplied_by string", placed=True)
     suppliers = sheet.groupBy(trim_whitespace(F.col("sample_id")).alias("sample_id")).agg(
-        F.max_by("supplied_by", "place").alias("supplied_by")
+        F.max_by("supplied_by", F.struct(*PLACE)).alias("supplied_by")
     )
     entries = suppliers.withColumns({"list_name": F.lit("provider"), "entry_id": F.lit(1)})
     return ids.unionByName(entries.where(F.col("sample_id") != ""), allowMissingColumns=True)
 
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under ``<folder>/<feed>/`` as a ``state_case_files`` table."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    """The files under ``<folder>/<feed>/`` as a ``state_case_files`` table.
+
+    Names come from the listing. A file is opened only if its text is asked for and its name passes the filters.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     name = F.substring_index(source_path(), "/", -2)
-    return files.select(name.alias("file_name"), F.col("value").alias("file_text"))
+    return files.select(name.alias("file_name"), F.col("content").cast("string").alias("file_text"))
 
 
 def read_group_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,12 +32,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/episurv-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once and read them back from a table that lasts until the application ends.
 
-    This cuts the lineage like a checkpoint, but later steps can still prune columns and know the true size.
+    This cuts the lineage like a checkpoint, but later steps can still prune columns and know the true size. The
+    table is read through ``spark``, if that is not the rows' own session.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     _remove_on_exit(spark, folder)

@@ -1,7 +1,11 @@
 """Building small inputs, and comparing results."""
 
+import contextlib
+import inspect
+import io
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta
@@ -15,10 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from episurv.cli import JOBS
 from episurv.jobs.sql import with_definitions
 from episurv.sources.publication import Publication
 from episurv.sources.schemas import RAW_TABLES
 
+FOLDER_JOBS = {name: job for name, job in JOBS.items() if "input_dir" in inspect.signature(job).parameters}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
 
 class Interrupted(Exception):
     """Stands for whatever may stop a job."""
@@ -57,6 +65,14 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, contents: Mapping[str, str]) -> str:
+    """Write texts under the given relative paths, with their line ends unchanged."""
+    for name, text in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def run_all(spark: SparkSession, input_dir: str, jobs: Mapping[str, Callable]) -> dict[str, Future[pa.Table]]:
     """Run jobs side by side, which on small inputs is several times faster. Each keeps its own error."""
     with ThreadPoolExecutor(6) as pool:
@@ -87,6 +103,19 @@ def published(spark: SparkSession, output_dir: str, name: str, table: str) -> Da
     return spark.read.parquet(Publication(spark, output_dir, name).current().path(table))
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def shuffle_keys(rows: DataFrame) -> list[str]:
+    """The key columns of each shuffle in the plan."""
+    found = re.findall(r"Exchange hashpartitioning\((.*), \d+\), ", plan_of(rows))
+    return [re.sub(r"#\d+L?", "", keys) for keys in found]
+
+
 def jeffreys_cdf(x: float, k: int, n: int) -> float:
     """The Beta(k + 1/2, n - k + 1/2) distribution, built up term by term from the arcsine law."""
 

@@ -16,18 +16,11 @@ from episurv.sources import csv_files, map_layers, site_files, text_files
 from episurv.sources.folder_names import write_in_folders
 from episurv.sources.regional_tables import read_by_region, write_by_region
 from episurv.workspace import new_folder
-from tests.helpers import published, tuples
+from tests.helpers import published, tuples, write_files
 
 LONG_NAMES = [("Центральная станция аэрации " * 4)[:100], "下水処理場" * 20, "plain" * 60]
 
 
-def write_files(folder, contents):
-    for name, text in contents.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
-    return str(folder)
-
-
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @example([None, "", " ", '"', '""', "\\", '\\"', "a,b", " a ", "#a", "a\nb", "a\r\nb", "\r", "007", "null", "\ufeff"])
 @given(st.lists(st.none() | st.text(' ,"\\\n\r\t#aé\x00'), min_size=50, max_size=100))

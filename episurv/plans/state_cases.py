@@ -5,6 +5,8 @@ schema depends on the dates, and any number of files are read in one scan.
 """
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ STATE_SERIES = Series(("region",), "updatedate")
 SNAPSHOT_NAME = r"\A[^/]*/daily_cases_([0-9]{8})\.csv\z"
 # Places of a line's fields. The first, a state code that may carry the byte-order mark, is not used.
 POPULATION_FIELD, REGION_FIELD, FIRST_DAY_FIELD = 1, 2, 3
+# So many names go into the filter of a scan. More are joined.
+MAX_LISTED_NAMES = 4096
 
 
 def stamp_files(files: DataFrame) -> DataFrame:
@@ -42,6 +46,21 @@ def feed_status(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return feeds.select("feed", "newest.file_name", "newest.snapshot_date", status)
 
 
+def picked_snapshots(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stamped files that ``feed_status`` picks, which it does now and before any text is read.
+
+    The scan of the texts is then filtered by name, so Spark skips other landed files and Parquet row groups. With
+    over ``MAX_LISTED_NAMES`` feeds it is filtered by the endings of fresh names alone, and a join does the rest.
+    """
+    name, days = F.col("file_name"), [settings.as_of - timedelta(days=age) for age in range(settings.snapshot_days)]
+    fresh = files.where(reduce(or_, [name.endswith(f"_{day:%Y%m%d}.csv") for day in days], F.lit(False)))
+    names = feed_status(fresh, settings).select(name).dropna()
+    listed = [row.file_name for row in names.take(MAX_LISTED_NAMES + 1)]
+    if len(listed) > MAX_LISTED_NAMES:
+        return stamp_files(fresh.join(names, "file_name", "left_semi"))
+    return stamp_files(fresh.where(name.isin(listed)))
+
+
 def _by_name_and_place(names: Column) -> Column:
     """The non-null names of an array with their places, sorted."""
     placed = F.transform(names, lambda name, place: F.struct(name.alias("name"), place.alias("place")))
@@ -102,8 +121,8 @@ def curate_state_cases(files: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
     Days before a state's first case are left out. ``days_past`` counts back from the snapshot's date.
     """
-    picked = latest_rows(stamp_files(files).where(_is_fresh(settings)), ["feed"], "snapshot_date")
-    cells = latest_rows(snapshot_cells(spread(picked, "file_name")), STATE_SERIES.row_key, "file_name")
+    picked = spread(picked_snapshots(files, settings), "file_name")
+    cells = latest_rows(snapshot_cells(picked), STATE_SERIES.row_key, "file_name")
     new_cases = F.col("new_cases").cast("double")
     return cells.select(
         *STATE_SERIES.row_key,

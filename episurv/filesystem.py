@@ -3,6 +3,7 @@
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +13,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same place wherever it is used."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = hadoop_path(spark, path)
@@ -32,6 +39,25 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless one is there, and say whether this call did. Of several at once, one succeeds.
+
+    That holds on local and mounted disks, on HDFS, and on object stores with conditional writes.
+    """
+    file_system, location = hadoop_path(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop would look and then create, whereas Java leaves both to the operating system.
+        file_system.mkdirs(location.getParent())
+        return spark._jvm.java.io.File(file_system.makeQualified(location).toUri()).createNewFile()
+    try:
+        create_empty_file(spark, path)
+    except Py4JJavaError:
+        if file_system.exists(location):
+            return False
+        raise
+    return True
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, and fail if one is there."""
     file_system, location = hadoop_path(spark, path)

@@ -3,8 +3,8 @@
 Each stored table has a ledger beside it with what the table alone has forgotten, such as rejected records and
 the ids that won. Only the samples or ZIP codes that the new rows name are worked out again, and ledger and
 table change in one commit. A merge that is interrupted has therefore changed nothing, and one that is
-repeated changes nothing more. Edits to the lists, lookups or ZIP areas reach the other rows only with a
-rebuild.
+repeated changes nothing more. Of two that overlap, the slower fails and is run again. Edits to the lists,
+lookups or ZIP areas reach the other rows only with a rebuild.
 """
 
 from datetime import datetime
@@ -108,6 +108,7 @@ def merge_sequences(
     events = sequences.sample_events(metadata, calls, settings, sequences.origin_fields(settings))
 
     arrived = materialize(sequences.sample_ledger(events))
+    seen = store.publication.newest_number()
     known = store.read(SAMPLE_LEDGER, matching=arrived.select("sample_key"))
     ledger = materialize(sequences.sample_ledger(known.unionByName(arrived)))
     kept = sequences.screen_ledger(ledger, lists, settings).where("is_sequence")
@@ -116,7 +117,7 @@ def merge_sequences(
     changes = upserts.unionByName(withdrawn.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
 
     before = store.read(SEQUENCES)
-    store.commit({SAMPLE_LEDGER: ledger, SEQUENCES: changes})
+    store.commit({SAMPLE_LEDGER: ledger, SEQUENCES: changes}, after=seen)
     compared = compare_versions(before, store.read(SEQUENCES), SEQUENCES.keys)
     return compared.withColumn("row", F.coalesce("after", "before")).select("sample_id", "action", "row.*")
 
@@ -137,6 +138,7 @@ def merge_zip_cases(
     inputs, store = RawInputs(spark, input_dir, settings), _zip_case_store(spark, output_dir, settings)
     arrived = zip_cases.zip_levels(_received(inputs, "case_reports", received_since, received_before))
     touched = materialize(arrived.select(*ZIP_SERIES.keys).distinct())
+    seen = store.publication.newest_number()
     known = store.read(LEVEL_LEDGER, matching=touched)
     levels = materialize(zip_cases.newest_levels(known.unionByName(arrived), ZIP_SERIES))
 
@@ -147,7 +149,8 @@ def merge_zip_cases(
         {
             LEVEL_LEDGER: levels.join(arrived, ZIP_SERIES.row_key, "left_semi"),
             ZIP_CASES: changes.select(*ZIP_CASES.keys, "after.*"),
-        }
+        },
+        after=seen,
     )
 
     def moved(count: str) -> Column:

@@ -1,13 +1,17 @@
 """Replace a set of tables at one stroke.
 
-Every run writes a new version folder and then creates an empty marker file of the same name::
+Every run writes a new version folder, claims its number and then creates an empty marker file of its name::
 
     <folder>/00000002-full-<id>/<table>/part-...
+    <folder>/_claimed/00000002
     <folder>/_published/00000002-full-<id>
 
 Readers follow the markers. They see all tables of one run or none, a run that stops leaves nothing that they
 can reach, and a query that is already running keeps its files. Nothing is renamed, so this also holds on
-object stores. One job at a time may write to a folder.
+object stores.
+
+Runs that overlap want the same number, and only one can create the claim. The others fail and are simply run again,
+so none replaces a version that it has not seen. A claim is no lock: that of a run which stopped is just skipped.
 """
 
 import uuid
@@ -18,10 +22,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from episurv.filesystem import create_empty_file, list_names
+from episurv.filesystem import claim, create_empty_file, list_names
 from episurv.workspace import new_folder
 
 MARKERS = "_published"
+CLAIMS = "_claimed"
+
+
+class OverlappingRunError(RuntimeError):
+    """Another run published to the same output while this one was working."""
 
 
 @dataclass(frozen=True)
@@ -78,16 +87,31 @@ class Publication:
             raise FileNotFoundError(f"nothing has been published in {self.folder}")
         return versions[-1]
 
+    def newest_number(self) -> int:
+        """The number of the newest published version; 0 before the first run."""
+        return max(self._numbers(self._markers), default=0)
+
     @contextmanager
-    def new_version(self, *, full: bool = True) -> Iterator[Version]:
-        """Yield a version to write to, and publish it if the block ends without an error."""
-        number = max((version.number for version in self.live_versions()), default=0) + 1
+    def new_version(self, *, full: bool = True, after: int | None = None) -> Iterator[Version]:
+        """Yield a version to write to, and publish it if the block ends without an error and no other run came first.
+
+        A run that read this output before the block passes as ``after`` the ``newest_number`` from before that read.
+        """
+        after = self.newest_number() if after is None else after
+        number = max([after, *self._numbers(self._claims)]) + 1
         version = Version(self.folder, f"{number:08d}-{'full' if full else 'changes'}-{uuid.uuid4().hex}")
         yield version
+        is_claimed = self.newest_number() == after and claim(self.spark, f"{self._claims}/{number:08d}")
+        # A skipped claim may be that of a run which only paused. Each of the two looks for the other's file after
+        # creating its own, so at least one of them notices.
+        if not is_claimed or self.newest_number() != after:
+            raise OverlappingRunError(f"another run published to {self.folder} first; run this one again")
         create_empty_file(self.spark, f"{self._markers}/{version.name}")
+        if max(self._numbers(self._claims)) > number:
+            raise OverlappingRunError(f"another run overtook this one in {self.folder}; run this one again")
 
     def obsolete_paths(self, needed: Collection[str] | None = None) -> list[str]:
-        """The markers and folders of replaced or abandoned versions, for a retention job to remove.
+        """The markers, claims and folders of replaced or abandoned versions, for a retention job to remove.
 
         They are not removed here, since only their owner knows when the last reader has finished. If
         ``needed`` names the versions that the newest one builds on, the others count as replaced too.
@@ -97,13 +121,21 @@ class Publication:
             return []
         if needed is not None:
             live = [version for version in live if version.name in needed or version == live[-1]]
-        return [
+        versions = [
             f"{parent}/{name}"
             for parent in (self._markers, self.folder)
             for name in list_names(self.spark, parent)
             if name[:8].isdigit() and int(name[:8]) <= live[-1].number and Version(self.folder, name) not in live
         ]
+        return versions + [f"{self._claims}/{n:08d}" for n in self._numbers(self._claims) if n < live[-1].number]
+
+    def _numbers(self, folder: str) -> list[int]:
+        return [int(name[:8]) for name in list_names(self.spark, folder)]
 
     @property
     def _markers(self) -> str:
         return f"{self.folder}/{MARKERS}"
+
+    @property
+    def _claims(self) -> str:
+        return f"{self.folder}/{CLAIMS}"

@@ -70,10 +70,15 @@ class TableStore:
             stacks = [stacks[row[0]] for row in matching.select(table.bucket(len(stacks))).distinct().collect()]
         return self._overlay(table, stacks, matching)
 
-    def commit(self, changes: Mapping[StoredTable, DataFrame]) -> None:
-        """Insert, replace or delete rows, given at most once per key, in every table."""
+    def commit(self, changes: Mapping[StoredTable, DataFrame], after: int | None = None) -> None:
+        """Insert, replace or delete rows, given at most once per key, in every table.
+
+        If the changes were worked out from stored rows, pass the publication's ``newest_number`` from before those
+        were read as ``after``. The commit then fails rather than undo one that came in between.
+        """
+        after = self.publication.newest_number() if after is None else after
         layers = self._layers()
-        with self.publication.new_version(full=not self.publication.live_versions()) as version:
+        with self.publication.new_version(full=after == 0, after=after) as version:
             for table in self.tables:
                 stacks = layers[table.name]
                 self._add_layers(table, changes[table], stacks, version, "changes")

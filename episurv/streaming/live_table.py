@@ -114,4 +114,5 @@ class LiveTable(ABC):
         # Written out, the batch runs through the state store just once. Its size is then known as well, and
         # the upserts get adaptive execution, which the session of a stateful stream has switched off.
         with temporary_table(self.spark, batch) as rows:
-            self.store.commit(self.upserts(rows))
+            seen = self.store.publication.newest_number()
+            self.store.commit(self.upserts(rows), after=seen)

@@ -59,23 +59,42 @@ def simplify_outline(outline: Column, tolerance: float) -> Column:
 
     @F.arrow_udf(OUTLINE)
     def simplify(outlines: pa.Array) -> pa.Array:
-        polygons = outlines.flatten()
-        rings = polygons.flatten()
-        points = rings.flatten()
-        values, x_places = points.flatten().to_numpy(), _offsets(points)[:-1]
-        xy = np.column_stack([values[x_places], values[x_places + 1]])
-
-        kept = _douglas_peucker(xy, _offsets(rings), tolerance)
-        kept_before = np.concatenate([[0], np.cumsum(kept)])
-        point_offsets = 2 * np.arange(kept_before[-1] + 1)
-        nested = pa.array(xy[kept].ravel())
-        for offsets in (point_offsets, kept_before[_offsets(rings)], _offsets(polygons), _offsets(outlines)):
-            nested = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), nested)
-        return nested
+        xy, (ring_offsets, _, _) = unnest_points(outlines)
+        return keep_points(outlines, _douglas_peucker(xy, ring_offsets, tolerance))
 
     return simplify(outline)
 
 
+def unnest_points(outlines: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The x and y of all points of a batch of drawable outlines, and the offsets of rings, polygons and outlines."""
+    polygons = outlines.flatten()
+    rings = polygons.flatten()
+    points = rings.flatten()
+    values, x_places = points.flatten().to_numpy(), _offsets(points)[:-1]
+    return np.column_stack([values[x_places], values[x_places + 1]]), [*map(_offsets, (rings, polygons, outlines))]
+
+
+def keep_points(outlines: pa.Array, kept: np.ndarray) -> pa.Array:
+    """The outlines with only the ``kept`` among ``unnest_points``."""
+    xy, (ring_offsets, *outer_offsets) = unnest_points(outlines)
+    kept_before = np.concatenate([[0], np.cumsum(kept)])
+    nested = pa.array(xy[kept].ravel())
+    for offsets in (2 * np.arange(kept_before[-1] + 1), kept_before[ring_offsets], *outer_offsets):
+        nested = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), nested)
+    return nested
+
+
+def farthest_between(xy: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For stretches with inner points, the earliest that lies farthest from the segment of the ends, and how far."""
+    sizes = last - first - 1
+    starts = np.cumsum(sizes) - sizes
+    stretch = np.repeat(np.arange(len(sizes)), sizes)
+    inner = np.arange(len(stretch)) + (first + 1 - starts)[stretch]
+    distance = _distance_to_segment(xy[inner], xy[first][stretch], xy[last][stretch])
+    greatest = np.maximum.reduceat(distance, starts)
+    return np.minimum.reduceat(np.where(distance == greatest[stretch], inner, len(xy)), starts), greatest
+
+
 def _offsets(lists: pa.Array) -> np.ndarray:
     """Where each list starts among the flattened values, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
@@ -88,13 +107,7 @@ def _douglas_peucker(xy: np.ndarray, ring_offsets: np.ndarray, tolerance: float)
     kept[first] = kept[last] = True
     while (is_open := last - first > 1).any():
         first, last = first[is_open], last[is_open]
-        sizes = last - first - 1
-        starts = np.cumsum(sizes) - sizes
-        stretch = np.repeat(np.arange(len(sizes)), sizes)
-        inner = np.arange(len(stretch)) + (first + 1 - starts)[stretch]
-        distance = _distance_to_segment(xy[inner], xy[first][stretch], xy[last][stretch])
-        greatest = np.maximum.reduceat(distance, starts)
-        farthest = np.minimum.reduceat(np.where(distance == greatest[stretch], inner, len(xy)), starts)
+        farthest, greatest = farthest_between(xy, first, last)
         split = greatest > tolerance
         kept[farthest[split]] = True
         first, last = np.append(first[split], farthest[split]), np.append(farthest[split], last[split])

@@ -1,4 +1,4 @@
-"""Jobs: functions of ``(spark, input_dir, ...)`` that return a DataFrame.
+"""Jobs: functions of ``(spark, input_dir, ...)`` that return a DataFrame. Those of ``exports`` take a file.
 
 A job that has an ``output_dir`` parameter also publishes tables or reports there, or in a new folder under
 ``spark.checkpoint.dir`` if none is given.

@@ -1,13 +1,19 @@
 """The ZIP outlines from which the map of wastewater catchments is drawn."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episurv.functions.geometry import is_drawable, parse_outline, point_count, simplify_outline
+from episurv.functions.topology import outline_fault, simplify_validly
+from episurv.operators.partitioning import spread
 from episurv.plans.lookups import current_areas
 
 # In degrees: about 200 metres.
 TOLERANCE = 0.002
+# The tolerance of each level of detail of the map.
+LEVELS = {"detail": TOLERANCE, "overview": 0.02}
 
 
 def parse_areas(zip_areas: DataFrame) -> DataFrame:
@@ -42,3 +48,27 @@ def simplify_areas(areas: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         .withColumns({"points_before": point_count(outline), "outline": simplify_outline(outline, tolerance)})
         .select("zip", "plant", "outline", "points_before", point_count(outline).alias("points_after"))
     )
+
+
+def check_areas(areas: DataFrame) -> DataFrame:
+    """Those of ``parse_areas`` that can be drawn, each with the ``fault`` that makes it invalid, if any."""
+    drawable = spread(areas.where(F.col("problem").isNull()), "zip")
+    return drawable.select("zip", "plant", "outline", outline_fault(F.col("outline")).alias("fault"))
+
+
+def invalid_areas(checked: DataFrame) -> DataFrame:
+    """Those of ``check_areas`` that are invalid, with the reason and a point at which to look."""
+    return checked.where(F.col("fault").isNotNull()).select("zip", "plant", "fault.*")
+
+
+def levels_of_detail(checked: DataFrame, levels: Mapping[str, float] = LEVELS) -> DataFrame:
+    """Each of ``check_areas`` at each ``level``, simplified so that it stays valid. An invalid one is left as it is."""
+    outline, was_valid = F.col("outline"), F.col("fault").isNull()
+    simplified = [
+        F.struct(F.lit(level).alias("level"), simplify_validly(outline, was_valid, tolerance).alias("outline"))
+        for level, tolerance in levels.items()
+    ]
+    measured = checked.withColumns({"was_valid": was_valid, "points_before": point_count(outline)})
+    return measured.select("zip", "plant", "was_valid", "points_before", F.inline(F.array(simplified))).select(
+        "zip", "level", "plant", "was_valid", "outline", "points_before", point_count(outline).alias("points_after")
+    )

@@ -36,6 +36,11 @@ RAW_TABLES = {
         advantage string, advantage_interval string""",
 }
 
+# What a lab's export says about each submission, without the id and the arrival time that landing adds.
+METADATA_EXPORT = """
+    sample_id string, collection_date string, location string, authors string, originating_lab string,
+    zipcode string, host string, percent_coverage_cds double"""
+
 CURATED_TABLES = {
     "sequences": """
         sample_id string, collection_date date, zipcode string, epiweek date, days_past int,
@@ -47,6 +52,6 @@ CURATED_TABLES = {
 
 SGTF_FITS = """
     region string, first_date date, n_days int, params array<double>, stderr array<double>, sse double,
-    converged boolean"""
+    converged boolean, error_factor array<double>"""
 
 VARIANT_REVISIONS = "region string, epiweek date, family string, as_of date, sequences bigint, delta bigint"

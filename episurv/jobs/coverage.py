@@ -18,7 +18,7 @@ def seqs_per_case(
 ) -> DataFrame:
     """Daily and cumulative reported cases beside sequenced samples, per region."""
     inputs = open_inputs(spark, input_dir, settings)
-    return coverage.seqs_per_case(inputs.cases.where(selection.of_cases()), inputs.selected(selection))
+    return coverage.seqs_per_case(inputs.selected_cases(selection), inputs.selected(selection))
 
 
 def seqs_per_case_filtered(
@@ -29,8 +29,8 @@ def seqs_per_case_filtered(
 ) -> DataFrame:
     """Cases beside sequences under the dashboard's filters, for every region and for each of its ZIP codes."""
     inputs = open_inputs(spark, input_dir, settings)
-    places = replace(selection, window_days=None).of_cases()
-    return coverage.seqs_per_case_by_place(inputs.cases.where(places), selection.of_cases(), inputs.selected(selection))
+    of_all_days = inputs.selected_cases(replace(selection, window_days=None))
+    return coverage.seqs_per_case_by_place(of_all_days, selection.of_cases(), inputs.selected(selection))
 
 
 def weekly_sampling_fraction(
@@ -45,8 +45,7 @@ def zip_weekly_sampling_fraction(
 ) -> DataFrame:
     """The share of reported cases that was sequenced, per ZIP code and week."""
     inputs = open_inputs(spark, input_dir, settings)
-    cases = inputs.zip_cases.where(selection.of_cases())
-    return coverage.zip_weekly_sampling_fraction(cases, inputs.selected(selection))
+    return coverage.zip_weekly_sampling_fraction(inputs.selected_zip_cases(selection), inputs.selected(selection))
 
 
 def zip_summary(
@@ -54,7 +53,7 @@ def zip_summary(
 ) -> DataFrame:
     """Sequences and cases per ZIP code, most sequenced first within each region."""
     inputs = open_inputs(spark, input_dir, settings)
-    return coverage.zip_summary(inputs.zip_cases.where(selection.of_cases()), inputs.selected(selection))
+    return coverage.zip_summary(inputs.selected_zip_cases(selection), inputs.selected(selection))
 
 
 def top_zips_by_recency(

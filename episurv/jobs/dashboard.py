@@ -1,6 +1,6 @@
-"""The job that publishes the tables behind the dashboard's pages, and the reader that a page uses."""
+"""The tables behind the dashboard's pages, and the answers to filtered requests for the sequencing page."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 
 from episurv.jobs.inputs import RawInputs, open_inputs
 from episurv.jobs.steps import run_together
-from episurv.plans import coverage, growth_reports, lineages, mpox, sgtf, variants, wastewater
+from episurv.operators.guards import DataQualityError, require_unique
+from episurv.operators.joins import broadcast_if_small
+from episurv.plans import coverage, growth_reports, lineages, mpox, page_requests, sgtf, variants, wastewater
+from episurv.plans.selection import Selection
 from episurv.settings import DEFAULTS, Settings
-from episurv.sources.publication import Publication
+from episurv.sources.clustered import Scope
+from episurv.sources.curated import last_refresh, read_curated, write_curated_parquet
+from episurv.sources.publication import Publication, Version
 from episurv.sources.regional_tables import read_by_region, write_by_region
+from episurv.sources.tables import conform
 from episurv.workspace import materialize
 
 DASHBOARD = "dashboard"
+# Requests for up to so many regions name them to the scans. For more, the scans take every region.
+MAX_NAMED_REGIONS = 64
 
 
 def _page_tables(inputs: RawInputs) -> dict[str, Callable[[], DataFrame]]:
@@ -69,3 +77,60 @@ def publish_dashboard_tables(
 def read_page_table(spark: SparkSession, output_dir: str, table: str, region: str | None = None) -> DataFrame:
     """One table of the newest publication, for one region or for all."""
     return read_by_region(spark, Publication(spark, output_dir, DASHBOARD).current().path(table), region)
+
+
+def sequencing_page_requests(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    requests: DataFrame | Mapping[str, Selection] | None = None,
+    selection: Selection | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Answer filtered requests for the sequencing page, charts and filter menus together, from stored tables.
+
+    ``requests`` are selections by name, or rows with a ``region``, a ``request`` name and any of ``window_days``,
+    ``provider``, ``sequencer`` and the list ``zipcodes``. A single request may be given as ``selection``. By default
+    every region makes its three usual ones.
+
+    The tables are those of the refresh that the settings name, or else are stored first. Only the files that can
+    hold the requested regions and days are opened.
+    """
+    inputs = RawInputs(spark, input_dir, settings)
+    version = _stored_tables(inputs, output_dir)
+    if selection is not None:
+        requests = {"selection": selection}
+    elif requests is None:
+        requests = page_requests.usual_requests(read_curated(spark, version, "sequences"), settings)
+    asked = _stored_requests(spark, requests)
+    scope = _scope_of(asked)
+    sequences, cases = (read_curated(spark, version, table, scope) for table in ("sequences", "cases"))
+    return page_requests.answer_requests(broadcast_if_small(asked), sequences, cases, inputs.lookups)
+
+
+def _stored_tables(inputs: RawInputs, output_dir: str | None) -> Version:
+    if inputs.settings.refreshed_dir:
+        return last_refresh(inputs.spark, inputs.settings.refreshed_dir)
+    tables = {"sequences": inputs.sequences, "cases": inputs.cases}
+    with Publication(inputs.spark, output_dir, "page_tables").new_version() as version:
+        run_together(inputs.spark, [partial(write_curated_parquet, version, *table) for table in tables.items()])
+    return version
+
+
+def _stored_requests(spark: SparkSession, requests: DataFrame | Mapping[str, Selection]) -> DataFrame:
+    rows = page_requests.request_rows(spark, requests) if isinstance(requests, Mapping) else requests
+    known = conform(rows, page_requests.REQUEST_SCHEMA)
+    if unknown := set(rows.columns) - set(known.columns):
+        raise DataQualityError(f"requests have no filter {sorted(unknown)}")
+    stored = materialize(known.distinct())
+    if not stored.where(F.col("region").isNull()).isEmpty():
+        raise DataQualityError("every request needs a region")
+    require_unique(stored, page_requests.REQUEST, "the list of requests")
+    return stored
+
+
+def _scope_of(requests: DataFrame) -> Scope:
+    """The regions and days that answer all requests."""
+    regions = [row.region for row in requests.select("region").distinct().take(MAX_NAMED_REGIONS + 1)]
+    widest = F.when(F.bool_and(F.col("window_days").isNotNull()), F.max("window_days"))
+    return Scope(regions if len(regions) <= MAX_NAMED_REGIONS else None, requests.agg(widest).first()[0])

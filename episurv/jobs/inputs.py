@@ -9,6 +9,7 @@ from episurv.operators.joins import broadcast_if_small
 from episurv.plans import lookups, mpox, prevalence, sequences, sgtf, state_cases, wastewater, zip_cases
 from episurv.plans.selection import Selection
 from episurv.settings import DEFAULTS, Settings
+from episurv.sources.clustered import Scope
 from episurv.sources.curated import last_refresh, read_curated
 from episurv.sources.publication import Version
 from episurv.sources.tables import read_table
@@ -60,19 +61,26 @@ class RawInputs:
         contested = sequences.contested_samples(self["sample_metadata"], self["sample_lists"], self.settings)
         return broadcast_if_small(materialize(contested))
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """The newest submission of each sample, parsed, with its origin."""
+        return sequences.newest_records(self["sample_metadata"], self.settings, sequences.origin_fields(self.settings))
+
+    @cached_property
+    def calls(self) -> DataFrame:
+        """The newest lineage call of each sample."""
+        return sequences.newest_calls(self["lineage_calls"], self.settings)
+
     @cached_property
     def sequences(self) -> DataFrame:
         """The sequences table."""
-        return sequences.curate_sequences(
-            self["sample_metadata"], self["lineage_calls"], self["sample_lists"], self.lookups, self.settings
-        )
+        return sequences.curate_sequences(self.records, self.calls, self["sample_lists"], self.lookups, self.settings)
 
     @cached_property
     def samples(self) -> DataFrame:
         """The sequences for a job that needs no labs, and so no scan of the long author lists."""
-        return sequences.called_samples(
-            self["sample_metadata"], self["lineage_calls"], self["sample_lists"], self.settings
-        )
+        records = sequences.newest_records(self["sample_metadata"], self.settings)
+        return sequences.called_samples(records, self.calls, self["sample_lists"], self.settings)
 
     def selected(self, selection: Selection) -> DataFrame:
         """The ``samples`` that pass a selection."""
@@ -102,6 +110,14 @@ class RawInputs:
         """The cases table."""
         return state_cases.stack_cases(self.zip_cases, self.state_cases)
 
+    def selected_cases(self, selection: Selection) -> DataFrame:
+        """The ``cases`` that pass a selection."""
+        return self.cases.where(selection.of_cases())
+
+    def selected_zip_cases(self, selection: Selection) -> DataFrame:
+        """The ``zip_cases`` that pass a selection."""
+        return self.zip_cases.where(selection.of_cases())
+
     @cached_property
     def catchment_rates(self) -> DataFrame:
         """Smoothed daily cases per wastewater catchment."""
@@ -139,15 +155,19 @@ class RawInputs:
 
 
 class CuratedInputs(RawInputs):
-    """Inputs whose sequences and cases are read from the last refresh instead of being rebuilt."""
+    """Inputs whose sequences and cases are read from the last refresh instead of being rebuilt.
+
+    A selection opens only the files that can hold its region and days.
+    """
 
     @cached_property
-    def _version(self) -> Version:
+    def version(self) -> Version:
+        """The published version that holds the tables."""
         return last_refresh(self.spark, self.settings.refreshed_dir)
 
     @cached_property
     def sequences(self) -> DataFrame:
-        return read_curated(self.spark, self._version, "sequences")
+        return read_curated(self.spark, self.version, "sequences")
 
     @cached_property
     def samples(self) -> DataFrame:
@@ -155,12 +175,25 @@ class CuratedInputs(RawInputs):
 
     @cached_property
     def cases(self) -> DataFrame:
-        return read_curated(self.spark, self._version, "cases")
+        return read_curated(self.spark, self.version, "cases")
 
     @cached_property
     def zip_cases(self) -> DataFrame:
         return self.cases.where(F.col("grain") == "zip").drop("grain")
 
+    def selected(self, selection: Selection) -> DataFrame:
+        return self._scan("sequences", selection).where(selection.of_sequences())
+
+    def selected_cases(self, selection: Selection) -> DataFrame:
+        return self._scan("cases", selection).where(selection.of_cases())
+
+    def selected_zip_cases(self, selection: Selection) -> DataFrame:
+        return self.selected_cases(selection).where(F.col("grain") == "zip").drop("grain")
+
+    def _scan(self, table: str, selection: Selection) -> DataFrame:
+        regions = None if selection.region is None else [selection.region]
+        return read_curated(self.spark, self.version, table, Scope(regions, selection.window_days))
+
 
 def open_inputs(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, region: str | None = None

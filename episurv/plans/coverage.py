@@ -101,7 +101,8 @@ def zip_weekly_sampling_fraction(zip_cases: DataFrame, sequences: DataFrame) ->
     return _weekly_fraction(daily.where("reports_cases"), ZIP_DAYS)
 
 
-def _zip_coverage(zip_cases: DataFrame, sequences: DataFrame, keys: list[str]) -> DataFrame:
+def zip_coverage(zip_cases: DataFrame, sequences: DataFrame, keys: list[str]) -> DataFrame:
+    """Sequences over the latest case total, for each value of ``keys``, which end in ``ziptext``, that has cases."""
     totals = zip_cases.groupBy(*keys).agg(latest_non_null("case_count", "updatedate"))
     counts = _by_zip(sequences).groupBy(*keys).agg(F.count("*").alias("sequences"))
     sequenced = or_zero(F.col("sequences"))
@@ -113,7 +114,7 @@ def _zip_coverage(zip_cases: DataFrame, sequences: DataFrame, keys: list[str]) -
 
 def zip_summary(zip_cases: DataFrame, sequences: DataFrame) -> DataFrame:
     """Sequences over total cases for every ZIP code that reports cases, ranked within its region."""
-    coverage = _zip_coverage(zip_cases, sequences, ["region", "ziptext"])
+    coverage = zip_coverage(zip_cases, sequences, ["region", "ziptext"])
     return number_large_groups(coverage, ["region"], _most_sequenced_first())
 
 
@@ -127,5 +128,5 @@ def top_zips_by_recency(
         return copies.where(F.col("days_past") <= F.col("window_days"))
 
     keys = ["region", "window_days"]
-    coverage = _zip_coverage(per_window(zip_cases), per_window(sequences), [*keys, "ziptext"])
+    coverage = zip_coverage(per_window(zip_cases), per_window(sequences), [*keys, "ziptext"])
     return top_k(coverage.where(F.col("sequences") > 0), keys, _most_sequenced_first(), limit)

@@ -30,6 +30,11 @@ class Selection:
         """Whether it filters by provider or sequencer."""
         return self.provider is not None or self.sequencer is not None
 
+    @property
+    def zip_list(self) -> list[str]:
+        """The chosen ZIP codes, whether one was given or several."""
+        return [self.zipcodes] if self.zipcodes and isinstance(self.zipcodes, str) else list(self.zipcodes)
+
     def of_sequences(self) -> Column:
         """The condition on the sequences table."""
         return self._condition("zipcode", region=self.region, provider=self.provider, sequencer=self.sequencer)
@@ -43,8 +48,7 @@ class Selection:
         if self.window_days is not None:
             conditions.append(F.col("days_past") <= self.window_days)
         if self.zipcodes:
-            zipcodes = [self.zipcodes] if isinstance(self.zipcodes, str) else self.zipcodes
-            conditions.append(F.col(zip_column).isin(*zipcodes))
+            conditions.append(F.col(zip_column).isin(self.zip_list))
         return reduce(and_, conditions, F.lit(True))
 
 

@@ -20,11 +20,13 @@ from episurv.functions.text import (
 )
 from episurv.operators.joins import join_per_key
 from episurv.operators.latest import latest_rows
+from episurv.operators.timeseries import Series
 from episurv.plans.lookups import LAB_ALIASES, PROVIDER_ALIASES, with_lookup
 from episurv.settings import DEFAULTS, Settings
 
 ACCEPTED = "ok"
 EXCLUDED_LIST, PUBLIC_LAB_LIST, PROVIDER_LIST = "excluded", "public_lab", "provider"
+SAMPLE_HISTORY = Series(("sample_key",), "as_of")
 
 
 def _key(name: str, settings: Settings) -> Column:
@@ -100,6 +102,11 @@ def newest_records(metadata: DataFrame, settings: Settings = DEFAULTS, carry: Se
     return latest_rows(keyed_records(metadata, settings, carry), ["sample_key"], "record_id")
 
 
+def newest_calls(calls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The last of each sample's ``keyed_calls``."""
+    return latest_rows(keyed_calls(calls, settings), ["sample_key"], "call_id")
+
+
 def with_verdict(newest: DataFrame, sample_lists: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``epiweek`` and ``verdict`` to ``newest_records``."""
     flagged = _with_exclusions(newest, sample_lists, settings)
@@ -199,33 +206,23 @@ def _call_failed(settings: Settings) -> Column:
 
 
 def called_samples(
-    metadata: DataFrame,
-    calls: DataFrame,
-    sample_lists: DataFrame,
-    settings: Settings = DEFAULTS,
-    carry: Sequence[Column] = (),
+    records: DataFrame, calls: DataFrame, sample_lists: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The accepted samples with their newest lineage call, unless it failed, and their age.
+    """Those of ``newest_records`` that are accepted, with their ``newest_calls``, unless these failed, and their age.
 
     ``days_past`` counts back from the newest accepted sample of any region, even if its call failed.
     """
-    records = newest_records(metadata, settings, carry)
     newest_day = keep_accepted(records, sample_lists, settings).agg(F.max("collection_date")).scalar()
-    newest_calls = latest_rows(keyed_calls(calls, settings), ["sample_key"], "call_id")
-    called = records.join(newest_calls, "sample_key", "left").where(~_call_failed(settings))
+    called = records.join(calls, "sample_key", "left").where(~_call_failed(settings))
     samples = keep_accepted(called, sample_lists, settings)
     return samples.withColumn("days_past", F.datediff(newest_day, "collection_date"))
 
 
 def curate_sequences(
-    metadata: DataFrame,
-    calls: DataFrame,
-    sample_lists: DataFrame,
-    lookups: DataFrame,
-    settings: Settings = DEFAULTS,
+    records: DataFrame, calls: DataFrame, sample_lists: DataFrame, lookups: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The sequences table: ``called_samples`` with their sequencer and provider."""
-    samples = called_samples(metadata, calls, sample_lists, settings, origin_fields(settings))
+    """The sequences table: ``called_samples`` with their sequencer and provider. Records need ``origin_fields``."""
+    samples = called_samples(records, calls, sample_lists, settings)
     return attribute_samples(samples, sample_lists, lookups, settings).select(
         "sample_id",
         "collection_date",
@@ -259,6 +256,26 @@ def sample_ledger(events: DataFrame) -> DataFrame:
     return events.groupBy("sample_key").agg(F.max("record").alias("record"), F.max("call").alias("call"))
 
 
+def ledger_history(
+    metadata: DataFrame, calls: DataFrame, known_from: Column, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every state of the ``sample_ledger`` of a key, from the day ``as_of`` and ``until`` the next day with news.
+
+    ``known_from`` gives the day from which a raw row counts. The present state has a null ``until``.
+    """
+    row_key, day, kinds = SAMPLE_HISTORY.row_key, [known_from.alias("as_of")], ("record", "call")
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*row_key, F.struct(rows.drop(*row_key).columns).alias(name))
+
+    events = packed(keyed_records(metadata, settings, day), "record").unionByName(
+        packed(keyed_calls(calls, settings, day), "call"), allowMissingColumns=True
+    )
+    daily = events.groupBy(*row_key).agg(*[F.max(kind).alias(kind) for kind in kinds])
+    newest = {kind: F.max(kind).over(SAMPLE_HISTORY.so_far) for kind in kinds}
+    return daily.withColumns(newest | {"until": F.lead("as_of").over(SAMPLE_HISTORY.ordered)})
+
+
 def screen_ledger(ledger: DataFrame, sample_lists: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The parsed samples of a ``sample_ledger``; ``is_sequence`` says which belong in the sequences table."""
     submitted = ledger.where(F.col("record").isNotNull())

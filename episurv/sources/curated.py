@@ -1,10 +1,12 @@
 """The sequences and cases tables that a refresh publishes.
 
-Each is there twice: as CSV for the dashboard and for people, and as Parquet for further Spark jobs.
+Each is there twice: as CSV for the dashboard and for people, and as clustered Parquet for page requests and
+further Spark jobs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from episurv.sources.clustered import WHOLE_TABLE, Scope, read_clustered, write_clustered
 from episurv.sources.csv_files import read_snapshot, write_snapshot
 from episurv.sources.publication import Publication, Version
 from episurv.sources.schemas import CURATED_TABLES
@@ -20,14 +22,20 @@ def last_refresh(spark: SparkSession, output_dir: str) -> Version:
 
 def write_curated(version: Version, table: str, rows: DataFrame) -> DataFrame:
     """Write both forms of a curated table and return a scan of the Parquet one."""
-    written = version.write(f"parquet/{table}", rows)
+    written = write_curated_parquet(version, table, rows)
     write_snapshot(written, version.path(table))
     return written
 
 
-def read_curated(spark: SparkSession, version: Version, table: str) -> DataFrame:
-    """Read the Parquet form of a curated table."""
-    return version.read(spark, f"parquet/{table}", CURATED_TABLES[table])
+def write_curated_parquet(version: Version, table: str, rows: DataFrame) -> DataFrame:
+    """Write the Parquet form of a curated table and return a scan of it."""
+    write_clustered(rows, version.path(f"parquet/{table}"))
+    return read_curated(rows.sparkSession, version, table)
+
+
+def read_curated(spark: SparkSession, version: Version, table: str, scope: Scope = WHOLE_TABLE) -> DataFrame:
+    """Read the Parquet form of a curated table, or some regions and days of it."""
+    return read_clustered(spark, version.path(f"parquet/{table}"), CURATED_TABLES[table], scope)
 
 
 def read_curated_csv(spark: SparkSession, version: Version, table: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,28 @@ def logistic_mixture(day: Column, params: Column, waves: Sequence[Wave]) -> Colu
     return finite(sum(terms[1:], terms[0]))
 
 
+def mixture_gradient(day: Column, params: Column, waves: Sequence[Wave]) -> list[Column]:
+    """The derivatives of ``logistic_mixture`` by each wave's initial log odds and by its rate."""
+    gradient = []
+    for place, wave in enumerate(waves):
+        share, rate, own_day = params[2 * place], params[2 * place + 1], day - wave.delay
+        log_odds = F.log(share) - F.log1p(-share) + rate * own_day
+        slope = wave.sign / (2 + 2 * F.cosh(log_odds))
+        gradient += [slope, slope * own_day]
+    return gradient
+
+
+def mixture_stderr(gradient: Sequence[Column], error_factor: Column) -> Column:
+    """The standard error of a fitted mixture where it has the given ``mixture_gradient``, by the delta method.
+
+    ``error_factor`` lists, row by row, the upper triangle of an R for which R'R is the covariance of the log odds and
+    rates. The error is the length of R times the gradient, and is the same however the waves are parametrised.
+    """
+    entries = (error_factor[place] for place in count())
+    products = [sum(next(entries) * slope for slope in gradient[row:]) for row in range(len(gradient))]
+    return finite(F.sqrt(sum(product**2 for product in products)))
+
+
 def doubling_time(rate: Column) -> Column:
     """The days in which the odds double at a daily rate; negative for a decline, null for none."""
     return F.try_divide(F.lit(math.log(2)), rate)

@@ -7,6 +7,8 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 PER_100K = 100_000
+# A 95% interval reaches so many standard errors either way.
+Z_95 = 1.96
 
 
 def finite(value: Column) -> Column:

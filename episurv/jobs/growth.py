@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episurv.jobs.inputs import open_inputs
+from episurv.jobs.inputs import RawInputs, open_inputs
 from episurv.jobs.steps import report
-from episurv.plans import growth_reports, lineage_growth, sgtf
+from episurv.plans import backtest, growth_reports, lineage_growth, sgtf
 from episurv.settings import DEFAULTS, Settings
 from episurv.sources.publication import Publication, Version
 from episurv.sources.schemas import SGTF_FITS
@@ -38,40 +38,54 @@ def _publish_fits(spark: SparkSession, output_dir: str | None, name: str, fits:
 def fit_sgtf_mixture(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit five logistic waves to each region's failure share, save the fits and report the unconverged."""
     fits = sgtf.fit_mixture(sgtf_daily(spark, input_dir))
-    return _publish_fits(spark, output_dir, SAVED_FIT, fits).drop("first_date")
+    return _publish_fits(spark, output_dir, SAVED_FIT, fits).drop("first_date", "error_factor")
+
+
+def _mixture_fits(spark: SparkSession, raw_dir: str, fit_dir: str | None) -> DataFrame:
+    if fit_dir is None:
+        return sgtf.fit_mixture(sgtf_daily(spark, raw_dir))
+    return Publication(spark, fit_dir, SAVED_FIT).current().read(spark, "parameters", SGTF_FITS)
 
 
 def project_sgtf_curve(
-    spark: SparkSession, input_dir: str, fit_dir: str | None = None, days: int = sgtf.PROJECTION_DAYS
+    spark: SparkSession, input_dir: str, fit_dir: str | None = None, days: int = sgtf.PROJECTION_DAYS, origin: int = 1
 ) -> DataFrame:
     """Each region's fitted failure curve with its band.
 
     ``fit_dir`` is the output folder of an earlier ``fit_sgtf_mixture``; without it the curves are fitted anew.
+    ``origin`` is the number, 0 or 1, of the first projected day.
     """
-    if fit_dir is None:
-        fits = sgtf.fit_mixture(sgtf_daily(spark, input_dir))
-    else:
-        fits = Publication(spark, fit_dir, SAVED_FIT).current().read(spark, "parameters", SGTF_FITS)
-    return sgtf.project_curve(fits, days)
+    return sgtf.project_curve(_mixture_fits(spark, input_dir, fit_dir), days, origin=origin)
+
+
+def sgtf_confidence_band(
+    spark: SparkSession, input_dir: str, fit_dir: str | None = None, days: int = sgtf.PROJECTION_DAYS, origin: int = 0
+) -> DataFrame:
+    """Each region's fitted failure curve with a pointwise 95% confidence band from the fit's full covariance.
+
+    The parameters are those of ``project_sgtf_curve``, but days count from 0 unless ``origin`` says 1.
+    """
+    return sgtf.confidence_band(_mixture_fits(spark, input_dir, fit_dir), days, origin)
 
 
 def sgtf_estimates(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, origin: int = 1
 ) -> DataFrame:
     """The newest wave's growth and its 50% and 99% dates per region, with lower and upper bounds.
 
-    The daily shares, parameters, curves and estimates of this one fit are published together.
+    The daily shares, parameters, curves and estimates of this one fit are published together. ``origin`` is the
+    number, 0 or 1, of the first projected day.
     """
     with Publication(spark, output_dir, "sgtf").new_version() as version:
         fits = _save_fits(version, sgtf.fit_mixture(version.write("daily", sgtf_daily(spark, input_dir))))
-        curve = version.write("curve", sgtf.project_curve(fits))
+        curve = version.write("curve", sgtf.project_curve(fits, origin=origin))
         return version.write("estimates", sgtf.estimates(fits, curve, settings.latest_wave_after))
 
 
-def growth_captions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def growth_captions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, origin: int = 1) -> DataFrame:
     """Each region's growth estimates as display texts of the form 'value (low–high)'."""
     fits = materialize(sgtf.fit_mixture(sgtf_daily(spark, input_dir)))
-    return sgtf.captions(sgtf.estimates(fits, sgtf.project_curve(fits), settings.latest_wave_after))
+    return sgtf.captions(sgtf.estimates(fits, sgtf.project_curve(fits, origin=origin), settings.latest_wave_after))
 
 
 def fit_sgtf_latest_wave(
@@ -93,6 +107,19 @@ def fit_lineage_growth(
     return _publish_fits(spark, output_dir, "lineage_growth", fits).drop("converged")
 
 
+def backtest_lineage_projections(
+    spark: SparkSession,
+    input_dir: str,
+    window_days: int = lineage_growth.FITTED_DAYS,
+    projection_days: int = lineage_growth.PROJECTED_DAYS,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Score the lineage shares projected on the first day of each past month against those sequenced later."""
+    inputs = RawInputs(spark, input_dir, settings)
+    tables = [inputs[table] for table in ("sample_metadata", "lineage_calls", "sample_lists")]
+    return backtest.score_projections(*tables, settings, window_days, projection_days)
+
+
 def fit_wastewater_advantage(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, resamples: int = 1000, seed: int = 0
 ) -> DataFrame:

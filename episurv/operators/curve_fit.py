@@ -31,7 +31,8 @@ def fit_logistic_mixtures(
 
     ``start`` and the resulting ``params`` and ``stderr`` list the initial share and rate of each wave.
     ``stderr`` is null if the points do not determine every parameter. ``converged`` says that changing one
-    parameter by 1% cannot lower ``sse``, the sum of squared residuals, by 0.1%.
+    parameter by 1% cannot lower ``sse``, the sum of squared residuals, by 0.1%. ``error_factor`` holds the whole
+    covariance, as ``functions.growth.mixture_stderr`` takes it, and is null where ``stderr`` is.
     """
     signs = np.array([wave.sign for wave in waves], float)
     delays = np.array([wave.delay for wave in waves], float)
@@ -39,7 +40,7 @@ def fit_logistic_mixtures(
     def fit(day: np.ndarray, share: np.ndarray) -> tuple:
         return _fit_mixture(day[:, None] - delays, signs, share, np.array(start, float))
 
-    schema = "params array<double>, stderr array<double>, sse double, converged boolean"
+    schema = "params array<double>, stderr array<double>, sse double, converged boolean, error_factor array<double>"
     return _fit_each_series(points, keys, fit, schema, least_points=len(start) + 1)
 
 
@@ -137,18 +138,24 @@ def _fit_mixture(days: np.ndarray, signs: np.ndarray, share: np.ndarray, start:
     nudges = 1 + 0.01 * np.vstack([np.eye(len(params)), -np.eye(len(params))])
     converged = not any(sse_at(params * nudge) < 0.999 * sse for nudge in nudges)
     _, jacobian = _curve(theta_of(params), days, signs)
-    stderr = _standard_errors(jacobian, sse) * np.where(is_share, params * (1 - params), 1)
-    return params, stderr if np.isfinite(stderr).all() else None, sse, converged
+    factor = _error_factor(jacobian, sse)
+    stderr = np.hypot.reduce(factor, axis=0) * np.where(is_share, params * (1 - params), 1)
+    if not np.isfinite(stderr).all():
+        return params, None, sse, converged, None
+    return params, stderr, sse, converged, factor[np.triu_indices(len(params))]
 
 
-def _standard_errors(jacobian: np.ndarray, sse: float) -> np.ndarray:
-    """The roots of the diagonal of inverse(J'J) * sse / (n - p), or NaN if J'J has no inverse."""
+def _error_factor(jacobian: np.ndarray, sse: float) -> np.ndarray:
+    """An upper triangular R such that R'R is the covariance inverse(J'J) * sse / (n - p); NaN if there is none.
+
+    Parameters are so closely correlated that a variance summed from the covariance itself would cancel to noise.
+    """
     points, parameters = jacobian.shape
     norms = np.linalg.norm(jacobian, axis=0)
     _, singular, directions = np.linalg.svd(jacobian / np.where(norms > 0, norms, 1), full_matrices=False)
     if singular[-1] <= singular[0] * points * np.finfo(float).eps:
-        return np.full(parameters, np.nan)
-    return np.linalg.norm(directions / singular[:, None], axis=0) / norms * np.sqrt(sse / (points - parameters))
+        return np.full((parameters, parameters), np.nan)
+    return np.linalg.qr(directions / singular[:, None], mode="r") / norms * np.sqrt(sse / (points - parameters))
 
 
 def _fit_single(day: np.ndarray, share: np.ndarray) -> tuple:

@@ -1,10 +1,13 @@
 """How fast each lineage is gaining on the others in its region, among patients and in wastewater."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episurv.functions.captions import estimate_text, percent_text
 from episurv.functions.growth import transmission_increase
+from episurv.functions.numeric import Z_95
 from episurv.operators.joins import join_per_key
 from episurv.operators.logistic_trend import bootstrap_rate, daily_profiles, fit_trend
 from episurv.operators.partitioning import spread
@@ -14,7 +17,9 @@ from episurv.plans.prevalence import lineage_shares
 from episurv.workspace import materialize
 
 LINEAGE = ["region", "lineage"]
-Z_95 = 1.96
+# A clinical trend is fitted to so many days, and carried so many days further.
+FITTED_DAYS = 112
+PROJECTED_DAYS = 21
 # Days from one infection to the next, which turn a daily rate in wastewater into an advantage.
 WASTEWATER_SERIAL_INTERVAL = 3.1
 # A trend in wastewater needs detections on at least this many days.
@@ -25,24 +30,32 @@ def _fitted_share(days_ahead: int) -> Column:
     return 1 / (1 + F.exp(-F.col("trend.log_odds") - F.col("trend.rate") * days_ahead))
 
 
-def clinical_growth(sequences: DataFrame, window_days: int = 112, projection_days: int = 21) -> DataFrame:
+def clinical_growth(
+    sequences: DataFrame,
+    window_days: int = FITTED_DAYS,
+    projection_days: int = PROJECTED_DAYS,
+    within: Sequence[str] = ("region",),
+    weight: str | None = None,
+) -> DataFrame:
     """The daily growth rate of each lineage seen in the last ``window_days``, with its 95% Wald interval.
 
     ``est_proportion`` is its fitted share on the newest collection day. Sequences arrive weeks late, so
-    ``now_proportion`` carries the trend ``projection_days`` further.
+    ``now_proportion`` carries the trend ``projection_days`` further. A lineage competes with the others ``within``
+    its group, and a row stands for one sequence or for as many as the column ``weight`` says.
     """
+    lineage, rows = [*within, "lineage"], F.count("*") if weight is None else F.sum(weight)
     recent_age = F.when(F.col("days_past") <= window_days, F.col("days_past")).alias("days_past")
-    counts = with_known_lineage(sequences).groupBy(*LINEAGE, recent_age).agg(F.count("*").alias("weight"))
+    counts = with_known_lineage(sequences).groupBy(*lineage, recent_age).agg(rows.alias("weight"))
     counts, is_recent = materialize(counts), F.col("days_past").isNotNull()
     established = (
-        counts.groupBy(LINEAGE)
+        counts.groupBy(lineage)
         .agg(F.sum("weight").alias("total_count"), F.sum(F.when(is_recent, F.col("weight"))).alias("recent_count"))
         .where(F.col("total_count") > MIN_SEQUENCES)
     )
     rate, margin = F.col("trend.rate"), Z_95 * F.col("trend.stderr")
-    profiles = daily_profiles(counts.where(is_recent), ["region"], "lineage", window_days)
+    profiles = daily_profiles(counts.where(is_recent), within, "lineage", window_days)
     return (
-        profiles.join(established, LINEAGE)
+        profiles.join(established, lineage)
         .withColumn("trend", fit_trend(F.col("own"), F.col("total")))
         .select(
             *established.columns,

@@ -8,9 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episurv.functions.captions import day_text, estimate_text, number_text, percent_text
-from episurv.functions.growth import Wave, doubling_time, logistic_mixture, transmission_increase
+from episurv.functions.growth import (
+    Wave,
+    doubling_time,
+    logistic_mixture,
+    mixture_gradient,
+    mixture_stderr,
+    transmission_increase,
+)
 from episurv.functions.intervals import jeffreys_interval
-from episurv.functions.numeric import ratio_or_zero
+from episurv.functions.numeric import Z_95, finite, ratio_or_zero
 from episurv.operators.curve_fit import fit_logistic_mixtures, fit_single_logistics
 from episurv.operators.partitioning import spread
 from episurv.operators.smoothing import savgol_smooth
@@ -76,10 +83,21 @@ def fit_mixture(daily: DataFrame) -> DataFrame:
     return fit_logistic_mixtures(points, ["region", "first_date"], WAVES, START)
 
 
-def project_curve(fits: DataFrame, days: int = PROJECTION_DAYS, shifts: Sequence[float] = BAND_SHIFTS) -> DataFrame:
-    """Each fitted curve on days 1 to ``days``, with the curves of its parameters shifted either way.
+def _projected_days(fits: DataFrame, days: int, origin: int) -> DataFrame:
+    """Each fit on so many days from its ``first_date``, whose number ``ndays`` is ``origin``."""
+    if origin not in (0, 1):
+        raise ValueError("the first projected day counts as 0 or as 1")
+    numbered = fits.withColumn("ndays", F.explode(F.sequence(F.lit(origin), F.lit(origin + days - 1))))
+    return numbered.withColumn("date", F.date_add("first_date", F.col("ndays") - origin))
 
-    The band shows how sensitive the curve is. It is no confidence interval and may cross the curve.
+
+def project_curve(
+    fits: DataFrame, days: int = PROJECTION_DAYS, shifts: Sequence[float] = BAND_SHIFTS, origin: int = 1
+) -> DataFrame:
+    """Each fitted curve on so many days, with the curves of its parameters shifted either way.
+
+    The band shows how sensitive the curve is. It is no confidence interval and may cross the curve. The fit counts
+    a region's first day as 1, so with ``origin`` 0 every value is dated one day later.
     """
     shift = F.zip_with("stderr", F.array(*[F.lit(float(size)) for size in shifts]), lambda e, s: e * s)
     curves = {
@@ -87,17 +105,27 @@ def project_curve(fits: DataFrame, days: int = PROJECTION_DAYS, shifts: Sequence
         "fit_lower": F.zip_with("params", shift, lambda param, step: param + step),
         "fit_upper": F.zip_with("params", shift, lambda param, step: param - step),
     }
-    day = F.col("ndays")
+    values = [logistic_mixture(F.col("ndays"), F.col(name), WAVES).alias(name) for name in curves]
+    shifted = spread(fits, "region").withColumns(curves)
+    return _projected_days(shifted, days, origin).select("region", "date", "ndays", *values)
+
+
+def confidence_band(fits: DataFrame, days: int = PROJECTION_DAYS, origin: int = 1) -> DataFrame:
+    """Each fitted curve on the days of ``project_curve``, with its standard error and a pointwise 95% band.
+
+    The errors of a wave's start and rate largely cancel, which only the full covariance shows. The level is nominal:
+    it takes residuals to be independent, and those of a smoothed share are not. Nothing is clipped to 0 and 1, and a
+    fit without standard errors has no band.
+    """
+    day, params, fitted = F.col("ndays"), F.col("params"), F.col("fit_y")
+    slopes = {f"slope{place}": slope for place, slope in enumerate(mixture_gradient(day, params, WAVES))}
+    margin = Z_95 * F.col("fit_se")
     return (
-        spread(fits, "region")
-        .withColumns(curves)
-        .withColumn("ndays", F.explode(F.sequence(F.lit(1), F.lit(days))))
-        .select(
-            "region",
-            F.date_add("first_date", day - 1).alias("date"),
-            day,
-            *[logistic_mixture(day, F.col(name), WAVES).alias(name) for name in curves],
-        )
+        _projected_days(spread(fits, "region"), days, origin)
+        .withColumns(slopes | {"fit_y": logistic_mixture(day, params, WAVES)})
+        .withColumn("fit_se", mixture_stderr([*map(F.col, slopes)], F.col("error_factor")))
+        .withColumns({"ci_lower": finite(fitted - margin), "ci_upper": finite(fitted + margin)})
+        .select("region", "date", "ndays", "fit_y", "fit_se", "ci_lower", "ci_upper")
     )
 
 

@@ -13,10 +13,9 @@ from episurv.functions.dates import epiweek_start
 from episurv.operators.timeseries import DAYS_PER_WEEK, Series, running_total
 from episurv.plans.lineages import with_known_lineage
 from episurv.plans.lookups import OTHER, VARIANTS_OF_CONCERN, with_lookup
-from episurv.plans.sequences import keyed_calls, keyed_records, screen_ledger
+from episurv.plans.sequences import ledger_history, screen_ledger
 from episurv.settings import DEFAULTS, Settings
 
-SAMPLE_SUNDAYS = Series(("sample_key",), "as_of")
 COUNT_SUNDAYS = Series(("region", "epiweek", "family"), "as_of")
 
 
@@ -27,7 +26,8 @@ def count_revisions(
 
     A Sunday knows the rows that arrived before it began. The lists and lookups are taken as they are today.
     """
-    screened = screen_ledger(_standings(metadata, calls, settings), sample_lists, settings)
+    next_sunday = F.date_add(epiweek_start(F.col("received_at").cast("date")), DAYS_PER_WEEK)
+    screened = screen_ledger(ledger_history(metadata, calls, next_sunday, settings), sample_lists, settings)
     counted = with_known_lineage(screened.where("is_sequence"))
     signs = {"as_of": 1, "until": -1}
     moves = [F.struct(F.col(day).alias("as_of"), F.lit(sign).alias("delta")) for day, sign in signs.items()]
@@ -47,19 +47,3 @@ def counts_as_of(revisions: DataFrame, day: date) -> DataFrame:
     """From ``count_revisions``, the counts above 0 as known on the last Sunday up to a day."""
     known = revisions.where(F.col("as_of") <= day).groupBy(*COUNT_SUNDAYS.keys)
     return known.agg(F.sum("delta").alias("sequences")).where(F.col("sequences") > 0)
-
-
-def _standings(metadata: DataFrame, calls: DataFrame, settings: Settings) -> DataFrame:
-    """Each sample's newest ``record`` and ``call`` from the Sunday ``as_of`` and ``until`` the next with news."""
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*SAMPLE_SUNDAYS.row_key, F.struct(rows.drop(*SAMPLE_SUNDAYS.row_key).columns).alias(name))
-
-    sunday = [F.date_add(epiweek_start(F.col("received_at").cast("date")), DAYS_PER_WEEK).alias("as_of")]
-    events = packed(keyed_records(metadata, settings, sunday), "record").unionByName(
-        packed(keyed_calls(calls, settings, sunday), "call"), allowMissingColumns=True
-    )
-    kinds = ("record", "call")
-    weekly = events.groupBy(*SAMPLE_SUNDAYS.row_key).agg(*[F.max(kind).alias(kind) for kind in kinds])
-    newest = {kind: F.max(kind).over(SAMPLE_SUNDAYS.so_far) for kind in kinds}
-    return weekly.withColumns(newest | {"until": F.lead("as_of").over(SAMPLE_SUNDAYS.ordered)})

@@ -4,13 +4,16 @@ import math
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from episurv.jobs import growth
 from episurv.jobs.sql import equivalent_sql
 from episurv.operators import curve_fit
 from episurv.operators.curve_fit import fit_logistic_mixtures, fit_single_logistics
-from episurv.plans.sgtf import BAND_SHIFTS, START, WAVES
+from episurv.plans.sgtf import BAND_SHIFTS, START, WAVES, confidence_band
 from tests.helpers import assert_same_rows, jeffreys_cdf, published, run_sql, sql_frame, tuples
 
 WAVE_START = date(2023, 7, 1)
@@ -122,6 +125,62 @@ def test_curve_estimates_and_captions_agree_with_the_fit(spark, input_dir, tmp_p
             )
 
 
+def derivatives(t, p):
+    """By the logarithm of each parameter, from a step into the complex plane, which loses no digits."""
+    return np.array([mixture(t, p * (1 + 1e-30j * unit)).imag * 1e30 for unit in np.eye(10)])
+
+
+def test_the_confidence_band_follows_from_the_full_covariance(spark, generated_dir, tmp_path):
+    regions = smoothed_by_region(generated_dir)
+    fits = growth.fit_sgtf_mixture(spark, generated_dir, str(tmp_path)).collect()
+    bands = growth.sgtf_confidence_band(spark, generated_dir).toArrow()
+    assert_same_rows(growth.sgtf_confidence_band(spark, generated_dir, fit_dir=str(tmp_path)), bands)
+    assert bands.num_rows == 1500 * len(fits) > 0
+    for fit in fits:
+        band, p = bands.to_pandas().query("region == @fit.region").sort_values("ndays"), np.array(fit.params)
+        fitted, projected = derivatives(regions[fit.region].ndays.to_numpy(), p), derivatives(np.arange(1500), p)
+        covariance = np.linalg.inv(fitted @ fitted.T) * fit.sse / (fit.n_days - 10)
+        variances = np.einsum("it,ij,jt->t", projected, covariance, projected)
+        np.testing.assert_allclose(band.fit_y, mixture(np.arange(1500), p), atol=1e-12)
+        np.testing.assert_allclose(band.fit_se, np.sqrt(variances), rtol=1e-5, atol=1e-12)
+        np.testing.assert_allclose(band.ci_lower, band.fit_y - 1.96 * band.fit_se, atol=1e-12)
+        np.testing.assert_allclose(band.ci_upper, band.fit_y + 1.96 * band.fit_se, atol=1e-12)
+        uncorrelated = np.linalg.norm(projected.T * fit.stderr / p, axis=1)
+        assert uncorrelated.max() > 3 * band.fit_se.max()
+
+
+def test_the_confidence_band_covers_95_percent_of_simulated_curves(spark):
+    truth = mixture(np.arange(1, 731), [0.003, 0.19, 2e-5, 0.11, 1e-7, 0.09, 1e-8, 0.07, 3e-11, 0.05])
+    noise = np.random.default_rng(0).normal(0, 0.03, (200, 730))
+    points = pd.DataFrame(truth + noise, columns=range(1, 731)).stack().rename_axis(["region", "day"]).rename("share")
+    fits = fit_logistic_mixtures(spark.createDataFrame(pa.table(points.reset_index())), ["region"], WAVES, START)
+    band = confidence_band(fits.withColumn("first_date", F.lit(WAVE_START)), 730).toArrow().to_pandas()
+    is_covered = (band.ci_lower <= truth[band.ndays - 1]) & (truth[band.ndays - 1] <= band.ci_upper)
+    is_changing = np.abs(np.gradient(truth))[band.ndays - 1] > 0.002
+    assert 0.93 < is_covered[is_changing].mean() < 0.97 and 0.92 < is_covered.mean() < 0.97
+
+
+def test_a_fit_without_standard_errors_has_a_curve_but_no_band(spark, odd_dir):
+    has_errors = {fit.region: fit.stderr is not None for fit in growth.fit_sgtf_mixture(spark, odd_dir).collect()}
+    assert not all(has_errors.values())
+    for region, _, _, fitted, *band in growth.sgtf_confidence_band(spark, odd_dir, days=200).collect():
+        assert fitted is not None and (has_errors[region] or band == [None] * 3)
+        assert None in band or band[1] <= fitted <= band[2]
+
+
+def test_counting_from_zero_dates_everything_one_day_later(spark, generated_dir):
+    for job in (growth.project_sgtf_curve, growth.sgtf_confidence_band):
+        from_one, from_zero = (job(spark, generated_dir, origin=origin) for origin in (1, 0))
+        assert tuples(from_zero, "region", "date") == tuples(from_one, "region", "date")
+        later = from_one.where("ndays < 1500").withColumn("date", F.date_add("date", 1))
+        assert_same_rows(from_zero.where("ndays > 0"), later)
+    from_one, from_zero = (growth.sgtf_estimates(spark, generated_dir, origin=origin) for origin in (1, 0))
+    delayed = from_one.withColumns({day: F.date_add(day, 1) for day in ("date50", "date99")})
+    assert_same_rows(from_zero.where("bound = 'estimate'"), delayed.where("bound = 'estimate'"))
+    with pytest.raises(ValueError, match="0 or as 1"):
+        growth.project_sgtf_curve(spark, generated_dir, origin=2)
+
+
 def test_single_curves_are_recovered_and_limits_are_refused(spark):
     t = np.arange(1, 101)
     known = {"rising": (0.08, 60), "falling": (-0.5, 20.5), "early": (0.03, 250), "steep": (3, 50.3)}

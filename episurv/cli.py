@@ -11,26 +11,40 @@ import yaml
 from pyspark.sql import DataFrame
 
 from episurv import streaming
-from episurv.jobs import coverage, dashboard, growth, ingest, lineages, merge, timeliness, validation, wastewater
+from episurv.jobs import (
+    archive,
+    coverage,
+    dashboard,
+    exports,
+    growth,
+    ingest,
+    lineages,
+    merge,
+    timeliness,
+    validation,
+    wastewater,
+)
 from episurv.operators.guards import DataQualityError
 from episurv.plans.selection import EVERYTHING, Selection, Sites
 from episurv.session import build_session
 from episurv.settings import DEFAULTS, Settings
+from episurv.sources.publication import OverlappingRunError
 
+AREAS = (ingest, exports, validation, merge, archive, coverage, lineages, wastewater, growth, timeliness, dashboard)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (ingest, validation, merge, coverage, lineages, wastewater, growth, timeliness, dashboard)
+    for module in AREAS
     for name, job in vars(module).items()
     if inspect.isfunction(job)
     and job.__module__ == module.__name__
-    and "input_dir" in inspect.signature(job).parameters
+    and inspect.signature(job).parameters.keys() & {"input_dir", "input_file"}
 }
 LIVE_TABLES = {live.table.name: live for live in streaming.LiveTable.__subclasses__()}
 
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--input", required=True, help="folder of the raw tables")
+    common.add_argument("--input", required=True, help="folder of the raw tables, or the file of a job that takes one")
     common.add_argument("--settings", help="YAML file of the settings that differ from the defaults")
     common.add_argument("--as-of", type=date.fromisoformat, help="the day from which cases and snapshots are aged")
     common.add_argument("--master", help="Spark master, if not given by spark-submit")
@@ -117,5 +131,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("episurv").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (DataQualityError, FileNotFoundError) as error:
+    except (DataQualityError, FileNotFoundError, OverlappingRunError) as error:
         raise SystemExit(f"episurv: {error}") from error

@@ -2,13 +2,12 @@
 
 import pytest
 
-from episurv.cli import JOBS
 from episurv.jobs.sql import DEFINITIONS, equivalent_sql
-from tests.helpers import assert_same_rows, run_all, run_sql
+from tests.helpers import FOLDER_JOBS, assert_same_rows, run_all, run_sql
 
-STATED = {name: job for name, job in JOBS.items() if name in DEFINITIONS}
+STATED = {name: job for name, job in FOLDER_JOBS.items() if name in DEFINITIONS}
 # A merge needs a stored table, and the validation has a row per check whatever the input.
-ROWS_FOLLOW_INPUT = {name: job for name, job in JOBS.items() if not name.startswith(("merge_", "validate_"))}
+ROWS_FOLLOW_INPUT = {name: job for name, job in FOLDER_JOBS.items() if not name.startswith(("merge_", "validate_"))}
 
 
 @pytest.fixture(scope="module")

@@ -1,7 +1,5 @@
 """The properties of the physical plans on which scaling depends."""
 
-import contextlib
-import io
 import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -10,18 +8,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from episurv.cli import JOBS
-from episurv.jobs import coverage, inputs, lineages, wastewater
+from episurv.jobs import coverage, dashboard, inputs, lineages, wastewater
 from episurv.jobs.inputs import RawInputs
 from episurv.operators.joins import broadcast_if_small, join_per_key
 from episurv.plans import sequences
 from episurv.plans.selection import Selection, Sites
 from episurv.session import session_conf
+from tests.helpers import FOLDER_JOBS, NO_BROADCAST, plan_of, shuffle_keys
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 # A window's definition lists its partition columns first, then its sort order and its frame.
 UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|[^,]* NULLS )"
 JOBS_WITH_PYTHON = {
+    "backtest_lineage_projections",
     "build_catchment_map",
     "ct_trend_band",
     "fit_lineage_growth",
@@ -31,24 +29,13 @@ JOBS_WITH_PYTHON = {
     "growth_captions",
     "project_sgtf_curve",
     "publish_dashboard_tables",
+    "sgtf_confidence_band",
     "sgtf_estimates",
     "sgtf_weekly",
     "variant_share_intervals",
 }
 
 
-def plan_of(rows, mode="simple"):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
-def shuffle_keys(rows):
-    """The key columns of each shuffle in the plan."""
-    found = re.findall(r"Exchange hashpartitioning\((.*), \d+\), ", plan_of(rows))
-    return [re.sub(r"#\d+L?", "", keys) for keys in found]
-
-
 @pytest.fixture(scope="module")
 def plans_of_large_inputs(spark, odd_dir, tmp_path_factory):
     """Per job, the plans of its result and of all that it writes, when no table is small enough to broadcast."""
@@ -64,18 +51,19 @@ def plans_of_large_inputs(spark, odd_dir, tmp_path_factory):
     def run(job):
         context.setLocalProperty("job", job)
         store = [str(tmp_path_factory.mktemp(job))] if job.startswith("merge_") else []
-        plans[job].append(JOBS[job](spark, odd_dir, *store)._jdf.queryExecution().simpleString())
+        plans[job].append(FOLDER_JOBS[job](spark, odd_dir, *store)._jdf.queryExecution().simpleString())
 
     with pytest.MonkeyPatch.context() as patch, session_conf(spark, NO_BROADCAST), ThreadPoolExecutor(6) as pool:
-        patch.setattr(inputs, "broadcast_if_small", lambda table: broadcast_if_small(table, max_bytes=0))
-        for form in ("parquet", "csv", "text"):
+        for module in (inputs, dashboard):
+            patch.setattr(module, "broadcast_if_small", lambda table: broadcast_if_small(table, max_bytes=0))
+        for form in ("parquet", "csv", "text", "saveAsTable"):
             patch.setattr(DataFrameWriter, form, noting(getattr(DataFrameWriter, form)))
-        list(pool.map(run, JOBS))
-    assert plans.keys() == JOBS.keys()
+        list(pool.map(run, FOLDER_JOBS))
+    assert plans.keys() == FOLDER_JOBS.keys()
     return {job: "\n".join(parts) for job, parts in plans.items()}
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", FOLDER_JOBS)
 def test_no_job_crosses_tables_forces_a_broadcast_or_needs_python_for_plain_work(plans_of_large_inputs, job):
     plan = plans_of_large_inputs[job]
     assert not re.search("Cartesian|Broadcast|BatchEvalPython", plan)

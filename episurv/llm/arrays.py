@@ -1,5 +1,6 @@
 """NumPy and Arrow idioms for ragged data: many short runs that lie end to end in one array."""
 
+import ctypes
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -13,6 +14,12 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 CHUNK_BYTES = 4 << 20
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers, one to one."""
+    product = values * GOLDEN
+    return (product ^ product >> np.uint64(32)) * GOLDEN
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each run starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -52,3 +59,32 @@ def byte_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offset_buffer, data = column.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[column.offset : column.offset + len(column) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The runs of bytes between 64-bit offsets as a column, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def text_windows(texts: pa.Array, may_cut_before: np.ndarray) -> Iterator[tuple[slice, pa.Array]]:
+    """Cut a column into windows of about ``CHUNK_BYTES``, within a text if need be: some rows, and a piece of each.
+
+    ``may_cut_before`` says for each value of a byte whether a piece may start with it. A null text is empty.
+    """
+    data, offsets = byte_runs(texts)
+    start = first = 0
+    while first < len(texts):
+        stop = min(start + CHUNK_BYTES, len(data))
+        end_row = len(texts) if stop == len(data) else np.searchsorted(offsets, stop)
+        while len(ahead := may_cut_before[data[stop : min(stop + 4096, offsets[end_row])]]) and not ahead[0]:
+            stop += ahead.argmax() or len(ahead)
+        pieces = byte_strings(data[start:stop], offsets[first : end_row + 1].clip(start, stop) - start)
+        yield slice(first, end_row), pieces.view(pa.large_string()).cast(pa.string())
+        start, first = stop, end_row - (stop < offsets[end_row])
+
+
+def release_memory() -> None:
+    """Hand the memory that a task has freed back to the system. Its worker lives on, beside those of later stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

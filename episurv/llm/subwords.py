@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from episurv.llm.arrays import GOLDEN, chunk_slices, expand_ranges, offsets_of, sum_runs
+from episurv.llm.arrays import chunk_slices, expand_ranges, mix, offsets_of, sum_runs
 
 
 class Words(NamedTuple):
@@ -78,16 +78,11 @@ def hash_subwords(words: Words, orders: Sequence[int], bucket_bits: int) -> Bags
     present = np.zeros(buckets.shape, bool)
     hashes = np.zeros(total, np.uint64)
     for order in range(1, max(orders) + 1):
-        hashes = _mix(hashes + characters[order - 1 : order - 1 + total])
+        hashes = mix(hashes + characters[order - 1 : order - 1 + total])
         if order in orders:
             buckets[:, orders.index(order)], present[:, orders.index(order)] = hashes >> shift, remaining >= order
-    whole = sum_runs(_mix(_mix(characters[:total]) + remaining.astype(np.uint64)), offsets)
+    whole = sum_runs(mix(mix(characters[:total]) + remaining.astype(np.uint64)), offsets)
     firsts = offsets[:-1][lengths > 0]
-    buckets[firsts, -1], present[firsts, -1] = _mix(whole[lengths > 0]) >> shift, True
+    buckets[firsts, -1], present[firsts, -1] = mix(whole[lengths > 0]) >> shift, True
     counts = (lengths > 0) + sum(np.maximum(lengths - order + 1, 0) for order in orders)
     return Bags(words, buckets[present], offsets_of(counts))
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    product = values * GOLDEN
-    return (product ^ product >> np.uint64(32)) * GOLDEN

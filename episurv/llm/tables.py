@@ -5,12 +5,22 @@ from pyspark.sql import functions as F
 
 from episurv.sources.tables import table_path
 
+# Spark sends Python up to 64 MB at a time, and keeps several buffers of that size per task outside its heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def read_corpus_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark``, ``embeddings`` or ``conversations``."""
+    """Read ``documents``, ``labels``, ``benchmark``, ``embeddings`` or ``conversations``, in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(input_dir, table))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time from now on, unless the session has a size of its own."""
+    if BATCH_BYTES_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

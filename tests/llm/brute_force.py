@@ -1,8 +1,9 @@
-"""What the deduplicating operators must find, worked out in the plainest way."""
+"""What the operators must find, worked out in the plainest way."""
 
+import math
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import regex
@@ -62,3 +63,40 @@ def contained_items(docs: list[tuple], items: list[tuple], threshold: float = 0.
         present[doc_id].update(*[shingles(words, width) for width in widths])
     shares = {(d, i, len(item & doc) / len(item)) for d, doc in present.items() for i, item in wanted.items() if item}
     return {match for match in shares if match[2] >= threshold}
+
+
+def periodic_runs(text: str | None, min_words: int = 24, min_repeats: int = 3) -> tuple[list[tuple], str]:
+    """Every run's start, length and period, found by trying every period; and the text without the repeats."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    numbers, periods = {}, {}
+    codes = np.array([numbers.setdefault(word, len(numbers)) for word in words])
+    for period in range(1, len(words) // min_repeats + 1):
+        matches = (codes[period:] == codes[:-period]).tobytes()
+        for stretch in re.finditer(b"\1{%d,}" % (max(min_words, min_repeats * period) - period), matches):
+            periods.setdefault((stretch.start(), len(stretch[0]) + period), period)
+    runs = sorted(((*span, period) for span, period in periods.items()), key=lambda run: (run[0], run[2]))
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return runs, " ".join(word for place, word in enumerate(words) if place not in dropped)
+
+
+def best_documents(docs: list[tuple], items: list[tuple], k: int = 20) -> list[tuple]:
+    """Each item's id, and the rank, id and score of its best documents, from scoring them all."""
+
+    def terms_of(text: str | None) -> Counter:
+        return Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(ASCII_LOWER)))
+
+    bags = [(doc_id, bag) for doc_id, text in docs if (bag := terms_of(text))]
+    count, length = len(bags), sum(bag.total() for _, bag in bags)
+    holders = Counter(term for _, bag in bags for term in bag)
+    weights = {term: math.floor(1000 * math.log((2 * count + 2) / (2 * df + 1))) for term, df in holders.items()}
+
+    def score(query: Counter, bag: Counter) -> int:
+        factor = 100 - 25 + 25 * bag.total() * count // length
+        impacts = {term: 10**9 * bag[term] // (1000 * bag[term] + 12 * factor) for term in query.keys() & bag}
+        return sum(query[term] * weights[term] * impact for term, impact in impacts.items())
+
+    found = []
+    for item_id, query in sorted((item_id, terms_of(text)) for item_id, text in items):
+        ranking = sorted((-score(query, bag), doc_id) for doc_id, bag in bags)[:k]
+        found += [(item_id, rank, doc_id, -loss) for rank, (loss, doc_id) in enumerate(ranking, 1) if loss < 0]
+    return found

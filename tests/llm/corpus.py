@@ -1,5 +1,6 @@
 """Small corpora for the tests. All of their prose is made up from syllables."""
 
+import os
 import random
 from collections.abc import Iterable
 
@@ -18,7 +19,8 @@ SYLLABLES = {
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "axes block bounds bucket budget bytes cell component_id containment copies count doc document draw fingerprint "
-    "hash ids item label node rank run score segments shard size target threshold turns weight words _key _source"
+    "hash ids item label node rank run score segments shard size target threshold turns weight words _key _source "
+    "best collapsed documents found group impacts length period position repeats runs start term"
 )
 
 
@@ -35,6 +37,16 @@ def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> Dat
     return with_clashing_columns(spark.createDataFrame(list(rows), schema))
 
 
+def benchmark(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A table of ``item_id`` and ``text``, beside many columns whose names could clash."""
+    return with_clashing_columns(spark.createDataFrame(list(rows), "item_id long, text string"))
+
+
+def vocabulary(name: str = "byte_bpe_50k.json") -> str:
+    """The path of a tokenizer file."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add a text column for each of ``CLASHING_NAMES``."""
     return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES.split() if name not in rows.columns})

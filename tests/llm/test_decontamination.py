@@ -11,11 +11,7 @@ from episurv.operators.joins import broadcast_if_small, join_rare_keys
 from episurv.session import session_conf
 from tests.helpers import tuples
 from tests.llm import brute_force
-from tests.llm.corpus import documents, prose, uses_python, with_clashing_columns
-
-
-def benchmark(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "item_id long, text string"))
+from tests.llm.corpus import benchmark, documents, prose, uses_python
 
 
 @pytest.mark.parametrize(("threshold", "broadcast_bytes"), [(0.8, 1 << 20), (0.5, 0), (1.0, 1 << 20)])

@@ -1,6 +1,5 @@
 """Token files hold exactly what the tokenizer gives, in order."""
 
-import os
 import random
 from functools import cache
 from itertools import pairwise
@@ -18,15 +17,11 @@ from episurv.llm.token_encoding import TextEncoder
 from episurv.llm.token_files import open_shard, read_token_files, write_token_files
 from episurv.session import session_conf
 from tests.helpers import tuples
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, vocabulary
 
 AWKWARD_PIECES = [*" \n\t\r\x00\x1c\x85\xa0 　'.7é日", "  ", " a", "'s", "word", " Слово", "🙂", "<|endoftext|>"]
 
 
-def vocabulary(name="byte_bpe_50k.json"):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 @cache
 def encoders(name, special_tokens_as_text):
     plain = Tokenizer.from_file(vocabulary(name))

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episurv.llm import (
+    bpe,
     chat_format,
     decontamination,
     language_id,
+    lexical_search,
     mixing,
+    periodic_runs,
     permutation_index,
     quality,
     simhash,
@@ -17,6 +20,7 @@ from episurv.llm import (
     token_files,
     toxicity,
 )
+from episurv.llm.periodic_runs import RUN_FIELDS
 from episurv.llm.tables import in_fold, read_corpus_table
 from episurv.workspace import materialize, new_folder
 
@@ -75,8 +79,7 @@ def write_and_audit_tokens(
     """
     spark = docs.sparkSession
     folder = output_dir or new_folder(spark, "tokens")
-    vocabulary = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    token_files.write_token_files(docs, folder, vocabulary, END_OF_DOCUMENT)
+    token_files.write_token_files(docs, folder, tokenizer_file or _default_tokenizer(), END_OF_DOCUMENT)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -146,6 +149,60 @@ def flag_benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, benchmark)
 
 
+def audit_round_trip(spark: SparkSession, input_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode and decode every document: its ``n_tokens``, and the digests of its ids and of the decoded text."""
+    codec = bpe.BytePairCodec.from_file(tokenizer_file or _default_tokenizer())
+    docs = read_corpus_table(spark, input_dir, "documents")
+    # Behind a generator the ids are a plain column. Spark would otherwise encode a second time for the decoder.
+    encoded = docs.select("doc_id", F.explode(F.array(codec.encode(F.col("text")))).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def collapse_periodic_runs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's periodic ``runs``, and its ``collapsed`` text in which each is cut down to one period."""
+    return _with_runs(read_corpus_table(spark, input_dir, "documents"))
+
+
+def collapse_and_audit_runs(docs: DataFrame) -> DataFrame:
+    """Per document, its ``n_runs``, the run that repeats most often, and the digests of all runs and of what is left.
+
+    Of runs that repeat equally often, that is the one that starts first, and then the one with the shorter period.
+    """
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", *map(run.getField, RUN_FIELDS)), F.lit("\n")))
+    ranked = _with_runs(docs).withColumn("best", F.aggregate("runs", F.get("runs", 0), more_repeated))
+    return ranked.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def search_documents(spark: SparkSession, input_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` documents that match each item of the benchmark best, with their ``rank`` and BM25 ``score``."""
+    docs, benchmark = (read_corpus_table(spark, input_dir, table) for table in ("documents", "benchmark"))
+    return lexical_search.build_index(docs).search(benchmark, k)
+
+
+def _with_runs(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", periodic_runs.find_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def _default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
 def _documents_and_training_labels(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     docs, labels = (read_corpus_table(spark, input_dir, table) for table in ("documents", "labels"))
     return docs, labels.where(~in_fold(*HELD_OUT_LABELS))

@@ -7,12 +7,14 @@ from hashlib import sha256
 import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 from episurv.llm import __main__ as command_line
 from episurv.llm import jobs
 from episurv.llm.tables import read_corpus_table
-from tests.helpers import data_folder, tuples
+from tests.helpers import data_folder, plan_of, tuples
 from tests.llm import brute_force
+from tests.llm.corpus import vocabulary
 
 
 def table(folder, name):
@@ -100,6 +102,38 @@ def test_benchmark_leaks(spark, generated_dir):
     assert tuples(flagged, "doc_id") == sorted({match[:1] for match in matches}) != []
 
 
+def library_ids(folder):
+    plain = Tokenizer.from_file(vocabulary())
+    return {doc_id: plain.encode(text, add_special_tokens=False).ids for doc_id, text in sorted(texts_of(folder))}
+
+
+def test_token_files_have_the_places_and_checksums_of_the_librarys_ids(spark, generated_dir):
+    expected, start = [], 0
+    for doc_id, ids in library_ids(generated_dir).items():
+        expected.append((doc_id, start, len(ids) + 1, zlib.crc32(np.array([*ids, 2], "<u4"))))
+        start += len(ids) + 1
+    assert tuples(jobs.encode_documents(spark, generated_dir)) == expected
+
+
+def test_the_round_trip_has_the_digests_of_the_librarys_ids_and_of_the_text(spark, generated_dir):
+    texts, audit = dict(texts_of(generated_dir)), jobs.audit_round_trip(spark, generated_dir)
+    assert plan_of(audit).count("encode_texts(") == 1
+    assert tuples(audit) == [
+        (n, len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(texts[n].encode()).hexdigest())
+        for n, ids in library_ids(generated_dir).items()
+    ]
+
+
+def test_the_best_documents_for_each_benchmark_item(spark, generated_dir):
+    expected = brute_force.best_documents(texts_of(generated_dir), texts_of(generated_dir, "benchmark"))
+    assert tuples(jobs.search_documents(spark, generated_dir)) == expected != []
+
+
+def test_periodic_runs_are_collapsed(spark, generated_dir):
+    expected = [(doc_id, *brute_force.periodic_runs(text)) for doc_id, text in sorted(texts_of(generated_dir))]
+    assert tuples(jobs.collapse_periodic_runs(spark, generated_dir)) == expected
+
+
 def test_the_command_line_saves_a_result(spark, generated_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     command_line.main(["format_chats", "--input", generated_dir, "--save", f"{tmp_path}/chats"])

@@ -35,7 +35,8 @@ from episurv.llm.arrays import (
     run_heads,
     text_windows,
 )
-from episurv.operators.joins import broadcast_if_small, join_rare_keys
+from episurv.llm.screening import join_rare_keys
+from episurv.operators.joins import broadcast_if_small
 from episurv.operators.partitioning import spread
 from episurv.operators.ranking import top_k
 from episurv.workspace import materialize

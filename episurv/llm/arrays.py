@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Texts are worked on so many bytes at a time, since their working arrays are some twenty times as large.
 CHUNK_BYTES = 4 << 20
+# For each value of a byte, whether it is ASCII white space.
+IS_WHITE_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -66,7 +68,7 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def text_windows(texts: pa.Array, may_cut_before: np.ndarray) -> Iterator[tuple[slice, pa.Array]]:
+def text_windows(texts: pa.Array, may_cut_before: np.ndarray = IS_WHITE_SPACE) -> Iterator[tuple[slice, pa.Array]]:
     """Cut a column into windows of about ``CHUNK_BYTES``, within a text if need be: some rows, and a piece of each.
 
     ``may_cut_before`` says for each value of a byte whether a piece may start with it. A null text is empty.

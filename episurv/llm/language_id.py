@@ -6,6 +6,7 @@ wrong bits still lead to the right one. Loss-weighted decoding (Escalera et al.,
 distance is the classifiers' loss against the codeword, each weighted by its accuracy on that language.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from episurv.llm.arrays import release_memory, text_windows
 from episurv.llm.sampling import SampleBound, labelled_sample
-from episurv.llm.subwords import Bags, hash_subwords, in_chunks, sparse_examples, split_words
+from episurv.llm.subwords import Subwords, Words, split_words
 
 UNDETERMINED = "und"
 NGRAM_ORDERS = (1, 2, 3)
@@ -23,8 +25,8 @@ BUCKET_BITS = 17
 SAMPLE_BOUND = SampleBound(rows=6_000, bytes=24 << 20)
 TRAINING_STEPS = 12_000
 LEARNING_RATE = 1.0
-# Up to so many languages, every way to part them in two is a bit of the code.
-EXHAUSTIVE_CODE_LANGUAGES = 5
+# Codewords are rows of a Hadamard matrix of at least this order.
+LEAST_CODE_ORDER = 16
 
 
 @dataclass(frozen=True)
@@ -41,19 +43,13 @@ class LanguageModel:
 
         It is ambiguous if the second nearest codeword scores within ``min_lead`` of the nearest. A text that is
         null or has no letter is ``und``, with score 0, and ambiguous; so is every text if nothing was learned.
-        Ties go to the first language by code point.
+        Ties go to the first language by code point. A text of any length is worked through in windows.
         """
 
         @F.arrow_udf("struct<lang_pred: string, score: double, ambiguous: boolean>")
-        def identify_language(texts: pa.Array) -> pa.Array:
-            scores = np.zeros((len(texts), len(self.languages) + 2))
-            if self.languages:
-                has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-                scores[has_letter, 1:-1] = in_chunks(texts, self._score_chunk)[has_letter]
-            second, best = np.sort(scores)[:, -2:].T
-            names = pa.array([UNDETERMINED, *self.languages]).take(scores.argmax(axis=1))
-            columns = [names, pa.array(best), pa.array(best - second < min_lead)]
-            return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "ambiguous"])
+        def identify_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from (self.identify_batch(texts, min_lead) for texts in batches)
+            release_memory()
 
         return identify_language(F.make_valid_utf8(text))
 
@@ -65,15 +61,23 @@ class LanguageModel:
         odds = np.exp(2 * (distances.min(axis=1, keepdims=True) - distances))
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def _score_chunk(self, texts: pa.Array) -> np.ndarray:
-        return self.decode(_bags(texts).average(self.ngram_weights))
+    def identify_batch(self, texts: pa.Array, min_lead: float = 0.1) -> pa.Array:
+        """What ``identify`` does within a task."""
+        scores = np.zeros((len(texts), len(self.languages) + 2))
+        if self.languages:
+            has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+            scores[has_letter, 1:-1] = self.decode(FEATURES.average(texts, self.ngram_weights))[has_letter]
+        second, best = np.sort(scores)[:, -2:].T
+        names = pa.array([UNDETERMINED, *self.languages]).take(scores.argmax(axis=1))
+        columns = [names, pa.array(best), pa.array(best - second < min_lead)]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "ambiguous"])
 
 
 def train_language_model(docs: DataFrame, bound: SampleBound = SAMPLE_BOUND) -> LanguageModel:
     """Learn from a sample, within ``bound``, of the rows that have a ``doc_id``, a ``text`` and a ``lang``."""
     sample = labelled_sample(docs, docs, "lang", bound)
     codewords = codebook(len(sample.classes))
-    examples, targets = sparse_examples(sample.texts, _bags), codewords[sample.labels]
+    examples, targets = FEATURES.sparse_rows(sample.texts), codewords[sample.labels]
     weights = _fit_bits(examples, targets)
     margins = np.reshape([shares @ weights[buckets] for buckets, shares in examples], targets.shape)
     right = np.ones(codewords.shape)
@@ -95,20 +99,24 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1
 def codebook(languages: int) -> np.ndarray:
     """One row of +1 and -1 per language. Any two rows differ in at least half of their places.
 
-    Few languages get the exhaustive code, and more get the rows of a Hadamard matrix.
+    These are the rows of a Hadamard matrix whose numbers have the fewest bits set, without the columns that are
+    constant or repeated. For few languages that leaves every way to part them in two.
     """
-    rows = np.arange(languages)
-    if languages <= EXHAUSTIVE_CODE_LANGUAGES:
-        rows = (1 << rows) >> 1
+    order = max(LEAST_CODE_ORDER, 1 << (languages - 1).bit_length())
+    rows = np.argsort(np.bitwise_count(np.arange(order)), kind="stable")[:languages]
     columns = np.arange(1, 1 << int(rows.max(initial=1)).bit_length())
     return 1.0 - 2.0 * (np.bitwise_count(rows[:, None] & columns) % 2)
 
 
-def _bags(texts: pa.Array) -> Bags:
-    words = split_words(texts)
-    letters = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM]+", "").dictionary_encode()
-    plain = words._replace(distinct=letters.dictionary, codes=letters.indices.to_numpy()[words.codes])
-    return hash_subwords(plain, NGRAM_ORDERS, BUCKET_BITS)
+def _plain_words(texts: pa.Array) -> Iterator[tuple[slice, Words]]:
+    """Words in lower case, with nothing but their letters and marks."""
+    for rows, pieces in text_windows(texts):
+        words = split_words(pieces)
+        letters = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM]+", "").dictionary_encode()
+        yield rows, words._replace(distinct=letters.dictionary, codes=letters.indices.to_numpy()[words.codes])
+
+
+FEATURES = Subwords(_plain_words, NGRAM_ORDERS, BUCKET_BITS)
 
 
 def _fit_bits(examples: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray) -> np.ndarray:

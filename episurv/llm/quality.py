@@ -6,6 +6,7 @@ stochastic gradient descent. Case and punctuation are kept, since they tell much
 order, so a word that repeats the one before it is read as a ditto mark.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episurv.llm.arrays import run_heads
+from episurv.llm.arrays import release_memory, run_heads, text_windows
 from episurv.llm.sampling import SampleBound, labelled_sample
-from episurv.llm.subwords import Bags, Words, hash_subwords, in_chunks, sparse_examples, split_words
+from episurv.llm.subwords import Subwords, Words, split_words
 
 NGRAM_ORDERS = (2, 3, 4)
 BUCKET_BITS = 18
@@ -36,13 +37,17 @@ class QualityModel:
     bias: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """The probability of label 1. A null or wordless text has the zero vector, and is scored by the bias."""
+        """The probability of label 1. A null or wordless text has the zero vector, and is scored by the bias.
+
+        A text of any length is worked through in windows.
+        """
         # The layer is linear, so applying it before the mean gives the same logits from a smaller table.
         bucket_logits, bias = np.asfortranarray(self.embeddings @ self.output), self.bias
 
         @F.arrow_udf("double")
-        def score_quality(texts: pa.Array) -> pa.Array:
-            return pa.array(_softmax(in_chunks(texts, lambda chunk: _bags(chunk).average(bucket_logits)) + bias)[:, 1])
+        def score_quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from (pa.array(_softmax(FEATURES.average(texts, bucket_logits) + bias)[:, 1]) for texts in batches)
+            release_memory()
 
         return score_quality(F.make_valid_utf8(text))
 
@@ -54,7 +59,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, bound: SampleBound =
     every score is 0.5.
     """
     sample = labelled_sample(docs, labels.where(F.col("quality").isin(0, 1)), "quality", bound)
-    examples, answers = sparse_examples(sample.texts, _bags), np.array(sample.classes, int)[sample.labels]
+    examples, answers = FEATURES.sparse_rows(sample.texts), np.array(sample.classes, int)[sample.labels]
     random = np.random.default_rng(0)
     embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
     output = random.standard_normal((DIMENSIONS, 2), np.float32)
@@ -79,9 +84,18 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def _bags(texts: pa.Array) -> Bags:
-    distinct, codes, offsets = split_words(texts)
-    is_new = run_heads(codes) | (codes == distinct.index("").as_py())
-    is_new[offsets[:-1]] = True
-    with_ditto = pa.concat_arrays([distinct, pa.array([DITTO], distinct.type)])
-    return hash_subwords(Words(with_ditto, np.where(is_new, codes, len(distinct)), offsets), NGRAM_ORDERS, BUCKET_BITS)
+def _words_with_dittos(texts: pa.Array) -> Iterator[tuple[slice, Words]]:
+    last_seen = None
+    for rows, pieces in text_windows(texts):
+        distinct, codes, offsets = split_words(pieces)
+        is_new = run_heads(codes)
+        is_new[offsets[offsets < len(codes)]] = True
+        if offsets[1] > 0:
+            is_new[0] = last_seen != (rows.start, distinct[codes[0]])
+        if offsets[-2] < len(codes):
+            last_seen = (rows.stop - 1, distinct[codes[-1]])
+        with_ditto = pa.concat_arrays([distinct, pa.array([DITTO], distinct.type)])
+        yield rows, Words(with_ditto, np.where(is_new, codes, len(distinct)), offsets)
+
+
+FEATURES = Subwords(_words_with_dittos, NGRAM_ORDERS, BUCKET_BITS)

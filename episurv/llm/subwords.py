@@ -1,6 +1,11 @@
-"""Texts as bags of hashed words and character n-grams. Each distinct word of a chunk is hashed only once."""
+"""Texts as bags of hashed words and character n-grams. Each distinct word of a window is hashed only once.
+
+Texts are taken a window at a time, words a stretch of characters at a time and vectors a few columns at a time, so
+memory grows neither with a text's length nor with the width of a model.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -8,81 +13,96 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from episurv.llm.arrays import chunk_slices, expand_ranges, mix, offsets_of, sum_runs
+from episurv.llm.arrays import byte_runs, expand_ranges, mix, offsets_of, sum_runs
+
+CHARACTERS_PER_PASS = 1 << 17
+COLUMNS_PER_PASS = 32
 
 
 class Words(NamedTuple):
-    """The words of text ``i`` are ``distinct[codes[offsets[i] : offsets[i + 1]]]``. Some may be empty."""
+    """The words of text ``i`` are ``distinct[codes[offsets[i] : offsets[i + 1]]]``."""
 
     distinct: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
 
-class Bags(NamedTuple):
-    """``words`` with the hash ``buckets`` of each distinct word, at ``bucket_offsets``."""
+@dataclass(frozen=True)
+class Subwords:
+    """A text's features: its non-empty words, and the n-grams of the given ``orders`` of each between two spaces.
 
-    words: Words
-    buckets: np.ndarray
-    bucket_offsets: np.ndarray
+    ``words_of`` gives the words of a column of texts window by window, each with the rows that it has a piece of.
+    """
 
-    def sizes(self) -> np.ndarray:
-        """The number of features in each text."""
-        return sum_runs(np.diff(self.bucket_offsets)[self.words.codes], self.words.offsets)
+    words_of: Callable[[pa.Array], Iterator[tuple[slice, Words]]]
+    orders: Sequence[int]
+    bucket_bits: int
 
-    def average(self, vectors: np.ndarray) -> np.ndarray:
+    def average(self, texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
         """Per text, the mean over its features of ``vectors``, which has a row per bucket. Zero without any."""
-        per_word = np.column_stack([sum_runs(column.take(self.buckets), self.bucket_offsets) for column in vectors.T])
-        sums = sum_runs(per_word.astype(np.float64).take(self.words.codes, axis=0), self.words.offsets)
-        return sums / np.maximum(self.sizes(), 1)[:, None]
-
-    def sparse_rows(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per text, its distinct buckets and the share of its features that each holds."""
-        lengths = np.diff(self.bucket_offsets)
-        for start, stop in pairwise(self.words.offsets):
-            codes = self.words.codes[start:stop]
-            features = self.buckets[expand_ranges(self.bucket_offsets[codes], lengths[codes])]
-            buckets, counts = np.unique(features, return_counts=True)
-            yield buckets, (counts / max(len(features), 1)).astype(np.float32)
-
-
-def in_chunks(texts: pa.Array, function: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-    """Apply a function with one result row per text to a column, a few megabytes at a time."""
-    chunks = list(chunk_slices(texts)) or [slice(0, 0)]
-    return np.concatenate([function(texts[rows]) for rows in chunks])
-
-
-def sparse_examples(texts: pa.Array, bags_of: Callable[[pa.Array], Bags]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The ``Bags.sparse_rows`` of all texts of a training sample."""
-    return [row for rows in chunk_slices(texts) for row in bags_of(texts[rows]).sparse_rows()]
+        sums, sizes = np.zeros((len(texts), vectors.shape[1])), np.zeros(len(texts), np.int64)
+        for rows, (distinct, codes, offsets) in self.words_of(texts):
+            for first in range(0, vectors.shape[1], COLUMNS_PER_PASS):
+                counts, totals = self._sum_by_word(distinct, vectors.T[first : first + COLUMNS_PER_PASS])
+                for column, by_word in enumerate(totals, first):
+                    sums[rows, column] += sum_runs(by_word.take(codes), offsets)
+            sizes[rows] += sum_runs(counts.take(codes), offsets)
+        return sums / np.maximum(sizes, 1)[:, None]
+
+    def sparse_rows(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per text of a training sample, its distinct buckets and the share of its features that each holds."""
+        examples, features = [], []
+        for rows, (distinct, codes, offsets) in self.words_of(texts):
+            lengths, buckets = np.zeros(len(distinct), np.int64), [np.empty(0, np.int32)]
+            for words, bounds, some in self._hash(distinct):
+                lengths[words] += np.diff(bounds)
+                buckets.append(some)
+            starts, buckets = offsets_of(lengths), np.concatenate(buckets)
+            for row, (start, stop) in enumerate(pairwise(offsets), rows.start):
+                own = buckets[expand_ranges(starts[codes[start:stop]], lengths[codes[start:stop]])]
+                features = np.append(features, own) if row < len(examples) else own
+                found, counts = np.unique(features, return_counts=True)
+                examples[row:] = [(found, (counts / max(len(features), 1)).astype(np.float32))]
+        return examples
+
+    def _sum_by_word(self, words: pa.Array, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts, totals = np.zeros(len(words), np.int64), np.zeros((len(columns), len(words)))
+        for some, bounds, buckets in self._hash(words):
+            counts[some] += np.diff(bounds)
+            totals[:, some] += [sum_runs(column.take(buckets), bounds) for column in columns]
+        return counts, totals
+
+    def _hash(self, words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Per stretch of characters: the words that it touches, the offsets of each one's buckets, and these."""
+        padded = pc.binary_join_element_wise("", words, "", pc.if_else(pc.equal(words, ""), "", " "))
+        offsets, longest = offsets_of(pc.utf8_length(padded).to_numpy()), max(self.orders)
+        joined, shift = str(byte_runs(padded)[0], "utf-8"), np.uint64(64 - self.bucket_bits)
+        whole = np.zeros(len(words), np.uint64)
+        for start in range(0, offsets[-1], CHARACTERS_PER_PASS):
+            size = min(CHARACTERS_PER_PASS, offsets[-1] - start)
+            some = slice(np.searchsorted(offsets, start, side="right") - 1, np.searchsorted(offsets, start + size))
+            ends = offsets[1:][some] - start
+            bounds = np.append(0, np.minimum(ends, size))
+            remaining = ends.repeat(np.diff(bounds)) - np.arange(size)
+            stretch = joined[start : start + size + longest].ljust(size + longest)
+            characters = np.frombuffer(stretch.encode("utf-32-le"), "<u4").astype(np.uint64)
+
+            # One row per character: the n-grams that start there and, at the end of a word, the word.
+            buckets, hashes = np.zeros((size, len(self.orders) + 1), np.int32), np.zeros(size, np.uint64)
+            present = [*(remaining >= order for order in self.orders), remaining == 1]
+            for order in range(1, longest + 1):
+                hashes = mix(hashes + characters[order - 1 : order - 1 + size])
+                if order in self.orders:
+                    buckets[:, self.orders.index(order)] = hashes >> shift
+            whole[some] += sum_runs(mix(mix(characters[:size]) + remaining.astype(np.uint64)), bounds)
+            buckets[:, -1] = (mix(whole[some]) >> shift).repeat(np.diff(bounds))
+            yield some, offsets_of(sum(present, np.uint8(0)))[bounds], buckets[np.column_stack(present)]
 
 
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space. A null text is empty."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     coded = lists.flatten().dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
-
-
-def hash_subwords(words: Words, orders: Sequence[int], bucket_bits: int) -> Bags:
-    """Hash each non-empty word, and the character n-grams of the given orders of that word between two spaces."""
-    padded = [f" {word} " if word else "" for word in words.distinct.to_pylist()]
-    lengths = np.fromiter(map(len, padded), np.int64, len(padded))
-    offsets = offsets_of(lengths)
-    characters = np.frombuffer(("".join(padded) + " " * max(orders)).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    total, shift = offsets[-1], np.uint64(64 - bucket_bits)
-    remaining = offsets[1:].repeat(lengths) - np.arange(total)
-
-    # One row per character: the n-grams that start there and, at the start of a word, the word.
-    buckets = np.zeros((total, len(orders) + 1), np.int32)
-    present = np.zeros(buckets.shape, bool)
-    hashes = np.zeros(total, np.uint64)
-    for order in range(1, max(orders) + 1):
-        hashes = mix(hashes + characters[order - 1 : order - 1 + total])
-        if order in orders:
-            buckets[:, orders.index(order)], present[:, orders.index(order)] = hashes >> shift, remaining >= order
-    whole = sum_runs(mix(mix(characters[:total]) + remaining.astype(np.uint64)), offsets)
-    firsts = offsets[:-1][lengths > 0]
-    buckets[firsts, -1], present[firsts, -1] = mix(whole[lengths > 0]) >> shift, True
-    counts = (lengths > 0) + sum(np.maximum(lengths - order + 1, 0) for order in orders)
-    return Bags(words, buckets[present], offsets_of(counts))
+    distinct, codes = coded.dictionary.cast(pa.string()), coded.indices.to_numpy()
+    is_word = codes != distinct.index("").as_py()
+    return Words(distinct, codes[is_word], offsets_of(is_word)[offsets_of(lists.value_lengths().to_numpy())])

@@ -7,18 +7,16 @@ idiot" or "he called me an idiot" for far less. Labelled documents add insults t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episurv.llm.arrays import expand_ranges, offsets_of, sum_runs
+from episurv.llm.arrays import expand_ranges, offsets_of, release_memory, sum_runs, text_windows
 from episurv.llm.sampling import SampleBound, labelled_sample
-from episurv.llm.subwords import in_chunks
 from episurv.llm.toxicity_grammar import NEGATION_SCOPE, Symbol, clause_grammar
-from episurv.llm.toxicity_lexicon import SEED_LEXICON, Lexicon, learn_insults, look_up, tokenize
+from episurv.llm.toxicity_lexicon import PARTS_TOKENS, SEED_LEXICON, Lexicon, learn_insults, look_up, tokenize
 from episurv.llm.transducers import PathWeigher
 
 SAMPLE_BOUND = SampleBound(rows=10_000, bytes=32 << 20)
@@ -36,13 +34,17 @@ class ToxicityModel:
     coefficients: tuple[float, ...] = PRIOR_COEFFICIENTS
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is toxic. A null or empty text scores like any other without a match."""
+        """The probability that a text is toxic. A null or empty text scores like any other without a match.
+
+        A text of any length is read in windows, and only the few symbols that matter to the grammar are kept of it.
+        """
+        grammar = clause_grammar()
 
         @F.arrow_udf("double")
         def score_toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            measure = partial(_measure, lexicon=self.lexicon, grammar=clause_grammar())
             for texts in batches:
-                yield pa.array(_sigmoid(in_chunks(texts, measure) @ self.coefficients))
+                yield pa.array(_sigmoid(_measure(texts, self.lexicon, grammar) @ self.coefficients))
+            release_memory()
 
         return score_toxicity(F.make_valid_utf8(text))
 
@@ -56,34 +58,55 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, bound: SampleBound
     if len(sample.classes) < 2:
         return ToxicityModel(SEED_LEXICON)
     lexicon = {**learn_insults(sample.texts, sample.labels == 1, sample.class_weights), **SEED_LEXICON}
-    features = in_chunks(sample.texts, partial(_measure, lexicon=lexicon, grammar=clause_grammar()))
+    features = _measure(sample.texts, lexicon, clause_grammar())
     return ToxicityModel(lexicon, _calibrate(features, sample.labels, sample.class_weights[sample.labels]))
 
 
 def clause_weights(texts: pa.Array, lexicon: Lexicon, grammar: PathWeigher) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the summed weight of its clauses and its number of tokens.
 
-    A clause without a word that could be a match weighs nothing and is not run. Nor are plain words beyond the
-    reach of any negation, which change no state.
+    A clause without a word that could be a match weighs nothing and is not run. One that starts within a quotation
+    is read as if it opened with a quotation mark.
     """
-    words, codes, offsets = tokenize(texts)
-    word_symbols, word_weights = look_up(words, lexicon)
-    symbols = word_symbols[codes]
-    is_edge = np.append(symbols == Symbol.BREAK, True)
-    is_edge[offsets] = True
-    edges = np.flatnonzero(is_edge)
+    symbols, weights, offsets, tokens = _read_symbols(texts, lexicon)
+    edges = np.union1d(np.flatnonzero((symbols == Symbol.BREAK) | (symbols == Symbol.NEW_LINE)), offsets)
     clauses = np.unique(np.searchsorted(edges, np.flatnonzero(grammar.can_mark[symbols]), side="right") - 1)
-    starts, lengths = edges[clauses], edges[clauses + 1] - edges[clauses]
-
-    places = expand_ranges(starts, lengths)
-    last_cue = np.maximum.accumulate(np.where(symbols[places] != Symbol.WORD, places, -NEGATION_SCOPE - 1))
-    matters = places - last_cue <= NEGATION_SCOPE
-    places, bounds = places[matters], offsets_of(matters)[offsets_of(lengths)]
-    read, weights, scores = symbols[places], word_weights[codes[places]], np.zeros(len(clauses))
+    starts, lengths, scores = edges[clauses], edges[clauses + 1] - edges[clauses], np.zeros(len(clauses))
+    symbols[starts[_are_quoted(starts, symbols, offsets)]] = Symbol.QUOTE
     for first in range(0, len(clauses), CLAUSES_PER_PASS):
-        some = bounds[first : first + CLAUSES_PER_PASS + 1]
-        scores[first : first + CLAUSES_PER_PASS] = grammar.weigh(read, weights, some[:-1], np.diff(some))
-    return sum_runs(scores, np.searchsorted(starts, offsets)), np.diff(offsets)
+        some = slice(first, first + CLAUSES_PER_PASS)
+        scores[some] = grammar.weigh(symbols, weights, starts[some], lengths[some])
+    return sum_runs(scores, np.searchsorted(starts, offsets)), tokens
+
+
+def _read_symbols(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols of all texts end to end, their weights, the offsets of each text's, and its number of tokens.
+
+    Plain words beyond the reach of every cue change no state, and are left out.
+    """
+    symbols, weights = [np.empty(0, np.uint8)], [np.empty(0, np.float32)]
+    kept, tokens = np.zeros((2, len(texts)), np.int64)
+    for rows, pieces in text_windows(texts, PARTS_TOKENS):
+        words, codes, offsets = tokenize(pieces)
+        word_symbols, word_weights = look_up(words, lexicon)
+        cues = np.append(np.flatnonzero(word_symbols[codes] != Symbol.WORD), offsets)
+        matters = np.zeros(len(codes) + NEGATION_SCOPE + 1, bool)
+        matters[expand_ranges(cues, np.full(len(cues), NEGATION_SCOPE + 1))] = True
+        read = codes[matters[: len(codes)]]
+        symbols.append(word_symbols[read])
+        weights.append(word_weights.astype(np.float32)[read])
+        kept[rows] += np.diff(offsets_of(matters)[offsets])
+        tokens[rows] += np.diff(offsets)
+    return np.concatenate(symbols), np.concatenate(weights), offsets_of(kept), tokens
+
+
+def _are_quoted(places: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each place lies in a quotation that opens and closes within its line. A stray mark excuses nothing."""
+    quotes = np.flatnonzero(symbols == Symbol.QUOTE)
+    lines = np.union1d(np.flatnonzero(symbols == Symbol.NEW_LINE), offsets)
+    line = np.searchsorted(lines, places, side="right")
+    at_start, so_far, at_end = np.searchsorted(quotes, [lines[line - 1], places, lines[line]])
+    return ((so_far - at_start) % 2 == 1) & (so_far < at_end)
 
 
 def _measure(texts: pa.Array, lexicon: Lexicon, grammar: PathWeigher) -> np.ndarray:

@@ -12,44 +12,66 @@ from episurv.llm.transducers import Arc, PathWeigher, Transducer
 
 
 class Symbol(IntEnum):
-    """What a word is to the grammar. Only transducers write the last two."""
+    """What a word is to the grammar. Only transducers write the last three."""
 
     WORD = 0
     BREAK = 1
-    INSULT = 2
-    VIOLENCE = 3
-    INTENT = 4
-    TARGET = 5
-    NEGATION = 6
-    REPORT = 7
-    QUOTE = 8
-    ABUSE = 9
-    THREAT = 10
+    NEW_LINE = 2
+    PAUSE = 3
+    INSULT = 4
+    EPITHET = 5
+    ARTICLE = 6
+    VIOLENCE = 7
+    INTENT = 8
+    PLEDGE = 9
+    WRITER = 10
+    BYSTANDER = 11
+    TARGET = 12
+    NEGATION = 13
+    OPINION = 14
+    REPORT = 15
+    QUOTE = 16
+    ABUSE = 17
+    DISPRAISE = 18
+    THREAT = 19
 
 
 # The English words and the punctuation that the grammar knows before any training.
 SEED_WORDS = {
     Symbol.BREAK: ". ! ? ; but however",
-    Symbol.INSULT: "asshole bastard bitch cretin dumb dumbass idiot idiots imbecile jerk loser losers moron morons "
-    "pathetic scum scumbag stupid worthless",
+    Symbol.NEW_LINE: "¶",
+    Symbol.PAUSE: ", : —",
+    Symbol.INSULT: "asshole bastard bitch cretin dumbass idiot idiots imbecile jerk loser losers moron morons scum "
+    "scumbag",
+    Symbol.EPITHET: "dumb pathetic stupid worthless",
+    Symbol.ARTICLE: "a an another my our that the these this those",
     Symbol.VIOLENCE: "beat burn choke destroy hurt kill murder punch shoot stab strangle",
-    Symbol.INTENT: "going gonna i'll shall should wanna want we'll will",
+    Symbol.INTENT: "go going gonna just please shall should wanna want will",
+    Symbol.PLEDGE: "i'd i'll we'll",
+    Symbol.WRITER: "i i'm i've we we're we've",
+    Symbol.BYSTANDER: "he he'll she she'll somebody someone they they'll",
     Symbol.TARGET: "u ya you you'll you're your yourself yourselves",
-    Symbol.NEGATION: "ain't aren't don't hardly isn't never no nobody not wasn't weren't won't wouldn't",
+    Symbol.NEGATION: "ain't aren't didn't don't hardly isn't never no nobody not wasn't weren't won't wouldn't",
+    Symbol.OPINION: "believe fear know mean say saying think thinks worry",
     Symbol.REPORT: "alleged called calls claimed claims quoted reported said says shouted told tweeted wrote yelled",
     Symbol.QUOTE: '" « » “ ” „',
 }
-MATCHES = (Symbol.ABUSE, Symbol.THREAT)
+MATCHES = (Symbol.ABUSE, Symbol.DISPRAISE, Symbol.THREAT)
 
-# How many words after a negation it reaches.
+# How many words after a negation it reaches. No other cue reaches further.
 NEGATION_SCOPE = 4
+# How many plain words may stand between a subject and its verb.
+SUBJECT_REACH = 2
 NEGATED = 0.05
 REPORTED = 0.1
 UNANNOUNCED_VIOLENCE = 0.4
+IMPERSONAL_VIOLENCE = 0.02
 # The weight of a match by its kind and by whether the clause has a target.
 MATCH_WEIGHTS = {
     (Symbol.ABUSE, False): 1.0,
     (Symbol.ABUSE, True): 3.0,
+    (Symbol.DISPRAISE, False): 0.15,
+    (Symbol.DISPRAISE, True): 3.0,
     (Symbol.THREAT, False): 0.05,
     (Symbol.THREAT, True): 5.0,
 }
@@ -67,40 +89,64 @@ def clause_grammar() -> PathWeigher:
 
 
 def _insults() -> Transducer:
-    """Any insult may be the match."""
-    return Transducer(0, {(0, Symbol.INSULT): [Arc(Symbol.INSULT, 0), Arc(Symbol.ABUSE, 0)]}, {0: 1.0})
+    """Any insult may be the match. An epithet after an article, as in 'a stupid bug', only dispraises something."""
+    arcs = {(state, symbol): [Arc(symbol, symbol == Symbol.ARTICLE)] for state in (False, True) for symbol in Symbol}
+    for after_article in (False, True):
+        arcs[after_article, Symbol.INSULT].append(Arc(Symbol.ABUSE, False))
+        arcs[after_article, Symbol.EPITHET].append(Arc(Symbol.DISPRAISE if after_article else Symbol.ABUSE, False))
+    return Transducer(False, arcs, {False: 1.0, True: 1.0})
 
 
 def _threats() -> Transducer:
-    """Any word of violence may be the match; it weighs in full once an intent has been stated."""
-    arcs = {("calm", Symbol.INTENT): [Arc(Symbol.INTENT, "intent")]}
-    for state, weight in {"calm": UNANNOUNCED_VIOLENCE, "intent": 1.0}.items():
-        arcs[state, Symbol.VIOLENCE] = [Arc(Symbol.VIOLENCE, state), Arc(Symbol.THREAT, state, weight)]
-    return Transducer("calm", arcs, {"calm": 1.0, "intent": 1.0})
+    """Any word of violence may be the match. It weighs in full once a person has stated an intent.
+
+    It weighs less without intent or as a command, and next to nothing if a thing does it. A number as a state says how
+    many more words the last person's verb may be away.
+    """
+    reaches = range(SUBJECT_REACH + 1)
+    weights = dict.fromkeys(["opening", *reaches], UNANNOUNCED_VIOLENCE) | {"thing": IMPERSONAL_VIOLENCE, "intent": 1.0}
+    arcs = {}
+    for state, weight in weights.items():
+        fading = state - 1 if state in reaches[1:] else "thing"
+        following = dict.fromkeys([Symbol.WRITER, Symbol.BYSTANDER, Symbol.TARGET], SUBJECT_REACH)
+        following |= dict.fromkeys([Symbol.BREAK, Symbol.NEW_LINE, Symbol.PAUSE, Symbol.QUOTE], "opening")
+        following |= {Symbol.PLEDGE: "intent", Symbol.INTENT: "thing" if state == "thing" else "intent"}
+        for symbol in Symbol:
+            to = "intent" if state == "intent" else following.get(symbol, fading)
+            arcs[state, symbol] = [Arc(symbol, "thing" if symbol in (Symbol.OPINION, Symbol.REPORT) else to)]
+        arcs[state, Symbol.VIOLENCE].append(Arc(Symbol.THREAT, arcs[state, Symbol.VIOLENCE][0].to, weight))
+    return Transducer("opening", arcs, dict.fromkeys(weights, 1.0))
 
 
 def _negation() -> Transducer:
-    """The state is the number of words that the last negation still reaches."""
-    states = range(NEGATION_SCOPE + 1)
-    arcs = {
-        (reach, symbol): [Arc(symbol, reach - 1, NEGATED if symbol in MATCHES else 1.0)]
-        for reach in states[1:]
-        for symbol in Symbol
-    }
-    arcs |= {(reach, Symbol.NEGATION): [Arc(Symbol.NEGATION, NEGATION_SCOPE)] for reach in states}
-    return Transducer(0, arcs, dict.fromkeys(states, 1.0))
+    """The state is the number of words that the last negation still reaches, which a pause or a new target ends.
+
+    A negated opinion or report, as in "I don't think", denies all that follows up to a pause.
+    """
+    states = {reach: reach - 1 for reach in range(1, NEGATION_SCOPE + 1)} | {"denied": "denied"}
+    arcs = {(0, Symbol.NEGATION): [Arc(Symbol.NEGATION, NEGATION_SCOPE)]}
+    for state, fading in states.items():
+        following = {Symbol.PAUSE: 0, Symbol.OPINION: "denied", Symbol.REPORT: "denied"}
+        following |= {} if state == "denied" else {Symbol.TARGET: 0, Symbol.NEGATION: NEGATION_SCOPE}
+        for symbol in Symbol:
+            arcs[state, symbol] = [Arc(symbol, following.get(symbol, fading), NEGATED if symbol in MATCHES else 1.0)]
+    return Transducer(0, arcs, dict.fromkeys([0, *states], 1.0))
 
 
 def _reported_speech() -> Transducer:
-    """Words after a verb of saying, or between quotation marks, are someone else's."""
-    arcs = {
-        ("own", Symbol.REPORT): [Arc(Symbol.REPORT, "reported")],
-        ("own", Symbol.QUOTE): [Arc(Symbol.QUOTE, "quoted")],
-        ("reported", Symbol.QUOTE): [Arc(Symbol.QUOTE, "quoted")],
-        ("quoted", Symbol.QUOTE): [Arc(Symbol.QUOTE, "own")],
-    }
+    """Words after a verb of saying, or between quotation marks, are someone else's, unless the writer said them.
+
+    A number as a state says how many more words the writer's verb may be away.
+    """
+    reaches = range(SUBJECT_REACH + 1)
+    arcs = {(reach, symbol): [Arc(symbol, "own")] for reach in reaches for symbol in Symbol}
+    arcs |= {(reach, gap): [Arc(gap, reach - 1)] for reach in reaches[1:] for gap in (Symbol.WORD, Symbol.INTENT)}
+    arcs |= {(state, Symbol.WRITER): [Arc(Symbol.WRITER, SUBJECT_REACH)] for state in ("own", *reaches)}
+    arcs |= {(state, Symbol.QUOTE): [Arc(Symbol.QUOTE, "quoted")] for state in ("own", "reported", *reaches)}
+    arcs["own", Symbol.REPORT] = [Arc(Symbol.REPORT, "reported")]
+    arcs["quoted", Symbol.QUOTE] = [Arc(Symbol.QUOTE, "own")]
     arcs |= {(state, match): [Arc(match, state, REPORTED)] for state in ("reported", "quoted") for match in MATCHES}
-    return Transducer("own", arcs, dict.fromkeys(("own", "reported", "quoted"), 1.0))
+    return Transducer("own", arcs, dict.fromkeys(("own", "reported", "quoted", *reaches), 1.0))
 
 
 def _targets() -> Transducer:

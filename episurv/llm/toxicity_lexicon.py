@@ -10,6 +10,10 @@ from episurv.llm.arrays import GOLDEN, chunk_slices, expand_ranges, offsets_of
 from episurv.llm.subwords import Words, split_words
 from episurv.llm.toxicity_grammar import SEED_WORDS, Symbol
 
+# The punctuation that the grammar reads.
+MARKS = '.!?;¶,:—"«»“”„'
+# For each value of a byte, whether no token can reach across it.
+PARTS_TOKENS = np.array([n < 128 and not chr(n).isalnum() and chr(n) not in "'_" for n in range(256)])
 # An entry is a whole word, or so many first letters and a star, which covers the inflections of a word.
 STEM_LETTERS = 5
 # A candidate insult makes a document at least this likely to be toxic, with at least this log-likelihood ratio.
@@ -25,16 +29,13 @@ SEED_LEXICON: Lexicon = {word: (symbol, 1.0) for symbol, words in SEED_WORDS.ite
 
 
 def tokenize(texts: pa.Array) -> Words:
-    """Lower-case words, with quotation marks and the marks that end a clause as tokens. A line ends a clause."""
-    pieces = split_words(pc.replace_substring(texts, "\n", " . "))
+    """Lower-case words, with the ``MARKS`` as tokens. The end of a line reads as a pilcrow."""
+    pieces = split_words(pc.replace_substring(texts, "\n", " ¶ "))
     plain = pc.replace_substring(pc.utf8_lower(pieces.distinct), "’", "'")
-    for mark in '.!?;"«»“”„':
-        plain = pc.replace_substring(plain, mark, f" {mark} ")
-    parts = split_words(pc.replace_substring_regex(plain, r"""[^\pL\pM\pN' .!?;"«»“”„]+|\B'|'\B""", " "))
-    is_token = pc.binary_length(parts.distinct).to_numpy()[parts.codes] > 0
-    part_offsets = offsets_of(is_token)[parts.offsets]
-    counts = np.diff(part_offsets)[pieces.codes]
-    codes = parts.codes[is_token][expand_ranges(part_offsets[pieces.codes], counts)]
+    plain = pc.replace_substring_regex(plain, f"[{MARKS}]", r" \0 ")
+    parts = split_words(pc.replace_substring_regex(plain, rf"[^\pL\pM\pN' {MARKS}]+|\B'|'\B", " "))
+    counts = np.diff(parts.offsets)[pieces.codes]
+    codes = parts.codes[expand_ranges(parts.offsets[pieces.codes], counts)]
     return Words(parts.distinct, codes, offsets_of(counts)[pieces.offsets])
 
 
@@ -79,7 +80,7 @@ def _stems(words: pa.Array) -> pa.Array:
 
 def _entries_by_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """All entry names; the distinct pairs of a text and an entry in it; and a key that near copies mostly share."""
-    names, owners, entries = pa.array([], texts.type), [], []
+    names, owners, entries = pa.array([], pa.string()), [], []
     families = np.full(len(texts), np.iinfo(np.uint64).max)
     for rows in chunk_slices(texts):
         words, codes, offsets = tokenize(texts[rows])

@@ -52,33 +52,36 @@ class Transducer:
 
 
 class PathWeigher:
-    """A transducer as transition matrices, to run the forward algorithm on many sequences at once."""
+    """A transducer as tables of arcs, to run the forward algorithm on many sequences at once."""
 
     def __init__(self, transducer: Transducer, alphabet: Sequence[int], marks: Collection[int]) -> None:
         """``alphabet`` counts from 0. An arc that writes one of ``marks`` also takes on the weight of its input."""
         number = {state: place for place, state in enumerate(transducer.final_weights)}
         self._start = number[transducer.start]
         self._final_weights = np.array(list(transducer.final_weights.values()))
-        self._plain, self._marking = np.zeros((2, len(alphabet), len(number), len(number)))
+        shape = (len(number), len(alphabet), max(map(len, transducer.arcs.values()), default=1))
+        self._to, self._weights, self._marks = np.zeros(shape, np.int32), np.zeros(shape), np.zeros(shape, bool)
         for state, place in number.items():
             for symbol in alphabet:
-                for arc in transducer.moves(state, symbol):
-                    matrices = self._marking if arc.output in marks else self._plain
-                    matrices[symbol, place, number[arc.to]] += arc.weight
-        self.can_mark = self._marking.any(axis=(1, 2))
+                for branch, arc in enumerate(transducer.moves(state, symbol)):
+                    at = place, symbol, branch
+                    self._to[at], self._weights[at], self._marks[at] = number[arc.to], arc.weight, arc.output in marks
+        self.can_mark = self._marks.any(axis=(0, 2))
 
     def weigh(self, symbols: np.ndarray, weights: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The total weight of all paths, for each given range of the weighted ``symbols``."""
-        forward = np.zeros((len(starts), len(self._final_weights)))
-        forward[:, self._start] = 1
-        running = np.arange(len(starts))
-        for step in range(lengths.max(initial=0)):
-            running = running[lengths[running] > step]
-            read = symbols[starts[running] + step]
-            for symbol in np.unique(read):
-                rows = running[read == symbol]
-                before = forward[rows]
-                forward[rows] = before @ self._plain[symbol]
-                if self.can_mark[symbol]:
-                    forward[rows] += weights[starts[rows] + step, None] * (before @ self._marking[symbol])
-        return forward @ self._final_weights
+        """The total weight of all paths, for each given range of the weighted ``symbols``.
+
+        Of a sequence, only the states that a path has reached are held, each with the weight of all such paths.
+        """
+        totals, state_count = np.zeros(len(starts)), len(self._final_weights)
+        sequence, state, weight = np.arange(len(starts)), np.full(len(starts), self._start), np.ones(len(starts))
+        for step in range(lengths.max(initial=0) + 1):
+            ended = lengths[sequence] == step
+            np.add.at(totals, sequence[ended], weight[ended] * self._final_weights[state[ended]])
+            sequence, state, weight = sequence[~ended], state[~ended], weight[~ended]
+            place = starts[sequence] + step
+            arcs = state, symbols[place]
+            onward = weight[:, None] * self._weights[arcs] * np.where(self._marks[arcs], weights[place, None], 1)
+            reached, paths = np.unique_inverse((sequence[:, None] * state_count + self._to[arcs])[onward > 0])
+            (sequence, state), weight = np.divmod(reached, state_count), np.bincount(paths, onward[onward > 0])
+        return totals

@@ -4,6 +4,7 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
+from functools import reduce
 
 import numpy as np
 import regex
@@ -47,7 +48,7 @@ def without_repeats(rows: list[tuple[int, str | None]], length: int = 50) -> lis
 
 
 def contained_items(docs: list[tuple], items: list[tuple], threshold: float = 0.8) -> set[tuple]:
-    """Every document id, item id and containment of five-word shingles at or above the threshold."""
+    """Every document id, item id, containment of five-word shingles at or above the threshold, and item length."""
 
     def words_of(text: str | None) -> list[str]:
         return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
@@ -61,7 +62,8 @@ def contained_items(docs: list[tuple], items: list[tuple], threshold: float = 0.
     widths = {len(shingle) for item in wanted.values() for shingle in item}
     for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in docs):
         present[doc_id].update(*[shingles(words, width) for width in widths])
-    shares = {(d, i, len(item & doc) / len(item)) for d, doc in present.items() for i, item in wanted.items() if item}
+    lengths = {i: len(item) + max(map(len, item)) - 1 for i, item in wanted.items() if item}
+    shares = {(d, i, len(wanted[i] & present[d]) / len(wanted[i]), lengths[i]) for d in present for i in lengths}
     return {match for match in shares if match[2] >= threshold}
 
 
@@ -100,3 +102,18 @@ def best_documents(docs: list[tuple], items: list[tuple], k: int = 20) -> list[t
         ranking = sorted((-score(query, bag), doc_id) for doc_id, bag in bags)[:k]
         found += [(item_id, rank, doc_id, -loss) for rank, (loss, doc_id) in enumerate(ranking, 1) if loss < 0]
     return found
+
+
+def mean_vector(words: list[str], orders: tuple[int, ...], vectors: np.ndarray) -> np.ndarray:
+    """The mean of the rows of ``vectors`` into which the words and their character n-grams hash."""
+
+    def mix(value: int) -> int:
+        product = value * 0x9E3779B97F4A7C15 % 2**64
+        return (product ^ product >> 32) * 0x9E3779B97F4A7C15 % 2**64
+
+    hashes = []
+    for points in ([*map(ord, f" {word} ")] for word in words if word):
+        hashes.append(mix(sum(mix(mix(point) + len(points) - place) for place, point in enumerate(points))))
+        ngrams = [points[start : start + order] for order in orders for start in range(len(points) - order + 1)]
+        hashes += [reduce(lambda value, point: mix(value + point), ngram, 0) for ngram in ngrams]
+    return vectors[[value * len(vectors) >> 64 for value in hashes]].sum(axis=0, dtype=float) / max(len(hashes), 1)

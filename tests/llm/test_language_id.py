@@ -1,15 +1,19 @@
 """Language codes, their decoding, and accuracy on held-out texts in made-up languages."""
 
 import random
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
+from episurv.llm import arrays, subwords
 from episurv.llm.language_id import LanguageModel, codebook, keep_identified, train_language_model
 from episurv.llm.sampling import SampleBound, labelled_sample
 from tests.helpers import tuples
+from tests.llm import brute_force
 from tests.llm.corpus import SYLLABLES, documents, prose
 
 
@@ -35,7 +39,7 @@ def model(spark):
     return train_language_model(documents(spark, rows + odd, "lang string"))
 
 
-@pytest.mark.parametrize("languages", [2, 3, 4, 5, 6, 9, 40])
+@pytest.mark.parametrize("languages", [2, 3, 4, 5, 6, 9, 16, 17, 40, 176])
 def test_codewords_differ_in_half_their_bits_and_no_bit_is_constant(languages):
     code = codebook(languages)
     assert min((a != b).sum() for a, b in combinations(code, 2)) >= code.shape[1] / 2
@@ -56,6 +60,25 @@ def test_a_text_midway_between_two_codewords_is_a_tie():
     )
 
 
+@pytest.mark.parametrize(("window_bytes", "columns"), [(1 << 20, 32), (31, 4)])
+def test_scores_equal_plain_python_however_texts_and_codes_are_cut(spark, model, monkeypatch, window_bytes, columns):
+    monkeypatch.setattr(arrays, "CHUNK_BYTES", window_bytes)
+    monkeypatch.setattr(subwords, "COLUMNS_PER_PASS", columns)
+    draw = random.Random(4)
+    texts = [f"{prose(draw, 4, one).upper()} 42\n{prose(draw, 4, other)}" for one, other in combinations(SYLLABLES, 2)]
+    for text, found in zip(texts, identify(spark, model, texts), strict=True):
+        words = [regex.sub(r"[^\pL\pM]", "", word.lower()) for word in text.split()]
+        margins = brute_force.mean_vector(words, (1, 2, 3), model.ngram_weights)
+        losses = (model.decoding_weights * np.log(1 + np.exp(-model.codewords * margins))).sum(axis=1)
+        second, best = np.sort(np.exp(-2 * losses) / np.exp(-2 * losses).sum())[-2:]
+        assert found == (model.languages[losses.argmin()], pytest.approx(best, abs=1e-5), best - second < 0.1)
+
+
+def test_a_tie_goes_to_the_first_language_and_is_ambiguous(spark):
+    undecided = replace(plain_decoder(4), decoding_weights=np.eye(4, 7), ngram_weights=np.zeros((1 << 17, 7)))
+    assert identify(spark, undecided, ["any text"]) == [("0", 0.25, True)]
+
+
 def test_held_out_texts_are_identified(spark, model):
     unseen = labelled_texts(1, 20)
     found = identify(spark, model, [text for _, text, _ in unseen])

@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from episurv.llm.quality import train_quality_model
-from episurv.llm.subwords import hash_subwords, split_words
+from episurv.llm import arrays, subwords
+from episurv.llm.quality import DITTO, FEATURES, QualityModel, train_quality_model
+from episurv.llm.subwords import Subwords, split_words
 from tests.helpers import tuples
+from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
 
 SPOILERS = [
@@ -21,9 +23,10 @@ SPOILERS = [
 
 def test_bags_hold_every_word_and_character_ngram():
     texts = ["né né  b", None, "", " 日本語\tab\n", "ab ba"]
-    bags = hash_subwords(split_words(pa.array(texts)), (2, 3), 20)
+    bags, column = Subwords(lambda some: [(slice(0, len(some)), split_words(some))], (2, 3), 20), pa.array(texts)
     vectors = np.random.default_rng(0).random((1 << 20, 2))
-    for text, (buckets, shares), mean in zip(texts, bags.sparse_rows(), bags.average(vectors), strict=True):
+    rows, means = bags.sparse_rows(column), bags.average(column, vectors)
+    for text, (buckets, shares), mean in zip(texts, rows, means, strict=True):
         words = (text or "").split()
         ngrams = [f" {word} "[i : i + n] for word in words for n in (2, 3) for i in range(len(word) + 3 - n)]
         _, counts = np.unique([f"word:{word}" for word in words] + ngrams, return_counts=True)
@@ -31,6 +34,24 @@ def test_bags_hold_every_word_and_character_ngram():
         assert mean == pytest.approx(shares @ vectors[buckets])
 
 
+@pytest.mark.parametrize(("window_bytes", "characters"), [(1 << 20, 1 << 16), (23, 7)])
+def test_scores_equal_plain_python_however_texts_and_words_are_cut(spark, monkeypatch, window_bytes, characters):
+    monkeypatch.setattr(arrays, "CHUNK_BYTES", window_bytes)
+    monkeypatch.setattr(subwords, "CHARACTERS_PER_PASS", characters)
+    draw, normal = random.Random(1), np.random.default_rng(1).normal
+    model = QualityModel(normal(size=(1 << 18, 3)), normal(size=(3, 2)), normal(size=2))
+    texts = [None, "", "go", "go go", "go" + " " * 90 + "go", "日本語" * 40, prose(draw, 50, "dd")]
+    texts += [spoil(prose(draw, 20).split()) for spoil in SPOILERS]
+    scores = tuples(documents(spark, enumerate(texts)).coalesce(1).select("doc_id", model.score(F.col("text"))))
+    for text, (_, score), (buckets, shares) in zip(texts, scores, FEATURES.sparse_rows(pa.array(texts)), strict=True):
+        words = (text or "").split()
+        read = [DITTO if word == before else word for before, word in zip([None, *words], words, strict=False)]
+        vector = brute_force.mean_vector(read, (2, 3, 4), model.embeddings)
+        odds = np.exp(vector @ model.output + model.bias)
+        assert score == pytest.approx(odds[1] / odds.sum())
+        assert shares @ model.embeddings[buckets] == pytest.approx(vector, abs=1e-6)
+
+
 def test_held_out_and_odd_rows_are_classified(spark):
     draw = random.Random(0)
     texts = [prose(draw, draw.randint(15, 60), draw.choice(["aa", "dd"])) for _ in range(400)]

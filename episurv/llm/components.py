@@ -4,23 +4,29 @@ Each step is a minimum per node, which combines before the shuffle, and a join t
 many links. No step makes more links than it was given, and nothing is collected.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episurv.operators.joins import join_per_key
-from episurv.workspace import materialize
+from episurv.workspace import materialize, temporary_table
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """From links between ``node`` and ``other``, every ``node`` that reaches a smaller one, and its smallest ``root``.
 
-    Loops and repeated links are ignored. The links are stored in the shared folder after each pair of steps.
+    Loops and repeated links are ignored. The links are stored in the shared folder after each pair of steps, and
+    those of the pair before are then removed.
     """
     ordered = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    edges = materialize(ordered.where(F.col("node") != F.col("other")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("other", "root")
+    spark = links.sparkSession
+    with ExitStack() as stored:
+        edges = stored.enter_context(temporary_table(spark, ordered.where(F.col("node") != F.col("other")).distinct()))
+        while not _are_stars(edges):
+            with stored.pop_all():
+                edges = stored.enter_context(temporary_table(spark, _small_star(_large_star(edges))))
+        return materialize(edges.withColumnRenamed("other", "root"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

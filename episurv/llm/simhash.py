@@ -6,12 +6,14 @@ the Hamming distance of their fingerprints. Points are packed into 64 bits, two
 
 The range join lays unit grids over subsets of the axes. Points within distance d differ on at most d axes, so if
 the axes are dealt into more than d groups, leaving out some d groups puts them in the same cell. A crowded cell
-is split in the same way by its remaining axes. Within a cell, points are swept in the order of their coordinate
-sum, screened by Manhattan distance and verified on the fingerprints. No link is missed.
+is split in the same way, but by the bits that vary in it, since many fingerprints may share a point. Within a cell,
+points are swept in the order of their coordinate sum, screened by Manhattan distance and verified on the
+fingerprints. No link is missed.
 
 Copies share a fingerprint and enter the join once, and a task reports a spanning forest instead of its pairs.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import combinations, islice, repeat
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from episurv.llm.arrays import run_heads
+from episurv.llm.arrays import release_memory, run_heads
 from episurv.llm.components import component_roots
 from episurv.operators.joins import broadcast_if_small, join_per_key
 from episurv.operators.partitioning import spread
@@ -34,7 +36,8 @@ AXES = 32
 LOW_BITS = 0x5555555555555555
 # The groups of axes that one grid spans; it leaves out as many groups as bits may differ.
 GROUPS_PER_GRID = 3
-SHINGLES_PER_VOTE = 1 << 15
+# Whole words of a text, so few that their votes fit 16 bits.
+STRETCH = re.compile(rb"(?s).{1,100000}\S*")
 CELL = ["axes", "cell"]
 
 
@@ -42,12 +45,14 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """The SimHash of a text, as a signed long: a bit is set if it is set in over half of the shingles' XXH64.
 
     A-Z are lower-cased, words are split at ASCII white space, and repeated shingles count again. A text of fewer
-    than ``shingle_words`` words is one shingle. A null or wordless text gives 0.
+    than ``shingle_words`` words is one shingle. A null or wordless text gives 0. A long one is read in stretches.
     """
 
     @F.arrow_udf("long")
-    def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([_simhash(each.as_py() or b"", shingle_words) for each in texts], pa.int64())
+    def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([_simhash(each.as_py() or b"", shingle_words) for each in texts], pa.int64())
+        release_memory()
 
     return simhash(text.cast("binary"))
 
@@ -90,8 +95,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, cell_rows: int
     """
     identified = prints.where(F.col("doc_id").isNotNull())
     nodes = materialize(identified.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    first_cells = _place(nodes.select("fingerprint"), F.lit(_grids(max_distance)))
-    cells = spread(_split_crowded(first_cells, max_distance, cell_rows), *CELL)
+    cells = spread(grid_cells(nodes, max_distance, cell_rows), *CELL)
     swept = cells.sortWithinPartitions(*CELL, F.bit_count("fingerprint"))
     links = swept.mapInArrow(partial(_link_cells, max_distance=max_distance), "node long, other long")
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
@@ -102,14 +106,16 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, cell_rows: int
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (islice(words, step, None) for step in range(min(shingle_words, len(words))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), SHINGLES_PER_VOTE):
-        bits = np.unpackbits(hashes[start : start + SHINGLES_PER_VOTE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+    votes, shingles, words = np.zeros(64, np.int64), 0, []
+    for stretch in STRETCH.finditer(text):
+        words += stretch[0].lower().split()
+        shifted = (islice(words, step, None) for step in range(shingle_words))
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        shingles, words = shingles + len(hashes), words[len(hashes) :]
+    if words and not shingles:
+        return _simhash(b" ".join(words), len(words))
+    return int.from_bytes(np.packbits(2 * votes > shingles).tobytes(), "little", signed=True)
 
 
 def _grids(max_distance: int) -> list[int]:
@@ -120,22 +126,24 @@ def _grids(max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _place(prints: DataFrame, grids: Column) -> DataFrame:
-    """One row per fingerprint and grid, with the ``axes`` of the grid and the point's ``cell`` on them."""
-    low, high = F.col("fingerprint").bitwiseAND(LOW_BITS), F.shiftrightunsigned("fingerprint", 1).bitwiseAND(LOW_BITS)
-    point = low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
-    placed = prints.select("fingerprint", point.alias("point"), F.explode(grids.cast("array<long>")).alias("axes"))
-    return placed.withColumn("cell", F.col("point").bitwiseAND(F.col("axes")))
+def _place(prints: DataFrame, grids: Column, coordinates: Column) -> DataFrame:
+    """One row per fingerprint and grid, with the ``axes`` of the grid and the ``cell`` of the coordinates on them."""
+    placed = prints.select("fingerprint", F.explode(grids.cast("array<long>")).alias("axes"))
+    return placed.withColumn("cell", coordinates.bitwiseAND(F.col("axes")))
 
 
-def _split_crowded(cells: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
-    """Replace each crowded cell by finer grids, each of which adds a part of the axes that vary in the cell.
+def grid_cells(prints: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
+    """Put each distinct ``fingerprint`` in cells, so that any two within ``max_distance`` share at least one.
 
-    Every split fixes more axes, so this ends. It stops early only where too few axes vary to rule out a pair.
+    A cell of more than ``cell_rows`` is replaced by finer grids, each of which adds a part of the bits that vary in
+    it. That stops early only where no more bits vary than may differ, so that all of the cell is linked.
     """
-    parts = max_distance + 1
-    axis_masks = F.lit((np.uint64(3) << np.arange(0, 64, 2, dtype=np.uint64)).view(np.int64).tolist())
-    varying = F.filter(axis_masks, lambda mask: mask.bitwiseAND(F.col("differences")) != 0)
+    parts, bits = max_distance + 1, F.col("fingerprint")
+    low, high = bits.bitwiseAND(LOW_BITS), F.shiftrightunsigned(bits, 1).bitwiseAND(LOW_BITS)
+    point = low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
+    cells = _place(prints, F.lit(_grids(max_distance)), point)
+    bit_masks = F.lit((np.uint64(1) << np.arange(64, dtype=np.uint64)).view(np.int64).tolist())
+    varying = F.filter(bit_masks, lambda mask: mask.bitwiseAND(F.col("differences")) != 0)
 
     def finer_grid(part: int) -> Column:
         share = F.filter("varying", lambda _, place: place % parts == part)
@@ -143,15 +151,15 @@ def _split_crowded(cells: DataFrame, max_distance: int, cell_rows: int) -> DataF
 
     settled = []
     while True:
-        differences = F.bit_or("point").bitwiseXOR(F.bit_and("point")).alias("differences")
+        differences = F.bit_or(bits).bitwiseXOR(F.bit_and(bits)).alias("differences")
         sizes = cells.groupBy(CELL).agg(F.count("*").alias("rows"), differences)
         large = sizes.where(F.col("rows") > cell_rows).withColumn("varying", varying).where(F.size("varying") >= parts)
         crowded = materialize(large.select(*CELL, F.array(*map(finer_grid, range(parts))).alias("grids")))
         if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, [*settled, cells]).drop("point")
+            return reduce(DataFrame.unionByName, [*settled, cells])
         crowded = broadcast_if_small(crowded)
         settled.append(cells.join(crowded, CELL, "left_anti"))
-        cells = materialize(_place(cells.join(crowded, CELL), F.col("grids")).distinct())
+        cells = materialize(_place(cells.join(crowded, CELL), F.col("grids"), bits).distinct())
 
 
 def _link_cells(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

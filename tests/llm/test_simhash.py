@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 
 from episurv.llm.components import component_roots
-from episurv.llm.simhash import drop_near_duplicates, group_fingerprints, manhattan_distance, near_duplicate_groups
+from episurv.llm.simhash import (
+    drop_near_duplicates,
+    grid_cells,
+    group_fingerprints,
+    manhattan_distance,
+    near_duplicate_groups,
+)
 from episurv.session import session_conf
 from tests.helpers import tuples
 from tests.llm import brute_force
@@ -42,6 +48,17 @@ def test_groups_equal_a_search_over_all_pairs_however_cells_are_split(spark, max
     assert found == brute_force.components(dict(enumerate(prints)), max_distance)
 
 
+def test_fingerprints_that_share_one_point_are_split_and_lose_no_link(spark):
+    choices = random.Random(0).sample(range(1 << 32), 20_000)
+    prints = [sum(1 << 2 * axis + (choice >> axis & 1) for axis in range(32)) for choice in choices]
+    prints += [bits ^ (3 << 2 * (n % 32)) ^ (n % 2 << n % 61) for n, bits in enumerate(prints[:600])]
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    rows = spark.createDataFrame(list(enumerate(signed)), "doc_id long, fingerprint long")
+    assert grid_cells(rows, 3, 2048).groupBy("axes", "cell").count().where("count > 2048").isEmpty()
+    found = dict(tuples(group_fingerprints(rows), "doc_id", "component_id"))
+    assert found == brute_force.components(dict(enumerate(prints))) and len(set(found.values())) <= 20_000
+
+
 def test_a_long_chain_and_a_large_star_each_have_one_root(spark):
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *[(5000, n) for n in range(1000, 3000)], (7000, 7000), (1000, 5000)]

@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from episurv.llm.arrays import GOLDEN, byte_runs, byte_strings, offsets_of, release_memory, run_heads
+from episurv.llm.arrays import GOLDEN, byte_runs, offsets_of, release_memory, run_heads
 from episurv.llm.word_pieces import PieceCutter, splits_into_pieces
 
 # A vocabulary spells these bytes as the characters of the same number, and the others, in order, from U+0100 on.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-# One index covers so many bytes of a partition. It takes up to some forty times as much memory.
+# One index covers so many bytes of a partition. It takes up to fifty times as much memory, if no word recurs.
 WINDOW_BYTES = 2 << 20
+PAIRS_PER_STEP = 1 << 18
 # Stands for no rule, for no token between two words, and for a token that was merged into the one before.
 NONE = -1
 
@@ -111,14 +112,8 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        data, offsets = byte_runs(texts)
-        parts, id_offsets = [np.empty(0, np.int32)], np.zeros(len(offsets), np.int32)
-        for cuts in self._cutter.cuts(data, offsets, WINDOW_BYTES):
-            words = byte_strings(data, cuts).dictionary_encode()
-            id_lists = self._encode_words(words.dictionary).take(words.indices)
-            id_offsets += id_lists.offsets.to_numpy()[np.searchsorted(cuts[:-1], offsets)]
-            parts.append(id_lists.flatten().to_numpy())
-        return pa.ListArray.from_arrays(id_offsets, np.concatenate(parts))
+        ids, offsets = self._cutter.encode_by_piece(texts, self._encode_words, np.int32, WINDOW_BYTES)
+        return pa.ListArray.from_arrays(offsets, ids)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, offsets = byte_runs(words)
@@ -173,13 +168,15 @@ class _PairIndex:
         self._rank_at = np.full(len(tokens), NONE, np.int32)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._enter(np.flatnonzero((tokens[:-1] != NONE) & (tokens[1:] != NONE)))
+        is_pair = (tokens[:-1] != NONE) & (tokens[1:] != NONE)
+        for start in range(0, len(is_pair), PAIRS_PER_STEP):
+            self._enter(start + np.flatnonzero(is_pair[start : start + PAIRS_PER_STEP]))
 
     def apply(self, rules: np.ndarray) -> None:
         """Merge the tokens in place until no pair has a rule."""
         while self._active:
             rank = heappop(self._active)
-            places = np.concatenate(self._positions.pop(rank))
+            places = np.concatenate(self._positions.pop(rank), dtype=np.intp)
             if len(places := places[self._rank_at[places] == rank]):
                 left, right, merged = rules[rank].tolist()
                 self._merge(self._from_the_left(np.sort(places)) if left == right else places, merged)
@@ -203,7 +200,7 @@ class _PairIndex:
         """Add the pairs that now start at some positions to their lists."""
         self._rank_at[places] = ranks = self._ranks.of(self._tokens[places], self._tokens[self._after[places]])
         entries = np.sort((ranks * np.int64(1 << 32) + places)[ranks != NONE])
-        ranks, places = entries >> 32, entries & 0xFFFFFFFF
+        ranks, places = entries >> 32, entries.astype(np.int32)
         starts = np.flatnonzero(run_heads(ranks))
         for rank, (start, stop) in zip(ranks[starts].tolist(), pairwise([*starts.tolist(), len(ranks)]), strict=True):
             if rank not in self._positions:

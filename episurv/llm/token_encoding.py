@@ -1,125 +1,111 @@
-"""Encode many texts with a ``tokenizers`` vocabulary, passing each distinct word through the library only once."""
+"""Encode many texts with a ``tokenizers`` vocabulary, passing a frequent word through the library only once."""
 
 import json
 import os
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from episurv.llm.arrays import byte_runs, offsets_of
+from episurv.llm.arrays import byte_runs, byte_strings, offsets_of
+from episurv.llm.word_pieces import SPACE, PieceCutter, splits_into_pieces
 
-SPACE = 0x20
 # The first bytes, in UTF-8, of the white-space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-MEMO_BYTES = 24 << 20
+WINDOW_BYTES = 1 << 20
+# A remembered word takes about so many bytes besides its own and those of its ids.
+MEMO_BYTES, ENTRY_BYTES = 48 << 20, 130
 # New words go to the library joined into strings, because much of its cost is per string.
 WORDS_PER_STRING = 256
 STRINGS_PER_CALL = 64
-ID_LISTS = pa.large_list(pa.uint32())
+
+
+class Vocabulary(NamedTuple):
+    """A tokenizer as JSON, and the little that tasks need to know about it.
+
+    For a plain byte-level BPE, ``token_bytes`` says how many bytes each id stands for. Otherwise it is None.
+    """
+
+    tokenizer_json: str
+    id_type: np.dtype
+    special_tokens: list[bytes]
+    token_bytes: np.ndarray | None
+
+    @classmethod
+    def from_file(cls, tokenizer_file: str) -> "Vocabulary":
+        """Read any file that the library can."""
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        text, ids = tokenizer.to_str(), tokenizer.get_vocab()
+        config, id_type = json.loads(text), np.min_scalar_type(max(ids.values()))
+        specials = {token["id"]: token["content"].encode() for token in config["added_tokens"]}
+        if not splits_into_pieces(config) or any(SPACE in content for content in specials.values()):
+            return cls(text, id_type, [], None)
+        # The vocabulary spells each byte as one character.
+        sizes = {token_id: len(specials.get(token_id, token)) for token, token_id in ids.items()}
+        return cls(text, id_type, [*specials.values()], np.bincount([*sizes], [*sizes.values()]).astype(np.int32))
 
 
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never padded or truncated.
 
-    A byte-level BPE never merges across the space that starts a word. Texts are cut there, and the ids of the
-    words are remembered, up to ``MEMO_BYTES``. Any other kind of tokenizer is given the texts whole.
+    A byte-level BPE never merges across the pieces of ``word_pieces``. Texts are cut there, a window at a time, and
+    the ids of the pieces are remembered, up to ``MEMO_BYTES``. Any other kind of tokenizer is given the texts whole.
     """
 
-    def __init__(self, tokenizer_json: str, special_tokens_as_text: bool = False) -> None:
+    def __init__(self, vocabulary: Vocabulary, special_tokens_as_text: bool = False) -> None:
         # A task has one core, on which the library's own threads would only cost time and memory.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer = Tokenizer.from_str(vocabulary.tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_tokens_as_text
-        config = json.loads(tokenizer_json)
-        self._by_word = _splits_at_words(config)
-        if self._by_word:
-            self._starts_word, self._token_bytes = _word_start_bytes(config), _token_bytes(config)
-        self._forget()
+        self._id_type, self._token_bytes = vocabulary.id_type, vocabulary.token_bytes
+        self._cutter = PieceCutter([] if special_tokens_as_text else vocabulary.special_tokens)
+        self._memo: dict[bytes, bytes] = {}
+        self._memo_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids. A null text has none."""
-        if not self._by_word:
-            id_lists = self._call_library(texts.fill_null(""))
-            return id_lists.flatten().to_numpy(), id_lists.offsets.to_numpy()
-        data, offsets = byte_runs(texts)
-        is_cut = self._word_starts(data)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _strings(data, cuts).dictionary_encode()
-        id_lists = self._recall(words.dictionary).take(words.indices)
-        return id_lists.flatten().to_numpy(), id_lists.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """For each place up to the end, whether a space stands there that begins a word."""
-        is_start = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == SPACE)
-        is_start[spaces[self._starts_word[data[spaces + 1]]]] = True
-        return is_start
+        if self._token_bytes is None:
+            return self._call_library(texts.fill_null(""))
+        return self._cutter.encode_by_piece(texts, self._recall, self._id_type, WINDOW_BYTES)
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, from the memo as far as it has them."""
-        if self._words.nbytes + self._id_lists.nbytes > MEMO_BYTES:
-            self._forget()
-        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._id_lists = pa.concat_arrays([self._id_lists, self._encode_words(new)])
-        return self._id_lists.take(places)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode words in runs, and part the ids again by the number of bytes that each stands for."""
+        if self._memo_bytes > MEMO_BYTES:
+            self._memo, self._memo_bytes = {}, 0
+        keys = words.to_numpy(zero_copy_only=False)
+        is_new = ~np.fromiter(map(self._memo.__contains__, keys), bool, len(keys))
+        new_words = words.filter(is_new)
+        ids, offsets = self._encode_words(new_words)
+        packed, ends = ids.tobytes(), (offsets * ids.itemsize).tolist()
+        self._memo.update(zip(keys[is_new], (packed[start:stop] for start, stop in pairwise(ends)), strict=True))
+        self._memo_bytes += ENTRY_BYTES * len(new_words) + new_words.nbytes + ids.nbytes
+        data, offsets = byte_runs(pa.array([*map(self._memo.get, keys)], pa.large_binary()))
+        return pa.LargeListArray.from_arrays(offsets // ids.itemsize, data.view(ids.dtype))
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words in runs, and part the ids again by the number of bytes that each stands for.
+
+        A word joins the one before it if it starts with a space and goes on with anything but white space.
+        """
         data, offsets = byte_runs(words)
-        joins_run = self._word_starts(data)[offsets] & (np.diff(offsets, append=len(data)) > 1)
+        longer = np.flatnonzero(np.diff(offsets) > 1)
+        first, second = data[offsets[longer]], data[offsets[longer] + 1]
+        joins_run = np.zeros(len(offsets), bool)
+        joins_run[longer] = (first == SPACE) & (second > SPACE) & ~np.isin(second, WIDE_SPACE_LEADS)
         joins_run[::WORDS_PER_STRING] = False
-        ids = self._call_library(_strings(data, offsets[~joins_run])).flatten()
-        token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
-        return pa.LargeListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
+        ids, _ = self._call_library(byte_strings(data, offsets[~joins_run]).view(pa.large_string()))
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
-    def _call_library(self, texts: pa.Array) -> pa.Array:
-        id_lists = [pa.array([], ID_LISTS)]
+    def _call_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        list_type = pa.large_list(pa.from_numpy_dtype(self._id_type))
+        parts = [pa.array([], list_type)]
         for start in range(0, len(texts), STRINGS_PER_CALL):
             batch = texts[start : start + STRINGS_PER_CALL].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            id_lists.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
-        return pa.concat_arrays(id_lists)
-
-    def _forget(self) -> None:
-        self._words, self._id_lists = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
-
-
-def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
-
-
-def _splits_at_words(config: dict) -> bool:
-    """Whether this is a plain byte-level BPE, whose tokens spell out the text and never span two words."""
-    splitter, model = config["pre_tokenizer"] or {}, config["model"]
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and not config["normalizer"]
-        and model["type"] == "BPE"
-        and model["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet())
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in config["added_tokens"])
-    )
-
-
-def _word_start_bytes(config: dict) -> np.ndarray:
-    """For each byte, whether it can begin neither white space nor a special token."""
-    starts_word = np.arange(256) > SPACE
-    starts_word[[*WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in config["added_tokens"])]] = False
-    return starts_word
-
-
-def _token_bytes(config: dict) -> np.ndarray:
-    """For each id, the number of bytes that it stands for. The vocabulary spells each byte as one character."""
-    sizes = {token_id: len(token) for token, token_id in config["model"]["vocab"].items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in config["added_tokens"]}
-    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+            parts.append(pa.array([encoding.ids for encoding in encodings], list_type))
+        id_lists = pa.concat_arrays(parts)
+        return id_lists.flatten().to_numpy(), id_lists.offsets.to_numpy()

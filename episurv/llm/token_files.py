@@ -26,11 +26,10 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from episurv.filesystem import exists, hadoop_path
-from episurv.llm.arrays import chunk_slices, run_heads
-from episurv.llm.token_encoding import TextEncoder
+from episurv.filesystem import exists, qualified
+from episurv.llm.arrays import chunk_slices, release_memory, run_heads
+from episurv.llm.token_encoding import TextEncoder, Vocabulary
 from episurv.operators.partitioning import SHUFFLE_PARTITIONS, spread
 
 SHARD_SCHEMA = "task int, part int, name string, dtype string, documents long, tokens long"
@@ -62,17 +61,19 @@ def write_token_files(
 
     A null text is empty and gives ``end_id`` alone. Rows that share an id are all written, in the order of their
     texts. Rows without an id have no place in the order and are left out. An empty table gives an empty dataset.
+    A byte-level BPE works through a text of any length in windows, so a task holds little more than the text and its
+    ids; only a single word that is longer than a window goes to the library whole.
     """
     spark = docs.sparkSession
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a dataset")
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    vocabulary = Vocabulary.from_file(tokenizer_file)
     write = partial(
         _write_shards,
-        folder=_qualified(spark, folder),
-        new_encoder=partial(TextEncoder, tokenizer.to_str(), special_tokens_as_text),
+        folder=qualified(spark, folder),
+        new_encoder=partial(TextEncoder, vocabulary, special_tokens_as_text),
         end_id=end_id,
-        dtype="<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4",
+        dtype="<u2" if max(end_id, np.iinfo(vocabulary.id_type).max) < 1 << 16 else "<u4",
         shard_tokens=shard_tokens,
     )
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
@@ -95,7 +96,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit integers, whatever their width in the files.
     """
-    read = partial(_read_shards, folder=_qualified(spark, folder))
+    read = partial(_read_shards, folder=qualified(spark, folder))
     return spread(read_manifest(spark, folder), "base").mapInArrow(read, DOCUMENT_SCHEMA)
 
 
@@ -113,12 +114,6 @@ def open_shard(folder: str, name: str, dtype: str) -> Shard:
     return Shard(load("doc_ids", "<i8"), load("offsets", "<u8"), load("tokens", dtype))
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder with its scheme, so that tasks find the place that Spark means by it."""
-    file_system, location = hadoop_path(spark, folder)
-    return file_system.makeQualified(location).toString()
-
-
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith("file:") or "://" not in folder:
         return fs.LocalFileSystem(), folder.removeprefix("file:")
@@ -136,6 +131,7 @@ def _write_shards(
         documents, tokens = _write_shard(chain([first], chunks), folder, name, dtype, shard_tokens)
         place = {"task": pa.array([task], pa.int32()), "part": pa.array([part], pa.int32())}
         yield pa.record_batch(place | {"name": [name], "dtype": [dtype], "documents": [documents], "tokens": [tokens]})
+    release_memory()
 
 
 def _encode_chunks(batches: Iterable[pa.RecordBatch], new_encoder: partial, end_id: int) -> Iterator[Shard]:
@@ -144,7 +140,7 @@ def _encode_chunks(batches: Iterable[pa.RecordBatch], new_encoder: partial, end_
         encoder = encoder or new_encoder()
         for rows in chunk_slices(batch["text"]):
             ids, offsets = encoder.encode(batch["text"][rows])
-            ended = np.insert(ids, offsets[1:], end_id)
+            ended = np.insert(ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(end_id))), offsets[1:], end_id)
             yield Shard(batch["doc_id"][rows].to_numpy(), offsets + np.arange(len(offsets)), ended)
 
 

@@ -5,12 +5,15 @@ space before it. White space is a piece too, except for its last character if a
 """
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import pre_tokenizers
 
+from episurv.llm.arrays import byte_runs, byte_strings
+
 UNKNOWN, LETTER, DIGIT, SIGN, WHITE = range(5)
 SPACE, APOSTROPHE = b" '"
 CONTRACTIONS = (b"s", b"t", b"m", b"d", b"re", b"ve", b"ll")
@@ -44,6 +47,19 @@ class PieceCutter:
         self._kinds = np.full(0x110000, UNKNOWN, np.uint8)
         self._kinds_of(np.arange(128))
 
+    def encode_by_piece(
+        self, texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array], id_type: np.dtype, window_bytes: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and their offsets, from the ``ids_of`` each window's distinct pieces."""
+        data, offsets = byte_runs(texts)
+        ids, id_offsets = bytearray(), np.zeros(len(offsets), np.int64)
+        for cuts in self.cuts(data, offsets, window_bytes):
+            pieces = byte_strings(data, cuts).dictionary_encode()
+            id_lists = ids_of(pieces.dictionary).take(pieces.indices)
+            id_offsets += id_lists.offsets.to_numpy()[np.searchsorted(cuts[:-1], offsets)]
+            ids += id_lists.flatten().to_numpy().data
+        return np.frombuffer(ids, id_type), id_offsets
+
     def cuts(self, data: np.ndarray, offsets: np.ndarray, window_bytes: int) -> Iterator[np.ndarray]:
         """Where the pieces start of texts that lie end to end, a window at a time; each ends where the next starts.
 

@@ -1,5 +1,6 @@
 """Token files hold exactly what the tokenizer gives, in order."""
 
+import base64
 import random
 from functools import cache
 from itertools import pairwise
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from episurv.llm import token_encoding
-from episurv.llm.token_encoding import TextEncoder
+from episurv.llm.token_encoding import TextEncoder, Vocabulary
 from episurv.llm.token_files import open_shard, read_token_files, write_token_files
 from episurv.session import session_conf
 from tests.helpers import tuples
@@ -26,7 +27,7 @@ AWKWARD_PIECES = [*" \n\t\r\x00\x1c\x85\xa0 　'.7é日", "  ", " a", "'s", "w
 def encoders(name, special_tokens_as_text):
     plain = Tokenizer.from_file(vocabulary(name))
     plain.encode_special_tokens = special_tokens_as_text
-    return plain, TextEncoder(plain.to_str(), special_tokens_as_text)
+    return plain, TextEncoder(Vocabulary.from_file(vocabulary(name)), special_tokens_as_text)
 
 
 def assert_encoded_like_the_library(texts, name="byte_bpe_50k.json", special_tokens_as_text=False):
@@ -51,6 +52,13 @@ def test_a_full_memo_starts_afresh(monkeypatch):
         assert_encoded_like_the_library([prose(random.Random(seed), 200)])
 
 
+def test_windows_within_texts_change_no_id(monkeypatch):
+    monkeypatch.setattr(token_encoding, "WINDOW_BYTES", 500)
+    draw = random.Random(0)
+    awkward = ["".join(draw.choices(AWKWARD_PIECES, k=draw.choice([0, 3, 9, 900]))) for _ in range(300)]
+    assert_encoded_like_the_library([*awkward, base64.b64encode(draw.randbytes(9000)).decode(), "a" * 3000])
+
+
 @pytest.mark.parametrize(("end_id", "dtype"), [(2, "<u2"), (70_000, "<u4")])
 def test_files_read_back_in_order_of_id(spark, tmp_path, end_id, dtype):
     draw = random.Random(0)

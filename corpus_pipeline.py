@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from episurv.filesystem import exists
 from episurv.llm import decontamination, jobs, language_id, mixing, simhash
-from episurv.llm.tables import read_corpus_table
+from episurv.llm.tables import read_corpus_table, use_small_batches
 from episurv.session import build_session
 from episurv.workspace import new_folder
 
@@ -25,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document without a ``lang`` is not learned from, but is judged like any other.
     """
+    use_small_batches(spark)
     return language_id.keep_identified(docs, jobs.fit_languages(docs))
 
 
@@ -33,13 +34,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and wordless texts form one group. Rows without an id stay.
     """
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the benchmark.
 
-    Null and wordless texts and items match nothing. Rows that share an id, or have none, stay or go together.
+    Null and wordless texts and items match nothing, and an item of under five words only gives a warning. Rows that
+    share an id, or have none, stay or go together.
     """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
@@ -58,6 +61,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: s
 
     A null text is empty, a repeated row is written again, and a row without an id is left out.
     """
+    use_small_batches(spark)
     return jobs.write_and_audit_tokens(docs, token_dir)
 
 

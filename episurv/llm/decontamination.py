@@ -6,7 +6,8 @@ too. Jaccard similarity cannot stand in for it, since it vanishes as the documen
 1. Items are partitioned by size, in powers of two. Each is sketched by its smallest shingle hashes (bottom-k
    MinHash), where k follows from the largest size of its partition.
 2. A partition's sketches all lie under some hash, its ceiling. A document's MinHash sketch for that partition
-   is its hashes under the ceiling, so it grows with the document and covers every part of it.
+   is its hashes under the ceiling, so it grows with the document and covers every part of it. Of these, only the
+   ones that a Bloom filter of all sketches passes reach the join.
 3. An item that is contained can lack only so many shingles, so the rest of its sketch must be hit. Pairs with
    fewer hits are ruled out, and no true match is lost.
 4. The remaining pairs are verified on the shingles themselves.
@@ -15,18 +16,24 @@ A benchmark too large to broadcast screens the documents' shingles with a Bloom
 Only DataFrame operations are used. Words are runs of letters, marks and digits, in lower case.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from episurv.operators.joins import broadcast_if_small, join_rare_keys
+from episurv.llm.screening import hash_screen, join_rare_keys
+from episurv.operators.joins import broadcast_if_small
 from episurv.workspace import materialize
 
+log = logging.getLogger("episurv")
+
 # Sketch values beyond those that a contained item may lack: one chance hit must not make a candidate.
 SPARE_HASHES = 2
 # A shingle in more items than this is boilerplate, such as a prompt, and enters sketches last.
 COMMON_SHINGLE_ITEMS = 8
+# An item of fewer words, such as the answer 'The', occurs by chance and says nothing about a document.
+MIN_ITEM_WORDS = 5
 
 
 def find_contained_items(
@@ -34,6 +41,8 @@ def find_contained_items(
 ) -> DataFrame:
     """Every ``doc_id`` and ``item_id`` whose exact ``containment`` is at least ``threshold``.
 
+    ``item_words`` is the item's length, not counting the words that only repeat a shingle.
+
     An item of fewer than ``shingle_words`` words is one shingle and must occur whole. Null, empty and wordless
     texts match nothing. Rows of either table that share an id, or have none, count as one text with the shingles
     of all, so repeated rows change nothing. An empty table gives an empty result.
@@ -49,7 +58,7 @@ def find_contained_items(
     ceiling = max((row.ceiling for row in partitions), default=0)
 
     texts = docs.select(F.struct("doc_id").alias("doc"), "text")
-    hashes = _document_shingles(texts, widths, F.xxhash64, "hash").where(F.col("hash") <= ceiling)
+    hashes = _document_hashes(texts, widths).where((F.col("hash") <= ceiling) & hash_screen(sketches, "hash"))
     hits = join_rare_keys(hashes, sketches.select("hash", "item", "hits_needed"), "hash")
     counted = hits.groupBy("doc", "item", "hits_needed").count()
     candidates = materialize(counted.where(F.col("count") >= F.col("hits_needed")).select("doc", "item"))
@@ -57,30 +66,57 @@ def find_contained_items(
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame,
+    benchmark: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    min_item_words: int = MIN_ITEM_WORDS,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` found and their highest ``containment``, or 0.
 
-    Odd rows are treated as in ``find_contained_items``.
+    Items of fewer than ``min_item_words`` do not count in these, but in ``n_short_items``. Odd rows are treated as
+    in ``find_contained_items``.
     """
-    matches = find_contained_items(docs, benchmark, shingle_words, threshold)
-    found = matches.groupBy(F.col("doc_id").alias("found_in")).agg(
-        F.count("*").alias("n_items"), F.max("containment").alias("containment")
-    )
+    matches, counts = find_contained_items(docs, benchmark, shingle_words, threshold), _counts(min_item_words)
+    figures = {
+        "n_items": F.count_if(counts),
+        "containment": F.max(F.when(counts, F.col("containment"))),
+        "n_short_items": F.count_if(~counts),
+    }
+    found = matches.groupBy(F.col("doc_id").alias("found_in")).agg(*[figures[name].alias(name) for name in figures])
     flagged = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
-    filled = flagged.fillna(0, ["n_items", "containment"])
-    return filled.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment")
+    return flagged.fillna(0, [*figures]).select("doc_id", (F.col("n_items") > 0).alias("contaminated"), *figures)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame,
+    benchmark: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    min_item_words: int = MIN_ITEM_WORDS,
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that contain no benchmark item."""
-    matches = find_contained_items(docs, benchmark, shingle_words, threshold)
-    contaminated = materialize(matches.select("doc_id").distinct())
+    """The rows of ``docs``, with all their columns, that contain no item of at least ``min_item_words`` words.
+
+    The item that removes most documents is logged, and a warning names the commonest one that was too short to count.
+    """
+    matches = materialize(find_contained_items(docs, benchmark, shingle_words, threshold))
+    commonest = hits_per_item(matches).groupBy(_counts(min_item_words)).agg(F.max(F.struct("documents", "item_id")))
+    for counts, (documents, item_id) in commonest.collect():
+        level, outcome = (logging.INFO, "which go") if counts else (logging.WARNING, "but is too short to remove any")
+        log.log(level, "benchmark item %s is in %d documents, %s", item_id, documents, outcome)
+    contaminated = matches.where(_counts(min_item_words)).select("doc_id").distinct()
     return docs.join(broadcast_if_small(contaminated), docs["doc_id"].eqNullSafe(contaminated["doc_id"]), "left_anti")
 
 
+def hits_per_item(matches: DataFrame) -> DataFrame:
+    """From ``find_contained_items``, each ``item_id`` with its ``item_words`` and the number of ``documents``."""
+    return matches.groupBy("item_id", "item_words").agg(F.count("*").alias("documents"))
+
+
+def _counts(min_item_words: int) -> Column:
+    return F.col("item_words") >= min_item_words
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(F.ifnull(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
@@ -95,19 +131,28 @@ def _shingles(words: Column, width: int, form: Callable[..., Column]) -> Column:
     return F.transform(firsts, lambda word, place: form(word, *[words[place + step] for step in range(1, width)]))
 
 
-def _document_shingles(texts: DataFrame, widths: Sequence[int], form: Callable[..., Column], name: str) -> DataFrame:
+def _document_hashes(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The ``hash`` of every shingle. They are generated one by one in compiled code, and never held together.
+
+    A shingle that a document repeats is hit again, which can only add a candidate.
+    """
+    places = texts.select("doc", _words("text").alias("words")).select("*", F.posexplode_outer("words"))
+    following = [F.get("words", F.col("pos") + step) for step in range(max(widths))]
+    return places.select("doc", F.explode(F.array([F.xxhash64(*following[:width]) for width in widths])).alias("hash"))
+
+
+def _document_phrases(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     worded = texts.select("doc", _words("text").alias("words"))
-    shingles = F.concat(*[_shingles(F.col("words"), width, form) for width in widths])
-    return worded.select("doc", F.explode(F.array_distinct(shingles)).alias(name))
+    phrases = F.concat(*[_shingles(F.col("words"), width, _phrase) for width in widths])
+    return worded.select("doc", F.explode(F.array_distinct(phrases)).alias("shingle"))
 
 
 def _item_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """Each item's distinct shingles, with their ``hash`` and ``width`` in words, and the item's ``size``."""
 
     def describe(*words: Column) -> Column:
-        return F.struct(
-            _phrase(*words).alias("shingle"), F.xxhash64(*words).alias("hash"), F.lit(len(words)).alias("width")
-        )
+        hashed = F.xxhash64(*words).alias("hash")
+        return F.struct(_phrase(*words).alias("shingle"), hashed, F.lit(len(words)).alias("width"))
 
     words = F.col("words")
     by_width = [F.when(F.size(words) >= n, _shingles(words, n, describe)) for n in range(shingle_words, 0, -1)]
@@ -138,9 +183,10 @@ def _verify(
 ) -> DataFrame:
     """Count the shingles that each candidate pair really shares. A document is read once for all its items."""
     suspects = texts.join(broadcast_if_small(candidates.select("doc")), "doc", "left_semi")
-    phrases = _document_shingles(suspects, widths, _phrase, "shingle")
+    phrases = _document_phrases(suspects, widths)
     present = join_rare_keys(phrases, shingles.select("shingle"), "shingle", semi=True)
     shared = candidates.join(shingles, "item").join(present, ["doc", "shingle"], "left_semi")
     size, count = F.col("size"), F.col("count")
-    contained = shared.groupBy("doc", "item", "size").count().where(size - count <= _may_lack(size, threshold))
-    return contained.select("doc.doc_id", "item.item_id", (count / size).alias("containment"))
+    pairs = shared.groupBy("doc", "item", "size").agg(F.count("*").alias("count"), F.max("width").alias("width"))
+    figures = [(count / size).alias("containment"), (size + F.col("width") - 1).alias("item_words")]
+    return pairs.where(size - count <= _may_lack(size, threshold)).select("doc.doc_id", "item.item_id", *figures)

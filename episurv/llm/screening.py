@@ -1,6 +1,5 @@
 """Set aside, before any shuffle, the very many rows or hashes that a much smaller table cannot match."""
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,8 +40,8 @@ def bloom_screen(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
-def hash_screen(table: DataFrame, name: str) -> Callable[[Column], Column]:
-    """A test that all 64-bit hashes in a column of a stored table pass, and few others. It works within arrays too.
+def hash_screen(table: DataFrame, name: str) -> Column:
+    """A condition on a column of 64-bit hashes, which all that a stored table has there pass, and few others.
 
     The filter is part of the expression and takes 512 KB at most, so it lets most through beyond a million hashes.
     """
@@ -51,12 +50,7 @@ def hash_screen(table: DataFrame, name: str) -> Callable[[Column], Column]:
     filled = dict(table.groupBy(address).agg(F.bit_or(bits)).collect())
     # As one text the words reach Spark in a single call, and it folds them into a constant.
     words = F.split(F.lit(",".join(str(filled.get(n, 0)) for n in range(1 << address_bits))), ",").cast("array<long>")
-
-    def passes(hashed: Column) -> Column:
-        place, wanted = _address_and_bits(hashed, address_bits)
-        return F.bitwise_not(words[place]).bitwiseAND(wanted) == 0
-
-    return passes
+    return F.bitwise_not(words[address]).bitwiseAND(bits) == 0
 
 
 def _address_and_bits(hashed: Column, address_bits: int) -> tuple[Column, Column]:

@@ -7,7 +7,8 @@ import pytest
 
 from episurv.llm import decontamination
 from episurv.llm.decontamination import drop_contaminated, find_contained_items, flag_contaminated
-from episurv.operators.joins import broadcast_if_small, join_rare_keys
+from episurv.llm.screening import join_rare_keys
+from episurv.operators.joins import broadcast_if_small
 from episurv.session import session_conf
 from tests.helpers import tuples
 from tests.llm import brute_force
@@ -31,7 +32,7 @@ def test_no_pair_at_or_above_the_threshold_is_missed(spark, monkeypatch, thresho
         found = find_contained_items(documents(spark, docs), benchmark(spark, items), threshold=threshold)
         assert not uses_python(found)
         expected = sorted(brute_force.contained_items(docs, items, threshold))
-        assert tuples(found) == expected and expected[0] == (0, 5, 1) and len(expected) > 80
+        assert tuples(found) == expected and expected[0] == (0, 5, 1, 14) and len(expected) > 80
 
 
 def test_odd_rows(spark):
@@ -39,14 +40,36 @@ def test_odd_rows(spark):
     items = benchmark(spark, [(1, question), (1, question), (None, "Élan vital"), (2, None), (3, ""), (4, "?!")])
     leaked = "ONE, two -- three\nfour (five) six seven eight. ÉLAN VITAL"
     docs = documents(spark, [(1, leaked), (1, leaked), (2, None), (3, ""), (4, "?! élan"), (None, question[:-5])])
-    assert tuples(flag_contaminated(docs, items)) == [
-        (None, True, 1, 0.8),
-        *[(1, True, 2, 1)] * 2,
-        *[(n, False, 0, 0) for n in (2, 3, 4)],
+    assert tuples(flag_contaminated(docs, items, min_item_words=1)) == [
+        (None, True, 1, 0.8, 0),
+        *[(1, True, 2, 1, 0)] * 2,
+        *[(n, False, 0, 0, 0) for n in (2, 3, 4)],
     ]
     assert tuples(drop_contaminated(docs, items)) == tuples(docs)[3:]
 
 
+def test_a_very_short_item_is_reported_but_removes_nothing_unless_asked_to(spark, caplog):
+    docs = documents(spark, [(1, "The end"), (2, "Of the five words, none is long"), (3, "None")])
+    items = benchmark(spark, [(7, "The"), (8, "five words none is long")])
+    assert tuples(flag_contaminated(docs, items)) == [(1, False, 0, 0, 1), (2, True, 1, 1, 1), (3, False, 0, 0, 0)]
+    assert tuples(drop_contaminated(docs, items), "doc_id") == [(1,), (3,)]
+    assert "benchmark item 7 is in 2 documents, but is too short to remove any" in caplog.messages
+    assert tuples(drop_contaminated(docs, items, min_item_words=1), "doc_id") == [(3,)]
+
+
+def test_few_hashes_of_clean_documents_reach_the_join(spark, monkeypatch):
+    probes, draw = [], random.Random(1)
+
+    def noting(rows, *arguments, **options):
+        probes.append(rows)
+        return join_rare_keys(rows, *arguments, **options)
+
+    monkeypatch.setattr(decontamination, "join_rare_keys", noting)
+    items = benchmark(spark, [(n, prose(draw, draw.randint(5, 60), "bb")) for n in range(200)])
+    find_contained_items(documents(spark, [(n, prose(draw, 500)) for n in range(100)]), items)
+    assert probes[0].count() < 0.01 * 100 * 500
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "some text")]), benchmark(spark, [(1, "some text")])
     assert tuples(drop_contaminated(docs, items.limit(0))) == tuples(docs)

@@ -27,6 +27,6 @@ def test_a_filter_of_two_million_keys_passes_them_all_and_few_others(spark):
 @pytest.mark.parametrize("keys", [0, 1, 3000, 200_000])
 def test_a_screen_within_an_expression_passes_all_its_hashes_and_few_others(spark, keys):
     hashes = spark.range(keys + 100_000).withColumn("hash", F.xxhash64("id"))
-    passed = hashes.where(F.exists(F.array("hash"), hash_screen(hashes.where(F.col("id") < keys), "hash")))
+    passed = hashes.where(hash_screen(hashes.where(F.col("id") < keys), "hash"))
     members, others = passed.agg(F.count_if(F.col("id") < keys), F.count_if(F.col("id") >= keys)).first()
     assert members == keys and others < 1000

@@ -57,10 +57,16 @@ def fit_languages(docs: DataFrame) -> language_id.LanguageModel:
     return language_id.train_language_model(docs.where(~in_fold(*HELD_OUT_LANGUAGES)))
 
 
-def find_neighbours(spark: SparkSession, input_dir: str, query_step: int = 20, k: int = 20) -> DataFrame:
-    """The ``k`` nearest, among all embeddings, of each one whose id is divisible by ``query_step``."""
+def find_neighbours(
+    spark: SparkSession, input_dir: str, query_step: int = 20, k: int = 20, exact: bool = False
+) -> DataFrame:
+    """The ``k`` nearest, among all embeddings, of each one whose id is divisible by ``query_step``.
+
+    The search aims at a recall of 0.99. An ``exact`` one scores every embedding for every query.
+    """
     embeddings = read_corpus_table(spark, input_dir, "embeddings")
-    return permutation_index.build_index(embeddings).search(embeddings.where(F.col("vec_id") % query_step == 0), k)
+    index, queries = permutation_index.build_index(embeddings), embeddings.where(F.col("vec_id") % query_step == 0)
+    return index.search_exactly(queries, k) if exact else index.search(queries, k)
 
 
 def encode_documents(
@@ -149,6 +155,12 @@ def flag_benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, benchmark)
 
 
+def report_leaked_items(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each item of the benchmark that occurs in the corpus, with its length and the number of documents."""
+    docs, benchmark = (read_corpus_table(spark, input_dir, table) for table in ("documents", "benchmark"))
+    return decontamination.hits_per_item(decontamination.find_contained_items(docs, benchmark))
+
+
 def audit_round_trip(spark: SparkSession, input_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document: its ``n_tokens``, and the digests of its ids and of the decoded text."""
     codec = bpe.BytePairCodec.from_file(tokenizer_file or _default_tokenizer())

@@ -5,100 +5,191 @@ A vector is represented by its nearest pivots, in order. Each pivot has an inver
 it, with its place in their list. A query walks the files of its own nearest pivots, which gives its Spearman
 footrule distance to every vector without touching one. The closest are then reranked on the original vectors.
 
-The index is cut by hash into shards of a fixed size, and the queries into blocks, so a task meets one shard with
-one block however many equal vectors there are. Each shard travels once per block and each block once per shard,
-which costs least when both are about as large. Every query visits every shard, so the work grows with queries
-times vectors, and it is the query set that should stay small.
+Vectors are filed under their nearest pivot, and pivots that lie close together share a shard of a fixed size. A pivot
+with more vectors than that spans several shards, among which they are dealt by hash. A query goes only to the shards
+of its nearest pivots, and a shard that many queries want takes them in blocks.
+
+How many pivots a query must probe, and how many vectors must be reranked, depends on the data. Both are measured
+before a search, from where an exact search finds the true neighbours of a bounded sample of the queries. Embeddings
+that form clusters need a few shards each. Those without any structure need nearly all, as they would in any index, and
+the work then grows with queries times vectors.
 """
 
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from episurv.llm.arrays import offsets_of
+from episurv.llm.arrays import expand_ranges, offsets_of
+from episurv.operators.joins import broadcast_if_small
 from episurv.operators.partitioning import spread
 from episurv.operators.ranking import top_k
-from episurv.workspace import materialize
+from episurv.workspace import materialize, temporary_table
 
 # A shard's ids, vectors and inverted files are one NumPy archive, each array in the narrowest type that is exact.
 SHARD_SCHEMA = "shard long, arrays binary"
 FOUND_SCHEMA = "query_id long, vec_id array<long>, score array<double>"
-ROWS_PER_PRODUCT = 1024
+PLACED_SCHEMA = f"{FOUND_SCHEMA}, probes array<long>, rerank array<long>"
+CELLS_PER_PRODUCT = 1 << 21
 # So many vectors of a shard tell the typical cosine of a query and its spread.
 PROBE_ROWS = 128
+# The length of a query's list of pivots.
+QUERY_PIVOTS = 256
+# The bounds of the two samples: the rows that become pivots, and the queries on which the effort is measured.
+LEAST_PIVOTS, MOST_PIVOTS = 2048, 16384
+SAMPLED_QUERIES = 128
+BLOCK_ROWS = 16384
+
+
+class Effort(NamedTuple):
+    """For how many of its nearest pivots a query visits the shards, and how many vectors of each it scores exactly."""
+
+    probes: int
+    rerank: int
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Unit-length ``pivots``, and a stored table of at most ``shard_count`` ``shards`` with their inverted files."""
+    """Unit-length ``pivots``, and a stored table of ``shards`` with their inverted files.
+
+    If all vectors stood in the order of their nearest pivot, those of pivot ``p`` would start at ``filed_from[p]``,
+    and every ``shard_rows`` of them would be a shard.
+    """
 
     pivots: np.ndarray
+    filed_from: np.ndarray
+    shard_rows: int
     shards: DataFrame
-    shard_count: int
 
     def search(
-        self, queries: DataFrame, k: int = 20, query_pivots: int = 256, rerank: int = 1024, block_rows: int = 16384
+        self,
+        queries: DataFrame,
+        k: int = 20,
+        recall: float = 0.99,
+        probes: int | None = None,
+        rerank: int | None = None,
+        block_rows: int = BLOCK_ROWS,
     ) -> DataFrame:
         """The ``k`` nearest found for each ``vec_id`` and ``embedding``: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         The score is the exact inner product, and ties go to the smaller id. A row is no neighbour of the query
-        with its id. ``rerank`` vectors of each shard are scored exactly; if that is all of them, so is the search.
-        Queries are screened like indexed vectors; see ``build_index``.
+        with its id. Unless given, ``probes`` and ``rerank`` are the ``effort_for`` the wanted ``recall``. Queries are
+        screened like indexed vectors; see ``build_index``.
         """
-        usable = _usable(queries)
-        blocks = max(math.ceil(usable.count() / block_rows), 1)
-        asked = usable.withColumn("block", _deal(blocks)).withColumn("shard", _each_of(self.shard_count))
-        shards = self.shards.withColumn("block", _each_of(blocks))
-        tasks = [spread(side, "shard", "block").groupBy("shard", "block") for side in (shards, asked)]
-        search = partial(_search_shard, pivots=self.pivots, k=k, query_pivots=query_pivots, rerank=max(rerank, k))
-        found = tasks[0].cogroup(tasks[1]).applyInArrow(lambda shard, block: search(shard, block), FOUND_SCHEMA)
-        pairs = found.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
-        nearest = top_k(pairs, ["query_id"], [F.desc("score"), "vec_id"], k)
+        measured = self.effort_for(queries, k, recall) if None in (probes, rerank) else None
+        search = partial(_search_shard, pivots=self.pivots, k=k, rerank=max(rerank or measured.rerank, k))
+        routed = self.route(queries, probes or measured.probes, k)
+        nearest = self._nearest(routed, search, FOUND_SCHEMA, k, block_rows)
         return nearest.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
-    def recall(self, queries: DataFrame, k: int = 20, **search_options: int) -> float:
+    def search_exactly(self, queries: DataFrame, k: int = 20) -> DataFrame:
+        """Like ``search``, but every vector is scored for every query."""
+        return self.search(queries, k, probes=len(self.pivots) + 1, rerank=np.iinfo(np.int32).max)
+
+    def recall(self, queries: DataFrame, k: int = 20, **search_options: float) -> float:
         """The share of the true ``k`` nearest, by an exhaustive search, that ``search`` finds. 1 if there are none."""
-        exact = self.search(queries, k, query_pivots=1, rerank=np.iinfo(np.int32).max).select("query_id", "vec_id")
+        exact = self.search_exactly(queries, k).select("query_id", "vec_id")
         compared = exact.join(self.search(queries, k, **search_options), ["query_id", "vec_id"], "left")
         found, wanted = compared.agg(F.count("rank"), F.count("*")).first()
         return found / wanted if wanted else 1.0
 
+    def effort_for(self, queries: DataFrame, k: int = 20, recall: float = 0.99) -> Effort:
+        """The effort at which ``SAMPLED_QUERIES`` reach a recall, with half of the misses left to each of its parts."""
+        sample = _usable(queries).orderBy(F.xxhash64("vec_id", F.lit("query"))).limit(SAMPLED_QUERIES)
+        place = partial(_place_neighbours, pivots=self.pivots, k=k)
+        neighbours = self._nearest(self.route(sample, len(self.pivots), k), place, PLACED_SCHEMA, k, BLOCK_ROWS)
+        needed = neighbours.agg(*[F.ceil(F.percentile(part, (1 + recall) / 2)) for part in Effort._fields]).first()
+        return Effort(*(part or 1 for part in needed))
+
+    def route(self, queries: DataFrame, probes: int, k: int) -> DataFrame:
+        """Each query once per ``shard`` of its ``probes`` nearest pivots, and of more until they hold over ``k``."""
+        pivots, filed_from, shard_rows = self.pivots, self.filed_from, self.shard_rows
+
+        def shards_of(pivot_list: np.ndarray) -> np.ndarray:
+            sizes = filed_from[pivot_list + 1] - filed_from[pivot_list]
+            probed = pivot_list[(sizes > 0) & ((np.arange(len(sizes)) < probes) | (offsets_of(sizes)[:-1] <= k))]
+            first, last = filed_from[probed] // shard_rows, (filed_from[probed + 1] - 1) // shard_rows
+            return np.unique(expand_ranges(first, last - first + 1))
+
+        @F.arrow_udf("array<long>")
+        def route_queries(vectors: pa.Array) -> pa.Array:
+            bearings = _directions(_matrix(vectors, pivots.shape[1]))[0]
+            lists = (nearest_pivots(bearing[None], pivots, max(probes, k + 1))[0] for bearing in bearings)
+            return pa.array(map(shards_of, lists), pa.list_(pa.int64()))
+
+        return _usable(queries).withColumn("shard", F.explode_outer(route_queries("embedding"))).dropna(subset="shard")
+
+    def _nearest(self, routed: DataFrame, visit: Callable, schema: str, k: int, block_rows: int) -> DataFrame:
+        """The ``k`` best for each query of the rows that ``visit`` gives for a shard and a block of its queries."""
+        routed, arrow_schema = materialize(routed), to_arrow_schema(StructType.fromDDL(schema))
+        loads = routed.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+        loads, blocks = broadcast_if_small(materialize(loads)), F.col("blocks")
+        asked = routed.join(loads, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
+        shards = self.shards.join(loads, "shard").withColumn("block", F.explode(F.sequence(blocks - 1, F.lit(0))))
+        tasks = [spread(side.drop("blocks"), "shard", "block").groupBy("shard", "block") for side in (shards, asked)]
+
+        def visit_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
+            return pa.Table.from_pylist(list(visit(shard, block)) if len(shard) and len(block) else [], arrow_schema)
+
+        found = tasks[0].cogroup(tasks[1]).applyInArrow(visit_shard, schema)
+        pairs = found.select("query_id", F.inline(F.arrays_zip(*found.columns[1:])))
+        return top_k(pairs, ["query_id"], [F.desc("score"), "vec_id"], k)
+
 
 def build_index(
-    embeddings: DataFrame, pivot_count: int = 2048, posted_pivots: int = 64, shard_rows: int = 8192
+    embeddings: DataFrame, pivot_count: int | None = None, posted_pivots: int = 64, shard_rows: int = 8192
 ) -> PermutationIndex:
     """Index every ``vec_id`` and ``embedding`` by its ``posted_pivots`` nearest of ``pivot_count`` sampled rows.
 
+    By default the pivots grow with the root of the rows, from ``LEAST_PIVOTS`` to ``MOST_PIVOTS``. Shards are
+    about equally large, with up to ``shard_rows`` vectors.
+
     Rows without an id take no part, nor do vectors that are null, zero or hold a null or non-finite component.
     A shorter vector is padded with zeros. Of rows that share an id, the smallest vector counts. An empty table
     gives an index that finds nothing.
     """
-    usable = _usable(embeddings)
-    rows, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    drawn = usable.orderBy(F.xxhash64("vec_id"), "embedding").limit(pivot_count).toArrow()
-    pivots = np.unique(_directions(_matrix(drawn["embedding"], dimensions or 1))[0], axis=0)
-    shard_count = max(math.ceil(rows / shard_rows), 1)
-    by_shard = spread(usable.withColumn("shard", _deal(shard_count)), "shard").groupBy("shard")
-    shards = by_shard.applyInArrow(lambda shard: _build_shard(shard, pivots, posted_pivots), SHARD_SCHEMA)
-    return PermutationIndex(pivots, materialize(shards), shard_count)
+    sound = _sound(embeddings)
+    rows, dimensions = sound.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    pivot_count = pivot_count or min(max(4 * math.isqrt(rows), LEAST_PIVOTS), MOST_PIVOTS)
+    shard_rows = math.ceil(rows / math.ceil(rows / shard_rows)) if rows else shard_rows
+    drawn = sound.orderBy(F.xxhash64("vec_id"), "embedding").limit(pivot_count).toArrow()["embedding"]
+    pivots = _by_nearness(np.unique(_directions(_matrix(drawn.combine_chunks(), dimensions or 1))[0], axis=0))
+
+    @F.arrow_udf("int")
+    def nearest_pivot(vectors: pa.Array) -> pa.Array:
+        return pa.array(nearest_pivots(_directions(_matrix(vectors, pivots.shape[1]))[0], pivots, 1)[:, 0])
+
+    @F.arrow_udf("long")
+    def shard_of(pivot: pa.Array, draw: pa.Array) -> pa.Array:
+        return pa.array((filed_from[pivot] + draw.to_numpy() % np.diff(filed_from)[pivot]) // shard_rows)
+
+    dealt = spread(_usable(embeddings), "vec_id").withColumn("pivot", nearest_pivot("embedding"))
+    with temporary_table(embeddings.sparkSession, dealt) as filed:
+        sizes = dict(filed.groupBy("pivot").count().collect())
+        filed_from = offsets_of([sizes.get(pivot, 0) for pivot in range(len(pivots))])
+        by_shard = spread(filed.withColumn("shard", shard_of("pivot", F.hash("vec_id"))), "shard").groupBy("shard")
+        shards = by_shard.applyInArrow(lambda shard: _build_shard(shard, pivots, posted_pivots), SHARD_SCHEMA)
+        return PermutationIndex(pivots, filed_from, shard_rows, materialize(shards))
 
 
 def nearest_pivots(directions: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
     """For each unit vector, the numbers of its ``count`` nearest pivots, the nearest first."""
-    count = min(count, len(pivots))
+    count, rows = min(count, len(pivots)), CELLS_PER_PRODUCT // max(len(pivots), 1) + 1
     lists = np.empty((len(directions), count), np.int32)
-    for start in range(0, len(directions), ROWS_PER_PRODUCT):
-        distances = -directions[start : start + ROWS_PER_PRODUCT] @ pivots.T
+    for start in range(0, len(directions) if count else 0, rows):
+        distances = -directions[start : start + rows] @ pivots.T
         nearest = np.argpartition(distances, count - 1)[:, :count]
         order = np.argsort(np.take_along_axis(distances, nearest, axis=1))
-        lists[start : start + ROWS_PER_PRODUCT] = np.take_along_axis(nearest, order, axis=1)
+        lists[start : start + rows] = np.take_along_axis(nearest, order, axis=1)
     return lists
 
 
@@ -138,6 +229,11 @@ class InvertedFiles:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The smallest of the ``_sound`` vectors of each id."""
+    return _sound(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def _sound(vectors: DataFrame) -> DataFrame:
     """The rows that take part. Single precision is kept while they travel, and widened only within a task."""
     is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
     embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
@@ -146,17 +242,21 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
 
-def _deal(parts: int) -> Column:
-    return F.pmod(F.hash("vec_id").cast("long"), parts)
-
+def _by_nearness(pivots: np.ndarray) -> np.ndarray:
+    """Order pivots so that close ones mostly stand together: part them at a gap along their widest axis, and again."""
+    if len(pivots) < 4:
+        return pivots
+    centred = pivots - pivots.mean(axis=0)
+    axis = centred[0]
+    for _ in range(4):
+        axis = _directions((centred @ axis @ centred)[None])[0][0]
+    order, quarter = np.argsort(centred @ axis), len(pivots) // 4
+    cut = quarter + np.diff((centred @ axis)[order])[quarter - 1 : len(pivots) - quarter].argmax()
+    return np.vstack([_by_nearness(pivots[order[:cut]]), _by_nearness(pivots[order[cut:]])])
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
 
-
-def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
+def _matrix(lists: pa.Array, dimensions: int) -> np.ndarray:
     """Vectors as rows of ``dimensions`` columns. What lies beyond would only meet the zeros of indexed vectors."""
-    lists = vectors.combine_chunks()
     lengths = lists.value_lengths().to_numpy()
     matrix = np.zeros((len(lists), lengths.max(initial=dimensions)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
@@ -164,11 +264,9 @@ def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
 
 
 def _by_id(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids in ascending order, and the smallest vector of each."""
-    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], dimensions)
-    order = np.lexsort([*vectors.T[::-1], ids])
-    distinct, firsts = np.unique(ids[order], return_index=True)
-    return distinct, vectors[order[firsts]]
+    """The ids in ascending order, and their vectors."""
+    ordered = rows.sort_by("vec_id")
+    return ordered["vec_id"].to_numpy(), _matrix(ordered["embedding"].combine_chunks(), dimensions)
 
 
 def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,28 +284,47 @@ def _build_shard(rows: pa.Table, pivots: np.ndarray, posted_pivots: int) -> pa.T
     return pa.table({"shard": rows["shard"][:1], "arrays": [archive.getvalue()]})
 
 
-def _search_shard(
-    shard: pa.Table, block: pa.Table, pivots: np.ndarray, k: int, query_pivots: int, rerank: int
-) -> pa.Table:
-    def found() -> Iterator[dict]:
-        stored = np.load(io.BytesIO(shard["arrays"][0].as_py()))
-        ids, vectors = stored["ids"], stored["vectors"].astype(np.float64)
-        files = InvertedFiles(stored["offsets"], stored["postings"], stored["places"])
-        directions, norms = _directions(vectors)
-        query_ids, queries = _by_id(block, pivots.shape[1])
+class _Shard:
+    """A stored shard, opened within a task."""
+
+    def __init__(self, row: pa.Table, pivots: np.ndarray) -> None:
+        stored = np.load(io.BytesIO(row["arrays"][0].as_py()))
+        self.ids, self.vectors, self.pivots = stored["ids"], stored["vectors"].astype(np.float64), pivots
+        self.files = InvertedFiles(stored["offsets"], stored["postings"], stored["places"])
+
+    def promises(self, block: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each query's id and vector, and the ``_promise`` of every vector of the shard for it."""
+        directions, norms = _directions(self.vectors)
+        query_ids, queries = _by_id(block, self.pivots.shape[1])
         bearings = _directions(queries)[0]
-        probes = bearings @ directions[:: math.ceil(len(ids) / PROBE_ROWS)].T
-        lists = nearest_pivots(bearings, pivots, query_pivots)
+        probes = bearings @ directions[:: math.ceil(len(norms) / PROBE_ROWS)].T
+        lists = nearest_pivots(bearings, self.pivots, QUERY_PIVOTS)
         for query_id, query, pivot_list, cosines in zip(query_ids, queries, lists, probes, strict=True):
-            promise = _promise(files.footrule(pivot_list, len(ids)), cosines, norms)
-            candidates = _best(promise, rerank + 1)
-            candidates = candidates[ids[candidates] != query_id]
-            scores = np.einsum("ij,j->i", vectors.take(candidates, axis=0), query)
-            nearest = _best(scores, k)
-            yield {"query_id": query_id, "vec_id": ids[candidates[nearest]], "score": scores[nearest]}
-
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.list_(pa.int64()), "score": pa.list_(pa.float64())})
-    return pa.Table.from_pylist(list(found()) if len(shard) and len(block) else [], schema)
+            yield query_id, query, _promise(self.files.footrule(pivot_list, len(norms)), cosines, norms)
+
+    def rerank(self, candidates: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, dict]:
+        """The places of the ``k`` best candidates, and these as a row of ``FOUND_SCHEMA``."""
+        candidates = candidates[self.ids[candidates] != query_id]
+        scores = np.einsum("ij,j->i", self.vectors.take(candidates, axis=0), query)
+        best = _best(scores, k)
+        return candidates[best], {"query_id": query_id, "vec_id": self.ids[candidates[best]], "score": scores[best]}
+
+
+def _search_shard(row: pa.Table, block: pa.Table, pivots: np.ndarray, k: int, rerank: int) -> Iterator[dict]:
+    shard = _Shard(row, pivots)
+    for query_id, query, promise in shard.promises(block):
+        yield shard.rerank(_best(promise, rerank + 1), query_id, query, k)[1]
+
+
+def _place_neighbours(row: pa.Table, block: pa.Table, pivots: np.ndarray, k: int) -> Iterator[dict]:
+    """The true neighbours in a shard, each with the least ``probes`` and ``rerank`` at which a search would find it."""
+    shard = _Shard(row, pivots)
+    own_pivots = np.unique(np.searchsorted(shard.files.offsets, np.flatnonzero(shard.files.places == 0), "right") - 1)
+    for query_id, query, promise in shard.promises(block):
+        places, found = shard.rerank(np.arange(len(promise)), query_id, query, k)
+        nearness, ranks = pivots @ query, np.argsort(np.argsort(-promise, kind="stable"))
+        probes = 1 + np.count_nonzero(nearness > nearness[own_pivots].max())
+        yield found | {"probes": np.full(len(places), probes), "rerank": 1 + ranks[places]}
 
 
 def _promise(footrule: np.ndarray, cosines: np.ndarray, norms: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """The jobs on the generated tables: held-out accuracy, and digests against brute force."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
@@ -39,12 +39,21 @@ def test_classifiers_are_right_on_held_out_labels_of_both_kinds(spark, job, labe
     assert (judged.predicted == judged[label]).groupby(judged[label]).mean().min() >= 0.88
 
 
-def test_held_out_labels_are_never_learned_from(spark, generated_dir, tmp_path):
+@pytest.mark.parametrize(("job", "label"), [(jobs.score_toxicity, "toxic"), (jobs.score_quality, "quality")])
+def test_held_out_labels_are_never_learned_from(spark, generated_dir, tmp_path, job, label):
     labels = table(generated_dir, "labels")
-    labels.loc[is_held_out(labels.doc_id, 0, 5), "toxic"] = 1
+    labels.loc[is_held_out(labels.doc_id, 0, 5), label] = 1 - labels[label]
     labels.to_parquet(tmp_path / "labels.parquet")
     table(generated_dir, "documents").assign(lang="xx", source="xx").to_parquet(tmp_path / "documents.parquet")
-    assert tuples(jobs.score_toxicity(spark, str(tmp_path))) == tuples(jobs.score_toxicity(spark, generated_dir))
+    assert tuples(job(spark, str(tmp_path))) == tuples(job(spark, generated_dir))
+
+
+def test_held_out_languages_are_never_learned_from(spark, generated_dir, tmp_path):
+    docs = table(generated_dir, "documents").assign(source="xx")
+    docs.loc[is_held_out(docs.doc_id, 1, 3), "lang"] = "xx"
+    docs.to_parquet(tmp_path / "documents.parquet")
+    changed, given = (tuples(jobs.identify_languages(spark, folder)) for folder in (str(tmp_path), generated_dir))
+    assert changed == given
 
 
 def test_held_out_languages_are_identified(spark, generated_dir):
@@ -61,6 +70,7 @@ def test_neighbours_are_recalled(spark):
     truth = {(query, other) for query in range(0, len(vectors), 20) for other in np.argsort(-scores[query])[:20]}
     found = set(tuples(jobs.find_neighbours(spark, data_folder("sf0.1")), "query_id", "vec_id"))
     assert len(found) == len(truth) and len(found & truth) >= 0.99 * len(truth)
+    assert set(tuples(jobs.find_neighbours(spark, data_folder("sf0.1"), exact=True), "query_id", "vec_id")) == truth
 
 
 def test_chat_digests_equal_those_of_the_input(spark, generated_dir):
@@ -100,6 +110,8 @@ def test_benchmark_leaks(spark, generated_dir):
     matches = brute_force.contained_items(texts_of(generated_dir), texts_of(generated_dir, "benchmark"))
     flagged = jobs.flag_benchmark_leaks(spark, generated_dir).where("contaminated")
     assert tuples(flagged, "doc_id") == sorted({match[:1] for match in matches}) != []
+    hits = Counter(match[1::2] for match in matches)
+    assert tuples(jobs.report_leaked_items(spark, generated_dir)) == sorted((*item, n) for item, n in hits.items())
 
 
 def library_ids(folder):

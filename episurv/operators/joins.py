@@ -1,14 +1,9 @@
 """Joins that stay sound when one key holds a large part of the rows, or a side table grows with the data."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 << 20
-# A Bloom filter has at most 2**FILTER_ADDRESS_BITS words of 64 bits, and a key sets a few bits in one of them.
-FILTER_ADDRESS_BITS = 20
-FILTER_BITS_PER_KEY = 3
 
 
 def join_per_key(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -33,32 +28,3 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     A larger table is left to a shuffle join, which gives the same rows and whose hot keys Spark splits.
     """
     return F.broadcast(table) if fits_broadcast(table, max_bytes) else table
-
-
-def join_rare_keys(
-    rows: DataFrame, table: DataFrame, key: str, *, semi: bool = False, max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """An inner or ``semi`` join of very many rows, few of which match, with a stored table.
-
-    The table is broadcast if it takes at most ``max_bytes``. If not, only the rows that pass its Bloom filter are
-    shuffled, which gives the same result. The key must have one type on both sides.
-    """
-    how = "left_semi" if semi else "inner"
-    if fits_broadcast(table, max_bytes):
-        return rows.join(F.broadcast(table), key, how)
-    return bloom_screen(rows, table, key).join(table, key, how)
-
-
-def bloom_screen(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """All rows whose key occurs in ``table``, and a few others, without shuffling them.
-
-    The filter's addresses and words take 16 MB at most, however large the table. The more keys it holds, the more
-    other rows pass.
-    """
-    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
-    address = F.shiftrightunsigned(hashed, 64 - FILTER_ADDRESS_BITS)
-    places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(FILTER_BITS_PER_KEY)]
-    bits = reduce(lambda word, place: word.bitwiseOR(F.call_function("shiftleft", one, place)), places, F.lit(0))
-    words = table.groupBy(address.alias("_address")).agg(F.bit_or(bits).alias("_word"))
-    passes = (address == F.col("_address")) & (F.col("_word").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")

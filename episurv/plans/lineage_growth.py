@@ -46,7 +46,7 @@ def clinical_growth(
     lineage, rows = [*within, "lineage"], F.count("*") if weight is None else F.sum(weight)
     recent_age = F.when(F.col("days_past") <= window_days, F.col("days_past")).alias("days_past")
     counts = with_known_lineage(sequences).groupBy(*lineage, recent_age).agg(rows.alias("weight"))
-    counts, is_recent = materialize(counts), F.col("days_past").isNotNull()
+    counts, is_recent = spread(materialize(counts), *lineage), F.col("days_past").isNotNull()
     established = (
         counts.groupBy(lineage)
         .agg(F.sum("weight").alias("total_count"), F.sum(F.when(is_recent, F.col("weight"))).alias("recent_count"))

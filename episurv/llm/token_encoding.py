@@ -2,30 +2,31 @@
 
 import json
 import os
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 from episurv.llm.arrays import byte_runs, byte_strings, offsets_of
-from episurv.llm.word_pieces import SPACE, PieceCutter, splits_into_pieces
+from episurv.llm.word_pieces import PieceCutter, splits_into_pieces
 
-# The first bytes, in UTF-8, of the white-space characters beyond ASCII.
-WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-WINDOW_BYTES = 1 << 20
+# How a byte-level vocabulary spells the byte 0.
+ZERO_BYTE = "\u0100"
+WINDOW_BYTES = 2 << 20
 # A remembered word takes about so many bytes besides its own and those of its ids.
 MEMO_BYTES, ENTRY_BYTES = 48 << 20, 130
-# New words go to the library joined into strings, because much of its cost is per string.
-WORDS_PER_STRING = 256
-STRINGS_PER_CALL = 64
+# New words go to the library joined into strings, because most of its cost is per string.
+WORDS_PER_STRING = 128
+STRINGS_PER_CALL = 32
 
 
 class Vocabulary(NamedTuple):
     """A tokenizer as JSON, and the little that tasks need to know about it.
 
-    For a plain byte-level BPE, ``token_bytes`` says how many bytes each id stands for. Otherwise it is None.
+    For a plain byte-level BPE in which the byte 0 merges with nothing, ``token_bytes`` says how many bytes each id
+    stands for, and the tokenizer is one that leaves the cutting of texts to its caller. Otherwise it is None.
     """
 
     tokenizer_json: str
@@ -37,14 +38,16 @@ class Vocabulary(NamedTuple):
     def from_file(cls, tokenizer_file: str) -> "Vocabulary":
         """Read any file that the library can."""
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        text, ids = tokenizer.to_str(), tokenizer.get_vocab()
-        config, id_type = json.loads(text), np.min_scalar_type(max(ids.values()))
+        config, ids = json.loads(tokenizer.to_str()), tokenizer.get_vocab()
+        id_type = np.min_scalar_type(max(ids.values()))
+        is_plain = splits_into_pieces(config) and all(token["special"] for token in config["added_tokens"])
+        if not is_plain or [token for token in ids if ZERO_BYTE in token] != [ZERO_BYTE]:
+            return cls(tokenizer.to_str(), id_type, [], None)
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         specials = {token["id"]: token["content"].encode() for token in config["added_tokens"]}
-        if not splits_into_pieces(config) or any(SPACE in content for content in specials.values()):
-            return cls(text, id_type, [], None)
         # The vocabulary spells each byte as one character.
-        sizes = {token_id: len(specials.get(token_id, token)) for token, token_id in ids.items()}
-        return cls(text, id_type, [*specials.values()], np.bincount([*sizes], [*sizes.values()]).astype(np.int32))
+        sizes = np.bincount([*ids.values()], [len(specials.get(token_id, token)) for token, token_id in ids.items()])
+        return cls(tokenizer.to_str(), id_type, [*specials.values()], sizes.astype(np.int32))
 
 
 class TextEncoder:
@@ -73,32 +76,27 @@ class TextEncoder:
         return self._cutter.encode_by_piece(texts, self._recall, self._id_type, WINDOW_BYTES)
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, from the memo as far as it has them."""
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+        """The ids of distinct words, from the memo as far as it has them. Once full, it keeps the words that it has."""
         keys = words.to_numpy(zero_copy_only=False)
-        is_new = ~np.fromiter(map(self._memo.__contains__, keys), bool, len(keys))
+        known = pa.array([*map(self._memo.get, keys)], pa.large_binary())
+        is_new = known.is_null().to_numpy(zero_copy_only=False)
         new_words = words.filter(is_new)
-        ids, offsets = self._encode_words(new_words)
-        packed, ends = ids.tobytes(), (offsets * ids.itemsize).tolist()
-        self._memo.update(zip(keys[is_new], (packed[start:stop] for start, stop in pairwise(ends)), strict=True))
-        self._memo_bytes += ENTRY_BYTES * len(new_words) + new_words.nbytes + ids.nbytes
-        data, offsets = byte_runs(pa.array([*map(self._memo.get, keys)], pa.large_binary()))
-        return pa.LargeListArray.from_arrays(offsets // ids.itemsize, data.view(ids.dtype))
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words in runs, and part the ids again by the number of bytes that each stands for.
-
-        A word joins the one before it if it starts with a space and goes on with anything but white space.
-        """
+        new_ids = self._encode_words(new_words)
+        if self._memo_bytes < MEMO_BYTES:
+            self._memo.update(zip(keys[is_new], new_ids.to_numpy(zero_copy_only=False), strict=True))
+            self._memo_bytes += ENTRY_BYTES * len(new_words) + new_words.nbytes + new_ids.nbytes
+        data, offsets = byte_runs(pc.replace_with_mask(known, is_new, new_ids))
+        return pa.LargeListArray.from_arrays(offsets // self._id_type.itemsize, data.view(self._id_type))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, packed. Words are joined by the byte 0, and parted again by the sizes of the ids."""
         data, offsets = byte_runs(words)
-        longer = np.flatnonzero(np.diff(offsets) > 1)
-        first, second = data[offsets[longer]], data[offsets[longer] + 1]
-        joins_run = np.zeros(len(offsets), bool)
-        joins_run[longer] = (first == SPACE) & (second > SPACE) & ~np.isin(second, WIDE_SPACE_LEADS)
-        joins_run[::WORDS_PER_STRING] = False
-        ids, _ = self._call_library(byte_strings(data, offsets[~joins_run]).view(pa.large_string()))
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        joined, starts = np.insert(data, offsets[1:], 0), offsets + np.arange(len(offsets))
+        strings = byte_strings(joined, np.append(starts[:-1:WORDS_PER_STRING], len(joined)))
+        ids, _ = self._call_library(strings.view(pa.large_string()))
+        id_starts = np.searchsorted(offsets_of(self._token_bytes[ids]), starts)
+        packed = np.delete(ids, id_starts[1:] - 1).view(np.uint8)
+        return byte_strings(packed, (id_starts - np.arange(len(starts))) * ids.itemsize)
 
     def _call_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         list_type = pa.large_list(pa.from_numpy_dtype(self._id_type))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from episurv.jobs.inputs import RawInputs
 from episurv.jobs.steps import run_together
 from episurv.operators.latest import latest_rows
+from episurv.operators.partitioning import SHUFFLE_PARTITIONS
 from episurv.plans import sequences
 from episurv.settings import DEFAULTS, Settings
 from episurv.sources.bucketed import bucket_count, read_layers, write_layer
@@ -63,16 +64,17 @@ def archive_delivery(
 
     Deliveries may come in any order, overlap or be repeated. Each is cut down to one row per sample first, so a
     control sample that recurs in every run cannot swell its bucket. To ``compact`` is to rewrite the archive as one
-    layer of ``store_buckets`` buckets, which is also how that number is changed.
+    layer of ``archive_buckets`` buckets, which is also how that number is changed.
     """
     inputs, archive = RawInputs(spark, input_dir, settings), Publication(spark, output_dir, ARCHIVE)
     earlier = archive.live_versions()
     is_full = compact or not 0 < len(earlier) < MAX_LAYERS
+    new_buckets = settings.archive_buckets or int(spark.conf.get(SHUFFLE_PARTITIONS))
 
     def add(table: _Archived, rows: DataFrame) -> None:
         if is_full and earlier:
             rows = table.newest(table.layers(spark, earlier).unionByName(rows))
-        buckets = settings.store_buckets if is_full else bucket_count(spark, earlier[0], table.name)
+        buckets = new_buckets if is_full else bucket_count(spark, earlier[0], table.name)
         write_layer(version, table.name, rows, KEY, buckets)
 
     def summary(table: _Archived) -> DataFrame:

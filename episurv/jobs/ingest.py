@@ -74,8 +74,7 @@ def screen_samples(
 def attribute_samples(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Who sequenced and who provided each accepted sample."""
     inputs = RawInputs(spark, input_dir, settings)
-    records = sequences.newest_records(inputs["sample_metadata"], settings, sequences.origin_fields(settings))
-    accepted = sequences.keep_accepted(records, inputs["sample_lists"], settings)
+    accepted = sequences.keep_accepted(inputs.records, inputs["sample_lists"], settings)
     attributed = sequences.attribute_samples(accepted, inputs["sample_lists"], inputs.lookups, settings)
     return attributed.select("sample_id", "lab", "sequencer", "provider")
 

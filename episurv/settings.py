@@ -40,9 +40,12 @@ class Settings:
     # of rebuilding them from the raw inputs.
     refreshed_dir: str | None = None
 
-    # The number of buckets of a new merged or live table, or of a sample archive. Buckets are read whole, so aim
-    # at a few hundred megabytes each.
+    # The number of buckets of a new merged or live table. A batch reads whole buckets, so aim at a few hundred
+    # megabytes each.
     store_buckets: int = 8
+    # That of a new or compacted sample archive, and so the number of tasks of a rebuild. Unless set, it is the
+    # session's number of shuffle partitions.
+    archive_buckets: int | None = None
 
     @classmethod
     def from_yaml(cls, path: str) -> "Settings":

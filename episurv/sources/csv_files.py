@@ -27,6 +27,8 @@ DIALECT = {
 # Spark reads a bare empty field as its null token. With a token that no value holds, a quoted empty field
 # stays empty text. These two code points are reserved by Unicode for such private use.
 UNUSED_NULL_TOKEN = "\ufdd0\ufdd1"
+# Spark parses a single record as if U+FFFF ended its line, so that code point is escaped meanwhile.
+RECORD_END, ESCAPED_RECORD_END = "\uffff", "\ufdd0\ufdd2"
 # Where a record of a sheet stands.
 PLACE = ("file_no", "record_no", "first_line")
 
@@ -71,7 +73,7 @@ def read_sheet(
     """
 
     def typed(text: Column, data_type: DataType) -> Column:
-        text = F.when(~text.isin(*missing), text)
+        text = F.when(~text.isin(*missing), F.replace(text, F.lit(ESCAPED_RECORD_END), F.lit(RECORD_END)))
         if isinstance(data_type, NumericType):
             return finite(F.translate(text, ",", "").try_cast(data_type))
         if isinstance(data_type, DateType):
@@ -85,7 +87,8 @@ def read_sheet(
     layouts, width = _layouts(records, {name: (titles or {}).get(name, name) for name in wanted.names}, optional)
     names = [f"field{place}" for place in range(width)]
     options = {name: str(value) for name, value in DIALECT.items()} | {"nullValue": UNUSED_NULL_TOKEN}
-    fields = F.from_csv("text", ", ".join(f"{name} string" for name in names), options)
+    escaped = F.replace("text", F.lit(RECORD_END), F.lit(ESCAPED_RECORD_END))
+    fields = F.from_csv(escaped, ", ".join(f"{name} string" for name in names), options)
     rows = records.where(F.col("record_no") > 1).join(broadcast_if_small(layouts), "file")
     # Behind a generator the record is parsed once. Otherwise every later filter would get a parse of its own.
     parsed = rows.select(*PLACE, "columns", F.inline_outer(F.array(fields))).withColumns(

@@ -34,7 +34,7 @@ def archive_dir(spark, odd_dir, tmp_path_factory):
     for part in range(3):
         for table, row_id in IDS.items():
             land(folder / str(part), table, run_sql(odd_dir, f"FROM {table} WHERE hash({row_id}) % 4 IN ({part}, 3)"))
-        archive.archive_delivery(spark, f"{folder}/{part}", f"{folder}/Rio's 100%", Settings(store_buckets=3 + part))
+        archive.archive_delivery(spark, f"{folder}/{part}", f"{folder}/Rio's 100%", Settings(archive_buckets=3 + part))
     return f"{folder}/Rio's 100%"
 
 
@@ -57,7 +57,7 @@ def test_a_stopped_delivery_adds_nothing_and_compaction_loses_nothing(spark, tmp
     def deliver(call_id, buckets=2):
         calls = [{"call_id": call_id, "taxon": "SEQ-1", "lineage": f"L.{call_id}"}]
         folder = write_inputs(tmp_path / str(call_id), lineage_calls=calls, sample_metadata=[SAMPLE] * (call_id == 1))
-        archive.archive_delivery(spark, folder, str(tmp_path), Settings(store_buckets=buckets))
+        archive.archive_delivery(spark, folder, str(tmp_path), Settings(archive_buckets=buckets))
         return archive.archived_sequences(RawInputs(spark, folder), str(tmp_path))
 
     monkeypatch.setattr(archive, "MAX_LAYERS", 2)

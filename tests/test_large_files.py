@@ -10,7 +10,7 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
-from episurv.jobs import ingest
+from episurv.jobs import exports, ingest
 from episurv.operators.guards import DataQualityError
 from episurv.session import session_conf
 from episurv.sources import csv_files, map_layers, split_records
@@ -20,7 +20,7 @@ from episurv.sources.split_records import read_records
 from tests.helpers import tuples, write_files
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
-AWKWARD = [*' ,,"""\\\n\n\r{}[]:é\U0001f9ea', "007", '"features": [', '","']
+AWKWARD = [*' ,,"""\\\n\n\r{}[]:#é\x00\uffff\U0001f9ea', "007", '"features": [', '","']
 
 
 def splits_of(spark, size):
@@ -110,6 +110,16 @@ def test_a_sheet_that_is_cut_short_or_lacks_a_column_is_refused(spark, tmp_path,
         read_placed(spark, write_files(tmp_path, {"good.csv": "a,b,c\n1,2,3\n", "bad.csv": text}))
 
 
+def test_a_metadata_export_keeps_its_places_in_a_store_that_only_spark_reaches(spark, tmp_path):
+    titles = "host,unused,percent_coverage_cds,zipcode,originating_lab,authors,location,collection_date,sample_id"
+    record = '"",x,99.5,02139, Lab\\ ,"Née, A.\n""B""",,2024-1-2,SEQ-1'
+    write_files(tmp_path, {"metadata.csv": "\n".join([titles, record, record, ",,NaN,,,,,,", ",,-Infinity,,,,,,"])})
+    with splits_of(spark, 50), session_conf(spark, {"fs.viewfs.mounttable.exports.link./in": f"file://{tmp_path}"}):
+        records = exports.load_metadata_export(spark, "viewfs://exports/in/metadata.csv")
+    fields = ("SEQ-1", "2024-1-2", None, 'Née, A.\n"B"', " Lab\\ ", "02139", "", 99.5)
+    assert tuples(records) == [(1, 2, *fields), (2, 4, *fields), (3, 6, *[None] * 8), (4, 7, *[None] * 8)]
+
+
 def test_exports_without_ids_count_in_the_order_of_their_files(spark, tmp_path):
     titles = "sample_id,collection_date,location,authors,originating_lab,zipcode,host,percent_coverage_cds\n"
     submissions = [f'SEQ-1,2024-01-0{day},Veloria/T/A,"One\nTwo",Lab,02139,,99\n' for day in (9, 8, 7)]

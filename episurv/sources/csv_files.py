@@ -12,8 +12,7 @@ from episurv.functions.text import split_csv_line
 from episurv.operators.guards import DataQualityError
 from episurv.operators.joins import broadcast_if_small
 from episurv.sources.csv_syntax import CSV
-from episurv.sources.folder_names import percent_decoded
-from episurv.sources.split_records import read_records
+from episurv.sources.split_records import file_names, read_records
 from episurv.workspace import materialize
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the value.
@@ -84,7 +83,8 @@ def read_sheet(
 
     wanted = StructType.fromDDL(schema)
     records = read_records(spark, path, CSV)
-    layouts, width = _layouts(records, {name: (titles or {}).get(name, name) for name in wanted.names}, optional)
+    headers = records.where(F.col("record_no") == 1).join(file_names(spark, path), "file", "left")
+    layouts, width = _layouts(headers, {name: (titles or {}).get(name, name) for name in wanted.names}, optional)
     names = [f"field{place}" for place in range(width)]
     options = {name: str(value) for name, value in DIALECT.items()} | {"nullValue": UNUSED_NULL_TOKEN}
     escaped = F.replace("text", F.lit(RECORD_END), F.lit(ESCAPED_RECORD_END))
@@ -100,17 +100,18 @@ def read_sheet(
     return parsed.select(*(PLACE if placed else ()), *columns)
 
 
-def _layouts(records: DataFrame, titles: Mapping[str, str], optional: Collection[str]) -> tuple[DataFrame, int]:
+def _layouts(headers: DataFrame, titles: Mapping[str, str], optional: Collection[str]) -> tuple[DataFrame, int]:
     """Per file, its ``file_no`` and the places of the wanted ``columns``; and the width of the widest header."""
     places = [(F.array_position("titles", title) - 1).cast("int").alias(name) for name, title in titles.items()]
-    headers = records.where(F.col("record_no") == 1).select("file", split_csv_line(F.col("text")).alias("titles"))
     # This window sees one row per file.
-    file_no = F.row_number().over(Window.orderBy(percent_decoded(F.col("file")))).cast("bigint").alias("file_no")
-    layouts = materialize(headers.select("file", file_no, F.struct(places).alias("columns"), "titles"))
+    file_no = F.row_number().over(Window.orderBy("path")).cast("bigint").alias("file_no")
+    titled = headers.select("file", "path", split_csv_line(F.col("text")).alias("titles"))
+    placed = titled.select("file", "path", F.struct(places).alias("columns"), F.size("titles").alias("width"))
+    layouts = materialize(placed.select("*", file_no))
     required = [name for name in titles if name not in optional]
-    lacking = [F.min(F.when(F.col("columns")[name] < 0, F.col("file"))) for name in required]
-    width, *files = layouts.agg(F.max(F.size("titles")), *lacking).first()
+    lacking = [F.min(F.when(F.col("columns")[name] < 0, F.col("path"))) for name in required]
+    width, *files = layouts.agg(F.max("width"), *lacking).first()
     for name, file in zip(required, files, strict=True):
         if file is not None:
             raise DataQualityError(f"{file} has no column titled {titles[name]!r}")
-    return layouts.drop("titles"), width or 1
+    return layouts.drop("path", "width"), width or 1

@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,12 +29,13 @@ from episurv.operators.joins import fits_broadcast
 from episurv.operators.partitioning import spread
 from episurv.session import session_copy
 from episurv.shipping import ship_with_tasks
+from episurv.sources.folder_names import source_path
 from episurv.workspace import materialize
 
 ship_with_tasks(__name__)
 
 SPLIT = ["file", "split"]
-PART_SCHEMA = "file string, record_no long, first_line long, is_whole boolean, text binary"
+PART_SCHEMA = "file long, record_no long, first_line long, is_whole boolean, text binary"
 LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 BATCH_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "-1",
@@ -76,11 +77,15 @@ def read_records(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
     least_splits = spark.conf.get(LEAST_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
     session = session_copy(spark, BATCH_CONF | {LEAST_SPLITS: least_splits})
     lines = session.read.text(path, lineSep=syntax.separator).select(
-        F.col("_metadata.file_path").alias("file"),
+        _file_key(),
         F.col("_metadata.file_block_start").alias("split"),
         F.concat("value", F.lit(syntax.separator)).cast("binary").alias("line"),
     )
-    cut = _join_in_order(lines, _split_starts(lines, syntax)).mapInArrow(partial(_cut, cut=syntax.cut), PART_SCHEMA)
+    starts = materialize(_split_starts(lines, syntax))
+    if unfinished := starts.where("cut_short").select("file").first():
+        name = file_names(spark, path).where(F.col("file") == unfinished.file).first().path
+        raise DataQualityError(f"{name} is cut short or has an unclosed quote")
+    cut = _join_in_order(lines, starts.drop("cut_short")).mapInArrow(partial(_cut, cut=syntax.cut), PART_SCHEMA)
     parts = materialize(cut.withColumn("text", F.col("text").cast("string")), spark)
     in_order = F.sort_array(F.collect_list(F.struct("first_line", "text")))
     straddling = parts.where(~F.col("is_whole")).groupBy("file", "record_no")
@@ -88,6 +93,11 @@ def read_records(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
     return parts.where("is_whole").drop("is_whole").unionByName(joined)
 
 
+def file_names(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` that each number ``file`` of ``read_records`` stands for. No file is opened."""
+    return spark.read.load(path, "binaryFile").select(_file_key(), source_path().alias("path"))
+
+
 def earlier_splits() -> WindowSpec:
     """The splits of a file before the current one."""
     return Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -109,18 +119,20 @@ def pair_up(begins: np.ndarray, ends: np.ndarray, size: int, records_before: int
     return Parts(records_before + places + (not starts_open), begins, np.append(ends, size)[: len(begins)], is_whole)
 
 
+def _file_key() -> Column:
+    """A path is longer than most lines, so these carry its hash."""
+    return F.xxhash64("_metadata.file_path").alias("file")
+
+
 def _split_starts(lines: DataFrame, syntax: Syntax) -> DataFrame:
-    """A stored table of the state at the ``start`` of each split, and of the ``lines_before`` it."""
-    schema = StructType.fromDDL(f"file string, split long, lines long, summary {syntax.summary_type}")
+    """Each split's state at its ``start``, the ``lines_before`` it, and whether it ends a file ``cut_short``."""
+    schema = StructType.fromDDL(f"file long, split long, lines long, summary {syntax.summary_type}")
     summarise = partial(_summarise, summarise=syntax.summarise, schema=to_arrow_schema(schema))
     summaries = lines.mapInArrow(summarise, schema)
     lines_before = F.ifnull(F.sum("lines").over(earlier_splits()), F.lit(0)).alias("lines_before")
     is_last = F.col("split") == F.max("split").over(Window.partitionBy("file"))
     cut_short = (is_last & F.col("ends_open")).alias("cut_short")
-    starts = materialize(syntax.carry(summaries).select(*SPLIT, "start", lines_before, cut_short))
-    if unfinished := starts.where("cut_short").select("file").first():
-        raise DataQualityError(f"{unfinished.file} is cut short or has an unclosed quote")
-    return starts.drop("cut_short")
+    return syntax.carry(summaries).select(*SPLIT, "start", lines_before, cut_short)
 
 
 def _join_in_order(lines: DataFrame, starts: DataFrame) -> DataFrame:

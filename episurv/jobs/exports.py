@@ -13,13 +13,13 @@ from episurv.sources.schemas import METADATA_EXPORT
 from episurv.workspace import materialize
 
 
-def load_metadata_export(spark: SparkSession, input_file: str) -> DataFrame:
+def load_metadata_export(spark: SparkSession, input_file: str, titles: Mapping[str, str] | None = None) -> DataFrame:
     """Every record of a CSV export of sample metadata, typed, with its ``record_no`` and its ``first_line``.
 
     Nothing is screened, so a finding can be traced to the line that caused it even though author lists span lines.
-    Columns are taken by title and others are ignored. The header is line 1.
+    The header is line 1. Columns are taken by their names, or by the ``titles`` given for them; others are ignored.
     """
-    return read_sheet(spark, input_file, METADATA_EXPORT, placed=True).drop("file_no")
+    return read_sheet(spark, input_file, METADATA_EXPORT, titles, placed=True).drop("file_no")
 
 
 def publish_valid_outlines(
@@ -27,14 +27,16 @@ def publish_valid_outlines(
     input_file: str,
     output_dir: str | None = None,
     levels: Mapping[str, float] = catchment_map.LEVELS,
+    titles: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace the map of ZIP areas from one GeoJSON file, at levels of detail whose polygons stay valid.
 
-    Features have the properties ``zip`` and ``plant``, and ``levels`` gives each level's tolerance in degrees. An
-    area that is invalid to begin with is published unchanged and reported with the place of its fault. One that is
-    no polygon at all is only reported.
+    Features have the properties ``zip`` and ``plant``, unless ``titles`` gives other names for them, and ``levels``
+    gives each level's tolerance in degrees. An area that is invalid to begin with is published unchanged and reported
+    with the place of its fault. One that is no polygon at all is only reported.
     """
-    areas = materialize(catchment_map.parse_areas(read_area_collections(spark, input_file, multi_line=True)))
+    features = read_area_collections(spark, input_file, multi_line=True, titles=titles)
+    areas = materialize(catchment_map.parse_areas(features))
     checked = materialize(catchment_map.check_areas(areas))
     with Publication(spark, output_dir, "valid_outlines").new_version() as version:
         report(version, "unusable_areas", catchment_map.unusable_areas(areas), "ZIP areas cannot be drawn")

@@ -5,16 +5,19 @@ is parsed whole. With ``multi_line``, documents may be laid out in any way and b
 file, and none holds more than a few megabytes of it, or one feature.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episurv.functions.dates import day_of_epoch_millis
+from episurv.operators.reshape import quoted
 from episurv.sources.feature_syntax import FEATURES
 from episurv.sources.split_records import read_records
 
 CASE_ATTRIBUTES = """
     object_id bigint, region string, pathogen string, ziptext string, case_count double, updatedate bigint"""
-AREA_PROPERTIES = "area_id bigint, zip string, total_population string, plant string"
+AREA_PROPERTIES = {"area_id": "bigint", "zip": "string", "total_population": "string", "plant": "string"}
 
 
 def _read_features(spark: SparkSession, path: str, feature_fields: str, multi_line: bool) -> DataFrame:
@@ -33,11 +36,17 @@ def read_case_layers(spark: SparkSession, path: str, *, multi_line: bool = False
     return reports.withColumn("updatedate", day_of_epoch_millis(F.col("updatedate"))).distinct()
 
 
-def read_area_collections(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+def read_area_collections(
+    spark: SparkSession, path: str, *, multi_line: bool = False, titles: Mapping[str, str] | None = None
+) -> DataFrame:
     """GeoJSON feature collections as a ``zip_areas`` table: each feature's properties and geometry text.
 
-    A feature without an ``area_id`` gets one from its place, so that the later of two in a collection counts.
+    ``titles`` gives a column's property where it has another name. A feature without an ``area_id`` gets one from its
+    place, so that the later of two in a collection counts.
     """
-    features = _read_features(spark, path, f"properties struct<{AREA_PROPERTIES}>, geometry string", multi_line)
-    areas = features.select("place", "properties.*", F.col("geometry").alias("geojson"))
+    named = {name: quoted((titles or {}).get(name, name)) for name in AREA_PROPERTIES}
+    properties = ", ".join(f"{named[name]} {data_type}" for name, data_type in AREA_PROPERTIES.items())
+    features = _read_features(spark, path, f"properties struct<{properties}>, geometry string", multi_line)
+    columns = [F.col(f"properties.{title}").alias(name) for name, title in named.items()]
+    areas = features.select("place", *columns, F.col("geometry").alias("geojson"))
     return areas.withColumn("area_id", F.ifnull("area_id", "place")).drop("place")

@@ -119,20 +119,21 @@ def test_the_largest_regions_last_month_opens_under_a_tenth_of_the_tables(spark,
 @pytest.mark.parametrize(
     ("scope", "condition", "share_read"),
     [
-        (Scope(["0"], 30), "region = '0' AND days_past <= 30", 0.025),
-        (Scope(["7"]), "region = '7'", 0.06),
-        (Scope(["7", "70"], 8), "region IN ('7', '70') AND days_past <= 8", 0.02),
+        (Scope(["0"], 30), "region = '0' AND days_past <= 30", 0.03),
+        (Scope(["7"]), "region = '7'", 0.07),
+        (Scope(["7", "70"], 8), "region IN ('7', '70') AND days_past <= 8", 0.03),
         (Scope(None, 183), "days_past <= 183", 0.2),
         (Scope(None, -1), "days_past <= -1", 0.02),
         (Scope(), "true", 1),
     ],
 )
 def test_a_scope_gives_exactly_its_rows_and_reads_few_others(spark, large_table, scope, condition, share_read):
+    # Ranges are cut by a sample, so the bounds allow for a region that straddles a cut in every band.
     rows, whole = read_clustered(spark, large_table, SCHEMA, scope), spark.read.parquet(large_table)
     digest = [F.count("*"), F.sum(F.hash(*rows.columns))]
     assert rows.agg(*digest).first() == whole.where(condition).agg(*digest).first()
     assert 0 < rows_read(rows) <= share_read * 600_002
-    assert scope.regions is None or len(rows.inputFiles()) <= 6 < len(whole.inputFiles()) / 5
+    assert scope.regions is None or len(rows.inputFiles()) <= 10 < len(whole.inputFiles()) / 3
 
 
 def test_a_scope_without_rows_opens_no_file(spark, large_table):

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from episurv import cli
 from episurv.functions import topology
 from episurv.functions.geometry import OUTLINE, simplify_outline
 from episurv.functions.planar import side_of
@@ -153,6 +154,16 @@ def test_generated_areas_are_published_at_both_levels(spark, generated_dir, tmp_
             assert_simplified(before, row.outline, {"detail": 0.002, "overview": 0.02}[row.level])
 
 
+def test_the_command_line_takes_a_file_whose_properties_have_other_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _master: spark)
+    geometry = {"type": "Polygon", "coordinates": [FIELD]}
+    area = {"properties": {"ZIP": 92037, "plant.name": "North"}, "geometry": geometry}
+    options = ["--output", str(tmp_path), "--set", "titles", "{zip: ZIP, plant: plant.name}"]
+    cli.main(["run", "publish_valid_outlines", "--input", collection_file(tmp_path, [area]), *options])
+    outlines = published(spark, str(tmp_path), "valid_outlines", "outlines")
+    assert tuples(outlines, "zip", "plant", "outline") == [("92037", "North", [[FIELD]])] * 2
+
+
 def test_the_map_is_replaced_and_bad_areas_are_reported(spark, tmp_path):
     bow_tie, output = SHAPES["bow tie"][0], str(tmp_path / "out")
     features = [

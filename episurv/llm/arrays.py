@@ -19,7 +19,9 @@ IS_WHITE_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     product = values * GOLDEN
-    return (product ^ product >> np.uint64(32)) * GOLDEN
+    product ^= product >> np.uint64(32)
+    product *= GOLDEN
+    return product
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

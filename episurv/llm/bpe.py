@@ -164,7 +164,7 @@ class _PairIndex:
 
     def __init__(self, tokens: np.ndarray, ranks: _RankTable) -> None:
         self._tokens, self._ranks = tokens, ranks
-        self._before, self._after = np.arange(-1, len(tokens) - 1), np.arange(1, len(tokens) + 1)
+        self._before, self._after = (np.arange(step, len(tokens) + step, dtype=np.int32) for step in (-1, 1))
         self._rank_at = np.full(len(tokens), NONE, np.int32)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
@@ -188,7 +188,7 @@ class _PairIndex:
         return places[(count - np.maximum.accumulate(count * starts_run)) % 2 == 0]
 
     def _merge(self, places: np.ndarray, merged: int) -> None:
-        absorbed = self._after[places]
+        absorbed = self._after[places].astype(np.intp)
         following = self._after[absorbed]
         self._tokens[places], self._tokens[absorbed], self._rank_at[absorbed] = merged, NONE, NONE
         # Taken before the links change, a neighbour that was just merged too is no token, and so is entered once.

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from episurv.llm.arrays import chunk_slices, mix, offsets_of, release_memory
+from episurv.llm.arrays import chunk_slices, mix, offsets_of, release_memory, run_heads
 
 RUN_FIELDS = ["start", "length", "period"]
 RESULT_TYPE = "struct<runs: array<struct<start: long, length: long, period: long>>, collapsed: string>"
@@ -35,7 +35,7 @@ def find_runs(text: Column, min_words: int = 24, min_repeats: int = 3) -> Column
     that lie in no run beyond that run's first period.
 
     A null, empty or blank text has no runs and collapses to empty text. A period may be a third of a text, so a text
-    is indexed whole, which takes about ten times its size. Rows are independent, so repeated ones change nothing.
+    is indexed whole, which takes up to ten times its size. Rows are independent, so repeated ones change nothing.
     """
     if min_repeats < 3:
         raise ValueError("a run must repeat at least three times")
@@ -89,34 +89,48 @@ def _seeds(codes: np.ndarray, offsets: np.ndarray, overlap: int) -> Iterator[tup
     Lengths are powers of two, so that the hash of a k-gram follows from those of its halves. Equal hashes only
     propose a diagonal; the extension compares the words themselves.
     """
-    documents = np.arange(len(offsets) - 1, dtype=np.uint64).repeat(np.diff(offsets))
-    hashes, length, covered_lag = mix(documents << np.uint64(32) | codes.astype(np.uint32)), 1, 0
-    while 2 * length <= overlap:
-        hashes, length = mix(hashes[:-length]) + hashes[length:], 2 * length
-    places = _maybe_repeated(hashes)
-    hashes = hashes[places]
+    length, covered_lag = 1 << overlap.bit_length() - 1, 0
+    places, hashes = _maybe_repeated(_gram_hashes(codes, offsets, length))
     while len(places):
-        order = np.argsort(hashes, kind="stable")
-        recurs = hashes[order[:-1]] == hashes[order[1:]]
-        earlier, later = order[:-1][recurs], order[1:][recurs]
-        lags, is_repeated = np.zeros(len(places), np.int64), np.zeros(len(places), bool)
-        lags[earlier], is_repeated[earlier], is_repeated[later] = places[later] - places[earlier], True, True
+        lags, is_repeated = _next_occurrences(places, hashes)
         in_band = (lags > covered_lag) & (lags <= length)
         yield places[in_band], lags[in_band]
-
         places, hashes = places[is_repeated], hashes[is_repeated]
-        second_half = np.searchsorted(places[:-1], places + length)
-        has_both = places[second_half] == places + length
-        places, hashes = places[has_both], mix(hashes[has_both]) + hashes[second_half[has_both]]
+        places, hashes = _doubled(places, hashes, length)
         length, covered_lag = 2 * length, length
 
 
-def _maybe_repeated(hashes: np.ndarray) -> np.ndarray:
-    """The places of all hashes that occur twice, and of a few others. In most texts that spares sorting the rest."""
+def _gram_hashes(codes: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each k-gram together with its document."""
+    hashes = mix(np.arange(len(offsets) - 1, dtype=np.uint64).repeat(np.diff(offsets)) << 32 | codes.view(np.uint32))
+    for half in 1 << np.arange(length.bit_length() - 1):
+        hashes = mix(hashes[:-half]) + hashes[half:]
+    return hashes
+
+
+def _maybe_repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all hashes that occur twice and of a few others, and these. Most texts have hardly any."""
     ordered, shift = np.sort(hashes), np.uint64(63 - len(hashes).bit_length())
     is_suspect = np.zeros(2 << len(hashes).bit_length(), bool)
-    is_suspect[ordered[1:][ordered[1:] == ordered[:-1]] >> shift] = True
-    return np.flatnonzero(is_suspect[hashes >> shift])
+    is_suspect[ordered[~run_heads(ordered)] >> shift] = True
+    places = np.flatnonzero(is_suspect[hashes >> shift]).astype(np.int32)
+    return places, hashes[places]
+
+
+def _next_occurrences(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each k-gram, the lag to its next occurrence or else 0, and whether it has any other."""
+    order = np.argsort(hashes, kind="stable").astype(np.int32)
+    recurs = ~run_heads(hashes[order])
+    lags, has_earlier = np.zeros(len(places), np.int32), np.zeros(len(places), bool)
+    lags[order[:-1]], has_earlier[order] = np.diff(places[order]) * recurs[1:], recurs
+    return lags, has_earlier | (lags > 0)
+
+
+def _doubled(places: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and hashes of the k-grams whose two halves are among the given ones."""
+    second_half = np.searchsorted(places[:-1], places + length).astype(np.int32)
+    has_both = places[second_half] == places + length
+    return places[has_both], (mix(hashes) + hashes[second_half])[has_both]
 
 
 def _extend_seeds(

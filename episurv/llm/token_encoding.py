@@ -14,9 +14,9 @@ from episurv.llm.word_pieces import PieceCutter, splits_into_pieces
 
 # How a byte-level vocabulary spells the byte 0.
 ZERO_BYTE = "\u0100"
-WINDOW_BYTES = 2 << 20
-# A remembered word takes about so many bytes besides its own and those of its ids.
-MEMO_BYTES, ENTRY_BYTES = 48 << 20, 130
+WINDOW_BYTES = 1_500_000
+# A remembered word takes about so many bytes besides twice its own.
+MEMO_BYTES, ENTRY_BYTES = 40 << 20, 130
 # New words go to the library joined into strings, because most of its cost is per string.
 WORDS_PER_STRING = 128
 STRINGS_PER_CALL = 32
@@ -82,9 +82,10 @@ class TextEncoder:
         is_new = known.is_null().to_numpy(zero_copy_only=False)
         new_words = words.filter(is_new)
         new_ids = self._encode_words(new_words)
-        if self._memo_bytes < MEMO_BYTES:
-            self._memo.update(zip(keys[is_new], new_ids.to_numpy(zero_copy_only=False), strict=True))
-            self._memo_bytes += ENTRY_BYTES * len(new_words) + new_words.nbytes + new_ids.nbytes
+        filled = self._memo_bytes + offsets_of(ENTRY_BYTES + 2 * pc.binary_length(new_words).to_numpy())
+        room = np.searchsorted(filled[1:], MEMO_BYTES)
+        self._memo.update(zip(keys[is_new][:room], new_ids[:room].to_numpy(zero_copy_only=False), strict=True))
+        self._memo_bytes = filled[room]
         data, offsets = byte_runs(pc.replace_with_mask(known, is_new, new_ids))
         return pa.LargeListArray.from_arrays(offsets // self._id_type.itemsize, data.view(self._id_type))
 

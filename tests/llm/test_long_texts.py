@@ -3,7 +3,9 @@
 import base64
 import random
 import re
-from concurrent.futures import ProcessPoolExecutor
+import subprocess
+import sys
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -51,6 +53,11 @@ def megabytes_added(name, file):
     return megabytes("VmHWM") - before
 
 
+def in_new_process(name, file):
+    program = f"from {__name__} import megabytes_added; print(megabytes_added({name!r}, {str(file)!r}))"
+    return int(subprocess.check_output([sys.executable, "-c", program], cwd=Path(__file__).parents[2]))
+
+
 @pytest.fixture(scope="module")
 def measurements(tmp_path_factory):
     folder, draw = tmp_path_factory.mktemp("long"), random.Random(0)
@@ -59,8 +66,8 @@ def measurements(tmp_path_factory):
     for kind, data in texts.items():
         (folder / kind).write_bytes(data)
     assert (folder / "prose").stat().st_size > 50e6
-    with ProcessPoolExecutor(6, max_tasks_per_child=1) as pool:
-        return {(name, kind): pool.submit(megabytes_added, name, folder / kind) for name, kind in reversed(CASES)}
+    with ThreadPoolExecutor(6) as pool:
+        return {(name, kind): pool.submit(in_new_process, name, folder / kind) for name, kind in reversed(CASES)}
 
 
 @pytest.mark.skipif(not STATUS.exists(), reason="peak memory is read from Linux")

@@ -1,7 +1,8 @@
 """Parquet tables from which a region's recent days are read without the rest.
 
 Rows are filed by age band, and within a band are cut into ranges and sorted by ``region`` and ``days_past``. Ranges
-are even, so a large region spans many files and small ones share a file. A read then skips, in turn:
+are even, so a large region, and even a single day of it, spans many files while small ones share a file. A read then
+skips, in turn:
 
 - the folders of older bands;
 - the files of other regions, by a small table beside the data that lists what each file holds;
@@ -37,7 +38,7 @@ WHOLE_TABLE = Scope()
 def write_clustered(rows: DataFrame, path: str) -> None:
     """Write a new table, and the list of its files to ``<path>_files``. Any Parquet reader can read the table."""
     order = [BAND, "region", "days_past"]
-    ranges = rows.withColumn(BAND, _band(F.col("days_past"))).repartitionByRange(*order)
+    ranges = rows.withColumn(BAND, _band(F.col("days_past"))).repartitionByRange(*order, F.hash(*rows.columns))
     ranges.sortWithinPartitions(order).write.options(**PARQUET_OPTIONS).partitionBy(BAND).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     files = written.groupBy(F.substring_index("_metadata.file_path", "/", -2).alias("file")).agg(

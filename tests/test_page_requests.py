@@ -140,3 +140,9 @@ def test_a_scope_without_rows_opens_no_file(spark, large_table):
     for scope in (Scope([]), Scope(["beyond all"]), Scope(["7"], -3)):
         rows = read_clustered(spark, large_table, SCHEMA, scope)
         assert (rows.inputFiles(), tuples(rows)) == ([], [])
+
+
+def test_one_crowded_day_is_written_by_all_tasks(spark, tmp_path):
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
+        write_clustered(spark.range(8000).selectExpr("id", "'A' AS region", "0 AS days_past"), f"{tmp_path}/table")
+    assert len(read_clustered(spark, f"{tmp_path}/table", SCHEMA, Scope(["A"], 0)).inputFiles()) == 8

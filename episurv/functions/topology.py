@@ -176,12 +176,12 @@ def _closing_contacts(points: _Points, contact: np.ndarray, segment: np.ndarray)
 
 
 def _thin(points: _Points, tolerance: float) -> np.ndarray:
-    """Which points of valid outlines to keep. Each round cuts off many corners, the flattest first, but no two in turn.
+    """Which points of valid outlines to keep. Each sweep cuts off many corners, the flattest first, but no two in turn.
 
-    An outline leaves the rounds once it has none to spare.
+    An outline leaves the sweeps once it has none to spare.
     """
     kept, live = np.ones(len(points.xy), bool), np.arange(len(points.xy))
-    # Among corners about equally flat, a scrambled order lets a third go in each round.
+    # Among corners about equally flat, a scrambled order lets a third go in each sweep.
     scrambled = (live - np.searchsorted(points.ring, points.ring)) ** 2 * np.sqrt(2) % 1
     while len(live):
         now = points.take(live)

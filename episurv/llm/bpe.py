@@ -94,6 +94,20 @@ class BytePairCodec:
 
         return decode_ids(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and of the text ``decoded`` from them.
+
+        This equals ``encode`` followed by ``decode``, but a task needs one Python worker instead of two.
+        """
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in map(BatchEncoder(self).encode, batches):
+                yield pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["ids", "decoded"])
+            release_memory()
+
+        return encode_and_decode(F.make_valid_utf8(text))
+
     def decode_batch(self, id_lists: pa.Array) -> pa.Array:
         """What ``decode`` does within a task."""
         ids, nothing = id_lists.flatten().fill_null(NONE).to_numpy(), len(self.spellings) - 1

@@ -165,13 +165,11 @@ def audit_round_trip(spark: SparkSession, input_dir: str, tokenizer_file: str |
     """Encode and decode every document: its ``n_tokens``, and the digests of its ids and of the decoded text."""
     codec = bpe.BytePairCodec.from_file(tokenizer_file or _default_tokenizer())
     docs = read_corpus_table(spark, input_dir, "documents")
-    # Behind a generator the ids are a plain column. Spark would otherwise encode a second time for the decoder.
-    encoded = docs.select("doc_id", F.explode(F.array(codec.encode(F.col("text")))).alias("ids"))
-    return encoded.select(
+    return docs.select("doc_id", codec.round_trip(F.col("text")).alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("trip.ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

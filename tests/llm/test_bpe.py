@@ -91,6 +91,7 @@ def test_columns_with_odd_and_very_long_rows(spark):
     ids = codec().encode(F.col("text"))
     found = tuples(docs.select("doc_id", ids, codec().decode(ids)))
     assert [row[1:] for row in found] == list(zip(library_ids(texts), [text or "" for text in texts], strict=True))
+    assert tuples(docs.select("doc_id", codec().round_trip(F.col("text")))) == [(row[0], row[1:]) for row in found]
     assert docs.limit(0).select(ids).collect() == []
 
     odd = spark.sql("SELECT string(X'61FF') AS text, array(-1, 64, null, 99999) AS ids, null::array<int> AS absent")

@@ -129,7 +129,7 @@ def test_token_files_have_the_places_and_checksums_of_the_librarys_ids(spark, ge
 
 def test_the_round_trip_has_the_digests_of_the_librarys_ids_and_of_the_text(spark, generated_dir):
     texts, audit = dict(texts_of(generated_dir)), jobs.audit_round_trip(spark, generated_dir)
-    assert plan_of(audit).count("encode_texts(") == 1
+    assert plan_of(audit).count("EvalPython") == plan_of(audit).count("encode_and_decode(") == 1
     assert tuples(audit) == [
         (n, len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(texts[n].encode()).hexdigest())
         for n, ids in library_ids(generated_dir).items()

@@ -43,6 +43,11 @@ def session_copy(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
     return copy
 
 
+def setting_in_bytes(spark: SparkSession, key: str) -> int:
+    """The value of a size setting, which may be written with a unit, as in '128m'."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+
+
 @contextmanager
 def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Give the session other settings for a block. A stream started in it keeps them."""

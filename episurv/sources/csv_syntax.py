@@ -1,15 +1,15 @@
 """Where the records of a CSV file end: at the line ends that lie outside quoted fields.
 
-A line, and likewise a whole split, leaves the quote state as it was, flips it, or settles it whatever it was. The
-state anywhere is thus the parity of the flips since the last line that settled it. Only a quote at the start of a
-field opens one, so a stray quote, as in ``3" pipe``, cannot swallow the rest of the file. Blank lines are no records.
+Only a quote at the start of a field opens one, so a stray quote, as in ``3" pipe``, cannot swallow the rest of the
+file. An even number of quotes in a row therefore changes nothing. An odd number flips the state after a comma or a
+line end, and anywhere else settles it as outside, whatever it was. The state at any place is thus the parity of the
+flips since it was last settled, and the same holds for whole splits. Blank lines are no records.
 """
 
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,26 +19,30 @@ from episurv.sources.split_records import Parts, Syntax, earlier_splits, line_by
 
 ship_with_tasks(__name__)
 
-QUOTED_TEXT = '(?:[^"]|"")*'
-BARE_TEXT = '(?:[^",][^,]*)?'
-LAST_FIELD_OPEN = f'(?:(?:"{QUOTED_TEXT}")?{BARE_TEXT},)*"{QUOTED_TEXT}'
-# The lines that end within quotes, if they start outside and if they start within.
-ENDS_QUOTED = (f"^{LAST_FIELD_OPEN}$", f'^{QUOTED_TEXT}(?:"{BARE_TEXT},{LAST_FIELD_OPEN})?$')
+QUOTE, COMMA, LINE_FEED, CARRIAGE_RETURN = b'",\n\r'
+FIRST_STATE = {"quoted": 0, "records": 0}
+SUMMARY_TYPE = "struct<ends_quoted: array<int>, records: array<bigint>>"
 
 
 def _quote_states(lines: pa.Array) -> np.ndarray:
     """For a batch that starts outside quotes, and for one that starts within: the state before each line and after."""
-    outside, within = (pc.match_substring_regex(lines, ends).to_numpy(zero_copy_only=False) for ends in ENDS_QUOTED)
-    flips, settles = np.cumsum(outside), outside == within
-    after = (flips - np.maximum.accumulate(np.where(settles, flips - outside, 0))) % 2 == 1
-    return np.array([np.append(False, after), np.append(True, after ^ ~np.logical_or.accumulate(settles))])
+    data, offsets = line_bytes(lines)
+    quotes = np.flatnonzero(data == QUOTE)
+    heads = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+    odd_runs = quotes[heads[np.diff(heads, append=len(quotes)) % 2 == 1]]
+    # A run at the very start looks back at the last byte, which is a line feed too.
+    settles = (data[odd_runs - 1] != COMMA) & (data[odd_runs - 1] != LINE_FEED)
+    flips = np.cumsum(~settles)
+    after = (flips - np.maximum.accumulate(flips * settles)) % 2 == 1
+    states = np.array([np.append(False, after), np.append(True, after ^ ~np.logical_or.accumulate(settles))])
+    return states[:, np.searchsorted(odd_runs, offsets)]
 
 
 def _text_ends(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Where each line starts, and where its text ends before LF or CRLF."""
     data, offsets = line_bytes(lines)
     starts, line_feeds = offsets[:-1], offsets[1:] - 1
-    return starts, line_feeds - (data[line_feeds - 1] == ord("\r"))
+    return starts, line_feeds - (data[line_feeds - 1] == CARRIAGE_RETURN)
 
 
 def _summarise(batches: Iterable[pa.Array]) -> dict:
@@ -57,7 +61,7 @@ def _carry(splits: DataFrame) -> DataFrame:
     return (
         splits.withColumn("flips", or_zero(F.sum(ends_quoted[0]).over(earlier_splits())))
         .withColumn("quoted", ((F.col("flips") - or_zero(F.max(settled_at).over(earlier_splits()))) % 2).cast("int"))
-        .withColumns({"start": F.struct(quoted, records.alias("records")), "ends_open": ends_quoted[quoted] == 1})
+        .withColumn("state", F.struct(quoted, records.alias("records")))
     )
 
 
@@ -66,7 +70,7 @@ def _cut(lines: pa.Array, start: dict) -> tuple[Parts, dict]:
     opens = ~quoted[:-1] & (starts < ends)
     closes = (opens | quoted[:-1]) & ~quoted[1:]
     parts = pair_up(starts[opens], ends[closes], lines.total_values_length, start["records"], quoted[0])
-    return parts, {"quoted": int(quoted[-1]), "records": start["records"] + opens.sum()}
+    return parts, {"quoted": int(quoted[-1]), "records": start["records"] + opens.sum(), "is_open": quoted[-1]}
 
 
-CSV = Syntax("\n", "struct<ends_quoted: array<int>, records: array<bigint>>", _summarise, _carry, _cut)
+CSV = Syntax("\n", FIRST_STATE, SUMMARY_TYPE, _summarise, _carry, _cut)

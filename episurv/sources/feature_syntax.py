@@ -22,7 +22,8 @@ ship_with_tasks(__name__)
 
 QUOTE, COLON, OPENING, CLOSING = b'":{}'
 MEMBER = np.frombuffer(b'"features"', np.uint8)
-SUMMARY_TYPE = """struct<quotes: bigint, ends_bare: boolean,
+FIRST_STATE = {"quoted": 0, "depth": 0, "in_features": False, "records": 0}
+SUMMARY_TYPE = """struct<quotes: bigint,
     readings: array<struct<rise: bigint, objects: map<bigint, bigint>, in_features: map<bigint, boolean>>>>"""
 
 
@@ -60,14 +61,14 @@ def _structure(places: np.ndarray, kinds: np.ndarray, follows_member: np.ndarray
 def _summarise(batches: Iterable[pa.Array]) -> dict:
     states = [{"quoted": quoted, "depth": 0, "objects": Counter(), "in_features": {}} for quoted in (0, 1)]
     for pieces in batches:
-        punctuation, ends_bare = _punctuation(pieces), pieces[-1].as_py().strip(b", \t\r\n") == b"}"
+        punctuation = _punctuation(pieces)
         for state in states:
             _, kinds, depths, names_features, end = _structure(*punctuation, state)
             state["objects"].update((depths[kinds == OPENING] - 1).tolist())
             state["in_features"].update(zip(depths[kinds == COLON].tolist(), names_features[kinds == COLON].tolist()))
             state.update(end)
     readings = [state | {"rise": state["depth"]} for state in states]
-    return {"quotes": states[0]["quoted"], "ends_bare": ends_bare, "readings": readings}
+    return {"quotes": states[0]["quoted"], "readings": readings}
 
 
 def _carry(splits: DataFrame) -> DataFrame:
@@ -76,16 +77,12 @@ def _carry(splits: DataFrame) -> DataFrame:
 
     quoted, depth, quotes = F.col("quoted"), F.col("depth"), F.col("summary.quotes")
     reading, document_level = F.col("summary.readings")[quoted], 1 - depth
-    last_member = reading["in_features"][document_level]
-    in_features = F.last(last_member, ignorenulls=True).over(earlier_splits())
+    in_features = F.last(reading["in_features"][document_level], ignorenulls=True).over(earlier_splits())
     records = total_before(reading["objects"][document_level])
-    # The last piece of a file gets a brace even if it had none. Straight after a feature, that one closes nothing.
-    false_brace = F.when(F.coalesce(last_member, in_features) & F.col("summary.ends_bare"), 1).otherwise(0)
     return (
         splits.withColumn("quoted", (total_before(quotes) % 2).cast("int"))
         .withColumn("depth", total_before(reading["rise"]))
-        .withColumn("start", F.struct(quoted, depth, in_features.alias("in_features"), records.alias("records")))
-        .withColumn("ends_open", ((quoted + quotes) % 2 == 1) | (depth + reading["rise"] + false_brace > 0))
+        .withColumn("state", F.struct(quoted, depth, in_features.alias("in_features"), records.alias("records")))
     )
 
 
@@ -96,8 +93,11 @@ def _cut(pieces: pa.Array, start: dict) -> tuple[Parts, dict]:
     is_member = (kinds == COLON) & (depths == 1)
     in_features = np.append(bool(start["in_features"]), names_features[is_member])
     is_feature = in_features[np.searchsorted(places[is_member], parts.begins)]
-    end |= {"in_features": in_features[-1], "records": start["records"] + len(begins)}
+    # The last piece of a file gets a brace even if it had none. Straight after a feature, that one closes nothing.
+    false_brace = in_features[-1] and pieces[-1].as_py().strip(b", \t\r\n") == b"}"
+    is_open = end["quoted"] or end["depth"] + false_brace > 0
+    end |= {"in_features": in_features[-1], "records": start["records"] + len(begins), "is_open": is_open}
     return Parts(*[column[is_feature] for column in parts]), end
 
 
-FEATURES = Syntax("}", SUMMARY_TYPE, _summarise, _carry, _cut)
+FEATURES = Syntax("}", FIRST_STATE, SUMMARY_TYPE, _summarise, _carry, _cut)

@@ -7,8 +7,9 @@ A task cannot tell from its own split whether it starts within a quoted field or
 3. Each task reads its split again from that state, and cuts out the records.
 4. The few records that straddle a cut are put together from their parts. No other text is shuffled.
 
-Files are opened by Spark's text source, so they may lie in any store and be compressed. A ``Syntax`` supplies what
-is particular to a format.
+A file that fits one split has a known start, so it skips the first two steps and is read once. Files are opened by
+Spark's text source, so they may lie in any store and be compressed. A ``Syntax`` supplies what is particular to a
+format.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -21,13 +22,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from episurv.operators.guards import DataQualityError
 from episurv.operators.joins import fits_broadcast
 from episurv.operators.partitioning import spread
-from episurv.session import session_copy
+from episurv.session import session_copy, setting_in_bytes
 from episurv.shipping import ship_with_tasks
 from episurv.sources.folder_names import source_path
 from episurv.workspace import materialize
@@ -35,8 +36,13 @@ from episurv.workspace import materialize
 ship_with_tasks(__name__)
 
 SPLIT = ["file", "split"]
-PART_SCHEMA = "file long, record_no long, first_line long, is_whole boolean, text binary"
+# A row with nothing but its ``file`` says that this file is cut short.
+PART_SCHEMA = pa.schema(
+    {"file": "int64", "record_no": "int64", "first_line": "int64", "is_whole": "bool", "text": "binary"}
+)
 LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+MOST_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+OPEN_COST_BYTES = "spark.sql.files.openCostInBytes"
 BATCH_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "-1",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -56,11 +62,13 @@ class Syntax(NamedTuple):
     """A format whose records consist of lines, each ended by ``separator``.
 
     ``summarise`` turns the batches of lines of a split into a struct of ``summary_type``. ``carry`` adds to the
-    table of every ``summary`` the struct ``start``, and whether the split ``ends_open``, within a record or document.
-    ``cut`` takes a batch and the state at its start, and gives the batch's parts and the state at its end.
+    table of every ``summary`` the struct ``state`` in which the split starts; a file starts in ``first_state``.
+    ``cut`` takes a batch and the state at its start, and gives the batch's parts and the state at its end, which also
+    says whether a record or document ``is_open`` there.
     """
 
     separator: str
+    first_state: dict
     summary_type: str
     summarise: Callable[[Iterable[pa.Array]], dict]
     carry: Callable[[DataFrame], DataFrame]
@@ -73,20 +81,22 @@ def read_records(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
     The records are stored in the shared folder, so later steps can read them often and without Python. How the
     files are split changes nothing. A file that ends within a record is refused, since it was cut short.
     """
-    # Spark sizes splits by the cores that it has just now. Both passes must cut alike even if executors are lost.
-    least_splits = spark.conf.get(LEAST_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
-    session = session_copy(spark, BATCH_CONF | {LEAST_SPLITS: least_splits})
-    lines = session.read.text(path, lineSep=syntax.separator).select(
-        _file_key(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.concat("value", F.lit(syntax.separator)).cast("binary").alias("line"),
-    )
-    starts = materialize(_split_starts(lines, syntax))
-    if unfinished := starts.where("cut_short").select("file").first():
+    session = session_copy(spark, BATCH_CONF | {LEAST_SPLITS: "1"})
+    files = session.read.text(path, lineSep=syntax.separator)
+    # Spark sizes splits by the files and cores that a scan has. Both passes must cut alike, so the size is pinned.
+    split_bytes, largest_file = _split_and_file_bytes(spark, path)
+    session.conf.set(MOST_SPLIT_BYTES, split_bytes)
+    if largest_file > split_bytes:
+        large_files = files.where(F.col("_metadata.file_size") > split_bytes)
+        lines = _join_in_order(_lines(files, syntax), materialize(_split_starts(_lines(large_files, syntax), syntax)))
+    else:
+        lines = _lines(files, syntax).withColumn("start", F.lit(None))
+    cut_splits = partial(_cut, cut=syntax.cut, first_state=syntax.first_state)
+    cut = lines.mapInArrow(cut_splits, from_arrow_schema(PART_SCHEMA))
+    parts = materialize(cut.withColumn("text", F.col("text").cast("string")), spark)
+    if unfinished := parts.where(F.col("is_whole").isNull()).select("file").orderBy("file").first():
         name = file_names(spark, path).where(F.col("file") == unfinished.file).first().path
         raise DataQualityError(f"{name} is cut short or has an unclosed quote")
-    cut = _join_in_order(lines, starts.drop("cut_short")).mapInArrow(partial(_cut, cut=syntax.cut), PART_SCHEMA)
-    parts = materialize(cut.withColumn("text", F.col("text").cast("string")), spark)
     in_order = F.sort_array(F.collect_list(F.struct("first_line", "text")))
     straddling = parts.where(~F.col("is_whole")).groupBy("file", "record_no")
     joined = straddling.agg(F.min("first_line").alias("first_line"), F.array_join(in_order["text"], "").alias("text"))
@@ -124,23 +134,36 @@ def _file_key() -> Column:
     return F.xxhash64("_metadata.file_path").alias("file")
 
 
+def _split_and_file_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The size of a split by the session's settings, and that of the largest file. No file is opened."""
+    most, open_cost = (setting_in_bytes(spark, key) for key in (MOST_SPLIT_BYTES, OPEN_COST_BYTES))
+    least_splits = int(spark.conf.get(LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism)
+    listed = spark.read.load(path, "binaryFile")
+    total, largest = (size or 0 for size in listed.agg(F.sum(F.col("length") + open_cost), F.max("length")).first())
+    return min(most, max(open_cost, total // least_splits, 1)), largest
+
+
+def _lines(files: DataFrame, syntax: Syntax) -> DataFrame:
+    line = F.concat("value", F.lit(syntax.separator)).cast("binary")
+    return files.select(_file_key(), F.col("_metadata.file_block_start").alias("split"), line.alias("line"))
+
+
 def _split_starts(lines: DataFrame, syntax: Syntax) -> DataFrame:
-    """Each split's state at its ``start``, the ``lines_before`` it, and whether it ends a file ``cut_short``."""
+    """The ``start`` of each split: its ``state``, the ``lines_before`` it, and whether it ``ends_file``."""
     schema = StructType.fromDDL(f"file long, split long, lines long, summary {syntax.summary_type}")
     summarise = partial(_summarise, summarise=syntax.summarise, schema=to_arrow_schema(schema))
     summaries = lines.mapInArrow(summarise, schema)
     lines_before = F.ifnull(F.sum("lines").over(earlier_splits()), F.lit(0)).alias("lines_before")
-    is_last = F.col("split") == F.max("split").over(Window.partitionBy("file"))
-    cut_short = (is_last & F.col("ends_open")).alias("cut_short")
-    return syntax.carry(summaries).select(*SPLIT, "start", lines_before, cut_short)
+    ends_file = (F.col("split") == F.max("split").over(Window.partitionBy("file"))).alias("ends_file")
+    return syntax.carry(summaries).select(*SPLIT, F.struct("state", lines_before, ends_file).alias("start"))
 
 
 def _join_in_order(lines: DataFrame, starts: DataFrame) -> DataFrame:
-    """Give each line the start of its split. Only if there are too many splits to broadcast do the lines move."""
+    """Give each line its split's start, if it has one. Only if these are too many to broadcast do the lines move."""
     if fits_broadcast(starts):
-        return lines.join(F.broadcast(starts), SPLIT)
+        return lines.join(F.broadcast(starts), SPLIT, "left")
     numbered = lines.withColumn("place", F.monotonically_increasing_id())
-    return spread(numbered.join(starts, SPLIT), *SPLIT).sortWithinPartitions(*SPLIT, "place").drop("place")
+    return spread(numbered.join(starts, SPLIT, "left"), *SPLIT).sortWithinPartitions(*SPLIT, "place").drop("place")
 
 
 def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
@@ -165,10 +188,11 @@ def _summarise(batches: Iterable[pa.RecordBatch], summarise: Callable, schema: p
         yield pa.RecordBatch.from_pylist([row], schema)
 
 
-def _cut(batches: Iterable[pa.RecordBatch], cut: Callable) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterable[pa.RecordBatch], cut: Callable, first_state: dict) -> Iterator[pa.RecordBatch]:
     for (file, _), runs in _by_split(batches):
         first = next(runs)
-        state, lines_before = first["start"][0].as_py(), first["lines_before"][0].as_py()
+        start = first["start"][0].as_py() or {"state": first_state, "lines_before": 0, "ends_file": True}
+        state, lines_before = start["state"], start["lines_before"]
         for run in chain([first], runs):
             parts, state = cut(run["line"], state)
             data, offsets = line_bytes(run["line"])
@@ -184,3 +208,5 @@ def _cut(batches: Iterable[pa.RecordBatch], cut: Callable) -> Iterator[pa.Record
                 }
             )
             lines_before += len(run)
+        if start["ends_file"] and state["is_open"]:
+            yield pa.RecordBatch.from_pylist([{"file": file}], PART_SCHEMA)

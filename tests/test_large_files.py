@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import itertools
 import json
 import random
 import tracemalloc
@@ -13,7 +14,7 @@ import pytest
 from episurv.jobs import exports, ingest
 from episurv.operators.guards import DataQualityError
 from episurv.session import session_conf
-from episurv.sources import csv_files, map_layers, split_records
+from episurv.sources import csv_files, csv_syntax, map_layers, split_records
 from episurv.sources.csv_syntax import CSV
 from episurv.sources.feature_syntax import FEATURES
 from episurv.sources.split_records import read_records
@@ -62,6 +63,48 @@ def test_a_sheet_gives_the_same_records_however_it_is_split(spark, tmp_path, spl
     assert [[field or "" for field in record[3:]] for record in expected] == plain[1:]
 
 
+def quote_state_after(line, quoted):
+    """Whether a line ends within quotes, read one character at a time."""
+    state = "quoted" if quoted else "field start"
+    for character in line:
+        if state == "quoted":
+            state = "just closed" if character == '"' else "quoted"
+        elif character == '"' and state != "bare":
+            state = "quoted"
+        else:
+            state = "field start" if character == "," else "bare"
+    return state == "quoted"
+
+
+def test_quote_states_equal_those_of_a_plain_reader_on_every_short_line():
+    lines = ["".join(line) + "\n" for length in range(8) for line in itertools.product('a,"', repeat=length)]
+    draw = random.Random(2)
+    for batch in [*([line] for line in lines), *(draw.choices(lines, k=6) for _ in range(500))]:
+        expected = [
+            list(itertools.accumulate(batch, lambda quoted, line: quote_state_after(line, quoted), initial=start))
+            for start in (False, True)
+        ]
+        assert csv_syntax._quote_states(pa.array(batch, pa.binary())).tolist() == expected
+
+
+@pytest.mark.parametrize(("split_bytes", "read_twice"), [(300, ["large.csv"]), (1 << 20, [])])
+def test_only_files_larger_than_a_split_are_read_twice(spark, tmp_path, monkeypatch, split_bytes, read_twice):
+    text, expected = awkward_sheet()
+    folder = write_files(tmp_path, {"large.csv": text, "small.csv": 'c,b,a\n"x\ny",2,1\n'})
+    summarised, split_starts = [], split_records._split_starts
+
+    def noting_files(lines, syntax):
+        keys = [row.file for row in lines.select("file").distinct().collect()]
+        named = split_records.file_names(spark, folder)
+        summarised.extend(row.path.rsplit("/")[-1] for row in named.where(named.file.isin(keys)).collect())
+        return split_starts(lines, syntax)
+
+    monkeypatch.setattr(split_records, "_split_starts", noting_files)
+    with session_conf(spark, {SPLIT_BYTES: str(split_bytes)}):
+        assert tuples(read_placed(spark, folder)) == [*expected, (2, 1, 2, "1", "2", "x\ny")]
+    assert summarised == read_twice
+
+
 def test_one_file_is_read_by_many_tasks(spark, tmp_path):
     text, expected = awkward_sheet()
     with splits_of(spark, 200):
@@ -110,6 +153,13 @@ def test_a_sheet_that_is_cut_short_or_lacks_a_column_is_refused(spark, tmp_path,
         read_placed(spark, write_files(tmp_path, {"good.csv": "a,b,c\n1,2,3\n", "bad.csv": text}))
 
 
+@pytest.mark.parametrize("split_bytes", [61, 1 << 20])
+def test_a_sheet_is_refused_though_the_line_that_is_cut_short_spans_its_last_splits(spark, tmp_path, split_bytes):
+    folder = write_files(tmp_path, {"bad.csv": "a,b,c\n" + "1,2,3\n" * 30 + '1,2,"' + "x" * 200})
+    with session_conf(spark, {SPLIT_BYTES: str(split_bytes)}), pytest.raises(DataQualityError, match="cut short"):
+        read_placed(spark, folder)
+
+
 def test_a_metadata_export_keeps_its_places_in_a_store_that_only_spark_reaches(spark, tmp_path):
     titles = "host,unused,percent_coverage_cds,zipcode,originating_lab,authors,location,collection_date,sample_id"
     record = '"",x,99.5,02139, Lab\\ ,"Née, A.\n""B""",,2024-1-2,SEQ-1'
@@ -165,22 +215,24 @@ def test_one_collection_gives_the_rows_of_its_pages_however_it_is_split(spark, t
     assert areas(both) == [area for area in expected for _ in range(2)]
 
 
+@pytest.mark.parametrize("split_bytes", [7, 1 << 20])
 @pytest.mark.parametrize("rest", ["{}},", "{}}\n", '{"zip": "}}]}'])
-def test_a_collection_that_is_cut_short_is_refused(spark, tmp_path, rest):
+def test_a_collection_that_is_cut_short_is_refused(spark, tmp_path, rest, split_bytes):
     folder = write_files(tmp_path, {"one.geojson": '{"features": [{"properties": ' + rest})
-    with pytest.raises(DataQualityError, match="cut short"):
+    with session_conf(spark, {SPLIT_BYTES: str(split_bytes)}), pytest.raises(DataQualityError, match="cut short"):
         map_layers.read_area_collections(spark, folder, multi_line=True)
 
 
 def test_a_task_holds_a_batch_of_its_collection_and_never_the_whole():
     feature = json.dumps({"geometry": {"coordinates": [[[0.123456, 1.234567]] * 100]}}).encode()
     pieces = [piece + b"}" for piece in (b"," + feature).split(b"}")[:-1]] * 500
-    start = {"quoted": 0, "depth": 1, "in_features": True, "records": 1}
-    constants = {"file": "one.geojson", "split": 1, "start": start, "lines_before": 2}
+    state = {"quoted": 0, "depth": 1, "in_features": True, "records": 1}
+    constants = {"file": 1, "split": 1, "start": {"state": state, "lines_before": 2, "ends_file": False}}
     batch = pa.RecordBatch.from_pylist([constants | {"line": piece} for piece in pieces])
     tracemalloc.start()
     try:
-        found = sum(parts["text"].total_values_length for parts in split_records._cut([batch] * 200, FEATURES.cut))
+        cut = split_records._cut([batch] * 200, FEATURES.cut, FEATURES.first_state)
+        found = sum(parts["text"].total_values_length for parts in cut)
         _, peak = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()

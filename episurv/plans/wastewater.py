@@ -82,17 +82,28 @@ def site_case_rates(catchment_rates: DataFrame, day: str) -> DataFrame:
     )
 
 
+def _region_start_per_site(load: DataFrame) -> DataFrame:
+    """Each site that has samples, with the day of its region's first.
+
+    Spark shares a scan and its shuffle only among readers of the same rows and columns. Asking for whole samples
+    instead of their days therefore spares two further scans of the assays.
+    """
+    firsts = load.groupBy(*SITE).agg(F.min(F.struct("sample_date", "gene_copies")).alias("site_first"))
+    region_firsts = firsts.groupBy("region").agg(F.min("site_first").alias("region_first"))
+    region_start = F.least("site_first", "region_first")["sample_date"].alias("region_start")
+    return join_per_key(firsts, region_firsts, "region").select(*SITE, region_start)
+
+
 def load_vs_cases(load: DataFrame, catchment_rates: DataFrame, lineage_sheets: DataFrame) -> DataFrame:
     """Each site's load beside its catchment's cases per 100,000, with the span that has lineage data.
 
     Cases are shown from the day after the region's first wastewater sample, but smoothed over all days.
     """
-    site_starts = load.groupBy(*SITE).agg(F.min("sample_date").alias("site_start"))
-    region_starts = site_starts.groupBy("region").agg(F.min("site_start").alias("region_start"))
+    load = load.where(F.col("region").isNotNull() & F.col("site").isNotNull())
     lineage_spans = lineage_sheets.groupBy(*SITE).agg(
         F.min("sample_date").alias("lineages_from"), F.max("sample_date").alias("lineages_to")
     )
-    sites = join_per_key(site_starts, region_starts, "region").join(lineage_spans, SITE, "left")
+    sites = _region_start_per_site(load).join(lineage_spans, SITE, "left")
 
     samples = load.withColumnRenamed("sample_date", "date").withColumn("sampled", F.lit(True))
     rates = site_case_rates(catchment_rates, "date").drop("cases_rolling")

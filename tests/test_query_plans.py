@@ -120,6 +120,14 @@ def test_the_age_of_samples_reuses_their_shuffle(spark, odd_dir):
     assert re.search(r"ReusedExchange \[sample_key", plan_of(summary))
 
 
+def test_loads_beside_cases_scan_the_assays_once(spark, generated_dir):
+    with session_conf(spark, NO_BROADCAST):
+        days = wastewater.wastewater_vs_cases(spark, generated_dir)
+        days.collect()
+    final_plan = plan_of(days).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*site#[^]]*pathogen#", final_plan)) == 1
+
+
 def test_top_zips_are_cut_before_the_shuffle(spark, odd_dir):
     assert re.search("WindowGroupLimit .*Partial", plan_of(coverage.top_zips_by_recency(spark, odd_dir)))
 

@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from episurv.jobs.steps import report
+from episurv.operators.guards import DataQualityError
 from episurv.plans import catchment_map
-from episurv.sources.csv_files import read_sheet
+from episurv.sources.csv_files import read_sheet, sheet_faults
 from episurv.sources.map_layers import read_area_collections
 from episurv.sources.publication import Publication
-from episurv.sources.schemas import METADATA_EXPORT
+from episurv.sources.schemas import METADATA_EXPORT, RAW_TABLES
+from episurv.sources.tables import optional_columns
 from episurv.workspace import materialize
 
 
@@ -22,6 +24,29 @@ def load_metadata_export(spark: SparkSession, input_file: str, titles: Mapping[s
     return read_sheet(spark, input_file, METADATA_EXPORT, titles, placed=True).drop("file_no")
 
 
+def check_csv_export(
+    spark: SparkSession,
+    input_file: str,
+    output_dir: str | None = None,
+    table: str = "sample_metadata",
+    titles: Mapping[str, str] | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Publish, by file and line, the records of a raw table's CSV export that would not be read as they were meant.
+
+    A comma that was left unquoted moves every later value into the wrong column, exports that were joined end to end
+    repeat their header, and a value that defies its type becomes null. Loading goes on past all of these, so check a
+    delivery before a refresh. Any finding stops a ``strict`` run, once the list is published.
+    """
+    schema = RAW_TABLES[table]
+    found = sheet_faults(spark, input_file, schema, titles, optional=optional_columns(schema))
+    with Publication(spark, output_dir, f"{table}_faults").new_version() as version:
+        faults = version.write("faults", found)
+    if strict and not faults.isEmpty():
+        raise DataQualityError(f"{input_file} has faulty records; see {version.path('faults')}")
+    return faults
+
+
 def publish_valid_outlines(
     spark: SparkSession,
     input_file: str,

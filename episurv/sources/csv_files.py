@@ -4,13 +4,13 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DateType, NumericType, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, NumericType, StructField, StructType
 
 from episurv.functions.dates import parse_day_of_timestamp
 from episurv.functions.numeric import finite
 from episurv.functions.text import split_csv_line
 from episurv.operators.guards import DataQualityError
-from episurv.operators.joins import broadcast_if_small
+from episurv.operators.joins import broadcast_if_small, join_per_key
 from episurv.sources.csv_syntax import CSV
 from episurv.sources.split_records import file_names, read_records
 from episurv.workspace import materialize
@@ -30,6 +30,7 @@ UNUSED_NULL_TOKEN = "\ufdd0\ufdd1"
 RECORD_END, ESCAPED_RECORD_END = "\uffff", "\ufdd0\ufdd2"
 # Where a record of a sheet stands.
 PLACE = ("file_no", "record_no", "first_line")
+QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++'
 
 
 def write_snapshot(rows: DataFrame, path: str) -> None:
@@ -70,48 +71,103 @@ def read_sheet(
     is ``optional``. If ``placed``, rows begin with the ``file_no`` in order of name, the ``record_no`` after the
     header and the ``first_line`` of the record, all from 1.
     """
+    wanted = StructType.fromDDL(schema)
+    rows = _read_cells(spark, path, wanted.names, titles, missing, optional)
+    columns = [_typed(F.col("cells")[field.name], field.dataType).alias(field.name) for field in wanted]
+    return rows.select(*(PLACE if placed else ()), *columns)
 
-    def typed(text: Column, data_type: DataType) -> Column:
-        text = F.when(~text.isin(*missing), F.replace(text, F.lit(ESCAPED_RECORD_END), F.lit(RECORD_END)))
-        if isinstance(data_type, NumericType):
-            return finite(F.translate(text, ",", "").try_cast(data_type))
-        if isinstance(data_type, DateType):
-            return parse_day_of_timestamp(text)
-        if isinstance(data_type, ArrayType):
-            return F.from_json(text, data_type)
-        return text.try_cast(data_type)
 
-    wanted = StructType.fromDDL(schema)
+def sheet_faults(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    titles: Mapping[str, str] | None = None,
+    missing: Sequence[str] = (),
+    optional: Collection[str] = (),
+) -> DataFrame:
+    """What ``read_sheet`` would misread or turn into null, each with its ``path``, ``record_no`` and ``first_line``.
+
+    The ``problem`` of a whole record is 'repeated_header', or else 'extra_fields' or 'missing_fields' if its number
+    of ``fields`` is not its header's. Its values may then stand in the wrong columns, so they are not judged. Any
+    other record has the problem 'unreadable' for each ``column_name`` whose ``value`` is not empty and defies its type.
+    """
+    wanted, text, fields, width = StructType.fromDDL(schema), F.col("text"), F.col("fields"), F.col("width")
+
+    def fault(problem: Column | str, column_name: str | None = None, value: Column | None = None) -> Column:
+        details = {"problem": problem, "column_name": column_name, "value": value}
+        return F.struct([F.lit(detail).cast("string").alias(name) for name, detail in details.items()])
+
+    def of_value(field: StructField) -> Column:
+        cell = F.col("cells")[field.name]
+        return F.when((cell != "") & _typed(cell, field.dataType).isNull(), fault("unreadable", field.name, cell))
+
+    of_record = (
+        F.when(F.xxhash64(text) == F.col("header"), "repeated_header")
+        .when(fields > width, "extra_fields")
+        .when(fields < width, "missing_fields")
+    )
+    faults = F.when(of_record.isNull(), F.array(*map(of_value, wanted))).otherwise(F.array(fault(of_record)))
+    found = (
+        _read_cells(spark, path, wanted.names, titles, missing, optional)
+        .withColumn("fields", 1 + F.regexp_count(F.regexp_replace(text, QUOTED_FIELD, ""), F.lit(",")))
+        .select("file", "record_no", "first_line", "fields", F.inline(F.array_compact(faults)))
+    )
+    return join_per_key(found, file_names(spark, path), "file").select("path", *found.drop("file").columns)
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, NumericType):
+        return finite(F.replace(text, F.lit(",")).try_cast(data_type))
+    if isinstance(data_type, DateType):
+        return parse_day_of_timestamp(text)
+    if isinstance(data_type, ArrayType):
+        return F.from_json(text, data_type)
+    return text.try_cast(data_type)
+
+
+def _read_cells(
+    spark: SparkSession,
+    path: str,
+    wanted: Sequence[str],
+    titles: Mapping[str, str] | None,
+    missing: Sequence[str],
+    optional: Collection[str],
+) -> DataFrame:
+    """The records after each header with the ``_layouts`` of their files, and their wanted texts as ``cells``."""
+
+    def cell(name: str) -> Column:
+        text = F.get("fields", F.col("columns")[name])
+        return F.when(~text.isin(*missing), F.replace(text, F.lit(ESCAPED_RECORD_END), F.lit(RECORD_END))).alias(name)
+
     records = read_records(spark, path, CSV)
     headers = records.where(F.col("record_no") == 1).join(file_names(spark, path), "file", "left")
-    layouts, width = _layouts(headers, {name: (titles or {}).get(name, name) for name in wanted.names}, optional)
+    layouts, width = _layouts(headers, {name: (titles or {}).get(name, name) for name in wanted}, optional)
     names = [f"field{place}" for place in range(width)]
     options = {name: str(value) for name, value in DIALECT.items()} | {"nullValue": UNUSED_NULL_TOKEN}
     escaped = F.replace("text", F.lit(RECORD_END), F.lit(ESCAPED_RECORD_END))
     fields = F.from_csv(escaped, ", ".join(f"{name} string" for name in names), options)
     rows = records.where(F.col("record_no") > 1).join(broadcast_if_small(layouts), "file")
     # Behind a generator the record is parsed once. Otherwise every later filter would get a parse of its own.
-    parsed = rows.select(*PLACE, "columns", F.inline_outer(F.array(fields))).withColumns(
-        {"record_no": F.col("record_no") - 1, "fields": F.array(names)}
-    )
-    columns = [
-        typed(F.get("fields", F.col("columns")[field.name]), field.dataType).alias(field.name) for field in wanted
-    ]
-    return parsed.select(*(PLACE if placed else ()), *columns)
+    parsed = rows.select("*", F.inline_outer(F.array(fields))).withColumn("fields", F.array(names))
+    added = {"record_no": F.col("record_no") - 1, "cells": F.struct(*map(cell, wanted))}
+    return parsed.withColumns(added).drop("fields", *names)
 
 
 def _layouts(headers: DataFrame, titles: Mapping[str, str], optional: Collection[str]) -> tuple[DataFrame, int]:
-    """Per file, its ``file_no`` and the places of the wanted ``columns``; and the width of the widest header."""
+    """Per file: its ``file_no``, the places of the wanted ``columns``, and its ``header``'s hash and ``width``.
+
+    Also gives the greatest width.
+    """
     places = [(F.array_position("titles", title) - 1).cast("int").alias(name) for name, title in titles.items()]
     # This window sees one row per file.
     file_no = F.row_number().over(Window.orderBy("path")).cast("bigint").alias("file_no")
-    titled = headers.select("file", "path", split_csv_line(F.col("text")).alias("titles"))
-    placed = titled.select("file", "path", F.struct(places).alias("columns"), F.size("titles").alias("width"))
-    layouts = materialize(placed.select("*", file_no))
+    described = {"columns": F.struct(places), "header": F.xxhash64("text"), "width": F.size("titles")}
+    placed = headers.withColumn("titles", split_csv_line(F.col("text"))).withColumns(described)
+    layouts = materialize(placed.select("file", "path", *described, file_no))
     required = [name for name in titles if name not in optional]
     lacking = [F.min(F.when(F.col("columns")[name] < 0, F.col("path"))) for name in required]
     width, *files = layouts.agg(F.max("width"), *lacking).first()
     for name, file in zip(required, files, strict=True):
         if file is not None:
             raise DataQualityError(f"{file} has no column titled {titles[name]!r}")
-    return layouts.drop("path", "width"), width or 1
+    return layouts.drop("path"), width or 1

@@ -62,12 +62,20 @@ def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     raise FileNotFoundError(f"{input_dir} holds no table {table}")
 
 
-def _read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def optional_columns(schema: str) -> list[str]:
+    """The columns that the CSV form of a raw table may lack."""
+    return [*_leading_ids(schema), "received_at"]
+
+
+def _leading_ids(schema: str) -> list[str]:
     leading = StructType.fromDDL(schema)[0]
-    ids = [leading.name] if leading.dataType == LongType() else []
-    rows = csv_files.read_sheet(spark, path, schema, optional=[*ids, "received_at"], placed=True)
+    return [leading.name] if leading.dataType == LongType() else []
+
+
+def _read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    rows = csv_files.read_sheet(spark, path, schema, optional=optional_columns(schema), placed=True)
     place = F.shiftleft("file_no", RECORD_BITS) + F.col("record_no")
-    return rows.withColumns({name: F.ifnull(name, place) for name in ids}).drop(*csv_files.PLACE)
+    return rows.withColumns({name: F.ifnull(name, place) for name in _leading_ids(schema)}).drop(*csv_files.PLACE)
 
 
 def stream_table(spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:

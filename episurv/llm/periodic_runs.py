@@ -12,7 +12,8 @@ seeded by k-grams of twice the length, and so on; only what repeated at one leng
 missed whatever its period, and nothing is shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from episurv.llm.arrays import chunk_slices, mix, offsets_of, release_memory, run_heads
+from episurv.llm.arrays import (
+    byte_runs,
+    byte_strings,
+    chunk_slices,
+    mix,
+    offsets_of,
+    release_memory,
+    run_heads,
+    text_windows,
+)
 
 RUN_FIELDS = ["start", "length", "period"]
 RESULT_TYPE = "struct<runs: array<struct<start: long, length: long, period: long>>, collapsed: string>"
+# So many k-grams are hashed or paired at a time, since that takes several times the memory of their hashes.
+BLOCK_GRAMS = 1 << 18
 
 
 def find_runs(text: Column, min_words: int = 24, min_repeats: int = 3) -> Column:
@@ -34,8 +46,9 @@ def find_runs(text: Column, min_words: int = 24, min_repeats: int = 3) -> Column
     at least ``min_repeats`` periods. Runs may overlap and nest. The collapsed text joins by single spaces the words
     that lie in no run beyond that run's first period.
 
-    A null, empty or blank text has no runs and collapses to empty text. A period may be a third of a text, so a text
-    is indexed whole, which takes up to ten times its size. Rows are independent, so repeated ones change nothing.
+    A null, empty or blank text has no runs and collapses to empty text. A very long text is split and collapsed
+    in windows. As a period may be a third of it, its index is held whole, which takes about 25 bytes a word. Rows
+    are independent, so repeated ones change nothing.
     """
     if min_repeats < 3:
         raise ValueError("a run must repeat at least three times")
@@ -51,23 +64,19 @@ def find_runs(text: Column, min_words: int = 24, min_repeats: int = 3) -> Column
 
 def runs_of_batch(texts: pa.Array, min_words: int = 24, min_repeats: int = 3) -> pa.Array:
     """What ``find_runs`` does within a task."""
-    words, offsets = _split(texts)
-    codes = words.dictionary_encode().indices.to_numpy()
-    found = []
-    for places, lags in _seeds(codes, offsets, _least_overlap(min_words, min_repeats)):
-        stretches = _extend_seeds(codes, offsets, places, lags)
-        found += [run for run in stretches if run[1] >= max(min_words, min_repeats * run[2])]
+    codes, offsets = _word_codes(texts)
+    stretches = _extend_seeds(codes, offsets, _seeds(codes, offsets, _least_overlap(min_words, min_repeats)))
+    found = [run for run in stretches if run[1] >= max(min_words, min_repeats * run[2])]
 
     kept = np.ones(len(codes), bool)
     for start, length, period in found:
         kept[start + period : start + length] = False
-    remaining = pa.LargeListArray.from_arrays(offsets_of(kept)[offsets], words.filter(kept))
 
     starts, lengths, periods = np.array(sorted(found, key=lambda run: run[::2]), np.int64).reshape(-1, 3).T
     run_offsets = np.searchsorted(starts, offsets)
     starts -= offsets[:-1].repeat(np.diff(run_offsets))
     runs = pa.StructArray.from_arrays([starts, lengths, periods], RUN_FIELDS)
-    columns = [pa.ListArray.from_arrays(run_offsets, runs), pc.binary_join(remaining, pa.scalar(" ", words.type))]
+    columns = [pa.ListArray.from_arrays(run_offsets, runs), _join_kept(texts, kept)]
     return pa.StructArray.from_arrays(columns, ["runs", "collapsed"])
 
 
@@ -78,70 +87,146 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten().filter(is_word), offsets_of(is_word)[offsets_of(lists.value_lengths().to_numpy())]
 
 
+def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word of all texts, the same only for the same word, and the offsets of each text's words."""
+    sizes, windows = np.zeros(len(texts), np.int64), [pa.array([], pa.string()).dictionary_encode()]
+    for rows, pieces in text_windows(texts):
+        words, offsets = _split(pieces)
+        sizes[rows] += np.diff(offsets)
+        windows.append(words.dictionary_encode())
+    codes = pa.chunked_array(windows).combine_chunks().indices.to_numpy()
+    windows.clear()
+    release_memory()
+    return codes, offsets_of(sizes)
+
+
+def _join_kept(texts: pa.Array, kept: np.ndarray) -> pa.Array:
+    """Of each text, the words that are ``kept``, joined by single spaces."""
+    joined, sizes, filled = np.empty(len(byte_runs(texts)[0]), np.uint8), np.zeros(len(texts), np.int64), 0
+    for rows, pieces in text_windows(texts):
+        words, offsets = _split(pieces)
+        chosen, kept = kept[: len(words)], kept[len(words) :]
+        remaining = pa.LargeListArray.from_arrays(offsets_of(chosen)[offsets], words.filter(chosen))
+        data, ends = byte_runs(pc.binary_join(remaining, " "))
+        if sizes[rows.start] and ends[1]:
+            data = np.insert(data, 0, ord(" "))
+            sizes[rows.start] += 1
+        joined[filled : filled + len(data)] = data
+        sizes[rows] += np.diff(ends)
+        filled += len(data)
+    return byte_strings(joined[:filled], offsets_of(sizes)).view(pa.large_string()).cast(pa.string())
+
+
 def _least_overlap(min_words: int, min_repeats: int) -> int:
     """How many words every run shares with itself when it is shifted by its period."""
     return min(max(min_words, min_repeats * period) - period for period in range(1, max(min_words, 1) + 1))
 
 
 def _seeds(codes: np.ndarray, offsets: np.ndarray, overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per seed length, the places of the k-grams that recur within the lags of that length, and those lags.
+    """By seed length and then by place: the k-grams that recur within the lags of that length, and those lags.
 
     Lengths are powers of two, so that the hash of a k-gram follows from those of its halves. Equal hashes only
     propose a diagonal; the extension compares the words themselves.
     """
-    length, covered_lag = 1 << overlap.bit_length() - 1, 0
-    places, hashes = _maybe_repeated(_gram_hashes(codes, offsets, length))
-    while len(places):
-        lags, is_repeated = _next_occurrences(places, hashes)
-        in_band = (lags > covered_lag) & (lags <= length)
-        yield places[in_band], lags[in_band]
-        places, hashes = places[is_repeated], hashes[is_repeated]
-        places, hashes = _doubled(places, hashes, length)
+    length, covered_lag, longest_period = 1 << overlap.bit_length() - 1, 0, np.diff(offsets).max(initial=0) // 3
+    places, hashes = _maybe_repeated(None, _gram_hashes(codes, offsets, length))
+    while len(places) and covered_lag < longest_period:
+        yield from _recurring(places, hashes, covered_lag, length)
+        places, hashes = _maybe_repeated(*_doubled(places, hashes, length))
         length, covered_lag = 2 * length, length
 
 
+def _blocks(count: int, least: int = 0) -> Iterator[slice]:
+    size = max(BLOCK_GRAMS, least)
+    return (slice(start, min(start + size, count)) for start in range(0, count, size))
+
+
 def _gram_hashes(codes: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
     """The hash of each k-gram together with its document."""
-    hashes = mix(np.arange(len(offsets) - 1, dtype=np.uint64).repeat(np.diff(offsets)) << 32 | codes.view(np.uint32))
-    for half in 1 << np.arange(length.bit_length() - 1):
-        hashes = mix(hashes[:-half]) + hashes[half:]
+    hashes = np.empty(max(len(codes) - length + 1, 0), np.uint64)
+    for block in _blocks(len(hashes)):
+        first, end = block.start, block.stop + length - 1
+        documents = np.arange(len(offsets) - 1, dtype=np.uint64).repeat(np.diff(offsets.clip(first, end)))
+        grams = mix(documents << 32 | codes[first:end].view(np.uint32))
+        for half in 1 << np.arange(length.bit_length() - 1):
+            grams = mix(grams[:-half]) + grams[half:]
+        hashes[block] = grams
     return hashes
 
 
-def _maybe_repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all hashes that occur twice and of a few others, and these. Most texts have hardly any."""
-    ordered, shift = np.sort(hashes), np.uint64(63 - len(hashes).bit_length())
-    is_suspect = np.zeros(2 << len(hashes).bit_length(), bool)
-    is_suspect[ordered[~run_heads(ordered)] >> shift] = True
-    places = np.flatnonzero(is_suspect[hashes >> shift]).astype(np.int32)
-    return places, hashes[places]
-
+def _maybe_repeated(places: np.ndarray | None, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and hashes of all k-grams that occur twice, and of a few others. Most texts have hardly any.
 
-def _next_occurrences(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each k-gram, the lag to its next occurrence or else 0, and whether it has any other."""
-    order = np.argsort(hashes, kind="stable").astype(np.int32)
-    recurs = ~run_heads(hashes[order])
-    lags, has_earlier = np.zeros(len(places), np.int32), np.zeros(len(places), bool)
-    lags[order[:-1]], has_earlier[order] = np.diff(places[order]) * recurs[1:], recurs
-    return lags, has_earlier | (lags > 0)
+    Without ``places``, there is a hash for every place. The given arrays are overwritten.
+    """
+    halves, shift = hashes.view(np.uint32)[1::2], max(31 - len(hashes).bit_length(), 0)
+    is_suspect, chosen = _leads_a_repeat(halves, shift), np.empty(len(hashes), bool)
+    for block in _blocks(len(hashes)):
+        chosen[block] = is_suspect[halves[block] >> shift]
+    places = np.arange(len(hashes), dtype=np.int32) if places is None else places
+    return _moved_up(places, chosen), _moved_up(hashes, chosen)
+
+
+def _leads_a_repeat(values: np.ndarray, shift: int) -> np.ndarray:
+    """For each pattern of the bits above ``shift``, whether a 32-bit value that occurs twice begins with it."""
+    ordered, table = np.sort(values), np.zeros(1 << 32 - shift, bool)
+    for block in _blocks(len(values)):
+        neighbours = ordered[block.start : block.stop + 1]
+        table[neighbours[~run_heads(neighbours)] >> shift] = True
+    return table
+
+
+def _moved_up(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Like ``values[chosen]``, but within the memory of ``values``."""
+    filled = 0
+    for block in _blocks(len(values)):
+        taken = values[block][chosen[block]]
+        values[filled : filled + len(taken)] = taken
+        filled += len(taken)
+    return values[:filled]
+
+
+def _recurring(
+    places: np.ndarray, hashes: np.ndarray, above: int, most: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In blocks, the places and lags of the k-grams that next occur ``above`` one lag and at ``most`` at another."""
+    for block in _blocks(len(places), least=most):
+        near_places, near_hashes = (column[block.start : block.stop + most] for column in (places, hashes))
+        if not run_heads(np.sort(near_hashes)).all():
+            lags = _lags_to_next(near_places, near_hashes)[: block.stop - block.start]
+            in_band = (lags > above) & (lags <= most)
+            yield places[block][in_band], lags[in_band]
+
+
+def _lags_to_next(places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each k-gram, the lag to its next occurrence, or else 0."""
+    order, lags = np.argsort(hashes, kind="stable"), np.zeros(len(places), np.int32)
+    for block in _blocks(len(order) - 1):
+        first, second = order[:-1][block], order[1:][block]
+        lags[first] = (places[second] - places[first]) * (hashes[first] == hashes[second])
+    return lags
 
 
 def _doubled(places: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and hashes of the k-grams whose two halves are among the given ones."""
-    second_half = np.searchsorted(places[:-1], places + length).astype(np.int32)
-    has_both = places[second_half] == places + length
-    return places[has_both], (mix(hashes) + hashes[second_half])[has_both]
+    """The places and hashes of the k-grams whose two halves are among the given ones, which are overwritten."""
+    has_both = np.empty(len(places), bool)
+    for block in _blocks(len(places)):
+        second_half = np.searchsorted(places[:-1], places[block] + length)
+        has_both[block] = places[second_half] == places[block] + length
+        hashes[block] = mix(hashes[block]) + hashes[second_half]
+    return _moved_up(places, has_both), _moved_up(hashes, has_both)
 
 
 def _extend_seeds(
-    codes: np.ndarray, offsets: np.ndarray, places: np.ndarray, lags: np.ndarray
+    codes: np.ndarray, offsets: np.ndarray, seeds: Iterable[tuple[np.ndarray, np.ndarray]]
 ) -> Iterator[tuple[int, int, int]]:
-    """The start, length and lag of the longest stretch around each seed, once per stretch. Seeds come in order.
+    """The start, length and lag of the longest stretch around each seed, once per stretch.
 
-    The lag is the stretch's smallest period, as with a smaller one the seed would have recurred sooner.
+    The seeds of each lag come in order. The lag is the stretch's smallest period, as with a smaller one the seed would
+    have recurred sooner.
     """
     furthest_covered: dict[int, int] = {}
-    for place, lag in zip(memoryview(places), memoryview(lags), strict=True):
+    for place, lag in chain.from_iterable(zip(*map(memoryview, block), strict=True) for block in seeds):
         if place >= furthest_covered.get(lag, 0):
             document = np.searchsorted(offsets, place, side="right")
             first, end = offsets[document - 1 : document + 1].tolist()

@@ -15,14 +15,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from episurv.llm import arrays, bpe, language_id, quality, toxicity
+from episurv.llm import arrays, bpe, language_id, periodic_runs, quality, toxicity
 from episurv.llm.token_encoding import TextEncoder, Vocabulary
 from episurv.llm.toxicity_grammar import clause_grammar
 from episurv.llm.toxicity_lexicon import SEED_LEXICON
 from tests.llm.corpus import prose, vocabulary
 
 STATUS = Path("/proc/self/status")
-CASES = [(name, kind) for name in ("toxicity", "quality", "language", "tokens", "bpe") for kind in ("prose", "base64")]
+OPERATORS = ("toxicity", "quality", "language", "tokens", "bpe", "runs")
+CASES = [(name, kind) for name in OPERATORS for kind in ("prose", "base64")]
 CASES.append(("many languages", "batch"))
 
 
@@ -44,6 +45,7 @@ def megabytes_added(name, file):
         "many languages": lambda: language_scorer(176),
         "tokens": lambda: TextEncoder(Vocabulary.from_file(vocabulary())).encode,
         "bpe": lambda: bpe.BatchEncoder(bpe.BytePairCodec.from_file(vocabulary())).encode,
+        "runs": lambda: periodic_runs.runs_of_batch,
     }[name]()
     data = np.fromfile(file, np.uint8)
     text = arrays.byte_strings(data, np.array([0, len(data)])).cast(pa.string())

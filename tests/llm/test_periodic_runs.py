@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from episurv.llm import periodic_runs
+from episurv.llm import arrays, periodic_runs
 from episurv.llm.jobs import collapse_and_audit_runs
 from episurv.llm.periodic_runs import find_runs, runs_of_batch
 from tests.helpers import tuples
@@ -37,6 +37,17 @@ def test_nested_and_overlapping_runs_are_all_found(limits):
     assert max(period for runs, _ in expected for _, _, period in runs) > 128
 
 
+@pytest.mark.parametrize(("window_bytes", "block_grams"), [(1, 1), (7, 5), (90, 64)])
+def test_windows_and_blocks_change_nothing(monkeypatch, window_bytes, block_grams):
+    monkeypatch.setattr(arrays, "CHUNK_BYTES", window_bytes)
+    monkeypatch.setattr(periodic_runs, "BLOCK_GRAMS", block_grams)
+    draw = random.Random(window_bytes)
+    spaced = ["".join(word + draw.choice([" ", "\n \t"]) for word in nested_repeats(draw, 4)) for _ in range(25)]
+    texts = [None, *spaced[:9], "", " " * 20, "é x " * 15 + " end", None, *spaced[9:], ""]
+    assert found_in(texts) == list(map(brute_force.periodic_runs, texts))
+    assert found_in([]) == []
+
+
 def test_a_long_period_is_found_though_each_of_its_short_seeds_recurs_sooner():
     unit = "a " * 20 + "b " + "a " * 21 + "b "
     fibonacci = ["b ", "a "]

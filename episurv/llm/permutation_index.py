@@ -210,9 +210,15 @@ class InvertedFiles:
         return cls(offsets, postings.astype(row_type), places.astype(place_type))
 
     @cached_property
-    def _by_pivot(self) -> list[np.ndarray]:
-        """Each file as a row of postings above a row of places."""
-        return np.split(np.stack([self.postings, self.places]).astype(np.int32), self.offsets[1:-1], axis=1)
+    def _by_pivot(self) -> list[list[bytes]]:
+        """The postings of each file, and the places of each. Bytes are joined far faster than small arrays."""
+        columns = (self.postings, self.places)
+        return [[part.tobytes() for part in np.split(column, self.offsets[1:-1])] for column in columns]
+
+    def _read(self, pivots: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The postings and the places of some files, end to end."""
+        postings, places = (b"".join([files[pivot] for pivot in pivots]) for files in self._by_pivot)
+        return np.frombuffer(postings, self.postings.dtype), np.frombuffer(places, self.places.dtype)
 
     def footrule(self, query_list: np.ndarray, rows: int) -> np.ndarray:
         """The sum over all pivots of how far their places in the query's list and in each row's lie apart.
@@ -223,9 +229,11 @@ class InvertedFiles:
         behind = max(sizes)
         disjoint = sum(size * behind - size * (size - 1) // 2 for size in sizes)
         lengths = self.offsets[query_list + 1] - self.offsets[query_list]
-        postings, places = np.concatenate([self._by_pivot[pivot] for pivot in query_list.tolist()], axis=1)
-        later = np.maximum(places, np.arange(len(query_list), dtype=np.int32).repeat(lengths))
-        return disjoint - 2 * np.bincount(postings, behind - later, rows)
+        postings, places = self._read(query_list.tolist())
+        saved = np.zeros(rows, np.min_scalar_type(behind * min(sizes)))
+        later = np.maximum(places, np.arange(len(query_list), dtype=saved.dtype).repeat(lengths))
+        np.add.at(saved, postings, behind - later)
+        return disjoint - 2.0 * saved
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -299,8 +307,9 @@ class _Shard:
         bearings = _directions(queries)[0]
         probes = bearings @ directions[:: math.ceil(len(norms) / PROBE_ROWS)].T
         lists = nearest_pivots(bearings, self.pivots, QUERY_PIVOTS)
-        for query_id, query, pivot_list, cosines in zip(query_ids, queries, lists, probes, strict=True):
-            yield query_id, query, _promise(self.files.footrule(pivot_list, len(norms)), cosines, norms)
+        cosines = zip(probes.mean(axis=1).tolist(), probes.std(axis=1).tolist(), strict=True)
+        for query_id, query, pivot_list, cosine in zip(query_ids, queries, lists, cosines, strict=True):
+            yield query_id, query, _promise(self.files.footrule(pivot_list, len(norms)), *cosine, norms)
 
     def rerank(self, candidates: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, dict]:
         """The places of the ``k`` best candidates, and these as a row of ``FOUND_SCHEMA``."""
@@ -327,13 +336,14 @@ def _place_neighbours(row: pa.Table, block: pa.Table, pivots: np.ndarray, k: int
         yield found | {"probes": np.full(len(places), probes), "rerank": 1 + ranks[places]}
 
 
-def _promise(footrule: np.ndarray, cosines: np.ndarray, norms: np.ndarray) -> np.ndarray:
+def _promise(footrule: np.ndarray, mean_cosine: float, cosine_spread: float, norms: np.ndarray) -> np.ndarray:
     """Put footrule distances on the scale of the query's cosines, and multiply by the norms, which they ignore.
 
     Among vectors of equal length, this is the order of the footrule itself.
     """
-    standardized = (footrule.mean() - footrule) / max(footrule.std(), 1)
-    return (cosines.mean() + max(cosines.std(), 1e-3) * standardized) * norms
+    closeness = footrule.mean() - footrule
+    footrule_spread = math.sqrt(closeness @ closeness / len(closeness))
+    return (mean_cosine + max(cosine_spread, 1e-3) / max(footrule_spread, 1) * closeness) * norms
 
 
 def _best(values: np.ndarray, count: int) -> np.ndarray:
@@ -342,5 +352,5 @@ def _best(values: np.ndarray, count: int) -> np.ndarray:
         return np.arange(len(values))
     cut = np.partition(values, -count)[-count]
     chosen = values > cut
-    chosen[np.flatnonzero(values == cut)[: count - chosen.sum()]] = True
+    chosen[np.flatnonzero(values == cut)[: count - np.count_nonzero(chosen)]] = True
     return np.flatnonzero(chosen)

@@ -8,7 +8,6 @@ from pyspark.sql.types import ArrayType, DataType, DateType, NumericType, Struct
 
 from episurv.functions.dates import parse_day_of_timestamp
 from episurv.functions.numeric import finite
-from episurv.functions.text import split_csv_line
 from episurv.operators.guards import DataQualityError
 from episurv.operators.joins import broadcast_if_small, join_per_key
 from episurv.sources.csv_syntax import CSV
@@ -26,11 +25,8 @@ DIALECT = {
 # Spark reads a bare empty field as its null token. With a token that no value holds, a quoted empty field
 # stays empty text. These two code points are reserved by Unicode for such private use.
 UNUSED_NULL_TOKEN = "\ufdd0\ufdd1"
-# Spark parses a single record as if U+FFFF ended its line, so that code point is escaped meanwhile.
-RECORD_END, ESCAPED_RECORD_END = "\uffff", "\ufdd0\ufdd2"
 # Where a record of a sheet stands.
 PLACE = ("file_no", "record_no", "first_line")
-QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++'
 
 
 def write_snapshot(rows: DataFrame, path: str) -> None:
@@ -63,7 +59,8 @@ def read_sheet(
 ) -> DataFrame:
     """Read the columns of ``schema`` by title from CSV files of any size, each against its own header.
 
-    A large file is read by many tasks, even if quoted fields hold line breaks. Lines end in LF or CRLF.
+    A large file is read by many tasks, even if quoted fields hold line breaks. Lines end in LF or CRLF. Records are
+    split into fields once, however often the result is used.
 
     ``titles`` gives a column's title where it differs from its name, and ``missing`` lists texts such as
     'ND' that mean null. Numbers may have thousands separators, dates may have a time, and lists are JSON.
@@ -91,7 +88,7 @@ def sheet_faults(
     of ``fields`` is not its header's. Its values may then stand in the wrong columns, so they are not judged. Any
     other record has the problem 'unreadable' for each ``column_name`` whose ``value`` is not empty and defies its type.
     """
-    wanted, text, fields, width = StructType.fromDDL(schema), F.col("text"), F.col("fields"), F.col("width")
+    wanted, fields, width = StructType.fromDDL(schema), F.col("fields"), F.col("width")
 
     def fault(problem: Column | str, column_name: str | None = None, value: Column | None = None) -> Column:
         details = {"problem": problem, "column_name": column_name, "value": value}
@@ -102,14 +99,14 @@ def sheet_faults(
         return F.when((cell != "") & _typed(cell, field.dataType).isNull(), fault("unreadable", field.name, cell))
 
     of_record = (
-        F.when(F.xxhash64(text) == F.col("header"), "repeated_header")
+        F.when(F.xxhash64(F.to_json("record")) == F.col("header"), "repeated_header")
         .when(fields > width, "extra_fields")
         .when(fields < width, "missing_fields")
     )
     faults = F.when(of_record.isNull(), F.array(*map(of_value, wanted))).otherwise(F.array(fault(of_record)))
     found = (
         _read_cells(spark, path, wanted.names, titles, missing, optional)
-        .withColumn("fields", 1 + F.regexp_count(F.regexp_replace(text, QUOTED_FIELD, ""), F.lit(",")))
+        .withColumn("fields", F.size("record"))
         .select("file", "record_no", "first_line", "fields", F.inline(F.array_compact(faults)))
     )
     return join_per_key(found, file_names(spark, path), "file").select("path", *found.drop("file").columns)
@@ -136,38 +133,26 @@ def _read_cells(
     """The records after each header with the ``_layouts`` of their files, and their wanted texts as ``cells``."""
 
     def cell(name: str) -> Column:
-        text = F.get("fields", F.col("columns")[name])
-        return F.when(~text.isin(*missing), F.replace(text, F.lit(ESCAPED_RECORD_END), F.lit(RECORD_END))).alias(name)
+        text = F.get("record", F.col("columns")[name])
+        return F.when(~text.isin(*missing), text).alias(name)
 
     records = read_records(spark, path, CSV)
     headers = records.where(F.col("record_no") == 1).join(file_names(spark, path), "file", "left")
-    layouts, width = _layouts(headers, {name: (titles or {}).get(name, name) for name in wanted}, optional)
-    names = [f"field{place}" for place in range(width)]
-    options = {name: str(value) for name, value in DIALECT.items()} | {"nullValue": UNUSED_NULL_TOKEN}
-    escaped = F.replace("text", F.lit(RECORD_END), F.lit(ESCAPED_RECORD_END))
-    fields = F.from_csv(escaped, ", ".join(f"{name} string" for name in names), options)
+    layouts = _layouts(headers, {name: (titles or {}).get(name, name) for name in wanted}, optional)
     rows = records.where(F.col("record_no") > 1).join(broadcast_if_small(layouts), "file")
-    # Behind a generator the record is parsed once. Otherwise every later filter would get a parse of its own.
-    parsed = rows.select("*", F.inline_outer(F.array(fields))).withColumn("fields", F.array(names))
-    added = {"record_no": F.col("record_no") - 1, "cells": F.struct(*map(cell, wanted))}
-    return parsed.withColumns(added).drop("fields", *names)
+    return rows.withColumns({"record_no": F.col("record_no") - 1, "cells": F.struct(*map(cell, wanted))})
 
 
-def _layouts(headers: DataFrame, titles: Mapping[str, str], optional: Collection[str]) -> tuple[DataFrame, int]:
-    """Per file: its ``file_no``, the places of the wanted ``columns``, and its ``header``'s hash and ``width``.
-
-    Also gives the greatest width.
-    """
-    places = [(F.array_position("titles", title) - 1).cast("int").alias(name) for name, title in titles.items()]
+def _layouts(headers: DataFrame, titles: Mapping[str, str], optional: Collection[str]) -> DataFrame:
+    """Per file: its ``file_no``, the places of the wanted ``columns``, and its ``header``'s hash and ``width``."""
+    places = [(F.array_position("record", title) - 1).cast("int").alias(name) for name, title in titles.items()]
     # This window sees one row per file.
     file_no = F.row_number().over(Window.orderBy("path")).cast("bigint").alias("file_no")
-    described = {"columns": F.struct(places), "header": F.xxhash64("text"), "width": F.size("titles")}
-    placed = headers.withColumn("titles", split_csv_line(F.col("text"))).withColumns(described)
-    layouts = materialize(placed.select("file", "path", *described, file_no))
+    described = {"columns": F.struct(places), "header": F.xxhash64(F.to_json("record")), "width": F.size("record")}
+    layouts = materialize(headers.withColumns(described).select("file", "path", *described, file_no))
     required = [name for name in titles if name not in optional]
     lacking = [F.min(F.when(F.col("columns")[name] < 0, F.col("path"))) for name in required]
-    width, *files = layouts.agg(F.max("width"), *lacking).first()
-    for name, file in zip(required, files, strict=True):
+    for name, file in zip(required, layouts.agg(F.array(lacking)).first()[0], strict=True):
         if file is not None:
             raise DataQualityError(f"{file} has no column titled {titles[name]!r}")
-    return layouts.drop("path"), width or 1
+    return layouts.drop("path")

@@ -1,4 +1,4 @@
-"""Where the records of a CSV file end: at the line ends that lie outside quoted fields.
+"""Where the records and fields of a CSV file end: at the line ends and commas that lie outside quoted fields.
 
 Only a quote at the start of a field opens one, so a stray quote, as in ``3" pipe``, cannot swallow the rest of the
 file. An even number of quotes in a row therefore changes nothing. An odd number flips the state after a comma or a
@@ -10,12 +10,13 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episurv.functions.numeric import or_zero
 from episurv.shipping import ship_with_tasks
-from episurv.sources.split_records import Parts, Syntax, earlier_splits, line_bytes, pair_up
+from episurv.sources.split_records import Parts, Syntax, earlier_splits, line_bytes, pair_up, strings
 
 ship_with_tasks(__name__)
 
@@ -24,18 +25,27 @@ FIRST_STATE = {"quoted": 0, "records": 0}
 SUMMARY_TYPE = "struct<ends_quoted: array<int>, records: array<bigint>>"
 
 
-def _quote_states(lines: pa.Array) -> np.ndarray:
-    """For a batch that starts outside quotes, and for one that starts within: the state before each line and after."""
-    data, offsets = line_bytes(lines)
+def _quote_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each run of quotes starts, its length, and the state before each run and after the last.
+
+    The states come twice: for bytes that start outside quotes, and for bytes that start within.
+    """
     quotes = np.flatnonzero(data == QUOTE)
     heads = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
-    odd_runs = quotes[heads[np.diff(heads, append=len(quotes)) % 2 == 1]]
-    # A run at the very start looks back at the last byte, which is a line feed too.
-    settles = (data[odd_runs - 1] != COMMA) & (data[odd_runs - 1] != LINE_FEED)
-    flips = np.cumsum(~settles)
+    starts, lengths = quotes[heads], np.diff(heads, append=len(quotes))
+    # A run at the very start looks back at the last byte, which ends a field too.
+    is_odd, may_open = lengths % 2 == 1, (data[starts - 1] == COMMA) | (data[starts - 1] == LINE_FEED)
+    flips, settles = np.cumsum(is_odd & may_open), is_odd & ~may_open
     after = (flips - np.maximum.accumulate(flips * settles)) % 2 == 1
     states = np.array([np.append(False, after), np.append(True, after ^ ~np.logical_or.accumulate(settles))])
-    return states[:, np.searchsorted(odd_runs, offsets)]
+    return starts, lengths, states
+
+
+def _quote_states(lines: pa.Array) -> np.ndarray:
+    """For a batch that starts outside quotes, and for one that starts within: the state before each line and after."""
+    data, offsets = line_bytes(lines)
+    starts, _, states = _quote_runs(data)
+    return states[:, np.searchsorted(starts, offsets)]
 
 
 def _text_ends(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,4 +83,23 @@ def _cut(lines: pa.Array, start: dict) -> tuple[Parts, dict]:
     return parts, {"quoted": int(quoted[-1]), "records": start["records"] + opens.sum(), "is_open": quoted[-1]}
 
 
-CSV = Syntax("\n", FIRST_STATE, SUMMARY_TYPE, _summarise, _carry, _cut)
+def _split_fields(records: pa.Array) -> pa.Array:
+    """The unquoted fields of each record. A bare empty field is null, and text after a closing quote is kept."""
+    data, offsets = line_bytes(pc.binary_join_element_wise(records.cast(pa.binary()), b"", b","))
+    starts, lengths, (quoted, _) = _quote_runs(data)
+    commas = np.flatnonzero(data == COMMA)
+    runs_before = np.arange(len(quoted)).repeat(np.diff(np.searchsorted(commas, starts), prepend=0, append=len(commas)))
+    ends_field = ~quoted[runs_before]
+    ends = commas[ends_field]
+
+    opens = ~quoted[:-1] & (data[starts - 1] == COMMA)
+    dropped = (lengths - (lengths - opens) // 2) * (opens | quoted[:-1])
+    dropped_before = np.append(0, np.cumsum(dropped))
+    is_kept = np.ones(len(data), bool)
+    is_kept[ends] = is_kept[(starts - dropped_before[:-1]).repeat(dropped) + np.arange(dropped_before[-1])] = False
+    kept_ends = ends - np.arange(len(ends)) - dropped_before[runs_before[ends_field]]
+    fields = strings(data[is_kept], np.append(0, kept_ends), is_valid=np.diff(ends, prepend=-1) > 1)
+    return pa.ListArray.from_arrays(np.searchsorted(ends, offsets), fields)
+
+
+CSV = Syntax("\n", FIRST_STATE, SUMMARY_TYPE, _summarise, _carry, _cut, pa.list_(pa.string()), _split_fields)

@@ -100,4 +100,9 @@ def _cut(pieces: pa.Array, start: dict) -> tuple[Parts, dict]:
     return Parts(*[column[is_feature] for column in parts]), end
 
 
-FEATURES = Syntax("}", FIRST_STATE, SUMMARY_TYPE, _summarise, _carry, _cut)
+def _as_text(features: pa.Array) -> pa.Array:
+    """Features are left to Spark's own JSON parser."""
+    return features
+
+
+FEATURES = Syntax("}", FIRST_STATE, SUMMARY_TYPE, _summarise, _carry, _cut, pa.string(), _as_text)

@@ -23,7 +23,7 @@ AREA_PROPERTIES = {"area_id": "bigint", "zip": "string", "total_population": "st
 def _read_features(spark: SparkSession, path: str, feature_fields: str, multi_line: bool) -> DataFrame:
     """The fields of each feature, and a ``place`` that rises through its document."""
     if multi_line:
-        feature = F.from_json("text", feature_fields, {"mode": "FAILFAST"})
+        feature = F.from_json("record", feature_fields, {"mode": "FAILFAST"})
         records = read_records(spark, path, FEATURES)
         return records.select(F.col("record_no").alias("place"), F.inline_outer(F.array(feature)))
     pages = spark.read.json(path, f"features array<struct<{feature_fields}>>", mode="FAILFAST")

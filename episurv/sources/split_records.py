@@ -4,8 +4,8 @@ A task cannot tell from its own split whether it starts within a quoted field or
 
 1. Each task sums up what its split does to the state of a reader, for every state that it might start in.
 2. A running window over these summaries, one row per split, gives each split its true start.
-3. Each task reads its split again from that state, and cuts out the records.
-4. The few records that straddle a cut are put together from their parts. No other text is shuffled.
+3. Each task reads its split again from that state, and cuts out and parses the records.
+4. The few records that straddle a cut are put together first. No other text is shuffled.
 
 A file that fits one split has a known start, so it skips the first two steps and is read once. Files are opened by
 Spark's text source, so they may lie in any store and be compressed. A ``Syntax`` supplies what is particular to a
@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from episurv.operators.guards import DataQualityError
@@ -36,10 +36,8 @@ from episurv.workspace import materialize
 ship_with_tasks(__name__)
 
 SPLIT = ["file", "split"]
-# A row with nothing but its ``file`` says that this file is cut short.
-PART_SCHEMA = pa.schema(
-    {"file": "int64", "record_no": "int64", "first_line": "int64", "is_whole": "bool", "text": "binary"}
-)
+# A part that is not whole keeps its ``text``. A row with nothing but its ``file`` says that this file is cut short.
+PART_FIELDS = {"file": "int64", "record_no": "int64", "first_line": "int64", "is_whole": "bool", "text": "string"}
 LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 MOST_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 OPEN_COST_BYTES = "spark.sql.files.openCostInBytes"
@@ -64,7 +62,8 @@ class Syntax(NamedTuple):
     ``summarise`` turns the batches of lines of a split into a struct of ``summary_type``. ``carry`` adds to the
     table of every ``summary`` the struct ``state`` in which the split starts; a file starts in ``first_state``.
     ``cut`` takes a batch and the state at its start, and gives the batch's parts and the state at its end, which also
-    says whether a record or document ``is_open`` there.
+    says whether a record or document ``is_open`` there. ``parse`` turns the texts of whole records into values of
+    ``record_type``.
     """
 
     separator: str
@@ -73,10 +72,12 @@ class Syntax(NamedTuple):
     summarise: Callable[[Iterable[pa.Array]], dict]
     carry: Callable[[DataFrame], DataFrame]
     cut: Callable[[pa.Array, dict], tuple[Parts, dict]]
+    record_type: pa.DataType
+    parse: Callable[[pa.Array], pa.Array]
 
 
 def read_records(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
-    """Each record of the files at ``path``: its ``file``, ``record_no`` and ``first_line``, from 1, and its ``text``.
+    """Each parsed ``record`` of the files at ``path``, with its ``file``, ``record_no`` and ``first_line``, from 1.
 
     The records are stored in the shared folder, so later steps can read them often and without Python. How the
     files are split changes nothing. A file that ends within a record is refused, since it was cut short.
@@ -91,16 +92,17 @@ def read_records(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
         lines = _join_in_order(_lines(files, syntax), materialize(_split_starts(_lines(large_files, syntax), syntax)))
     else:
         lines = _lines(files, syntax).withColumn("start", F.lit(None))
-    cut_splits = partial(_cut, cut=syntax.cut, first_state=syntax.first_state)
-    cut = lines.mapInArrow(cut_splits, from_arrow_schema(PART_SCHEMA))
-    parts = materialize(cut.withColumn("text", F.col("text").cast("string")), spark)
+    schema = pa.schema(PART_FIELDS | {"record": syntax.record_type})
+    cut = partial(_cut, cut=syntax.cut, first_state=syntax.first_state, parse=syntax.parse, schema=schema)
+    parts = materialize(lines.mapInArrow(cut, from_arrow_schema(schema)), spark)
     if unfinished := parts.where(F.col("is_whole").isNull()).select("file").orderBy("file").first():
         name = file_names(spark, path).where(F.col("file") == unfinished.file).first().path
         raise DataQualityError(f"{name} is cut short or has an unclosed quote")
-    in_order = F.sort_array(F.collect_list(F.struct("first_line", "text")))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("first_line", "text")))["text"], "")
+    parse = F.arrow_udf(syntax.parse, from_arrow_type(syntax.record_type))
     straddling = parts.where(~F.col("is_whole")).groupBy("file", "record_no")
-    joined = straddling.agg(F.min("first_line").alias("first_line"), F.array_join(in_order["text"], "").alias("text"))
-    return parts.where("is_whole").drop("is_whole").unionByName(joined)
+    joined = straddling.agg(F.min("first_line").alias("first_line"), parse(text).alias("record"))
+    return parts.where("is_whole").select(joined.columns).union(materialize(joined))
 
 
 def file_names(spark: SparkSession, path: str) -> DataFrame:
@@ -121,6 +123,13 @@ def line_bytes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings(data: np.ndarray, offsets: np.ndarray, is_valid: np.ndarray | None = None) -> pa.Array:
+    """The texts between successive offsets of some bytes, which are neither copied nor checked to be UTF-8."""
+    validity = None if is_valid is None else pa.py_buffer(np.packbits(is_valid, bitorder="little"))
+    buffers = [validity, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
+
+
 def pair_up(begins: np.ndarray, ends: np.ndarray, size: int, records_before: int, starts_open: bool) -> Parts:
     """From the places where records begin and end in a batch of ``size`` bytes, its parts."""
     begins = np.insert(begins, 0, 0) if starts_open else begins
@@ -188,7 +197,9 @@ def _summarise(batches: Iterable[pa.RecordBatch], summarise: Callable, schema: p
         yield pa.RecordBatch.from_pylist([row], schema)
 
 
-def _cut(batches: Iterable[pa.RecordBatch], cut: Callable, first_state: dict) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batches: Iterable[pa.RecordBatch], cut: Callable, first_state: dict, parse: Callable, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     for (file, _), runs in _by_split(batches):
         first = next(runs)
         start = first["start"][0].as_py() or {"state": first_state, "lines_before": 0, "ends_file": True}
@@ -196,17 +207,17 @@ def _cut(batches: Iterable[pa.RecordBatch], cut: Callable, first_state: dict) ->
         for run in chain([first], runs):
             parts, state = cut(run["line"], state)
             data, offsets = line_bytes(run["line"])
-            edges = np.append(np.column_stack([parts.begins, parts.ends]), len(data)).astype(np.int32)
-            spans = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
-            yield pa.record_batch(
-                {
-                    "file": pa.repeat(file, len(parts.numbers)),
-                    "record_no": parts.numbers,
-                    "first_line": lines_before + np.searchsorted(offsets, parts.begins, side="right"),
-                    "is_whole": parts.is_whole,
-                    "text": spans.take(np.arange(0, len(spans), 2)),
-                }
-            )
+            spans = strings(data, np.append(np.column_stack([parts.begins, parts.ends]), len(data)))
+            places = np.arange(0, len(spans), 2)
+            columns = {
+                "file": pa.repeat(file, len(places)),
+                "record_no": parts.numbers,
+                "first_line": lines_before + np.searchsorted(offsets, parts.begins, side="right"),
+                "is_whole": parts.is_whole,
+                "text": spans.take(pa.array(places, mask=parts.is_whole)),
+                "record": parse(spans.take(pa.array(places, mask=~parts.is_whole))),
+            }
+            yield pa.record_batch(columns, schema=schema)
             lines_before += len(run)
         if start["ends_file"] and state["is_open"]:
-            yield pa.RecordBatch.from_pylist([{"file": file}], PART_SCHEMA)
+            yield pa.RecordBatch.from_pylist([{"file": file}], schema)

@@ -6,6 +6,7 @@ import io
 import itertools
 import json
 import random
+import re
 import tracemalloc
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from episurv.sources import csv_files, csv_syntax, map_layers, split_records
 from episurv.sources.csv_syntax import CSV
 from episurv.sources.feature_syntax import FEATURES
 from episurv.sources.split_records import read_records
-from tests.helpers import tuples, write_files
+from tests.helpers import plan_of, tuples, write_files
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 AWKWARD = [*' ,,"""\\\n\n\r{}[]:#é\x00\uffff\U0001f9ea', "007", '"features": [', '","']
@@ -87,6 +88,24 @@ def test_quote_states_equal_those_of_a_plain_reader_on_every_short_line():
         assert csv_syntax._quote_states(pa.array(batch, pa.binary())).tolist() == expected
 
 
+def test_fields_equal_those_of_pythons_reader_on_every_short_record():
+    texts = ["".join(text) for length in range(1, 10) for text in itertools.product('a,"', repeat=length)]
+    records = [text for text in texts if not quote_state_after(text, False)]
+    split = CSV.parse(pa.array(records)).to_pylist()
+    assert [[field or "" for field in fields] for fields in split] == list(csv.reader(records))
+    assert CSV.parse(pa.array([',"",', None, '""'])).to_pylist() == [[None, "", None], [], [""]]
+    assert CSV.parse(pa.array([], pa.string())).to_pylist() == []
+
+
+@pytest.mark.parametrize("split_bytes", [9, 1 << 20])
+def test_bytes_of_another_encoding_stay_in_their_field_and_later_scans_parse_nothing(spark, tmp_path, split_bytes):
+    (tmp_path / "one.csv").write_bytes('a,b,c\né,"é\nNée é",x\n'.encode("latin-1"))
+    with splits_of(spark, split_bytes):
+        sheet = read_placed(spark, str(tmp_path))
+    assert tuples(sheet.selectExpr("hex(a)", "hex(b)", "c")) == [("E9", "E90A4EE96520E9", "x")]
+    assert not re.search("from_csv|Python|Arrow|hashpartitioning", plan_of(sheet))
+
+
 @pytest.mark.parametrize(("split_bytes", "read_twice"), [(300, ["large.csv"]), (1 << 20, [])])
 def test_only_files_larger_than_a_split_are_read_twice(spark, tmp_path, monkeypatch, split_bytes, read_twice):
     text, expected = awkward_sheet()
@@ -229,10 +248,11 @@ def test_a_task_holds_a_batch_of_its_collection_and_never_the_whole():
     state = {"quoted": 0, "depth": 1, "in_features": True, "records": 1}
     constants = {"file": 1, "split": 1, "start": {"state": state, "lines_before": 2, "ends_file": False}}
     batch = pa.RecordBatch.from_pylist([constants | {"line": piece} for piece in pieces])
+    schema = pa.schema(split_records.PART_FIELDS | {"record": FEATURES.record_type})
     tracemalloc.start()
     try:
-        cut = split_records._cut([batch] * 200, FEATURES.cut, FEATURES.first_state)
-        found = sum(parts["text"].total_values_length for parts in cut)
+        cut = split_records._cut([batch] * 200, FEATURES.cut, FEATURES.first_state, FEATURES.parse, schema)
+        found = sum(parts["record"].view(pa.binary()).total_values_length for parts in cut)
         _, peak = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()

@@ -58,7 +58,8 @@ def publish_valid_outlines(
 
     Features have the properties ``zip`` and ``plant``, unless ``titles`` gives other names for them, and ``levels``
     gives each level's tolerance in degrees. An area that is invalid to begin with is published unchanged and reported
-    with the place of its fault. One that is no polygon at all is only reported.
+    with the place of its fault. One that is no polygon at all is only reported. A file that is cut short or is no
+    feature collection is refused, and the map stays as it was.
     """
     features = read_area_collections(spark, input_file, multi_line=True, titles=titles)
     areas = materialize(catchment_map.parse_areas(features))

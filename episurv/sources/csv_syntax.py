@@ -80,7 +80,8 @@ def _cut(lines: pa.Array, start: dict) -> tuple[Parts, dict]:
     opens = ~quoted[:-1] & (starts < ends)
     closes = (opens | quoted[:-1]) & ~quoted[1:]
     parts = pair_up(starts[opens], ends[closes], lines.total_values_length, start["records"], quoted[0])
-    return parts, {"quoted": int(quoted[-1]), "records": start["records"] + opens.sum(), "is_open": quoted[-1]}
+    fault = "is cut short or has an unclosed quote" if quoted[-1] else None
+    return parts, {"quoted": int(quoted[-1]), "records": start["records"] + opens.sum(), "fault": fault}
 
 
 def _split_fields(records: pa.Array) -> pa.Array:

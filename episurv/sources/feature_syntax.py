@@ -3,6 +3,8 @@
 Such a document is often a single line, so it is read in pieces that end at a closing brace. The state between two
 pieces is whether a string is open, how many objects are, and whether the document's current member is ``features``.
 A split does not know its depth, so it sums up every level of nesting, counted from the one that it starts in.
+
+A file without that member is refused. It may be a map server's error message, and must not pass for an empty layer.
 """
 
 from collections import Counter
@@ -22,9 +24,9 @@ ship_with_tasks(__name__)
 
 QUOTE, COLON, OPENING, CLOSING = b'":{}'
 MEMBER = np.frombuffer(b'"features"', np.uint8)
-FIRST_STATE = {"quoted": 0, "depth": 0, "in_features": False, "records": 0}
-SUMMARY_TYPE = """struct<quotes: bigint,
-    readings: array<struct<rise: bigint, objects: map<bigint, bigint>, in_features: map<bigint, boolean>>>>"""
+FIRST_STATE = {"quoted": 0, "depth": 0, "in_features": False, "has_features": False, "records": 0}
+SUMMARY_TYPE = """struct<quotes: bigint, readings: array<struct<
+    rise: bigint, objects: map<bigint, bigint>, in_features: map<bigint, boolean>, feature_levels: array<bigint>>>>"""
 
 
 class _Structure(NamedTuple):
@@ -59,15 +61,16 @@ def _structure(places: np.ndarray, kinds: np.ndarray, follows_member: np.ndarray
 
 
 def _summarise(batches: Iterable[pa.Array]) -> dict:
-    states = [{"quoted": quoted, "depth": 0, "objects": Counter(), "in_features": {}} for quoted in (0, 1)]
+    states = [{"quoted": n, "depth": 0, "objects": Counter(), "in_features": {}, "levels": set()} for n in (0, 1)]
     for pieces in batches:
         punctuation = _punctuation(pieces)
         for state in states:
             _, kinds, depths, names_features, end = _structure(*punctuation, state)
             state["objects"].update((depths[kinds == OPENING] - 1).tolist())
             state["in_features"].update(zip(depths[kinds == COLON].tolist(), names_features[kinds == COLON].tolist()))
+            state["levels"].update(depths[(kinds == COLON) & names_features].tolist())
             state.update(end)
-    readings = [state | {"rise": state["depth"]} for state in states]
+    readings = [state | {"rise": state["depth"], "feature_levels": sorted(state["levels"])} for state in states]
     return {"quotes": states[0]["quoted"], "readings": readings}
 
 
@@ -78,11 +81,13 @@ def _carry(splits: DataFrame) -> DataFrame:
     quoted, depth, quotes = F.col("quoted"), F.col("depth"), F.col("summary.quotes")
     reading, document_level = F.col("summary.readings")[quoted], 1 - depth
     in_features = F.last(reading["in_features"][document_level], ignorenulls=True).over(earlier_splits())
+    has_features = F.bool_or(F.array_contains(reading["feature_levels"], document_level)).over(earlier_splits())
     records = total_before(reading["objects"][document_level])
+    progress = [in_features.alias("in_features"), has_features.alias("has_features"), records.alias("records")]
     return (
         splits.withColumn("quoted", (total_before(quotes) % 2).cast("int"))
         .withColumn("depth", total_before(reading["rise"]))
-        .withColumn("state", F.struct(quoted, depth, in_features.alias("in_features"), records.alias("records")))
+        .withColumn("state", F.struct(quoted, depth, *progress))
     )
 
 
@@ -95,8 +100,12 @@ def _cut(pieces: pa.Array, start: dict) -> tuple[Parts, dict]:
     is_feature = in_features[np.searchsorted(places[is_member], parts.begins)]
     # The last piece of a file gets a brace even if it had none. Straight after a feature, that one closes nothing.
     false_brace = in_features[-1] and pieces[-1].as_py().strip(b", \t\r\n") == b"}"
-    is_open = end["quoted"] or end["depth"] + false_brace > 0
-    end |= {"in_features": in_features[-1], "records": start["records"] + len(begins), "is_open": is_open}
+    has_features = bool(start["has_features"] or in_features.any())
+    end |= {"in_features": in_features[-1], "has_features": has_features, "records": start["records"] + len(begins)}
+    if end["quoted"] or end["depth"] + false_brace > 0:
+        end["fault"] = "is cut short"
+    else:
+        end["fault"] = None if has_features else "has no member 'features'"
     return Parts(*[column[is_feature] for column in parts]), end
 
 

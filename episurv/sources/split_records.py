@@ -36,7 +36,7 @@ from episurv.workspace import materialize
 ship_with_tasks(__name__)
 
 SPLIT = ["file", "split"]
-# A part that is not whole keeps its ``text``. A row with nothing but its ``file`` says that this file is cut short.
+# A part that is not whole keeps its ``text``. A row without ``is_whole`` has there what is wrong with its file.
 PART_FIELDS = {"file": "int64", "record_no": "int64", "first_line": "int64", "is_whole": "bool", "text": "string"}
 LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 MOST_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -62,7 +62,7 @@ class Syntax(NamedTuple):
     ``summarise`` turns the batches of lines of a split into a struct of ``summary_type``. ``carry`` adds to the
     table of every ``summary`` the struct ``state`` in which the split starts; a file starts in ``first_state``.
     ``cut`` takes a batch and the state at its start, and gives the batch's parts and the state at its end, which also
-    says whether a record or document ``is_open`` there. ``parse`` turns the texts of whole records into values of
+    names the ``fault``, if any, of a file that ends there. ``parse`` turns the texts of whole records into values of
     ``record_type``.
     """
 
@@ -80,7 +80,7 @@ def read_records(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
     """Each parsed ``record`` of the files at ``path``, with its ``file``, ``record_no`` and ``first_line``, from 1.
 
     The records are stored in the shared folder, so later steps can read them often and without Python. How the
-    files are split changes nothing. A file that ends within a record is refused, since it was cut short.
+    files are split changes nothing. A file that was cut short, or has another fault by its syntax, is refused.
     """
     session = session_copy(spark, BATCH_CONF | {LEAST_SPLITS: "1"})
     files = session.read.text(path, lineSep=syntax.separator)
@@ -95,9 +95,9 @@ def read_records(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
     schema = pa.schema(PART_FIELDS | {"record": syntax.record_type})
     cut = partial(_cut, cut=syntax.cut, first_state=syntax.first_state, parse=syntax.parse, schema=schema)
     parts = materialize(lines.mapInArrow(cut, from_arrow_schema(schema)), spark)
-    if unfinished := parts.where(F.col("is_whole").isNull()).select("file").orderBy("file").first():
-        name = file_names(spark, path).where(F.col("file") == unfinished.file).first().path
-        raise DataQualityError(f"{name} is cut short or has an unclosed quote")
+    if faulty := parts.where(F.col("is_whole").isNull()).select("file", "text").orderBy("file").first():
+        name = file_names(spark, path).where(F.col("file") == faulty.file).first().path
+        raise DataQualityError(f"{name} {faulty.text}")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("first_line", "text")))["text"], "")
     parse = F.arrow_udf(syntax.parse, from_arrow_type(syntax.record_type))
     straddling = parts.where(~F.col("is_whole")).groupBy("file", "record_no")
@@ -219,5 +219,5 @@ def _cut(
             }
             yield pa.record_batch(columns, schema=schema)
             lines_before += len(run)
-        if start["ends_file"] and state["is_open"]:
-            yield pa.RecordBatch.from_pylist([{"file": file}], schema)
+        if start["ends_file"] and state["fault"]:
+            yield pa.RecordBatch.from_pylist([{"file": file, "text": state["fault"]}], schema)

@@ -242,10 +242,24 @@ def test_a_collection_that_is_cut_short_is_refused(spark, tmp_path, rest, split_
         map_layers.read_area_collections(spark, folder, multi_line=True)
 
 
+@pytest.mark.parametrize("split_bytes", [16, 1 << 20])
+def test_an_error_message_does_not_pass_for_an_empty_collection(spark, tmp_path, split_bytes):
+    contents = {
+        "empty.json": '{"crs": {}, "features": [], "extent": {"x": {}, "y": {}}, "more": {}}\n',
+        "error.json": '{"name": "features", "error": {"code": {}, "features": [{}]}, "more": {}}\n',
+    }
+    folder = write_files(tmp_path, contents)
+    with splits_of(spark, split_bytes):
+        assert map_layers.read_area_collections(spark, f"{folder}/empty.json", multi_line=True).isEmpty()
+        with pytest.raises(DataQualityError, match="error.json has no member 'features'"):
+            exports.publish_valid_outlines(spark, f"{folder}/error.json", str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_task_holds_a_batch_of_its_collection_and_never_the_whole():
     feature = json.dumps({"geometry": {"coordinates": [[[0.123456, 1.234567]] * 100]}}).encode()
     pieces = [piece + b"}" for piece in (b"," + feature).split(b"}")[:-1]] * 500
-    state = {"quoted": 0, "depth": 1, "in_features": True, "records": 1}
+    state = {"quoted": 0, "depth": 1, "in_features": True, "has_features": True, "records": 1}
     constants = {"file": 1, "split": 1, "start": {"state": state, "lines_before": 2, "ends_file": False}}
     batch = pa.RecordBatch.from_pylist([constants | {"line": piece} for piece in pieces])
     schema = pa.schema(split_records.PART_FIELDS | {"record": FEATURES.record_type})

@@ -15,16 +15,13 @@ from episurv.operators.joins import broadcast_if_small
 from episurv.plans import coverage, growth_reports, lineages, mpox, page_requests, sgtf, variants, wastewater
 from episurv.plans.selection import Selection
 from episurv.settings import DEFAULTS, Settings
-from episurv.sources.clustered import Scope
-from episurv.sources.curated import last_refresh, read_curated, write_curated_parquet
+from episurv.sources.curated import last_refresh, read_curated, read_curated_for, write_curated_parquet
 from episurv.sources.publication import Publication, Version
 from episurv.sources.regional_tables import read_by_region, write_by_region
 from episurv.sources.tables import conform
 from episurv.workspace import materialize
 
 DASHBOARD = "dashboard"
-# Requests for up to so many regions name them to the scans. For more, the scans take every region.
-MAX_NAMED_REGIONS = 64
 
 
 def _page_tables(inputs: RawInputs) -> dict[str, Callable[[], DataFrame]]:
@@ -93,8 +90,8 @@ def sequencing_page_requests(
     ``provider``, ``sequencer`` and the list ``zipcodes``. A single request may be given as ``selection``. By default
     every region makes its three usual ones.
 
-    The tables are those of the refresh that the settings name, or else are stored first. Only the files that can
-    hold the requested regions and days are opened.
+    The tables are those of the refresh that the settings name, or else are stored first. Only the files that hold
+    rows of some request's region and days are opened.
     """
     inputs = RawInputs(spark, input_dir, settings)
     version = _stored_tables(inputs, output_dir)
@@ -103,8 +100,8 @@ def sequencing_page_requests(
     elif requests is None:
         requests = page_requests.usual_requests(read_curated(spark, version, "sequences"), settings)
     asked = _stored_requests(spark, requests)
-    scope = _scope_of(asked)
-    sequences, cases = (read_curated(spark, version, table, scope) for table in ("sequences", "cases"))
+    reads = [partial(read_curated_for, asked, version, table) for table in ("sequences", "cases")]
+    sequences, cases = run_together(spark, reads)
     return page_requests.answer_requests(broadcast_if_small(asked), sequences, cases, inputs.lookups)
 
 
@@ -127,10 +124,3 @@ def _stored_requests(spark: SparkSession, requests: DataFrame | Mapping[str, Sel
         raise DataQualityError("every request needs a region")
     require_unique(stored, page_requests.REQUEST, "the list of requests")
     return stored
-
-
-def _scope_of(requests: DataFrame) -> Scope:
-    """The regions and days that answer all requests."""
-    regions = [row.region for row in requests.select("region").distinct().take(MAX_NAMED_REGIONS + 1)]
-    widest = F.when(F.bool_and(F.col("window_days").isNotNull()), F.max("window_days"))
-    return Scope(regions if len(regions) <= MAX_NAMED_REGIONS else None, requests.agg(widest).first()[0])

@@ -5,7 +5,7 @@ are even, so a large region, and even a single day of it, spans many files while
 skips, in turn:
 
 - the folders of older bands;
-- the files of other regions, by a small table beside the data that lists what each file holds;
+- the files of other regions, by a small table beside the data that lists each file's regions and their newest days;
 - the row groups and pages of other regions and days, by Parquet's own statistics.
 """
 
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 # The oldest day of each band but the last. These are the recency windows that pages offer.
 BAND_LIMITS = (7, 30, 183, 365)
 BAND = "age_band"
-FILE_LIST_SCHEMA = "file string, first_region string, last_region string, days_past int"
+FILE_LIST_SCHEMA = "file string, region string, days_past int"
+# Requests for up to so many regions name them to the scan, which can then skip within files too.
+MAX_NAMED_REGIONS = 64
 # Row groups and pages are what a reader can skip, so they are far smaller than by default.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": 1 << 17, "parquet.page.row.count.limit": 1 << 12}
 
@@ -36,30 +38,52 @@ WHOLE_TABLE = Scope()
 
 
 def write_clustered(rows: DataFrame, path: str) -> None:
-    """Write a new table, and the list of its files to ``<path>_files``. Any Parquet reader can read the table."""
+    """Write a new table, and its files' regions to ``<path>_regions``. Any Parquet reader can read the table."""
     order = [BAND, "region", "days_past"]
     ranges = rows.withColumn(BAND, _band(F.col("days_past"))).repartitionByRange(*order, F.hash(*rows.columns))
     ranges.sortWithinPartitions(order).write.options(**PARQUET_OPTIONS).partitionBy(BAND).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    files = written.groupBy(F.substring_index("_metadata.file_path", "/", -2).alias("file")).agg(
-        F.min("region").alias("first_region"),
-        F.max("region").alias("last_region"),
-        F.min("days_past").alias("days_past"),
-    )
-    files.write.parquet(f"{path}_files")
+    files = written.groupBy(F.substring_index("_metadata.file_path", "/", -2).alias("file"), "region")
+    files.agg(F.min("days_past").alias("days_past")).write.parquet(f"{path}_regions")
 
 
 def read_clustered(spark: SparkSession, path: str, schema: str, scope: Scope = WHOLE_TABLE) -> DataFrame:
     """Exactly the rows of a scope. If it names regions, their files are looked up now."""
-    is_recent = F.lit(True) if scope.window_days is None else F.col("days_past") <= scope.window_days
     if scope.regions is None:
         rows = spark.read.schema(f"{schema}, {BAND} int").parquet(path)
-        return rows.where(is_recent & (F.col(BAND) <= _band(F.lit(scope.window_days)))).drop(BAND)
-    holds = [F.lit(region).between(F.col("first_region"), F.col("last_region")) for region in scope.regions]
-    files = spark.read.schema(FILE_LIST_SCHEMA).parquet(f"{path}_files")
-    needed = files.where(is_recent & reduce(or_, holds, F.lit(False))).select("file").collect()
-    rows = spark.read.schema(schema).parquet(*[f"{path}/{row.file}" for row in needed])
-    return rows.where(is_recent & F.col("region").isin(list(scope.regions)))
+        return rows.where(_within(scope) & (F.col(BAND) <= _band(F.lit(scope.window_days)))).drop(BAND)
+    return _read_files(path, schema, _file_list(spark, path).where(_within(scope))).where(_within(scope))
+
+
+def read_requested(path: str, schema: str, requests: DataFrame) -> DataFrame:
+    """At least the rows that any number of requests need, each a ``region`` and ``window_days``, where null is all.
+
+    A file is opened only if one and the same request wants its region and its days, so a request for one region's
+    whole history does not widen the others. The files are looked up now, by a join.
+    """
+    days = F.col("window_days")
+    widest = requests.groupBy("region").agg(F.when(F.bool_and(days.isNotNull()), F.max(days)).alias("window_days"))
+    listed = _file_list(requests.sparkSession, path).join(widest, "region")
+    rows = _read_files(path, schema, listed.where(days.isNull() | (F.col("days_past") <= days)))
+    named = widest.take(MAX_NAMED_REGIONS + 1)
+    if len(named) > MAX_NAMED_REGIONS:
+        return rows
+    return rows.where(reduce(or_, [_within(Scope([region], window)) for region, window in named], F.lit(False)))
+
+
+def _within(scope: Scope) -> Column:
+    is_recent = F.lit(True) if scope.window_days is None else F.col("days_past") <= scope.window_days
+    return is_recent if scope.regions is None else is_recent & F.col("region").isin(list(scope.regions))
+
+
+def _file_list(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(FILE_LIST_SCHEMA).parquet(f"{path}_regions")
+
+
+def _read_files(path: str, schema: str, listed: DataFrame) -> DataFrame:
+    """Scan the listed files. Their names are collected, as they are for any scan."""
+    files = [f"{path}/{row.file}" for row in listed.select("file").distinct().collect()]
+    return listed.sparkSession.read.schema(schema).parquet(*files)
 
 
 def _band(days_past: Column) -> Column:

@@ -6,7 +6,7 @@ further Spark jobs.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from episurv.sources.clustered import WHOLE_TABLE, Scope, read_clustered, write_clustered
+from episurv.sources.clustered import WHOLE_TABLE, Scope, read_clustered, read_requested, write_clustered
 from episurv.sources.csv_files import read_snapshot, write_snapshot
 from episurv.sources.publication import Publication, Version
 from episurv.sources.schemas import CURATED_TABLES
@@ -38,6 +38,11 @@ def read_curated(spark: SparkSession, version: Version, table: str, scope: Scope
     return read_clustered(spark, version.path(f"parquet/{table}"), CURATED_TABLES[table], scope)
 
 
+def read_curated_for(requests: DataFrame, version: Version, table: str) -> DataFrame:
+    """Read those Parquet files of a curated table that some page requests need."""
+    return read_requested(version.path(f"parquet/{table}"), CURATED_TABLES[table], requests)
+
+
 def read_curated_csv(spark: SparkSession, version: Version, table: str) -> DataFrame:
     """Read the CSV form of a curated table."""
     return read_snapshot(spark, version.path(table), CURATED_TABLES[table])

@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from episurv.jobs import coverage, dashboard, ingest, lineages
+from episurv.jobs import coverage, ingest, lineages
 from episurv.jobs.dashboard import sequencing_page_requests
 from episurv.operators.guards import DataQualityError
 from episurv.plans.selection import Selection
 from episurv.session import session_conf
 from episurv.settings import Settings
-from episurv.sources.clustered import Scope, read_clustered, write_clustered
+from episurv.sources import clustered
+from episurv.sources.clustered import Scope, read_clustered, read_requested, write_clustered
 from episurv.sources.curated import last_refresh, read_curated
 from tests.helpers import assert_same_rows, plan_of, tuples
 
@@ -85,7 +86,7 @@ def test_an_answer_is_the_same_alone_repeated_or_among_many_regions(spark, odd_d
     assert_same_rows(alone.drop("request"), expected)
     assert answers.where("request IN ('state', 'unknown')").isEmpty()
 
-    monkeypatch.setattr(dashboard, "MAX_NAMED_REGIONS", 0)
+    monkeypatch.setattr(clustered, "MAX_NAMED_REGIONS", 0)
     twice = [(["92037", "02139"], 40, "Ashby")] * 2
     rows = spark.createDataFrame(twice, "zipcodes array<string>, window_days bigint, region string")
     assert_same_rows(sequencing_page_requests(spark, odd_dir, requests=rows, settings=stored).drop("request"), expected)
@@ -136,8 +137,23 @@ def test_a_scope_gives_exactly_its_rows_and_reads_few_others(spark, large_table,
     assert scope.regions is None or len(rows.inputFiles()) <= 10 < len(whole.inputFiles()) / 3
 
 
+@pytest.mark.parametrize("regions", [3, 100])
+def test_one_long_request_does_not_widen_any_number_of_short_ones(spark, large_table, regions):
+    asked = [*((str(region), 7) for region in range(regions)), ("7", 30), ("7", None), ("absent", None)]
+    rows = read_requested(large_table, SCHEMA, spark.createDataFrame(asked, "region string, window_days int"))
+    needed = f"region = '7' OR (int(region) < {regions} AND days_past <= 7)"
+    assert tuples(rows.where(needed), "id") == tuples(spark.read.parquet(large_table).where(needed), "id")
+    assert rows_in_files(rows) < 0.35 * 600_002
+    assert regions > clustered.MAX_NAMED_REGIONS or rows_read(rows) < 0.1 * 600_002
+
+
+def test_no_requests_open_no_file(spark, large_table):
+    rows = read_requested(large_table, SCHEMA, spark.createDataFrame([], "region string, window_days int"))
+    assert (rows.inputFiles(), tuples(rows)) == ([], [])
+
+
 def test_a_scope_without_rows_opens_no_file(spark, large_table):
-    for scope in (Scope([]), Scope(["beyond all"]), Scope(["7"], -3)):
+    for scope in (Scope([]), Scope(["beyond all"]), Scope(["7 and a half"]), Scope(["7"], -3)):
         rows = read_clustered(spark, large_table, SCHEMA, scope)
         assert (rows.inputFiles(), tuples(rows)) == ([], [])
 

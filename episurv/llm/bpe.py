@@ -5,11 +5,13 @@ list of byte tokens, and indexes every adjacent pair that has a merge rule by al
 rules that have positions in ascending order of rank. A rule is applied at all of its positions at once, and only the
 lists of the pairs that this creates are updated. Those always rank higher, so no rule comes up twice.
 
-Vocabularies are read from ``tokenizers`` files, and the ids are those of that library. Nothing is shuffled.
+Vocabularies are read from ``tokenizers`` files or ``tiktoken`` rank files, and the ids are those of these libraries.
+Nothing is shuffled.
 """
 
 import json
-from collections.abc import Iterator
+from base64 import b64decode
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from heapq import heappop, heappush
 from itertools import pairwise
@@ -62,10 +64,26 @@ class BytePairCodec:
         byte_of = {chr(byte): byte for byte in VISIBLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
         special_ids = {token["content"].encode(): token["id"] for token in config["added_tokens"]}
         spelled = {n: bytes(map(byte_of.get, token)) for token, n in ids.items() if byte_of.keys() >= set(token)}
-        spelled |= {token_id: content for content, token_id in special_ids.items()}
-        spellings = pa.array([spelled.get(token_id, b"") for token_id in range(max(spelled) + 2)], pa.large_binary())
         byte_ids = np.array([ids[letter] for letter in sorted(byte_of, key=byte_of.get)], np.int32)
-        return cls(spellings, byte_ids, rules, special_ids)
+        return cls(_spellings(spelled, special_ids), byte_ids, rules, special_ids)
+
+    @classmethod
+    def from_rank_file(cls, rank_file: str, special_tokens: Mapping[str, int] | None = None) -> "BytePairCodec":
+        """Read a vocabulary that lists each token in Base64 with its rank, which is also its id.
+
+        Such a file has no rules. A token's rule is the pair that remains when its own bytes are merged by all lower
+        ranks, and a file in which more remain is refused. It names neither its ``special_tokens`` nor how texts are
+        cut, so it must have been made for the pieces of ``word_pieces``.
+        """
+        fields = Path(rank_file).read_bytes().split()
+        ranks = {b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2], strict=True)}
+        spelled = {rank: token for token, rank in ranks.items()}
+        special_ids = {content.encode(): token_id for content, token_id in (special_tokens or {}).items()}
+        byte_ids = np.array([ranks.get(bytes([byte]), NONE) for byte in range(256)], np.int32)
+        if NONE in byte_ids or len({*spelled, *special_ids.values()}) < len(ranks) + len(special_ids):
+            raise ValueError(f"{rank_file} lacks a single byte, or two tokens share an id")
+        rules = [_rule_of(token, ranks) for _, token in sorted(spelled.items()) if len(token) > 1]
+        return cls(_spellings(spelled, special_ids), byte_ids, np.array(rules, np.int32).reshape(-1, 3), special_ids)
 
     def encode(self, text: Column, special_tokens_as_text: bool = False) -> Column:
         """The list of a text's ids, with no special token added. A null or empty text has none.
@@ -116,6 +134,22 @@ class BytePairCodec:
         return pa.array([str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(text_starts)], pa.utf8())
 
 
+def _spellings(spelled: dict[int, bytes], special_ids: dict[bytes, int]) -> pa.Array:
+    """The bytes of each id, and an empty entry after the last, which stands for any unknown one."""
+    known = spelled | {token_id: content for content, token_id in special_ids.items()}
+    return pa.array([known.get(token_id, b"") for token_id in range(max(known) + 2)], pa.large_binary())
+
+
+def _rule_of(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int, int]:
+    parts, own_rank = [bytes([byte]) for byte in token], ranks[token]
+    while len(parts) > 2:
+        rank, place = min((ranks.get(left + right, own_rank), n) for n, (left, right) in enumerate(pairwise(parts)))
+        if rank >= own_rank:
+            raise ValueError(f"no merge of tokens of lower rank makes {token!r}")
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return ranks[parts[0]], ranks[parts[1]], own_rank
+
+
 class BatchEncoder:
     """What ``BytePairCodec.encode`` does within a task."""
 

@@ -1,4 +1,4 @@
-"""Encoding and decoding against the ``tokenizers`` library. Broken text and ids here are made up for the tests."""
+"""Encoding and decoding against ``tokenizers`` and ``tiktoken``. Broken text and ids are made up for the tests."""
 
 import base64
 import json
@@ -10,6 +10,7 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ PIECES = [
     *"   \n\t\r\x00\x1c\x85\xa0 　''.!7٣é日́sSdae🙂",
     *("'s", "'re", "'ll", "'v", "word", " Слово", "aaaa", "....", "0000", "<|endoftext|>", "<|endof", "text|>"),
 ]
+# How byte-level BPE vocabularies cut a text before they merge.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES), max_size=60).map("".join), max_size=8)
 
 
@@ -99,6 +102,35 @@ def test_columns_with_odd_and_very_long_rows(spark):
     assert tuples(decoded) == [("a�", "a", "")]
 
 
+def test_rules_recovered_from_ranks_are_those_of_the_tokenizer_file():
+    recovered = BytePairCodec.from_rank_file(vocabulary("byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50_256})
+    assert recovered.rules.tolist() == codec().rules.tolist()
+    assert (recovered.spellings, recovered.byte_ids.tolist()) == (codec().spellings, codec().byte_ids.tolist())
+
+
+def test_a_rank_file_for_many_languages_gives_the_ids_of_its_library(spark):
+    path, special = vocabulary("byte_bpe_multi_50k.tiktoken"), {"<|endoftext|>": 50_300}
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, Path(path).read_text().splitlines())}
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    draw = random.Random(4)
+    texts = [plain.decode(draw.sample(range(start, start + 16), 16)) for start in range(0, len(ranks), 16)]
+    texts += ["".join(draw.choices(PIECES, k=draw.randint(0, 30))) for _ in range(2000)] + [None]
+    trip = BytePairCodec.from_rank_file(path, special).round_trip(F.col("text"))
+    found = [row[1] for row in tuples(documents(spark, enumerate(texts)).select("doc_id", trip))]
+    assert found == [(plain.encode(text or "", allowed_special="all"), text or "") for text in texts]
+
+
+@pytest.mark.parametrize(
+    ("first_byte", "longer", "special", "finding"),
+    [(1, b"ab", {}, "lacks a single byte"), (0, b"ab", {"<s>": 256}, "share an id"), (0, b"abc", {}, "no merge")],
+)
+def test_rank_files_that_are_no_byte_level_bpe_are_refused(tmp_path, first_byte, longer, special, finding):
+    tokens = [*(bytes([byte]) for byte in range(first_byte, 256)), longer]
+    (tmp_path / "ranks").write_bytes(b"".join(b"%b %d\n" % (base64.b64encode(t), n) for n, t in enumerate(tokens)))
+    with pytest.raises(ValueError, match=finding):
+        BytePairCodec.from_rank_file(f"{tmp_path}/ranks", special)
+
+
 def test_vocabularies_that_this_method_would_get_wrong_are_refused(tmp_path):
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
         BytePairCodec.from_file(vocabulary("word_bpe_49k.json"))

@@ -23,8 +23,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=JOBS, metavar="JOB")
     parser.add_argument("--input", required=True, help="folder of the corpus tables")
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder, not the screen")
+    parser.add_argument("--index", metavar="FOLDER", help="where a search index is to be saved, or was")
     options = parser.parse_args(argv)
-    result = JOBS[options.job](build_session(), options.input)
+    job, arguments = JOBS[options.job], {"index_dir": options.index} if options.index else {}
+    if arguments.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{options.job} uses no search index")
+    result = job(build_session(), options.input, **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:

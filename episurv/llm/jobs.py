@@ -199,10 +199,27 @@ def collapse_and_audit_runs(docs: DataFrame) -> DataFrame:
     )
 
 
-def search_documents(spark: SparkSession, input_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` documents that match each item of the benchmark best, with their ``rank`` and BM25 ``score``."""
-    docs, benchmark = (read_corpus_table(spark, input_dir, table) for table in ("documents", "benchmark"))
-    return lexical_search.build_index(docs).search(benchmark, k)
+def index_documents(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Save a search index of all documents in a new folder, and return that and the numbers of what it holds.
+
+    By default the folder is a new place in the shared one.
+    """
+    folder = index_dir or new_folder(spark, "index")
+    lexical_search.build_index(read_corpus_table(spark, input_dir, "documents")).save(folder)
+    saved = lexical_search.open_index(spark, folder)
+    return spark.createDataFrame([(folder, saved.documents, saved.shards)], ["index_dir", "documents", "shards"])
+
+
+def search_documents(spark: SparkSession, input_dir: str, k: int = 20, index_dir: str | None = None) -> DataFrame:
+    """The ``k`` documents that match each item of the benchmark best, with their ``rank`` and BM25 ``score``.
+
+    Given the ``index_dir`` of ``index_documents``, it reads no document. Otherwise they are indexed first.
+    """
+    if index_dir:
+        index = lexical_search.open_index(spark, index_dir)
+    else:
+        index = lexical_search.build_index(read_corpus_table(spark, input_dir, "documents"))
+    return index.search(read_corpus_table(spark, input_dir, "benchmark"), k)
 
 
 def _with_runs(docs: DataFrame) -> DataFrame:

@@ -10,20 +10,23 @@ it shuffles nothing. A list is sorted by falling impact and is only ever read fr
 each document a lower bound, and the next unread impacts give it an upper one. Reading ends when every document that
 could still reach or tie the k-th score has an exact score. A task takes a group of shards in turn for a block of
 queries and carries the best documents along, so later shards end after a few reads.
+
+An index can be saved, with each file sorted by term. A search for a few terms then skips the pages of all others.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episurv.llm.arrays import (
@@ -57,6 +60,10 @@ SHARDS_PER_GROUP = 16
 LIST_SCHEMA = "shard long, term string, documents binary, impacts binary"
 DIRECTORY = ""
 FOUND_SCHEMA = "item_id long, doc_id long, score long"
+# A page is the least that a reader can skip.
+LISTS_PER_PAGE = 512
+# Up to so many terms are named to the scan. More would touch most pages anyway, and are joined to the lists.
+MAX_NAMED_TERMS = 64
 
 
 class Ranking(NamedTuple):
@@ -94,8 +101,7 @@ class LexicalIndex:
         about ``block_terms`` terms.
         """
         asked = materialize(_query_terms(queries))
-        names = asked.select("term").union(asked.sparkSession.range(1).select(F.lit(DIRECTORY))).distinct()
-        lists = materialize(join_rare_keys(self.lists, names, "term", semi=True))
+        lists = materialize(self.lists_of(asked))
         weighted = materialize(asked.join(self._weights(lists), "term").where(F.col("weight") > 0))
 
         blocks = max(math.ceil(weighted.count() / block_terms), 1)
@@ -111,6 +117,21 @@ class LexicalIndex:
         best = top_k(found, ["item_id"], [F.desc("score"), "doc_id"], k)
         return best.select("item_id", F.col("position").alias("rank"), "doc_id", "score")
 
+    def lists_of(self, terms: DataFrame) -> DataFrame:
+        """The directory of every shard, and all lists of each ``term`` of a stored table."""
+        names = terms.select("term").union(terms.sparkSession.range(1).select(F.lit(DIRECTORY))).distinct()
+        if len(few := names.take(MAX_NAMED_TERMS + 1)) > MAX_NAMED_TERMS:
+            return join_rare_keys(self.lists, names, "term", semi=True)
+        # For a set of values, Parquet would read every page between the least and the greatest.
+        return self.lists.where(reduce(or_, [F.col("term") == row.term for row in few]))
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder for ``open_index``. Its counts come last, and mark it as complete."""
+        by_term = self.lists.sortWithinPartitions("term", "shard")
+        by_term.write.option("parquet.page.row.count.limit", LISTS_PER_PAGE).parquet(f"{folder}/lists")
+        counts = [F.lit(self.documents).alias("documents"), F.lit(self.shards).alias("shards")]
+        self.lists.sparkSession.range(1, numPartitions=1).select(counts).write.parquet(f"{folder}/counts")
+
     def _weights(self, lists: DataFrame) -> DataFrame:
         holders = F.sum(F.shiftright(F.octet_length("impacts"), 2))
         weight = F.floor(1000 * F.log(float(2 * self.documents + 2) / (2 * holders + 1)))
@@ -132,6 +153,12 @@ def build_index(docs: DataFrame, shard_bytes: int = 8 << 20) -> LexicalIndex:
     return LexicalIndex(lists, documents, lists.where(F.col("term") == DIRECTORY).count())
 
 
+def open_index(spark: SparkSession, folder: str) -> LexicalIndex:
+    """The index that ``LexicalIndex.save`` wrote. One that was not written to its end cannot be opened."""
+    documents, shards = spark.read.parquet(f"{folder}/counts").first()
+    return LexicalIndex(spark.read.schema(LIST_SCHEMA).parquet(f"{folder}/lists"), documents, shards)
+
+
 def read_best(
     shard: Shard, starts: np.ndarray, stops: np.ndarray, weights: np.ndarray, best: Ranking, k: int
 ) -> tuple[Ranking, int]:

@@ -4,9 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from episurv.llm import arrays, lexical_search
-from episurv.llm.lexical_search import NO_RANKING, Shard, build_index, read_best
+from episurv.llm.__main__ import main
+from episurv.llm.lexical_search import NO_RANKING, Shard, build_index, open_index, read_best
 from episurv.session import session_conf
 from tests.helpers import tuples
 from tests.llm import brute_force
@@ -65,6 +67,38 @@ def test_a_term_that_weighs_nothing_and_tables_without_terms_find_nothing(spark)
         assert build_index(documents(spark, docs)).search(items).collect() == []
 
 
+def test_a_saved_index_answers_without_the_documents(spark, tmp_path):
+    draw = random.Random(1)
+    docs = [(n, prose(draw, draw.randint(1, 60))) for n in range(200)]
+    items = [(n, prose(draw, 5)) for n in range(4)]
+    documents(spark, docs).write.parquet(f"{tmp_path}/corpus/documents.parquet")
+    benchmark(spark, items).write.parquet(f"{tmp_path}/asked/benchmark.parquet")
+    main(["index_documents", f"--input={tmp_path}/corpus", f"--index={tmp_path}/index"])
+    main(["search_documents", f"--input={tmp_path}/asked", f"--index={tmp_path}/index", f"--save={tmp_path}/found"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/found")) == brute_force.best_documents(docs, items)
+
+
+def test_a_few_terms_read_a_small_part_of_a_saved_index(spark, tmp_path):
+    docs = spark.range(200_000, numPartitions=1).selectExpr("id AS doc_id", "string(id * 7919 % 200000) AS text")
+    build_index(docs).save(f"{tmp_path}/index")
+    index, terms = open_index(spark, f"{tmp_path}/index"), spark.range(12).selectExpr("string(8001 * id) AS term")
+    lists = index.lists_of(terms)
+    assert len(lists.toArrow()) == 12 + index.shards
+    scan = lists._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 200_000 / 20
+
+
+def test_an_empty_index_can_be_saved_but_none_is_overwritten_or_opened_half_written(spark, tmp_path):
+    index = build_index(documents(spark, []))
+    index.save(f"{tmp_path}/whole")
+    assert open_index(spark, f"{tmp_path}/whole").search(benchmark(spark, [(1, "the")])).collect() == []
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        index.save(f"{tmp_path}/whole")
+    index.lists.write.parquet(f"{tmp_path}/half/lists")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        open_index(spark, f"{tmp_path}/half")
+
+
 def test_very_many_short_texts_fill_several_shards(spark):
     docs = spark.range(150_000, numPartitions=1).selectExpr("id AS doc_id", "string(id % 50000) AS text")
     index = build_index(docs)

@@ -3,7 +3,7 @@
 A site is known by its region and name together, and serves the catchment of the same name.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from episurv.functions.dates import month_start
@@ -129,13 +129,20 @@ def lead_time(load: DataFrame, catchment_rates: DataFrame, max_lead_days: int =
 
     It is null with fewer than three pairs or a constant side. ``is_best`` marks a site's greatest
     correlation to six decimals, and of equal ones the shortest lead.
+
+    The pairs are many times as many as the samples. They are made and summed up in the task that holds their site's
+    days, so none is shuffled or broadcast.
     """
     copies, rate = F.col("gene_copies_rolling"), F.col("case_rate")
+    samples = load.select(*SITE, F.col("sample_date").alias("date"), copies).dropna(subset=SITE_DAYS.row_key)
+    days = align(SITE_DAYS, samples, site_case_rates(catchment_rates, "date").drop("cases_rolling"))
+    ahead = Window.partitionBy(*SITE).orderBy(F.unix_date("date")).rangeBetween(Window.currentRow, max_lead_days)
+    dated_rate = F.when(rate.isNotNull(), F.struct(F.col("date").alias("rate_date"), rate))
     pairs = (
-        load.where(copies.isNotNull())
-        .withColumn("lead_days", F.explode(F.sequence(F.lit(0), F.lit(max_lead_days))))
-        .withColumn("date", F.date_add("sample_date", "lead_days"))
-        .join(site_case_rates(catchment_rates, "date"), SITE_DAYS.row_key)
+        days.withColumn("rates", F.collect_list(dated_rate).over(ahead))
+        .where(copies.isNotNull())
+        .select(*SITE_DAYS.row_key, copies, F.inline("rates"))
+        .withColumn("lead_days", F.datediff("rate_date", "date"))
     )
 
     def varies(value: Column) -> Column:

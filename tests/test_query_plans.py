@@ -128,6 +128,11 @@ def test_loads_beside_cases_scan_the_assays_once(spark, generated_dir):
     assert len(re.findall(r"FileScan parquet \[[^]]*site#[^]]*pathogen#", final_plan)) == 1
 
 
+def test_loads_are_paired_with_later_cases_after_the_last_shuffle_or_broadcast(spark, odd_dir):
+    after_pairing = plan_of(wastewater.wastewater_lead_time(spark, odd_dir)).split("Generate")[0]
+    assert "covar_pop" in after_pairing and not re.search("Exchange|Join", after_pairing)
+
+
 def test_top_zips_are_cut_before_the_shuffle(spark, odd_dir):
     assert re.search("WindowGroupLimit .*Partial", plan_of(coverage.top_zips_by_recency(spark, odd_dir)))
 

@@ -5,6 +5,7 @@ holds its own daily weights and its group's daily totals, so the labels of a lar
 tasks, and a task fits all of its rows at once.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,6 +22,10 @@ ship_with_tasks(__name__)
 
 # Most fits take under ten steps; a label that barely overlaps the others in time takes some hundreds.
 MAX_STEPS = 2000
+# A task works on the resamples of several labels together, but on no more than this many unless one label has more.
+RESAMPLES_AT_ONCE = 16_000
+# Offsets from a fitted log odds, between two of which the best log odds of another resample is looked for.
+LEVEL_OFFSETS = np.array([-8, -4, -2, -1, -0.5, -0.25, 0, 0.25, 0.5, 1, 2, 4, 8])
 
 
 class _Fits(NamedTuple):
@@ -68,30 +73,110 @@ def bootstrap_rate(key: Column, own: Column, total: Column, resamples: int, seed
 
     Whole days are drawn because observations of one day are not independent. An end is null if that many
     resamples leave the rate unbounded, or if ``own`` is. The draws depend only on the seed and on the text ``key``.
+    Rows with the same ``total`` are worked on together, so it pays to keep them side by side.
     """
 
-    def interval(name: str, hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-        if hits is None:
-            return np.full(2, np.nan)
-        ages = np.flatnonzero(trials)
-        hits, trials = hits[None, ages], trials[None, ages]
-        estimate = _maximise_likelihood(-ages, hits, trials).estimates[0, :2]
-        if not np.isfinite(estimate).all():
-            return np.full(2, np.nan)
-        draws = keyed_generator(seed, (name,)).multinomial(len(ages), np.full(len(ages), 1 / len(ages)), resamples)
-        rates = _maximise_likelihood(-ages, draws * hits, draws * trials, estimate).estimates[:, 1]
-        ends = np.nanquantile(rates, [0.025, 0.975], method="inverted_cdf")
-        return np.where(np.isfinite(ends), ends, np.nan)
+    def draw(name: str, days: int) -> np.ndarray:
+        return keyed_generator(seed, (name,)).multinomial(days, np.full(days, 1 / days), resamples)
 
     @F.pandas_udf("lower double, upper double")
     def intervals(names: pd.Series, hits: pd.Series, trials: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(interval, names, hits, trials)), columns=["lower", "upper"])
+        names, hits, trials = names.to_numpy(), hits.to_numpy(), trials.to_numpy()
+        ends, groups = np.full((len(names), 2), np.nan), defaultdict(list)
+        for row in np.flatnonzero(pd.notna(hits)):
+            groups[trials[row].tobytes()].append(row)
+        labels_at_once = max(1, RESAMPLES_AT_ONCE // resamples)
+        for rows in map(np.array, groups.values()):
+            ages = np.flatnonzero(trials[rows[0]])
+            weights, totals = np.stack(hits[rows])[:, ages], trials[rows[0]][ages]
+            estimates = _maximise_likelihood(-ages, weights, np.broadcast_to(totals, weights.shape)).estimates[:, :2]
+            fitted = np.flatnonzero(np.isfinite(estimates).all(axis=1))
+            for start in range(0, len(fitted), labels_at_once):
+                some = fitted[start : start + labels_at_once]
+                draws = np.array([draw(name, len(ages)) for name in names[rows[some]]], float)
+                with np.errstate(all="ignore"):
+                    ends[rows[some]] = _percentile_ends(-ages, weights[some], totals, draws, estimates[some])
+        return pd.DataFrame(np.where(np.isfinite(ends), ends, np.nan), columns=["lower", "upper"])
 
     return intervals(key, own, total)
 
 
+def _percentile_ends(
+    day: np.ndarray, hits: np.ndarray, trials: np.ndarray, draws: np.ndarray, estimates: np.ndarray
+) -> np.ndarray:
+    """Per label, the exact 2.5% and 97.5% quantiles of the rates of its resamples, which ``draws`` weigh by day.
+
+    Only the tails decide these. The resamples that look most extreme are fitted first, which gives a rate that each
+    quantile lies at or beyond. Of the others, only those are fitted that cannot be proved to lie between the two.
+    """
+    labels, resamples, _ = draws.shape
+    fits = np.full((labels, resamples, 2), np.nan)
+    rates = fits[:, :, 1]
+
+    def fit(chosen: np.ndarray) -> None:
+        label, weights = chosen.nonzero()[0], draws[chosen]
+        found = _maximise_likelihood(day, weights * hits[label], weights * trials, estimates[label])
+        fits[chosen] = found.estimates[:, :2]
+
+    tail = resamples // 40 + 1
+    guesses, reach = _first_rate_steps(day, hits, trials, draws, estimates), min(tail * 4 // 3, resamples)
+    ordered = np.sort(guesses, axis=1)
+    looks_inner = (guesses > ordered[:, [reach - 1]]) & (guesses < ordered[:, [-reach]])
+    fit(~looks_inner)
+    low, high = (fits[np.arange(labels), np.argpartition(sign * rates, tail - 1)[:, tail - 1]] for sign in (1, -1))
+    is_above = (low[:, 1:] == -np.inf) | (_sides_of_rate(day, hits, trials, draws, low) > 0)
+    is_below = (high[:, 1:] == np.inf) | (_sides_of_rate(day, hits, trials, draws, high) < 0)
+    is_inner = looks_inner & is_above & is_below
+    fit(looks_inner & ~is_inner)
+    ranked = np.where(is_inner, np.clip(0, low[:, 1:], high[:, 1:]), rates)
+    return np.nanquantile(ranked, [0.025, 0.975], axis=1, method="inverted_cdf").T
+
+
+def _first_rate_steps(
+    day: np.ndarray, hits: np.ndarray, trials: np.ndarray, draws: np.ndarray, estimates: np.ndarray
+) -> np.ndarray:
+    """Per label and resample, a guess of how far its rate lies from the label's, by one step of Newton's method.
+
+    A resample with fewer hits or misses than expected has a flatter likelihood, and its step is lengthened to match.
+    """
+    chance = 1 / (1 + np.exp(-estimates[:, :1] - estimates[:, 1:] * day))
+    expected, curvature = trials * chance, trials * chance * (1 - chance)
+    gap = hits - expected
+    terms = [gap, gap * day, curvature, curvature * day, curvature * day**2, expected, trials - expected]
+    by_level, by_rate, w0, w1, w2, due, missed = (np.stack(terms, axis=1) @ draws.mT).swapaxes(0, 1)
+    flatness = (1 + by_level / due) * (1 - by_level / missed)
+    return np.where(flatness > 1e-9, (w0 * by_rate - w1 * by_level) / (w0 * w2 - w1**2) / flatness, 0)
+
+
+def _sides_of_rate(
+    day: np.ndarray, hits: np.ndarray, trials: np.ndarray, draws: np.ndarray, trends: np.ndarray
+) -> np.ndarray:
+    """Per label and resample, 1 if its rate is surely above that of the label's trend, -1 if surely below, else 0.
+
+    The likelihood is concave, so this is the sign of its slope in the rate where the log odds is best for that rate.
+    All resamples share a grid of log odds, which makes their slopes one matrix product, and the slope is interpolated
+    within a step d of the grid. The parts of that step which the days' expected hits have covered differ by at most
+    tanh(d / 4), and by Cauchy-Schwarz this bounds the error.
+    """
+    sides, resamples = np.zeros(draws.shape[:2]), draws.shape[1]
+    powers, looseness = np.vander(day, 3, increasing=True).T, np.tanh(np.diff(LEVEL_OFFSETS) / 4) / 2
+    rounding = 1e-6 * trials.sum()
+    for label in np.flatnonzero(np.isfinite(trends).all(axis=1)):
+        level, rate = trends[label]
+        gaps = hits[label] - trials / (1 + np.exp(-level - LEVEL_OFFSETS[:, None] - rate * day))
+        moments = (powers[:, None] * gaps).reshape(-1, len(day)) @ draws[label].T
+        too_low = (moments[: len(gaps)] > 0).sum(axis=0)
+        step = too_low.clip(1, len(gaps) - 1) - 1
+        places = step * resamples + np.arange(resamples)
+        before, after = (moments.reshape(3, -1).take(places + shift, axis=1) for shift in (0, resamples))
+        w0, w1, w2 = before - after
+        slope, error = before[1] - before[0] * w1 / w0, looseness[step] * np.sqrt(w0 * w2 - w1**2) + rounding
+        sides[label] = np.where((too_low == step + 1) & (np.abs(slope) > error), np.sign(slope), 0)
+    return sides
+
+
 def _maximise_likelihood(
-    day: np.ndarray, hits: np.ndarray, trials: np.ndarray, start: Sequence[float] = (0.0, 0.0)
+    day: np.ndarray, hits: np.ndarray, trials: np.ndarray, start: np.ndarray | float = 0.0
 ) -> _Fits:
     """Fit each row. Separated rows get an infinite rate, and those that do not converge get no estimate."""
 
@@ -103,13 +188,13 @@ def _maximise_likelihood(
     fitted = np.full((len(hits), 3), np.nan)
     fitted[only_after & ~only_before, 1] = np.inf
     fitted[only_before & ~only_after, 1] = -np.inf
-    mixed = ~only_after & ~only_before
+    mixed, starts = ~only_after & ~only_before, np.broadcast_to(start, (len(hits), 2))
     with np.errstate(all="ignore"):
-        fitted[mixed] = _newton(day.astype(float), hits[mixed], trials[mixed], start)
+        fitted[mixed] = _newton(day.astype(float), hits[mixed], trials[mixed], starts[mixed])
     return _Fits(fitted, converged=~mixed | np.isfinite(fitted[:, 1]))
 
 
-def _newton(day: np.ndarray, hits: np.ndarray, trials: np.ndarray, start: Sequence[float]) -> np.ndarray:
+def _newton(day: np.ndarray, hits: np.ndarray, trials: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Newton's method for all rows together, each until it has converged.
 
     A step that would move some day's log odds by d is shortened to log(1 + d), which never overshoots (Sun
@@ -118,7 +203,7 @@ def _newton(day: np.ndarray, hits: np.ndarray, trials: np.ndarray, start: Sequen
     powers = np.vander(day, 3, increasing=True)
     ends = np.array([[1, 1], [day.min(), day.max()]])
     observed = hits @ powers[:, :2]
-    fitted = np.tile([*start, np.nan], (len(hits), 1))
+    fitted = np.column_stack([starts, np.full(len(hits), np.nan)])
     rows = np.arange(len(hits))
     for _ in range(MAX_STEPS):
         chance = 1 / (1 + np.exp(-fitted[rows, :2] @ powers[:, :2].T))

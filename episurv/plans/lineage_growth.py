@@ -103,7 +103,7 @@ def wastewater_advantage(
         }
     )
     enough = F.col("detection_days") >= MIN_DETECTION_DAYS
-    assessed = spread(periods, *LINEAGE, "last_date")
+    assessed = spread(periods, "region", "last_date").sortWithinPartitions("region", "last_date")
     interval = bootstrap_rate(F.to_json(F.struct(*LINEAGE, "last_date")), F.when(enough, own), total, resamples, seed)
     rates = {"advantage": "trend.rate", "advantage_lower": "interval.lower", "advantage_upper": "interval.upper"}
     advantages = {

@@ -95,6 +95,30 @@ def test_bootstrap_intervals_cover_the_true_advantage_and_ignore_other_regions(s
     assert tuples(fit_wastewater_advantage(spark, alone)) == expected
 
 
+@pytest.mark.parametrize(("sample_days", "resamples"), [(3, 1000), (6, 1000), (30, 1000), (112, 1000), (30, 7)])
+def test_interval_ends_equal_those_of_fitting_every_resample(monkeypatch, sample_days, resamples):
+    draw = np.random.default_rng(sample_days)
+    day, trials = -np.sort(draw.choice(112, sample_days, replace=False)), draw.uniform(50, 300, sample_days)
+    log_odds = draw.normal(-1, 2, (40, 1)) + draw.normal(0, 0.04, (40, 1)) * day + draw.normal(0, 1, (40, sample_days))
+    hits = trials / (1 + np.exp(-log_odds))
+    for row in hits[::2]:
+        row[draw.permutation(sample_days)[draw.integers(3, 7) :]] = 0
+    draws = draw.multinomial(sample_days, np.full(sample_days, 1 / sample_days), (40, resamples)).astype(float)
+    maximise, fitted = logistic_trend._maximise_likelihood, []
+    estimates = maximise(day, hits, np.tile(trials, (40, 1))).estimates[:, :2]
+    rates = [maximise(day, some * own, some * trials).estimates[:, 1] for some, own in zip(draws, hits, strict=True)]
+
+    def counting(day, hits, *rest):
+        fitted.append(len(hits))
+        return maximise(day, hits, *rest)
+
+    monkeypatch.setattr(logistic_trend, "_maximise_likelihood", counting)
+    with np.errstate(all="ignore"):
+        ends = logistic_trend._percentile_ends(day, hits, trials, draws, estimates)
+    assert ends == pytest.approx(np.nanquantile(rates, [0.025, 0.975], axis=1, method="inverted_cdf").T, abs=1e-9)
+    assert sample_days < 30 or resamples < 1000 or sum(fitted) < 0.2 * 40 * resamples
+
+
 def test_every_detection_day_falls_in_a_returned_period(spark, input_dir):
     fits = fit_wastewater_advantage(spark, input_dir).collect()
     listed = sorted((fit.region, fit.lineage, fit.last_date, fit.is_current, fit.detection_days) for fit in fits)

@@ -6,7 +6,7 @@ from episurv.jobs import exports
 from episurv.operators.guards import DataQualityError
 from episurv.session import session_conf
 from episurv.sources.csv_files import sheet_faults
-from tests.helpers import published, tuples, write_files
+from tests.helpers import NO_BROADCAST, plan_of, published, tuples, write_files
 
 LINES = [
     "name,People,day",
@@ -38,6 +38,15 @@ def test_each_fault_is_traced_to_its_file_and_line_however_files_are_split(spark
     ]
 
 
+def test_records_are_judged_as_they_are_stored_and_a_files_faults_stay_in_their_tasks(spark, tmp_path):
+    folder = write_files(tmp_path, {"one.csv": "name,,people\na,,1\nname,people,\nname,,people\n"})
+    with session_conf(spark, NO_BROADCAST):
+        faults = sheet_faults(spark, folder, "name string, people bigint")
+        plan = plan_of(faults)
+    assert "hashpartitioning" not in plan and "json" not in plan.lower()
+    assert tuples(faults, "record_no", "problem") == [(3, "repeated_header")]
+
+
 def test_a_strict_check_passes_a_sound_export_and_publishes_the_faults_of_another_before_it_stops(spark, tmp_path):
     sound, output = "taxon,lineage\nSEQ-1,A.1\n", str(tmp_path / "out")
     folder = write_files(tmp_path, {"sound.csv": sound, "shifted.csv": sound + "SEQ,2,A.1\n"})

@@ -1,8 +1,8 @@
 """Logistic regression on time: how fast each label gains on all the others of its group.
 
 Spark reduces the observations to one weight per label and day. Each label then travels as a single row that
-holds its own daily weights and its group's daily totals, so the labels of a large group are fitted by many
-tasks, and a task fits all of its rows at once.
+holds its own daily weights and its group's daily totals, so a group has no more rows than labels however
+many observations it has, and a task fits a whole batch of rows at once.
 """
 
 from collections import defaultdict
@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episurv.operators.bootstrap import keyed_generator
+from episurv.operators.partitioning import spread
 from episurv.operators.reshape import collect_map
 from episurv.shipping import ship_with_tasks
+from episurv.workspace import materialize
 
 ship_with_tasks(__name__)
 
@@ -38,17 +40,29 @@ class _Fits(NamedTuple):
 def daily_profiles(daily: DataFrame, keys: Sequence[str], label: str, oldest: int) -> DataFrame:
     """Per group and label, the arrays ``own`` and ``total`` of its weight 0 to ``oldest`` days ago.
 
-    ``daily`` has one positive ``weight`` per group, label and ``days_past``.
+    ``daily`` has one positive ``weight`` per group, label and ``days_past``, which is null for all that is older.
+    ``recent_weight`` sums a label's dated rows and ``whole_weight`` all of them. A label without dated rows is left
+    out. Most labels occur on few days, so the arrays are filled only after the last shuffle.
     """
 
-    def by_age(rows: DataFrame, owner: Sequence[str], output: str) -> DataFrame:
-        sparse = rows.groupBy(*owner).agg(collect_map("days_past", "weight").alias("_weights"))
+    def by_age(weights: str) -> Column:
         ages = F.sequence(F.lit(0), F.lit(oldest))
-        dense = F.transform(ages, lambda age: F.coalesce(F.col("_weights")[age], F.lit(0.0)))
-        return sparse.select(*owner, dense.alias(output))
-
-    totals = daily.groupBy(*keys, "days_past").agg(F.sum("weight").alias("weight"))
-    return by_age(daily, [*keys, label], "own").join(by_age(totals, keys, "total"), list(keys))
+        return F.transform(ages, lambda age: F.coalesce(F.col(weights)[age], F.lit(0.0)))
+
+    is_dated = F.col("days_past").isNotNull()
+    labels = daily.groupBy(*keys, label).agg(
+        F.sum("weight").alias("whole_weight"),
+        F.sum(F.when(is_dated, F.col("weight"))).alias("recent_weight"),
+        F.collect_list(F.when(is_dated, F.struct("days_past", "weight"))).alias("_days"),
+    )
+    own = F.map_from_arrays("_days.days_past", "_days.weight")
+    labels = materialize(labels.where(F.col("recent_weight").isNotNull()).withColumn("_own", own).drop("_days"))
+    days = labels.select(*keys, F.explode("_own").alias("days_past", "weight"))
+    day_totals = days.groupBy(*keys, "days_past").agg(F.sum("weight").alias("weight"))
+    groups = day_totals.groupBy(*keys).agg(collect_map("days_past", "weight").alias("_total"))
+    totals = spread(groups, *keys).select(*keys, by_age("_total").alias("total"))
+    profiles = spread(labels, *keys).join(totals.hint("merge"), list(keys))
+    return profiles.withColumn("own", by_age("_own")).drop("_own")
 
 
 def fit_trend(own: Column, total: Column) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from episurv.functions.dates import month_start
 from episurv.functions.numeric import or_zero
-from episurv.plans.lineage_growth import FITTED_DAYS, PROJECTED_DAYS, clinical_growth
+from episurv.operators.partitioning import spread
+from episurv.plans.lineage_growth import FITTED_DAYS, LINEAGE, PROJECTED_DAYS, clinical_growth
 from episurv.plans.lineages import with_known_lineage
 from episurv.plans.sequences import ACCEPTED, ledger_history, screen_ledger
 from episurv.settings import DEFAULTS, Settings
@@ -37,16 +38,24 @@ def score_projections(
     the fitted share would stay as it was. Both are null if nothing was sequenced.
     """
     spans = materialize(_count_spans(metadata, calls, sample_lists, settings))
-    calendar = _calendar(spans, metadata)
-    monthly = with_known_lineage(spans).withColumn("calendar", calendar).select(*spans.columns, F.inline("calendar"))
-    monthly = monthly.withColumn("target_date", F.date_add("newest_date", projection_days))
+    calendar, called = _calendar(spans, metadata), with_known_lineage(spans)
 
+    def monthly(rows: DataFrame) -> DataFrame:
+        months = rows.withColumn("calendar", calendar).select(*rows.columns, F.inline("calendar"))
+        return months.withColumn("target_date", F.date_add("newest_date", projection_days))
+
+    # A lineage's counts come together before they are repeated for each month, so the repeats are summed in place.
+    by_lineage = spread(called, *LINEAGE).sortWithinPartitions(LINEAGE)
     as_of, until = F.col("as_of"), F.col("until")
-    known = monthly.where((F.col("since") <= as_of) & (until.isNull() | (as_of < until)))
+    known = monthly(by_lineage).where((F.col("since") <= as_of) & (until.isNull() | (as_of < until)))
     aged = known.withColumn("days_past", F.datediff("newest_date", "collection_date"))
-    forecasts = clinical_growth(aged, window_days, projection_days, FORECAST, "samples").dropna(subset="now_proportion")
+    fits = clinical_growth(aged, window_days, projection_days, FORECAST, "samples")
+    # Unless the fits are stored, Spark makes each twice: for the filter and for the result.
+    stored = materialize(fits.select(*FORECAST, "lineage", "est_proportion", "now_proportion"))
+    forecasts = stored.dropna(subset="now_proportion")
 
-    later = monthly.where(until.isNull() & (F.abs(F.datediff("collection_date", "target_date")) <= OUTCOME_DAYS))
+    near_target = F.abs(F.datediff("collection_date", "target_date")) <= OUTCOME_DAYS
+    later = monthly(called).where(until.isNull() & near_target)
     counts = later.groupBy(*FORECAST, "lineage").agg(F.sum("samples").alias("later_count"))
     totals = counts.groupBy(FORECAST).agg(F.sum("later_count").alias("later_total"))
     count, total = or_zero(F.col("later_count")), or_zero(F.col("later_total"))

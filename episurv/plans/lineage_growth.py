@@ -10,7 +10,6 @@ from episurv.functions.growth import transmission_increase
 from episurv.functions.numeric import Z_95
 from episurv.operators.joins import join_per_key
 from episurv.operators.logistic_trend import bootstrap_rate, daily_profiles, fit_trend
-from episurv.operators.partitioning import spread
 from episurv.plans.growth_reports import MIN_SEQUENCES
 from episurv.plans.lineages import with_known_lineage
 from episurv.plans.prevalence import lineage_shares
@@ -46,19 +45,15 @@ def clinical_growth(
     lineage, rows = [*within, "lineage"], F.count("*") if weight is None else F.sum(weight)
     recent_age = F.when(F.col("days_past") <= window_days, F.col("days_past")).alias("days_past")
     counts = with_known_lineage(sequences).groupBy(*lineage, recent_age).agg(rows.alias("weight"))
-    counts, is_recent = spread(materialize(counts), *lineage), F.col("days_past").isNotNull()
-    established = (
-        counts.groupBy(lineage)
-        .agg(F.sum("weight").alias("total_count"), F.sum(F.when(is_recent, F.col("weight"))).alias("recent_count"))
-        .where(F.col("total_count") > MIN_SEQUENCES)
-    )
     rate, margin = F.col("trend.rate"), Z_95 * F.col("trend.stderr")
-    profiles = daily_profiles(counts.where(is_recent), within, "lineage", window_days)
     return (
-        profiles.join(established, lineage)
+        daily_profiles(counts, within, "lineage", window_days)
+        .where(F.col("whole_weight") > MIN_SEQUENCES)
         .withColumn("trend", fit_trend(F.col("own"), F.col("total")))
         .select(
-            *established.columns,
+            *lineage,
+            F.col("whole_weight").alias("total_count"),
+            F.col("recent_weight").alias("recent_count"),
             rate.alias("growth_rate"),
             (rate - margin).alias("rate_lower"),
             (rate + margin).alias("rate_upper"),
@@ -103,14 +98,13 @@ def wastewater_advantage(
         }
     )
     enough = F.col("detection_days") >= MIN_DETECTION_DAYS
-    assessed = spread(periods, "region", "last_date").sortWithinPartitions("region", "last_date")
     interval = bootstrap_rate(F.to_json(F.struct(*LINEAGE, "last_date")), F.when(enough, own), total, resamples, seed)
     rates = {"advantage": "trend.rate", "advantage_lower": "interval.lower", "advantage_upper": "interval.upper"}
     advantages = {
         name: F.when(enough, transmission_increase(F.col(rate), WASTEWATER_SERIAL_INTERVAL))
         for name, rate in rates.items()
     }
-    return assessed.withColumns({"trend": fit_trend(own, total), "interval": interval}).select(
+    return periods.withColumns({"trend": fit_trend(own, total), "interval": interval}).select(
         *LINEAGE,
         F.date_sub("last_date", period_days - 1).alias("first_date"),
         "last_date",

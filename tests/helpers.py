@@ -6,7 +6,7 @@ import io
 import math
 import os
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -15,7 +15,8 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -110,6 +111,20 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the plan of every Parquet table that is written within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(writer._df._jdf.queryExecution().simpleString())
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
 def shuffle_keys(rows: DataFrame) -> list[str]:
     """The key columns of each shuffle in the plan."""
     found = re.findall(r"Exchange hashpartitioning\((.*), \d+\), ", plan_of(rows))

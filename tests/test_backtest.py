@@ -6,7 +6,7 @@ import pytest
 
 from episurv.jobs.growth import backtest_lineage_projections, fit_lineage_growth
 from episurv.jobs.sql import equivalent_sql
-from tests.helpers import assert_same_rows, land, run_sql, tuples, write_inputs
+from tests.helpers import assert_same_rows, land, plan_of, run_sql, tuples, write_inputs, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +53,11 @@ def test_rows_that_arrive_at_midnight_or_later_alter_only_later_forecasts(spark,
         (date(2023, 2, 1), "Y", date(2023, 2, 3), 0, 1),
         (date(2023, 3, 1), "X", date(2023, 2, 2), 0, 0),
     ]
+
+
+def test_each_forecast_is_fitted_once_from_arrays_that_are_filled_after_the_last_shuffle(spark, odd_dir):
+    with written_plans() as plans:
+        plans.append(plan_of(backtest_lineage_projections(spark, odd_dir)))
+    (fitting,) = (plan for plan in plans if "ArrowEvalPython" in plan)
+    assert fitting.count("ArrowEvalPython") == 1
+    assert "Exchange" not in fitting.split("transform(")[0]

@@ -132,6 +132,16 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path):
     assert len(records.inputFiles()) >= len(text) // 200
 
 
+def test_a_snapshot_that_one_task_wrote_is_read_in_bounded_pieces(spark, tmp_path):
+    csv_files.write_snapshot(spark.range(600_000, numPartitions=1), f"{tmp_path}/numbers")
+    rows = csv_files.read_snapshot(spark, f"{tmp_path}/numbers", "id bigint")
+    assert tuples(rows.where("id >= 0").groupBy("_metadata.file_name").count(), "count") == [
+        (100_000,),
+        (250_000,),
+        (250_000,),
+    ]
+
+
 def test_small_batches_and_too_many_splits_to_broadcast_change_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(split_records, "fits_broadcast", lambda _table: False)
     monkeypatch.setattr(split_records, "BATCH_CONF", {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})

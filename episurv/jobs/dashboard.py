@@ -24,6 +24,12 @@ from episurv.workspace import materialize
 DASHBOARD = "dashboard"
 
 
+def _count_regions(inputs: RawInputs, daily_coverage: DataFrame) -> int:
+    """How many regions have sequences, cases, wastewater results, tests or growth reports."""
+    feeds = [inputs[table] for table in ("wastewater_assays", "wastewater_lineages", "sgtf_tests", "growth_reports")]
+    return reduce(DataFrame.union, [rows.select("region") for rows in (daily_coverage, *feeds)]).distinct().count()
+
+
 def _page_tables(inputs: RawInputs) -> dict[str, Callable[[], DataFrame]]:
     """How to compute each table. The sequences and cases, which most of them need, are built only once."""
     samples = inputs.samples.select("region", "zipcode", "collection_date", "epiweek", "days_past", "lineage")
@@ -61,13 +67,17 @@ def publish_dashboard_tables(
     Pages keep reading the earlier publication until every table is written; a stopped run is just run again.
     """
     inputs = open_inputs(spark, input_dir, replace(settings, as_of=as_of or settings.as_of))
+    publication = Publication(spark, output_dir, DASHBOARD)
+    seen = publication.newest_number()
+    pages = _page_tables(inputs)
+    regions = _count_regions(inputs, pages["seqs_per_case"]())
 
     def publish(table: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        write_by_region(compute(), version.path(table))
+        write_by_region(compute(), version.path(table), regions)
         return read_by_region(spark, version.path(table)).select(F.lit(table).alias("table_name"), "region")
 
-    with Publication(spark, output_dir, DASHBOARD).new_version() as version:
-        written = run_together(spark, [partial(publish, *page) for page in _page_tables(inputs).items()])
+    with publication.new_version(after=seen) as version:
+        written = run_together(spark, [partial(publish, *page) for page in pages.items()])
     return reduce(DataFrame.union, written).groupBy("table_name", "region").agg(F.count("*").alias("row_count"))
 
 

@@ -1,19 +1,33 @@
-"""Parquet tables with one folder per region, so that a page opens the files of its own region only.
+"""Parquet tables filed by region, so that a page reads its own region without the rest of the table.
 
-A folder is named by a hash of its region, which fits any file system however long or foreign the name is.
+A folder is named by a hash of its region, which fits any file system however long or foreign the name is. Thousands of
+tiny files cost far more to write and list than their rows do, so many regions share folders, named by the first digits
+of the hash. Their files are sorted by region, and a reader skips the row groups and pages of the others.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from episurv.sources.clustered import PARQUET_OPTIONS
+
 FOLDER = "region_folder"
+# Up to so many regions get a folder each. Beyond that, a folder holds at most about as many.
+FOLDER_FANOUT = 256
+
 
+def write_by_region(rows: DataFrame, path: str, regions: int = 0) -> None:
+    """Write a new table of roughly so many ``regions``.
 
-def write_by_region(rows: DataFrame, path: str) -> None:
-    """Write a new table. Rebalancing gives a small region one file and splits a large one among tasks."""
-    filed = rows.withColumn(FOLDER, F.sha1("region"))
-    filed.hint("rebalance", FOLDER).write.partitionBy(FOLDER).parquet(f"{path}/regions")
+    Rebalancing gives a small folder one file and splits a large one among tasks.
+    """
+    folder = F.sha1("region")
+    if regions > FOLDER_FANOUT:
+        folder = folder.substr(1, next(digits for digits in count(2) if regions <= FOLDER_FANOUT * 16**digits))
+    filed = rows.withColumn(FOLDER, folder).hint("rebalance", FOLDER).sortWithinPartitions(FOLDER, "region")
+    filed.write.options(**PARQUET_OPTIONS).partitionBy(FOLDER).parquet(f"{path}/regions")
     # A partitioned table without rows has no file that could tell its schema.
     rows.limit(0).write.parquet(f"{path}/schema")
 
@@ -23,5 +37,5 @@ def read_by_region(spark: SparkSession, path: str, region: str | None = None) ->
     schema = spark.read.parquet(f"{path}/schema").schema
     rows = spark.read.schema(StructType([*schema, StructField(FOLDER, StringType())])).parquet(f"{path}/regions")
     if region is not None:
-        rows = rows.where((F.col(FOLDER) == F.sha1(F.lit(region))) & (F.col("region") == region))
+        rows = rows.where(F.sha1(F.lit(region)).startswith(F.col(FOLDER)) & (F.col("region") == region))
     return rows.drop(FOLDER)

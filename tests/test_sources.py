@@ -162,6 +162,19 @@ def test_one_region_is_read_without_the_files_of_the_others(spark, tmp_path):
     assert read_by_region(spark, str(tmp_path), "Nowhere").collect() == []
 
 
+def test_many_regions_share_a_bounded_number_of_files_and_each_is_still_read_alone(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id", "string(id % 1000) AS region")
+    write_by_region(rows, str(tmp_path), regions=1000)
+    files = list(tmp_path.glob("regions/*/*.parquet"))
+    assert len(files) <= 256
+    assert tuples(read_by_region(spark, str(tmp_path))) == tuples(rows)
+
+    for file in files:
+        if not file.parent.name.endswith(sha1(b"7").hexdigest()[:2]):
+            file.write_text("no longer Parquet")
+    assert tuples(read_by_region(spark, str(tmp_path), "7")) == [(7, "7"), (1007, "7"), (2007, "7")]
+
+
 def test_jobs_run_on_files_as_their_feeds_deliver_them(spark, tmp_path):
     report = {"object_id": 1, "region": "A", "pathogen": "covid", "ziptext": "02139", "case_count": 5, "updatedate": 0}
     contents = {

@@ -16,7 +16,7 @@ from episurv.settings import Settings
 from episurv.sources import clustered
 from episurv.sources.clustered import Scope, read_clustered, read_requested, write_clustered
 from episurv.sources.curated import last_refresh, read_curated
-from tests.helpers import assert_same_rows, plan_of, tuples
+from tests.helpers import assert_same_rows, plan_of, tuples, written_plans
 
 SCHEMA = "id bigint, region string, days_past int"
 REQUESTS = {
@@ -158,6 +158,15 @@ def test_a_scope_without_rows_opens_no_file(spark, large_table):
         assert (rows.inputFiles(), tuples(rows)) == ([], [])
 
 
+def test_ranges_are_cut_from_stored_rows_so_that_no_join_runs_twice(spark, tmp_path):
+    rows = spark.range(100).join(spark.range(50), "id").selectExpr("id", "'A' AS region", "int(id) AS days_past")
+    with written_plans() as plans:
+        write_clustered(rows, f"{tmp_path}/table")
+    (sampled,) = (plan for plan in plans if "rangepartitioning" in plan)
+    assert "Join" not in sampled
+    assert tuples(read_clustered(spark, f"{tmp_path}/table", SCHEMA, Scope(["A"]))) == tuples(rows)
+
+
 def test_one_crowded_day_is_written_by_all_tasks(spark, tmp_path):
     with session_conf(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
         write_clustered(spark.range(8000).selectExpr("id", "'A' AS region", "0 AS days_past"), f"{tmp_path}/table")

@@ -107,17 +107,23 @@ def merge_sequences(
     calls, lists = _received(inputs, "lineage_calls", received_since, received_before), inputs["sample_lists"]
     events = sequences.sample_events(metadata, calls, settings, sequences.origin_fields(settings))
 
-    arrived = materialize(sequences.sample_ledger(events))
     seen = store.publication.newest_number()
-    known = store.read(SAMPLE_LEDGER, matching=arrived.select("sample_key"))
-    ledger = materialize(sequences.sample_ledger(known.unionByName(arrived)))
-    kept = sequences.screen_ledger(ledger, lists, settings).where("is_sequence")
-    upserts = sequences.attribute_samples(kept, lists, inputs.lookups, settings).withColumn(DELETED, F.lit(False))
+    if seen:
+        known = materialize(store.read(SAMPLE_LEDGER, matching=materialize(events.select("sample_key").distinct())))
+    else:
+        known = store.read(SAMPLE_LEDGER)
+    # One shuffle by sample key serves the ledger, the screening and the attribution.
+    judged = sequences.judge_ledger(sequences.sample_ledger(known.unionByName(events)), lists, settings)
+    attributed = sequences.attribute_samples(judged, lists, inputs.lookups, settings)
+    derived = ["epiweek", "sequencer", "provider"]
+    ledger = materialize(attributed.select("sample_key", "record", "call", "is_sequence", *derived))
+    kept = ledger.where("is_sequence").select("record.*", "call.lineage", *derived)
+    upserts = kept.withColumn(DELETED, F.lit(False))
     withdrawn = known.select("record.sample_id").dropna().join(kept, "sample_id", "left_anti")
     changes = upserts.unionByName(withdrawn.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
 
     before = store.read(SEQUENCES)
-    store.commit({SAMPLE_LEDGER: ledger, SEQUENCES: changes}, after=seen)
+    store.commit({SAMPLE_LEDGER: ledger, SEQUENCES: changes}, after=seen, size=ledger.count())
     compared = compare_versions(before, store.read(SEQUENCES), SEQUENCES.keys)
     return compared.withColumn("row", F.coalesce("after", "before")).select("sample_id", "action", "row.*")
 

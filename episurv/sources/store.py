@@ -1,7 +1,7 @@
 """Parquet tables that take upserts, for the merge and streaming jobs.
 
-A table is split into buckets by a hash of its leading keys. A commit adds a layer of changed rows, sorted by key,
-to the buckets that it touches, and a bucket whose layers have piled up is rewritten as one. A read for some keys
+A table is split into buckets by a hash of its leading keys. A commit adds a layer of changed rows to the buckets that
+it touches, and a bucket whose layers have piled up is rewritten as one, sorted by key. A read for some keys
 opens only their buckets. Each version lists the layers in force in a small file.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from episurv.filesystem import list_names, read_text, write_text
 from episurv.operators.latest import latest_rows
+from episurv.session import session_conf
 from episurv.settings import DEFAULTS
 from episurv.sources.publication import Publication, Version
 
@@ -22,6 +23,10 @@ from episurv.sources.publication import Publication, Version
 DELETED = "_deleted"
 BUCKET = "key_bucket"
 LAYERS = "layers.json"
+# A commit of so many rows per bucket is written by the tasks that hold the rows, each with a file open per bucket.
+BULK_ROWS_PER_BUCKET = 10_000
+MAX_OPEN_FILES = 32
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20}
 
 
 @dataclass(frozen=True)
@@ -70,18 +75,22 @@ class TableStore:
             stacks = [stacks[row[0]] for row in matching.select(table.bucket(len(stacks))).distinct().collect()]
         return self._overlay(table, stacks, matching)
 
-    def commit(self, changes: Mapping[StoredTable, DataFrame], after: int | None = None) -> None:
+    def commit(self, changes: Mapping[StoredTable, DataFrame], after: int | None = None, size: int = 0) -> None:
         """Insert, replace or delete rows, given at most once per key, in every table.
 
         If the changes were worked out from stored rows, pass the publication's ``newest_number`` from before those
         were read as ``after``. The commit then fails rather than undo one that came in between.
+
+        Changes are shuffled so that a bucket gets one file. Pass their ``size``, the rows of the largest, to spare a
+        large commit that shuffle and its sort.
         """
         after = self.publication.newest_number() if after is None else after
         layers = self._layers()
         with self.publication.new_version(full=after == 0, after=after) as version:
             for table in self.tables:
                 stacks = layers[table.name]
-                self._add_layers(table, changes[table], stacks, version, "changes")
+                in_place = len(stacks) <= min(MAX_OPEN_FILES, size // BULK_ROWS_PER_BUCKET)
+                self._add_layers(table, changes[table], stacks, version, "changes", in_place)
                 if tall := [stack for stack in stacks if len(stack) > self.compact_after]:
                     merged = self._overlay(table, tall)
                     for stack in tall:
@@ -117,9 +126,15 @@ class TableStore:
         return rows.where(~F.col(DELETED)).select(StructType.fromDDL(table.schema).names)
 
     def _add_layers(
-        self, table: StoredTable, rows: DataFrame, stacks: Sequence[list[str]], version: Version, label: str
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        stacks: Sequence[list[str]],
+        version: Version,
+        label: str,
+        in_place: bool = False,
     ) -> None:
-        """Write rows by bucket, and put the new folders on the stacks."""
+        """Write rows by bucket, ``in_place`` or after a shuffle, and put the new folders on the stacks."""
         filed = rows.select(
             *StructType.fromDDL(table.schema).names,
             (F.col(DELETED) if DELETED in rows.columns else F.lit(False)).alias(DELETED),
@@ -127,8 +142,11 @@ class TableStore:
             table.bucket(len(stacks)).alias(BUCKET),
         )
         folder = f"{table.name}/{label}"
-        ordered = filed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *table.keys)
-        ordered.write.partitionBy(BUCKET).parquet(version.path(folder))
+        if not in_place:
+            filed = filed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *table.keys)
+        open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES + 1)} if in_place else {}
+        with session_conf(filed.sparkSession, open_files):
+            filed.write.options(**PARQUET_OPTIONS).partitionBy(BUCKET).parquet(version.path(folder))
         for name in list_names(self.spark, version.path(folder)):
             if name.startswith(f"{BUCKET}="):
                 stacks[int(name.split("=")[1])].append(f"{version.name}/{folder}/{name}")

@@ -10,8 +10,18 @@ from episurv.jobs import merge
 from episurv.jobs.sql import equivalent_sql, with_definitions
 from episurv.operators.guards import DataQualityError
 from episurv.session import session_conf
-from episurv.sources import publication
-from tests.helpers import Interrupted, assert_same_rows, interrupt, land, run_sql, tuples, write_inputs
+from episurv.sources import publication, store
+from tests.helpers import (
+    NO_BROADCAST,
+    Interrupted,
+    assert_same_rows,
+    interrupt,
+    land,
+    run_sql,
+    tuples,
+    write_inputs,
+    written_plans,
+)
 
 CUTOFF = datetime(2023, 7, 1)
 MERGES = [
@@ -34,6 +44,14 @@ def few_state_stores(spark):
         yield
 
 
+@pytest.fixture
+def large_commits(monkeypatch):
+    """Let a few rows count as a large commit, and gather the plans of what is written."""
+    monkeypatch.setattr(store, "BULK_ROWS_PER_BUCKET", 1)
+    with written_plans() as plans:
+        yield plans
+
+
 def sample(record_id, sample_id, day="2024-01-02", **fields):
     return {"record_id": record_id, "sample_id": sample_id, "collection_date": day, "location": "Veloria/T/A", **fields}
 
@@ -53,6 +71,15 @@ def test_merges_survive_interruption_and_repetition(spark, odd_dir, tmp_path, mo
     assert_same_rows(stored(spark, output), run_sql(odd_dir, with_definitions(rebuilt)))
 
 
+def test_a_large_merge_shuffles_its_samples_once(spark, odd_dir, tmp_path, large_commits):
+    job, stored, rebuilt = MERGES[0]
+    job(spark, odd_dir, str(tmp_path), received_before=CUTOFF)
+    assert "".join(large_commits).count("Exchange hashpartitioning(sample_key") == 1
+    job(spark, odd_dir, str(tmp_path), received_since=CUTOFF)
+    assert not any("hashpartitioning(key_bucket" in plan or "Sort [key_bucket" in plan for plan in large_commits)
+    assert_same_rows(stored(spark, str(tmp_path)), run_sql(odd_dir, with_definitions(rebuilt)))
+
+
 def test_merge_reports_what_happened_to_each_sample(spark, tmp_path):
     first = write_inputs(
         tmp_path / "first",

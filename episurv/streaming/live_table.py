@@ -10,6 +10,7 @@ values, so a batch that Spark replays after a failure does no harm.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,11 +61,16 @@ class LiveTable(ABC):
         self.state_partitions = state_partitions
         publication = Publication(spark, output_dir, f"live_{self.table.name}")
         self.store = TableStore(publication, [self.table, *self.ledgers], settings.store_buckets)
+        self._batch_tables = ExitStack()
 
     @abstractmethod
     def updates(self) -> DataFrame:
         """The streaming aggregation, whose updated rows make up a batch."""
 
+    def screen(self, batch: DataFrame) -> DataFrame:
+        """What to keep of a batch for ``upserts``. It still lies by key here, so a join on the key does not move it."""
+        return batch
+
     def upserts(self, batch: DataFrame) -> Mapping[StoredTable, DataFrame]:
         """What a batch changes in the stored tables. By default its rows are those of the table."""
         return {self.table: batch}
@@ -110,9 +116,14 @@ class LiveTable(ABC):
         restated = compute(days.withColumns(current).drop("arrived"))
         return {self.table: restated.where(~F.struct(kept).eqNullSafe(before))}
 
+    def _store_for_batch(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, and keep them until the current batch is committed."""
+        return self._batch_tables.enter_context(temporary_table(self.spark, rows))
+
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
         # Written out, the batch runs through the state store just once. Its size is then known as well, and
         # the upserts get adaptive execution, which the session of a stateful stream has switched off.
-        with temporary_table(self.spark, batch) as rows:
+        with self._batch_tables:
+            rows = self._store_for_batch(self.screen(batch))
             seen = self.store.publication.newest_number()
-            self.store.commit(self.upserts(rows), after=seen)
+            self.store.commit(self.upserts(rows), after=seen, size=rows.count())

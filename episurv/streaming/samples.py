@@ -55,6 +55,12 @@ class LiveWeeklySampleCounts(LiveTable):
     def updates(self) -> DataFrame:
         return sequences.newest_records(self._stream("sample_metadata"), self.settings)
 
+    def screen(self, batch: DataFrame) -> DataFrame:
+        lists = read_table(batch.sparkSession, self.input_dir, "sample_lists")
+        screened = sequences.with_verdict(batch, lists, self.settings)
+        rejected = F.col("verdict") != sequences.ACCEPTED
+        return screened.select("sample_key", *self.table.keys, "zipcode", rejected.alias(DELETED))
+
     def upserts(self, batch: DataFrame) -> Mapping[StoredTable, DataFrame]:
         week = self.table.keys
 
@@ -65,13 +71,8 @@ class LiveWeeklySampleCounts(LiveTable):
         def summed(counts: DataFrame) -> DataFrame:
             return counts.groupBy(*week).agg(*[F.sum(name).alias(name) for name in ("samples", "with_zip")])
 
-        lists = read_table(self.spark, self.input_dir, "sample_lists")
-        screened = sequences.with_verdict(batch, lists, self.settings)
-        accepted = F.col("verdict") == sequences.ACCEPTED
         superseded = self.store.read(COUNTED_SAMPLES, matching=batch.select("sample_key"))
-        differences = summed(counted(screened.where(accepted), 1).union(counted(superseded, -1)))
+        moves = counted(batch.where(~F.col(DELETED)), 1).union(counted(superseded, -1))
+        differences = self._store_for_batch(summed(moves))
         totals = summed(self.store.read(self.table, matching=differences.select(*week)).union(differences))
-        return {
-            self.table: totals.withColumn(DELETED, F.col("samples") == 0),
-            COUNTED_SAMPLES: screened.withColumn(DELETED, ~accepted),
-        }
+        return {self.table: totals.withColumn(DELETED, F.col("samples") == 0), COUNTED_SAMPLES: batch}

@@ -165,6 +165,17 @@ def test_a_sample_comes_and_goes_with_its_newest_call(spark, tmp_path):
         assert tuples(live.catch_up(), "lineage") == expected
 
 
+def test_a_large_batch_is_screened_and_set_against_the_counted_samples_once(spark, tmp_path, large_commits):
+    landing = write_inputs(tmp_path / "landing", sample_metadata=[sample(n, f"SEQ-{n}") for n in range(20)])
+    live = streaming.LiveWeeklySampleCounts(spark, landing, str(tmp_path))
+    live.catch_up()
+    land(landing, "sample_metadata", [sample(100 + n, f"SEQ-{n}", "2024-01-09") for n in range(15, 30)])
+    large_commits.clear()
+    assert tuples(live.catch_up()) == [("A", date(2023, 12, 31), 15, 0), ("A", date(2024, 1, 7), 15, 0)]
+    assert sum("listed_id" in plan for plan in large_commits) == 1
+    assert "hashpartitioning(key_bucket" not in "".join(large_commits)
+
+
 def test_a_rejected_resubmission_empties_its_week(spark, tmp_path):
     landing = write_inputs(tmp_path / "landing", sample_metadata=[sample(1, "SEQ-1", zipcode="02139")])
     live = streaming.LiveWeeklySampleCounts(spark, landing, str(tmp_path))

@@ -32,10 +32,11 @@ class LiveSequences(LiveTable):
         metadata, calls = self._stream("sample_metadata"), self._stream("lineage_calls")
         return sequences.sample_ledger(sequences.sample_events(metadata, calls, self.settings))
 
-    def upserts(self, batch: DataFrame) -> Mapping[StoredTable, DataFrame]:
-        lists = read_table(self.spark, self.input_dir, "sample_lists")
+    def screen(self, batch: DataFrame) -> DataFrame:
+        lists = read_table(batch.sparkSession, self.input_dir, "sample_lists")
         samples = sequences.screen_ledger(batch, lists, self.settings)
-        return {self.table: samples.withColumn(DELETED, ~F.col("is_sequence"))}
+        columns = ["sample_key", "sample_id", "region", "collection_date", "zipcode", "epiweek", "lineage"]
+        return samples.select(*columns, (~F.col("is_sequence")).alias(DELETED))
 
     def read(self) -> DataFrame:
         return super().read().drop("sample_key")

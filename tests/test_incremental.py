@@ -156,6 +156,18 @@ def test_live_tables_resume_without_losing_or_doubling_rows(
     assert_same_rows(catch_up(), run_sql(odd_dir, equivalent_sql(rebuilt)))
 
 
+def test_streamed_samples_are_not_shuffled_again_after_their_state(spark, tmp_path, large_commits):
+    excluded = [{"list_name": "excluded", "sample_id": "SEQ-0"}]
+    metadata = [sample(n, f"SEQ-{n}") for n in range(10)]
+    landing = write_inputs(tmp_path / "landing", sample_metadata=metadata, sample_lists=excluded)
+    with session_conf(spark, NO_BROADCAST):
+        live = streaming.LiveSequences(spark, landing, str(tmp_path)).catch_up()
+    assert tuples(live, "sample_id") == [(f"SEQ-{n}",) for n in range(1, 10)]
+    plans = "".join(large_commits)
+    assert "listed_id" in plans
+    assert "hashpartitioning(sample_key" not in plans and "hashpartitioning(key_bucket" not in plans
+
+
 def test_a_sample_comes_and_goes_with_its_newest_call(spark, tmp_path):
     landing = write_inputs(tmp_path / "landing", sample_metadata=[sample(1, "SEQ-1")])
     live = streaming.LiveSequences(spark, landing, str(tmp_path))

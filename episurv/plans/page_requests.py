@@ -71,19 +71,22 @@ def answer_requests(requests: DataFrame, sequences: DataFrame, cases: DataFrame,
     )
     week, fraction = F.col("epiweek"), F.col("fraction")
     panels = [
-        _panel("lineage_counts", _counts(kept, "lineage"), F.col("lineage")),
+        _panel(F.col("panel"), _counts(sequences, requests), F.col("label")),
         _panel("variant_over_time", variants.variant_over_time(kept, lookups), F.col("family"), week, F.col("share")),
         _panel("weekly_sampling_fraction", coverage.weekly_sampling_fraction(daily), F.lit(""), week, fraction),
         _panel("zip_summary", by_zip, F.col("ziptext"), ratio=fraction),
     ]
-    for facet in FACETS:
-        options = _counts(_kept(sequences, requests, "zipcode", ignoring=facet), facet)
-        panels.append(_panel(f"{facet}s", options, F.col(facet)))
     return reduce(DataFrame.unionByName, panels)
 
 
-def _kept(rows: DataFrame, requests: DataFrame, zip_column: str, ignoring: str | None = None) -> DataFrame:
-    """Each row once per request that keeps it, with the request's region and name together as its ``region``."""
+def _paired(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each row once per request ``asked`` for its region, with that region and name together as its ``region``."""
+    paired = rows.join(requests.select("region", F.struct("*").alias("asked")), "region")
+    return paired.withColumn("region", F.struct("region", "asked.request"))
+
+
+def _is_kept(rows: DataFrame, zip_column: str, ignoring: str | None = None) -> Column:
+    """Whether one of the ``_paired`` rows passes the filters of its request."""
     asked = F.col("asked")
     passes = {
         "window_days": F.col("days_past") <= asked["window_days"],
@@ -91,16 +94,28 @@ def _kept(rows: DataFrame, requests: DataFrame, zip_column: str, ignoring: str |
         **{facet: F.col(facet) == asked[facet] for facet in FACETS if facet in rows.columns},
     }
     conditions = [asked[name].isNull() | condition for name, condition in passes.items() if name != ignoring]
-    paired = rows.join(requests.select("region", F.struct("*").alias("asked")), "region")
-    return paired.where(reduce(and_, conditions)).withColumn("region", F.struct("region", "asked.request"))
+    return reduce(and_, conditions)
+
+
+def _kept(rows: DataFrame, requests: DataFrame, zip_column: str, ignoring: str | None = None) -> DataFrame:
+    """Each row once per request that keeps it."""
+    return _paired(rows, requests).where(_is_kept(rows, zip_column, ignoring))
+
+
+def _counts(sequences: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ``sequences`` per ``label`` of the lineage chart and of each menu, all from one pass."""
 
+    def entry(panel: str, column: str) -> Column:
+        label = F.when(_is_kept(sequences, "zipcode", ignoring=column), F.col(column))
+        return F.struct(F.lit(panel).alias("panel"), label.alias("label"))
 
-def _counts(sequences: DataFrame, label: str) -> DataFrame:
-    return sequences.dropna(subset=label).groupBy("region", label).agg(F.count("*").alias("sequences"))
+    entries = F.array(entry("lineage_counts", "lineage"), *[entry(f"{facet}s", facet) for facet in FACETS])
+    labelled = _paired(sequences, requests).select("region", F.inline(entries)).dropna(subset="label")
+    return labelled.groupBy("region", "panel", "label").agg(F.count("*").alias("sequences"))
 
 
 def _panel(
-    name: str, rows: DataFrame, label: Column, epiweek: Column | None = None, ratio: Column | None = None
+    name: Column | str, rows: DataFrame, label: Column, epiweek: Column | None = None, ratio: Column | None = None
 ) -> DataFrame:
     return rows.withColumnRenamed("new_sequences", "sequences").select(
         "region.*",

@@ -80,6 +80,11 @@ def test_each_panel_equals_its_job_under_the_same_filters(spark, odd_dir, stored
     assert_panel("sequencers", lineages.facet_counts, "facet_value", where="facet = 'sequencer'")
 
 
+def test_the_lineage_chart_and_both_menus_share_one_pass_over_the_sequences(spark, odd_dir, stored):
+    plan = plan_of(sequencing_page_requests(spark, odd_dir, requests=REQUESTS, settings=stored), "formatted")
+    assert sum(line.startswith("ReadSchema") and "zipcode:" in line for line in plan.splitlines()) == 4
+
+
 def test_an_answer_is_the_same_alone_repeated_or_among_many_regions(spark, odd_dir, stored, answers, monkeypatch):
     expected = answers.where("request = 'places'").drop("request")
     alone = sequencing_page_requests(spark, odd_dir, selection=REQUESTS["places"], settings=stored)

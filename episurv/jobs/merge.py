@@ -142,22 +142,22 @@ def merge_zip_cases(
     'inserted' or 'updated', with the total that they had before.
     """
     inputs, store = RawInputs(spark, input_dir, settings), _zip_case_store(spark, output_dir, settings)
-    arrived = zip_cases.zip_levels(_received(inputs, "case_reports", received_since, received_before))
+    arrived = materialize(zip_cases.zip_levels(_received(inputs, "case_reports", received_since, received_before)))
     touched = materialize(arrived.select(*ZIP_SERIES.keys).distinct())
     seen = store.publication.newest_number()
-    known = store.read(LEVEL_LEDGER, matching=touched)
-    levels = materialize(zip_cases.newest_levels(known.unionByName(arrived), ZIP_SERIES))
+    levels = new_levels = arrived
+    if seen:
+        known = store.read(LEVEL_LEDGER, matching=touched)
+        levels = materialize(zip_cases.newest_levels(known.unionByName(arrived), ZIP_SERIES))
+        new_levels = levels.join(arrived, ZIP_SERIES.row_key, "left_semi")
 
     restated = zip_cases.curate_zip_cases(levels, inputs.directory, settings).drop("days_past")
-    compared = compare_versions(store.read(ZIP_CASES, matching=touched), restated, ZIP_CASES.keys)
+    # Spark drops a join with an empty table, so the first merge has no days to sort.
+    keys = ZIP_SERIES if seen else ZIP_CASES.keys
+    compared = compare_versions(store.read(ZIP_CASES, matching=touched), restated, keys)
     changes = materialize(compared.where(F.col("action").isin("inserted", "updated")))
-    store.commit(
-        {
-            LEVEL_LEDGER: levels.join(arrived, ZIP_SERIES.row_key, "left_semi"),
-            ZIP_CASES: changes.select(*ZIP_CASES.keys, "after.*"),
-        },
-        after=seen,
-    )
+    new_days = changes.select(*ZIP_CASES.keys, "after.*")
+    store.commit({LEVEL_LEDGER: new_levels, ZIP_CASES: new_days}, after=seen, size=changes.count())
 
     def moved(count: str) -> Column:
         old, new = F.col("before")[count], F.col("after")[count]

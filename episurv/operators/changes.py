@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from episurv.operators.timeseries import Series, align
 
-def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str] | Series) -> DataFrame:
     """One row per key of either version, with its ``action`` and the structs ``before`` and ``after``.
 
     The action is 'inserted', 'deleted', 'updated' or 'unchanged'; null equals null. Keys must not be null.
+    The days of a ``Series`` meet by series alone, so a version that already lies so is not shuffled.
     """
+    series, keys = (keys, keys.row_key) if isinstance(keys, Series) else (None, list(keys))
     values = F.struct(*[name for name in after.columns if name not in keys])
     old, new = F.col("before"), F.col("after")
     action = (
@@ -19,8 +23,6 @@ def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -
         .when(old.eqNullSafe(new), "unchanged")
         .otherwise("updated")
     )
-    return (
-        before.select(*keys, values.alias("before"))
-        .join(after.select(*keys, values.alias("after")), list(keys), "full")
-        .select(*keys, action.alias("action"), old, new)
-    )
+    earlier, later = before.select(*keys, values.alias("before")), after.select(*keys, values.alias("after"))
+    both = earlier.join(later, keys, "full") if series is None else align(series, earlier, later)
+    return both.select(*keys, action.alias("action"), old, new)

@@ -1,5 +1,6 @@
 """Merges and live tables end up where a rebuild does, however their input is cut up or interrupted."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -120,6 +121,16 @@ def test_a_late_report_restates_the_days_after_it(spark, tmp_path):
     ]
 
 
+def test_restated_days_are_compared_and_stored_without_being_shuffled(spark, odd_dir, tmp_path, large_commits):
+    job, stored, rebuilt = MERGES[1]
+    job(spark, odd_dir, str(tmp_path), received_before=CUTOFF)
+    job(spark, odd_dir, str(tmp_path), received_since=CUTOFF)
+    restating = "".join(plan for plan in large_commits if "Generate" in plan)
+    assert restating and not re.search(r"hashpartitioning\([^)]*updatedate", restating)
+    assert "hashpartitioning(key_bucket" not in "".join(large_commits)
+    assert_same_rows(stored(spark, str(tmp_path)), run_sql(odd_dir, with_definitions(rebuilt)))
+
+
 def test_a_span_refuses_reports_without_an_arrival_time(spark, tmp_path):
     report = {"region": "A", "pathogen": "covid", "ziptext": "1", "updatedate": CUTOFF, "received_at": None}
     folder = write_inputs(tmp_path, case_reports=[report])

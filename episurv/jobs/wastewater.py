@@ -39,6 +39,7 @@ def refresh_wastewater_from_files(spark: SparkSession, input_dir: str, output_di
     """
     inputs = open_inputs(spark, input_dir)
     with Publication(spark, output_dir, "site_loads").new_version() as version:
+        inputs.store_table("wastewater_assays")
         loads = version.write("loads", site_pages.stack_loads(inputs.load, mpox.smooth_copies(inputs.mpox_copies)))
         report(version, "short_series", site_pages.short_series(loads), "series have too few loads to smooth")
     return loads.drop("window_length")

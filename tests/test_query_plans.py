@@ -14,7 +14,7 @@ from episurv.operators.joins import broadcast_if_small, join_per_key
 from episurv.plans import sequences
 from episurv.plans.selection import Selection, Sites
 from episurv.session import session_conf
-from tests.helpers import FOLDER_JOBS, NO_BROADCAST, plan_of, shuffle_keys
+from tests.helpers import FOLDER_JOBS, NO_BROADCAST, plan_of, shuffle_keys, tuples, write_files, written_plans
 
 # A window's definition lists its partition columns first, then its sort order and its frame.
 UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|[^,]* NULLS )"
@@ -137,6 +137,15 @@ def test_top_zips_are_cut_before_the_shuffle(spark, odd_dir):
     assert re.search("WindowGroupLimit .*Partial", plan_of(coverage.top_zips_by_recency(spark, odd_dir)))
 
 
+def test_the_wastewater_refresh_scans_its_site_files_once(spark, tmp_path):
+    sheets = {"covid": "date,copies\n2024-01-02,5\n", "mpox": "date,site,copies\n2024-01-02,n,7\n"}
+    files = {f"wastewater_assays/pathogen={name}/region=A/site=n/1.csv": text for name, text in sheets.items()}
+    with written_plans() as plans:
+        loads = wastewater.refresh_wastewater_from_files(spark, write_files(tmp_path, files))
+    assert "".join(plans).count("FileScan text") == 1
+    assert tuples(loads, "pathogen", "copies") == [("covid", 5), ("mpox", 7)]
+
+
 def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark):
     rows = spark.range(30_000, numPartitions=8).selectExpr("id", "string(if(id % 2 = 0, 0, id % 500)) AS key")
     small_partitions = {

@@ -60,11 +60,13 @@ def read_sheet(
     missing: Sequence[str] = (),
     optional: Collection[str] = (),
     placed: bool = False,
+    single_use: bool = False,
 ) -> DataFrame:
     """Read the columns of ``schema`` by title from CSV files of any size, each against its own header.
 
     A large file is read by many tasks, even if quoted fields hold line breaks. Lines end in LF or CRLF. Records are
-    split into fields once, however often the result is used.
+    split into fields once, however often the result is used. A ``single_use`` is spared the stored copy that this
+    takes, where it can be; the files must then stay as they are until the result has been used.
 
     ``titles`` gives a column's title where it differs from its name, and ``missing`` lists texts such as
     'ND' that mean null. Numbers may have thousands separators, dates may have a time, and lists are JSON.
@@ -73,7 +75,7 @@ def read_sheet(
     header and the ``first_line`` of the record, all from 1.
     """
     wanted = StructType.fromDDL(schema)
-    rows = _read_cells(spark, path, wanted.names, titles, missing, optional)
+    rows = _read_cells(spark, path, wanted.names, titles, missing, optional, single_use)
     columns = [_typed(F.col("cells")[field.name], field.dataType).alias(field.name) for field in wanted]
     return rows.select(*(PLACE if placed else ()), *columns)
 
@@ -85,6 +87,7 @@ def sheet_faults(
     titles: Mapping[str, str] | None = None,
     missing: Sequence[str] = (),
     optional: Collection[str] = (),
+    single_use: bool = False,
 ) -> DataFrame:
     """What ``read_sheet`` would misread or turn into null, each with its ``path``, ``record_no`` and ``first_line``.
 
@@ -114,7 +117,7 @@ def sheet_faults(
     # Listing the faults of a record costs far more than seeing that it has none. Any text can be read as text.
     typed = [field for field in wanted if field.dataType != StringType()]
     return (
-        _read_cells(spark, path, wanted.names, titles, missing, optional)
+        _read_cells(spark, path, wanted.names, titles, missing, optional, single_use)
         .withColumn("fields", F.size("record"))
         .where(reduce(or_, map(is_unreadable, typed), of_record.isNotNull()))
         .select("path", "record_no", "first_line", "fields", F.inline(F.array_compact(faults)))
@@ -138,6 +141,7 @@ def _read_cells(
     titles: Mapping[str, str] | None,
     missing: Sequence[str],
     optional: Collection[str],
+    single_use: bool,
 ) -> DataFrame:
     """The records after each header with the ``_layouts`` of their files, and their wanted texts as ``cells``."""
 
@@ -145,7 +149,7 @@ def _read_cells(
         text = F.get("record", F.col("columns")[name])
         return F.when(~text.isin(*missing), text).alias(name)
 
-    records = read_records(spark, path, CSV)
+    records = read_records(spark, path, CSV, single_use)
     headers = records.where(F.col("record_no") == 1).join(file_names(spark, path), "file", "left")
     layouts = _layouts(headers, {name: (titles or {}).get(name, name) for name in wanted}, optional)
     rows = records.where(F.col("record_no") > 1).join(broadcast_if_small(layouts), "file")

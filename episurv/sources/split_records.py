@@ -8,13 +8,15 @@ A task cannot tell from its own split whether it starts within a quoted field or
 4. The few records that straddle a cut are put together first. No other text is shuffled.
 
 A file that fits one split has a known start, so it skips the first two steps and is read once. Files are opened by
-Spark's text source, so they may lie in any store and be compressed. A ``Syntax`` supplies what is particular to a
-format.
+Spark's text source, so they may lie in any store and be compressed; of large plain files on a mounted disk, tasks read
+the same lines faster as ``byte_ranges``. A ``Syntax`` supplies what is particular to a format.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +32,7 @@ from episurv.operators.joins import fits_broadcast
 from episurv.operators.partitioning import spread
 from episurv.session import session_copy, setting_in_bytes
 from episurv.shipping import ship_with_tasks
+from episurv.sources.byte_ranges import is_plain_and_mounted, read_lines, with_ranges
 from episurv.sources.folder_names import source_path
 from episurv.workspace import materialize
 
@@ -57,7 +60,7 @@ class Parts(NamedTuple):
 
 
 class Syntax(NamedTuple):
-    """A format whose records consist of lines, each ended by ``separator``.
+    """A format whose records consist of lines, each ended by ``separator``, a single byte.
 
     ``summarise`` turns the batches of lines of a split into a struct of ``summary_type``. ``carry`` adds to the
     table of every ``summary`` the struct ``state`` in which the split starts; a file starts in ``first_state``.
@@ -76,25 +79,32 @@ class Syntax(NamedTuple):
     parse: Callable[[pa.Array], pa.Array]
 
 
-def read_records(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
+class _Listing(NamedTuple):
+    """How some files are shared among tasks: ``has_large_file`` if one of them takes more than a split."""
+
+    split_bytes: int
+    tasks: int
+    has_large_file: bool
+    is_plain_and_mounted: bool
+
+
+def read_records(spark: SparkSession, path: str, syntax: Syntax, single_use: bool = False) -> DataFrame:
     """Each parsed ``record`` of the files at ``path``, with its ``file``, ``record_no`` and ``first_line``, from 1.
 
     The records are stored in the shared folder, so later steps can read them often and without Python. How the
     files are split changes nothing. A file that was cut short, or has another fault by its syntax, is refused.
+
+    Storing records costs more than reading byte ranges again. So for a ``single_use`` of these, only the first record
+    of each file and those that straddle a cut are stored. The others are parsed by the tasks that use them, and the
+    files must stay as they are until then. A faulty file is refused at once either way.
     """
-    session = session_copy(spark, BATCH_CONF | {LEAST_SPLITS: "1"})
-    files = session.read.text(path, lineSep=syntax.separator)
-    # Spark sizes splits by the files and cores that a scan has. Both passes must cut alike, so the size is pinned.
-    split_bytes, largest_file = _split_and_file_bytes(spark, path)
-    session.conf.set(MOST_SPLIT_BYTES, split_bytes)
-    if largest_file > split_bytes:
-        large_files = files.where(F.col("_metadata.file_size") > split_bytes)
-        lines = _join_in_order(_lines(files, syntax), materialize(_split_starts(_lines(large_files, syntax), syntax)))
-    else:
-        lines = _lines(files, syntax).withColumn("start", F.lit(None))
+    listing = _list(spark, path)
+    by_ranges = listing.has_large_file and listing.is_plain_and_mounted
+    splits = (_started_ranges if by_ranges else _started_lines)(spark, path, syntax, listing)
     schema = pa.schema(PART_FIELDS | {"record": syntax.record_type})
     cut = partial(_cut, cut=syntax.cut, first_state=syntax.first_state, parse=syntax.parse, schema=schema)
-    parts = materialize(lines.mapInArrow(cut, from_arrow_schema(schema)), spark)
+    is_deferred = single_use and by_ranges
+    parts = materialize(splits.mapInArrow(partial(cut, edges_only=is_deferred), from_arrow_schema(schema)), spark)
     if faulty := parts.where(F.col("is_whole").isNull()).select("file", "text").orderBy("file").first():
         name = file_names(spark, path).where(F.col("file") == faulty.file).first().path
         raise DataQualityError(f"{name} {faulty.text}")
@@ -102,6 +112,8 @@ def read_records(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
     parse = F.arrow_udf(syntax.parse, from_arrow_type(syntax.record_type))
     straddling = parts.where(~F.col("is_whole")).groupBy("file", "record_no")
     joined = straddling.agg(F.min("first_line").alias("first_line"), parse(text).alias("record"))
+    if is_deferred:
+        parts = splits.mapInArrow(cut, from_arrow_schema(schema)).where(F.col("record_no") > 1).union(parts)
     return parts.where("is_whole").select(joined.columns).union(materialize(joined))
 
 
@@ -143,13 +155,34 @@ def _file_key() -> Column:
     return F.xxhash64("_metadata.file_path").alias("file")
 
 
-def _split_and_file_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The size of a split by the session's settings, and that of the largest file. No file is opened."""
+def _list(spark: SparkSession, path: str) -> _Listing:
+    """Size the splits by the session's settings. No file is opened."""
     most, open_cost = (setting_in_bytes(spark, key) for key in (MOST_SPLIT_BYTES, OPEN_COST_BYTES))
     least_splits = int(spark.conf.get(LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism)
-    listed = spark.read.load(path, "binaryFile")
-    total, largest = (size or 0 for size in listed.agg(F.sum(F.col("length") + open_cost), F.max("length")).first())
-    return min(most, max(open_cost, total // least_splits, 1)), largest
+    figures = F.sum(F.col("length") + open_cost), F.max("length"), F.bool_and(is_plain_and_mounted())
+    total, largest, is_plain = (figure or 0 for figure in spark.read.load(path, "binaryFile").agg(*figures).first())
+    split_bytes = min(most, max(open_cost, total // least_splits, 1))
+    return _Listing(split_bytes, math.ceil(total / split_bytes), largest > split_bytes, bool(is_plain))
+
+
+def _started_lines(spark: SparkSession, path: str, syntax: Syntax, listing: _Listing) -> DataFrame:
+    """One row per ``line``, with the ``start`` of its split if its file has several."""
+    # Spark sizes splits by the files and cores that a scan has. Both passes must cut alike, so the size is pinned.
+    session = session_copy(spark, BATCH_CONF | {LEAST_SPLITS: "1", MOST_SPLIT_BYTES: str(listing.split_bytes)})
+    files = session.read.text(path, lineSep=syntax.separator)
+    if not listing.has_large_file:
+        return _lines(files, syntax).withColumn("start", F.lit(None))
+    large_files = files.where(F.col("_metadata.file_size") > listing.split_bytes)
+    return _join_in_order(_lines(files, syntax), materialize(_split_starts(_lines(large_files, syntax), syntax)))
+
+
+def _started_ranges(spark: SparkSession, path: str, syntax: Syntax, listing: _Listing) -> DataFrame:
+    """One row per split, with its byte ``range``, and its ``start`` if its file has several."""
+    listed = with_ranges(spark.read.load(path, "binaryFile"), listing.split_bytes, syntax.separator)
+    splits = listed.select(_file_key(), "split", "range")
+    of_large_files = splits.where(F.col("range.size") > listing.split_bytes).repartitionByRange(listing.tasks, *SPLIT)
+    starts = materialize(_split_starts(of_large_files, syntax))
+    return splits.join(starts, SPLIT, "left").repartitionByRange(listing.tasks, *SPLIT)
 
 
 def _lines(files: DataFrame, syntax: Syntax) -> DataFrame:
@@ -175,38 +208,50 @@ def _join_in_order(lines: DataFrame, starts: DataFrame) -> DataFrame:
     return spread(numbered.join(starts, SPLIT, "left"), *SPLIT).sortWithinPartitions(*SPLIT, "place").drop("place")
 
 
-def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
-    """The batches of a task, cut and grouped by file and split."""
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
+    """Each split of a task with its batches of lines, whether the task's rows are lines or byte ranges."""
 
-    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.Array]]:
+        if "range" in batch.column_names:
+            return ((split, lines) for split in batch.to_pylist() for lines in read_lines(**split["range"]))
         ends = np.union1d(*[pc.run_end_encode(batch[name]).run_ends for name in SPLIT])
-        return (batch[start:stop] for start, stop in pairwise([0, *ends]))
+        pieces = (batch[start:stop] for start, stop in pairwise([0, *ends]))
+        return ((piece[:1].drop_columns("line").to_pylist()[0], piece["line"]) for piece in pieces)
 
-    return groupby(chain.from_iterable(map(runs, batches)), lambda run: tuple(run[name][0].as_py() for name in SPLIT))
+    grouped = groupby(chain.from_iterable(map(runs, batches)), itemgetter(0))
+    return ((split, map(itemgetter(1), group)) for split, group in grouped)
 
 
 def _summarise(batches: Iterable[pa.RecordBatch], summarise: Callable, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    def counted(runs: Iterable[pa.RecordBatch], row: dict) -> Iterator[pa.Array]:
-        for run in runs:
-            row["lines"] += len(run)
-            yield run["line"]
+    def counted(runs: Iterable[pa.Array], row: dict) -> Iterator[pa.Array]:
+        for lines in runs:
+            row["lines"] += len(lines)
+            yield lines
 
-    for (file, split), runs in _by_split(batches):
-        row = {"file": file, "split": split, "lines": 0}
+    for split, runs in _by_split(batches):
+        row = {"file": split["file"], "split": split["split"], "lines": 0}
         row["summary"] = summarise(counted(runs, row))
         yield pa.RecordBatch.from_pylist([row], schema)
 
 
 def _cut(
-    batches: Iterable[pa.RecordBatch], cut: Callable, first_state: dict, parse: Callable, schema: pa.Schema
+    batches: Iterable[pa.RecordBatch],
+    cut: Callable,
+    first_state: dict,
+    parse: Callable,
+    schema: pa.Schema,
+    edges_only: bool = False,
 ) -> Iterator[pa.RecordBatch]:
-    for (file, _), runs in _by_split(batches):
-        first = next(runs)
-        start = first["start"][0].as_py() or {"state": first_state, "lines_before": 0, "ends_file": True}
+    """The parts and faults of a task's splits. With ``edges_only``, whole records after a file's first are left out."""
+    for split, runs in _by_split(batches):
+        file, start = split["file"], split["start"] or {"state": first_state, "lines_before": 0, "ends_file": True}
         state, lines_before = start["state"], start["lines_before"]
-        for run in chain([first], runs):
-            parts, state = cut(run["line"], state)
-            data, offsets = line_bytes(run["line"])
+        for lines in runs:
+            parts, state = cut(lines, state)
+            if edges_only:
+                is_edge = ~parts.is_whole | (parts.numbers == 1)
+                parts = Parts(*[column[is_edge] for column in parts])
+            data, offsets = line_bytes(lines)
             spans = strings(data, np.append(np.column_stack([parts.begins, parts.ends]), len(data)))
             places = np.arange(0, len(spans), 2)
             columns = {
@@ -218,6 +263,6 @@ def _cut(
                 "record": parse(spans.take(pa.array(places, mask=~parts.is_whole))),
             }
             yield pa.record_batch(columns, schema=schema)
-            lines_before += len(run)
+            lines_before += len(lines)
         if start["ends_file"] and state["fault"]:
             yield pa.RecordBatch.from_pylist([{"file": file, "text": state["fault"]}], schema)
